@@ -1,0 +1,77 @@
+"""The five tables that analyses work on, built from the sources or read from a release."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from oddsledger.config import DEFAULT_CONFIG, ReleaseConfig
+from oddsledger.operators import normalize
+from oddsledger.schemas import published_table
+from oddsledger.sources.monthly import read_table
+from oddsledger.sources.tables import Sources, as_sources
+
+# Each published table's builder and the source tables that it takes.
+_BUILDERS = {
+    "markets": (
+        normalize.build_markets,
+        ("prediction_markets", "prediction_outcomes", "resolutions", "provider_market_ids"),
+    ),
+    "outcomes": (normalize.build_outcomes, ("prediction_outcomes", "prediction_markets")),
+    "candles_1d": (
+        normalize.build_candles,
+        ("price_bars", "prediction_outcomes", "provider_instrument_ids"),
+    ),
+    "resolutions": (
+        normalize.build_resolutions,
+        ("resolutions", "prediction_outcomes", "provider_market_ids"),
+    ),
+    "trades": (
+        normalize.build_trades,
+        ("trades", "prediction_outcomes", "provider_instrument_ids"),
+    ),
+}
+
+
+class History:
+    """The published tables by name, for example ``history["candles_1d"]``, each with ``period``."""
+
+    def __init__(self, load: Callable[[str], DataFrame]):
+        self._load = load
+        self._tables: dict[str, DataFrame] = {}
+
+    @classmethod
+    def from_sources(cls, sources: Sources, config: ReleaseConfig = DEFAULT_CONFIG) -> "History":
+        """Lazy views of the sources. Spark drops the lookups whose columns a query never uses."""
+
+        def load(table: str) -> DataFrame:
+            build, inputs = _BUILDERS[table]
+            return build(*[sources[name] for name in inputs], config)
+
+        return cls(load)
+
+    @classmethod
+    def from_release(cls, spark: SparkSession, release: str) -> "History":
+        """The tables of one release folder. Bar ids are not published, so a hash breaks ties."""
+
+        def load(table: str) -> DataFrame:
+            rows = read_table(spark, release, table)
+            if table != "candles_1d":
+                return rows
+            content = F.xxhash64("instrument_id", "observed_at", "released_at", "open", "close")
+            return rows.withColumn("price_bar_id", F.hex(content))
+
+        return cls(load)
+
+    def __getitem__(self, table: str) -> DataFrame:
+        published_table(table)
+        if table not in self._tables:
+            self._tables[table] = self._load(table)
+        return self._tables[table]
+
+
+HistoryLike = str | Sources | History
+
+
+def as_history(spark: SparkSession, source: HistoryLike) -> History:
+    return source if isinstance(source, History) else History.from_sources(as_sources(spark, source))
