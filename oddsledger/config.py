@@ -3,8 +3,9 @@
 import os
 from dataclasses import dataclass, field
 
-# The environment variable that holds the source credential, and how many of its leading
-# characters must never appear in a published record.
+# The environment variables that hold the source's user and credential, and how many of the
+# credential's leading characters must never appear in a published record.
+USER_VARIABLE = "ODDSLEDGER_USER"
 CREDENTIAL_VARIABLE = "ODDSLEDGER_CREDENTIAL"
 CREDENTIAL_FRAGMENT_LENGTH = 24
 

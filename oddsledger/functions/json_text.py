@@ -23,7 +23,7 @@ def _sole_value(text: Column, kind: str) -> Column:
     keeps the seal from being read. ``transform`` binds the result so that it is parsed once.
     """
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"items":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    sealed = F.concat(F.lit('{"items":['), text, F.lit('],"seal":'), seal, F.lit("}"))
     parsed = F.from_json(sealed, f"items array<{kind}>, seal bigint, broken string", _STRICT)
 
     def items_if_whole(result: Column) -> Column:

@@ -1,5 +1,6 @@
 """Predicates on outcome labels, categories and trade identifiers."""
 
+import re
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
@@ -20,8 +21,8 @@ def is_side(label: Column, side: str = "yes", whole_label: bool = False) -> Colu
 
     By default the word may sit anywhere, so ``Hayes`` is YES; ``whole_label`` rules that out.
     """
-    lowered = F.lower(label)
-    return F.trim(lowered) == side.lower() if whole_label else lowered.contains(side.lower())
+    word = re.escape(side)
+    return label.rlike(rf"(?i)^ *{word} *\z" if whole_label else f"(?i){word}")
 
 
 def is_mark(external_trade_id: Column, prefix: str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+_UNITS_IN_ONE = 1e10
 
 
 def finite(value: Column) -> Column:
@@ -21,9 +22,17 @@ def parse_numeric(text: Column, kind: str = "double") -> Column:
     return F.coalesce(text.try_cast(kind), F.when(number == F.rint(number), number.try_cast(kind)))
 
 
-def exact(price: Column) -> Column:
-    """A price as a decimal, so that sums and differences compare without binary noise."""
-    return price.try_cast("decimal(25, 10)")
+def in_units(price: Column) -> Column:
+    """A price as a whole number of 1e-10, so that sums and differences carry no binary noise.
+
+    The number stays a double: that is exact for any sane price, cannot overflow on an absurd one,
+    and is much faster in a window than a decimal.
+    """
+    return F.rint(price * _UNITS_IN_ONE)
+
+
+def from_units(units: Column) -> Column:
+    return units / _UNITS_IN_ONE
 
 
 def is_probability(price: Column) -> Column:
@@ -37,10 +46,8 @@ def clip(value: Column, low: float, high: float) -> Column:
 
 def clipped_move(start: Column, end: Column, limit: float) -> Column:
     """``end / start - 1`` within ±limit. A move away from 0 hits the limit; 0 to 0 is null."""
-    return (
-        F.when(start != 0, clip(F.try_divide(end, start) - 1, -limit, limit))
-        .when((start == 0) & (end != 0), F.signum(end) * limit)
-    )
+    move = clip(F.try_divide(end, start) - 1, -limit, limit)
+    return F.when(start != 0, move).when((start == 0) & (end != 0), F.signum(end) * limit)
 
 
 def floor_bucket(price: Column) -> Column:

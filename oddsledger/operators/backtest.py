@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from oddsledger.functions.numbers import clipped_move, exact, finite, round_scaled
-from oddsledger.operators.markets import BAR_ORDER, resolved_binary, side_filter
+from oddsledger.functions.numbers import clipped_move, finite, from_units, in_units, round_scaled
+from oddsledger.operators.markets import BAR_ORDER
 from oddsledger.operators.series import over_series
 from oddsledger.operators.temporal import drop_late
 
@@ -21,43 +21,42 @@ MAX_BAR_MOVE = 0.5
 TRADING_DAYS_PER_YEAR = 252
 
 
-def market_bar_counts(candles: DataFrame, min_bars: int = MIN_HISTORY_BARS) -> DataFrame:
-    counts = candles.groupBy("market_id").agg(F.count("*").alias("n_bars"))
-    return counts.where(F.col("n_bars") >= min_bars)
-
-
-def with_min_history(df: DataFrame, candles: DataFrame, min_bars: int = MIN_HISTORY_BARS) -> DataFrame:
-    """The rows of markets that have at least ``min_bars`` of the given candles."""
-    return df.join(market_bar_counts(candles, min_bars), "market_id", "left_semi")
+def market_bar_counts(bars: DataFrame, instruments: DataFrame, min_bars: int = 1) -> DataFrame:
+    """The markets whose ``instruments`` have at least ``min_bars`` bars, with their ``count``."""
+    counted = instruments.join(bars.groupBy("instrument_id").count(), "instrument_id")
+    counts = counted.groupBy("market_id").agg(F.sum("count").alias("count"))
+    return counts.where(F.col("count") >= min_bars)
 
 
 def backtest_universe(
-    markets: DataFrame, resolutions: DataFrame, candles: DataFrame, min_bars: int = MIN_HISTORY_BARS
+    bars: DataFrame,
+    instruments: DataFrame,
+    resolutions: DataFrame,
+    min_bars: int = MIN_HISTORY_BARS,
 ) -> DataFrame:
-    """The YES bars of resolved binary markets with enough history.
+    """The ``instruments`` of resolved markets with enough history, and the market's bar ``count``.
 
     A bar counts once per resolution of its market. That number is carried as ``copies`` instead
     of multiplying the rows. Choosing resolved, long-lived markets is itself hindsight.
     """
-    bars = side_filter(candles, "outcome_label")
-    resolved = resolved_binary(markets, resolutions, require_label=False)
-    copies = resolved.groupBy("market_id").agg(F.count("*").alias("copies"))
-    return bars.join(with_min_history(copies, bars, min_bars), "market_id")
+    copies = resolutions.groupBy("market_id").agg(F.count("*").alias("copies"))
+    long_lived = market_bar_counts(bars, instruments, min_bars)
+    return instruments.join(long_lived, "market_id").join(copies, "market_id")
 
 
 def moving_total(series: WindowSpec, length: int) -> Column:
-    """The exact sum of the last ``length`` closes, null unless all of them exist."""
+    """The exact sum, in units, of the last ``length`` closes; null unless all of them exist."""
     frame = series.rowsBetween(1 - length, Window.currentRow)
-    return F.when(F.count("_close").over(frame) == length, F.sum("_close").over(frame))
+    return F.when(F.count("_units").over(frame) == length, F.sum("_units").over(frame))
 
 
 def moving_average(total: Column, length: int) -> Column:
-    return total.cast("double") / length
+    return from_units(total) / length
 
 
 def momentum_signal(close: Column, total: Column, length: int) -> Column:
-    """1 if the close is strictly above the mean. Decimals keep a flat price from signalling."""
-    return F.when(exact(close) * length > total, 1).otherwise(0)
+    """1 if the close is strictly above the mean. Whole units keep a flat price from signalling."""
+    return F.when(in_units(close) * length > total, 1).otherwise(0)
 
 
 def forward_return(series: WindowSpec) -> Column:
@@ -71,19 +70,31 @@ def strategy_return(position: Column, bar_return: Column) -> Column:
 
 
 def with_positions(
-    bars: DataFrame, sma_windows: Sequence[int], order: Sequence[str] = BAR_ORDER
+    bars: DataFrame,
+    sma_windows: Sequence[int],
+    sizes: DataFrame | None = None,
+    order: Sequence[str] = BAR_ORDER,
 ) -> DataFrame:
     """One row per bar and ``sma_window``, with the strategy's state and returns.
 
-    Adds ``sma``, ``signal``, ``position``, ``entered``, ``is_last``, ``bar_return`` and
-    ``strategy_return``. All window lengths share one shuffle and one sort.
+    Adds ``sma``, ``signal``, ``position``, ``entered``, ``is_first``, ``is_last``, ``bar_return``
+    and ``strategy_return``. All window lengths share one shuffle and one sort. ``sizes`` may give
+    an upper bound of each market's bar ``count``, which otherwise has to be measured.
     """
+    lengths = sorted(set(sma_windows))
+    if not lengths or lengths[0] < 1:
+        raise ValueError("a moving average needs a length of at least 1")
 
     def compute(rows: DataFrame, series: WindowSpec) -> DataFrame:
-        totals = {f"_total_{n}": moving_total(series, n) for n in sma_windows}
+        totals = {f"_total_{n}": moving_total(series, n) for n in lengths}
         signals = {
-            f"_signal_{n}": momentum_signal(F.col("_close"), F.col(f"_total_{n}"), n)
-            for n in sma_windows
+            f"_signal_{n}": momentum_signal(F.col("close"), F.col(f"_total_{n}"), n)
+            for n in lengths
+        }
+        neighbours = {
+            "bar_return": forward_return(series),
+            "is_first": F.lag("observed_at").over(series).isNull(),
+            "is_last": F.lead("observed_at").over(series).isNull(),
         }
 
         def state(n: int) -> Column:
@@ -96,31 +107,33 @@ def with_positions(
                 (position > previous).alias("entered"),
             )
 
-        is_last = F.lead("market_id").over(series).isNull()
         return (
-            rows.withColumn("_close", exact(F.col("close")))
-            .withColumns(totals | {"bar_return": forward_return(series), "is_last": is_last})
+            rows.withColumn("_units", in_units(F.col("close")))
+            .withColumns(totals | neighbours)
             .withColumns(signals)
-            .withColumn("_states", F.array(*map(state, sma_windows)))
-            .drop("_close", *totals, *signals)
+            .withColumn("_states", F.array(*map(state, lengths)))
+            .drop("_units", *totals, *signals)
         )
 
-    states = over_series(bars, ["market_id"], order, compute, before=max(sma_windows) + 1, after=1)
+    states = over_series(
+        bars, ["market_id"], order, compute, before=lengths[-1] + 1, after=1, sizes=sizes
+    )
+    per_length = states.select("*", F.inline("_states")).drop("_states")
     earned = strategy_return(F.col("position"), F.col("bar_return"))
-    return states.select("*", F.inline("_states")).drop("_states").withColumn("strategy_return", earned)
+    return per_length.withColumn("strategy_return", earned)
 
 
-def _repeat_bars(universe: DataFrame, longest_window: int) -> DataFrame:
-    """Spell out each bar's ``copies`` as numbered rows with a ``weight``.
+def _repeat_bars(bars: DataFrame, most: int) -> DataFrame:
+    """Spell out each bar's ``copies`` as at ``most`` so many numbered rows with a ``weight``.
 
     Once a window holds nothing but copies of one bar, further copies are flat and earn nothing
     until the last one. One weighted row stands for all of those, so the result is exact and a
     market with very many resolutions cannot multiply its bars.
     """
-    most = longest_window + 2
-    rows = universe.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(most)))))
-    stands_for_rest = (F.col("copy") == most - 1) & (F.col("copies") > most)
-    return rows.withColumn("weight", F.when(stands_for_rest, F.col("copies") - most + 1).otherwise(1))
+    copies = F.col("copies")
+    rows = bars.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(most)))))
+    stands_for_rest = (F.col("copy") == most - 1) & (copies > most)
+    return rows.withColumn("weight", F.when(stands_for_rest, copies - most + 1).otherwise(1))
 
 
 def compound_return(returns: Column) -> Column:
@@ -128,10 +141,10 @@ def compound_return(returns: Column) -> Column:
     return F.product(1 + F.coalesce(returns, F.lit(0.0))) - 1
 
 
-def buy_and_hold(close: Column, order: Sequence[str]) -> Column:
+def buy_and_hold(close: Column) -> Column:
     """Aggregate: last close over first close, minus one; null if that is undefined."""
-    place = F.struct(*order)
-    return finite(F.try_divide(F.max_by(close, place), F.min_by(close, place)) - 1)
+    first, last = (F.max(F.when(F.col(end), close)) for end in ("is_first", "is_last"))
+    return finite(F.try_divide(last, first) - 1)
 
 
 def sharpe_ratio(returns: Column, weight: Column, periods: int = TRADING_DAYS_PER_YEAR) -> Column:
@@ -157,15 +170,24 @@ def eligible_series(results: DataFrame) -> DataFrame:
     return results.where(F.col("n_days") >= F.col("sma_window") + 2)
 
 
-def backtest(universe: DataFrame, sma_windows: Sequence[int] = (DEFAULT_SMA_WINDOW,)) -> DataFrame:
-    """The strategy's metrics per market and ``sma_window``, without bars released over a day late."""
-    usable = drop_late(universe).select("market_id", *BAR_ORDER, "open", "close", "copies")
-    bars = with_positions(_repeat_bars(usable, max(sma_windows)), sma_windows, [*BAR_ORDER, "copy"])
+def backtest(
+    bars: DataFrame, universe: DataFrame, sma_windows: Sequence[int] = (DEFAULT_SMA_WINDOW,)
+) -> DataFrame:
+    """The strategy's metrics per ``sma_window`` and market of a ``backtest_universe``.
+
+    Bars released over a day late are left out.
+    """
+    most_copies = max(sma_windows) + 2
+    usable = drop_late(bars).join(universe, "instrument_id")
+    narrow = usable.select("market_id", *BAR_ORDER, "open", "close", "copies")
+    sizes = universe.selectExpr("market_id", f"count * least(copies, {most_copies}) AS count")
+    repeated = _repeat_bars(narrow, most_copies)
+    held = with_positions(repeated, sma_windows, sizes, [*BAR_ORDER, "copy"])
     returns, weight = F.col("strategy_return"), F.col("weight")
-    results = bars.groupBy("market_id", "sma_window").agg(
+    results = held.groupBy("market_id", "sma_window").agg(
         *exposure(weight),
         round_scaled(compound_return(returns), 4, half_even=True).alias("cumulative_return"),
-        round_scaled(buy_and_hold(F.col("close"), BAR_ORDER), 4, half_even=True).alias("bnh_return"),
+        round_scaled(buy_and_hold(F.col("close")), 4, half_even=True).alias("bnh_return"),
         round_scaled(sharpe_ratio(returns, weight), 2, half_even=True).alias("sharpe"),
     )
     return eligible_series(results)

@@ -1,22 +1,25 @@
 """Connected components, for groups that are held together by chains of links.
 
-Large graphs use the alternating star operations of Kiveris et al., "Connected Components in
-MapReduce and Beyond" (2014), which need a logarithmic number of passes whatever the chain length.
-Every pass is an aggregate and a join, so a node with very many links is no burden to one task.
+The alternating star operations of Kiveris et al., "Connected Components in MapReduce and Beyond"
+(2014), need few passes whatever the chain length. Each is an aggregate and a join, so a node with
+very many links is no burden to one task. Between them, every task shortens the chains that it
+happens to hold, which saves most passes.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsledger.functions.batches import Batches, in_chunks
 from oddsledger.session import checkpoint, rows_per_task
 
 
 def lowest_reachable(node_count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For nodes numbered from 0 and a task-sized list of links, the lowest node of each one's group."""
+    """The lowest node of each node's group, for nodes numbered from 0 and a task's links."""
     root = np.arange(node_count)
     while (apart := root[left] != root[right]).any():
         left, right = root[left[apart]], root[right[apart]]
@@ -26,15 +29,20 @@ def lowest_reachable(node_count: int, left: np.ndarray, right: np.ndarray) -> np
     return root
 
 
-def _stars_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (batches := list(batches)):
-        return
-    links = pa.concat_batches(batches)
-    ends = np.concatenate([column.to_numpy(zero_copy_only=False) for column in links.columns])
-    names, numbers = np.unique(ends, return_inverse=True)
-    root = lowest_reachable(len(names), *np.split(numbers, 2))
-    leaves = root != np.arange(len(names))
-    yield pa.record_batch([names[leaves], names[root[leaves]]], schema=links.schema)
+def _shortened(links: DataFrame) -> DataFrame:
+    """Replace each bounded chunk of links by stars around the lowest nodes that it connects."""
+    chunk_rows = rows_per_task(links.sparkSession)
+
+    def to_stars(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, chunk_rows):
+            ends = pa.concat_arrays(chunk.columns)
+            names = ends.unique().sort()
+            numbers = pc.index_in(ends, names).to_numpy()
+            root = lowest_reachable(len(names), *np.split(numbers, 2))
+            leaves = np.flatnonzero(root != np.arange(len(names)))
+            yield pa.record_batch([names.take(leaves), names.take(root[leaves])], chunk.schema)
+
+    return links.mapInArrow(to_stars, links.schema)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -54,8 +62,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node is either a centre or the leaf of exactly one centre."""
     ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_leaf)")
-    roles = ends.groupBy("node").agg(F.bool_or("is_leaf").alias("leaf"), F.count("*").alias("links"))
-    return roles.where("leaf AND links > 1").isEmpty()
+    in_a_chain = F.bool_or("is_leaf") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(in_a_chain.alias("in_a_chain")).where("in_a_chain").isEmpty()
 
 
 def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -65,12 +73,9 @@ def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     (node,), (left, right) = nodes.columns, pairs.columns
     ordered = pairs.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    links = checkpoint(ordered.where("high <> low").distinct())
-    if links.count() <= rows_per_task(links.sparkSession):
-        links = checkpoint(links.coalesce(1).mapInArrow(_stars_in_task, links.schema))
-    else:
-        while not _are_stars(links):
-            links = checkpoint(_small_star(_large_star(links)))
+    links = checkpoint(_shortened(ordered.where("high <> low").hint("rebalance", "low")))
+    while not _are_stars(links):
+        links = checkpoint(_shortened(_small_star(_large_star(links))))
 
     centres = links.select(F.col("high").alias(node), F.col("low").alias("group_id"))
     sizes = centres.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))

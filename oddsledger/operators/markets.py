@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from oddsledger.functions.dates import day_of_epoch
 from oddsledger.functions.labels import is_side
-from oddsledger.functions.numbers import exact, is_probability
-from oddsledger.operators.normalize import first_resolution
+from oddsledger.functions.numbers import from_units, in_units, is_probability
 from oddsledger.operators.relational import latest_per_key, scan_by_keys
 
 # The total order of a market's bars. Ids settle bars that close at the same time.
 BAR_ORDER = ("observed_at", "instrument_id", "price_bar_id")
 
 
-def side_filter(df: DataFrame, label: str, side: str = "yes", whole_label: bool = False) -> DataFrame:
+def side_filter(
+    df: DataFrame, label: str, side: str = "yes", whole_label: bool = False
+) -> DataFrame:
     return df.where(is_side(F.col(label), side, whole_label))
 
 
@@ -27,40 +28,24 @@ def genuine_only(trades: DataFrame) -> DataFrame:
 
 
 def binary_markets(markets: DataFrame) -> DataFrame:
-    return markets.where(F.col("market_kind") == "binary")
-
+    return markets.where("market_kind = 'binary'")
 
-def yes_candles(candles: DataFrame, markets: DataFrame) -> DataFrame:
-    """The candles of the YES outcomes of binary markets."""
-    return scan_by_keys(side_filter(candles, "outcome_label"), binary_markets(markets), "market_id")
 
-
-def resolved_binary(markets: DataFrame, resolutions: DataFrame, require_label: bool = True) -> DataFrame:
-    """Every resolution of a binary market, with ``yes_won`` as 1 or 0."""
+def resolved_binary(markets: DataFrame, resolutions: DataFrame) -> DataFrame:
+    """The resolutions of binary markets that have a winner's label, with ``yes_won`` as 1 or 0."""
     label = F.col("winning_outcome_label")
-    chosen = resolutions.where(label.isNotNull()) if require_label else resolutions
-    settled = scan_by_keys(chosen, binary_markets(markets), "market_id")
+    labelled = resolutions.where(label.isNotNull())
+    settled = scan_by_keys(labelled, binary_markets(markets), "market_id")
     return settled.withColumn("yes_won", is_side(label).cast("int"))
 
 
-def first_results(markets: DataFrame, resolutions: DataFrame) -> DataFrame:
-    """One row per binary market whose first resolution has a labelled winner."""
-    first = first_resolution(resolutions, "winning_outcome_label", "released_at")
-    return resolved_binary(markets, first).select(
-        "market_id", "resolved_at", F.col("released_at").alias("result_released_at"), "yes_won"
-    )
-
-
-def last_bar_before_resolution(
-    candles: DataFrame, resolved: DataFrame, gate: str = "observed_at"
-) -> DataFrame:
-    """Each market's last YES bar up to its latest resolution, however old.
+def last_bar_before_resolution(candles: DataFrame, gate: str = "observed_at") -> DataFrame:
+    """Each market's last bar up to the ``resolved_at`` that its candles carry, however old.
 
-    With ``gate="released_at"`` the bar must also have been usable by then.
+    With ``gate="released_at"`` the bar must have been usable by then.
     """
-    deadlines = resolved.groupBy("market_id").agg(F.max("resolved_at").alias("deadline"))
-    bars = side_filter(candles, "outcome_label").join(deadlines, "market_id")
-    return latest_per_key(bars.where(F.col(gate) <= F.col("deadline")), ["market_id"], BAR_ORDER)
+    in_time = candles.where(F.col(gate) <= F.col("resolved_at"))
+    return latest_per_key(in_time, ["market_id"], BAR_ORDER)
 
 
 def daily_closes(candles: DataFrame) -> DataFrame:
@@ -83,16 +68,17 @@ def with_value_days_away(days: DataFrame, value: str, offsets: dict[str, int]) -
         name: F.max(value).over(calendar.rangeBetween(offset, offset))
         for name, offset in offsets.items()
     }
-    return days.withColumn("_day_number", F.unix_date("day")).withColumns(looked_up).drop("_day_number")
+    numbered = days.withColumn("_day_number", F.unix_date("day"))
+    return numbered.withColumns(looked_up).drop("_day_number")
 
 
 def with_daily_change(closes: DataFrame) -> DataFrame:
     """Add ``change``, the exact move since the previous calendar day; null after a missing day."""
     paired = with_value_days_away(closes, "close", {"previous_close": -1})
-    change = exact(F.col("close")) - exact(F.col("previous_close"))
-    return paired.withColumn("change", change.cast("double"))
+    change = in_units(F.col("close")) - in_units(F.col("previous_close"))
+    return paired.withColumn("change", from_units(change))
 
 
 def daily_changes(candles: DataFrame) -> DataFrame:
-    changes = with_daily_change(daily_closes(candles)).where(F.col("change").isNotNull())
+    changes = with_daily_change(daily_closes(candles)).where("change IS NOT NULL")
     return changes.select("instrument_id", "market_id", "day", "change")

@@ -1,8 +1,8 @@
 """Build the five published tables from the normalized sources.
 
-Builders keep nested values as native Spark types and add each row's ``period``. No join is
-forced to broadcast: every dimension grows with the number of markets, so Spark decides from the
-measured size and splits skewed partitions when it has to shuffle.
+Builders take identifiers as ``external_id_map`` gives them, and add each row's ``period``. Bars and
+trades meet their lookups in a single join. No join is forced to broadcast: every dimension grows
+with the number of markets, so Spark decides by size, and splits a hot key when it has to shuffle.
 """
 
 from dataclasses import asdict
@@ -14,11 +14,14 @@ from oddsledger.config import ReleaseConfig
 from oddsledger.functions.dates import UNKNOWN_PERIOD, epoch_to_iso, month_of_epoch, month_of_iso
 from oddsledger.functions.json_text import encode_json
 from oddsledger.functions.labels import is_mark, market_status
-from oddsledger.schemas import NESTED_TYPES, OUTCOME_FIELDS, PUBLISHED, RESOLUTION_FIELDS
-
-# The name of the daily bar period in the source and in a release.
-SOURCE_DAILY_PERIOD = "1 day"
-PUBLISHED_DAILY_PERIOD = "1d"
+from oddsledger.schemas import (
+    NESTED_TYPES,
+    OUTCOME_FIELDS,
+    PUBLISHED,
+    PUBLISHED_DAILY_PERIOD,
+    RESOLUTION_FIELDS,
+    SOURCE_DAILY_PERIOD,
+)
 
 
 def license_block(config: ReleaseConfig) -> Column:
@@ -52,10 +55,12 @@ def external_id_map(ids: DataFrame, key: str) -> DataFrame:
     return greatest.groupBy(key).agg(F.map_from_entries(entries).alias("external_ids"))
 
 
-def attach_external_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    none = F.create_map().cast(NESTED_TYPES["external_ids"])
-    joined = df.join(external_id_map(ids, key), key, "left")
-    return joined.withColumn("external_ids", F.coalesce("external_ids", none))
+def attach_external_ids(df: DataFrame, id_maps: DataFrame, key: str) -> DataFrame:
+    """Look up each owner's ``external_ids``, a map or its JSON text; none gives an empty one."""
+    as_text = dict(id_maps.dtypes)["external_ids"] == "string"
+    empty = F.lit("{}") if as_text else F.create_map().cast(NESTED_TYPES["external_ids"])
+    joined = df.join(id_maps, key, "left")
+    return joined.withColumn("external_ids", F.coalesce("external_ids", empty))
 
 
 def outcome_list(outcomes: DataFrame) -> DataFrame:
@@ -100,7 +105,8 @@ def inherit_parent_month(outcomes: DataFrame, markets: DataFrame) -> DataFrame:
 
 
 def _instruments(outcomes: DataFrame) -> DataFrame:
-    return outcomes.select("instrument_id", "market_id", F.col("label").alias("outcome_label"))
+    described = outcomes.drop("payoff_on_resolve", "sort_order")
+    return described.withColumnRenamed("label", "outcome_label")
 
 
 def enrich_bars(bars: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -120,10 +126,10 @@ def attach_winner_label(resolutions: DataFrame, outcomes: DataFrame) -> DataFram
     return resolutions.join(winners, "winning_outcome_instrument_id", "left")
 
 
-def _records(df: DataFrame, table: str, *unpublished: str) -> DataFrame:
+def _records(df: DataFrame, table: str) -> DataFrame:
     spec = PUBLISHED[table]
     period = month_of_epoch(F.col(spec.event_time)) if spec.times else F.col("period")
-    return df.select(*spec.columns, period.alias("period"), *unpublished)
+    return df.withColumn("period", period).selectExpr(*spec.columns, "period")
 
 
 def build_markets(
@@ -154,12 +160,11 @@ def build_outcomes(outcomes: DataFrame, markets: DataFrame, config: ReleaseConfi
 def build_candles(
     bars: DataFrame, outcomes: DataFrame, instrument_ids: DataFrame, config: ReleaseConfig
 ) -> DataFrame:
-    """Daily bars of known instruments, unrepaired. ``price_bar_id`` stays to break ties."""
-    known = enrich_bars(daily_bars(bars), outcomes)
-    candles = attach_external_ids(known, instrument_ids, "instrument_id").withColumn(
-        "derivation_method", F.lit(None).cast("string")
-    )
-    return _records(stamp_provenance(candles, config), "candles_1d", "price_bar_id")
+    """The daily bars of known instruments, copied and never merged or repaired."""
+    identified = attach_external_ids(outcomes, instrument_ids, "instrument_id")
+    candles = stamp_provenance(enrich_bars(daily_bars(bars), identified), config)
+    not_derived = F.lit(None).cast("string")
+    return _records(candles.withColumn("derivation_method", not_derived), "candles_1d")
 
 
 def build_resolutions(
@@ -174,15 +179,17 @@ def build_resolutions(
 def build_trades(
     trades: DataFrame, outcomes: DataFrame, instrument_ids: DataFrame, config: ReleaseConfig
 ) -> DataFrame:
-    """Every trade, enriched and labelled. Repeated events stay until they are deduplicated."""
-    enriched = attach_external_ids(enrich_trades(trades, outcomes), instrument_ids, "instrument_id")
+    """Every given trade, enriched and labelled as synthetic or not."""
+    # An instrument outside the catalog still gets its identifiers.
+    lookups = _instruments(outcomes).join(instrument_ids, "instrument_id", "full")
+    enriched = attach_external_ids(trades, lookups, "instrument_id")
     return _records(flag_derived(stamp_provenance(enriched, config), config), "trades")
 
 
 def conform_schema(records: DataFrame, table: str) -> DataFrame:
     """A builder's records as they are stored: published columns, nested values as JSON text."""
-    stored = [
-        (encode_json(F.col(name)) if name in NESTED_TYPES else F.col(name).cast(kind)).alias(name)
-        for name, kind in PUBLISHED[table].columns.items()
-    ]
-    return records.select(*stored, "period")
+    spec, kinds = PUBLISHED[table], dict(records.dtypes)
+    nested = [name for name in spec.json_columns if kinds[name] != "string"]
+    encoded = records.withColumns({name: encode_json(F.col(name)) for name in nested})
+    typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.columns.items()]
+    return encoded.selectExpr(*typed, "period")

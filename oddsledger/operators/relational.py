@@ -34,12 +34,14 @@ def latest_per_key(df: DataFrame, keys: Keys, order: Sequence[str]) -> DataFrame
 
 def top_k(df: DataFrame, order: Keys, k: int) -> DataFrame:
     """The first ``k`` rows with their ``rank``. Only those rows are brought together."""
-    return df.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    rank = F.row_number().over(Window.orderBy(*order))
+    return df.orderBy(*order).limit(k).withColumn("rank", rank)
 
 
 def scan_by_keys(facts: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """The facts whose key occurs in a dimension."""
-    return facts.join(keys.select(on), on, "left_semi").select(*facts.columns)
+    wanted = keys.selectExpr(f"{on} AS _wanted")
+    return facts.join(wanted, F.expr(f"{on} = _wanted"), "left_semi")
 
 
 def without_parent(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Keep credentials out of published records, and search for ones that got in."""
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from oddsledger.functions.labels import any_of
 from oddsledger.session import small_table
 
 # Substrings typical of web tokens, API keys, database roles, settings and connection strings.
@@ -37,11 +39,16 @@ def _texts(value: Column, kind: T.DataType) -> list[Column]:
 def holds_fragment(records: DataFrame, fragment: str) -> Column:
     """Whether any text of a record, nested values and map keys included, contains the fragment.
 
-    The fragment enters as data, because a literal would be printed in query plans and logs.
+    The fragment is sought as it is and as JSON text would spell it. It enters as data, because a
+    literal would be printed in query plans and logs.
     """
-    secret = small_table(records.sparkSession, [(fragment,)], "fragment string").scalar()
     texts = [text for part in records.schema for text in _texts(F.col(part.name), part.dataType)]
-    return F.concat_ws("\x00", *texts).contains(secret)
+
+    def holds(spelling: str) -> Column:
+        secret = small_table(records.sparkSession, [(spelling,)], "fragment string").scalar()
+        return F.concat_ws("\x00", *texts).contains(secret)
+
+    return any_of(map(holds, {fragment, json.dumps(fragment, ensure_ascii=False)[1:-1]}))
 
 
 def guard_secrets(records: DataFrame, fragment: str | None) -> DataFrame:

@@ -6,13 +6,20 @@ crosses their borders. Results are the same either way. Keys must not be null.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from oddsledger.session import checkpoint, rows_per_task
+from oddsledger.session import checkpoint, rows_per_task, spread, stored
+
+SeriesSummary = Callable[[pd.DataFrame], Mapping[str, object] | None]
+
+_SUMMARIES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -23,19 +30,20 @@ class Accumulator:
     extend: Callable[[Column, Column], Column]
 
 
-TOTAL = Accumulator(F.sum, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
+TOTAL = Accumulator(F.sum, lambda own, earlier: F.coalesce(own + earlier, own, earlier))
 MAXIMUM = Accumulator(F.max, F.greatest)
 
 
 def _split_hot_keys(
-    df: DataFrame, keys: list[str], order: Sequence[str]
+    df: DataFrame, keys: list[str], order: Sequence[str], sizes: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of oversized keys, if any, in ordered ``_slice``s."""
     limit = rows_per_task(df.sparkSession)
-    oversized = df.groupBy(*keys).count().where(F.col("count") > limit)
+    sizes = df.groupBy(*keys).count() if sizes is None else sizes
+    oversized = sizes.where(F.col("count") > limit)
     if oversized.isEmpty():
         return df, None
-    oversized = checkpoint(oversized)
+    oversized = stored(oversized.distinct())
     slice_count = math.ceil(oversized.agg(F.sum("count")).first()[0] / limit)
     hot_keys = oversized.select(*keys)
     ranges = df.join(hot_keys, keys, "left_semi").repartitionByRange(slice_count, *keys, *order)
@@ -44,22 +52,26 @@ def _split_hot_keys(
     return df.join(hot_keys, keys, "left_anti"), slices
 
 
-def _so_far(keys: Sequence[str], order: Sequence[str], end: int = 0) -> WindowSpec:
+def so_far(keys: Sequence[str], order: Sequence[str], inclusive: bool = True) -> WindowSpec:
+    """The frame from a key's first row to this one, or to the one before it."""
+    end = Window.currentRow if inclusive else -1
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
 
 
 def _running_over_slices(
-    slices: DataFrame, keys: list[str], order: Sequence[str], name: str, how: Accumulator
+    slices: DataFrame,
+    keys: list[str],
+    order: Sequence[str],
+    name: str,
+    how: Accumulator,
+    inclusive: bool = True,
 ) -> DataFrame:
     slice_key = [*keys, "_slice"]
     value = how.aggregate(F.col(name))
-    carried = (
-        slices.groupBy(*slice_key)
-        .agg(value.alias(name))
-        .select(*slice_key, value.over(_so_far(keys, ["_slice"], -1)).alias("_earlier"))
-    )
+    earlier = value.over(so_far(keys, ["_slice"], inclusive=False)).alias("_earlier")
+    carried = slices.groupBy(*slice_key).agg(value.alias(name)).select(*slice_key, earlier)
     return (
-        slices.withColumn(name, value.over(_so_far(slice_key, order)))
+        slices.withColumn(name, value.over(so_far(slice_key, order, inclusive)))
         .join(carried, slice_key)
         .withColumn(name, how.extend(F.col(name), F.col("_earlier")))
         .drop("_slice", "_earlier")
@@ -67,14 +79,20 @@ def _running_over_slices(
 
 
 def running(
-    df: DataFrame, keys: list[str], order: Sequence[str], name: str, value: Column, how: Accumulator
+    df: DataFrame,
+    keys: list[str],
+    order: Sequence[str],
+    name: str,
+    how: Accumulator,
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Add ``name``: ``value`` accumulated over each key's rows up to and including this one."""
-    ordinary, slices = _split_hot_keys(df.withColumn(name, value), keys, order)
-    result = ordinary.withColumn(name, how.aggregate(F.col(name)).over(_so_far(keys, order)))
+    """Accumulate column ``name`` over each key's earlier rows and, if ``inclusive``, this one."""
+    ordinary, slices = _split_hot_keys(df, keys, order)
+    accumulated = how.aggregate(F.col(name)).over(so_far(keys, order, inclusive))
+    result = ordinary.withColumn(name, accumulated)
     if slices is None:
         return result
-    return result.unionByName(_running_over_slices(slices, keys, order, name, how))
+    return result.unionByName(_running_over_slices(slices, keys, order, name, how, inclusive))
 
 
 def over_series(
@@ -84,13 +102,15 @@ def over_series(
     compute: Callable[[DataFrame, WindowSpec], DataFrame],
     before: int,
     after: int = 0,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``compute(rows, window)``, which looks at most ``before`` and ``after`` rows away.
 
     An oversized key is numbered and cut into blocks. Each block borrows its neighbours' border
-    rows for the computation and returns only its own.
+    rows for the computation and returns only its own. ``sizes``, with the keys and an upper bound
+    of their rows as ``count``, saves the pass that measures them.
     """
-    ordinary, slices = _split_hot_keys(df, keys, order)
+    ordinary, slices = _split_hot_keys(df, keys, order, sizes)
     result = compute(ordinary, Window.partitionBy(*keys).orderBy(*order))
     if slices is None:
         return result
@@ -106,6 +126,32 @@ def over_series(
     return result.unionByName(own_rows.drop("_row", "_block"))
 
 
+def _whole_groups(frames: Iterable[pd.DataFrame], key: str) -> Iterator[tuple[str, pd.DataFrame]]:
+    """Each key and its rows, from batches that are sorted by it and may end inside a key."""
+    pieces = (piece for frame in frames for piece in frame.groupby(key, sort=False))
+    for value, run in groupby(pieces, key=itemgetter(0)):
+        yield value, pd.concat([rows for _, rows in run], ignore_index=True)
+
+
+def summarize_series(
+    df: DataFrame, key: str, order: Sequence[str], summarize: SeriesSummary, schema: str
+) -> DataFrame:
+    """Call ``summarize`` on each key's ordered rows, for one row of ``schema`` or None.
+
+    The caller must bound the rows of a key, for example to one per day. Many short series share
+    one Arrow batch here, whereas ``applyInPandas`` pays for a transfer per series.
+    """
+
+    def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summaries = ((value, summarize(rows)) for value, rows in _whole_groups(frames, key))
+        results = ({key: value, **summary} for value, summary in summaries if summary is not None)
+        while chunk := list(islice(results, _SUMMARIES_PER_BATCH)):
+            yield pd.DataFrame(chunk)
+
+    ordered = spread(df, key).sortWithinPartitions(key, *order)
+    return ordered.mapInPandas(run, f"{key} {dict(df.dtypes)[key]}, {schema}")
+
+
 def exact_quantiles(
     df: DataFrame, keys: list[str], value: str, quantiles: dict[str, float]
 ) -> DataFrame:
@@ -113,9 +159,9 @@ def exact_quantiles(
 
     Unlike ``percentile``, this never holds a key's values in memory: it ranks their counts.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n"))
-    sizes = counts.groupBy(*keys).agg(F.sum("_n").alias("_size"))
-    ranked = running(counts, keys, [value], "_through", F.col("_n"), TOTAL).join(sizes, keys)
+    counts = df.dropna(subset=value).groupBy(*keys, value).agg(F.count("*").alias("_through"))
+    sizes = counts.groupBy(*keys).agg(F.sum("_through").alias("_size"))
+    ranked = running(counts, keys, [value], "_through", TOTAL).join(sizes, keys)
 
     def value_at(index: Column) -> Column:
         return F.min(F.when(F.col("_through") > index, F.col(value)))

@@ -1,24 +1,38 @@
-"""Find price series that move together without bringing a whole group to one task."""
+"""Find price series that move together without bringing a whole group to one task.
+
+Series are compared within groups, such as an event or a hash bucket. A large group is dealt into
+tiles, and each pairing of two tiles is one unit of work of bounded size.
+"""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddsledger.functions.batches import Batches
 from oddsledger.functions.dates import month_of_day
 from oddsledger.operators.components import lowest_reachable
-from oddsledger.session import checkpoint
+from oddsledger.schemas import arrow_schema, columns_of, ddl
+from oddsledger.session import checkpoint, spread
 
 LONGEST_MONTH = 31
-TILE_ROWS = 2048
+# Series per tile: of one month's changes, and of whole histories.
+MONTH_TILE_ROWS = 2048
+HISTORY_TILE_ROWS = 256
 # The chance that the hashed search misses a pair lying exactly on the threshold.
 MISS_PROBABILITY = 0.005
+
 _HYPERPLANE_SEED = 7
 # Slack for binary arithmetic, so that a correlation exactly on the threshold counts.
 _NOISE = 1e-12
+_PAIRING = ["low_tile", "high_tile"]
+_CORRELATED_PAIR = columns_of(
+    """instrument_a string, instrument_b string, market_a string, market_b string,
+    common_days bigint, correlation double"""
+)
 
 
 def monthly_shapes(changes: DataFrame, min_moves: int) -> DataFrame:
@@ -30,13 +44,14 @@ def monthly_shapes(changes: DataFrame, min_moves: int) -> DataFrame:
     month = F.last_day("day").alias("month_end")
     moves = F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("day"), "change")))
     days = F.sequence(F.lit(1), F.dayofmonth("month_end"))
+    series = F.transform(days, lambda day: F.coalesce(F.col("moves")[day], F.lit(0.0)))
     return (
-        changes.where(F.col("change") != 0)
+        changes.where("change <> 0")
         .groupBy("instrument_id", "market_id", month)
         .agg(moves.alias("moves"), F.count("*").alias("move_count"))
         .where(F.col("move_count") >= min_moves)
-        .withColumn("series", F.transform(days, lambda day: F.coalesce(F.col("moves")[day], F.lit(0.0))))
-        .where(F.array_min("series") < F.array_max("series"))
+        .withColumn("series", series)
+        .where("array_min(series) < array_max(series)")
         .withColumn("mean", _array_sum(F.col("series")) / F.size("series"))
         .withColumn("centred", F.transform("series", lambda value: value - F.col("mean")))
         .withColumn("length", F.sqrt(_dot(F.col("centred"), F.col("centred"))))
@@ -57,50 +72,109 @@ def _dot(left: Column, right: Column) -> Column:
     return _array_sum(F.zip_with(left, right, lambda x, y: x * y))
 
 
-def _in_tiles(members: DataFrame, keys: list[str], tile_rows: int) -> DataFrame:
+def _shape_matrix(shapes: pa.ListArray) -> np.ndarray:
+    """One row per shape, with short months padded by zeros."""
+    lengths = shapes.value_lengths().to_numpy()
+    matrix = np.zeros((len(shapes), LONGEST_MONTH))
+    matrix[np.arange(LONGEST_MONTH) < lengths[:, None]] = shapes.flatten().to_numpy()
+    return matrix
+
+
+def _in_tiles(members: DataFrame, sizes: DataFrame, keys: list[str], tile_rows: int) -> DataFrame:
     """Deal each group's instruments into tiles and copy them to every pairing of their tile.
 
-    A pairing is ``(low_tile, high_tile)`` and holds about two tiles, however large the group.
-    A group that fits one tile is not copied.
+    ``sizes`` has the ``count`` of each group. One that fits a tile is not copied, and one with a
+    single member has nothing to compare.
     """
-    large = members.groupBy(*keys).count().where(F.col("count") > tile_rows)
-    tile_count = F.coalesce(F.ceil(F.col("count") / tile_rows), F.lit(1))
+    tile_count = F.ceil(F.col("count") / tile_rows)
     return (
-        members.join(large, keys, "left")
+        members.join(sizes.where("count > 1"), keys)
         .withColumn("tile", F.pmod(F.xxhash64("instrument_id"), tile_count))
         .withColumn("other", F.explode(F.sequence(F.lit(0), tile_count - 1)))
-        .withColumns({"low_tile": F.least("tile", "other"), "high_tile": F.greatest("tile", "other")})
+        .selectExpr("*", "least(tile, other) AS low_tile", "greatest(tile, other) AS high_tile")
         .drop("count", "other")
     )
 
 
-def pairs_sharing(
-    members: DataFrame, keys: list[str], worthwhile: Column, tile_rows: int = TILE_ROWS
+def _sides(pairing: pa.Table) -> list[np.ndarray]:
+    """The row numbers of a pairing's two tiles, which may be the same tile."""
+    tile = pairing["tile"].to_numpy()
+    return [np.flatnonzero(tile == pairing[name][0].as_py()) for name in _PAIRING]
+
+
+def _overlap_correlations(
+    changes: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Common days, and the correlation on them, of rows ``low`` with rows ``high``.
+
+    ``changes`` has a row per series and NaN on days without a change. The correlation is NaN where
+    a side is constant. That is decided on the values' ranks, whose sums are whole and so exact.
+    """
+    present = ~np.isnan(changes)
+    in_low, in_high = present[low].astype(float), present[high].astype(float)
+    common = in_low @ in_high.T
+
+    def sums(values: np.ndarray) -> np.ndarray:
+        return np.stack([values[low] @ in_high.T, in_low @ values[high].T])
+
+    values = np.where(present, changes, 0.0)
+    ranks = np.array([np.sort(row).searchsorted(row) for row in values], float) * present
+    varies = (common * sums(ranks**2) > sums(ranks) ** 2).all(axis=0)
+    totals = sums(values)
+    spreads = common * sums(values**2) - totals**2
+    together = common * (values[low] @ values[high].T) - totals.prod(axis=0)
+    return common, together / np.sqrt(np.where(varies, spreads.prod(axis=0), np.nan))
+
+
+def _correlate_pairing(pairing: pa.Table, min_days: int) -> pa.Table:
+    series = pairing["series"].combine_chunks()
+    day, change = (field.to_numpy() for field in series.flatten().flatten())
+    days, column = np.unique(day, return_inverse=True)
+    changes = np.full((len(series), len(days)), np.nan)
+    changes[series.value_parent_indices().to_numpy(), column] = change
+
+    low, high = _sides(pairing)
+    common, correlation = _overlap_correlations(changes, low, high)
+    instrument, market = (pairing[name].to_numpy() for name in ("instrument_id", "market_id"))
+    wanted = (common >= min_days) & (market[low, None] != market[high])
+    rows, columns = np.nonzero(np.triu(wanted) if np.array_equal(low, high) else wanted)
+    ends = np.stack([low[rows], high[columns]])
+    a, b = np.where(instrument[ends[0]] < instrument[ends[1]], ends, ends[::-1])
+    figures = [
+        common[rows, columns].astype(np.int64),
+        pa.array(correlation[rows, columns], from_pandas=True),
+    ]
+    names = [instrument[a], instrument[b], market[a], market[b]]
+    return pa.table(names + figures, schema=arrow_schema(_CORRELATED_PAIR))
+
+
+def correlations_within(
+    changes: DataFrame, groups: DataFrame, min_days: int, tile_rows: int = HISTORY_TILE_ROWS
 ) -> DataFrame:
-    """Instruments of different markets that share ``keys`` and pass the ``worthwhile`` test.
+    """Correlate the daily ``changes`` of instruments of different markets that share a group.
 
-    The test sees the two members as structs ``a`` and ``b``, and runs inside the join. The result
-    has ``keys``, ``a`` and ``b``, with ``a`` the lower instrument.
+    ``groups`` has distinct rows of ``instrument_id`` and ``group``. A pair needs ``min_days`` days
+    in common. Each history travels as one list, which the calendar bounds, and a pairing of tiles
+    is a few matrix products, so only the reported pairs ever become rows.
     """
-    pairing = [*keys, "low_tile", "high_tile"]
-    member = F.struct("tile", *[name for name in members.columns if name not in keys])
-    tiled = _in_tiles(members, keys, tile_rows).repartition(*pairing)
-    meets_here = (F.col("low_tile") == F.col("high_tile")) | (F.col("a.tile") != F.col("b.tile"))
-    return (
-        tiled.select(*pairing, member.alias("a"))
-        .join(tiled.select(*pairing, member.alias("b")), pairing)
-        .where("a.instrument_id < b.instrument_id AND a.market_id <> b.market_id")
-        .where(meets_here & worthwhile)
-        .select(*keys, "a", "b")
+    series = F.collect_list(F.struct(F.unix_date("day").alias("day"), "change"))
+    histories = (
+        changes.groupBy("instrument_id", "market_id")
+        .agg(series.alias("series"))
+        .where(F.size("series") >= min_days)
     )
+    tiles = _in_tiles(groups, groups.groupBy("group").count(), ["group"], tile_rows)
 
+    def correlate(pairing: pa.Table) -> pa.Table:
+        return _correlate_pairing(pairing, min_days)
 
-def _shape_matrix(shapes: pa.ListArray) -> np.ndarray:
-    """One row per shape, with short months padded by zeros."""
-    lengths = shapes.value_lengths().to_numpy()
-    matrix = np.zeros((len(shapes), LONGEST_MONTH))
-    matrix[np.arange(LONGEST_MONTH) < lengths[:, None]] = shapes.flatten().to_numpy()
-    return matrix
+    pairs = (
+        spread(tiles.join(histories, "instrument_id"), "group", *_PAIRING)
+        .groupBy("group", *_PAIRING)
+        .applyInArrow(correlate, ddl(_CORRELATED_PAIR))
+    )
+    once = pairs.groupBy("instrument_a", "instrument_b", "market_a", "market_b", "common_days")
+    return once.agg(F.max("correlation").alias("correlation"))
 
 
 def _band_layout(largest_month: int, threshold: float) -> tuple[int, int]:
@@ -110,59 +184,84 @@ def _band_layout(largest_month: int, threshold: float) -> tuple[int, int]:
     return math.ceil(-math.log(MISS_PROBABILITY) / collision), bits
 
 
-def hashed_correlated_pairs(shapes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of one month's shapes that correlate at ``threshold`` or more, by random hyperplanes.
-
-    Only shapes that fall on the same side of all planes of some band are compared (Charikar, 2002).
-    Each candidate is then checked exactly, so no pair is false and very few are missed.
-    """
-    shapes = checkpoint(shapes)
+def _hash_buckets(shapes: DataFrame, threshold: float) -> DataFrame:
+    """One row per shape and band, whose ``bucket`` says on which side of each plane it lies."""
     largest_month = shapes.groupBy("period").count().agg(F.max("count")).first()[0] or 1
     bands, bits = _band_layout(largest_month, threshold)
     planes = np.random.default_rng(_HYPERPLANE_SEED).standard_normal((bands, LONGEST_MONTH, bits))
 
-    def hash_into_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hash_into_buckets(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix, owners = _shape_matrix(batch["shape"]), batch.drop_columns("shape")
             for band, normals in enumerate(planes):
                 sides = (matrix @ normals > 0) @ (1 << np.arange(bits))
                 yield owners.append_column("bucket", pa.array(sides + (band << bits)))
 
-    buckets = shapes.mapInArrow(
+    return shapes.mapInArrow(
         hash_into_buckets, "instrument_id string, market_id string, period string, bucket bigint"
     )
-    candidates = (
-        pairs_sharing(buckets, ["period", "bucket"], F.lit(True))
+
+
+def _colliding_pairs(buckets: DataFrame, tile_rows: int) -> DataFrame:
+    """The instruments of different markets that meet in some bucket of a month."""
+    keys = ["period", "bucket"]
+    # Series that move as one fill a bucket with the same members in every band; one is enough.
+    sizes = (
+        buckets.groupBy(*keys)
+        .agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("instrument_id")).alias("members"))
+        .groupBy("period", "count", "members")
+        .agg(F.min("bucket").alias("bucket"))
+    )
+    tiled = spread(_in_tiles(buckets, sizes.drop("members"), keys, tile_rows), *keys, *_PAIRING)
+    member = F.struct("tile", "instrument_id", "market_id")
+    side_a, side_b = (tiled.select(*keys, *_PAIRING, member.alias(side)) for side in "ab")
+    return (
+        side_a.join(side_b, keys + _PAIRING)
+        .where("a.instrument_id < b.instrument_id AND a.market_id <> b.market_id")
+        .where("low_tile = high_tile OR a.tile <> b.tile")
         .selectExpr("period", "a.instrument_id AS instrument_a", "b.instrument_id AS instrument_b")
         .distinct()
     )
+
+
+def hashed_correlated_pairs(
+    shapes: DataFrame, threshold: float, tile_rows: int = MONTH_TILE_ROWS
+) -> DataFrame:
+    """Pairs of one month's shapes that correlate at ``threshold`` or more, by random hyperplanes.
+
+    Only shapes that fall on the same side of all planes of some band are compared (Charikar,
+    2002). Each candidate is then checked exactly, so no pair is false and very few are missed.
+    """
+    shapes = checkpoint(shapes)
+    pairs = _colliding_pairs(_hash_buckets(shapes, threshold), tile_rows)
     for side in "ab":
-        shape = shapes.selectExpr("period", f"instrument_id AS instrument_{side}", f"shape AS shape_{side}")
-        candidates = candidates.join(shape, ["period", f"instrument_{side}"])
+        instrument, shape = f"instrument_{side}", f"shape_{side}"
+        named = shapes.select("period", "instrument_id", "shape").toDF("period", instrument, shape)
+        pairs = pairs.join(named, ["period", instrument])
     correlation = F.least(_dot(F.col("shape_a"), F.col("shape_b")), F.lit(1.0)).alias("correlation")
-    checked = candidates.select("period", "instrument_a", "instrument_b", correlation)
+    checked = pairs.select("period", "instrument_a", "instrument_b", correlation)
     return checked.where(F.col("correlation") >= threshold - _NOISE)
 
 
 def correlation_links(
-    shapes: DataFrame, keys: list[str], threshold: float, tile_rows: int = TILE_ROWS
+    shapes: DataFrame, keys: list[str], threshold: float, tile_rows: int = MONTH_TILE_ROWS
 ) -> DataFrame:
     """Links that connect exactly the markets whose shapes correlate, up or down, within ``keys``.
 
     Each pairing of tiles is one matrix product. It returns a spanning forest of what it found and
-    not the pairs, so the output stays linear even if a whole group moves as one.
+    not the pairs, so the output stays small even if a whole group moves as one.
     """
 
     def link_pairing(pairing: pa.Table) -> pa.Table:
         matrix = _shape_matrix(pairing["shape"].combine_chunks())
         markets, owner = np.unique(pairing["market_id"].to_numpy(), return_inverse=True)
-        tile = pairing["tile"].to_numpy()
-        low, high = (tile == pairing[name][0].as_py() for name in ("low_tile", "high_tile"))
+        low, high = _sides(pairing)
         rows, columns = np.nonzero(np.abs(matrix[low] @ matrix[high].T) >= threshold - _NOISE)
         root = lowest_reachable(len(markets), owner[low][rows], owner[high][columns])
         linked = root != np.arange(len(markets))
         ends = {"market_a": markets[root[linked]], "market_b": markets[linked]}
         return pa.table({name: pa.array(values, pa.string()) for name, values in ends.items()})
 
-    pairings = _in_tiles(shapes, keys, tile_rows).groupBy(*keys, "low_tile", "high_tile")
+    tiled = _in_tiles(shapes, shapes.groupBy(*keys).count(), keys, tile_rows)
+    pairings = spread(tiled, *keys, *_PAIRING).groupBy(*keys, *_PAIRING)
     return pairings.applyInArrow(link_pairing, "market_a string, market_b string")

@@ -35,5 +35,5 @@ def as_of_join(
         "_is_event", F.col("known").isNull()
     )
     order = [time, "_is_event", *tie_breaks]
-    carried = running(timeline, [key], order, "known", F.col("known"), MAXIMUM)
+    carried = running(timeline, [key], order, "known", MAXIMUM)
     return carried.where("_is_event").drop("_is_event")

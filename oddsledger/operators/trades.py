@@ -14,9 +14,12 @@ def event_key() -> Column:
     return F.coalesce("external_trade_id", "trade_id")
 
 
-def earliest_received() -> list[Column]:
-    """The order in which the copies of an event are preferred."""
-    return [F.asc_nulls_last("received_at"), F.asc_nulls_last("trade_id")]
+def arrival_rank() -> Column:
+    """Orders the copies of an event: the earliest received is the least, then the lowest id."""
+    return F.expr(
+        """named_struct('untimed', received_at IS NULL, 'received_at', received_at,
+        'unnamed', trade_id IS NULL, 'trade_id', trade_id)"""
+    )
 
 
 def with_period(trades: DataFrame) -> DataFrame:
@@ -28,14 +31,15 @@ def dedupe_trades(trades: DataFrame, scope: str = "month") -> DataFrame:
     if scope not in ("month", "global"):
         raise ValueError(f"scope must be 'month' or 'global', not {scope!r}")
     keys = [event_key(), "period"] if scope == "month" else [event_key()]
-    return first_per_key(trades, keys, earliest_received())
+    return first_per_key(trades, keys, [arrival_rank()])
 
 
 def parse_polls(polls: DataFrame) -> DataFrame:
     """Add ``price``: the polled text as a number in [0, 1], or null if the poll is invalid."""
     text = F.trim("last_price")
     price = parse_numeric(text)
-    return polls.withColumn("price", F.when(~text.rlike(r"\s") & is_probability(price), price + 0.0))
+    valid = ~text.rlike(r"\s") & is_probability(price)
+    return polls.withColumn("price", F.when(valid, F.abs(price)))
 
 
 def price_changes(polls: DataFrame) -> DataFrame:
@@ -50,5 +54,5 @@ def price_changes(polls: DataFrame) -> DataFrame:
 
 
 def tick() -> Column:
-    """A trade's price behind its place on the tape: the least tick opens a bar, the greatest closes it."""
+    """A price behind its place on the tape: the least opens a bar, the greatest closes it."""
     return F.struct("observed_at", "trade_id", "price")

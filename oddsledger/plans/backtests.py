@@ -1,9 +1,10 @@
 """Backtests of the momentum strategy, and of a user's own, over every market at once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsledger.functions.dates import day_of_epoch, quarter_of_epoch
@@ -17,65 +18,78 @@ from oddsledger.operators.backtest import (
     compound_return,
     eligible_series,
     exposure,
+    market_bar_counts,
     with_positions,
 )
 from oddsledger.operators.checks import total
-from oddsledger.operators.markets import BAR_ORDER, yes_candles
+from oddsledger.operators.markets import BAR_ORDER
+from oddsledger.operators.normalize import daily_bars
 from oddsledger.operators.relational import first_per_key, latest_per_key, top_k
-from oddsledger.operators.series import exact_quantiles
+from oddsledger.operators.series import SeriesSummary, exact_quantiles, so_far, summarize_series
 from oddsledger.operators.temporal import drop_late
-from oddsledger.session import checkpoint
-from oddsledger.sources.history import History, HistoryLike, as_history
+from oddsledger.plans import views
+from oddsledger.session import checkpoint, stored
+from oddsledger.sources.tables import SourceLike, Sources, as_sources
 
 SWEEP_WINDOWS = (3, 7, 14, 21, 28)
+BUY_THE_DIP_METRICS = (
+    "n_days bigint, n_long_days bigint, profit_per_share double, max_drawdown double"
+)
 
 _METRICS = ("n_days", "cumulative_return", "bnh_return", "sharpe", "n_long_days")
 
-Strategy = Callable[[pd.DataFrame], Mapping[str, object] | None]
-
-
-def _universe(history: History) -> DataFrame:
-    return backtest_universe(history["markets"], history["resolutions"], history["candles_1d"])
 
+def _universe(sources: Sources) -> DataFrame:
+    bars = daily_bars(sources["price_bars"])
+    return backtest_universe(bars, views.yes_instruments(sources), sources["resolutions"])
 
-def _tradable_bars(history: History) -> DataFrame:
-    """The YES bars of all binary markets, open ones too, that were released within a day."""
-    return drop_late(yes_candles(history["candles_1d"], history["markets"]))
 
+def _results(sources: Sources, sma_windows: Sequence[int]) -> DataFrame:
+    return backtest(daily_bars(sources["price_bars"]), stored(_universe(sources)), sma_windows)
 
-def _until_resolution(bars: DataFrame, history: History, how: str) -> DataFrame:
-    settled = history["resolutions"].groupBy("market_id").agg(F.min("resolved_at").alias("resolved_at"))
-    return bars.join(settled, "market_id", how).where("resolved_at IS NULL OR observed_at <= resolved_at")
 
+def _positions(sources: Sources, candles: DataFrame, sma_window: int) -> DataFrame:
+    """Trade those of the given YES candles that were released within a day."""
+    sizes = market_bar_counts(daily_bars(sources["price_bars"]), views.instruments(sources))
+    bars = drop_late(candles).select("market_id", *BAR_ORDER, "open", "close")
+    return with_positions(bars, [sma_window], sizes)
 
-def _so_far(window: WindowSpec, end: int = Window.currentRow) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, end)
 
-
-def backtest_universe_profile(spark: SparkSession, source: HistoryLike) -> DataFrame:
+def backtest_universe_profile(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The size and time range of the bars that the backtest may trade."""
-    return _universe(as_history(spark, source)).agg(
-        total("copies").alias("bar_count"),
+    sources = as_sources(spark, source)
+    series = (
+        daily_bars(sources["price_bars"])
+        .groupBy("instrument_id")
+        .agg(
+            F.count("*").alias("bars"),
+            F.min("observed_at").alias("first"),
+            F.max("observed_at").alias("last"),
+        )
+    )
+    return series.join(_universe(sources), "instrument_id").agg(
+        total(F.col("bars") * F.col("copies")).alias("bar_count"),
         F.count_distinct("market_id").alias("market_count"),
-        F.min("observed_at").alias("first_observed_at"),
-        F.max("observed_at").alias("last_observed_at"),
+        F.min("first").alias("first_observed_at"),
+        F.max("last").alias("last_observed_at"),
     )
 
 
 def momentum_backtest(
-    spark: SparkSession, source: HistoryLike, sma_window: int = DEFAULT_SMA_WINDOW
+    spark: SparkSession, source: SourceLike, sma_window: int = DEFAULT_SMA_WINDOW
 ) -> DataFrame:
     """The strategy's return, Sharpe ratio and exposure on each resolved binary market."""
-    history = as_history(spark, source)
-    names = history["markets"].select("market_id", "title", "category")
-    results = backtest(_universe(history), [sma_window]).join(names, "market_id")
+    sources = as_sources(spark, source)
+    names = sources["prediction_markets"].select("market_id", "title", "category")
+    results = _results(sources, [sma_window]).join(names, "market_id")
     return results.select(*names.columns, *_METRICS)
 
 
-def backtest_leaderboard(spark: SparkSession, source: HistoryLike, k: int = 10) -> DataFrame:
+def backtest_leaderboard(spark: SparkSession, source: SourceLike, k: int = 10) -> DataFrame:
     """The markets where the strategy did best."""
     results = momentum_backtest(spark, source).drop("n_long_days")
-    return top_k(results, [F.desc("cumulative_return"), "market_id"], k).select("rank", *results.columns)
+    best = top_k(results, [F.desc("cumulative_return"), "market_id"], k)
+    return best.select("rank", *results.columns)
 
 
 def return_distribution(results: DataFrame, column: str = "cumulative_return") -> DataFrame:
@@ -85,10 +99,10 @@ def return_distribution(results: DataFrame, column: str = "cumulative_return") -
 
 
 def backtest_summary(
-    spark: SparkSession, source: HistoryLike, sma_window: int = DEFAULT_SMA_WINDOW
+    spark: SparkSession, source: SourceLike, sma_window: int = DEFAULT_SMA_WINDOW
 ) -> DataFrame:
-    """One row over all markets: averages, the spread of returns and how often holding was beaten."""
-    results = checkpoint(backtest(_universe(as_history(spark, source)), [sma_window]))
+    """One row over all markets: averages, the spread of returns and how often holding lost."""
+    results = checkpoint(_results(as_sources(spark, source), [sma_window]))
     returns = F.col("cumulative_return")
     overall = results.agg(
         F.max("sma_window").alias("sma_window"),
@@ -106,35 +120,49 @@ def backtest_summary(
 
 
 def backtest_window_sweep(
-    spark: SparkSession, source: HistoryLike, sma_windows: Sequence[int] = SWEEP_WINDOWS
+    spark: SparkSession, source: SourceLike, sma_windows: Sequence[int] = SWEEP_WINDOWS
 ) -> DataFrame:
     """The backtest for several moving-average lengths, from one pass over the bars."""
-    results = backtest(_universe(as_history(spark, source)), sma_windows)
+    results = _results(as_sources(spark, source), sma_windows)
     return results.select("sma_window", "market_id", *_METRICS)
 
 
-def backtest_walk_forward(
-    spark: SparkSession, source: HistoryLike, sma_windows: Sequence[int] = SWEEP_WINDOWS
-) -> DataFrame:
-    """Choose the window on markets that had finished earlier, and score it on each quarter's own."""
-    history = as_history(spark, source)
-    releases = [history[table].select("market_id", "released_at") for table in ("resolutions", "candles_1d")]
-    finished = (
-        DataFrame.unionByName(*releases)
+def _finishing_quarters(sources: Sources) -> DataFrame:
+    """The quarter in which the last of each market's bars and resolutions was released."""
+    last_bars = (
+        daily_bars(sources["price_bars"])
+        .groupBy("instrument_id")
+        .agg(F.max("released_at").alias("released_at"))
+        .join(views.instruments(sources), "instrument_id")
+    )
+    return (
+        sources["resolutions"]
+        .select("market_id", "released_at")
+        .unionByName(last_bars.drop("instrument_id"))
         .dropna()
         .groupBy("market_id")
         .agg(quarter_of_epoch(F.max("released_at")).alias("quarter"))
     )
-    comparable = backtest_window_sweep(spark, history, sma_windows).where(
-        F.col("n_days") >= max(sma_windows) + 2
-    )
-    quarters = comparable.join(finished, "market_id").groupBy("quarter", "sma_window").agg(
-        F.count("*").alias("test_markets"),
-        F.sum("cumulative_return").alias("test_total"),
-        # Decimal sums make ties between windows exact.
-        F.try_sum(F.col("cumulative_return").try_cast("decimal(38, 4)")).alias("exact_total"),
+
+
+def backtest_walk_forward(
+    spark: SparkSession, source: SourceLike, sma_windows: Sequence[int] = SWEEP_WINDOWS
+) -> DataFrame:
+    """Choose the window on markets that had finished earlier; score it on each quarter's own."""
+    sources = as_sources(spark, source)
+    quarters = (
+        _results(sources, sma_windows)
+        .where(F.col("n_days") >= max(sma_windows) + 2)
+        .join(_finishing_quarters(sources), "market_id")
+        .groupBy("quarter", "sma_window")
+        .agg(
+            F.count("*").alias("test_markets"),
+            F.sum("cumulative_return").alias("test_total"),
+            # Decimal sums make ties between windows exact.
+            F.try_sum(F.col("cumulative_return").try_cast("decimal(38, 4)")).alias("exact_total"),
+        )
     )
-    earlier = _so_far(Window.partitionBy("sma_window").orderBy("quarter"), -1)
+    earlier = so_far(["sma_window"], ["quarter"], inclusive=False)
     trained = quarters.withColumns(
         {
             "train_markets": F.sum("test_markets").over(earlier),
@@ -153,11 +181,11 @@ def backtest_walk_forward(
 
 
 def momentum_signals(
-    spark: SparkSession, source: HistoryLike, sma_window: int = DEFAULT_SMA_WINDOW
+    spark: SparkSession, source: SourceLike, sma_window: int = DEFAULT_SMA_WINDOW
 ) -> DataFrame:
     """The moving average, signal, position and return of every YES bar, in open markets too."""
-    bars = _tradable_bars(as_history(spark, source)).select("market_id", *BAR_ORDER, "open", "close")
-    return with_positions(bars, [sma_window]).select(
+    sources = as_sources(spark, source)
+    return _positions(sources, views.yes_candles(sources), sma_window).select(
         "price_bar_id",
         "market_id",
         "observed_at",
@@ -171,24 +199,25 @@ def momentum_signals(
 
 
 def backtest_to_resolution(
-    spark: SparkSession, source: HistoryLike, sma_window: int = DEFAULT_SMA_WINDOW
+    spark: SparkSession, source: SourceLike, sma_window: int = DEFAULT_SMA_WINDOW
 ) -> DataFrame:
     """The strategy with a real exit: at the close of the last bar before the first resolution."""
-    history = as_history(spark, source)
-    bars = _until_resolution(_tradable_bars(history), history, "inner")
-    held = with_positions(bars.select("market_id", "resolved_at", *BAR_ORDER, "open", "close"), [sma_window])
+    sources = as_sources(spark, source)
+    settled = views.settlement_times(sources)
+    candles = views.candles(sources, views.yes_instruments(sources).join(settled, "market_id"))
+    held = _positions(sources, candles.where("observed_at <= resolved_at"), sma_window)
     exit_move = clipped_move(F.col("open"), F.col("close"), MAX_BAR_MOVE)
     move = F.when(F.col("is_last"), exit_move).otherwise(F.col("bar_return"))
-    results = held.groupBy("market_id", "resolved_at", "sma_window").agg(
+    results = held.groupBy("market_id", "sma_window").agg(
         *exposure(F.lit(1)),
         F.count_if("entered").alias("n_entries"),
         F.round(compound_return(F.col("position") * move), 10).alias("cumulative_return"),
     )
-    return eligible_series(results).drop("sma_window")
+    return settled.join(eligible_series(results).drop("sma_window"), "market_id")
 
 
 def backtest_portfolio_curve(
-    spark: SparkSession, source: HistoryLike, sma_window: int = DEFAULT_SMA_WINDOW
+    spark: SparkSession, source: SourceLike, sma_window: int = DEFAULT_SMA_WINDOW
 ) -> DataFrame:
     """One equally weighted daily equity curve over all binary markets, with its drawdowns."""
     days = (
@@ -202,7 +231,7 @@ def backtest_portfolio_curve(
         )
     )
     # Only one row per calendar day is left here, so a single ordered window is small.
-    to_date = _so_far(Window.orderBy("day"))
+    to_date = so_far([], ["day"])
     return (
         days.withColumn("equity", F.product(1 + F.col("daily_return")).over(to_date))
         .withColumn("peak_equity", F.greatest(F.max("equity").over(to_date), F.lit(1.0)))
@@ -210,30 +239,28 @@ def backtest_portfolio_curve(
     )
 
 
-BUY_THE_DIP_METRICS = "n_days bigint, n_long_days bigint, profit_per_share double, max_drawdown double"
-
-
 def buy_the_dip(bars: pd.DataFrame) -> dict | None:
     """An example strategy: hold one share for a bar after a close 0.05 below the ten-bar high."""
     if len(bars) < 12:
         return None
-    dip = (bars["close"].rolling(10).max() - bars["close"]).round(10) >= 0.05
-    # A dip is acted on at the first later close by which its bar had been released.
-    acted = dip.shift(1, fill_value=False) & (bars["released_at"].shift(1) <= bars["observed_at"])
-    held = acted.shift(1, fill_value=False)
-    profit = (bars["close"].diff().fillna(0.0) * held).cumsum()
+    close = bars["close"].to_numpy()
+    dip = (bars["close"].rolling(10).max().to_numpy() - close).round(10) >= 0.05
+    # A dip is bought at the next close, and only if its own bar had been released by then.
+    known = bars["released_at"].to_numpy()[:-1] <= bars["observed_at"].to_numpy()[1:]
+    held = np.append(False, (dip[:-1] & known)[:-1])
+    profit = np.cumsum(np.diff(close) * held)
     return {
         "n_days": len(bars),
         "n_long_days": int(held.sum()),
-        "profit_per_share": round(profit.iloc[-1], 10),
-        "max_drawdown": round((profit.cummax() - profit).max(), 10),
+        "profit_per_share": round(profit[-1], 10),
+        "max_drawdown": round((np.maximum.accumulate(profit) - profit).max(), 10),
     }
 
 
 def backtest_custom_strategy(
     spark: SparkSession,
-    source: HistoryLike,
-    strategy: Strategy = buy_the_dip,
+    source: SourceLike,
+    strategy: SeriesSummary = buy_the_dip,
     metrics: str = BUY_THE_DIP_METRICS,
 ) -> DataFrame:
     """Run a Python function over each binary market's bars, and collect the metrics it returns.
@@ -242,15 +269,16 @@ def backtest_custom_strategy(
     close and was released within a day, up to the first resolution. The calendar thus bounds what
     one call holds. It returns a mapping that fits the ``metrics`` schema, or None to skip a market.
     """
-    history = as_history(spark, source)
-    valid = _tradable_bars(history).where(is_probability(F.col("close")))
-    dated = _until_resolution(valid, history, "left").withColumn("day", day_of_epoch(F.col("observed_at")))
-    bars = latest_per_key(dated, ["market_id", "day"], BAR_ORDER).select(
+    sources = as_sources(spark, source)
+    settled = views.settlement_times(sources)
+    instruments = views.yes_instruments(sources).join(settled, "market_id", "left")
+    usable = (
+        drop_late(views.candles(sources, instruments))
+        .where(is_probability(F.col("close")))
+        .where("resolved_at IS NULL OR observed_at <= resolved_at")
+    )
+    daily = latest_per_key(usable, ["market_id", day_of_epoch(F.col("observed_at"))], BAR_ORDER)
+    bars = daily.select(
         "market_id", "observed_at", "released_at", "open", "high", "low", "close", "volume"
     )
-
-    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        result = strategy(rows.sort_values("observed_at", ignore_index=True))
-        return pd.DataFrame([] if result is None else [{"market_id": key[0], **result}])
-
-    return bars.groupBy("market_id").applyInPandas(run, f"market_id string, {metrics}")
+    return summarize_series(bars, "market_id", ["observed_at"], strategy, metrics)

@@ -6,17 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsledger.functions.dates import DAY
-from oddsledger.functions.labels import category_name
-from oddsledger.functions.numbers import floor_bucket, probability_bin
-from oddsledger.operators.markets import (
-    BAR_ORDER,
-    first_results,
-    last_bar_before_resolution,
-    price_band,
-    resolved_binary,
-    side_filter,
-)
-from oddsledger.sources.history import HistoryLike, as_history
+from oddsledger.functions.numbers import floor_bucket, is_probability, probability_bin
+from oddsledger.operators.markets import BAR_ORDER, last_bar_before_resolution, price_band
+from oddsledger.plans import views
+from oddsledger.sources.tables import SourceLike, Sources, as_sources
 
 
 def _hit_rates(count_name: str) -> list[Column]:
@@ -27,64 +20,101 @@ def _hit_rates(count_name: str) -> list[Column]:
     ]
 
 
-def _brier_score() -> Column:
-    return F.avg((F.col("last_price") - F.col("yes_won")) ** 2).alias("brier")
+def _brier_score(price: str = "last_price", name: str = "brier") -> Column:
+    return F.avg((F.col(price) - F.col("yes_won")) ** 2).alias(name)
 
 
-def calibration_points(spark: SparkSession, source: HistoryLike, gate: str = "observed_at") -> DataFrame:
+def _last_close(usable: Column) -> Column:
+    """Aggregate: the close of a market's last bar among the usable ones."""
+    return F.max(F.when(usable, F.struct(*BAR_ORDER, "close")))["close"]
+
+
+def _prices_at_first_result(sources: Sources, *prices: Column) -> DataFrame:
+    """Aggregates over the YES bars of each resolved binary market, beside its ``yes_won``."""
+    bars = views.yes_candles(sources, views.settlement_times(sources))
+    results = views.first_results(sources).select("market_id", "yes_won")
+    return bars.groupBy("market_id").agg(*prices).join(results, "market_id")
+
+
+def calibration_points(
+    spark: SparkSession, source: SourceLike, gate: str = "observed_at"
+) -> DataFrame:
     """Pair each resolution of a binary market with the market's last YES close.
 
     A market whose last close is missing or outside 0.01 to 0.99 is left out; an earlier bar never
     stands in. Pass ``gate="released_at"`` to use only bars that were known at the resolution.
     """
-    history = as_history(spark, source)
-    resolved = resolved_binary(history["markets"], history["resolutions"])
-    last_bars = last_bar_before_resolution(history["candles_1d"], resolved, gate)
-    prices = price_band(last_bars, "close").select("market_id", F.col("close").alias("last_price"))
+    sources = as_sources(spark, source)
+    results = views.binary_results(sources)
+    deadlines = results.groupBy("market_id").agg(F.max("resolved_at").alias("resolved_at"))
+    last_bars = last_bar_before_resolution(views.yes_candles(sources, deadlines), gate)
+    prices = price_band(last_bars, "close").selectExpr("market_id", "close AS last_price")
     bucket = floor_bucket(F.col("last_price")).alias("price_bucket")
-    points = resolved.join(prices, "market_id")
+    points = results.join(prices, "market_id")
     return points.select("resolution_id", "market_id", "last_price", "yes_won", bucket)
 
 
-def calibration_curve(spark: SparkSession, source: HistoryLike, gate: str = "observed_at") -> DataFrame:
+def calibration_curve(
+    spark: SparkSession, source: SourceLike, gate: str = "observed_at"
+) -> DataFrame:
     """How often YES won in each ten-point band of the last price before resolution."""
     band = probability_bin(F.col("last_price")).alias("bin")
-    return calibration_points(spark, source, gate).groupBy(band).agg(*_hit_rates("n_markets")).orderBy("bin")
+    return calibration_points(spark, source, gate).groupBy(band).agg(*_hit_rates("n_markets"))
 
 
-def calibration_by_category(spark: SparkSession, source: HistoryLike) -> DataFrame:
+def calibration_by_category(spark: SparkSession, source: SourceLike) -> DataFrame:
     """How well last prices forecast results in each category: Brier score, log loss and skill."""
-    history, price = as_history(spark, source), F.col("last_price")
-    categories = history["markets"].select("market_id", category_name(F.col("category")).alias("category"))
+    sources, price = as_sources(spark, source), F.col("last_price")
     given_to_result = F.when(F.col("yes_won") == 1, price).otherwise(1 - price)
+    log_loss = F.avg(-F.log(given_to_result)).alias("log_loss")
     base_rate_brier = F.col("yes_rate") * (1 - F.col("yes_rate"))
     return (
-        calibration_points(spark, history)
-        .join(categories, "market_id")
+        calibration_points(spark, sources)
+        .join(views.categories(sources), "market_id")
         .groupBy("category")
-        .agg(*_hit_rates("n_points"), _brier_score(), F.avg(-F.log(given_to_result)).alias("log_loss"))
+        .agg(*_hit_rates("n_points"), _brier_score(), log_loss)
         .withColumn("skill", 1 - F.try_divide("brier", base_rate_brier))
     )
 
 
 def calibration_by_horizon(
-    spark: SparkSession, source: HistoryLike, horizons: Sequence[int] = (0, 1, 7, 30)
+    spark: SparkSession, source: SourceLike, horizons: Sequence[int] = (0, 1, 7, 30)
 ) -> DataFrame:
-    """Calibration without lookahead, from the prices known some days before the first resolution."""
-    history = as_history(spark, source)
-    results = first_results(history["markets"], history["resolutions"])
-    bars = side_filter(history["candles_1d"], "outcome_label").join(results, "market_id")
+    """Calibration without lookahead, from prices known some days before the first resolution."""
 
     def price_known(days: int) -> Column:
-        known = F.col("released_at") <= F.col("resolved_at") - days * DAY
-        latest = F.max(F.when(known, F.struct(*BAR_ORDER, "close")))
-        return F.struct(F.lit(days).alias("horizon_days"), latest["close"].alias("last_price"))
-
-    prices = (
-        bars.groupBy("market_id", "yes_won")
-        .agg(F.array(*map(price_known, horizons)).alias("prices"))
-        .select("yes_won", F.inline("prices"))
-    )
+        price = _last_close(F.col("released_at") <= F.col("resolved_at") - days * DAY)
+        return F.struct(F.lit(days).alias("horizon_days"), price.alias("last_price"))
+
+    per_horizon = F.array(*map(price_known, horizons)).alias("prices")
+    markets = _prices_at_first_result(as_sources(spark, source), per_horizon)
+    prices = price_band(markets.select("yes_won", F.inline("prices")), "last_price")
     band = probability_bin(F.col("last_price")).alias("bin")
-    by_band = price_band(prices, "last_price").groupBy("horizon_days", band)
-    return by_band.agg(*_hit_rates("n_markets"), _brier_score())
+    return prices.groupBy("horizon_days", band).agg(*_hit_rates("n_markets"), _brier_score())
+
+
+def calibration_lookahead(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Per category, how much better markets look when bars are taken before they were released.
+
+    Each binary market is priced twice at its first resolution: by the last bar observed, and by
+    the last bar released. Markets count if both closes are valid. ``repriced_markets`` are those
+    where the two differ, and the two Brier scores show what that hindsight is worth.
+    """
+    sources, settled = as_sources(spark, source), F.col("resolved_at")
+    observed, released = F.col("observed_price"), F.col("released_price")
+    markets = _prices_at_first_result(
+        sources,
+        _last_close(F.col("observed_at") <= settled).alias("observed_price"),
+        _last_close(F.col("released_at") <= settled).alias("released_price"),
+    )
+    return (
+        markets.where(is_probability(observed) & is_probability(released))
+        .join(views.categories(sources), "market_id")
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("market_count"),
+            F.count_if(observed != released).alias("repriced_markets"),
+            _brier_score("observed_price", "observed_brier"),
+            _brier_score("released_price", "released_brier"),
+        )
+    )

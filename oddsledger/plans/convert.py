@@ -41,32 +41,39 @@ def convert_tables(
     return small_table(spark, [row for report in reports for row in report], _REPORT)
 
 
-def _convert_table(spark: SparkSession, raw: str, out: str, table: str, month: str | None) -> list[tuple]:
-    lines, target = MonthlyTable.raw_lines(spark, raw, table), MonthlyTable.parquet(spark, out, table)
-    periods = [period for period in lines.periods() if month in (None, period)]
+def _convert_table(
+    spark: SparkSession, raw: str, out: str, table: str, month: str | None
+) -> list[tuple]:
+    lines = MonthlyTable.raw_lines(spark, raw, table)
+    periods = {period for period in lines.periods() if month in (None, period)}
     if not periods:
         logger.warning("%s has no exported lines to convert", table)
-    finished = target.completed()
-    report = [
-        (table, period, "kept", None, None, None, None, finished[period])
-        for period in periods
-        if period in finished
-    ]
-    if not (pending := [period for period in periods if period not in finished]):
-        return report
-
-    with cached(parse_lines(lines.read(pending), table)) as parsed:
-        per_month = parsed.groupBy("period").agg(F.count("*"), F.count("record"), F.count("rejected_line"))
-        tallies = {period: tally for period, *tally in per_month.collect()}
+    target, report = MonthlyTable.parquet(spark, out, table), []
+    if finished := periods & target.completed().keys():
+        counts = target.row_counts(finished)
+        unread = (None,) * 4
+        report += [(table, period, "kept", *unread, counts.get(period, 0)) for period in finished]
+    if pending := periods - finished:
+        report += _convert_months(lines.read(pending), out, table, pending)
+    return sorted(report)
+
+
+def _convert_months(lines: DataFrame, out: str, table: str, periods: set[str]) -> list[tuple]:
+    spark = lines.sparkSession
+    with cached(parse_lines(lines, table)) as parsed:
+        counted = parsed.groupBy("period").agg(*map(F.count, ["*", "record", "rejected_line"]))
+        tallies = {period: tally for period, *tally in counted.collect()}
         # Broken lines are saved first, so that no month is marked complete without them.
         if any(rejected for _, _, rejected in tallies.values()):
             aside = MonthlyTable.raw_lines(spark, f"{out}/{REJECTED_FOLDER}", table)
-            aside.write(rejected_lines(parsed, table), resume=False)
+            aside.replace_months(rejected_lines(parsed, table).drop("table_name"))
         rows = accepted_rows(parsed, table)
-        written = target.write(dedupe_trades(rows) if table == "trades" else rows, periods=pending)
+        unique = dedupe_trades(rows) if table == "trades" else rows
+        written = MonthlyTable.parquet(spark, out, table).write(unique, periods=periods)
 
+    report = []
     for period, stored, _ in written:
         read, accepted, rejected = tallies.get(period, (0, 0, 0))
-        blank = read - accepted - rejected
-        report.append((table, period, "converted", read, blank, rejected, accepted - stored, stored))
+        blank, duplicates = read - accepted - rejected, accepted - stored
+        report.append((table, period, "converted", read, blank, rejected, duplicates, stored))
     return report

@@ -1,39 +1,36 @@
 """How prices move: jumps, category traits, and outcomes that do not add up."""
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsledger.functions.labels import category_name
-from oddsledger.functions.numbers import correlation, exact
+from oddsledger.functions.numbers import correlation, from_units, in_units
 from oddsledger.operators.markets import (
     daily_changes,
     daily_closes,
     with_daily_change,
     with_value_days_away,
-    yes_candles,
 )
-from oddsledger.sources.history import HistoryLike, as_history
+from oddsledger.plans import views
+from oddsledger.sources.tables import SourceLike, as_sources
 
 
-def price_jump_events(spark: SparkSession, source: HistoryLike, min_jump: float = 0.1) -> DataFrame:
+def price_jump_events(spark: SparkSession, source: SourceLike, min_jump: float = 0.1) -> DataFrame:
     """Days on which a price jumped, as it does on news, and its close one and seven days later."""
-    closes = with_daily_change(daily_closes(as_history(spark, source)["candles_1d"]))
-    afterwards = {"close_after_1": 1, "close_after_7": 7}
-    jumps = with_value_days_away(closes, "close", afterwards).where(F.abs("change") >= min_jump)
-    jump = F.col("change").alias("jump")
-    return jumps.select("instrument_id", "day", "market_id", "previous_close", "close", jump, *afterwards)
+    closes = with_daily_change(daily_closes(views.candles(as_sources(spark, source))))
+    later = {"close_after_1": 1, "close_after_7": 7}
+    jumps = with_value_days_away(closes, "close", later).where(F.abs("change") >= min_jump)
+    return jumps.selectExpr(
+        "instrument_id", "day", "market_id", "previous_close", "close", "change AS jump", *later
+    )
 
 
-def category_dynamics(spark: SparkSession, source: HistoryLike) -> DataFrame:
-    """Per category: how much YES prices move, how often they stand still and whether moves persist."""
-    history, change = as_history(spark, source), F.col("change")
-    changes = daily_changes(yes_candles(history["candles_1d"], history["markets"]))
-    categories = history["markets"].select("market_id", category_name(F.col("category")).alias("category"))
+def category_dynamics(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Per category: how much YES prices move, how often they stand still, whether moves persist."""
+    sources, change = as_sources(spark, source), F.col("change")
+    changes = daily_changes(views.yes_candles(sources))
     return (
         with_value_days_away(changes, "change", {"previous_change": -1})
-        .join(categories, "market_id")
+        .join(views.categories(sources), "market_id")
         .groupBy("category")
         .agg(
             F.count_distinct("market_id").alias("market_count"),
@@ -46,26 +43,34 @@ def category_dynamics(spark: SparkSession, source: HistoryLike) -> DataFrame:
     )
 
 
-def outcome_price_sums(spark: SparkSession, source: HistoryLike, tolerance: float = 0.05) -> DataFrame:
+def outcome_price_sums(
+    spark: SparkSession, source: SourceLike, tolerance: float = 0.05
+) -> DataFrame:
     """Days on which every outcome of a market has a close and the closes do not add up to one."""
-    history = as_history(spark, source)
+    sources = as_sources(spark, source)
+    units = F.sum(in_units(F.col("close")))
     favourite = F.min_by("instrument_id", F.struct(-F.col("close"), "instrument_id"))
-    days = daily_closes(history["candles_1d"]).groupBy("market_id", "day").agg(
-        F.count("*").alias("outcome_count"),
-        F.sum(exact(F.col("close"))).alias("price_sum"),
-        favourite.alias("favourite_instrument_id"),
+    days = (
+        daily_closes(views.candles(sources))
+        .groupBy("market_id", "day")
+        .agg(
+            F.count("*").alias("outcome_count"),
+            from_units(units).alias("price_sum"),
+            from_units(F.abs(units - in_units(F.lit(1.0)))).alias("deviation"),
+            favourite.alias("favourite_instrument_id"),
+        )
     )
-    sizes = history["outcomes"].groupBy("market_id").agg(F.count("*").alias("outcome_count"))
+    sizes = views.instruments(sources).groupBy("market_id").agg(F.count("*").alias("outcome_count"))
     return (
-        days.where((F.col("outcome_count") >= 2) & (F.abs(F.col("price_sum") - 1) > Decimal(str(tolerance))))
+        days.where((F.col("outcome_count") >= 2) & (F.col("deviation") > tolerance))
         .join(sizes, ["market_id", "outcome_count"], "left_semi")
-        .join(history["markets"].select("market_id", "market_kind"), "market_id")
+        .join(sources["prediction_markets"].select("market_id", "market_kind"), "market_id")
         .select(
             "market_id",
             "day",
             "market_kind",
             "outcome_count",
-            F.col("price_sum").cast("double"),
+            "price_sum",
             "favourite_instrument_id",
         )
     )

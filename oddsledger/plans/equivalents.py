@@ -13,7 +13,7 @@ _SHARED_FOLDER = Path(__file__).parent / "sql"
 
 
 def equivalent_sql(job: Callable) -> str | None:
-    """The statement for a job with its default parameters, or None if SQL cannot state its result."""
+    """The statement for a job with its default parameters, or None if it has none."""
     path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     return _expanded(path) if path.exists() else None
 

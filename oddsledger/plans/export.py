@@ -1,26 +1,35 @@
 """Export the source tables as monthly JSON lines, the interchange form of a release."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from oddsledger.config import DEFAULT_CONFIG, EXAMPLE_CREDENTIAL, ReleaseConfig
-from oddsledger.operators.normalize import SOURCE_DAILY_PERIOD, conform_schema
-from oddsledger.operators.secrets import CredentialLeak, guard_secrets, holds_fragment, reporting_leaks
-from oddsledger.schemas import PUBLISHED, choose_tables
+from oddsledger.operators.secrets import (
+    CredentialLeak,
+    guard_secrets,
+    holds_fragment,
+    reporting_leaks,
+)
+from oddsledger.plans.records import export_records
+from oddsledger.schemas import PUBLISHED, SOURCE_DAILY_PERIOD, choose_tables
 from oddsledger.session import in_parallel, scratch_folder, small_table
-from oddsledger.sources.history import History
 from oddsledger.sources.monthly import MonthlyTable, MonthStatus
 from oddsledger.sources.tables import SourceLike, as_sources
 
+BAR_OVERVIEW = ("price_bar_id", "instrument_id", "observed_at", "released_at", "close", "volume")
 
-def scan_source_table(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """The daily bars of catalogued instruments, with only the needed columns and rows read."""
-    return as_sources(spark, source).scan(
-        "price_bars",
-        ["price_bar_id", "instrument_id", "observed_at", "released_at", "close", "volume"],
-        where=F.col("bar_period") == SOURCE_DAILY_PERIOD,
-        key_table="prediction_outcomes",
-    )
+
+def scan_source_table(
+    spark: SparkSession,
+    source: SourceLike,
+    table: str = "price_bars",
+    columns: Sequence[str] = BAR_OVERVIEW,
+    where: Column | str | None = f"bar_period = '{SOURCE_DAILY_PERIOD}'",
+    key_table: str | None = "prediction_outcomes",
+) -> DataFrame:
+    """Read only chosen columns and rows of a source table; by default, the catalog's daily bars."""
+    return as_sources(spark, source).scan(table, columns, where, key_table)
 
 
 def write_jsonl_monthly(
@@ -31,10 +40,9 @@ def write_jsonl_monthly(
     config: ReleaseConfig = DEFAULT_CONFIG,
 ) -> list[MonthStatus]:
     """Write one table's records under ``out``, or raise ``CredentialLeak`` and write none."""
-    published = records.select(*PUBLISHED[table].columns, "period")
     target = MonthlyTable.json_lines(records.sparkSession, out, table)
     with reporting_leaks(table):
-        return target.write(guard_secrets(published, config.credential_fragment), resume)
+        return target.write(guard_secrets(records, config.credential_fragment), resume)
 
 
 def export_tables(
@@ -51,21 +59,25 @@ def export_tables(
     month is written again.
     """
     tables = choose_tables(table)
-    history = History.from_sources(as_sources(spark, source), config)
-    results = in_parallel(
-        spark, lambda name: write_jsonl_monthly(history[name], out, name, resume, config), tables
-    )
+    sources = as_sources(spark, source)
+
+    def export(name: str) -> list[MonthStatus]:
+        return write_jsonl_monthly(export_records(sources, name, config), out, name, resume, config)
+
     report = [
         (name, month.period, "written" if month.written else "skipped", month.rows)
-        for name, months in zip(tables, results)
+        for name, months in zip(tables, in_parallel(spark, export, tables))
         for month in months
     ]
-    return small_table(spark, report, "table_name string, period string, action string, marker_rows bigint")
+    return small_table(
+        spark, report, "table_name string, period string, action string, marker_rows bigint"
+    )
 
 
 def without_license(rows: DataFrame, *leading: str) -> DataFrame:
     """Stored rows for display: the ``leading`` columns first, and without the constant licence."""
-    return rows.select(*leading, *[name for name in rows.columns if name not in (*leading, "license")])
+    others = [name for name in rows.columns if name not in (*leading, "license")]
+    return rows.selectExpr(*leading, *others)
 
 
 def _export_and_read(
@@ -73,7 +85,7 @@ def _export_and_read(
 ) -> DataFrame:
     out = out or scratch_folder(spark, "export")
     export_tables(spark, source, out, table, resume=True, config=config)
-    return conform_schema(MonthlyTable.json_lines(spark, out, table).read(), table)
+    return MonthlyTable.json_lines(spark, out, table).read()
 
 
 def export_markets(
@@ -126,7 +138,7 @@ def export_trades(
     out: str | None = None,
     config: ReleaseConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Export every trade, repeated events included and synthetic marks flagged, and read it back."""
+    """Export every trade, repeats included and synthetic marks flagged, and read it back."""
     exported = _export_and_read(spark, source, "trades", out, config)
     return without_license(exported, "trade_id", "period")
 
@@ -139,13 +151,13 @@ def export_credential_guard(
 ) -> DataFrame:
     """Attempt each table's export on its own, and report which were stopped by the credential."""
     out = out or scratch_folder(spark, "export")
-    history = History.from_sources(as_sources(spark, source), config)
+    sources = as_sources(spark, source)
 
     def attempt(table: str) -> tuple:
+        records = export_records(sources, table, config)
         try:
-            months = write_jsonl_monthly(history[table], out, table, resume=False, config=config)
+            months = write_jsonl_monthly(records, out, table, resume=False, config=config)
         except CredentialLeak:
-            records = history[table].select(*PUBLISHED[table].columns)
             offending = records.where(holds_fragment(records, config.credential_fragment))
             return table, offending.count(), True, 0
         return table, 0, False, sum(month.rows for month in months)

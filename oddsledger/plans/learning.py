@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from oddsledger.config import DEFAULT_MOMENT
 from oddsledger.functions.dates import DAY
 from oddsledger.functions.numbers import clip, is_probability, logit, sigmoid
-from oddsledger.operators.markets import BAR_ORDER, daily_closes, first_results, side_filter, yes_candles
+from oddsledger.operators.markets import BAR_ORDER, daily_closes
+from oddsledger.plans import views
 from oddsledger.plans.calibration import calibration_points
 from oddsledger.session import checkpoint
-from oddsledger.sources.history import HistoryLike, as_history
+from oddsledger.sources.tables import SourceLike, as_sources
 
 PATH_POINTS = 10
 _VOCABULARY_SIZE = 1 << 16
@@ -29,13 +30,13 @@ def _results_seen(points: DataFrame) -> tuple[int, float | None]:
     return count, float(lowest or 0) if lowest == highest else None
 
 
-def learn_logistic_calibration(spark: SparkSession, source: HistoryLike) -> DataFrame:
+def learn_logistic_calibration(spark: SparkSession, source: SourceLike) -> DataFrame:
     """A smooth map from last price to probability: a logistic curve in the price's log-odds.
 
     A slope above one exposes a bias toward long shots. The slope carries a unit ridge penalty,
     which keeps the fit finite when prices separate the results perfectly.
     """
-    points = checkpoint(calibration_points(spark, source).select("resolution_id", "last_price", "yes_won"))
+    points = checkpoint(calibration_points(spark, source).drop("market_id", "price_bucket"))
     count, only_result = _results_seen(points)
     if only_result is not None:
         return points.withColumn("calibrated", F.lit(only_result))
@@ -44,11 +45,12 @@ def learn_logistic_calibration(spark: SparkSession, source: HistoryLike) -> Data
     model = LogisticRegression(
         labelCol="yes_won", weightCol="count", regParam=1 / count, standardization=False, tol=1e-13
     ).fit(tallies.withColumn("features", array_to_vector(F.array(log_odds))))
-    return points.withColumn("calibrated", sigmoid(model.intercept + float(model.coefficients[0]) * log_odds))
+    score = model.intercept + float(model.coefficients[0]) * log_odds
+    return points.withColumn("calibrated", sigmoid(score))
 
 
-def learn_isotonic_calibration(spark: SparkSession, source: HistoryLike) -> DataFrame:
-    """The best-fitting calibration curve that never falls as the price rises, without fixed bins."""
+def learn_isotonic_calibration(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """The best-fitting calibration curve that never falls as the price rises, without bins."""
     prices = checkpoint(
         calibration_points(spark, source)
         .groupBy("last_price")
@@ -58,35 +60,40 @@ def learn_isotonic_calibration(spark: SparkSession, source: HistoryLike) -> Data
     if prices.isEmpty():
         return rates.withColumnRenamed("yes_rate", "calibrated")
     model = IsotonicRegression(
-        featuresCol="last_price", labelCol="yes_rate", weightCol="n_points", predictionCol="calibrated"
+        featuresCol="last_price",
+        labelCol="yes_rate",
+        weightCol="n_points",
+        predictionCol="calibrated",
     ).fit(rates)
     return model.transform(prices)
 
 
 def learn_outcome_forecast(
-    spark: SparkSession, source: HistoryLike, lead_days: int = 7, train_before: int = DEFAULT_MOMENT
+    spark: SparkSession, source: SourceLike, lead_days: int = 7, train_before: int = DEFAULT_MOMENT
 ) -> DataFrame:
     """Forecast each binary market's result from the bars known ``lead_days`` before it resolved.
 
     The model starts from the market's own log-odds and learns a shrunken correction from the last
     and the mean price. It is fitted only on markets whose result was out before ``train_before``.
     """
-    history = as_history(spark, source)
-    bars = (
-        side_filter(history["candles_1d"], "outcome_label")
+    sources = as_sources(spark, source)
+    prices = (
+        views.yes_candles(sources, views.settlement_times(sources))
         .where(is_probability(F.col("close")))
-        .join(first_results(history["markets"], history["resolutions"]), "market_id")
         .where(F.col("released_at") <= F.col("resolved_at") - lead_days * DAY)
-    )
-    split = F.when(F.col("result_released_at") < train_before, "train").otherwise("test")
-    log_odds, mean_log_odds = (logit(clip(F.col(name), 0.005, 0.995)) for name in ("price", "mean_price"))
-    examples = checkpoint(
-        bars.groupBy("market_id", split.alias("split"), "yes_won").agg(
+        .groupBy("market_id")
+        .agg(
             F.max(F.struct(*BAR_ORDER, "close"))["close"].alias("price"),
             F.avg("close").alias("mean_price"),
         )
-    ).withColumns(
-        {"log_odds": log_odds, "features": array_to_vector(F.array(log_odds, log_odds - mean_log_odds))}
+    )
+    last, mean = (logit(clip(F.col(name), 0.005, 0.995)) for name in ("price", "mean_price"))
+    examples = checkpoint(prices.join(views.first_results(sources), "market_id")).withColumns(
+        {
+            "split": F.when(F.col("released_at") < train_before, "train").otherwise("test"),
+            "log_odds": last,
+            "features": array_to_vector(F.array(last, last - mean)),
+        }
     )
     train = examples.where(F.col("split") == "train")
     count, only_result = _results_seen(train)
@@ -105,7 +112,7 @@ def learn_outcome_forecast(
     return scored.select("market_id", "split", "price", "yes_won", "probability")
 
 
-def learn_market_category(spark: SparkSession, source: HistoryLike) -> DataFrame:
+def learn_market_category(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Predict each market's category from the words of its title, with naive Bayes.
 
     Labelled markets whose id ends in 0, 1 or 2 are held out, so that accuracy can be measured.
@@ -119,7 +126,7 @@ def learn_market_category(spark: SparkSession, source: HistoryLike) -> DataFrame
     words = F.regexp_extract_all(F.lower(F.coalesce("title", F.lit(""))), F.lit(r"\p{L}+"), 0)
     # Every title gets one shared token, so that the vocabulary is never empty.
     tokens = F.array_union(words, F.lit(["^"]))
-    markets = as_history(spark, source)["markets"].select(
+    markets = as_sources(spark, source)["prediction_markets"].select(
         "market_id", label.alias("label"), split.alias("split"), tokens.alias("tokens")
     )
     train = checkpoint(markets.where(F.col("split") == "train").select("label", "tokens"))
@@ -129,7 +136,9 @@ def learn_market_category(spark: SparkSession, source: HistoryLike) -> DataFrame
 
     indexer = StringIndexer(inputCol="label", outputCol="index").fit(train)
     stages = [
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=min(3, count)),
+        CountVectorizer(
+            inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=min(3, count)
+        ),
         NaiveBayes(labelCol="index", smoothing=0.2),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
     ]
@@ -138,18 +147,17 @@ def learn_market_category(spark: SparkSession, source: HistoryLike) -> DataFrame
 
 
 def learn_price_path_clusters(
-    spark: SparkSession, source: HistoryLike, clusters: int = 6, min_days: int = 30, seed: int = 1
+    spark: SparkSession, source: SourceLike, clusters: int = 6, min_days: int = 30, seed: int = 1
 ) -> DataFrame:
     """Group YES price histories by shape, such as early certainty, slow drift or late reversal.
 
     Each history is reduced to ten evenly spaced closes, and those paths are clustered by k-means.
     """
-    history = as_history(spark, source)
     closes = F.sort_array(F.collect_list(F.struct("day", "close")))["close"]
-    last = F.size("closes") - 1
-    points = [F.col("closes")[F.floor(i * last / (PATH_POINTS - 1)).cast("int")] for i in range(PATH_POINTS)]
+    places = [F.floor(i * (F.size("closes") - 1) / (PATH_POINTS - 1)) for i in range(PATH_POINTS)]
+    points = [F.col("closes")[place.cast("int")] for place in places]
     paths = checkpoint(
-        daily_closes(yes_candles(history["candles_1d"], history["markets"]))
+        daily_closes(views.yes_candles(as_sources(spark, source)))
         .groupBy("instrument_id")
         .agg(closes.alias("closes"))
         .where(F.size("closes") >= min_days)
@@ -158,11 +166,12 @@ def learn_price_path_clusters(
     if paths.isEmpty():
         return paths.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     vectors = paths.withColumn("features", array_to_vector("path"))
-    model = KMeans(k=clusters, seed=seed, maxIter=40, tol=1e-3, predictionCol="cluster").fit(vectors)
-    assigned = model.transform(vectors)
+    k_means = KMeans(k=clusters, seed=seed, maxIter=40, tol=1e-3, predictionCol="cluster")
+    assigned = k_means.fit(vectors).transform(vectors)
     centres = assigned.groupBy("cluster").agg(
         F.array(*[F.avg(F.col("path")[i]) for i in range(PATH_POINTS)]).alias("centre")
     )
     distance = sum((F.col("path")[i] - F.col("centre")[i]) ** 2 for i in range(PATH_POINTS))
+    # There is one centre per cluster, however many paths there are.
     placed = assigned.join(F.broadcast(centres), "cluster")
     return placed.select("instrument_id", "path", "cluster", distance.alias("distance"))

@@ -1,13 +1,14 @@
 """Fingerprint releases: a checksummed manifest per month and one content hash per release."""
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsledger.config import DEFAULT_CONFIG, ReleaseConfig
+from oddsledger.functions.batches import Batches
 from oddsledger.functions.json_text import encode_json
 from oddsledger.operators.manifests import build_manifests, release_snapshots
 from oddsledger.session import checkpoint
@@ -31,7 +32,8 @@ def _store_manifest(location: str, manifest: dict) -> str:
         stored = json.loads(read_bytes(location)) if exists(location) else None
     except ValueError:
         stored = None
-    if not isinstance(stored, dict) or stored != manifest | {"created_at": stored.get("created_at")}:
+    undated = {"created_at": None}
+    if not isinstance(stored, dict) or stored | undated != manifest | undated:
         write_bytes(location, json.dumps(manifest, indent=2).encode())
     return read_bytes(location).decode()
 
@@ -43,7 +45,7 @@ def store_manifests(
     root = qualified(inventory.sparkSession, root)
     manifests = build_manifests(inventory, config, utc_stamp())
 
-    def store(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def store(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [
                 _store_manifest(f"{root}/{row['folder']}/{MANIFEST_NAME}", json.loads(row["text"]))
@@ -54,7 +56,8 @@ def store_manifests(
     if not dry_run:
         texts = manifests.select("folder", encode_json(F.col("manifest")).alias("text"))
         stored = checkpoint(texts.mapInArrow(store, "text string"))
-        manifests = stored.select(F.from_json("text", manifests.schema["manifest"].dataType).alias("manifest"))
+        read_back = F.from_json("text", manifests.schema["manifest"].dataType)
+        manifests = stored.select(read_back.alias("manifest"))
     return manifests.select("manifest.*").select(
         "venue",
         F.col("table").alias("table_name"),

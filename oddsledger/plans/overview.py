@@ -3,44 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oddsledger.functions.dates import DAY, day_of_epoch, parse_iso
-from oddsledger.functions.labels import category_name, is_side
+from oddsledger.functions.dates import DAY, day_of_epoch, month_of_epoch
+from oddsledger.functions.labels import category_name, is_side, market_status
 from oddsledger.functions.numbers import conditional_percent, round_scaled
 from oddsledger.operators.checks import counts_of, total
-from oddsledger.operators.markets import binary_markets
+from oddsledger.operators.normalize import daily_bars
 from oddsledger.operators.relational import top_k
 from oddsledger.operators.series import exact_quantiles
-from oddsledger.session import checkpoint, scratch_folder
-from oddsledger.sources.history import HistoryLike, as_history
+from oddsledger.plans import views
+from oddsledger.session import checkpoint, stored
+from oddsledger.sources.tables import SourceLike, Sources, as_sources
 
 # 2**14 registers per sketch give a standard error below 1%.
 _SKETCH_PRECISION = 14
 
 
 def top_markets(
-    spark: SparkSession, source: HistoryLike, k: int = 10, digits: int = 2, keep_nulls: bool = False
+    spark: SparkSession, source: SourceLike, k: int = 10, digits: int = 2, keep_nulls: bool = False
 ) -> DataFrame:
-    """The largest markets by traded volume, in millions. ``keep_nulls`` ranks unknown volumes last."""
-    markets, volume = as_history(spark, source)["markets"], F.col("total_volume_usd")
-    ranked = top_k(
-        markets if keep_nulls else markets.where(volume.isNotNull()),
-        [volume.desc_nulls_last(), "market_id"],
-        k,
+    """The largest markets by volume, in millions. ``keep_nulls`` ranks unknown volumes last."""
+    sources, volume = as_sources(spark, source), F.col("total_volume_usd")
+    markets = sources["prediction_markets"]
+    candidates = markets if keep_nulls else markets.where(volume.isNotNull())
+    ranked = top_k(candidates, [volume.desc_nulls_last(), "market_id"], k)
+    return ranked.join(views.settlement_times(sources), "market_id", "left").select(
+        "rank",
+        "market_id",
+        "title",
+        "category",
+        market_status(F.col("resolved_at")).alias("status"),
+        round_scaled(volume / 1e6, digits).alias("volume_m_usd"),
     )
-    millions = round_scaled(volume / 1e6, digits).alias("volume_m_usd")
-    return ranked.select("rank", "market_id", "title", "category", "status", millions)
 
 
-def outcomes_by_category(spark: SparkSession, source: HistoryLike, k: int = 15) -> DataFrame:
+def outcomes_by_category(spark: SparkSession, source: SourceLike, k: int = 15) -> DataFrame:
     """YES and NO results of binary markets, in the ``k`` categories with most resolutions."""
-    history, label = as_history(spark, source), F.col("winning_outcome_label")
-    categories = binary_markets(history["markets"]).select(
-        "market_id", category_name(F.col("category")).alias("category")
-    )
+    sources, label = as_sources(spark, source), F.col("winning_outcome_label")
     return (
-        history["resolutions"]
-        .where(label.isNotNull())
-        .join(categories, "market_id")
+        views.binary_results(sources)
+        .join(views.categories(sources), "market_id")
         .groupBy("category")
         .agg(
             F.count("*").alias("resolved_markets"),
@@ -52,19 +53,18 @@ def outcomes_by_category(spark: SparkSession, source: HistoryLike, k: int = 15)
     )
 
 
-def resolution_timing(spark: SparkSession, source: HistoryLike) -> DataFrame:
+def resolution_timing(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Per category, how many days after their planned time markets first resolved."""
-    history, delay = as_history(spark, source), F.col("delay")
-    settled = history["resolutions"].groupBy("market_id").agg(F.min("resolved_at").alias("resolved_at"))
-    planned = F.unix_seconds(parse_iso(F.col("resolves_at_planned")))
+    sources, delay = as_sources(spark, source), F.col("delay")
     delays = checkpoint(
-        history["markets"]
-        .join(settled, "market_id")
+        sources["prediction_markets"]
+        .where("resolves_at_planned <> 0")
+        .join(views.settlement_times(sources), "market_id")
         .select(
             category_name(F.col("category")).alias("category"),
-            ((F.col("resolved_at") - planned) / DAY).alias("delay"),
+            ((F.col("resolved_at") - F.col("resolves_at_planned")) / DAY).alias("delay"),
         )
-    ).dropna()
+    )
     summary = delays.groupBy("category").agg(
         F.count("*").alias("market_count"),
         *counts_of({"early_count": delay < -1, "late_count": delay > 1}),
@@ -74,19 +74,25 @@ def resolution_timing(spark: SparkSession, source: HistoryLike) -> DataFrame:
     return summary.join(exact_quantiles(delays, ["category"], "delay", quantiles), "category")
 
 
-def monthly_coverage(spark: SparkSession, source: HistoryLike) -> DataFrame:
+def _monthly_bar_counts(sources: Sources) -> DataFrame:
+    """Candles per instrument and ``period``, counted before the join so that no bar is shuffled."""
+    period = month_of_epoch(F.col("observed_at")).alias("period")
+    counts = daily_bars(sources["price_bars"]).groupBy("instrument_id", period).count()
+    return counts.join(views.instruments(sources), "instrument_id")
+
+
+def monthly_coverage(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Daily bars and distinct markets per month."""
-    return (
-        as_history(spark, source)["candles_1d"]
-        .groupBy(F.col("period").alias("month"))
-        .agg(F.count("*").alias("bar_count"), F.count_distinct("market_id").alias("unique_markets"))
-        .orderBy("month")
-    )
+    by_month = _monthly_bar_counts(as_sources(spark, source)).groupBy("period")
+    return by_month.agg(
+        F.sum("count").alias("bar_count"), F.count_distinct("market_id").alias("unique_markets")
+    ).withColumnRenamed("period", "month")
 
 
-def coverage_summary(spark: SparkSession, source: HistoryLike) -> DataFrame:
+def coverage_summary(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Months with candles, total bars, and the peak month; the earliest wins a tie."""
-    months = as_history(spark, source)["candles_1d"].groupBy("period").count()
+    by_month = _monthly_bar_counts(as_sources(spark, source)).groupBy("period")
+    months = by_month.agg(F.sum("count").alias("count"))
     return months.agg(
         F.count("*").alias("month_count"),
         total("count").alias("total_bars"),
@@ -95,10 +101,11 @@ def coverage_summary(spark: SparkSession, source: HistoryLike) -> DataFrame:
     )
 
 
-def candle_gaps(spark: SparkSession, source: HistoryLike) -> DataFrame:
+def candle_gaps(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The runs of missing days inside each series, which windows counted in bars would hide."""
     day = day_of_epoch(F.col("observed_at")).alias("day")
-    covered = as_history(spark, source)["candles_1d"].select("instrument_id", "market_id", day).distinct()
+    candles = views.candles(as_sources(spark, source))
+    covered = candles.select("instrument_id", "market_id", day).distinct()
     next_day = F.lead("day").over(Window.partitionBy("instrument_id").orderBy("day"))
     return covered.select(
         "instrument_id",
@@ -109,10 +116,11 @@ def candle_gaps(spark: SparkSession, source: HistoryLike) -> DataFrame:
     ).where(F.col("missing_days") > 0)
 
 
-def coverage_sketches(candles: DataFrame) -> DataFrame:
+def coverage_sketches(sources: Sources) -> DataFrame:
     """One small summary per month: its bar count and sketches of its markets and instruments."""
-    return candles.groupBy("period").agg(
-        F.count("*").alias("bar_count"),
+    by_month = _monthly_bar_counts(sources).groupBy("period")
+    return by_month.agg(
+        F.sum("count").alias("bar_count"),
         F.hll_sketch_agg("market_id", _SKETCH_PRECISION).alias("markets"),
         F.hll_sketch_agg("instrument_id", _SKETCH_PRECISION).alias("instruments"),
     )
@@ -129,9 +137,6 @@ def combine_coverage(sketches: DataFrame) -> DataFrame:
     return by_span.agg(F.sum("bar_count").alias("bar_count"), *estimates)
 
 
-def approx_coverage(spark: SparkSession, source: HistoryLike, out: str | None = None) -> DataFrame:
-    """Store the monthly coverage sketches in a new folder, and estimate distinct counts from them."""
-    out = out or scratch_folder(spark, "coverage")
-    sketches = coverage_sketches(as_history(spark, source)["candles_1d"])
-    sketches.write.parquet(out)
-    return combine_coverage(spark.read.schema(sketches.schema).parquet(out))
+def approx_coverage(spark: SparkSession, source: SourceLike, out: str | None = None) -> DataFrame:
+    """Store monthly coverage sketches in a new folder, and estimate distinct counts from them."""
+    return combine_coverage(stored(coverage_sketches(as_sources(spark, source)), out))

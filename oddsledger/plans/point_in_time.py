@@ -10,40 +10,45 @@ from oddsledger.functions.numbers import is_probability
 from oddsledger.operators.normalize import daily_bars, first_resolution
 from oddsledger.operators.relational import latest_per_key, scan_by_keys, stack
 from oddsledger.operators.temporal import as_of_join, known_at
-from oddsledger.plans.source_audits import source_rows
-from oddsledger.sources.history import HistoryLike, as_history
+from oddsledger.plans import views
 from oddsledger.sources.tables import SourceLike, as_sources
 
 # Each fact table's id, instrument, event time and price.
 _FACT_FIELDS = {
-    "candles_1d": ("price_bar_id", "instrument_id", "observed_at", "released_at", "close"),
-    "resolutions": ("resolution_id", "winning_outcome_instrument_id", "resolved_at", "released_at", "double(NULL)"),
-    "trades": ("trade_id", "instrument_id", "observed_at", "released_at", "price"),
+    "candles_1d": ("price_bar_id", "instrument_id", "observed_at", "close"),
+    "resolutions": ("resolution_id", "winning_outcome_instrument_id", "resolved_at", "NULL"),
+    "trades": ("trade_id", "instrument_id", "observed_at", "price"),
 }
 
 
-def facts_known_at(spark: SparkSession, source: SourceLike, moment: int = DEFAULT_MOMENT) -> DataFrame:
+def facts_known_at(
+    spark: SparkSession, source: SourceLike, moment: int = DEFAULT_MOMENT
+) -> DataFrame:
     """Exactly the candles, resolutions and trades that could be used at a moment."""
     sources = as_sources(spark, source)
-    names = ("row_id", "instrument_id", "event_at", "released_at", "price")
-    known = {
-        table: known_at(source_rows(sources, table), moment).selectExpr(*fields).toDF(*names)
-        for table, fields in _FACT_FIELDS.items()
-    }
-    return stack("table_name", known)
 
+    def known(table: str) -> DataFrame:
+        *identity, price = _FACT_FIELDS[table]
+        facts = known_at(views.source_rows(sources, table), moment)
+        chosen = facts.selectExpr(*identity, "released_at", price)
+        return chosen.toDF("row_id", "instrument_id", "event_at", "released_at", "price")
 
-def catalog_known_at(spark: SparkSession, source: HistoryLike, moment: int = DEFAULT_MOMENT) -> DataFrame:
+    return stack("table_name", {table: known(table) for table in _FACT_FIELDS})
+
+
+def catalog_known_at(
+    spark: SparkSession, source: SourceLike, moment: int = DEFAULT_MOMENT
+) -> DataFrame:
     """Each outcome's status and last price as they were known at a moment."""
-    history = as_history(spark, source)
-    listed = history["markets"].where(parse_iso(F.col("created_at")) <= F.timestamp_seconds(F.lit(moment)))
-    results = first_resolution(known_at(history["resolutions"], moment), "winning_outcome_instrument_id")
-    priced = known_at(history["candles_1d"], moment).where(is_probability(F.col("close")))
-    last_bars = latest_per_key(priced, ["instrument_id"], ["observed_at", "price_bar_id"]).selectExpr(
-        "instrument_id", "close AS last_close", "observed_at AS last_observed_at"
-    )
+    sources = as_sources(spark, source)
+    existed = parse_iso(F.col("created_at")) <= F.timestamp_seconds(F.lit(moment))
+    listed = sources["prediction_markets"].where(existed)
+    resolutions = known_at(sources["resolutions"], moment)
+    results = first_resolution(resolutions, "winning_outcome_instrument_id")
+    bars = known_at(daily_bars(sources["price_bars"]), moment).where(is_probability(F.col("close")))
+    last_bars = latest_per_key(bars, ["instrument_id"], ["observed_at", "price_bar_id"])
     return (
-        scan_by_keys(history["outcomes"], listed, "market_id")
+        scan_by_keys(sources["prediction_outcomes"], listed, "market_id")
         .join(results, "market_id", "left")
         .join(last_bars, "instrument_id", "left")
         .select(
@@ -52,27 +57,26 @@ def catalog_known_at(spark: SparkSession, source: HistoryLike, moment: int = DEF
             "label",
             market_status(F.col("resolution_id")).alias("status"),
             (F.col("instrument_id") == F.col("winning_outcome_instrument_id")).alias("won"),
-            "last_close",
-            "last_observed_at",
+            F.col("close").alias("last_close"),
+            F.col("observed_at").alias("last_observed_at"),
         )
     )
 
 
-def daily_price_panel(spark: SparkSession, source: HistoryLike) -> DataFrame:
+def daily_price_panel(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each instrument's latest price as known at the end of every day, with no day skipped."""
-    candles = as_history(spark, source)["candles_1d"]
+    candles = views.candles(as_sources(spark, source))
+    released_on = day_of_epoch(F.col("released_at")).alias("released_on")
     release_days = (
         candles.where(F.col("released_at").isNotNull() & is_probability(F.col("close")))
-        .groupBy("instrument_id", "market_id", day_of_epoch(F.col("released_at")).alias("released_on"))
+        .groupBy("instrument_id", "market_id", released_on)
         .agg(F.max(F.struct("observed_at", "price_bar_id", "close")).alias("bar"))
     )
     # One row per instrument and day is left, so the calendar bounds this window.
     timeline = Window.partitionBy("instrument_id").orderBy("released_on")
+    until_next = F.datediff(F.lead("released_on").over(timeline), "released_on")
     spans = release_days.withColumns(
-        {
-            "bar": F.max("bar").over(timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "days": F.coalesce(F.datediff(F.lead("released_on").over(timeline), "released_on"), F.lit(1)),
-        }
+        {"bar": F.max("bar").over(timeline), "days": F.coalesce(until_next, F.lit(1))}
     )
     day = F.date_add("released_on", F.col("offset"))
     return spans.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("days") - 1))).select(
@@ -90,9 +94,8 @@ def trades_with_known_close(spark: SparkSession, source: SourceLike) -> DataFram
     sources = as_sources(spark, source)
     trades = sources["trades"].select("trade_id", "instrument_id", "observed_at", "price")
     bars = daily_bars(sources["price_bars"]).where(is_probability(F.col("close")))
-    matched = as_of_join(
-        trades, bars, "instrument_id", ["observed_at", "trade_id"], ["observed_at", "price_bar_id", "close"]
-    )
+    fields = ["observed_at", "price_bar_id", "close"]
+    matched = as_of_join(trades, bars, "instrument_id", ["observed_at", "trade_id"], fields)
     return matched.selectExpr(
         *trades.columns,
         "known.price_bar_id",

@@ -1,23 +1,22 @@
 """Publish releases: from the sources straight to fingerprinted monthly Parquet."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsledger.config import DEFAULT_CONFIG, DEFAULT_CUTOFF, ReleaseConfig
-from oddsledger.functions.json_text import encode_json
 from oddsledger.operators.manifests import release_snapshots
-from oddsledger.operators.normalize import conform_schema
 from oddsledger.operators.secrets import guard_secrets, reporting_leaks
-from oddsledger.operators.trades import dedupe_trades, earliest_received, event_key, with_period
+from oddsledger.operators.trades import arrival_rank, event_key, with_period
 from oddsledger.plans.export import without_license
 from oddsledger.plans.manifests import NO_FILES, store_manifests
+from oddsledger.plans.records import release_records
 from oddsledger.schemas import FACT_TABLES, PUBLISHED, SOURCE_TABLES
 from oddsledger.session import checkpoint, in_parallel, scratch_folder, small_table
 from oddsledger.sources import storage
 from oddsledger.sources.file_tree import data_files, file_inventory, list_tree
-from oddsledger.sources.history import History
 from oddsledger.sources.merged_table import MergedTable
 from oddsledger.sources.monthly import MonthlyTable, read_table
 from oddsledger.sources.tables import SourceLike, as_sources
@@ -26,31 +25,21 @@ RELEASE_FILE = "_release.json"
 ALL = "all"
 
 
-def up_to_cutoff(history: History, table: str, cutoff: int | None) -> DataFrame:
-    """A table's records for a release. Facts end at the cutoff; the catalog is taken whole."""
-    if cutoff is None or table not in FACT_TABLES:
-        return history[table]
-    return history[table].where(F.col(PUBLISHED[table].event_time) <= cutoff)
-
-
 def write_parquet_monthly(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
     release: str,
     config: ReleaseConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Write builders' records into a release folder, and return each month's checked row count.
+    """Write ``release_records`` into a release folder, and return each month's checked row count.
 
-    Trades are deduplicated per month, a leaked credential stops its table, and months that an
-    earlier run completed are left as they are.
+    A leaked credential stops its table. Months that an earlier run completed are left as they are.
     """
 
     def write(table: str) -> list[tuple]:
-        records = tables[table].select(*PUBLISHED[table].columns, "period")
-        unique = dedupe_trades(records) if table == "trades" else records
-        stored = conform_schema(guard_secrets(unique, config.credential_fragment), table)
+        records = guard_secrets(tables[table], config.credential_fragment)
         with reporting_leaks(table):
-            months = MonthlyTable.parquet(spark, release, table).write(stored)
+            months = MonthlyTable.parquet(spark, release, table).write(records)
         return [(table, month.period, month.rows) for month in months]
 
     counts = [row for rows in in_parallel(spark, write, tables) for row in rows]
@@ -69,20 +58,22 @@ def build_release(
     """
     release = storage.qualified(spark, f"{out}/{config.venue}")
     written = write_parquet_monthly(spark, tables, release, config)
-    inventory = checkpoint(file_inventory(data_files(list_tree(spark, out, config.venue))))
+    files = data_files(list_tree(spark, out, config.venue))
+    inventory = checkpoint(file_inventory(files, decode_pages=False))
     months = store_manifests(inventory, out, config)
     _check_manifests(months, inventory, written)
 
     scopes = inventory.withColumn("covers", F.explode(F.array("table_name", F.lit(ALL))))
     totals = checkpoint(release_snapshots(scopes, F.col("covers")))
-    whole = totals.where(F.col("scope") == ALL).drop("scope").select(encode_json(F.struct("*"))).first()
-    summary = whole[0] if whole else f'{{"snapshot_id":"{NO_FILES}"}}'
-    storage.write_bytes(f"{release}/{RELEASE_FILE}", summary.encode())
-
-    per_month = months.selectExpr(
-        "table_name", "period", "total_row_count AS row_count", "1L AS partition_count", "snapshot_id"
+    whole = totals.where(F.col("scope") == ALL).drop("scope").first()
+    summary = whole.asDict() if whole else {"snapshot_id": NO_FILES}
+    storage.write_bytes(f"{release}/{RELEASE_FILE}", json.dumps(summary, indent=2).encode())
+
+    per_month = months.select("table_name", "period", "total_row_count", F.lit(1), "snapshot_id")
+    overall = totals.select("scope", F.lit(ALL), "total_rows", "partition_count", "snapshot_id")
+    return per_month.union(overall).toDF(
+        "table_name", "period", "row_count", "partition_count", "snapshot_id"
     )
-    return per_month.union(totals.select("scope", F.lit(ALL), "total_rows", "partition_count", "snapshot_id"))
 
 
 def _check_manifests(months: DataFrame, inventory: DataFrame, written: DataFrame) -> None:
@@ -94,7 +85,7 @@ def _check_manifests(months: DataFrame, inventory: DataFrame, written: DataFrame
     )
     compared = written.join(months, month, "full").join(hashes, month, "full")
     if wrong := compared.where(~F.coalesce(agrees, F.lit(False))).select(*month).first():
-        raise OSError(f"the files of {wrong.table_name} {wrong.period} differ from what was written")
+        raise OSError(f"{wrong.table_name} {wrong.period}: the files differ from what was written")
 
 
 def publish_release(
@@ -105,8 +96,8 @@ def publish_release(
     config: ReleaseConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Build a whole release in one call. Run it again after a stop to finish it."""
-    history = History.from_sources(as_sources(spark, source), config)
-    tables = {table: up_to_cutoff(history, table, cutoff) for table in PUBLISHED}
+    sources = as_sources(spark, source)
+    tables = {table: release_records(sources, table, config, cutoff) for table in PUBLISHED}
     return build_release(spark, tables, out or scratch_folder(spark, "release"), config)
 
 
@@ -118,8 +109,8 @@ def publish_trades(
 ) -> DataFrame:
     """Take trades from the source to deduplicated monthly Parquet, and read them back."""
     release = release or scratch_folder(spark, "release")
-    history = History.from_sources(as_sources(spark, source), config)
-    write_parquet_monthly(spark, {"trades": history["trades"]}, release, config)
+    trades = release_records(as_sources(spark, source), "trades", config)
+    write_parquet_monthly(spark, {"trades": trades}, release, config)
     return without_license(read_table(spark, release, "trades"), "trade_id", "period")
 
 
@@ -135,19 +126,20 @@ def publish_next_release(
 
     Releases are immutable: a late row is filed under its own month, in the second release only.
     """
-    history = History.from_sources(as_sources(spark, source), config)
-    everything = {table: history[table] for table in FACT_TABLES}
-    in_time = {table: rows.where(F.col("received_at") <= cutoff) for table, rows in everything.items()}
-
-    def publish(release: tuple[dict, str | None, str]) -> DataFrame:
-        tables, out, count_name = release
+    sources = as_sources(spark, source)
+    releases = {"first_rows": (first_out, cutoff), "second_rows": (second_out, None)}
+
+    def publish(count_name: str) -> DataFrame:
+        out, received_by = releases[count_name]
+        tables = {
+            table: release_records(sources, table, config, received_by=received_by)
+            for table in FACT_TABLES
+        }
         report = build_release(spark, tables, out or scratch_folder(spark, "release"), config)
         months = report.where(F.col("period") != ALL)
         return months.select("table_name", "period", F.col("row_count").alias(count_name))
 
-    first, second = in_parallel(
-        spark, publish, [(in_time, first_out, "first_rows"), (everything, second_out, "second_rows")]
-    )
+    first, second = in_parallel(spark, publish, releases)
     change = (
         F.when(F.col("first_rows") == 0, "new")
         .when(F.col("first_rows") == F.col("second_rows"), "same")
@@ -162,10 +154,11 @@ def publish_next_release(
 
 def trade_store(spark: SparkSession, folder: str) -> MergedTable:
     """A monthly table that holds one trade per event, across all months."""
-    return MergedTable(spark, folder, {"event_key": "string"} | SOURCE_TABLES["trades"], "period")
+    columns = {"event_key": "string"} | SOURCE_TABLES["trades"] | {"period": "string"}
+    return MergedTable(spark, folder, columns, PUBLISHED["trades"].order)
 
 
 def merge_trades(store: MergedTable, batch: DataFrame) -> None:
-    """Merge source trades into a ``trade_store``. The split, order and replays of batches do not matter."""
+    """Merge source trades into a ``trade_store``. Batches may come in any order, and again."""
     keyed = with_period(batch).withColumn("event_key", event_key())
-    store.keep_best(keyed, F.col("event_key"), earliest_received())
+    store.keep_best(keyed, F.col("event_key"), arrival_rank())

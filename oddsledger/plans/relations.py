@@ -3,93 +3,72 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsledger.functions.numbers import correlation
 from oddsledger.operators.components import connected_components
-from oddsledger.operators.markets import daily_changes, yes_candles
+from oddsledger.operators.markets import daily_changes
 from oddsledger.operators.relational import scan_by_keys
 from oddsledger.operators.similarity import (
     correlation_links,
+    correlations_within,
     hashed_correlated_pairs,
     monthly_shapes,
-    pairs_sharing,
 )
+from oddsledger.plans import views
 from oddsledger.session import checkpoint
-from oddsledger.sources.history import History, HistoryLike, as_history
 from oddsledger.sources.tables import SourceLike, as_sources
 
 
-def _yes_changes(history: History) -> DataFrame:
-    return daily_changes(yes_candles(history["candles_1d"], history["markets"]))
-
-
 def linked_market_groups(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Group markets that share provider identifiers, directly or through chains of other markets."""
+    """Group markets that share provider identifiers, directly or through chains of others."""
     sources, identifier = as_sources(spark, source), ["external_id_kind", "external_id_value"]
     markets = sources["prediction_markets"].select("market_id")
     ids = scan_by_keys(sources["provider_market_ids"], markets, "market_id")
     # Linking each holder of an identifier to its lowest holder connects them with no pairs formed.
-    hubs = ids.groupBy(*identifier).agg(F.min("market_id").alias("hub"), F.count("*").alias("holders"))
-    links = ids.join(hubs.where(F.col("holders") > 1), identifier).select("market_id", "hub")
-    return connected_components(markets, links)
+    hubs = (
+        ids.groupBy(*identifier)
+        .agg(F.min("market_id").alias("hub"), F.count("*").alias("holders"))
+        .where("holders > 1")
+    )
+    return connected_components(markets, ids.join(hubs, identifier).select("market_id", "hub"))
 
 
-def event_market_correlation(spark: SparkSession, source: SourceLike, min_days: int = 20) -> DataFrame:
+def event_market_correlation(
+    spark: SparkSession, source: SourceLike, min_days: int = 20
+) -> DataFrame:
     """The correlation of daily YES price changes between the binary markets of one event.
 
-    Only instruments whose lifetimes overlap by ``min_days`` are paired, and a large event is
-    divided among tasks.
+    A pair needs changes on ``min_days`` common days, and has no correlation if a side is constant.
     """
     sources = as_sources(spark, source)
-    changes = checkpoint(_yes_changes(History.from_sources(sources)))
-    lifetimes = (
-        changes.groupBy("instrument_id", "market_id")
-        .agg(F.min("day").alias("first"), F.max("day").alias("last"), F.count("*").alias("days"))
-        .where(F.col("days") >= min_days)
-    )
+    instruments = views.yes_instruments(sources)
     events = (
         sources["provider_market_ids"]
-        .where(F.col("external_id_kind") == "event_id")
-        .select("market_id", F.col("external_id_value").alias("event"))
+        .where("external_id_kind = 'event_id'")
+        .selectExpr("market_id", "external_id_value AS group")
         .distinct()
+        .join(instruments, "market_id")
+        .drop("market_id")
     )
-    overlap = F.datediff(F.least("a.last", "b.last"), F.greatest("a.first", "b.first")) + 1
-    pairs = (
-        pairs_sharing(lifetimes.join(events, "market_id"), ["event"], overlap >= min_days)
-        .select("a.instrument_id", "b.instrument_id", "a.market_id", "b.market_id")
-        .toDF("instrument_a", "instrument_b", "market_a", "market_b")
-        .distinct()
-    )
-    side_a, side_b = (
-        changes.selectExpr(f"instrument_id AS instrument_{side}", "day", f"change AS change_{side}")
-        for side in "ab"
-    )
-    return (
-        pairs.join(side_a, "instrument_a")
-        .join(side_b, ["instrument_b", "day"])
-        .groupBy(*pairs.columns)
-        .agg(
-            F.count("*").alias("common_days"),
-            F.round(correlation(F.col("change_a"), F.col("change_b")), 10).alias("correlation"),
-        )
-        .where(F.col("common_days") >= min_days)
-    )
+    changes = daily_changes(views.candles(sources, instruments))
+    pairs = correlations_within(changes, events, min_days)
+    return pairs.withColumn("correlation", F.round("correlation", 10))
 
 
 def approx_correlated_markets(
-    spark: SparkSession, source: HistoryLike, threshold: float = 0.9, min_moves: int = 15
+    spark: SparkSession, source: SourceLike, threshold: float = 0.9, min_moves: int = 15
 ) -> DataFrame:
     """Search all binary markets for pairs whose prices moved together within a month."""
-    shapes = monthly_shapes(_yes_changes(as_history(spark, source)), min_moves)
-    return hashed_correlated_pairs(shapes, threshold)
+    changes = daily_changes(views.yes_candles(as_sources(spark, source)))
+    return hashed_correlated_pairs(monthly_shapes(changes, min_moves), threshold)
 
 
 def correlated_market_clusters(
-    spark: SparkSession, source: HistoryLike, threshold: float = 0.9, min_moves: int = 15
+    spark: SparkSession, source: SourceLike, threshold: float = 0.9, min_moves: int = 15
 ) -> DataFrame:
-    """Cluster markets of a category that are really one bet, joined by chains of strong correlation."""
-    history = as_history(spark, source)
-    categories = history["markets"].select("market_id", "category")
-    shapes = checkpoint(monthly_shapes(_yes_changes(history), min_moves).join(categories, "market_id"))
-    links = correlation_links(shapes.dropna(subset="category"), ["category", "period"], threshold)
+    """Cluster a category's markets that are really one bet, by chains of strong correlation."""
+    sources = as_sources(spark, source)
+    categories = sources["prediction_markets"].select("market_id", "category")
+    changes = daily_changes(views.yes_candles(sources))
+    shapes = checkpoint(monthly_shapes(changes, min_moves).join(categories, "market_id"))
+    links = correlation_links(shapes, ["category", "period"], threshold)
     clusters = connected_components(shapes.select("market_id").distinct(), links)
     return clusters.toDF("market_id", "cluster_id", "cluster_size")

@@ -1,4 +1,4 @@
-"""Audit the source tables, and reconcile them with what was published from them."""
+"""Audit the source tables, so that defects are known before a release is built from them."""
 
 from collections.abc import Sequence
 
@@ -19,51 +19,26 @@ from oddsledger.operators.checks import (
     ohlc_rules,
     total,
 )
-from oddsledger.operators.normalize import daily_bars
 from oddsledger.operators.relational import repeatable_sample, scan_by_keys, stack, without_parent
 from oddsledger.operators.secrets import SECRET_PATTERNS, secret_matches
-from oddsledger.operators.trades import event_key
-from oddsledger.plans.publish import up_to_cutoff, write_parquet_monthly
+from oddsledger.operators.trades import arrival_rank
+from oddsledger.plans.views import candidate_rows, instruments, source_rows
 from oddsledger.schemas import FACT_TABLES, PUBLISHED, SOURCE_TABLES
-from oddsledger.session import scratch_folder
-from oddsledger.sources.history import History
-from oddsledger.sources.monthly import read_table
 from oddsledger.sources.tables import SourceLike, Sources, as_sources
 
-# The source table behind each published table.
-_ORIGINS = {
-    "markets": "prediction_markets",
-    "outcomes": "prediction_outcomes",
-    "candles_1d": "price_bars",
-    "resolutions": "resolutions",
-    "trades": "trades",
-}
-
-
-def _candidate_rows(sources: Sources, table: str) -> DataFrame:
-    """The source rows that a published table is drawn from, bars of unknown instruments included."""
-    rows = sources[_ORIGINS[table]]
-    return daily_bars(rows) if table == "candles_1d" else rows
-
-
-def source_rows(sources: Sources, table: str) -> DataFrame:
-    """The source rows that belong in a published table, before any cutoff or deduplication."""
-    rows = _candidate_rows(sources, table)
-    if table == "candles_1d":
-        return scan_by_keys(rows, sources["prediction_outcomes"], "instrument_id")
-    return rows
-
 
 def _key_usage(sources: Sources, link: Relation) -> DataFrame:
-    """Each value of a relation's column, with its number of ``rows`` and whether it is ``known``."""
-    used = _candidate_rows(sources, link.child).groupBy(F.col(link.column).alias("key"))
-    parents = _candidate_rows(sources, link.parent).select(
+    """Each value of a relation's column, with its ``rows`` and whether it is ``known``."""
+    used = candidate_rows(sources, link.child).groupBy(F.col(link.column).alias("key"))
+    parents = candidate_rows(sources, link.parent).select(
         F.col(link.parent_key).alias("key"), F.lit(True).alias("known")
     )
-    return used.agg(F.count("*").alias("rows")).join(parents, "key", "left").fillna({"known": False})
+    return used.agg(F.count("*").alias("rows")).join(parents, "key", "left").fillna(False, "known")
 
 
-def audit_cutoff(spark: SparkSession, source: SourceLike, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
+def audit_cutoff(
+    spark: SparkSession, source: SourceLike, cutoff: int = DEFAULT_CUTOFF
+) -> DataFrame:
     """Split each fact table at the cutoff, to tell a timing gap from lost data."""
     sources = as_sources(spark, source)
 
@@ -118,11 +93,10 @@ def audit_duplicates(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def duplicate_trade_clusters(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Every trade event that was inserted more than once, the copy to keep, and whether all agree."""
+    """Every trade event inserted more than once, the copy to keep, and whether all copies agree."""
     trades = as_sources(spark, source)["trades"].dropna(subset="external_trade_id")
     # Few events repeat, so the wide rows are shuffled only after a pass over the ids alone.
     repeated = trades.groupBy("external_trade_id").count().where(F.col("count") > 1)
-    preference = F.struct(F.col("received_at").isNull(), "received_at", "trade_id")
     content = F.struct("instrument_id", "observed_at", "price", "size")
     return (
         scan_by_keys(trades, repeated, "external_trade_id")
@@ -130,7 +104,7 @@ def duplicate_trade_clusters(spark: SparkSession, source: SourceLike) -> DataFra
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct(month_of_epoch(F.col("observed_at"))).alias("months"),
-            F.min(preference)["trade_id"].alias("kept_trade_id"),
+            F.min(arrival_rank())["trade_id"].alias("kept_trade_id"),
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
             (F.min(content) == F.max(content)).alias("identical"),
@@ -138,6 +112,53 @@ def duplicate_trade_clusters(spark: SparkSession, source: SourceLike) -> DataFra
     )
 
 
+def revised_bars(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Every candle that was sent more than once, and whether a later version changed it.
+
+    A backtest that sees only the last version trades on prices that nobody had at the time.
+    Versions are ordered by release, with those that lack a release time last.
+    """
+    key = ["instrument_id", "observed_at"]
+    candles = source_rows(as_sources(spark, source), "candles_1d")
+    repeated = candles.groupBy(*key).count().where(F.col("count") > 1)
+    version = F.struct(F.col("released_at").isNull(), "released_at", "price_bar_id", "close")
+    content = F.struct(*PRICE_COLUMNS, "volume")
+    return (
+        candles.join(repeated, key, "left_semi")
+        .groupBy(*key)
+        .agg(
+            F.count("*").alias("versions"),
+            F.min("released_at").alias("first_released_at"),
+            F.max("released_at").alias("last_released_at"),
+            F.min(version)["close"].alias("first_close"),
+            F.max(version)["close"].alias("last_close"),
+            (F.min(content) != F.max(content)).alias("revised"),
+        )
+    )
+
+
+def conflicting_resolutions(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Markets whose result is in doubt: resolved more than once, or won by a foreign outcome.
+
+    Calibration and backtests count such a market once per resolution, so these skew them.
+    """
+    sources, winner = as_sources(spark, source), "winning_outcome_instrument_id"
+    owners = instruments(sources).toDF(winner, "winner_market_id")
+    return (
+        sources["resolutions"]
+        .join(owners, winner, "left")
+        .groupBy("market_id")
+        .agg(
+            F.count("*").alias("resolution_count"),
+            F.count_distinct(winner).alias("distinct_winners"),
+            F.count_if(F.col("winner_market_id") != F.col("market_id")).alias("foreign_winners"),
+            F.min("resolved_at").alias("first_resolved_at"),
+            F.max("resolved_at").alias("last_resolved_at"),
+        )
+        .where("resolution_count > 1 OR foreign_winners > 0")
+    )
+
+
 def audit_foreign_keys(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Count the rows whose parent is missing, for each of the five relations."""
     sources = as_sources(spark, source)
@@ -157,8 +178,8 @@ def orphan_rows(spark: SparkSession, source: SourceLike) -> DataFrame:
     sources = as_sources(spark, source)
 
     def orphans(link: Relation) -> DataFrame:
-        child, parent = _candidate_rows(sources, link.child), _candidate_rows(sources, link.parent)
-        referring = child.select(F.col(child.columns[0]).alias("row_id"), F.col(link.column).alias("missing_key"))
+        child, parent = candidate_rows(sources, link.child), candidate_rows(sources, link.parent)
+        referring = child.select(child.columns[0], link.column).toDF("row_id", "missing_key")
         keys = parent.select(F.col(link.parent_key).alias("missing_key"))
         return without_parent(referring, keys, "missing_key").select("row_id", "missing_key")
 
@@ -201,123 +222,26 @@ def audit_secrets(
 ) -> DataFrame:
     """Search every text column of the seven source tables for credential-like strings."""
     sources = as_sources(spark, source)
-    return stack("table_name", {name: secret_matches(sources[name], patterns) for name in SOURCE_TABLES})
+    matches = {name: secret_matches(sources[name], patterns) for name in SOURCE_TABLES}
+    return stack("table_name", matches)
 
 
-def sample_for_audit(spark: SparkSession, source: SourceLike, size: int = 2000, seed: int = 0) -> DataFrame:
+def sample_for_audit(
+    spark: SparkSession, source: SourceLike, size: int = 2000, seed: int = 0
+) -> DataFrame:
     """A repeatable random sample of each table's row ids, for quick checks of a large release."""
     sources = as_sources(spark, source)
 
     def sample(table: str) -> DataFrame:
         rows = source_rows(sources, table)
-        return repeatable_sample(rows.select(F.col(rows.columns[0]).alias("row_id")), "row_id", size, seed)
+        return repeatable_sample(rows.select(rows.columns[0]).toDF("row_id"), "row_id", size, seed)
 
     return stack("table_name", {table: sample(table) for table in PUBLISHED})
 
 
-def _trial_release(sources: Sources, tables: Sequence[str], cutoff: int) -> str:
-    """Publish tables to a scratch folder, for a reconciliation that was given no release."""
-    release, history = scratch_folder(sources.spark, "release"), History.from_sources(sources)
-    records = {table: up_to_cutoff(history, table, cutoff) for table in tables}
-    write_parquet_monthly(sources.spark, records, release)
-    return release
-
-
-def _unpublished_rows(sources: Sources, table: str, cutoff: int) -> DataFrame:
-    """A table's source rows, and how many go unpublished for each reason, each row counted once."""
-    spec, rows = PUBLISHED[table], _candidate_rows(sources, table)
-    late = (F.col(spec.event_time) > cutoff if spec.times else F.lit(False)).alias("late")
-    orphan, surplus = F.lit(False), F.lit(0)
-    if table == "candles_1d":
-        instruments = sources["prediction_outcomes"].select("instrument_id", "market_id")
-        groups = rows.groupBy(late, "instrument_id").count().join(instruments, "instrument_id", "left")
-        orphan = F.col("market_id").isNull()
-    elif table == "trades":
-        groups = rows.groupBy(late, month_of_epoch(F.col("observed_at")), event_key()).count()
-        surplus = F.col("count") - 1
-    else:
-        groups = rows.groupBy(late).count()
-    return groups.agg(
-        total("count").alias("source_rows"),
-        total(F.when(orphan, F.col("count"))).alias("orphan_rows"),
-        total(F.when(~orphan & F.col("late"), F.col("count"))).alias("after_cutoff"),
-        total(F.when(~F.col("late"), surplus)).alias("duplicate_rows"),
-    )
-
-
-def audit_row_counts(
-    spark: SparkSession, source: SourceLike, release: str | None = None, cutoff: int = DEFAULT_CUTOFF
-) -> DataFrame:
-    """Reconcile the sources' row counts with a release's, and explain every difference.
-
-    Without a ``release`` folder, one is published at the cutoff first.
-    """
-    sources = as_sources(spark, source)
-    release = release or _trial_release(sources, list(PUBLISHED), cutoff)
-    expected = {table: _unpublished_rows(sources, table, cutoff) for table in PUBLISHED}
-    published = {
-        table: read_table(spark, release, table).agg(F.count("*").alias("published_rows"))
-        for table in PUBLISHED
-    }
-    reasons = ("orphan_rows", "after_cutoff", "duplicate_rows")
-    delta = F.col("source_rows") - F.col("published_rows")
-    status = F.when(delta == 0, "PASS").when(delta == sum(map(F.col, reasons)), "EXPLAINED").otherwise("FAIL")
-    return (
-        stack("table_name", expected)
-        .join(stack("table_name", published), "table_name")
-        .select("table_name", "source_rows", "published_rows", delta.alias("delta"), *reasons, status.alias("status"))
-    )
-
-
-def audit_series(
-    spark: SparkSession,
-    source: SourceLike,
-    release: str | None = None,
-    cutoff: int = DEFAULT_CUTOFF,
-    spot_offset: int = 100,
-    spot_count: int = 5,
+def approx_release_latency(
+    spark: SparkSession, source: SourceLike, accuracy: int = 2000
 ) -> DataFrame:
-    """Compare every instrument's candle series in the source with a release's.
-
-    ``spot_check`` marks a few long but unremarkable markets for a look by hand. Without a
-    ``release`` folder, the candles are published at the cutoff first.
-    """
-    sources = as_sources(spark, source)
-    release = release or _trial_release(sources, ["candles_1d"], cutoff)
-    profile = F.struct(
-        F.count("*").alias("bars"),
-        day_of_epoch(F.min("observed_at")).alias("first_date"),
-        day_of_epoch(F.max("observed_at")).alias("last_date"),
-        F.min("close").alias("min_close"),
-        F.max("close").alias("max_close"),
-    )
-    in_source = (
-        daily_bars(sources["price_bars"])
-        .groupBy("instrument_id")
-        .agg(profile.alias("source"))
-        .join(sources["prediction_outcomes"].select("instrument_id", "market_id"), "instrument_id")
-    )
-    in_release = read_table(spark, release, "candles_1d").groupBy("instrument_id").agg(profile.alias("published"))
-    spot_markets = (
-        in_source.groupBy("market_id")
-        .agg(F.sum("source.bars").alias("market_bars"))
-        .orderBy(F.desc("market_bars"), "market_id")
-        .offset(spot_offset)
-        .limit(spot_count)
-    )
-    compared = in_source.join(in_release, "instrument_id", "left").join(spot_markets, "market_id", "left")
-    return compared.select(
-        "instrument_id",
-        "market_id",
-        F.col("source.bars").alias("source_bars"),
-        F.coalesce("published.bars", F.lit(0)).alias("published_bars"),
-        *[f"source.{name}" for name in ("first_date", "last_date", "min_close", "max_close")],
-        F.col("source").eqNullSafe(F.col("published")).alias("matches"),
-        F.col("market_bars").isNotNull().alias("spot_check"),
-    )
-
-
-def approx_release_latency(spark: SparkSession, source: SourceLike, accuracy: int = 2000) -> DataFrame:
     """Estimate how long facts take to become usable; ranks are off by at most ``1 / accuracy``."""
     sources = as_sources(spark, source)
 
@@ -334,7 +258,7 @@ def approx_release_latency(spark: SparkSession, source: SourceLike, accuracy: in
         .groupBy("table_name", "period")
         .agg(
             F.count("*").alias("row_count"),
-            *[estimates[place].alias(f"p{percent}_seconds") for place, percent in enumerate(percents)],
+            *[estimates[i].alias(f"p{percent}_seconds") for i, percent in enumerate(percents)],
             F.max("seconds").alias("max_seconds"),
         )
     )

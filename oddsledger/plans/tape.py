@@ -1,4 +1,4 @@
-"""Jobs on the trade tape: real executions, synthetic marks, daily bars and the busiest instruments."""
+"""Jobs on the trade tape: real executions, synthetic marks, daily bars and busy instruments."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ def marks_from_polls(
     polls = parse_polls(as_sources(spark, source)["price_polls"])
     invalid = polls.where(F.col("price").isNull()).drop("price")
     invalid.write.parquet(invalid_out or scratch_folder(spark, "invalid-polls"))
-    valid = polls.select("poll_id", "instrument_id", "polled_at", "price").where(F.col("price").isNotNull())
+    valid = polls.dropna(subset="price").select("poll_id", "instrument_id", "polled_at", "price")
     return price_changes(valid).select(
         "poll_id",
         "instrument_id",
@@ -81,7 +81,9 @@ def daily_bars_from_trades(
     )
 
 
-def approx_busiest_instruments(spark: SparkSession, source: SourceLike, one_in: int = 200) -> DataFrame:
+def approx_busiest_instruments(
+    spark: SparkSession, source: SourceLike, one_in: int = 200
+) -> DataFrame:
     """The instruments with at least one in ``one_in`` of a month's trades.
 
     Counts are combined before the shuffle, which costs no more than a sketch, so they are exact.

@@ -6,6 +6,10 @@ import pyarrow as pa
 
 Columns = dict[str, str]
 
+# The name of the daily bar period in the source and in a release.
+SOURCE_DAILY_PERIOD = "1 day"
+PUBLISHED_DAILY_PERIOD = "1d"
+
 ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -96,12 +100,13 @@ NESTED_TYPES = {
 
 @dataclass(frozen=True)
 class PublishedTable:
-    """A published table: its stored columns, row order within files, natural key and times.
+    """A published table: its stored columns, source table, row order in files, key and times.
 
     The first of ``times`` is the event time, which decides a fact's month.
     """
 
     columns: Columns
+    origin: str
     order: tuple[str, ...]
     key: tuple[str, ...]
     times: tuple[str, ...] = ()
@@ -114,10 +119,6 @@ class PublishedTable:
     def json_columns(self) -> list[str]:
         return [name for name in self.columns if name in NESTED_TYPES]
 
-    @property
-    def nested_columns(self) -> Columns:
-        return {name: NESTED_TYPES.get(name, kind) for name, kind in self.columns.items()}
-
 
 PUBLISHED = {
     "markets": PublishedTable(
@@ -127,6 +128,7 @@ PUBLISHED = {
             total_volume_usd double, derived boolean, external_ids string, outcomes string,
             license string, resolution string"""
         ),
+        origin="prediction_markets",
         order=("created_at", "market_id"),
         key=("market_id",),
     ),
@@ -135,6 +137,7 @@ PUBLISHED = {
             """instrument_id string, market_id string, venue string, label string,
             payoff_on_resolve double, derived boolean, sort_order int, license string"""
         ),
+        origin="prediction_outcomes",
         order=("market_id", "sort_order", "instrument_id"),
         key=("instrument_id",),
     ),
@@ -147,6 +150,7 @@ PUBLISHED = {
             high double, low double, close double, volume double, derived boolean,
             schema_version int, external_ids string, license string"""
         ),
+        origin="price_bars",
         order=("instrument_id", "observed_at"),
         key=("instrument_id", "observed_at", "bar_period"),
         times=("observed_at", "source_timestamp", "received_at", "released_at"),
@@ -159,6 +163,7 @@ PUBLISHED = {
             manifest_id string, resolved_at bigint, released_at bigint, received_at bigint,
             schema_version int, external_ids string, license string"""
         ),
+        origin="resolutions",
         order=("resolved_at", "resolution_id"),
         key=("resolution_id",),
         times=("resolved_at", "released_at", "received_at"),
@@ -172,6 +177,7 @@ PUBLISHED = {
             price double, size double, derived boolean, schema_version int, external_ids string,
             license string"""
         ),
+        origin="trades",
         order=("observed_at", "trade_id"),
         key=("external_trade_id",),
         times=("observed_at", "source_timestamp", "received_at", "released_at"),

@@ -1,6 +1,7 @@
 """Session set-up and the few runtime services that jobs share."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -15,13 +16,14 @@ from oddsledger.schemas import Columns, arrow_schema, columns_of
 ROWS_PER_TASK_SETTING = "spark.oddsledger.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 
+_SKEWED_JOIN_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_shared_folder_lock = threading.Lock()
+
 
 def get_spark(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for these jobs. Without ``master``, the one given to spark-submit applies."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
     }
@@ -29,20 +31,38 @@ def get_spark(master: str | None = None, settings: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Have Spark split a hot join key among tasks, unless the session says otherwise.
+
+    By default Spark leaves the key in one task whenever the next step groups by it too, as most
+    analyses of an instrument's bars do.
+    """
+    if spark.conf.get(_SKEWED_JOIN_SETTING, None) is None:
+        spark.conf.set(_SKEWED_JOIN_SETTING, "true")
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The size above which a group is split across tasks."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition by keys for a step whose cost is not in its bytes, so no tasks are merged."""
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This session's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="oddsledger-"))
-    return context.getCheckpointDir()
+    with _shared_folder_lock:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get("spark.checkpoint.dir", None)
+            if folder is None and not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="oddsledger-"))
+        return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -56,6 +76,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``df`` to a new Parquet folder, by default a shared scratch one, and read it back.
+
+    Unlike a checkpoint, the result has a measured size for Spark to choose its joins by.
+    """
+    folder = folder or scratch_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached for the length of a ``with`` block."""

@@ -7,16 +7,17 @@ with Arrow, because Spark's reader can neither report a broken file nor read pas
 
 import hashlib
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsledger.functions.batches import Batches, each_row, in_chunks
 from oddsledger.functions.numbers import finite
 from oddsledger.schemas import ARROW_TYPES, PUBLISHED, arrow_schema, choose_tables, columns_of, ddl
-from oddsledger.session import small_table
+from oddsledger.session import small_table, split_skewed_joins
 from oddsledger.sources.monthly import check_period
 from oddsledger.sources.storage import (
     file_names,
@@ -43,7 +44,6 @@ _TYPE_NAMES = {str(arrow): name for name, arrow in ARROW_TYPES.items()} | {
 _HASH_BLOCK_BYTES = 4 << 20
 _BATCH_ROWS = 65_536
 
-Batches = Iterable[pa.RecordBatch]
 TreeLike = str | DataFrame
 
 
@@ -63,7 +63,7 @@ def list_tree(
     schema = arrow_schema(columns)
 
     def list_files(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for entry in _each_row(batches):
+        for entry in each_row(batches):
             for period, folder in month_folders(entry["folder"]):
                 if month in (None, period):
                     locations = [f"{folder}/{name}" for name in file_names(folder)]
@@ -77,9 +77,11 @@ def list_tree(
 
 def as_tree(spark: SparkSession, tree: TreeLike, packed_name: str) -> DataFrame:
     """A tree as given, or the one packed into the table ``packed_name`` of a folder."""
+    split_skewed_joins(spark)
     if isinstance(tree, DataFrame):
         return tree
-    packed = spark.read.schema("path string, content binary").parquet(f"{tree}/{packed_name}.parquet")
+    reader = spark.read.schema("path string, content binary")
+    packed = reader.parquet(f"{tree}/{packed_name}.parquet")
     cores = spark.sparkContext.defaultParallelism
     return packed.repartition(cores, "path") if packed.rdd.getNumPartitions() < cores else packed
 
@@ -115,7 +117,7 @@ def manifest_texts(files: DataFrame) -> DataFrame:
         schema = arrow_schema(columns)
 
         def load(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for file in _each_row(batches):
+            for file in each_row(batches):
                 loaded = file | {"content": read_bytes(file["location"])}
                 yield pa.RecordBatch.from_pylist([loaded], schema)
 
@@ -124,10 +126,11 @@ def manifest_texts(files: DataFrame) -> DataFrame:
     return manifests.select(*FOLDER_KEY, text.alias("text"))
 
 
-def file_inventory(files: DataFrame) -> DataFrame:
-    """Describe each of ``data_files``: ``name``, ``sha256``, ``size_bytes``, ``row_count``, ``columns``.
+def file_inventory(files: DataFrame, decode_pages: bool = True) -> DataFrame:
+    """The ``name``, ``sha256``, ``size_bytes``, ``row_count`` and ``columns`` of ``data_files``.
 
-    The last two are null unless the file is whole Parquet. Files are streamed, whatever their size.
+    The last two are null unless the file is whole Parquet; without ``decode_pages``, a whole
+    footer is enough. Files are streamed, whatever their size.
     """
     plain = _FILE_COLUMNS | columns_of("sha256 string, size_bytes bigint, row_count bigint")
     column_list = pa.list_(pa.struct([("name", pa.string()), ("type", pa.string())]))
@@ -135,9 +138,11 @@ def file_inventory(files: DataFrame) -> DataFrame:
 
     def describe(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([_describe(file) for file in _each_row([batch])], schema)
+            facts = [_describe(file, decode_pages) for file in each_row([batch])]
+            yield pa.RecordBatch.from_pylist(facts, schema)
 
-    described = files.mapInArrow(describe, f"{ddl(plain)}, columns array<struct<name string, type string>>")
+    columns = plain | {"columns": "array<struct<name string, type string>>"}
+    described = files.mapInArrow(describe, ddl(columns))
     return described.withColumn("name", F.substring_index("path", "/", -1))
 
 
@@ -151,35 +156,18 @@ def read_rows(files: DataFrame, names: Sequence[str] = tuple(_PUBLISHED_COLUMNS)
     table_columns = {name: set(table.columns) for name, table in PUBLISHED.items()}
 
     def decode(batches: Batches) -> Iterator[pa.RecordBatch]:
-        yield from _merged(
+        decoded = (
             rows
-            for file in _each_row(batches)
+            for file in each_row(batches)
             for rows in _file_rows(file, schema, table_columns[file["table_name"]])
         )
+        # Small files are joined, since each batch has a fixed cost on its way to Spark.
+        yield from in_chunks(decoded, _BATCH_ROWS // 8)
 
     doubles = {name: finite(F.col(name)) for name, kind in wanted.items() if kind == "double"}
     return files.mapInArrow(decode, ddl(_FILE_COLUMNS | wanted)).withColumns(doubles)
 
 
-def _each_row(batches: Batches) -> Iterator[dict]:
-    for batch in batches:
-        for index in range(batch.num_rows):
-            yield batch.slice(index, 1).to_pylist()[0]
-
-
-def _merged(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Join the batches of small files, since each batch has a fixed cost on its way to Spark."""
-    pending, rows = [], 0
-    for batch in batches:
-        pending.append(batch)
-        rows += batch.num_rows
-        if rows >= _BATCH_ROWS // 8:
-            yield pa.concat_batches(pending)
-            pending, rows = [], 0
-    if pending:
-        yield pa.concat_batches(pending)
-
-
 def _open(file: dict) -> pa.NativeFile:
     return pa.BufferReader(file["content"]) if "content" in file else open_file(file["location"])
 
@@ -188,10 +176,14 @@ def _decode(parquet: pq.ParquetFile, names: list[str] | None = None) -> Batches:
     return parquet.iter_batches(_BATCH_ROWS, columns=names, use_threads=False)
 
 
-def _whole_parquet(stream: pa.NativeFile, path: str) -> pq.ParquetFile | None:
-    """The opened file if every page of it decodes. A failing store fails the task instead."""
+def _whole_parquet(
+    stream: pa.NativeFile, path: str, decode_pages: bool = True
+) -> pq.ParquetFile | None:
+    """The opened file, or None if it is damaged. A failing store fails the task instead."""
     try:
         parquet = pq.ParquetFile(stream)
+        if not decode_pages:
+            return parquet
         if sum(batch.num_rows for batch in _decode(parquet)) == parquet.metadata.num_rows:
             return parquet
     except (ValueError, NotImplementedError, OSError):
@@ -214,11 +206,11 @@ def _type_name(kind: pa.DataType) -> str:
     return _TYPE_NAMES.get(stored, stored)
 
 
-def _describe(file: dict) -> dict:
+def _describe(file: dict, decode_pages: bool) -> dict:
     with _open(file) as stream:
         facts = {name: file[name] for name in _FILE_COLUMNS}
         facts |= {"sha256": _sha256(stream), "size_bytes": stream.size()}
-        if (parquet := _whole_parquet(stream, file["path"])) is not None:
+        if (parquet := _whole_parquet(stream, file["path"], decode_pages)) is not None:
             facts["row_count"] = parquet.metadata.num_rows
             facts["columns"] = [(part.name, _type_name(part.type)) for part in parquet.schema_arrow]
         return facts

@@ -4,7 +4,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsledger.operators.relational import first_per_key
@@ -13,25 +13,27 @@ from oddsledger.session import cached, empty_table
 from oddsledger.sources import storage
 from oddsledger.sources.monthly import MAX_ROWS_PER_FILE
 
+NO_BATCH = -1
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """A partition value for tables that are keyed by an id and not by time."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class MergedTable:
-    """Rows filed by a text column with few values, such as the month. One writer at a time.
+    """A keyed table, filed by month if it has a ``period`` column. One writer at a time.
 
-    A merge writes new copies of the partitions that it changes beside the old ones. It then adds
-    a small commit file that names the current copy of each partition, and readers follow the
-    newest commit. Superseded copies are left in place for the store's retention rules.
+    A merge rewrites only the files that hold a row which it changes, into a new folder. It then
+    adds a small commit file that lists the current files, and readers follow the newest commit.
+    Superseded files are left in place for the store's retention rules.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, columns: Columns, partition: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, columns: Columns, order: Sequence[str] = ()
+    ):
         self.spark = spark
         self.folder = storage.qualified(spark, folder)
-        self.columns = columns | {partition: "string"}
-        self.partition = partition
+        self.columns = columns
+        self.order = order
+        self.partitions = ["period"] if "period" in columns else []
 
     def exists(self) -> bool:
         return self._last_commit()["version"] > 0
@@ -40,86 +42,118 @@ class MergedTable:
         """Whether a stream's micro-batch was committed before, and is now being replayed."""
         return batch_id <= self._last_commit()["batch_id"]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        folders = [
-            storage.literal_path(self._copy_folder(value, copy))
-            for value, copy in self._last_commit()["copies"].items()
-            if partitions is None or value in partitions
-        ]
-        if not folders:
-            return empty_table(self.spark, self.columns)
-        reader = self.spark.read.schema(f"{ddl(self.columns)}, copy string")
-        return reader.option("basePath", self.folder).parquet(*folders).select(*self.columns)
-
-    def commit(self, rows: DataFrame, replaces: Collection[str] = (), batch_id: int = -1) -> None:
-        """Make ``rows`` the whole content of their partitions and of those in ``replaces``."""
-        last, copy = self._last_commit(), uuid.uuid4().hex
-        (
-            rows.select(*self.columns)
-            .hint("rebalance", self.partition)
-            .withColumn("copy", F.lit(copy))
-            .write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-            .parquet(self.folder, "append", [self.partition, "copy"], "snappy")
-        )
-        values = [name.partition("=")[2] for name in storage.folder_names(self.folder)]
-        copies = {value: old for value, old in last["copies"].items() if value not in replaces}
-        copies |= {value: copy for value in values if storage.exists(self._copy_folder(value, copy))}
-        version = last["version"] + 1
-        record = {"version": version, "batch_id": max(batch_id, last["batch_id"]), "copies": copies}
-        storage.write_bytes(f"{self.folder}/_commits/{version:012d}.json", json.dumps(record).encode())
-
-    def fold(self, partial: DataFrame, merge: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+    def files(self) -> list[str]:
+        """The current data files, relative to the table's folder."""
+        return self._last_commit()["files"]
+
+    def read(self) -> DataFrame:
+        return self._scan(self.files()).drop("_file")
+
+    def overwrite(self, rows: DataFrame, batch_id: int = NO_BATCH) -> None:
+        """Make ``rows`` the whole table. Given ``read()``, this merges small files."""
+        self._commit(rows, self.files(), batch_id)
+
+    def fold(self, partial: DataFrame, keys: list[str], merge: Transform, batch_id: int) -> None:
         """Add a micro-batch's partial aggregates, exactly once.
 
-        ``merge`` reduces the stored and the new rows of the touched partitions to one per key.
+        ``merge`` reduces stored and new rows to one per value of ``keys``.
         """
         if self.has_applied(batch_id):
             return
-        if not self.exists():
-            self.commit(merge(partial), batch_id=batch_id)
+        if not self.files():
+            self._commit(merge(partial), [], batch_id)
             return
         with cached(partial):
-            touched = self._partitions_of(partial)
-            both = self.read(touched).unionByName(partial, allowMissingColumns=True)
-            self.commit(merge(both), touched, batch_id)
+            stored = self._scan(self._files_within_reach(partial, keys))
+            touched = _distinct(stored.join(partial, keys, "left_semi"), "_file")
+            earlier = self._scan(touched).drop("_file")
+            both = earlier.unionByName(partial, allowMissingColumns=True)
+            self._commit(merge(both), touched, batch_id)
 
     def keep_best(
-        self, batch: DataFrame, key: Column, preference: Sequence[Column], per_partition: bool = False
+        self,
+        batch: DataFrame,
+        key: Column,
+        rank: Column,
+        per_month: bool = False,
+        complete: Transform = lambda rows: rows,
     ) -> None:
-        """Insert new keys and replace stored rows that a row of the batch beats.
+        """Insert new keys, and replace stored rows by rows of the batch with a lower ``rank``.
 
-        The key is unique in the whole table, or else ``per_partition``. Only partitions that gain
-        or lose a row are rewritten, so a replay writes nothing.
+        The key is unique in the whole table, or else ``per_month``. Only the stored keys and ranks
+        are read to find the winners, so a replay writes nothing. ``complete`` adds the columns
+        that the batch lacks, to the winners alone.
         """
-        keys = ["_key", self.partition] if per_partition else ["_key"]
-
-        def entrants(rows: DataFrame, new: bool) -> DataFrame:
-            return rows.select(*self.columns, key.alias("_key"), F.lit(new).alias("_new"))
-
-        best = first_per_key(entrants(batch, True), keys, preference)
-        if not self.exists():
-            self.commit(best)
+        keys = ["_key", "period"] if per_month else ["_key"]
+        best = first_per_key(batch.withColumn("_key", key), keys, [rank])
+        if not self.files():
+            self._commit(complete(best), [])
             return
-        with cached(best):
-            stored = entrants(self.read(self._partitions_of(best) if per_partition else None), False)
-            contest = stored.join(best.select(*keys), keys, "left_semi").unionByName(best)
-            wins = F.row_number().over(Window.partitionBy(*keys).orderBy(*preference, "_new")) == 1
-            # What changes: new rows that win and stored rows that lose.
-            with cached(contest.withColumn("_wins", wins).where("_wins = _new").drop("_wins")) as changes:
-                if touched := self._partitions_of(changes):
-                    beaten = changes.where("NOT _new").select(*keys)
-                    kept = entrants(self.read(touched), False).join(beaten, keys, "left_anti")
-                    self.commit(kept.unionByName(changes.where("_new")), touched)
-
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        return [row[0] for row in rows.select(self.partition).distinct().collect()]
-
-    def _copy_folder(self, value: str, copy: str) -> str:
-        return f"{self.folder}/{self.partition}={value}/copy={copy}"
+        stored = self._scan(self._files_within_reach(batch, keys)).withColumn("_key", key)
+        rivals = stored.select(*keys, "_file", rank.alias("_stored_rank"))
+        wins = F.col("_file").isNull() | (rank < F.col("_stored_rank"))
+        with cached(best.join(rivals, keys, "left").where(wins).drop("_stored_rank")) as winners:
+            if not (outcomes := _distinct(winners, "_file")):
+                return
+            touched = [file for file in outcomes if file is not None]
+            beaten = winners.where("_file IS NOT NULL").select(*keys)
+            kept = self._scan(touched).withColumn("_key", key).join(beaten, keys, "left_anti")
+            added = complete(winners).selectExpr(*self.columns)
+            self._commit(added.union(kept.selectExpr(*self.columns)), touched)
+
+    def _files_within_reach(self, batch: DataFrame, keys: list[str]) -> list[str]:
+        """The files that can hold a key of the batch: those of its months, if keys include one."""
+        if "period" not in keys:
+            return self.files()
+        months = tuple(f"period={period}/" for period in _distinct(batch, "period"))
+        return [file for file in self.files() if file.startswith(months)]
+
+    def _scan(self, files: Collection[str]) -> DataFrame:
+        """The rows of some of the table's files, each with the ``_file`` that it is in."""
+        if not files:
+            return empty_table(self.spark, self.columns | {"_file": "string"})
+        reader = self.spark.read.schema(f"{ddl(self.columns)}, merge_id string")
+        locations = [storage.literal_path(f"{self.folder}/{file}") for file in files]
+        depth = len(self.partitions) + 2
+        file = f"substring_index(_metadata.file_path, '/', -{depth}) AS _file"
+        rows = reader.option("basePath", self.folder).parquet(*locations)
+        return rows.selectExpr(*self.columns, file)
+
+    def _commit(self, rows: DataFrame, replaced: Collection[str], batch_id: int = NO_BATCH) -> None:
+        last, merge_id = self._last_commit(), uuid.uuid4().hex
+        grouped = rows.selectExpr(*self.columns).hint("rebalance", *self.partitions)
+        (
+            grouped.withColumn("merge_id", F.lit(merge_id))
+            .sortWithinPartitions(*self.partitions, "merge_id", *self.order)
+            .write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+            .parquet(self.folder, "append", [*self.partitions, "merge_id"], "snappy")
+        )
+        record = {
+            "version": last["version"] + 1,
+            "batch_id": max(batch_id, last["batch_id"]),
+            "files": sorted({*last["files"], *self._files_of(merge_id)} - set(replaced)),
+        }
+        location = f"{self.folder}/_commits/{record['version']:012d}.json"
+        storage.write_bytes(location, json.dumps(record).encode())
+
+    def _files_of(self, merge_id: str) -> list[str]:
+        months = [f"{name}/" for name in storage.folder_names(self.folder)]
+        folders = [f"{month}merge_id={merge_id}" for month in (months if self.partitions else [""])]
+        return [
+            f"{folder}/{name}"
+            for folder in folders
+            for name in storage.file_names(f"{self.folder}/{folder}")
+            if name.endswith(".parquet")
+        ]
 
     def _last_commit(self) -> dict:
         log = f"{self.folder}/_commits"
         names = [name for name in storage.file_names(log) if name.endswith(".json")]
         if not names:
-            return {"version": 0, "batch_id": -1, "copies": {}}
+            return {"version": 0, "batch_id": NO_BATCH, "files": []}
         return json.loads(storage.read_bytes(f"{log}/{names[-1]}"))
+
+
+def _distinct(rows: DataFrame, column: str) -> list:
+    """The values of a column that names months or files, and so has few."""
+    return [value for (value,) in rows.select(column).distinct().collect()]

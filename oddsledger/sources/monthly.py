@@ -92,9 +92,9 @@ class MonthlyTable:
 
     @classmethod
     def json_lines(cls, spark: SparkSession, root: str, table: str) -> "MonthlyTable":
-        """A published table as JSON lines, nested values and nulls written out."""
+        """A published table as JSON lines. Nested values are written out, and read as text."""
         spec = published_table(table)
-        return cls(spark, f"{root}/{table}", "json", spec.nested_columns, spec.order)
+        return cls(spark, f"{root}/{table}", "json", spec.columns, spec.order)
 
     @classmethod
     def raw_lines(cls, spark: SparkSession, root: str, table: str) -> "MonthlyTable":
@@ -125,11 +125,14 @@ class MonthlyTable:
             folders = [self.folder] if len(folders) == len(months) else folders
         else:
             reader, period = reader.schema(ddl(self.columns)), period_of_file()
-        return reader.load(list(map(storage.literal_path, folders))).select(*self.columns, period)
+        rows = reader.load(list(map(storage.literal_path, folders)))
+        return rows.withColumn("period", period).drop("year", "month")
 
     def row_counts(self, periods: Collection[str] | None = None) -> dict[str, int]:
         """Rows per month, counted in the files."""
-        return dict(self.read(periods).groupBy("period").count().collect())
+        unparsed = MonthlyTable(self.spark, self.folder, "text", {"line": "string"})
+        rows = (self if self.file_format == "parquet" else unparsed).read(periods)
+        return dict(rows.groupBy("period").count().collect())
 
     def write(
         self, rows: DataFrame, resume: bool = True, periods: Collection[str] | None = None
@@ -142,14 +145,14 @@ class MonthlyTable:
         them even if they turn out empty.
         """
         finished = self.completed() if resume else {}
-        pending = rows.select(*self.columns, "period")
+        pending = rows.selectExpr(*self.columns, "period")
         if periods is not None:
             finished = {period: n for period, n in finished.items() if period in periods}
             pending = pending.where(F.col("period").isin(list(periods)))
         if finished:
             pending = pending.where(~F.col("period").isin(list(finished)))
         earlier_files = self._files_by_month()
-        sent = self._replace_months(pending)
+        sent = self.replace_months(pending)
 
         replaced = {
             period
@@ -165,12 +168,8 @@ class MonthlyTable:
         months = finished | counts
         return [MonthStatus(period, months[period], period in counts) for period in sorted(months)]
 
-    def _files_by_month(self) -> dict[tuple[str, str], list[str]]:
-        months = storage.month_folders(self.folder)
-        return {(period, folder): storage.file_names(folder) for period, folder in months}
-
-    def _replace_months(self, rows: DataFrame) -> int:
-        """Write the rows over their own months only, and return how many there were."""
+    def replace_months(self, rows: DataFrame) -> int:
+        """Write the rows over their own months, unmarked, and return how many there were."""
         if any(name.isdigit() for name in storage.folder_names(self.folder)):
             raise ValueError(f"{self.folder} holds plain YYYY/MM folders; write to a new folder")
         sent = Observation()
@@ -185,13 +184,20 @@ class MonthlyTable:
         )
         return sent.get["rows"]
 
+    def _files_by_month(self) -> dict[tuple[str, str], list[str]]:
+        months = storage.month_folders(self.folder)
+        return {(period, folder): storage.file_names(folder) for period, folder in months}
+
     def _mark_complete(self, period: str, rows: int) -> None:
         year, month = period.split("-")
         marker = json.dumps({"rows": rows, "completed_at": storage.utc_stamp()})
-        storage.write_bytes(f"{self.folder}/year={year}/month={month}/{MARKER_NAME}", marker.encode())
+        location = f"{self.folder}/year={year}/month={month}/{MARKER_NAME}"
+        storage.write_bytes(location, marker.encode())
 
 
-def read_table(spark: SparkSession, release: str, table: str, month: str | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, release: str, table: str, month: str | None = None
+) -> DataFrame:
     """A release's table, or one month of it, through Spark's own Parquet reader."""
     check_period(month)
     return MonthlyTable.parquet(spark, release, table).read(None if month is None else [month])

@@ -32,7 +32,8 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, authority, path = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(.*)", uri, re.S).groups()
     if scheme == "file":
         return fs.LocalFileSystem(), path
-    store, base = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/")
+    scheme = _ARROW_SCHEMES.get(scheme, scheme)
+    store, base = fs.FileSystem.from_uri(f"{scheme}://{authority or ''}/")
     return store, base.rstrip("/") + path
 
 

@@ -5,12 +5,12 @@ from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from oddsledger.functions.numbers import finite
 from oddsledger.operators.relational import scan_by_keys
 from oddsledger.schemas import INPUT_TABLES, Columns, ddl
-from oddsledger.session import empty_table
+from oddsledger.session import empty_table, split_skewed_joins
+from oddsledger.sources import storage
+from oddsledger.sources.release import source_table_of
 
 
 def declared_columns(table: str) -> Columns:
@@ -21,10 +21,14 @@ def declared_columns(table: str) -> Columns:
 
 def as_declared(df: DataFrame, table: str) -> DataFrame:
     """The declared columns in their declared types, with NaN and infinities as null."""
-    columns = declared_columns(table)
-    typed = df.selectExpr(*[f"try_cast(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()])
-    doubles = [name for name, kind in columns.items() if kind == "double"]
-    return typed.withColumns({name: finite(F.col(name)) for name in doubles})
+
+    def typed(name: str, kind: str) -> str:
+        value = f"try_cast(`{name}` AS {kind})"
+        if kind == "double":
+            value = f"CASE WHEN abs({value}) < double('Infinity') THEN {value} END"
+        return f"{value} AS `{name}`"
+
+    return df.selectExpr(*[typed(name, kind) for name, kind in declared_columns(table).items()])
 
 
 def key_ranges(column: str, readers: int) -> list[str]:
@@ -33,13 +37,15 @@ def key_ranges(column: str, readers: int) -> list[str]:
     if not borders:
         return ["1 = 1"]
     inner = [f"{column} >= '{low}' AND {column} < '{high}'" for low, high in pairwise(borders)]
-    return [f"{column} < '{borders[0]}' OR {column} IS NULL", *inner, f"{column} >= '{borders[-1]}'"]
+    first, last = f"{column} < '{borders[0]}' OR {column} IS NULL", f"{column} >= '{borders[-1]}'"
+    return [first, *inner, last]
 
 
 class Sources:
     """The source tables by name, for example ``sources["trades"]``, always as declared."""
 
     def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]):
+        split_skewed_joins(spark)
         self.spark = spark
         self._load = load
         self._tables: dict[str, DataFrame] = {}
@@ -69,6 +75,18 @@ class Sources:
 
         return cls(spark, load)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> "Sources":
+        """Tables of a database in Spark's own catalog."""
+        return cls(spark, lambda table: spark.table(f"{database}.{table}"))
+
+    @classmethod
+    def from_release(cls, spark: SparkSession, release: str) -> "Sources":
+        """The tables behind a published release, which is the folder of one venue."""
+        if not storage.exists(storage.qualified(spark, release)):
+            raise FileNotFoundError(f"there is no release at {release}")
+        return cls(spark, lambda table: source_table_of(spark, release, table))
+
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "Sources":
         """Tables that are DataFrames already. Those left out are empty."""

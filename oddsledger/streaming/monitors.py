@@ -1,8 +1,4 @@
-"""Tables that follow a stream in any order: market status, momentum signals and bar defects.
-
-``buckets`` divides a table so that a batch rewrites only the parts that it touches. Choose it for
-the number of markets, and keep it the same across restarts.
-"""
+"""Tables that follow a stream in any order: market status, momentum signals and bar defects."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,15 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from oddsledger.functions.dates import DAY, day_of_epoch
 from oddsledger.functions.labels import market_status
-from oddsledger.functions.numbers import exact
+from oddsledger.functions.numbers import in_units
 from oddsledger.operators.backtest import DEFAULT_SMA_WINDOW, momentum_signal, moving_average
 from oddsledger.operators.checks import counts_of, has_null_time, is_bad_bar, is_released_early
-from oddsledger.operators.markets import BAR_ORDER, yes_candles
-from oddsledger.operators.normalize import attach_winner_label, daily_bars, enrich_bars
+from oddsledger.operators.markets import BAR_ORDER
+from oddsledger.operators.normalize import attach_winner_label, daily_bars
 from oddsledger.operators.relational import scan_by_keys
 from oddsledger.operators.temporal import drop_late
+from oddsledger.plans import views
 from oddsledger.schemas import columns_of, ddl
-from oddsledger.sources.merged_table import MergedTable, bucket_of
+from oddsledger.sources.merged_table import MergedTable
 from oddsledger.sources.tables import Sources
 from oddsledger.streaming.sinks import StreamJob
 
@@ -26,48 +23,55 @@ _FIRST_RESOLUTION = columns_of(
     """resolved_at bigint, resolution_id string, winning_outcome_instrument_id string,
     winning_outcome_label string"""
 )
-_RECENT_BAR = columns_of("observed_at bigint, instrument_id string, price_bar_id string, close double")
-_DEFECT_COUNTS = ("bar_count", "orphan_bars", "bad_price_bars", "null_time_bars", "early_bars", "late_bars")
+_RECENT_BAR = columns_of(
+    "observed_at bigint, instrument_id string, price_bar_id string, close double"
+)
+_DEFECT_COUNTS = columns_of(
+    """arrival_day date, bar_count bigint, orphan_bars bigint, bad_price_bars bigint,
+    null_time_bars bigint, early_bars bigint, late_bars bigint"""
+)
 
 
 class MarketStatus(StreamJob):
     """Keeps the catalog's status and first resolution current as resolutions arrive."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.bucket = bucket_of("market_id", buckets).alias("bucket")
-        columns = columns_of("market_id string, resolution_count bigint")
+        columns = columns_of("market_id string, status string, resolution_count bigint")
         columns["first"] = f"struct<{ddl(_FIRST_RESOLUTION)}>"
-        self.catalog = MergedTable(spark, f"{folder}/catalog", columns, "bucket")
+        self.catalog = MergedTable(spark, f"{folder}/catalog", columns)
 
-    def start(self, resolutions: DataFrame, catalog: Sources, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, resolutions: DataFrame, catalog: Sources, every: str | None = None
+    ) -> StreamingQuery:
         markets = catalog["prediction_markets"]
         if not self.catalog.exists():
-            unresolved = F.lit(None).cast(self.catalog.columns["first"]).alias("first")
-            none = F.lit(0).cast("bigint").alias("resolution_count")
-            self.catalog.commit(markets.select("market_id", self.bucket, none, unresolved))
-
-        def merge(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("bucket", "market_id").agg(
-                F.sum("resolution_count").alias("resolution_count"), F.min("first").alias("first")
-            )
+            unresolved = f"CAST(NULL AS {self.catalog.columns['first']}) AS first"
+            columns = ["market_id", "'open' AS status", "0L AS resolution_count", unresolved]
+            self.catalog.overwrite(markets.selectExpr(*columns))
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
             known = scan_by_keys(batch, markets, "market_id")
             news = attach_winner_label(known, catalog["prediction_outcomes"]).select(
                 "market_id",
-                self.bucket,
                 F.lit(1).alias("resolution_count"),
                 F.struct(*_FIRST_RESOLUTION).alias("first"),
             )
-            self.catalog.fold(news, merge, batch_id)
+            self.catalog.fold(news, ["market_id"], self._merge, batch_id)
 
         return self._start(resolutions, apply_batch, every)
 
+    @staticmethod
+    def _merge(rows: DataFrame) -> DataFrame:
+        merged = rows.groupBy("market_id").agg(
+            F.sum("resolution_count").alias("resolution_count"), F.min("first").alias("first")
+        )
+        return merged.withColumn("status", market_status(F.col("first")))
+
     def read(self) -> DataFrame:
         return self.catalog.read().select(
             "market_id",
-            market_status(F.col("first")).alias("status"),
+            "status",
             "resolution_count",
             "first.resolution_id",
             "first.resolved_at",
@@ -77,36 +81,32 @@ class MarketStatus(StreamJob):
 
 
 class MomentumSignal(StreamJob):
-    """Keeps each binary market's current signal. Only its last ``sma_window`` bars are remembered."""
+    """Keeps each binary market's current signal. Only its last ``sma_window`` bars are kept."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, sma_window: int = DEFAULT_SMA_WINDOW, buckets: int = 8
-    ):
+    def __init__(self, spark: SparkSession, folder: str, sma_window: int = DEFAULT_SMA_WINDOW):
         super().__init__(spark, folder)
         self.sma_window = sma_window
-        self.bucket = bucket_of("market_id", buckets).alias("bucket")
         columns = columns_of(
             """market_id string, bar_count bigint, last_observed_at bigint, last_close double,
             sma double, signal int"""
         )
         columns["recent"] = f"array<struct<{ddl(_RECENT_BAR)}>>"
-        self.signals = MergedTable(spark, f"{folder}/signals", columns, "bucket")
+        self.signals = MergedTable(spark, f"{folder}/signals", columns)
 
     def start(self, bars: DataFrame, catalog: Sources, every: str | None = None) -> StreamingQuery:
+        instruments = views.yes_instruments(catalog)
+
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            candles = enrich_bars(drop_late(daily_bars(batch)), catalog["prediction_outcomes"])
-            news = yes_candles(candles, catalog["prediction_markets"]).select(
-                "market_id",
-                self.bucket,
-                F.lit(1).alias("bar_count"),
-                F.array(F.struct(*_RECENT_BAR)).alias("recent"),
-            )
-            self.signals.fold(news, self._merge, batch_id)
+            candles = drop_late(daily_bars(batch)).join(instruments, "instrument_id")
+            recent = F.array(F.struct(*_RECENT_BAR)).alias("recent")
+            news = candles.select("market_id", F.lit(1).alias("bar_count"), recent)
+            self.signals.fold(news, ["market_id"], self._merge, batch_id)
 
         return self._start(bars, apply_batch, every)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         length = self.sma_window
+        # Spark applies this rank limit before the shuffle too, so a busy market stays small.
         newest_first = Window.partitionBy("market_id").orderBy(*map(F.desc, BAR_ORDER))
         latest = (
             rows.select("market_id", F.inline("recent"))
@@ -115,11 +115,11 @@ class MomentumSignal(StreamJob):
             .groupBy("market_id")
             .agg(
                 F.sort_array(F.collect_list(F.struct(*_RECENT_BAR)), asc=False).alias("recent"),
-                F.when(F.count("close") == length, F.sum(exact(F.col("close")))).alias("total"),
+                F.when(F.count("close") == length, F.sum(in_units(F.col("close")))).alias("total"),
             )
         )
         last, total = F.col("recent")[0], F.col("total")
-        counts = rows.groupBy("bucket", "market_id").agg(F.sum("bar_count").alias("bar_count"))
+        counts = rows.groupBy("market_id").agg(F.sum("bar_count").alias("bar_count"))
         return counts.join(latest, "market_id").withColumns(
             {
                 "last_observed_at": last["observed_at"],
@@ -130,20 +130,21 @@ class MomentumSignal(StreamJob):
         )
 
     def read(self) -> DataFrame:
-        return self.signals.read().drop("recent", "bucket")
+        return self.signals.read().drop("recent")
 
 
 class QualityMonitor(StreamJob):
-    """Runs the bar audits continuously, and keeps the defect counts per day of arrival."""
+    """Runs the bar audits continuously, and keeps the defect counts per day of arrival.
+
+    The counts are a streaming aggregate in Spark's state store. With one row per calendar day the
+    state needs no watermark, so no bar is too late, and each batch stores the whole result.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        columns = {"arrival_day": "date"} | dict.fromkeys(_DEFECT_COUNTS, "bigint")
-        self.counts = MergedTable(spark, f"{folder}/counts", columns, "year")
+        self.counts = MergedTable(spark, f"{folder}/counts", _DEFECT_COUNTS)
 
     def start(self, bars: DataFrame, catalog: Sources, every: str | None = None) -> StreamingQuery:
-        instruments = catalog["prediction_outcomes"].select("instrument_id", "market_id")
-        day = day_of_epoch(F.coalesce("received_at", F.lit(0)))
         defects = {
             "orphan_bars": F.col("market_id").isNull(),
             "bad_price_bars": is_bad_bar(),
@@ -151,21 +152,13 @@ class QualityMonitor(StreamJob):
             "early_bars": is_released_early("candles_1d"),
             "late_bars": F.col("released_at") > F.col("observed_at") + DAY,
         }
-
-        def merge(rows: DataFrame) -> DataFrame:
-            sums = [F.sum(name).alias(name) for name in _DEFECT_COUNTS]
-            return rows.groupBy("year", "arrival_day").agg(*sums)
-
-        def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            news = (
-                daily_bars(batch)
-                .join(instruments, "instrument_id", "left")
-                .groupBy(F.year(day).cast("string").alias("year"), day.alias("arrival_day"))
-                .agg(F.count("*").alias("bar_count"), *counts_of(defects))
-            )
-            self.counts.fold(news, merge, batch_id)
-
-        return self._start(bars, apply_batch, every)
+        counts = (
+            daily_bars(bars)
+            .join(views.instruments(catalog), "instrument_id", "left")
+            .groupBy(day_of_epoch(F.coalesce("received_at", F.lit(0))).alias("arrival_day"))
+            .agg(F.count("*").alias("bar_count"), *counts_of(defects))
+        )
+        return self._start(counts, self.counts.overwrite, every, output_mode="complete")
 
     def read(self) -> DataFrame:
-        return self.counts.read().drop("year")
+        return self.counts.read()

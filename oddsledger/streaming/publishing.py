@@ -5,9 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from oddsledger.config import DEFAULT_CONFIG, ReleaseConfig
 from oddsledger.operators.lines import accepted_rows, parse_lines, rejected_lines
-from oddsledger.operators.normalize import build_trades, conform_schema
 from oddsledger.operators.secrets import guard_secrets
-from oddsledger.operators.trades import earliest_received, event_key
+from oddsledger.operators.trades import arrival_rank, event_key, with_period
+from oddsledger.plans.records import build_records
 from oddsledger.schemas import PUBLISHED, columns_of, published_table
 from oddsledger.session import cached
 from oddsledger.sources.merged_table import MergedTable
@@ -25,14 +25,22 @@ class TradePublisher(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, config: ReleaseConfig = DEFAULT_CONFIG):
         super().__init__(spark, folder)
         self.config = config
-        self.trades = MergedTable(spark, f"{folder}/trades", PUBLISHED["trades"].columns, "period")
+        spec = PUBLISHED["trades"]
+        columns = spec.columns | {"period": "string"}
+        self.trades = MergedTable(spark, f"{folder}/trades", columns, spec.order)
+
+    def start(
+        self, trades: DataFrame, catalog: Sources, every: str | None = None
+    ) -> StreamingQuery:
+        def as_published(winners: DataFrame) -> DataFrame:
+            records = build_records(catalog, "trades", winners, self.config, as_stored=True)
+            return guard_secrets(records, self.config.credential_fragment)
 
-    def start(self, trades: DataFrame, catalog: Sources, every: str | None = None) -> StreamingQuery:
         def merge(batch: DataFrame, _batch_id: int) -> None:
-            outcomes, ids = catalog["prediction_outcomes"], catalog["provider_instrument_ids"]
-            records = build_trades(batch, outcomes, ids, self.config)
-            stored = conform_schema(guard_secrets(records, self.config.credential_fragment), "trades")
-            self.trades.keep_best(stored, event_key(), earliest_received(), per_partition=True)
+            dated = with_period(batch)
+            self.trades.keep_best(
+                dated, event_key(), arrival_rank(), per_month=True, complete=as_published
+            )
 
         return self._start(trades, merge, every)
 
@@ -48,11 +56,12 @@ class LineConverter(StreamJob):
         self.table = table
         columns = published_table(table).columns | {"period": "string"}
         self.rows = BatchLog(spark, f"{folder}/{table}", columns, ["period"])
-        self.rejected = BatchLog(
-            spark, f"{folder}/rejected", columns_of("table_name string, period string, line string")
-        )
+        rejected = columns_of("table_name string, period string, line string")
+        self.rejected = BatchLog(spark, f"{folder}/rejected", rejected)
 
-    def start(self, raw: str, files_per_batch: int = 1000, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, raw: str, files_per_batch: int = 1000, every: str | None = None
+    ) -> StreamingQuery:
         """Follow the table's month folders under the export folder ``raw``."""
         lines = (
             self.spark.readStream.options(**LINE_OPTIONS, maxFilesPerTrigger=files_per_batch)

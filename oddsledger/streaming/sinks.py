@@ -1,8 +1,8 @@
 """What the streaming jobs share: how they start, and how they append exactly once.
 
-The jobs keep their state in Parquet tables and not in Spark's state store. Results here must take
-in a row however late it is, which a watermark forbids, and a table can be joined and aggregated
-with the usual defences against a hot key, which one state-store partition per key cannot.
+State that grows with the data is kept in Parquet tables and not in Spark's state store. Results
+must take in a row however late it is, which a watermark forbids, and a table can be joined and
+aggregated with the usual defences against a hot key.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,25 +12,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from oddsledger.schemas import Columns, ddl
-from oddsledger.session import empty_table
+from oddsledger.session import empty_table, split_skewed_joins
 from oddsledger.sources import storage
 from oddsledger.sources.monthly import MAX_ROWS_PER_FILE
 
 
 class StreamJob:
-    """A job that keeps its tables and its stream checkpoint in one folder, and resumes from there."""
+    """A job that keeps its tables and its checkpoint in one folder, and resumes from there."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def _start(
-        self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], every: str | None
+        self,
+        stream: DataFrame,
+        apply_batch: Callable[[DataFrame, int], None],
+        every: str | None,
+        output_mode: str = "append",
     ) -> StreamingQuery:
         """Run a batch ``every`` interval, such as "1 minute", or else drain the input and stop."""
+        split_skewed_joins(self.spark)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             stream.writeStream.foreachBatch(apply_batch)
+            .outputMode(output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -38,9 +44,11 @@ class StreamJob:
 
 
 class BatchLog:
-    """An append-only Parquet table. A replayed micro-batch replaces its own rows, never adds them."""
+    """An append-only Parquet table, in which a replayed micro-batch replaces its own rows."""
 
-    def __init__(self, spark: SparkSession, folder: str, columns: Columns, partitions: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, folder: str, columns: Columns, partitions: Sequence[str] = ()
+    ):
         self.spark = spark
         self.folder = storage.qualified(spark, folder)
         self.columns = columns

@@ -8,32 +8,37 @@ from oddsledger.functions.dates import DAY, month_of_epoch
 from oddsledger.functions.numbers import is_probability
 from oddsledger.operators.relational import latest_per_key, scan_by_keys
 from oddsledger.operators.series import MAXIMUM, running
-from oddsledger.operators.trades import parse_polls, price_changes, tick, with_period
+from oddsledger.operators.trades import parse_polls, tick, with_period
+from oddsledger.plans import views
 from oddsledger.schemas import SOURCE_TABLES, columns_of
 from oddsledger.session import cached, in_parallel
-from oddsledger.sources.merged_table import MergedTable, bucket_of
+from oddsledger.sources.merged_table import MergedTable
+from oddsledger.sources.tables import Sources
 from oddsledger.streaming.sinks import BatchLog, StreamJob
 
 HOUR = 3600
 
+_HOURLY_KEY = ["period", "instrument_id", "hour_start"]
+_TICK_TYPE = "struct<observed_at bigint, trade_id string, price double>"
+
 
 class MarkDetector(StreamJob):
     """Emits a synthetic mark, exactly once, whenever an instrument's polled price changes.
 
     Polls are taken in order of arrival. One that is not newer than every valid poll before it is
-    stale and changes nothing, so a mark never has to be withdrawn. ``buckets`` divides the table
-    of last accepted polls and must stay the same across restarts.
+    stale and changes nothing, so a mark never has to be withdrawn.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.buckets = buckets
-        last_poll = columns_of("instrument_id string, poll_id bigint, polled_at timestamp, price double")
+        last_poll = columns_of(
+            "instrument_id string, poll_id bigint, polled_at timestamp, price double"
+        )
         mark = columns_of(
             """poll_id bigint, instrument_id string, observed_at bigint, released_at bigint,
             price double, previous_price double"""
         )
-        self.last_polls = MergedTable(spark, f"{folder}/last_polls", last_poll, "bucket")
+        self.last_polls = MergedTable(spark, f"{folder}/last_polls", last_poll)
         self.marks = BatchLog(spark, f"{folder}/marks", mark)
 
     def start(self, polls: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -42,47 +47,60 @@ class MarkDetector(StreamJob):
     def apply_batch(self, polls: DataFrame, batch_id: int) -> None:
         if self.last_polls.has_applied(batch_id):
             return
+        times = {
+            "observed_at": F.unix_seconds("polled_at"),
+            "released_at": F.unix_seconds(F.greatest("polled_at", "received_at")),
+        }
         valid = parse_polls(polls).dropna(subset=["price", "received_at"]).drop("last_price")
-        arrivals = valid.withColumn("bucket", bucket_of("instrument_id", self.buckets))
-        # Remembered polls have no arrival time, which puts them before the whole batch.
-        remembered = scan_by_keys(self.last_polls.read(), arrivals, "instrument_id")
-        is_new = F.col("received_at").isNotNull()
-        with cached(_accepted(arrivals.unionByName(remembered, allowMissingColumns=True))) as accepted:
-            times = {
-                "observed_at": F.unix_seconds("polled_at"),
-                "released_at": F.unix_seconds(F.greatest("polled_at", "received_at")),
-            }
-            self.marks.append(price_changes(accepted).where(is_new).withColumns(times), batch_id)
-            self.last_polls.fold(
-                accepted, lambda rows: latest_per_key(rows, ["instrument_id"], ["polled_at"]), batch_id
-            )
+        with cached(valid):
+            remembered = scan_by_keys(self.last_polls.read(), valid, "instrument_id")
+            with cached(_accepted(valid, remembered)) as accepted:
+                changes = accepted.where("price IS DISTINCT FROM previous_price")
+                # Marks go first: if the job stops here, the replay writes the same marks again.
+                self.marks.append(changes.withColumns(times), batch_id)
+                self.last_polls.fold(_newest(accepted), ["instrument_id"], _newest, batch_id)
 
     def read(self) -> DataFrame:
         return self.marks.read()
 
 
-def _accepted(polls: DataFrame) -> DataFrame:
-    """The polls that were the newest of their instrument on arrival; the earlier arrival wins a tie."""
+def _newest(polls: DataFrame) -> DataFrame:
+    return latest_per_key(polls, ["instrument_id"], ["polled_at"])
+
+
+def _accepted(polls: DataFrame, remembered: DataFrame) -> DataFrame:
+    """The polls that were the newest of their instrument on arrival, with ``previous_price``.
+
+    Remembered polls have no arrival time, which puts them before the whole batch. Among polls of
+    one time the first to arrive stands highest, so the running maximum is the last accepted poll.
+    """
     standing = F.struct(
         "polled_at",
         F.col("received_at").isNull().alias("remembered"),
         (-F.unix_micros("received_at")).alias("earliness"),
         F.bitwise_not("poll_id").alias("lower_id"),
+        "price",
+    )
+    timeline = polls.unionByName(remembered, allowMissingColumns=True).withColumn("last", standing)
+    arrival = ["received_at", "poll_id"]
+    return (
+        running(timeline, ["instrument_id"], arrival, "last", MAXIMUM, inclusive=False)
+        .where("received_at IS NOT NULL AND (last IS NULL OR polled_at > last.polled_at)")
+        .select(*polls.columns, F.col("last.price").alias("previous_price"))
     )
-    ranked = running(polls, ["instrument_id"], ["received_at", "poll_id"], "_newest", standing, MAXIMUM)
-    return ranked.where(F.col("_newest") == standing).drop("_newest")
 
 
 class HourlyBars(StreamJob):
-    """Keeps hourly price bars up to date. Trades too late or without a valid price are set aside."""
+    """Keeps hourly price bars up to date. Late trades and invalid prices are set aside."""
 
     def __init__(self, spark: SparkSession, folder: str, tolerance: int = DAY):
         super().__init__(spark, folder)
         self.tolerance = tolerance
         columns = columns_of(
-            "instrument_id string, hour_start bigint, high double, low double, row_count bigint"
-        ) | dict.fromkeys(["first", "last"], "struct<observed_at bigint, trade_id string, price double>")
-        self.bars = MergedTable(spark, f"{folder}/bars", columns, "period")
+            """period string, instrument_id string, hour_start bigint, high double, low double,
+            row_count bigint"""
+        ) | dict.fromkeys(["first", "last"], _TICK_TYPE)
+        self.bars = MergedTable(spark, f"{folder}/bars", columns, order=["hour_start"])
         self.unusable = BatchLog(spark, f"{folder}/unusable", SOURCE_TABLES["trades"])
 
     def start(self, trades: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -103,7 +121,7 @@ class HourlyBars(StreamJob):
                 "row_count": F.lit(1),
             }
         )
-        self.bars.fold(_merge_bars(single_trade_bars), _merge_bars, batch_id)
+        self.bars.fold(_merge_bars(single_trade_bars), _HOURLY_KEY, _merge_bars, batch_id)
 
     def read(self) -> DataFrame:
         return self.bars.read().selectExpr(
@@ -119,7 +137,7 @@ class HourlyBars(StreamJob):
 
 def _merge_bars(bars: DataFrame) -> DataFrame:
     rules = {"first": F.min, "last": F.max, "high": F.max, "low": F.min, "row_count": F.sum}
-    by_hour = bars.groupBy("period", "instrument_id", "hour_start")
+    by_hour = bars.groupBy(*_HOURLY_KEY)
     return by_hour.agg(*[combine(name).alias(name) for name, combine in rules.items()])
 
 
@@ -150,9 +168,9 @@ class SettlementWatch(StreamJob):
         self.matches = BatchLog(spark, f"{folder}/matches", match)
 
     def start(
-        self, trades: DataFrame, resolutions: DataFrame, outcomes: DataFrame, every: str | None = None
+        self, trades: DataFrame, resolutions: DataFrame, catalog: Sources, every: str | None = None
     ) -> StreamingQuery:
-        placed = with_period(trades).join(outcomes.select("instrument_id", "market_id"), "instrument_id")
+        placed = with_period(trades).join(views.instruments(catalog), "instrument_id")
         first_day = _day_number("resolved_at")
         windows = resolutions.withColumn("day_number", F.explode(F.array(first_day, first_day + 1)))
         windows = windows.withColumn("period", month_of_epoch(F.col("day_number") * DAY))
@@ -166,11 +184,12 @@ class SettlementWatch(StreamJob):
             is_trade = F.col("trade_id").isNotNull()
             trades = events.where(is_trade).select(*self.trades.columns)
             resolutions = events.where(~is_trade).select(*self.resolutions.columns)
-            months = [F.collect_set(F.when(side, F.col("period"))) for side in (is_trade, ~is_trade)]
-            traded, settled = (F.col("period").isin(periods) for periods in events.agg(*months).first())
+            period = F.col("period")
+            months = [F.collect_set(F.when(side, period)) for side in (is_trade, ~is_trade)]
+            traded, settled = (period.isin(periods) for periods in events.agg(*months).first())
             all_resolutions = resolutions.unionByName(self.resolutions.read(batch_id).where(traded))
-            earlier_trades = self.trades.read(batch_id).where(settled)
-            matches = _matches(trades, all_resolutions).unionByName(_matches(earlier_trades, resolutions))
+            late_matches = _matches(self.trades.read(batch_id).where(settled), resolutions)
+            matches = _matches(trades, all_resolutions).unionByName(late_matches)
             appends = {self.matches: matches, self.trades: trades, self.resolutions: resolutions}
             in_parallel(self.spark, lambda log: log.append(appends[log], batch_id), appends)
 

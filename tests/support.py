@@ -81,4 +81,5 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
 
 
 def file_contents(folder: Path) -> dict[str, bytes]:
-    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+    files = [path for path in folder.rglob("*") if path.is_file()]
+    return {str(path.relative_to(folder)): path.read_bytes() for path in files}
