@@ -18,6 +18,11 @@ def equivalent_sql(job: Callable) -> str | None:
     return _expanded(path) if path.exists() else None
 
 
+def shared_sql(name: str) -> str:
+    """A statement that others build on, such as the exact figures behind an estimate."""
+    return _expanded(_SHARED_FOLDER / f"{name}.sql")
+
+
 def _expanded(path: Path) -> str:
     def subquery(mention: re.Match) -> str:
         nearby = path.with_stem(mention[1])

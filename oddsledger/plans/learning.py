@@ -5,14 +5,15 @@ from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, IsotonicRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import IsotonicRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsledger.config import DEFAULT_MOMENT
 from oddsledger.functions.dates import DAY
 from oddsledger.functions.numbers import clip, is_probability, logit, sigmoid
 from oddsledger.operators.markets import BAR_ORDER, daily_closes
+from oddsledger.operators.relational import latest_per_key
 from oddsledger.plans import views
 from oddsledger.plans.calibration import calibration_points
 from oddsledger.session import checkpoint
@@ -20,8 +21,13 @@ from oddsledger.sources.tables import SourceLike, as_sources
 
 PATH_POINTS = 10
 _VOCABULARY_SIZE = 1 << 16
-# How many observations' worth of evidence a correction of the market's price has to overcome.
-_FORECAST_PRIOR = 20.0
+# The ridge penalty on a category's bias, which weighs as much as a dozen evenly priced markets.
+_BIAS_PENALTY = 3.0
+_NEWTON_STEPS = 3
+
+
+def _category_label() -> Column:
+    return F.nullif(F.lower(F.trim("category")), F.lit(""))
 
 
 def _results_seen(points: DataFrame) -> tuple[int, float | None]:
@@ -68,47 +74,57 @@ def learn_isotonic_calibration(spark: SparkSession, source: SourceLike) -> DataF
     return model.transform(prices)
 
 
+def _category_biases(train: DataFrame) -> DataFrame:
+    """Per category, the ``bias`` to add to ``log_odds`` that best explains ``yes_won``.
+
+    Each category is a ridge logistic regression with one unknown. All take their Newton steps at
+    once as one aggregate, so neither a huge category nor a huge number of them is a burden.
+    """
+    bias = F.col("bias")
+    fitted = sigmoid(F.col("log_odds") + bias)
+    slope = F.sum(F.col("yes_won") - fitted) - _BIAS_PENALTY * bias
+    curvature = F.sum(fitted * (1 - fitted)) + _BIAS_PENALTY
+    improved = (bias + clip(slope / curvature, -1.0, 1.0)).alias("improved")
+
+    def newton_step(rows: DataFrame) -> DataFrame:
+        stepped = rows.groupBy("category", "bias").agg(improved)
+        return stepped.selectExpr("category", "improved AS bias")
+
+    biases = newton_step(train.withColumn("bias", F.lit(0.0)))
+    for _ in range(_NEWTON_STEPS - 1):
+        biases = newton_step(train.join(biases, "category"))
+    return biases
+
+
 def learn_outcome_forecast(
     spark: SparkSession, source: SourceLike, lead_days: int = 7, train_before: int = DEFAULT_MOMENT
 ) -> DataFrame:
-    """Forecast each binary market's result from the bars known ``lead_days`` before it resolved.
+    """Forecast each binary market's result from the price known ``lead_days`` before it resolved.
 
-    The model starts from the market's own log-odds and learns a shrunken correction from the last
-    and the mean price. It is fitted only on markets whose result was out before ``train_before``.
+    The model starts from the market's own log-odds and learns how far each category overprices or
+    underprices YES. It is fitted only on markets whose result was out before ``train_before``.
     """
     sources = as_sources(spark, source)
-    prices = (
-        views.yes_candles(sources, views.settlement_times(sources))
-        .where(is_probability(F.col("close")))
-        .where(F.col("released_at") <= F.col("resolved_at") - lead_days * DAY)
-        .groupBy("market_id")
-        .agg(
-            F.max(F.struct(*BAR_ORDER, "close"))["close"].alias("price"),
-            F.avg("close").alias("mean_price"),
-        )
-    )
-    last, mean = (logit(clip(F.col(name), 0.005, 0.995)) for name in ("price", "mean_price"))
-    examples = checkpoint(prices.join(views.first_results(sources), "market_id")).withColumns(
-        {
-            "split": F.when(F.col("released_at") < train_before, "train").otherwise("test"),
-            "log_odds": last,
-            "features": array_to_vector(F.array(last, last - mean)),
-        }
-    )
-    train = examples.where(F.col("split") == "train")
-    count, only_result = _results_seen(train)
-    if only_result is not None:
-        scored = examples.withColumn("probability", F.col("price"))
+    bars = views.yes_candles(sources, views.settlement_times(sources))
+    known = bars.where(F.col("released_at") <= F.col("resolved_at") - lead_days * DAY)
+    last = latest_per_key(known.where(is_probability(F.col("close"))), ["market_id"], BAR_ORDER)
+    category = F.coalesce(_category_label(), F.lit("")).alias("category")
+    examples = checkpoint(
+        last.selectExpr("market_id", "close AS price")
+        .join(views.first_results(sources), "market_id")
+        .join(sources["prediction_markets"].select("market_id", category), "market_id")
+        .withColumn("split", F.when(F.col("released_at") < train_before, "train").otherwise("test"))
+        .select("market_id", "split", "price", "yes_won", "category")
+    ).withColumn("log_odds", logit(clip(F.col("price"), 0.001, 0.999)))
+
+    train = examples.where("split = 'train'")
+    _, only_result = _results_seen(train)
+    if only_result is None:
+        corrected = sigmoid(F.col("log_odds") + F.coalesce("bias", F.lit(0.0)))
+        biased = examples.join(_category_biases(train), "category", "left")
+        scored = biased.withColumn("probability", corrected)
     else:
-        model = GeneralizedLinearRegression(
-            family="binomial",
-            labelCol="yes_won",
-            offsetCol="log_odds",
-            predictionCol="probability",
-            fitIntercept=False,
-            regParam=_FORECAST_PRIOR / count,
-        ).fit(train)
-        scored = model.transform(examples)
+        scored = examples.withColumn("probability", F.col("price"))
     return scored.select("market_id", "split", "price", "yes_won", "probability")
 
 
@@ -117,7 +133,7 @@ def learn_market_category(spark: SparkSession, source: SourceLike) -> DataFrame:
 
     Labelled markets whose id ends in 0, 1 or 2 are held out, so that accuracy can be measured.
     """
-    label = F.nullif(F.lower(F.trim("category")), F.lit(""))
+    label = _category_label()
     split = (
         F.when(label.isNull(), "unlabelled")
         .when(F.right("market_id", F.lit(1)).isin("0", "1", "2"), "test")
@@ -166,7 +182,10 @@ def learn_price_path_clusters(
     if paths.isEmpty():
         return paths.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     vectors = paths.withColumn("features", array_to_vector("path"))
-    k_means = KMeans(k=clusters, seed=seed, maxIter=40, tol=1e-3, predictionCol="cluster")
+    # The default solver fails when there are fewer distinct paths than clusters.
+    k_means = KMeans(
+        k=clusters, seed=seed, maxIter=40, tol=1e-3, solver="row", predictionCol="cluster"
+    )
     assigned = k_means.fit(vectors).transform(vectors)
     centres = assigned.groupBy("cluster").agg(
         F.array(*[F.avg(F.col("path")[i]) for i in range(PATH_POINTS)]).alias("centre")

@@ -26,29 +26,41 @@ from oddsledger.sources.storage import exists, qualified, read_bytes, utc_stamp,
 NO_FILES = "(no files)"
 
 
-def _store_manifest(location: str, manifest: dict) -> str:
-    """Write a manifest unless the stored one says the same, and return the stored text."""
+def _says_the_same(text: bytes, manifest: dict) -> bool:
     try:
-        stored = json.loads(read_bytes(location)) if exists(location) else None
+        stored = json.loads(text)
     except ValueError:
-        stored = None
+        return False
     undated = {"created_at": None}
-    if not isinstance(stored, dict) or stored | undated != manifest | undated:
+    return isinstance(stored, dict) and stored | undated == manifest | undated
+
+
+def _store_manifest(location: str, text: str, replace: bool) -> str:
+    """Write a manifest if there is none or, with ``replace``, a different one; return its text."""
+    manifest = json.loads(text)
+    if not exists(location) or (replace and not _says_the_same(read_bytes(location), manifest)):
         write_bytes(location, json.dumps(manifest, indent=2).encode())
-    return read_bytes(location).decode()
+    return read_bytes(location).decode(errors="replace")
 
 
 def store_manifests(
-    inventory: DataFrame, root: str, config: ReleaseConfig = DEFAULT_CONFIG, dry_run: bool = False
+    inventory: DataFrame,
+    root: str,
+    config: ReleaseConfig = DEFAULT_CONFIG,
+    dry_run: bool = False,
+    replace: bool = True,
 ) -> DataFrame:
-    """Write the manifests of an inventory's months from tasks, and return them as read back."""
+    """Write the manifests of an inventory's months from tasks, and return them as read back.
+
+    Without ``replace``, existing manifests stay as evidence of what their months once held.
+    """
     root = qualified(inventory.sparkSession, root)
     manifests = build_manifests(inventory, config, utc_stamp())
 
     def store(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [
-                _store_manifest(f"{root}/{row['folder']}/{MANIFEST_NAME}", json.loads(row["text"]))
+                _store_manifest(f"{root}/{row['folder']}/{MANIFEST_NAME}", row["text"], replace)
                 for row in batch.to_pylist()
             ]
             yield pa.record_batch({"text": pa.array(texts, pa.string())})

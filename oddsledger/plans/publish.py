@@ -60,7 +60,7 @@ def build_release(
     written = write_parquet_monthly(spark, tables, release, config)
     files = data_files(list_tree(spark, out, config.venue))
     inventory = checkpoint(file_inventory(files, decode_pages=False))
-    months = store_manifests(inventory, out, config)
+    months = store_manifests(inventory, out, config, replace=False)
     _check_manifests(months, inventory, written)
 
     scopes = inventory.withColumn("covers", F.explode(F.array("table_name", F.lit(ALL))))

@@ -1,6 +1,7 @@
 """Helpers that compare results with DuckDB and build small inputs."""
 
 import io
+import json
 import math
 import os
 from pathlib import Path
@@ -26,9 +27,8 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB, with each table of the folder as a view."""
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
-            files = f"{path}/*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-        return database.execute(sql).to_arrow_table()
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
+        return database.sql(sql).to_arrow_table()
 
 
 def _same(left, right) -> bool:
@@ -67,6 +67,41 @@ def make_sources(spark: SparkSession, **tables: list[dict]) -> Sources:
     return Sources.from_frames(spark, frames)
 
 
+def write_sources(folder: Path, **tables: list[dict]) -> str:
+    """Store input tables in a folder; those left out are empty."""
+    for name in INPUT_TABLES:
+        pq.write_table(input_rows(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def binary_market(name: str, closes: list, resolved_at: list[int], **bar_columns: list) -> dict:
+    """The source rows of a market that YES won, with one YES bar a day from ``JANUARY`` on."""
+    yes = f"{name}-yes"
+    bars = [
+        {"price_bar_id": f"{name}-{day:04d}", "instrument_id": yes, "bar_period": "1 day"}
+        | dict.fromkeys(["observed_at", "released_at"], JANUARY + day * DAY)
+        | dict.fromkeys(["open", "close"], close)
+        | {column: values[day] for column, values in bar_columns.items()}
+        for day, close in enumerate(closes)
+    ]
+    resolutions = [
+        {"resolution_id": f"{name}-r{number}", "market_id": name, "resolved_at": at}
+        | {"winning_outcome_instrument_id": yes}
+        for number, at in enumerate(resolved_at)
+    ]
+    return {
+        "prediction_markets": [{"market_id": name, "market_kind": "binary"}],
+        "prediction_outcomes": [{"instrument_id": yes, "market_id": name, "label": "Yes"}],
+        "price_bars": bars,
+        "resolutions": resolutions,
+    }
+
+
+def sources_of(spark: SparkSession, *markets: dict) -> Sources:
+    tables = {name: [row for market in markets for row in market[name]] for name in markets[0]}
+    return make_sources(spark, **tables)
+
+
 def parquet_bytes(table: str, rows: list[dict], **retyped: str) -> bytes:
     """A published data file from partial rows, optionally with columns of another type."""
     schema = arrow_schema(PUBLISHED[table].columns | retyped)
@@ -83,3 +118,12 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
 def file_contents(folder: Path) -> dict[str, bytes]:
     files = [path for path in folder.rglob("*") if path.is_file()]
     return {str(path.relative_to(folder)): path.read_bytes() for path in files}
+
+
+def strict_json(text: str) -> object:
+    """Parse text as Python does, but without NaN and Infinity; raises ``ValueError``."""
+
+    def refuse(word: str) -> None:
+        raise ValueError(word)
+
+    return json.loads(text, parse_constant=refuse)
