@@ -5,7 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+DECIMAL_NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+
 _UNITS_IN_ONE = 1e10
 
 
@@ -16,7 +17,7 @@ def finite(value: Column) -> Column:
 
 def parse_numeric(text: Column, kind: str = "double") -> Column:
     """Text that is wholly a number of the given type, else null: ``0.5x`` is not 0.5."""
-    number = finite(F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double")))
+    number = F.when(text.rlike(rf"^\s*{DECIMAL_NUMBER}\s*\z"), finite(text.try_cast("double")))
     if kind == "double":
         return number
     return F.coalesce(text.try_cast(kind), F.when(number == F.rint(number), number.try_cast(kind)))

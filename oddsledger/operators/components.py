@@ -29,7 +29,7 @@ def lowest_reachable(node_count: int, left: np.ndarray, right: np.ndarray) -> np
     return root
 
 
-def _shortened(links: DataFrame) -> DataFrame:
+def _shortened(links: DataFrame, tasks: int) -> DataFrame:
     """Replace each bounded chunk of links by stars around the lowest nodes that it connects."""
     chunk_rows = rows_per_task(links.sparkSession)
 
@@ -42,7 +42,8 @@ def _shortened(links: DataFrame) -> DataFrame:
             leaves = np.flatnonzero(root != np.arange(len(names)))
             yield pa.record_batch([names.take(leaves), names.take(root[leaves])], chunk.schema)
 
-    return links.mapInArrow(to_stars, links.schema)
+    neighbours_together = links.repartitionByRange(tasks, "low", "high")
+    return checkpoint(neighbours_together.mapInArrow(to_stars, links.schema))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -73,9 +74,11 @@ def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     (node,), (left, right) = nodes.columns, pairs.columns
     ordered = pairs.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    links = checkpoint(_shortened(ordered.where("high <> low").hint("rebalance", "low")))
+    links = checkpoint(ordered.where("high <> low").distinct())
+    tasks = links.count() // rows_per_task(links.sparkSession) + 1
+    links = _shortened(links, tasks)
     while not _are_stars(links):
-        links = checkpoint(_shortened(_small_star(_large_star(links))))
+        links = _shortened(_small_star(_large_star(links)), tasks)
 
     centres = links.select(F.col("high").alias(node), F.col("low").alias("group_id"))
     sizes = centres.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from oddsledger.functions.dates import month_of_epoch
-from oddsledger.functions.numbers import is_probability, parse_numeric
+from oddsledger.functions.numbers import DECIMAL_NUMBER, is_probability
 from oddsledger.operators.relational import first_per_key
 from oddsledger.operators.series import over_series
 
@@ -31,26 +31,30 @@ def dedupe_trades(trades: DataFrame, scope: str = "month") -> DataFrame:
     if scope not in ("month", "global"):
         raise ValueError(f"scope must be 'month' or 'global', not {scope!r}")
     keys = [event_key(), "period"] if scope == "month" else [event_key()]
-    return first_per_key(trades, keys, [arrival_rank()])
+    # Event ids share long prefixes, which makes them slow to sort; a leading hash avoids that.
+    return first_per_key(trades, [F.xxhash64(event_key()), *keys], [arrival_rank()])
 
 
 def parse_polls(polls: DataFrame) -> DataFrame:
     """Add ``price``: the polled text as a number in [0, 1], or null if the poll is invalid."""
-    text = F.trim("last_price")
-    price = parse_numeric(text)
-    valid = ~text.rlike(r"\s") & is_probability(price)
+    text = F.col("last_price")
+    price = text.try_cast("double")
+    valid = text.rlike(rf"^ *{DECIMAL_NUMBER} *\z") & is_probability(price)
     return polls.withColumn("price", F.when(valid, F.abs(price)))
 
 
 def price_changes(polls: DataFrame) -> DataFrame:
-    """The valid polls that are their instrument's first or differ from the one before."""
+    """Of ``parse_polls``, the valid ones that are their instrument's first or change its price."""
 
     def with_previous(rows: DataFrame, series: WindowSpec) -> DataFrame:
         return rows.withColumn("previous_price", F.lag("price").over(series))
 
+    key, order = ["instrument_id"], ["polled_at", "poll_id"]
+    valid = polls.where("price IS NOT NULL").select(*key, *order, "price")
+    sizes = polls.groupBy(*key).count()
     # A poll delivered twice follows its own copy, so it is dropped as an unchanged price.
-    compared = over_series(polls, ["instrument_id"], ["polled_at", "poll_id"], with_previous, 1)
-    return compared.where(~F.col("price").eqNullSafe(F.col("previous_price")))
+    compared = over_series(valid, key, order, with_previous, before=1, sizes=sizes)
+    return compared.where("price IS DISTINCT FROM previous_price")
 
 
 def tick() -> Column:

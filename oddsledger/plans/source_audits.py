@@ -19,7 +19,7 @@ from oddsledger.operators.checks import (
     ohlc_rules,
     total,
 )
-from oddsledger.operators.relational import repeatable_sample, scan_by_keys, stack, without_parent
+from oddsledger.operators.relational import repeatable_sample, stack, without_parent
 from oddsledger.operators.secrets import SECRET_PATTERNS, secret_matches
 from oddsledger.operators.trades import arrival_rank
 from oddsledger.plans.views import candidate_rows, instruments, source_rows
@@ -95,20 +95,19 @@ def audit_duplicates(spark: SparkSession, source: SourceLike) -> DataFrame:
 def duplicate_trade_clusters(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Every trade event inserted more than once, the copy to keep, and whether all copies agree."""
     trades = as_sources(spark, source)["trades"].dropna(subset="external_trade_id")
-    # Few events repeat, so the wide rows are shuffled only after a pass over the ids alone.
-    repeated = trades.groupBy("external_trade_id").count().where(F.col("count") > 1)
     content = F.struct("instrument_id", "observed_at", "price", "size")
+    months = F.collect_set(month_of_epoch(F.col("observed_at")))
     return (
-        scan_by_keys(trades, repeated, "external_trade_id")
-        .groupBy("external_trade_id")
+        trades.groupBy("external_trade_id")
         .agg(
             F.count("*").alias("copies"),
-            F.count_distinct(month_of_epoch(F.col("observed_at"))).alias("months"),
+            F.size(months).cast("bigint").alias("months"),
             F.min(arrival_rank())["trade_id"].alias("kept_trade_id"),
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
             (F.min(content) == F.max(content)).alias("identical"),
         )
+        .where("copies > 1")
     )
 
 
@@ -118,14 +117,11 @@ def revised_bars(spark: SparkSession, source: SourceLike) -> DataFrame:
     A backtest that sees only the last version trades on prices that nobody had at the time.
     Versions are ordered by release, with those that lack a release time last.
     """
-    key = ["instrument_id", "observed_at"]
     candles = source_rows(as_sources(spark, source), "candles_1d")
-    repeated = candles.groupBy(*key).count().where(F.col("count") > 1)
     version = F.struct(F.col("released_at").isNull(), "released_at", "price_bar_id", "close")
     content = F.struct(*PRICE_COLUMNS, "volume")
     return (
-        candles.join(repeated, key, "left_semi")
-        .groupBy(*key)
+        candles.groupBy("instrument_id", "observed_at")
         .agg(
             F.count("*").alias("versions"),
             F.min("released_at").alias("first_released_at"),
@@ -134,6 +130,7 @@ def revised_bars(spark: SparkSession, source: SourceLike) -> DataFrame:
             F.max(version)["close"].alias("last_close"),
             (F.min(content) != F.max(content)).alias("revised"),
         )
+        .where("versions > 1")
     )
 
 

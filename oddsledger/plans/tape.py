@@ -45,8 +45,7 @@ def marks_from_polls(
     polls = parse_polls(as_sources(spark, source)["price_polls"])
     invalid = polls.where(F.col("price").isNull()).drop("price")
     invalid.write.parquet(invalid_out or scratch_folder(spark, "invalid-polls"))
-    valid = polls.dropna(subset="price").select("poll_id", "instrument_id", "polled_at", "price")
-    return price_changes(valid).select(
+    return price_changes(polls).select(
         "poll_id",
         "instrument_id",
         F.unix_seconds("polled_at").alias("observed_at"),

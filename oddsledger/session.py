@@ -16,7 +16,14 @@ from oddsledger.schemas import Columns, arrow_schema, columns_of
 ROWS_PER_TASK_SETTING = "spark.oddsledger.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 
-_SKEWED_JOIN_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_JOIN_SETTINGS = {
+    # Split a hot key even if the next step groups by it, as most analyses of bars do.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Where a lookup is measured to fit in each task, hash it instead of sorting the facts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 _shared_folder_lock = threading.Lock()
 
 
@@ -31,14 +38,11 @@ def get_spark(master: str | None = None, settings: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Have Spark split a hot join key among tasks, unless the session says otherwise.
-
-    By default Spark leaves the key in one task whenever the next step groups by it too, as most
-    analyses of an instrument's bars do.
-    """
-    if spark.conf.get(_SKEWED_JOIN_SETTING, None) is None:
-        spark.conf.set(_SKEWED_JOIN_SETTING, "true")
+def tune_joins(spark: SparkSession) -> None:
+    """Prepare a session for joins with a hot key. Settings that it already has are kept."""
+    for setting, value in _JOIN_SETTINGS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
 
 
 def rows_per_task(spark: SparkSession) -> int:

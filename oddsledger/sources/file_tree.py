@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from oddsledger.functions.batches import Batches, each_row, in_chunks
 from oddsledger.functions.numbers import finite
 from oddsledger.schemas import ARROW_TYPES, PUBLISHED, arrow_schema, choose_tables, columns_of, ddl
-from oddsledger.session import small_table, split_skewed_joins
+from oddsledger.session import small_table, tune_joins
 from oddsledger.sources.monthly import check_period
 from oddsledger.sources.storage import (
     file_names,
@@ -77,7 +77,7 @@ def list_tree(
 
 def as_tree(spark: SparkSession, tree: TreeLike, packed_name: str) -> DataFrame:
     """A tree as given, or the one packed into the table ``packed_name`` of a folder."""
-    split_skewed_joins(spark)
+    tune_joins(spark)
     if isinstance(tree, DataFrame):
         return tree
     reader = spark.read.schema("path string, content binary")

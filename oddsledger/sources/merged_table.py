@@ -84,12 +84,14 @@ class MergedTable:
         are read to find the winners, so a replay writes nothing. ``complete`` adds the columns
         that the batch lacks, to the winners alone.
         """
-        keys = ["_key", "period"] if per_month else ["_key"]
-        best = first_per_key(batch.withColumn("_key", key), keys, [rank])
+        # The hash comes first because it sorts faster than text with a common prefix.
+        keyed = {"_hash": F.xxhash64(key), "_key": key}
+        keys = [*keyed, "period"] if per_month else [*keyed]
+        best = first_per_key(batch.withColumns(keyed), keys, [rank])
         if not self.files():
             self._commit(complete(best), [])
             return
-        stored = self._scan(self._files_within_reach(batch, keys)).withColumn("_key", key)
+        stored = self._scan(self._files_within_reach(batch, keys)).withColumns(keyed)
         rivals = stored.select(*keys, "_file", rank.alias("_stored_rank"))
         wins = F.col("_file").isNull() | (rank < F.col("_stored_rank"))
         with cached(best.join(rivals, keys, "left").where(wins).drop("_stored_rank")) as winners:
@@ -97,7 +99,7 @@ class MergedTable:
                 return
             touched = [file for file in outcomes if file is not None]
             beaten = winners.where("_file IS NOT NULL").select(*keys)
-            kept = self._scan(touched).withColumn("_key", key).join(beaten, keys, "left_anti")
+            kept = self._scan(touched).withColumns(keyed).join(beaten, keys, "left_anti")
             added = complete(winners).selectExpr(*self.columns)
             self._commit(added.union(kept.selectExpr(*self.columns)), touched)
 

@@ -45,9 +45,9 @@ def check_period(period: str | None) -> None:
 
 
 def with_month_folders(df: DataFrame) -> DataFrame:
-    """Replace ``period`` by the two partition columns."""
+    """Add the two partition columns that stand for ``period``."""
     year, month = F.substring_index("period", "-", 1), F.substring_index("period", "-", -1)
-    return df.withColumns({"year": year, "month": month}).drop("period")
+    return df.withColumns({"year": year, "month": month})
 
 
 def period_of_folders() -> Column:
@@ -64,7 +64,9 @@ def period_of_file() -> Column:
 def order_for_publish(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Group rows by month and sort each file. A large month is shared among many tasks."""
     by_month = with_month_folders(df).hint("rebalance", "year", "month")
-    return by_month.sortWithinPartitions("year", "month", *map(F.asc_nulls_last, order))
+    ordered = by_month.sortWithinPartitions("year", "month", *map(F.asc_nulls_last, order))
+    # Projecting last also lets Spark add constants, such as the licence, after the shuffle.
+    return ordered.drop("period")
 
 
 class MonthlyTable:

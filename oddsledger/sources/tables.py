@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from oddsledger.operators.relational import scan_by_keys
 from oddsledger.schemas import INPUT_TABLES, Columns, ddl
-from oddsledger.session import empty_table, split_skewed_joins
+from oddsledger.session import empty_table, tune_joins
 from oddsledger.sources import storage
 from oddsledger.sources.release import source_table_of
 
@@ -45,7 +45,7 @@ class Sources:
     """The source tables by name, for example ``sources["trades"]``, always as declared."""
 
     def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]):
-        split_skewed_joins(spark)
+        tune_joins(spark)
         self.spark = spark
         self._load = load
         self._tables: dict[str, DataFrame] = {}

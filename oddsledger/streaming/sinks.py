@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from oddsledger.schemas import Columns, ddl
-from oddsledger.session import empty_table, split_skewed_joins
+from oddsledger.session import empty_table, tune_joins
 from oddsledger.sources import storage
 from oddsledger.sources.monthly import MAX_ROWS_PER_FILE
 
@@ -32,7 +32,7 @@ class StreamJob:
         output_mode: str = "append",
     ) -> StreamingQuery:
         """Run a batch ``every`` interval, such as "1 minute", or else drain the input and stop."""
-        split_skewed_joins(self.spark)
+        tune_joins(self.spark)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             stream.writeStream.foreachBatch(apply_batch)
