@@ -14,6 +14,7 @@ from oddsledger.schemas import PUBLISHED
 from oddsledger.session import get_spark
 from oddsledger.sources.file_tree import list_tree
 from oddsledger.sources.tables import Sources
+from oddsledger.streaming.launch import STREAMS, launch
 
 EXIT_ISSUES_FOUND = 3
 
@@ -88,6 +89,14 @@ def _sql(spark: SparkSession, options: Options) -> DataFrame:
     return spark.sql(options.query)
 
 
+def _stream(spark: SparkSession, options: Options) -> DataFrame:
+    """Run a streaming job until its input is drained, or for good with --every."""
+    catalog = _sources(spark, options.catalog) if options.catalog else None
+    job, query = launch(spark, options.job, options.inbox, options.state, catalog, options.every)
+    query.awaitTermination()
+    return job.read()
+
+
 def _parameter(text: str) -> tuple[str, object]:
     """``name=value``, where a value that is not JSON is taken as text."""
     name, value = text.split("=", 1)
@@ -105,6 +114,11 @@ _ARGUMENTS = {
     "release": {"help": "the folder of one venue's release"},
     "name": {"choices": list(REPORTS), "metavar": "name", "help": "one of: %(choices)s"},
     "query": {"help": "the SQL text"},
+    "job": {"choices": list(STREAMS), "metavar": "job", "help": "one of: %(choices)s"},
+    "inbox": {"help": "the folder in which Parquet files land, in one folder per source table"},
+    "state": {"help": "the folder of the job's tables and checkpoint"},
+    "--catalog": {"metavar": "SOURCE", "help": "the source of markets, outcomes and identifiers"},
+    "--every": {"metavar": "INTERVAL", "help": "the time between batches, such as '1 minute'"},
     "--table": {"choices": list(PUBLISHED), "help": "only this table"},
     "--month": {"metavar": "YYYY-MM", "help": "only this month"},
     "--resume": {"action": "store_true", "help": "skip the months that are complete"},
@@ -128,6 +142,7 @@ _COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "publish": (_publish, ["source", "root", "--cutoff", "--venue", "--attribution"]),
     "audit": (_audit, ["root", "--attribution"]),
     "report": (_report, ["name", "source", "--set"]),
+    "stream": (_stream, ["job", "inbox", "state", "--catalog", "--every"]),
     "sql": (_sql, ["release", "query"]),
 }
 

@@ -69,17 +69,21 @@ def reporting_leaks(table: str) -> Iterator[None]:
         raise CredentialLeak(f"{table} was not written: {_LEAK_MESSAGE}") from None
 
 
+def holds_any(columns: Sequence[str], patterns: Sequence[str] = SECRET_PATTERNS) -> Column:
+    """Whether one of a row's text columns contains one of the patterns."""
+    all_text = F.concat_ws("\x00", *columns)
+    return any_of(all_text.contains(pattern) for pattern in patterns)
+
+
 def secret_matches(df: DataFrame, patterns: Sequence[str] = SECRET_PATTERNS) -> DataFrame:
     """Rows matching each pattern in each text column, counted in one pass. No text is returned."""
-    counts = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(pattern).alias("pattern"),
-            F.count_if(F.col(name).contains(pattern)).alias("matching_rows"),
-        )
-        for name, kind in df.dtypes
-        if kind == "string"
-        for pattern in patterns
-    ]
-    per_pattern = df.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
-    return per_pattern.where(F.col("matching_rows") > 0)
+    texts = [name for name, kind in df.dtypes if kind == "string"]
+    # Matches are rare, so only the rows that have one are taken apart.
+    return (
+        df.where(holds_any(texts, patterns))
+        .unpivot([], texts, "column_name", "text")
+        .withColumn("pattern", F.explode(F.lit(list(patterns))))
+        .where("contains(text, pattern)")
+        .groupBy("column_name", "pattern")
+        .agg(F.count("*").alias("matching_rows"))
+    )

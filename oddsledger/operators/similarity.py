@@ -26,6 +26,7 @@ HISTORY_TILE_ROWS = 256
 MISS_PROBABILITY = 0.005
 
 _HYPERPLANE_SEED = 7
+_MOST_BITS = 32
 # Slack for binary arithmetic, so that a correlation exactly on the threshold counts.
 _NOISE = 1e-12
 _PAIRING = ["low_tile", "high_tile"]
@@ -80,8 +81,10 @@ def _shape_matrix(shapes: pa.ListArray) -> np.ndarray:
     return matrix
 
 
-def _in_tiles(members: DataFrame, sizes: DataFrame, keys: list[str], tile_rows: int) -> DataFrame:
-    """Deal each group's instruments into tiles and copy them to every pairing of their tile.
+def _in_tiles(
+    members: DataFrame, by: str, sizes: DataFrame, keys: list[str], tile_rows: int
+) -> DataFrame:
+    """Deal each group into tiles ``by`` a column, and copy members to every pairing of their tile.
 
     ``sizes`` has the ``count`` of each group. One that fits a tile is not copied, and one with a
     single member has nothing to compare.
@@ -89,7 +92,7 @@ def _in_tiles(members: DataFrame, sizes: DataFrame, keys: list[str], tile_rows:
     tile_count = F.ceil(F.col("count") / tile_rows)
     return (
         members.join(sizes.where("count > 1"), keys)
-        .withColumn("tile", F.pmod(F.xxhash64("instrument_id"), tile_count))
+        .withColumn("tile", F.pmod(F.xxhash64(by), tile_count))
         .withColumn("other", F.explode(F.sequence(F.lit(0), tile_count - 1)))
         .selectExpr("*", "least(tile, other) AS low_tile", "greatest(tile, other) AS high_tile")
         .drop("count", "other")
@@ -163,7 +166,8 @@ def correlations_within(
         .agg(series.alias("series"))
         .where(F.size("series") >= min_days)
     )
-    tiles = _in_tiles(groups, groups.groupBy("group").count(), ["group"], tile_rows)
+    sizes = groups.groupBy("group").count()
+    tiles = _in_tiles(groups, "instrument_id", sizes, ["group"], tile_rows)
 
     def correlate(pairing: pa.Table) -> pa.Table:
         return _correlate_pairing(pairing, min_days)
@@ -177,29 +181,35 @@ def correlations_within(
     return once.agg(F.max("correlation").alias("correlation"))
 
 
-def _band_layout(largest_month: int, threshold: float) -> tuple[int, int]:
-    """Bands, and bits per band, that keep chance collisions near one per series and band."""
-    bits = min(max(largest_month.bit_length() + 3, 8), 30)
-    collision = (1 - math.acos(threshold) / math.pi) ** bits
-    return math.ceil(-math.log(MISS_PROBABILITY) / collision), bits
-
+def _hash_buckets(
+    shapes: DataFrame, kept: list[str], bits: int, threshold: float, miss_probability: float
+) -> DataFrame:
+    """The ``kept`` columns of each shape, once per band of ``bits`` random hyperplanes.
 
-def _hash_buckets(shapes: DataFrame, threshold: float) -> DataFrame:
-    """One row per shape and band, whose ``bucket`` says on which side of each plane it lies."""
-    largest_month = shapes.groupBy("period").count().agg(F.max("count")).first()[0] or 1
-    bands, bits = _band_layout(largest_month, threshold)
+    ``bucket`` says on which side of each plane the shape, or its mirror image, lies (Charikar,
+    2002). There are enough bands for a pair on the threshold to meet but for ``miss_probability``.
+    """
+    collision = (1 - math.acos(threshold) / math.pi) ** bits
+    bands = math.ceil(-math.log(miss_probability) / collision)
     planes = np.random.default_rng(_HYPERPLANE_SEED).standard_normal((bands, LONGEST_MONTH, bits))
 
     def hash_into_buckets(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix, owners = _shape_matrix(batch["shape"]), batch.drop_columns("shape")
+            matrix, owners = _shape_matrix(batch["shape"]), batch.select(kept)
             for band, normals in enumerate(planes):
-                sides = (matrix @ normals > 0) @ (1 << np.arange(bits))
-                yield owners.append_column("bucket", pa.array(sides + (band << bits)))
+                sides = matrix @ normals > 0
+                bucket = (sides != sides[:, :1]) @ (1 << np.arange(bits)) + (band << bits)
+                yield owners.append_column("bucket", pa.array(bucket))
+
+    kinds = dict(shapes.dtypes)
+    columns = {name: kinds[name] for name in kept} | {"bucket": "bigint"}
+    return shapes.mapInArrow(hash_into_buckets, ddl(columns))
 
-    return shapes.mapInArrow(
-        hash_into_buckets, "instrument_id string, market_id string, period string, bucket bigint"
-    )
+
+def _bits_to_separate(shapes: DataFrame, keys: list[str], bucket_rows: float) -> int:
+    """The hyperplanes that cut the largest group into buckets of about ``bucket_rows``."""
+    largest = shapes.groupBy(*keys).count().agg(F.max("count")).first()[0] or 1
+    return min(int(largest / bucket_rows).bit_length() + 1, _MOST_BITS)
 
 
 def _colliding_pairs(buckets: DataFrame, tile_rows: int) -> DataFrame:
@@ -212,7 +222,8 @@ def _colliding_pairs(buckets: DataFrame, tile_rows: int) -> DataFrame:
         .groupBy("period", "count", "members")
         .agg(F.min("bucket").alias("bucket"))
     )
-    tiled = spread(_in_tiles(buckets, sizes.drop("members"), keys, tile_rows), *keys, *_PAIRING)
+    tiles = _in_tiles(buckets, "instrument_id", sizes.drop("members"), keys, tile_rows)
+    tiled = spread(tiles, *keys, *_PAIRING)
     member = F.struct("tile", "instrument_id", "market_id")
     side_a, side_b = (tiled.select(*keys, *_PAIRING, member.alias(side)) for side in "ab")
     return (
@@ -229,11 +240,14 @@ def hashed_correlated_pairs(
 ) -> DataFrame:
     """Pairs of one month's shapes that correlate at ``threshold`` or more, by random hyperplanes.
 
-    Only shapes that fall on the same side of all planes of some band are compared (Charikar,
-    2002). Each candidate is then checked exactly, so no pair is false and very few are missed.
+    Only shapes that share a bucket are compared, and buckets are so many that few meet by chance.
+    Each candidate is then checked exactly, so no pair is false and very few are missed.
     """
     shapes = checkpoint(shapes)
-    pairs = _colliding_pairs(_hash_buckets(shapes, threshold), tile_rows)
+    bits = _bits_to_separate(shapes, ["period"], bucket_rows=1 / 4)
+    owners = ["instrument_id", "market_id", "period"]
+    buckets = _hash_buckets(shapes, owners, bits, threshold, MISS_PROBABILITY)
+    pairs = _colliding_pairs(buckets, tile_rows)
     for side in "ab":
         instrument, shape = f"instrument_{side}", f"shape_{side}"
         named = shapes.select("period", "instrument_id", "shape").toDF("period", instrument, shape)
@@ -244,12 +258,18 @@ def hashed_correlated_pairs(
 
 
 def correlation_links(
-    shapes: DataFrame, keys: list[str], threshold: float, tile_rows: int = MONTH_TILE_ROWS
+    shapes: DataFrame,
+    keys: list[str],
+    threshold: float,
+    miss_probability: float = 0.0,
+    tile_rows: int = MONTH_TILE_ROWS,
 ) -> DataFrame:
     """Links that connect exactly the markets whose shapes correlate, up or down, within ``keys``.
 
-    Each pairing of tiles is one matrix product. It returns a spanning forest of what it found and
-    not the pairs, so the output stays small even if a whole group moves as one.
+    Equal shapes are linked directly and searched once. Each pairing of tiles is one matrix product
+    and returns a spanning forest of what it found, not the pairs. The arithmetic still grows with
+    the square of a group; beyond some 300,000 series in one, it pays to accept a tiny
+    ``miss_probability`` per link, so that only series in the same hash bucket are compared.
     """
 
     def link_pairing(pairing: pa.Table) -> pa.Table:
@@ -262,6 +282,17 @@ def correlation_links(
         ends = {"market_a": markets[root[linked]], "market_b": markets[linked]}
         return pa.table({name: pa.array(values, pa.string()) for name, values in ends.items()})
 
-    tiled = _in_tiles(shapes, shapes.groupBy(*keys).count(), keys, tile_rows)
+    distinct = shapes.groupBy(*keys, "shape").agg(F.min("market_id").alias("market_id"))
+    copies = (
+        distinct.withColumnRenamed("market_id", "market_a")
+        .join(shapes.withColumnRenamed("market_id", "market_b"), [*keys, "shape"])
+        .where("market_a <> market_b")
+        .select("market_a", "market_b")
+    )
+    if miss_probability > 0:
+        bits = _bits_to_separate(distinct, keys, bucket_rows=tile_rows / 2)
+        distinct = _hash_buckets(distinct, distinct.columns, bits, threshold, miss_probability)
+        keys = [*keys, "bucket"]
+    tiled = _in_tiles(distinct, "shape", distinct.groupBy(*keys).count(), keys, tile_rows)
     pairings = spread(tiled, *keys, *_PAIRING).groupBy(*keys, *_PAIRING)
-    return pairings.applyInArrow(link_pairing, "market_a string, market_b string")
+    return pairings.applyInArrow(link_pairing, "market_a string, market_b string").union(copies)

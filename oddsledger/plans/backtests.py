@@ -204,7 +204,7 @@ def backtest_to_resolution(
     """The strategy with a real exit: at the close of the last bar before the first resolution."""
     sources = as_sources(spark, source)
     settled = views.settlement_times(sources)
-    candles = views.candles(sources, views.yes_instruments(sources).join(settled, "market_id"))
+    candles = views.yes_candles(sources, settled)
     held = _positions(sources, candles.where("observed_at <= resolved_at"), sma_window)
     exit_move = clipped_move(F.col("open"), F.col("close"), MAX_BAR_MOVE)
     move = F.when(F.col("is_last"), exit_move).otherwise(F.col("bar_return"))

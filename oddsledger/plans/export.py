@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from oddsledger.config import DEFAULT_CONFIG, EXAMPLE_CREDENTIAL, ReleaseConfig
+from oddsledger.operators.normalize import license_block
 from oddsledger.operators.secrets import (
     CredentialLeak,
     guard_secrets,
@@ -41,8 +42,9 @@ def write_jsonl_monthly(
 ) -> list[MonthStatus]:
     """Write one table's records under ``out``, or raise ``CredentialLeak`` and write none."""
     target = MonthlyTable.json_lines(records.sparkSession, out, table)
+    guarded = guard_secrets(records, config.credential_fragment)
     with reporting_leaks(table):
-        return target.write(guard_secrets(records, config.credential_fragment), resume)
+        return target.write(guarded, resume, constants={"license": license_block(config)})
 
 
 def export_tables(

@@ -23,7 +23,12 @@ from oddsledger.sources.file_tree import (
 )
 from oddsledger.sources.storage import exists, qualified, read_bytes, utc_stamp, write_bytes
 
-NO_FILES = "(no files)"
+EMPTY_RELEASE = {
+    "snapshot_id": "(no files)",
+    "partition_count": 0,
+    "file_count": 0,
+    "total_rows": 0,
+}
 
 
 def _says_the_same(text: bytes, manifest: dict) -> bool:
@@ -107,6 +112,6 @@ def release_snapshot(spark: SparkSession, tree: TreeLike) -> DataFrame:
         releases_in(files)
         .toDF("scope")
         .join(snapshots, "scope", "left")
-        .fillna({"snapshot_id": NO_FILES, "partition_count": 0, "file_count": 0, "total_rows": 0})
+        .fillna(EMPTY_RELEASE)
         .withColumnRenamed("scope", "venue")
     )

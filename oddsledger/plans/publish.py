@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsledger.config import DEFAULT_CONFIG, DEFAULT_CUTOFF, ReleaseConfig
+from oddsledger.functions.json_text import encode_json
 from oddsledger.operators.manifests import release_snapshots
+from oddsledger.operators.normalize import license_block
 from oddsledger.operators.secrets import guard_secrets, reporting_leaks
 from oddsledger.operators.trades import arrival_rank, event_key, with_period
 from oddsledger.plans.export import without_license
-from oddsledger.plans.manifests import NO_FILES, store_manifests
+from oddsledger.plans.manifests import EMPTY_RELEASE, store_manifests
 from oddsledger.plans.records import release_records
 from oddsledger.schemas import FACT_TABLES, PUBLISHED, SOURCE_TABLES
 from oddsledger.session import checkpoint, in_parallel, scratch_folder, small_table
@@ -24,6 +26,9 @@ from oddsledger.sources.tables import SourceLike, as_sources
 RELEASE_FILE = "_release.json"
 ALL = "all"
 
+_RELEASE_REPORT = """table_name string, period string, row_count bigint, partition_count bigint,
+    snapshot_id string"""
+
 
 def write_parquet_monthly(
     spark: SparkSession,
@@ -35,11 +40,12 @@ def write_parquet_monthly(
 
     A leaked credential stops its table. Months that an earlier run completed are left as they are.
     """
+    constants = {"license": encode_json(license_block(config))}
 
     def write(table: str) -> list[tuple]:
         records = guard_secrets(tables[table], config.credential_fragment)
         with reporting_leaks(table):
-            months = MonthlyTable.parquet(spark, release, table).write(records)
+            months = MonthlyTable.parquet(spark, release, table).write(records, constants=constants)
         return [(table, month.period, month.rows) for month in months]
 
     counts = [row for rows in in_parallel(spark, write, tables) for row in rows]
@@ -63,17 +69,22 @@ def build_release(
     months = store_manifests(inventory, out, config, replace=False)
     _check_manifests(months, inventory, written)
 
-    scopes = inventory.withColumn("covers", F.explode(F.array("table_name", F.lit(ALL))))
-    totals = checkpoint(release_snapshots(scopes, F.col("covers")))
-    whole = totals.where(F.col("scope") == ALL).drop("scope").first()
-    summary = whole.asDict() if whole else {"snapshot_id": NO_FILES}
-    storage.write_bytes(f"{release}/{RELEASE_FILE}", json.dumps(summary, indent=2).encode())
+    totals = _totals(inventory)
+    storage.write_bytes(f"{release}/{RELEASE_FILE}", json.dumps(totals[ALL], indent=2).encode())
 
+    overall = [
+        (scope, ALL, own["total_rows"], own["partition_count"], own["snapshot_id"])
+        for scope, own in totals.items()
+    ]
     per_month = months.select("table_name", "period", "total_row_count", F.lit(1), "snapshot_id")
-    overall = totals.select("scope", F.lit(ALL), "total_rows", "partition_count", "snapshot_id")
-    return per_month.union(overall).toDF(
-        "table_name", "period", "row_count", "partition_count", "snapshot_id"
-    )
+    return small_table(spark, overall, _RELEASE_REPORT).union(per_month)
+
+
+def _totals(inventory: DataFrame) -> dict[str, dict]:
+    """The content hash and the sizes of each table of one release, and of all of it."""
+    scopes = inventory.withColumn("covers", F.explode(F.array("table_name", F.lit(ALL))))
+    found = [row.asDict() for row in release_snapshots(scopes, F.col("covers")).collect()]
+    return {ALL: EMPTY_RELEASE} | {figures.pop("scope"): figures for figures in found}
 
 
 def _check_manifests(months: DataFrame, inventory: DataFrame, written: DataFrame) -> None:

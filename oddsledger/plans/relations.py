@@ -62,13 +62,20 @@ def approx_correlated_markets(
 
 
 def correlated_market_clusters(
-    spark: SparkSession, source: SourceLike, threshold: float = 0.9, min_moves: int = 15
+    spark: SparkSession,
+    source: SourceLike,
+    threshold: float = 0.9,
+    min_moves: int = 15,
+    miss_probability: float = 0.0,
 ) -> DataFrame:
-    """Cluster a category's markets that are really one bet, by chains of strong correlation."""
+    """Cluster a category's markets that are really one bet, by chains of strong correlation.
+
+    The result is exact unless a ``miss_probability`` is accepted; see ``correlation_links``.
+    """
     sources = as_sources(spark, source)
     categories = sources["prediction_markets"].select("market_id", "category")
     changes = daily_changes(views.yes_candles(sources))
     shapes = checkpoint(monthly_shapes(changes, min_moves).join(categories, "market_id"))
-    links = correlation_links(shapes, ["category", "period"], threshold)
+    links = correlation_links(shapes, ["category", "period"], threshold, miss_probability)
     clusters = connected_components(shapes.select("market_id").distinct(), links)
     return clusters.toDF("market_id", "cluster_id", "cluster_size")

@@ -34,13 +34,11 @@ def instruments(sources: Sources) -> DataFrame:
     return sources["prediction_outcomes"].select("instrument_id", "market_id")
 
 
-def yes_instruments(sources: Sources, per_market: DataFrame | None = None) -> DataFrame:
-    """The YES instruments of binary markets, or of ``per_market``'s, with that table's columns."""
+def yes_instruments(sources: Sources) -> DataFrame:
+    """The YES instruments of binary markets."""
     sides = side_filter(sources["prediction_outcomes"], "label")
-    chosen = sides.select("instrument_id", "market_id")
-    if per_market is not None:
-        return chosen.join(per_market, "market_id")
-    return scan_by_keys(chosen, binary_markets(sources["prediction_markets"]), "market_id")
+    chosen = scan_by_keys(sides, binary_markets(sources["prediction_markets"]), "market_id")
+    return chosen.select("instrument_id", "market_id")
 
 
 def candles(sources: Sources, of: DataFrame | None = None) -> DataFrame:
@@ -50,8 +48,9 @@ def candles(sources: Sources, of: DataFrame | None = None) -> DataFrame:
 
 
 def yes_candles(sources: Sources, per_market: DataFrame | None = None) -> DataFrame:
-    """The daily bars of ``yes_instruments``."""
-    return candles(sources, yes_instruments(sources, per_market))
+    """The daily bars of ``yes_instruments``, joined by market to ``per_market`` if it is given."""
+    chosen = yes_instruments(sources)
+    return candles(sources, chosen if per_market is None else chosen.join(per_market, "market_id"))
 
 
 def categories(sources: Sources) -> DataFrame:

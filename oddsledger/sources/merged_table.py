@@ -65,7 +65,8 @@ class MergedTable:
             return
         with cached(partial):
             stored = self._scan(self._files_within_reach(partial, keys))
-            touched = _distinct(stored.join(partial, keys, "left_semi"), "_file")
+            changing = stored.join(partial.select(*keys).distinct(), keys, "left_semi")
+            touched = _distinct(changing, "_file")
             earlier = self._scan(touched).drop("_file")
             both = earlier.unionByName(partial, allowMissingColumns=True)
             self._commit(merge(both), touched, batch_id)

@@ -30,6 +30,8 @@ _WRITE_OPTIONS = {
     "text": {},
 }
 
+Constants = dict[str, Column]
+
 
 class MonthStatus(NamedTuple):
     """What a write did with one month; ``written`` is false if it was complete already."""
@@ -45,9 +47,9 @@ def check_period(period: str | None) -> None:
 
 
 def with_month_folders(df: DataFrame) -> DataFrame:
-    """Add the two partition columns that stand for ``period``."""
+    """Replace ``period`` by the two partition columns."""
     year, month = F.substring_index("period", "-", 1), F.substring_index("period", "-", -1)
-    return df.withColumns({"year": year, "month": month})
+    return df.withColumns({"year": year, "month": month}).drop("period")
 
 
 def period_of_folders() -> Column:
@@ -61,12 +63,16 @@ def period_of_file() -> Column:
     return F.concat_ws("-", year, month).alias("period")
 
 
-def order_for_publish(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Group rows by month and sort each file. A large month is shared among many tasks."""
+def order_for_publish(
+    df: DataFrame, order: Sequence[str], constants: Constants | None = None
+) -> DataFrame:
+    """Group rows by month and sort each file. A large month is shared among many tasks.
+
+    The columns named in ``constants`` are set afterwards, which keeps them out of the shuffle.
+    """
     by_month = with_month_folders(df).hint("rebalance", "year", "month")
     ordered = by_month.sortWithinPartitions("year", "month", *map(F.asc_nulls_last, order))
-    # Projecting last also lets Spark add constants, such as the licence, after the shuffle.
-    return ordered.drop("period")
+    return ordered.withColumns(constants or {})
 
 
 class MonthlyTable:
@@ -137,7 +143,11 @@ class MonthlyTable:
         return dict(rows.groupBy("period").count().collect())
 
     def write(
-        self, rows: DataFrame, resume: bool = True, periods: Collection[str] | None = None
+        self,
+        rows: DataFrame,
+        resume: bool = True,
+        periods: Collection[str] | None = None,
+        constants: Constants | None = None,
     ) -> list[MonthStatus]:
         """Write rows into the months named by their ``period``, check them and mark them.
 
@@ -154,7 +164,7 @@ class MonthlyTable:
         if finished:
             pending = pending.where(~F.col("period").isin(list(finished)))
         earlier_files = self._files_by_month()
-        sent = self.replace_months(pending)
+        sent = self.replace_months(pending, constants)
 
         replaced = {
             period
@@ -170,13 +180,13 @@ class MonthlyTable:
         months = finished | counts
         return [MonthStatus(period, months[period], period in counts) for period in sorted(months)]
 
-    def replace_months(self, rows: DataFrame) -> int:
+    def replace_months(self, rows: DataFrame, constants: Constants | None = None) -> int:
         """Write the rows over their own months, unmarked, and return how many there were."""
         if any(name.isdigit() for name in storage.folder_names(self.folder)):
             raise ValueError(f"{self.folder} holds plain YYYY/MM folders; write to a new folder")
         sent = Observation()
         (
-            order_for_publish(rows, self.order)
+            order_for_publish(rows, self.order, constants)
             .observe(sent, F.count("*").alias("rows"))
             .write.format(self.file_format)
             .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)

@@ -132,10 +132,8 @@ def as_sources(spark: SparkSession, source: SourceLike) -> Sources:
 
 
 def read_source_stream(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The rows of a source table as its Parquet files land in a folder."""
     reader = spark.readStream.schema(ddl(declared_columns(table)))
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return as_declared(reader.parquet(folder), table)
+    return as_declared(reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder), table)

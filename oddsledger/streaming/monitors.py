@@ -11,7 +11,7 @@ from oddsledger.operators.backtest import DEFAULT_SMA_WINDOW, momentum_signal, m
 from oddsledger.operators.checks import counts_of, has_null_time, is_bad_bar, is_released_early
 from oddsledger.operators.markets import BAR_ORDER
 from oddsledger.operators.normalize import attach_winner_label, daily_bars
-from oddsledger.operators.relational import scan_by_keys
+from oddsledger.operators.relational import salted_lookup, scan_by_keys
 from oddsledger.operators.temporal import drop_late
 from oddsledger.plans import views
 from oddsledger.schemas import columns_of, ddl
@@ -137,11 +137,13 @@ class QualityMonitor(StreamJob):
     """Runs the bar audits continuously, and keeps the defect counts per day of arrival.
 
     The counts are a streaming aggregate in Spark's state store. With one row per calendar day the
-    state needs no watermark, so no bar is too late, and each batch stores the whole result.
+    state needs no watermark, so no bar is too late, and each batch stores the whole result. A busy
+    instrument's bars are shared among ``salts`` tasks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, salts: int = 8):
         super().__init__(spark, folder)
+        self.salts = salts
         self.counts = MergedTable(spark, f"{folder}/counts", _DEFECT_COUNTS)
 
     def start(self, bars: DataFrame, catalog: Sources, every: str | None = None) -> StreamingQuery:
@@ -152,9 +154,9 @@ class QualityMonitor(StreamJob):
             "early_bars": is_released_early("candles_1d"),
             "late_bars": F.col("released_at") > F.col("observed_at") + DAY,
         }
+        known = views.instruments(catalog)
         counts = (
-            daily_bars(bars)
-            .join(views.instruments(catalog), "instrument_id", "left")
+            salted_lookup(daily_bars(bars), known, "instrument_id", "price_bar_id", self.salts)
             .groupBy(day_of_epoch(F.coalesce("received_at", F.lit(0))).alias("arrival_day"))
             .agg(F.count("*").alias("bar_count"), *counts_of(defects))
         )

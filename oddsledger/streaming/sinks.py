@@ -5,6 +5,7 @@ must take in a row however late it is, which a watermark forbids, and a table ca
 aggregated with the usual defences against a hot key.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,17 @@ from oddsledger.sources import storage
 from oddsledger.sources.monthly import MAX_ROWS_PER_FILE
 
 
-class StreamJob:
+class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in one folder, and resumes from there."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The job's result, as of its last batch."""
+
     def _start(
         self,
         stream: DataFrame,

@@ -53,7 +53,8 @@ class MarkDetector(StreamJob):
         }
         valid = parse_polls(polls).dropna(subset=["price", "received_at"]).drop("last_price")
         with cached(valid):
-            remembered = scan_by_keys(self.last_polls.read(), valid, "instrument_id")
+            polled = valid.select("instrument_id").distinct()
+            remembered = scan_by_keys(self.last_polls.read(), polled, "instrument_id")
             with cached(_accepted(valid, remembered)) as accepted:
                 changes = accepted.where("price IS DISTINCT FROM previous_price")
                 # Marks go first: if the job stops here, the replay writes the same marks again.

@@ -12,6 +12,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # On small tables, quick compilation matters more than fast code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any result which depends on the zone goes wrong.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
@@ -57,6 +59,6 @@ def empty_folder(tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["typical_folder", "odd_folder", "empty_folder"])
-def any_folder(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def all_folders(typical_folder, odd_folder, empty_folder):
+    return typical_folder, odd_folder, empty_folder

@@ -4,6 +4,7 @@ import io
 import json
 import math
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -11,7 +12,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from oddsledger.plans.equivalents import equivalent_sql
 from oddsledger.schemas import ARROW_TYPES, INPUT_TABLES, PUBLISHED, arrow_schema
+from oddsledger.session import in_parallel
 from oddsledger.sources.tables import Sources
 
 DAY = 86400
@@ -55,6 +58,17 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
         assert all(map(_same, left, right)), (left, right)
 
 
+def assert_equals_its_sql(spark: SparkSession, job: Callable, *folders: str) -> None:
+    def compare(folder: str) -> None:
+        try:
+            assert_same_rows(job(spark, folder), run_sql(equivalent_sql(job), folder))
+        except Exception as error:
+            error.add_note(f"on the tables in {folder}")
+            raise
+
+    in_parallel(spark, compare, folders)
+
+
 def input_rows(table: str, rows: list[dict]) -> pa.Table:
     """An input table from partial rows; columns left out are null."""
     kinds = ARROW_TYPES | {"timestamp": pa.timestamp("us", "UTC")}

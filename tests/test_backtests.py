@@ -7,14 +7,12 @@ import pytest
 
 from oddsledger.operators.backtest import backtest, backtest_universe
 from oddsledger.plans import backtests, views
-from oddsledger.plans.equivalents import equivalent_sql
 from tests.support import (
     DAY,
     JANUARY,
-    assert_same_rows,
+    assert_equals_its_sql,
     binary_market,
     rows_of,
-    run_sql,
     sources_of,
     write_sources,
 )
@@ -72,8 +70,7 @@ def test_history_is_counted_before_and_after_late_bars_are_dropped(spark):
 @pytest.mark.parametrize("resolutions", [29, 30, 31, 80])
 def test_a_market_resolved_very_often_counts_every_bar_that_often(spark, tmp_path, resolutions):
     market = binary_market("m", random_prices(35), SETTLED * resolutions)
-    folder, job = write_sources(tmp_path, **market), backtests.backtest_window_sweep
-    assert_same_rows(job(spark, folder), run_sql(equivalent_sql(job), folder))
+    assert_equals_its_sql(spark, backtests.backtest_window_sweep, write_sources(tmp_path, **market))
 
 
 def test_later_bars_never_change_a_signal(spark):

@@ -1,5 +1,7 @@
 """The command line, from sources to an audited release and a report on it."""
 
+import shutil
+
 import pytest
 
 from oddsledger.cli import EXIT_ISSUES_FOUND, main
@@ -38,6 +40,16 @@ def test_reports_and_sql_run_on_a_published_release(spark, source, tmp_path, cap
     assert "1.35" in capsys.readouterr().out
 
 
+def test_a_stream_drains_its_inbox(source, tmp_path, capsys):
+    (tmp_path / "inbox/resolutions").mkdir(parents=True)
+    shutil.copy(f"{source}/resolutions.parquet", tmp_path / "inbox/resolutions")
+    command = ["stream", "market_status", str(tmp_path / "inbox"), str(tmp_path / "state")]
+    with pytest.raises(ValueError, match="needs the catalog"):
+        main(command)
+    main([*command, "--catalog", source])
+    assert "m-r0" in capsys.readouterr().out
+
+
 def test_an_audit_of_nothing_does_not_pass(tmp_path):
     with pytest.raises(FileNotFoundError):
         main(["audit", str(tmp_path)])

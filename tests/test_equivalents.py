@@ -5,7 +5,7 @@ import pytest
 from oddsledger.plans import backtests, export, overview, point_in_time, publish, relations, tape
 from oddsledger.plans.equivalents import equivalent_sql
 from oddsledger.plans.reports import REPORTS
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_equals_its_sql
 
 FILE_JOBS = [
     export.scan_source_table,
@@ -32,13 +32,13 @@ JOBS_THAT_SPLIT_GROUPS = [
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_job_equals_its_sql(spark, job, any_folder):
-    assert_same_rows(job(spark, any_folder), run_sql(equivalent_sql(job), any_folder))
+def test_job_equals_its_sql(spark, job, all_folders):
+    assert_equals_its_sql(spark, job, *all_folders)
 
 
 @pytest.mark.parametrize("job", JOBS_THAT_SPLIT_GROUPS)
 def test_splitting_hot_groups_changes_no_result(spark, job, odd_folder, tiny_tasks):
-    assert_same_rows(job(spark, odd_folder), run_sql(equivalent_sql(job), odd_folder))
+    assert_equals_its_sql(spark, job, odd_folder)
 
 
 @pytest.mark.parametrize("job", OTHER_JOBS)

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from oddsledger.config import DEFAULT_CONFIG, DEFAULT_MOMENT
+from oddsledger.functions.json_text import encode_json
+from oddsledger.operators.normalize import license_block
 from oddsledger.plans import backtests, calibration, dynamics, overview, point_in_time, tape
 from oddsledger.plans.records import release_records
 from oddsledger.sources.monthly import order_for_publish
@@ -76,5 +78,7 @@ def test_a_hot_instrument_is_split_in_a_shuffled_join(spark, odd_folder, plan_of
 
 def test_the_licence_is_not_carried_through_the_shuffle(spark, typical_folder, plan_of):
     candles = release_records(as_sources(spark, typical_folder), "candles_1d", DEFAULT_CONFIG)
-    after, _, before = plan_of(order_for_publish(candles, ["observed_at"])).partition("Exchange")
+    constants = {"license": encode_json(license_block(DEFAULT_CONFIG))}
+    ordered = order_for_publish(candles, ["observed_at"], constants)
+    after, _, before = plan_of(ordered).partition("Exchange")
     assert "usage_rights" in after and "usage_rights" not in before

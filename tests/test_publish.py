@@ -101,3 +101,8 @@ def test_analyses_give_the_same_on_a_release_as_on_its_sources(spark, odd_folder
         publish.publish_trades,
     ):
         assert_same_rows(job(spark, release), job(spark, odd_folder))
+
+
+def test_a_release_of_empty_tables_says_so(spark, empty_folder):
+    report = publish.publish_release(spark, empty_folder)
+    assert rows_of(report) == [("all", "all", 0, 0, "(no files)")]
