@@ -1,5 +1,9 @@
 """UTC calendar arithmetic. No result depends on the session's or the machine's time zone."""
 
+import calendar
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +15,10 @@ _ISO_CLOCK = r"[T ]\d{2}:\d{2}:\d{2}(\.\d+)?"
 _ISO_OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)"
 
 
+def is_period(text: str) -> bool:
+    return re.fullmatch(r"(?!0000)\d{4}-(0[1-9]|1[0-2])", text) is not None
+
+
 def day_of_epoch(seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(seconds / DAY).try_cast("int"))
 
@@ -24,6 +32,19 @@ def month_of_epoch(seconds: Column) -> Column:
     return F.coalesce(month_of_day(day_of_epoch(seconds)), F.lit(UNKNOWN_PERIOD))
 
 
+def outside_months(seconds: Column, periods: Iterable[str]) -> Column:
+    """Whether a time is missing or in none of the periods, as ranges that a scan can skip by."""
+    starts, ends = set(), set()
+    for period in filter(is_period, periods):
+        year, month = map(int, period.split("-"))
+        starts.add(start := calendar.timegm((year, month, 1, 0, 0, 0)))
+        ends.add(start + calendar.monthrange(year, month)[1] * DAY)
+    outside = F.lit(True)
+    for start, end in zip(sorted(starts - ends), sorted(ends - starts)):
+        outside &= (seconds < start) | (seconds >= end)
+    return seconds.isNull() | outside
+
+
 def quarter_of_epoch(seconds: Column) -> Column:
     day = day_of_epoch(seconds)
     return F.concat(F.year(day).cast("string"), F.lit("-Q"), F.quarter(day).cast("string"))

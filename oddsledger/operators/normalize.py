@@ -128,8 +128,9 @@ def attach_winner_label(resolutions: DataFrame, outcomes: DataFrame) -> DataFram
 
 def _records(df: DataFrame, table: str) -> DataFrame:
     spec = PUBLISHED[table]
-    period = month_of_epoch(F.col(spec.event_time)) if spec.times else F.col("period")
-    return df.withColumn("period", period).selectExpr(*spec.columns, "period")
+    if "period" not in df.columns:
+        df = df.withColumn("period", month_of_epoch(F.col(spec.event_time)))
+    return df.selectExpr(*spec.columns, "period")
 
 
 def build_markets(

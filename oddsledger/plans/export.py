@@ -5,14 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from oddsledger.config import DEFAULT_CONFIG, EXAMPLE_CREDENTIAL, ReleaseConfig
-from oddsledger.operators.normalize import license_block
-from oddsledger.operators.secrets import (
-    CredentialLeak,
-    guard_secrets,
-    holds_fragment,
-    reporting_leaks,
-)
-from oddsledger.plans.records import export_records
+from oddsledger.operators.secrets import CredentialLeak, holds_fragment
+from oddsledger.plans.records import export_records, write_records
 from oddsledger.schemas import PUBLISHED, SOURCE_DAILY_PERIOD, choose_tables
 from oddsledger.session import in_parallel, scratch_folder, small_table
 from oddsledger.sources.monthly import MonthlyTable, MonthStatus
@@ -42,9 +36,7 @@ def write_jsonl_monthly(
 ) -> list[MonthStatus]:
     """Write one table's records under ``out``, or raise ``CredentialLeak`` and write none."""
     target = MonthlyTable.json_lines(records.sparkSession, out, table)
-    guarded = guard_secrets(records, config.credential_fragment)
-    with reporting_leaks(table):
-        return target.write(guarded, resume, constants={"license": license_block(config)})
+    return write_records(records, table, target, config, resume)
 
 
 def export_tables(

@@ -7,14 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsledger.config import DEFAULT_CONFIG, DEFAULT_CUTOFF, ReleaseConfig
-from oddsledger.functions.json_text import encode_json
 from oddsledger.operators.manifests import release_snapshots
-from oddsledger.operators.normalize import license_block
-from oddsledger.operators.secrets import guard_secrets, reporting_leaks
 from oddsledger.operators.trades import arrival_rank, event_key, with_period
 from oddsledger.plans.export import without_license
 from oddsledger.plans.manifests import EMPTY_RELEASE, store_manifests
-from oddsledger.plans.records import release_records
+from oddsledger.plans.records import release_records, write_records
 from oddsledger.schemas import FACT_TABLES, PUBLISHED, SOURCE_TABLES
 from oddsledger.session import checkpoint, in_parallel, scratch_folder, small_table
 from oddsledger.sources import storage
@@ -40,12 +37,10 @@ def write_parquet_monthly(
 
     A leaked credential stops its table. Months that an earlier run completed are left as they are.
     """
-    constants = {"license": encode_json(license_block(config))}
 
     def write(table: str) -> list[tuple]:
-        records = guard_secrets(tables[table], config.credential_fragment)
-        with reporting_leaks(table):
-            months = MonthlyTable.parquet(spark, release, table).write(records, constants=constants)
+        target = MonthlyTable.parquet(spark, release, table)
+        months = write_records(tables[table], table, target, config)
         return [(table, month.period, month.rows) for month in months]
 
     counts = [row for rows in in_parallel(spark, write, tables) for row in rows]
@@ -61,16 +56,18 @@ def build_release(
     """Write tables to ``out/VENUE``, then their manifests, and last the file with the release id.
 
     Returns the rows, month folders and content hash of each month, each table and the release.
+    A release that has its id is final: nothing is added, and its files are only checked again.
     """
     release = storage.qualified(spark, f"{out}/{config.venue}")
+    if storage.exists(f"{release}/{RELEASE_FILE}"):
+        tables = {table: records.limit(0) for table, records in tables.items()}
     written = write_parquet_monthly(spark, tables, release, config)
     files = data_files(list_tree(spark, out, config.venue))
     inventory = checkpoint(file_inventory(files, decode_pages=False))
     months = store_manifests(inventory, out, config, replace=False)
     _check_manifests(months, inventory, written)
-
     totals = _totals(inventory)
-    storage.write_bytes(f"{release}/{RELEASE_FILE}", json.dumps(totals[ALL], indent=2).encode())
+    _seal(f"{release}/{RELEASE_FILE}", totals[ALL])
 
     overall = [
         (scope, ALL, own["total_rows"], own["partition_count"], own["snapshot_id"])
@@ -80,6 +77,13 @@ def build_release(
     return small_table(spark, overall, _RELEASE_REPORT).union(per_month)
 
 
+def _seal(location: str, summary: dict) -> None:
+    if not storage.exists(location):
+        storage.write_bytes(location, json.dumps(summary, indent=2).encode())
+    elif json.loads(storage.read_bytes(location)) != summary:
+        raise OSError(f"{location}: the files no longer give this release id")
+
+
 def _totals(inventory: DataFrame) -> dict[str, dict]:
     """The content hash and the sizes of each table of one release, and of all of it."""
     scopes = inventory.withColumn("covers", F.explode(F.array("table_name", F.lit(ALL))))

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsledger.config import ReleaseConfig
+from oddsledger.functions.dates import outside_months
 from oddsledger.functions.json_text import encode_json
 from oddsledger.operators import normalize
+from oddsledger.operators.secrets import guard_secrets, reporting_leaks
 from oddsledger.operators.trades import dedupe_trades, with_period
 from oddsledger.schemas import PUBLISHED
+from oddsledger.sources.monthly import MonthlyTable, MonthStatus
 from oddsledger.sources.tables import Sources
 
 
@@ -66,3 +69,20 @@ def release_records(
     if table == "trades":
         rows = dedupe_trades(with_period(rows))
     return build_records(sources, table, rows, config, as_stored=True)
+
+
+def write_records(
+    records: DataFrame, table: str, target: MonthlyTable, config: ReleaseConfig, resume: bool = True
+) -> list[MonthStatus]:
+    """Write a table's records by month, or raise ``CredentialLeak`` and write none.
+
+    With ``resume``, the facts of complete months are dropped as they are read.
+    """
+    spec = PUBLISHED[table]
+    if resume and spec.times:
+        records = records.where(outside_months(F.col(spec.event_time), target.completed()))
+    terms = normalize.license_block(config)
+    constants = {"license": terms if target.file_format == "json" else encode_json(terms)}
+    guarded = guard_secrets(records, config.credential_fragment)
+    with reporting_leaks(table):
+        return target.write(guarded, resume, constants=constants)

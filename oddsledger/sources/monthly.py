@@ -4,13 +4,13 @@ Months are written as ``year=YYYY/month=MM``; plain ``YYYY/MM`` trees can be rea
 """
 
 import json
-import re
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from oddsledger.functions.dates import is_period
 from oddsledger.schemas import Columns, ddl, published_table
 from oddsledger.session import empty_table
 from oddsledger.sources import storage
@@ -42,7 +42,7 @@ class MonthStatus(NamedTuple):
 
 
 def check_period(period: str | None) -> None:
-    if period is not None and not re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", period):
+    if period is not None and not is_period(period):
         raise ValueError(f"a month is written YYYY-MM, not {period!r}")
 
 

@@ -19,6 +19,12 @@ def test_months_of_epoch_seconds_are_utc(spark):
     check(spark, dates.month_of_epoch, "bigint", cases)
 
 
+def test_times_outside_finished_months_are_told_by_ranges(spark):
+    finished, march = ["2023-12", "2024-01", "2024-03"], FEBRUARY + 29 * dates.DAY
+    cases = {FEBRUARY - 1: False, FEBRUARY: True, march - 1: True, march: False, None: True}
+    check(spark, lambda time: dates.outside_months(time, finished), "bigint", cases)
+
+
 def test_months_of_iso_text_honour_the_offset(spark):
     cases = {
         "2024-02-01T06:00:00+07:00": "2024-01",

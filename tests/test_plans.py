@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from oddsledger.config import DEFAULT_CONFIG, DEFAULT_MOMENT
+from oddsledger.functions.dates import outside_months
 from oddsledger.functions.json_text import encode_json
 from oddsledger.operators.normalize import license_block
 from oddsledger.plans import backtests, calibration, dynamics, overview, point_in_time, tape
 from oddsledger.plans.records import release_records
 from oddsledger.sources.monthly import order_for_publish
 from oddsledger.sources.tables import Sources, as_sources
+from tests.support import FEBRUARY
 
 
 @pytest.fixture
@@ -82,3 +84,12 @@ def test_the_licence_is_not_carried_through_the_shuffle(spark, typical_folder, p
     ordered = order_for_publish(candles, ["observed_at"], constants)
     after, _, before = plan_of(ordered).partition("Exchange")
     assert "usage_rights" in after and "usage_rights" not in before
+
+
+def test_a_resume_drops_finished_months_before_any_shuffle(spark, typical_folder, plan_of):
+    sources = as_sources(spark, typical_folder)
+    unfinished = outside_months(F.col("observed_at"), ["2024-01"])
+    candles = release_records(sources, "candles_1d", DEFAULT_CONFIG).where(unfinished)
+    assert f"GreaterThanOrEqual(observed_at,{FEBRUARY})" in plan_of(candles, "formatted")
+    trades = release_records(sources, "trades", DEFAULT_CONFIG).where("period <> '2024-01'")
+    assert "2024-01" in plan_of(trades).rpartition("WindowGroupLimit")[2]

@@ -7,6 +7,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
+from oddsledger.config import DEFAULT_CUTOFF
 from oddsledger.plans import overview, publish, reconcile, release_audits, releases, tape
 from oddsledger.plans.equivalents import shared_sql
 from oddsledger.sources.file_tree import list_tree
@@ -58,12 +59,29 @@ def test_files_are_in_publishing_order(report, root):
         assert rows == rows.sort_by([("observed_at", "ascending"), ("trade_id", "ascending")])
 
 
-def test_a_rerun_changes_no_byte(spark, odd_folder, report, copied_root):
+@pytest.mark.parametrize("cutoff", [DEFAULT_CUTOFF, None])
+def test_a_rerun_changes_no_byte(spark, typical_folder, report, copied_root, cutoff):
     before = file_contents(copied_root)
-    assert_same_rows(publish.publish_release(spark, odd_folder, str(copied_root)), report)
+    rerun = publish.publish_release(spark, typical_folder, str(copied_root), cutoff)
+    assert_same_rows(rerun, report)
     assert file_contents(copied_root) == before
 
 
+def test_a_stopped_release_is_finished(spark, odd_folder, report, root, tmp_path):
+    unfinished = shutil.ignore_patterns(publish.RELEASE_FILE, "_manifest.json", "year=2026")
+    stopped = shutil.copytree(root, tmp_path / "stopped", ignore=unfinished)
+    before = file_contents(stopped)
+    finished = publish.publish_release(spark, odd_folder, str(stopped))
+    assert_same_rows(finished.drop("snapshot_id"), report.drop("snapshot_id"))
+    assert before.items() < file_contents(stopped).items()
+
+
+def test_a_finished_release_that_lost_months_is_noticed(spark, odd_folder, report, root, tmp_path):
+    partial = shutil.copytree(root, tmp_path / "partial", ignore=shutil.ignore_patterns("*=2026"))
+    with pytest.raises(OSError, match="no longer give this release id"):
+        publish.publish_release(spark, odd_folder, str(partial))
+
+
 def test_a_file_added_to_a_finished_month_is_noticed(spark, odd_folder, copied_root):
     month = next(copied_root.glob("example/trades/year=*/month=*"))
     (month / "extra.parquet").write_bytes(parquet_bytes("trades", [{"trade_id": "extra"}]))
