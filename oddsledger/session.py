@@ -16,11 +16,15 @@ from oddsledger.schemas import Columns, arrow_schema, columns_of
 ROWS_PER_TASK_SETTING = "spark.oddsledger.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_MOST_TASKS_PER_CORE = 4
 _JOIN_SETTINGS = {
     # Split a hot key even if the next step groups by it, as most analyses of bars do.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Adapt the last shuffle of a cached result too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Where a lookup is measured to fit in each task, hash it instead of sorting the facts.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
@@ -53,8 +57,20 @@ def rows_per_task(spark: SparkSession) -> int:
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Partition by keys for a step whose cost is not in its bytes, so no tasks are merged."""
     spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    configured = int(spark.conf.get(_PARTITIONS_SETTING))
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(min(max(configured, cores), _MOST_TASKS_PER_CORE * cores), *keys)
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Use another number of shuffle partitions for the length of a ``with`` block."""
+    configured = spark.conf.get(_PARTITIONS_SETTING)
+    spark.conf.set(_PARTITIONS_SETTING, str(count))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS_SETTING, configured)
 
 
 def shared_folder(spark: SparkSession) -> str:

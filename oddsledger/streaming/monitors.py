@@ -15,6 +15,7 @@ from oddsledger.operators.relational import salted_lookup, scan_by_keys
 from oddsledger.operators.temporal import drop_late
 from oddsledger.plans import views
 from oddsledger.schemas import columns_of, ddl
+from oddsledger.session import shuffle_partitions
 from oddsledger.sources.merged_table import MergedTable
 from oddsledger.sources.tables import Sources
 from oddsledger.streaming.sinks import StreamJob
@@ -160,7 +161,9 @@ class QualityMonitor(StreamJob):
             .groupBy(day_of_epoch(F.coalesce("received_at", F.lit(0))).alias("arrival_day"))
             .agg(F.count("*").alias("bar_count"), *counts_of(defects))
         )
-        return self._start(counts, self.counts.overwrite, every, output_mode="complete")
+        # A checkpoint keeps its first partition count, and one sized for batch jobs is too large.
+        with shuffle_partitions(self.spark, self.spark.sparkContext.defaultParallelism):
+            return self._start(counts, self.counts.overwrite, every, output_mode="complete")
 
     def read(self) -> DataFrame:
         return self.counts.read()
