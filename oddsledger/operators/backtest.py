@@ -21,11 +21,22 @@ MAX_BAR_MOVE = 0.5
 TRADING_DAYS_PER_YEAR = 252
 
 
+def time_range(first: str = "first_observed_at", last: str = "last_observed_at") -> list[Column]:
+    """Aggregates: when a set of bars, or of such ranges, begins and ends."""
+    return [F.min(first).alias("first_observed_at"), F.max(last).alias("last_observed_at")]
+
+
 def market_bar_counts(bars: DataFrame, instruments: DataFrame, min_bars: int = 1) -> DataFrame:
-    """The markets whose ``instruments`` have at least ``min_bars`` bars, with their ``count``."""
-    counted = instruments.join(bars.groupBy("instrument_id").count(), "instrument_id")
-    counts = counted.groupBy("market_id").agg(F.sum("count").alias("count"))
-    return counts.where(F.col("count") >= min_bars)
+    """The bar ``count`` and ``time_range`` of markets whose ``instruments`` have ``min_bars``."""
+    series = bars.groupBy("instrument_id").agg(
+        F.count("*").alias("count"), *time_range("observed_at", "observed_at")
+    )
+    return (
+        instruments.join(series, "instrument_id")
+        .groupBy("market_id")
+        .agg(F.sum("count").alias("count"), *time_range())
+        .where(F.col("count") >= min_bars)
+    )
 
 
 def backtest_universe(
@@ -34,7 +45,7 @@ def backtest_universe(
     resolutions: DataFrame,
     min_bars: int = MIN_HISTORY_BARS,
 ) -> DataFrame:
-    """The ``instruments`` of resolved markets with enough history, and the market's bar ``count``.
+    """The ``instruments`` of resolved markets with enough history, with ``market_bar_counts``.
 
     A bar counts once per resolution of its market. That number is carried as ``copies`` instead
     of multiplying the rows. Choosing resolved, long-lived markets is itself hindsight.

@@ -19,6 +19,7 @@ from oddsledger.operators.backtest import (
     eligible_series,
     exposure,
     market_bar_counts,
+    time_range,
     with_positions,
 )
 from oddsledger.operators.checks import total
@@ -57,21 +58,11 @@ def _positions(sources: Sources, candles: DataFrame, sma_window: int) -> DataFra
 
 def backtest_universe_profile(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The size and time range of the bars that the backtest may trade."""
-    sources = as_sources(spark, source)
-    series = (
-        daily_bars(sources["price_bars"])
-        .groupBy("instrument_id")
-        .agg(
-            F.count("*").alias("bars"),
-            F.min("observed_at").alias("first"),
-            F.max("observed_at").alias("last"),
-        )
-    )
-    return series.join(_universe(sources), "instrument_id").agg(
-        total(F.col("bars") * F.col("copies")).alias("bar_count"),
-        F.count_distinct("market_id").alias("market_count"),
-        F.min("first").alias("first_observed_at"),
-        F.max("last").alias("last_observed_at"),
+    markets = _universe(as_sources(spark, source)).drop("instrument_id").distinct()
+    return markets.agg(
+        total(F.col("count") * F.col("copies")).alias("bar_count"),
+        F.count("*").alias("market_count"),
+        *time_range(),
     )
 
 

@@ -1,6 +1,8 @@
 WITH finishes AS (
-    SELECT market_id, make_timestamp(max(released_at) * 1000000)::DATE AS day, year(day) || '-Q' || quarter(day) AS finished
-    FROM (SELECT market_id, released_at FROM resolutions UNION ALL SELECT market_id, released_at FROM {{source_candles}})
+    SELECT market_id, make_timestamp(max(released_at) * 1000000)::DATE AS day,
+        year(day) || '-Q' || quarter(day) AS finished
+    FROM (SELECT market_id, released_at FROM resolutions UNION ALL SELECT market_id, released_at
+        FROM {{source_candles}})
     GROUP BY market_id
 ),
 results AS (
@@ -16,5 +18,6 @@ FROM (SELECT DISTINCT finished AS quarter FROM results) JOIN results ON finished
 GROUP BY quarter, sma_window
 HAVING train_markets > 0
 QUALIFY row_number() OVER (
-    PARTITION BY quarter ORDER BY sum(cumulative_return::DECIMAL(38, 4)) FILTER (finished < quarter) DESC, sma_window
+    PARTITION BY quarter ORDER BY sum(cumulative_return::DECIMAL(38, 4))
+        FILTER (finished < quarter) DESC, sma_window
 ) = 1

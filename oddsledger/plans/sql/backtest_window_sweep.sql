@@ -1,11 +1,13 @@
 WITH bars AS (
     SELECT market_id, open, close, close::DECIMAL(25, 10) AS exact_close,
-        row_number() OVER (PARTITION BY market_id ORDER BY observed_at, instrument_id, price_bar_id, resolution_id) AS step
+        row_number() OVER (PARTITION BY market_id
+            ORDER BY observed_at, instrument_id, price_bar_id, resolution_id) AS step
     FROM {{backtest_universe_bars}}
     WHERE released_at <= observed_at + 86400
 ),
 signals AS (
-    SELECT *, (count(close) OVER frame = sma_window AND exact_close * sma_window > sum(exact_close) OVER frame)::INT AS signal,
+    SELECT *, (count(close) OVER frame = sma_window
+        AND exact_close * sma_window > sum(exact_close) OVER frame)::INT AS signal,
         lead(open) OVER series / open - 1 AS move
     FROM (SELECT *, unnest([3, 7, 14, 21, 28]) AS sma_window FROM bars)
     WINDOW series AS (PARTITION BY market_id, sma_window ORDER BY step),

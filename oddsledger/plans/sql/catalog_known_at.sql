@@ -9,7 +9,8 @@ last_bars AS (
     ORDER BY observed_at DESC, price_bar_id DESC
 )
 SELECT instrument_id, market_id, label, if(resolution_id IS NULL, 'open', 'resolved') AS status,
-    instrument_id = winning_outcome_instrument_id AS won, close AS last_close, observed_at AS last_observed_at
+    instrument_id = winning_outcome_instrument_id AS won, close AS last_close,
+    observed_at AS last_observed_at
 FROM prediction_outcomes
 JOIN {{source_markets}} USING (market_id)
 LEFT JOIN results USING (market_id)

@@ -1,5 +1,6 @@
 WITH RECURSIVE pairs AS {{monthly_correlations}},
-links AS (SELECT DISTINCT market_a, market_b FROM pairs WHERE same_category AND abs(correlation) >= 0.9),
+links AS (SELECT DISTINCT market_a, market_b FROM pairs
+    WHERE same_category AND abs(correlation) >= 0.9),
 reach(market_id, other) AS (
     SELECT DISTINCT market_a, market_a FROM pairs
     UNION

@@ -1,5 +1,6 @@
 WITH uses AS (
-    SELECT 'candle_outcome' AS relation, price_bar_id AS row_id, instrument_id AS key FROM price_bars WHERE bar_period = '1 day'
+    SELECT 'candle_outcome' AS relation, price_bar_id AS row_id, instrument_id AS key
+    FROM price_bars WHERE bar_period = '1 day'
     UNION ALL SELECT 'trade_outcome', trade_id, instrument_id FROM trades
     UNION ALL SELECT 'winner_outcome', resolution_id, winning_outcome_instrument_id FROM resolutions
     UNION ALL SELECT 'outcome_market', instrument_id, market_id FROM prediction_outcomes

@@ -1,4 +1,5 @@
-WITH RECURSIVE ids AS (SELECT DISTINCT * FROM provider_market_ids SEMI JOIN prediction_markets USING (market_id)),
+WITH RECURSIVE ids AS (SELECT DISTINCT *
+    FROM provider_market_ids SEMI JOIN prediction_markets USING (market_id)),
 links AS (
     SELECT DISTINCT a.market_id AS market_a, b.market_id AS market_b
     FROM ids a JOIN ids b USING (external_id_kind, external_id_value)

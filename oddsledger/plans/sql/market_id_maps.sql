@@ -1,3 +1,5 @@
-SELECT market_id, to_json(map(list(kind ORDER BY kind), list(value ORDER BY kind)))::VARCHAR AS external_ids
-FROM (SELECT market_id, external_id_kind AS kind, max(external_id_value) AS value FROM provider_market_ids GROUP BY ALL)
+SELECT market_id, to_json(map(list(kind ORDER BY kind), list(value ORDER BY kind)))::VARCHAR
+    AS external_ids
+FROM (SELECT market_id, external_id_kind AS kind, max(external_id_value) AS value
+    FROM provider_market_ids GROUP BY ALL)
 GROUP BY market_id

@@ -10,7 +10,8 @@ series AS (
     FROM calendar c LEFT JOIN changes USING (instrument_id, day)
     QUALIFY count(DISTINCT coalesce(change, 0)) OVER (PARTITION BY instrument_id, month_end) > 1
 )
-SELECT strftime(a.month_end, '%Y-%m') AS period, a.instrument_id AS instrument_a, b.instrument_id AS instrument_b,
+SELECT strftime(a.month_end, '%Y-%m') AS period, a.instrument_id AS instrument_a,
+    b.instrument_id AS instrument_b,
     a.market_id AS market_a, b.market_id AS market_b, a.category = b.category AS same_category,
     corr(a.change, b.change) AS correlation
 FROM series a JOIN series b USING (day)

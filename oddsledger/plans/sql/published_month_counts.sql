@@ -2,4 +2,5 @@ SELECT 'markets' AS table_name, period, count(*) AS row_count FROM {{source_mark
 UNION ALL
 SELECT 'outcomes', period, count(*) FROM {{export_outcomes}} GROUP BY ALL
 UNION ALL
-SELECT table_name, period, count(DISTINCT event_key) FROM {{source_facts}} WHERE event_at <= 1781195416 GROUP BY ALL
+SELECT table_name, period, count(DISTINCT event_key) FROM {{source_facts}}
+WHERE event_at <= 1781195416 GROUP BY ALL

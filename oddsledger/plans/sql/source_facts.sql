@@ -1,4 +1,5 @@
-SELECT 'candles_1d' AS table_name, price_bar_id AS row_id, instrument_id, observed_at AS event_at, period,
+SELECT 'candles_1d' AS table_name, price_bar_id AS row_id, instrument_id, observed_at AS event_at,
+    period,
     source_timestamp, received_at, released_at, close AS price, price_bar_id AS event_key
 FROM {{source_candles}}
 UNION ALL

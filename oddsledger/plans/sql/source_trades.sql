@@ -1,4 +1,5 @@
-SELECT t.* REPLACE (if(isfinite(price), price, NULL) AS price, if(isfinite(size), size, NULL) AS size),
+SELECT t.* REPLACE (if(isfinite(price), price, NULL) AS price,
+    if(isfinite(size), size, NULL) AS size),
     strftime(make_timestamp(observed_at * 1000000), '%Y-%m') AS period,
     coalesce(external_trade_id, trade_id) AS event_key,
     coalesce(starts_with(external_trade_id, 'mark-'), false) AS derived,

@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsledger.operators.relational import first_per_key
+from oddsledger.operators.relational import first_per_key, scan_by_keys
 from oddsledger.schemas import Columns, ddl
 from oddsledger.session import cached, empty_table
 from oddsledger.sources import storage
@@ -31,9 +31,12 @@ class MergedTable:
     ):
         self.spark = spark
         self.folder = storage.qualified(spark, folder)
+        self._log = f"{self.folder}/_commits"
         self.columns = columns
         self.order = order
         self.partitions = ["period"] if "period" in columns else []
+        commits = [name for name in storage.file_names(self._log) if name.endswith(".json")]
+        self._version = int(commits[-1].removesuffix(".json")) if commits else 0
 
     def exists(self) -> bool:
         return self._last_commit()["version"] > 0
@@ -93,7 +96,10 @@ class MergedTable:
             self._commit(complete(best), [])
             return
         stored = self._scan(self._files_within_reach(batch, keys)).withColumns(keyed)
-        rivals = stored.select(*keys, "_file", rank.alias("_stored_rank"))
+        # A small batch's hashes filter the stored rows as they are read, so those need no shuffle.
+        hashes = batch.withColumns(keyed).select("_hash").distinct()
+        contested = scan_by_keys(stored, hashes, "_hash")
+        rivals = contested.select(*keys, "_file", rank.alias("_stored_rank"))
         wins = F.col("_file").isNull() | (rank < F.col("_stored_rank"))
         with cached(best.join(rivals, keys, "left").where(wins).drop("_stored_rank")) as winners:
             if not (outcomes := _distinct(winners, "_file")):
@@ -136,8 +142,7 @@ class MergedTable:
             "batch_id": max(batch_id, last["batch_id"]),
             "files": sorted({*last["files"], *self._files_of(merge_id)} - set(replaced)),
         }
-        location = f"{self.folder}/_commits/{record['version']:012d}.json"
-        storage.write_bytes(location, json.dumps(record).encode())
+        storage.write_bytes(self._commit_file(record["version"]), json.dumps(record).encode())
 
     def _files_of(self, merge_id: str) -> list[str]:
         months = [f"{name}/" for name in storage.folder_names(self.folder)]
@@ -149,12 +154,15 @@ class MergedTable:
             if name.endswith(".parquet")
         ]
 
+    def _commit_file(self, version: int) -> str:
+        return f"{self._log}/{version:012d}.json"
+
     def _last_commit(self) -> dict:
-        log = f"{self.folder}/_commits"
-        names = [name for name in storage.file_names(log) if name.endswith(".json")]
-        if not names:
+        while storage.exists(self._commit_file(self._version + 1)):
+            self._version += 1
+        if self._version == 0:
             return {"version": 0, "batch_id": NO_BATCH, "files": []}
-        return json.loads(storage.read_bytes(f"{log}/{names[-1]}"))
+        return json.loads(storage.read_bytes(self._commit_file(self._version)))
 
 
 def _distinct(rows: DataFrame, column: str) -> list:

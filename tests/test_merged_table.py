@@ -66,3 +66,10 @@ def test_overwriting_a_table_with_itself_merges_small_files(store):
     assert len(store.files()) == 3
     store.overwrite(store.read())
     assert len(store.files()) == 2 and contents(store) == before
+
+
+def test_another_handle_follows_the_newest_commit(spark, store):
+    reader = trade_store(spark, store.folder)
+    assert contents(reader) == contents(store)
+    merge(store, ("t4", "z", JANUARY, 1))
+    assert "t4" in contents(reader)
