@@ -20,7 +20,12 @@ def genuine_trades(
 ) -> DataFrame:
     """Real executions only: no synthetic marks and no repeated events."""
     sources = as_sources(spark, source)
-    genuine = genuine_only(flag_derived(dedupe_trades(with_period(sources["trades"])), config))
+    trades = flag_derived(with_period(sources["trades"]), config)
+    # Most rows are marks. One can displace a genuine trade only if that trade's own id looks like
+    # a mark's, so otherwise marks need not be shuffled at all.
+    if trades.where(F.col("trade_id").startswith(config.mark_prefix)).isEmpty():
+        trades = genuine_only(trades)
+    genuine = genuine_only(dedupe_trades(trades))
     return enrich_trades(genuine, sources["prediction_outcomes"]).select(
         "trade_id",
         "instrument_id",

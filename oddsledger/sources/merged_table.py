@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsledger.operators.relational import first_per_key, scan_by_keys
+from oddsledger.operators.relational import first_per_key
 from oddsledger.schemas import Columns, ddl
 from oddsledger.session import cached, empty_table
 from oddsledger.sources import storage
@@ -88,17 +88,15 @@ class MergedTable:
         are read to find the winners, so a replay writes nothing. ``complete`` adds the columns
         that the batch lacks, to the winners alone.
         """
-        # The hash comes first because it sorts faster than text with a common prefix.
-        keyed = {"_hash": F.xxhash64(key), "_key": key}
-        keys = [*keyed, "period"] if per_month else [*keyed]
-        best = first_per_key(batch.withColumns(keyed), keys, [rank])
+        keys = ["_key", "period"] if per_month else ["_key"]
+        keyed = batch.withColumn("_key", key)
+        best = first_per_key(keyed, keys, [rank])
         if not self.files():
             self._commit(complete(best), [])
             return
-        stored = self._scan(self._files_within_reach(batch, keys)).withColumns(keyed)
-        # A small batch's hashes filter the stored rows as they are read, so those need no shuffle.
-        hashes = batch.withColumns(keyed).select("_hash").distinct()
-        contested = scan_by_keys(stored, hashes, "_hash")
+        stored = self._scan(self._files_within_reach(batch, keys)).withColumn("_key", key)
+        # A small batch's keys filter the stored rows as they are read, so those need no shuffle.
+        contested = stored.join(keyed.select(*keys).distinct(), keys, "left_semi")
         rivals = contested.select(*keys, "_file", rank.alias("_stored_rank"))
         wins = F.col("_file").isNull() | (rank < F.col("_stored_rank"))
         with cached(best.join(rivals, keys, "left").where(wins).drop("_stored_rank")) as winners:
@@ -106,7 +104,7 @@ class MergedTable:
                 return
             touched = [file for file in outcomes if file is not None]
             beaten = winners.where("_file IS NOT NULL").select(*keys)
-            kept = self._scan(touched).withColumns(keyed).join(beaten, keys, "left_anti")
+            kept = self._scan(touched).withColumn("_key", key).join(beaten, keys, "left_anti")
             added = complete(winners).selectExpr(*self.columns)
             self._commit(added.union(kept.selectExpr(*self.columns)), touched)
 
