@@ -59,7 +59,8 @@ def calibration_curve(
 ) -> DataFrame:
     """How often YES won in each ten-point band of the last price before resolution."""
     band = probability_bin(F.col("last_price")).alias("bin")
-    return calibration_points(spark, source, gate).groupBy(band).agg(*_hit_rates("n_markets"))
+    by_band = calibration_points(spark, source, gate).groupBy(band)
+    return by_band.agg(*_hit_rates("n_markets")).orderBy("bin")
 
 
 def calibration_by_category(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -1,6 +1,7 @@
 """Fingerprint releases: a checksummed manifest per month and one content hash per release."""
 
 import json
+import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from oddsledger.config import DEFAULT_CONFIG, ReleaseConfig
 from oddsledger.functions.batches import Batches
 from oddsledger.functions.json_text import encode_json
-from oddsledger.operators.manifests import build_manifests, release_snapshots
+from oddsledger.operators.manifests import UNREADABLE_ROW_COUNT, build_manifests, release_snapshots
 from oddsledger.session import checkpoint
 from oddsledger.sources.file_tree import (
     MANIFEST_NAME,
@@ -30,6 +31,8 @@ EMPTY_RELEASE = {
     "total_rows": 0,
 }
 
+logger = logging.getLogger(__name__)
+
 
 def _says_the_same(text: bytes, manifest: dict) -> bool:
     try:
@@ -70,7 +73,9 @@ def store_manifests(
             ]
             yield pa.record_batch({"text": pa.array(texts, pa.string())})
 
-    if not dry_run:
+    if dry_run:
+        manifests = checkpoint(manifests)
+    else:
         texts = manifests.select("folder", encode_json(F.col("manifest")).alias("text"))
         stored = checkpoint(texts.mapInArrow(store, "text string"))
         read_back = F.from_json("text", manifests.schema["manifest"].dataType)
@@ -101,7 +106,10 @@ def write_manifests(
     An unreadable file is logged and listed with a row count of -1.
     """
     files = data_files(list_tree(spark, root, table=table, month=month))
-    return store_manifests(file_inventory(files), root, config, dry_run)
+    months = store_manifests(file_inventory(files), root, config, dry_run)
+    if damaged := months.where(F.array_contains("files.row_count", UNREADABLE_ROW_COUNT)).count():
+        logger.warning("%d month folders hold unreadable files, listed with -1 rows", damaged)
+    return months
 
 
 def release_snapshot(spark: SparkSession, tree: TreeLike) -> DataFrame:

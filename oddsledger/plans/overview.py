@@ -26,7 +26,8 @@ def top_markets(
     markets = sources["prediction_markets"]
     candidates = markets if keep_nulls else markets.where(volume.isNotNull())
     ranked = top_k(candidates, [volume.desc_nulls_last(), "market_id"], k)
-    return ranked.join(views.settlement_times(sources), "market_id", "left").select(
+    with_status = ranked.join(views.settlement_times(sources), "market_id", "left")
+    return with_status.orderBy("rank").select(
         "rank",
         "market_id",
         "title",
@@ -84,9 +85,10 @@ def _monthly_bar_counts(sources: Sources) -> DataFrame:
 def monthly_coverage(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Daily bars and distinct markets per month."""
     by_month = _monthly_bar_counts(as_sources(spark, source)).groupBy("period")
-    return by_month.agg(
+    months = by_month.agg(
         F.sum("count").alias("bar_count"), F.count_distinct("market_id").alias("unique_markets")
-    ).withColumnRenamed("period", "month")
+    )
+    return months.withColumnRenamed("period", "month").orderBy("month")
 
 
 def coverage_summary(spark: SparkSession, source: SourceLike) -> DataFrame:

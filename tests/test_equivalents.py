@@ -46,3 +46,9 @@ def test_job_without_sql_copes_with_odd_and_empty_tables(spark, job, odd_folder,
     odd, empty = job(spark, odd_folder), job(spark, empty_folder)
     assert odd.dtypes == empty.dtypes
     assert odd.collect() and not empty.collect()
+
+
+@pytest.mark.parametrize("name", ["top_markets", "calibration_curve", "monthly_coverage"])
+def test_short_reports_come_in_reading_order(spark, name, typical_folder):
+    leading = [row[0] for row in REPORTS[name](spark, typical_folder).collect()]
+    assert len(leading) > 1 and leading == sorted(leading)
