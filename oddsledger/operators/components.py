@@ -67,20 +67,25 @@ def _are_stars(links: DataFrame) -> bool:
     return ends.groupBy("node").agg(in_a_chain.alias("in_a_chain")).where("in_a_chain").isEmpty()
 
 
-def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add ``group_id``, the lowest node reachable through ``pairs``, and ``group_size``.
-
-    ``nodes`` has one text column of distinct ids, and ``pairs`` has two.
-    """
-    (node,), (left, right) = nodes.columns, pairs.columns
+def lowest_linked(pairs: DataFrame) -> DataFrame:
+    """Each node that two columns of ``pairs`` connect to a lower one, and the lowest of those."""
+    left, right = pairs.columns
     ordered = pairs.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     links = checkpoint(ordered.where("high <> low").distinct())
     tasks = links.count() // rows_per_task(links.sparkSession) + 1
     links = _shortened(links, tasks)
     while not _are_stars(links):
         links = _shortened(_small_star(_large_star(links)), tasks)
+    return links
+
 
-    centres = links.select(F.col("high").alias(node), F.col("low").alias("group_id"))
+def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add ``group_id``, the lowest node reachable through ``pairs``, and ``group_size``.
+
+    ``nodes`` has one text column of distinct ids, and ``pairs`` has two.
+    """
+    (node,) = nodes.columns
+    centres = lowest_linked(pairs).toDF(node, "group_id")
     sizes = centres.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     return (
         nodes.join(centres, node, "left")

@@ -17,7 +17,6 @@ ROWS_PER_TASK_SETTING = "spark.oddsledger.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_MOST_TASKS_PER_CORE = 4
 _JOIN_SETTINGS = {
     # Split a hot key even if the next step groups by it, as most analyses of bars do.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -54,12 +53,14 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def task_count(spark: SparkSession) -> int:
+    """The session's shuffle partitions, but at least one for each core."""
+    return max(int(spark.conf.get(_PARTITIONS_SETTING)), spark.sparkContext.defaultParallelism)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Partition by keys for a step whose cost is not in its bytes, so no tasks are merged."""
-    spark = df.sparkSession
-    configured = int(spark.conf.get(_PARTITIONS_SETTING))
-    cores = spark.sparkContext.defaultParallelism
-    return df.repartition(min(max(configured, cores), _MOST_TASKS_PER_CORE * cores), *keys)
+    return df.repartition(task_count(df.sparkSession), *keys)
 
 
 @contextmanager
