@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oddsledger.session import rows_per_task, tune_joins
+from oddsledger.session import rows_per_task, task_count, tune_joins
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -59,8 +59,7 @@ def uniform(*values: Column | str) -> Column:
 
 def cell_count(spark: SparkSession, rows: int) -> int:
     """Into how many cells to cut a key that may hold all ``rows``, so that each fits a task."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, rows // rows_per_task(spark) + 1)
+    return max(task_count(spark), rows // rows_per_task(spark) + 1)
 
 
 def sum_before(

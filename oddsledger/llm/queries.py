@@ -1,15 +1,46 @@
 """Each corpus operator applied to a whole table of a folder, with production parameters."""
 
+import hashlib
+import os
+from itertools import pairwise
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsledger.llm import mixing, quality_rules, sharding, warc, warc_archive
+from oddsledger.llm import (
+    arrays,
+    jaccard_join,
+    language_model,
+    mixing,
+    neighbours,
+    ordinal,
+    pieces,
+    quality_rules,
+    sharding,
+    warc,
+    warc_archive,
+)
 from oddsledger.llm.frames import or_empty, read_table
+from oddsledger.llm.piece_model import PieceModel
 from oddsledger.session import scratch_folder, stored
 
 SHARDS = 8
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX = {"volume": 1.5, "max_epochs": 2}
+JUNK, TOXIC, CLEAN = range(3)
+
+
+def standard_tokenizer(folder: str | None = None) -> PieceModel:
+    """The 32,000-piece model in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return PieceModel(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def graded_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labels on one scale: junk, then well-formed but toxic text, then clean text."""
+    well_formed = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, CLEAN)
+    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, well_formed)
+    return read_table(spark, sf_dir, "labels").select("doc_id", grade.alias("grade"))
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -19,6 +50,23 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", *quality_rules.MEASURES, "base_failed", "kept", "outliers")
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log probability under a model that learned from six sevenths of them."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = language_model.fit_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place in eight shards of nearly equal bytes; equal texts stay together."""
     docs = read_table(spark, sf_dir, "documents")
@@ -43,8 +91,51 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
+def _trip_digests(trips: pa.Array) -> pa.Array:
+    def digests(values, offsets) -> pa.Array:
+        hashes = [hashlib.sha256(values[start:stop]) for start, stop in pairwise(offsets)]
+        return pa.array([digest.hexdigest() for digest in hashes], pa.string())
+
+    ids, offsets = arrays.from_lists(trips.field("ids"))
+    columns = {
+        "n_tokens": offsets[1:] - offsets[:-1],
+        "ids_sha256": digests(ids.astype("<u4"), offsets),
+        "decoded_sha256": digests(*arrays.utf8(trips.field("decoded"))),
+    }
+    return pa.record_batch(columns).to_struct_array()
+
+
+def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode and decode every document, and give the count and checksums of the results."""
+    summarise = F.arrow_udf(_trip_digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    summary = summarise(pieces.round_trip("text", standard_tokenizer())).alias("summary")
+    docs = read_table(spark, sf_dir, "documents")
+    return docs.select("doc_id", summary).select("doc_id", "summary.*")
+
+
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store every page as a WARC record in a new archive, and describe what is read back."""
     folder = scratch_folder(spark, "archive")
     warc_archive.write_archive(warc.page_records(read_table(spark, sf_dir, "pages")), folder)
     return warc.describe_records(warc_archive.read_archive(spark, folder))
+
+
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 rows of largest inner product with every embedding whose id is divisible by 20."""
+    rows = read_table(spark, sf_dir, "embeddings")
+    queries = rows.where(F.col("vec_id") % 20 == 0)
+    return neighbours.search_index(neighbours.build_index(rows), queries, k=20)
+
+
+def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's expected grade, and whether it is more likely clean than not."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = ordinal.fit_classifier(docs, graded_ratings(spark, sf_dir))
+    kept = ordinal.is_selected(F.col("tail_probability")).alias("kept")
+    graded = ordinal.grade_documents(docs, model, CLEAN)
+    return graded.select("doc_id", "expected_grade", "tail_probability", kept)
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group and links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_join.similar_groups(read_table(spark, sf_dir, "documents"))
