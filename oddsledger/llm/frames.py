@@ -11,6 +11,7 @@ from oddsledger.session import rows_per_task, task_count, tune_joins
 WORD = r"[^\x20\x09-\x0D]+"
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BITMAP_WORDS = 1 << 20
 
 
 def tune_session(spark: SparkSession) -> None:
@@ -52,6 +53,20 @@ def look_up(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "le
     return df.drop(*added).join(renamed, matches, how).drop(*aliases)
 
 
+def probably_among(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, and few others, found without shuffling ``df``.
+
+    The keys travel as a bitmap of fixed size. The more there are, the more other rows get through,
+    so an exact join must follow.
+    """
+    word, bits = unused_names(df, "word", "bits")
+    place = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_BITMAP_WORDS))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(key).bitwiseAND(63))
+    bitmap = wanted.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits))
+    is_set = (place == F.col(word)) & (F.col(bits).bitwiseAND(mask) != 0)
+    return df.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def uniform(*values: Column | str) -> Column:
     """A number in [0, 1) that looks random but is the same in every run and every retry."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)

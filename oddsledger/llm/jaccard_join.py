@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from oddsledger.llm import arrays
 from oddsledger.llm.divide_skip import BlockIndex
-from oddsledger.llm.frames import or_empty
+from oddsledger.llm.frames import or_empty, probably_among
 from oddsledger.llm.shingle_blocks import (
     CommonShingles,
     clique_of,
@@ -129,7 +129,8 @@ def _searched_links(texts: DataFrame, routed: DataFrame, settings: JoinSettings)
         return _search(meeting, settings)
 
     tiles = ["block", "left", "right"]
-    filled = _meetings(routed, settings).join(texts, ["doc_id", "text_hash"])
+    needed = probably_among(texts, routed, "doc_id")
+    filled = _meetings(routed, settings).join(needed, ["doc_id", "text_hash"])
     schema = "set_key long, set_check long, doc_id long, lowest long, links long"
     return spread(filled, *tiles).groupBy(*tiles).applyInArrow(search, schema)
 
