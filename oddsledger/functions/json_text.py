@@ -1,6 +1,6 @@
 """Strict JSON parsing and encoding with Spark's built-in functions."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,37 +15,44 @@ _STRICT = {
 }
 
 
-def _sole_value(text: Column, kind: str) -> Column:
+def _sole_value(
+    text: Column, kind: str, seal_form: str, read_seal: Callable[[Column], Column]
+) -> Column:
     """A one-element array holding the parsed text, or null unless it is exactly one JSON value.
 
     ``from_json`` ignores whatever follows a complete value. The text is therefore parsed as the
-    only item of a list that is followed by a seal: trailing content either lengthens the list or
-    keeps the seal from being read. ``transform`` binds the result so that it is parsed once.
+    middle item of a list between two seals: its own hash, written as a ``kind`` by ``seal_form``.
+    A text that adds an item, or closes the list and opens another, parts the seals. ``transform``
+    binds the result so that it is parsed once.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"items":['), text, F.lit('],"seal":'), seal, F.lit("}"))
-    parsed = F.from_json(sealed, f"items array<{kind}>, seal bigint, broken string", _STRICT)
+    digest = F.xxhash64(text).cast("string")
+    seal = F.replace(F.lit(seal_form), F.lit("?"), digest)
+    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    parsed = F.from_json(sealed, f"items array<{kind}>, broken string", _STRICT)
 
-    def items_if_whole(result: Column) -> Column:
-        whole = result["broken"].isNull() & (result["seal"] == seal)
-        return F.when(whole & (F.size(result["items"]) == 1), result["items"])
+    def if_whole(result: Column) -> Column:
+        items = result["items"]
+        first, last = (read_seal(F.get(items, place)) for place in (0, 2))
+        whole = result["broken"].isNull() & (F.size(items) == 3)
+        return F.when(whole & (first == digest) & (last == first), F.slice(items, 2, 1))
 
-    return F.transform(F.array(parsed), items_if_whole)[0]
+    return F.transform(F.array(parsed), if_whole)[0]
 
 
 def is_strict_json(text: Column) -> Column:
     """Whether text is one strict JSON value: no single quotes, bare words or trailing content."""
-    return _sole_value(text, "string").isNotNull()
+    return _sole_value(text, "string", '"?"', lambda seal: seal).isNotNull()
 
 
-def parse_object(text: Column, fields: Iterable[str]) -> Column:
+def parse_object(text: Column, fields: Collection[str]) -> Column:
     """The named fields of one strict JSON object, each as text; null for any other input."""
-    return _sole_value(text, f"struct<{ddl(dict.fromkeys(fields, 'string'))}>")[0]
+    kind, first = f"struct<{ddl(dict.fromkeys(fields, 'string'))}>", next(iter(fields))
+    return _sole_value(text, kind, f'{{"{first}":"?"}}', lambda seal: seal[first])[0]
 
 
 def parse_list(text: Column) -> Column:
     """The elements of one strict JSON list, each as text; null for any other input."""
-    return _sole_value(text, "array<string>")[0]
+    return _sole_value(text, "array<string>", '["?"]', lambda seal: F.get(seal, 0))[0]
 
 
 def cast_field(text: Column, kind: str) -> Column:

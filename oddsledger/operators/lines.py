@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddsledger.config import DEFAULT_CONFIG
 from oddsledger.functions.json_text import as_json_text, cast_field, encode_json, parse_object
+from oddsledger.operators.normalize import license_block
 from oddsledger.schemas import NESTED_TYPES, published_table
 
 
@@ -27,6 +29,10 @@ def _stored_value(name: str, kind: str) -> Column:
         # Identifiers are stored as strings: a 77-digit number would not survive most JSON readers.
         as_strings = encode_json(F.from_json(field, NESTED_TYPES[name]))
         return F.coalesce(as_strings, as_json_text(field))
+    if name == "license":
+        # Nearly every row holds the usual block letter for letter, and so need not be parsed.
+        usual = field == encode_json(license_block(DEFAULT_CONFIG))
+        return F.when(usual, field).otherwise(as_json_text(field))
     return as_json_text(field) if name in NESTED_TYPES else cast_field(field, kind)
 
 

@@ -82,6 +82,9 @@ def test_strict_json_agrees_with_python_on_damaged_text(spark):
         start = chance.randrange(len(whole) + 1)
         insert = chance.choice(["", *"{}[],:\"'\\ x0\t"])
         texts.add(whole[:start] + insert + whole[start + chance.choice([0, 1, 1, 99]) :])
+    texts |= {'{"a":1}],"z":[', '1],"items":[{"a":2}', '{"a":"x"}],"z":[1', '{},{"a":"0"}]', "1,2]"}
+    splices = ["]", "}", "[", "{", ",", ":", '"items"', '"a"', '"z":[', "],", "{}", "1", '"', whole]
+    texts |= {"".join(chance.choices(splices, k=chance.randint(1, 6))) for _ in range(3000)}
 
     def is_valid(text: str) -> bool:
         try:
@@ -93,3 +96,5 @@ def test_strict_json_agrees_with_python_on_damaged_text(spark):
     check(spark, json_text.is_strict_json, "string", {text: is_valid(text) for text in texts})
     objects = {text: is_valid(text) and isinstance(strict_json(text), dict) for text in texts}
     check(spark, lambda text: json_text.parse_object(text, ["a"]).isNotNull(), "string", objects)
+    lists = {text: is_valid(text) and isinstance(strict_json(text), list) for text in texts}
+    check(spark, lambda text: json_text.parse_list(text).isNotNull(), "string", lists)
