@@ -1,9 +1,7 @@
-"""Models fitted with Spark ML on calibration points, titles and price paths."""
+"""Models fitted on calibration points, titles and price paths."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,19 +9,20 @@ from pyspark.sql import functions as F
 
 from oddsledger.config import DEFAULT_MOMENT
 from oddsledger.functions.dates import DAY
-from oddsledger.functions.numbers import clip, is_probability, logit, sigmoid
+from oddsledger.functions.numbers import clip, from_units, in_units, is_probability, logit, sigmoid
+from oddsledger.operators.logistic import fit_grouped_logistic
 from oddsledger.operators.markets import BAR_ORDER, daily_closes
-from oddsledger.operators.relational import latest_per_key
 from oddsledger.plans import views
 from oddsledger.plans.calibration import calibration_points
-from oddsledger.session import checkpoint
+from oddsledger.session import checkpoint, stored
 from oddsledger.sources.tables import SourceLike, as_sources
 
 PATH_POINTS = 10
-_VOCABULARY_SIZE = 1 << 16
+_WORD_SMOOTHING = 0.2
 # The ridge penalty on a category's bias, which weighs as much as a dozen evenly priced markets.
 _BIAS_PENALTY = 3.0
-_NEWTON_STEPS = 3
+# The same for the overall bias, the correction of the price's slope and the weight of its drift.
+_SHARED_PENALTIES = (10.0, 25.0, 25.0)
 
 
 def _category_label() -> Column:
@@ -74,55 +73,43 @@ def learn_isotonic_calibration(spark: SparkSession, source: SourceLike) -> DataF
     return model.transform(prices)
 
 
-def _category_biases(train: DataFrame) -> DataFrame:
-    """Per category, the ``bias`` to add to ``log_odds`` that best explains ``yes_won``.
-
-    Each category is a ridge logistic regression with one unknown. All take their Newton steps at
-    once as one aggregate, so neither a huge category nor a huge number of them is a burden.
-    """
-    bias = F.col("bias")
-    fitted = sigmoid(F.col("log_odds") + bias)
-    slope = F.sum(F.col("yes_won") - fitted) - _BIAS_PENALTY * bias
-    curvature = F.sum(fitted * (1 - fitted)) + _BIAS_PENALTY
-    improved = (bias + clip(slope / curvature, -1.0, 1.0)).alias("improved")
-
-    def newton_step(rows: DataFrame) -> DataFrame:
-        stepped = rows.groupBy("category", "bias").agg(improved)
-        return stepped.selectExpr("category", "improved AS bias")
-
-    biases = newton_step(train.withColumn("bias", F.lit(0.0)))
-    for _ in range(_NEWTON_STEPS - 1):
-        biases = newton_step(train.join(biases, "category"))
-    return biases
+def _log_odds(price: Column) -> Column:
+    return logit(clip(price, 0.001, 0.999))
 
 
 def learn_outcome_forecast(
     spark: SparkSession, source: SourceLike, lead_days: int = 7, train_before: int = DEFAULT_MOMENT
 ) -> DataFrame:
-    """Forecast each binary market's result from the price known ``lead_days`` before it resolved.
+    """Forecast each binary market's result from the prices known ``lead_days`` before it resolved.
 
-    The model starts from the market's own log-odds and learns how far each category overprices or
-    underprices YES. It is fitted only on markets whose result was out before ``train_before``.
+    The model starts from the log-odds of the last price. It learns whether those are too bold or
+    too timid, what a drift away from the market's mean price says, and how far each category
+    overprices YES. It is fitted only on markets whose result was out before ``train_before``.
     """
     sources = as_sources(spark, source)
     bars = views.yes_candles(sources, views.settlement_times(sources))
     known = bars.where(F.col("released_at") <= F.col("resolved_at") - lead_days * DAY)
-    last = latest_per_key(known.where(is_probability(F.col("close"))), ["market_id"], BAR_ORDER)
-    category = F.coalesce(_category_label(), F.lit("")).alias("category")
-    examples = checkpoint(
-        last.selectExpr("market_id", "close AS price")
+    category = F.coalesce(_category_label(), F.lit("")).alias("group")
+    examples = stored(
+        known.where(is_probability(F.col("close")))
+        .groupBy("market_id")
+        .agg(
+            F.max(F.struct(*BAR_ORDER, "close"))["close"].alias("price"),
+            F.round(from_units(F.avg(in_units(F.col("close")))), 3).alias("mean_price"),
+        )
         .join(views.first_results(sources), "market_id")
         .join(sources["prediction_markets"].select("market_id", category), "market_id")
         .withColumn("split", F.when(F.col("released_at") < train_before, "train").otherwise("test"))
-        .select("market_id", "split", "price", "yes_won", "category")
-    ).withColumn("log_odds", logit(clip(F.col("price"), 0.001, 0.999)))
+        .select("market_id", "split", "price", "yes_won", "mean_price", "group")
+    ).withColumn("offset", _log_odds(F.col("price")))
 
     train = examples.where("split = 'train'")
     _, only_result = _results_seen(train)
     if only_result is None:
-        corrected = sigmoid(F.col("log_odds") + F.coalesce("bias", F.lit(0.0)))
-        biased = examples.join(_category_biases(train), "category", "left")
-        scored = biased.withColumn("probability", corrected)
+        tallies = train.groupBy("group", "offset", "mean_price", F.col("yes_won").alias("label"))
+        features = [F.lit(1.0), F.col("offset"), F.col("offset") - _log_odds(F.col("mean_price"))]
+        model = fit_grouped_logistic(tallies.count(), features, _SHARED_PENALTIES, _BIAS_PENALTY)
+        scored = model.with_score(examples).withColumn("probability", sigmoid(F.col("score")))
     else:
         scored = examples.withColumn("probability", F.col("price"))
     return scored.select("market_id", "split", "price", "yes_won", "probability")
@@ -131,6 +118,8 @@ def learn_outcome_forecast(
 def learn_market_category(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Predict each market's category from the words of its title, with naive Bayes.
 
+    The model is a table of counts per word and label, so every word counts however many there are.
+    A title gets the likeliest label that shares a word with it, or else the commonest label.
     Labelled markets whose id ends in 0, 1 or 2 are held out, so that accuracy can be measured.
     """
     label = _category_label()
@@ -139,27 +128,34 @@ def learn_market_category(spark: SparkSession, source: SourceLike) -> DataFrame:
         .when(F.right("market_id", F.lit(1)).isin("0", "1", "2"), "test")
         .otherwise("train")
     )
-    words = F.regexp_extract_all(F.lower(F.coalesce("title", F.lit(""))), F.lit(r"\p{L}+"), 0)
-    # Every title gets one shared token, so that the vocabulary is never empty.
-    tokens = F.array_union(words, F.lit(["^"]))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"\p{L}+"), 0))
     markets = as_sources(spark, source)["prediction_markets"].select(
-        "market_id", label.alias("label"), split.alias("split"), tokens.alias("tokens")
+        "market_id", label.alias("label"), split.alias("split"), words.alias("words")
+    )
+    train, word = markets.where("split = 'train'"), F.explode("words").alias("word")
+    counts = stored(train.select("label", word).groupBy("label", "word").count())
+    priors = stored(train.groupBy("label").agg(F.count("*").alias("titles")))
+    vocabulary = counts.agg(F.count_distinct("word")).first()[0]
+    commonest = priors.agg(F.min(F.struct(-F.col("titles"), "label"))["label"]).first()[0]
+
+    # Every known word counts as unseen with a label, and then gains from each time it was seen.
+    unseen = F.log(_WORD_SMOOTHING / (F.sum("count") + _WORD_SMOOTHING * vocabulary))
+    labels = counts.groupBy("label").agg(unseen.alias("unseen")).join(priors, "label")
+    # Decimal sums do not depend on the order, so equal titles get equal scores.
+    gain = F.log1p(F.col("count") / _WORD_SMOOTHING).cast("decimal(8, 6)")
+    matches = markets.select("market_id", word).join(counts, "word")
+    known = matches.groupBy("market_id").agg(F.count_distinct("word").alias("known"))
+    score = F.log("titles") + F.col("known") * F.col("unseen") + F.col("gain")
+    best = (
+        matches.groupBy("market_id", "label")
+        .agg(F.sum(gain).alias("gain"))
+        .join(labels, "label")
+        .join(known, "market_id")
+        .groupBy("market_id")
+        .agg(F.min(F.struct(-score, "label"))["label"].alias("predicted"))
     )
-    train = checkpoint(markets.where(F.col("split") == "train").select("label", "tokens"))
-    count, lowest, highest = train.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        return markets.drop("tokens").withColumn("predicted", F.lit(lowest).cast("string"))
-
-    indexer = StringIndexer(inputCol="label", outputCol="index").fit(train)
-    stages = [
-        CountVectorizer(
-            inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=min(3, count)
-        ),
-        NaiveBayes(labelCol="index", smoothing=0.2),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
-    ]
-    model = Pipeline(stages=stages).fit(indexer.transform(train))
-    return model.transform(markets).select("market_id", "label", "split", "predicted")
+    predicted = F.coalesce("predicted", F.lit(commonest).cast("string"))
+    return markets.drop("words").join(best, "market_id", "left").withColumn("predicted", predicted)
 
 
 def learn_price_path_clusters(

@@ -1,8 +1,14 @@
 """Models are checked against exact optima or on held-out markets."""
 
+from itertools import product
+from string import ascii_lowercase
+
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from oddsledger.operators.logistic import fit_grouped_logistic
 from oddsledger.plans import learning
 from tests.support import (
     DAY,
@@ -64,6 +70,68 @@ def test_the_forecast_beats_the_price_on_later_markets(spark):
     assert errors["probability"] < errors["price"]
 
 
+def test_the_grouped_fit_reaches_the_optimum_however_far_away_it_is(spark):
+    chance = np.random.default_rng(1)
+    group, (offset, x) = chance.integers(4, size=300), chance.normal(size=(2, 300))
+    offset[group == 0] = 6.9
+    label = (chance.logistic(size=300) < np.where(group == 0, -3, offset + x)).astype(int)
+    count = chance.integers(1, 50, 300)
+    rows = pd.DataFrame({"group": group, "offset": offset, "x": x, "label": label, "count": count})
+    model = fit_grouped_logistic(spark.createDataFrame(rows), [F.lit(1.0), F.col("x")], [2, 5], 3)
+
+    weights = np.append(model.coefficients, [bias for _, bias in rows_of(model.biases)])
+    design = np.column_stack([np.ones(300), x, np.eye(4)[group]])
+    errors = count * (label - 1 / (1 + np.exp(-offset - design @ weights)))
+    assert design.T @ errors == pytest.approx([2, 5, 3, 3, 3, 3] * weights, abs=1e-6)
+    assert weights[2] < -3
+
+
+def timid_markets(spark, seed: int, flip_later_results: bool = False):
+    """Made-up markets, 3,000 per split, whose prices are a little timid and biased by category."""
+    chance, markets = np.random.default_rng(seed), []
+    for number in range(6000):
+        log_odds, category, is_later = chance.normal(0, 1.2), number % 5, number >= 3000
+        won = chance.logistic() < 1.25 * log_odds + 0.15 * (category - 2)
+        closes = [round(1 / (1 + np.exp(-own)), 3) for own in (chance.normal(log_odds), log_odds)]
+        market = binary_market(f"m{number}", closes, [JANUARY + 30 * DAY])
+        market["prediction_markets"][0]["category"] = str(category)
+        market["resolutions"][0]["released_at"] = 2 * JANUARY if is_later else JANUARY
+        if won == (is_later and flip_later_results):
+            market["resolutions"][0]["winning_outcome_instrument_id"] = "no"
+        markets.append(market)
+    markets[0]["prediction_outcomes"].append({"instrument_id": "no", "label": "No"})
+    return sources_of(spark, *markets)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_with_thousands_of_markets_the_forecast_beats_the_price(spark, seed):
+    markets = learning.learn_outcome_forecast(spark, timid_markets(spark, seed)).toPandas()
+    later = markets[markets["split"] == "test"]
+    errors = later[["probability", "price"]].sub(later["yes_won"], axis=0).pow(2).mean()
+    assert len(later) == 3000 and errors["probability"] < errors["price"]
+
+
+def test_later_results_change_no_forecast(spark):
+    usual, flipped = (
+        learning.learn_outcome_forecast(spark, timid_markets(spark, 0, flip))
+        .orderBy("market_id")
+        .toPandas()
+        for flip in (False, True)
+    )
+    assert (usual["yes_won"] != flipped["yes_won"]).sum() == 3000
+    assert usual["probability"].to_numpy() == pytest.approx(flipped["probability"], abs=1e-9)
+
+
+def test_a_word_seen_once_among_very_many_decides_a_prediction(spark):
+    words = ["".join(letters) for letters in product(ascii_lowercase[:17], repeat=4)]
+    titles = [" ".join(words[start::100]) for start in range(100)]
+    rows = [(f"train {n}x", title, str(n % 7)) for n, title in enumerate(titles)]
+    rows += [(f"test {n}0", words[n + 83_400], str(n % 7)) for n in range(100)]
+    markets = [dict(zip(["market_id", "title", "category"], row)) for row in rows]
+    found = learning.learn_market_category(spark, make_sources(spark, prediction_markets=markets))
+    assert len(words) > 65_536 and found.where("predicted = label").count() == 200
+
+
 def test_categories_are_predicted_far_better_than_by_the_commonest(spark):
     markets = learning.learn_market_category(spark, data_folder("sf0.1")).toPandas()
     train, held_out = (markets[markets["split"] == split] for split in ("train", "test"))
