@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from oddsledger.session import checkpoint, rows_per_task, spread, stored
 
-SeriesSummary = Callable[[pd.DataFrame], Mapping[str, object] | None]
+SeriesSummary = Callable[[Iterator[pd.DataFrame]], Mapping[str, object] | None]
 
 _SUMMARIES_PER_BATCH = 10_000
 
@@ -126,24 +126,36 @@ def over_series(
     return result.unionByName(own_rows.drop("_row", "_block"))
 
 
-def _whole_groups(frames: Iterable[pd.DataFrame], key: str) -> Iterator[tuple[str, pd.DataFrame]]:
-    """Each key and its rows, from batches that are sorted by it and may end inside a key."""
-    pieces = (piece for frame in frames for piece in frame.groupby(key, sort=False))
+def _series(
+    frames: Iterable[pd.DataFrame], key: str, limit: int
+) -> Iterator[tuple[str, Iterator[pd.DataFrame]]]:
+    """Each key and its rows in batches of at most ``limit``, from frames that are sorted by it."""
+    pieces = (
+        (value, rows.iloc[start : start + limit])
+        for frame in frames
+        for value, rows in frame.groupby(key, sort=False)
+        for start in range(0, len(rows), limit)
+    )
     for value, run in groupby(pieces, key=itemgetter(0)):
-        yield value, pd.concat([rows for _, rows in run], ignore_index=True)
+        yield value, map(itemgetter(1), run)
 
 
 def summarize_series(
-    df: DataFrame, key: str, order: Sequence[str], summarize: SeriesSummary, schema: str
+    df: DataFrame,
+    key: str,
+    order: Sequence[str | Column],
+    summarize: SeriesSummary,
+    schema: str,
 ) -> DataFrame:
-    """Call ``summarize`` on each key's ordered rows, for one row of ``schema`` or None.
+    """Call ``summarize`` once per key, for one row of ``schema`` or None.
 
-    The caller must bound the rows of a key, for example to one per day. Many short series share
-    one Arrow batch here, whereas ``applyInPandas`` pays for a transfer per series.
+    It gets the key's rows in order, as an iterator of bounded batches, so no key has to fit in
+    memory. Many short series share one Arrow transfer, whereas ``applyInPandas`` pays for one each.
     """
+    limit = rows_per_task(df.sparkSession)
 
     def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summaries = ((value, summarize(rows)) for value, rows in _whole_groups(frames, key))
+        summaries = ((value, summarize(batches)) for value, batches in _series(frames, key, limit))
         results = ({key: value, **summary} for value, summary in summaries if summary is not None)
         while chunk := list(islice(results, _SUMMARIES_PER_BATCH)):
             yield pd.DataFrame(chunk)

@@ -1,14 +1,15 @@
 """Backtests of the momentum strategy, and of a user's own, over every market at once."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict, deque
+from collections.abc import Iterable, Sequence
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsledger.functions.dates import day_of_epoch, quarter_of_epoch
-from oddsledger.functions.numbers import clipped_move, is_probability
+from oddsledger.functions.numbers import clipped_move
 from oddsledger.operators.backtest import (
     DEFAULT_SMA_WINDOW,
     MAX_BAR_MOVE,
@@ -25,10 +26,11 @@ from oddsledger.operators.backtest import (
 from oddsledger.operators.checks import total
 from oddsledger.operators.markets import BAR_ORDER
 from oddsledger.operators.normalize import daily_bars
-from oddsledger.operators.relational import first_per_key, latest_per_key, top_k
+from oddsledger.operators.relational import first_per_key, top_k
 from oddsledger.operators.series import SeriesSummary, exact_quantiles, so_far, summarize_series
 from oddsledger.operators.temporal import drop_late
 from oddsledger.plans import views
+from oddsledger.schemas import SOURCE_DAILY_PERIOD
 from oddsledger.session import checkpoint, stored
 from oddsledger.sources.tables import SourceLike, Sources, as_sources
 
@@ -230,21 +232,51 @@ def backtest_portfolio_curve(
     )
 
 
-def buy_the_dip(bars: pd.DataFrame) -> dict | None:
-    """An example strategy: hold one share for a bar after a close 0.05 below the ten-bar high."""
-    if len(bars) < 12:
-        return None
-    close = bars["close"].to_numpy()
-    dip = (bars["close"].rolling(10).max().to_numpy() - close).round(10) >= 0.05
-    # A dip is bought at the next close, and only if its own bar had been released by then.
-    known = bars["released_at"].to_numpy()[:-1] <= bars["observed_at"].to_numpy()[1:]
-    held = np.append(False, (dip[:-1] & known)[:-1])
-    profit = np.cumsum(np.diff(close) * held)
+class _DipBuyer:
+    """Trades one share of one instrument, a bar at a time."""
+
+    def __init__(self) -> None:
+        self.closes = deque(maxlen=10)
+        self.observed_at = -math.inf
+        self.dip_known_at = math.inf
+        self.held = False
+
+    def step(self, observed_at: int, released_at: int, close: float) -> float | None:
+        """What holding the share up to this bar earned, or None if it was not held."""
+        earned = close - self.closes[-1] if self.held else None
+        # A dip is bought at the next close, and only if its own bar had been released by then.
+        self.held, self.observed_at = self.dip_known_at <= observed_at, observed_at
+        self.closes.append(close)
+        is_dip = len(self.closes) == 10 and round(max(self.closes) - close, 10) >= 0.05
+        self.dip_known_at = released_at if is_dip else math.inf
+        return earned
+
+
+def buy_the_dip(batches: Iterable[pd.DataFrame]) -> dict:
+    """An example strategy: hold an outcome for a day after a close 0.05 below its ten-day high.
+
+    It passes over hourly bars, invalid closes, bars older than one it has seen and settled markets.
+    """
+    buyers = defaultdict(_DipBuyer)
+    days = long_days = 0
+    profit = peak = drawdown = 0.0
+    names = "instrument_id", "bar_period", "settled", "observed_at", "released_at", "close"
+    for bars in batches:
+        for instrument, period, settled, at, released_at, close in zip(*map(bars.get, names)):
+            buyer = buyers[instrument]
+            usable = period == SOURCE_DAILY_PERIOD and not settled and 0 <= close <= 1
+            if not usable or at <= buyer.observed_at or math.isnan(released_at):
+                continue
+            days += 1
+            if (earned := buyer.step(at, released_at, close)) is not None:
+                long_days, profit = long_days + 1, profit + earned
+                peak = max(peak, profit)
+                drawdown = max(drawdown, peak - profit)
     return {
-        "n_days": len(bars),
-        "n_long_days": int(held.sum()),
-        "profit_per_share": round(profit[-1], 10),
-        "max_drawdown": round((np.maximum.accumulate(profit) - profit).max(), 10),
+        "n_days": days,
+        "n_long_days": long_days,
+        "profit_per_share": round(profit, 10),
+        "max_drawdown": round(drawdown, 10),
     }
 
 
@@ -253,23 +285,24 @@ def backtest_custom_strategy(
     source: SourceLike,
     strategy: SeriesSummary = buy_the_dip,
     metrics: str = BUY_THE_DIP_METRICS,
+    where: Column | str | None = None,
 ) -> DataFrame:
-    """Run a Python function over each binary market's bars, and collect the metrics it returns.
+    """Run a Python function over each market's bars, and collect the metrics that it returns.
 
-    The function gets one YES bar per UTC day in time order: the day's last bar that has a valid
-    close and was released within a day, up to the first resolution. The calendar thus bounds what
-    one call holds. It returns a mapping that fits the ``metrics`` schema, or None to skip a market.
+    The function gets an iterator of pandas batches with every bar of every outcome, in the order in
+    which they became known; bars that were never released come last. Beside its own columns a bar
+    has its outcome's ``label``, and ``settled`` if it closed after the first resolution. ``where``
+    narrows the bars. The function returns a mapping that fits ``metrics``, or None to skip a market.
     """
     sources = as_sources(spark, source)
-    settled = views.settlement_times(sources)
-    instruments = views.yes_instruments(sources).join(settled, "market_id", "left")
-    usable = (
-        drop_late(views.candles(sources, instruments))
-        .where(is_probability(F.col("close")))
-        .where("resolved_at IS NULL OR observed_at <= resolved_at")
-    )
-    daily = latest_per_key(usable, ["market_id", day_of_epoch(F.col("observed_at"))], BAR_ORDER)
-    bars = daily.select(
-        "market_id", "observed_at", "released_at", "open", "high", "low", "close", "volume"
+    outcomes = sources["prediction_outcomes"].select("instrument_id", "market_id", "label")
+    instruments = outcomes.join(views.settlement_times(sources), "market_id", "left")
+    settled = F.coalesce(F.col("observed_at") > F.col("resolved_at"), F.lit(False))
+    bars = sources["price_bars"].join(instruments, "instrument_id").select(
+        *["market_id", "label", *BAR_ORDER, "bar_period", "released_at"],
+        *["open", "high", "low", "close", "volume", settled.alias("settled")],
     )
-    return summarize_series(bars, "market_id", ["observed_at"], strategy, metrics)
+    # A bar that claims to be released before it closed was still not known until then.
+    order = [F.col("released_at").isNull(), F.greatest("released_at", "observed_at"), *BAR_ORDER]
+    chosen = bars if where is None else bars.where(where)
+    return summarize_series(chosen, "market_id", order, strategy, metrics)

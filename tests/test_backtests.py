@@ -87,29 +87,77 @@ def test_a_window_below_one_bar_is_refused(spark, empty_folder):
         backtests.momentum_signals(spark, empty_folder, sma_window=0)
 
 
-def test_a_custom_strategy_sees_only_usable_bars_in_order(spark):
-    market = binary_market(
-        "m",
-        [0.1, 0.2, None, 55.0, 0.5, 0.6],
-        [JANUARY + 4 * DAY],
-        released_at=released([0, 3 * DAY, 0, 0, 0, 0]),
-    )
-    result = backtests.backtest_custom_strategy(
-        spark,
-        sources_of(spark, market),
-        strategy=lambda bars: {"closes": bars["close"].tolist()},
-        metrics="closes array<double>",
-    )
-    assert rows_of(result) == [("m", [0.1, 0.5])]
+def test_a_custom_strategy_sees_every_bar_in_the_order_it_became_known(spark):
+    releases = [*released([0, 3 * DAY - 1, 0, 0, 0]), None]
+    binary = binary_market("m", [0.1, 0.2, 0.3, 55.0, 0.5, 0.6], [JANUARY], released_at=releases)
+    bar, outcome = binary["price_bars"][0], {"market_id": "m", "label": "No"}
+    binary["prediction_outcomes"] += [outcome | {"instrument_id": "m-no"}]
+    binary["price_bars"] += [
+        bar | {"price_bar_id": "same day", "close": 0.15},
+        bar | {"price_bar_id": "no", "instrument_id": "m-no", "close": 0.9},
+    ]
+    race = binary_market("race", [0.7], [])
+    race["prediction_markets"][0]["market_kind"] = "multi_outcome"
+    race["prediction_outcomes"][0]["label"] = "Red"
+
+    def closes(batches) -> dict:
+        return {"seen": [f"{bar.label} {bar.close}" for bars in batches for bar in bars.itertuples()]}
+
+    run = spark, sources_of(spark, binary, race), closes, "seen array<string>"
+    of_yes = [f"Yes {close}" for close in (0.1, 0.15, 0.3, 55.0, 0.2, 0.5, 0.6)]
+    everything = backtests.backtest_custom_strategy(*run)
+    assert rows_of(everything) == [("m", ["No 0.9", *of_yes]), ("race", ["Red 0.7"])]
+    narrowed = backtests.backtest_custom_strategy(*run, where="label = 'Yes' AND NOT settled")
+    assert rows_of(narrowed) == [("m", of_yes[:2])]
 
 
 def test_the_example_strategy_buys_at_the_close_after_a_dip():
     closes = [0.5] * 10 + [0.4, 0.48, 0.58]
-    times = released([0] * len(closes))
-    bars = pd.DataFrame({"close": closes, "observed_at": times, "released_at": times})
-    assert backtests.buy_the_dip(bars) == {
+    times = dict.fromkeys(["observed_at", "released_at"], released([0] * len(closes)))
+    kind = {"instrument_id": "i", "bar_period": "1 day", "settled": False}
+    bars = pd.DataFrame({"close": closes} | times | kind)
+    assert backtests.buy_the_dip([bars[:11], bars[11:]]) == {
         "n_days": 13,
         "n_long_days": 1,
         "profit_per_share": 0.1,
         "max_drawdown": 0.0,
     }
+
+
+def one_trade(name: str, gain: float, finished_at: int = SETTLED[0]) -> dict:
+    """A market whose close rises once. Windows of 2 and 3 hold its bar 11, and 3 also bar 12.
+
+    The open gains ``gain`` over bar 11 and loses a tenth over bar 12.
+    """
+    opens = [0.5] * 12 + [0.5 * (1 + gain)] + [0.45 * (1 + gain)] * 17
+    market = binary_market(name, [0.5] * 10 + [0.55] * 20, SETTLED, open=opens)
+    market["resolutions"][0]["released_at"] = finished_at
+    return market
+
+
+def test_the_summary_of_three_single_trades(spark):
+    markets = one_trade("a", -0.1), one_trade("b", 0.2), one_trade("c", 0.5)
+    (summary,) = rows_of(backtests.backtest_summary(spark, sources_of(spark, *markets), 2))
+    # One move among 29 returns has a Sharpe ratio of sqrt(252 / 29), and holding gains a tenth.
+    assert summary == pytest.approx((3, 2.95 / 3, 0.2, 0.3, -0.1, 0.05, 0.2, 0.35, 0.5, 2 / 3))
+
+
+def test_the_portfolio_averages_each_day_and_tracks_its_drawdown(spark):
+    sources = sources_of(spark, one_trade("a", 0.1), one_trade("b", 0.3))
+    curve = backtests.backtest_portfolio_curve(spark, sources, 3).orderBy("day").collect()
+    assert len(curve) == 29 and curve[10][1:] == (2, 0, 0, 1, 1, 0)
+    assert curve[11][1:] == pytest.approx((2, 2, 0.2, 1.2, 1.2, 0))
+    assert curve[12][1:] == pytest.approx((2, 2, -0.1, 1.08, 1.2, 0.1))
+
+
+def test_walking_forward_chooses_the_window_on_earlier_quarters(spark):
+    markets = one_trade("spring", 0.2), one_trade("summer", -0.1, JANUARY + 200 * DAY)
+    quarters = backtests.backtest_walk_forward(spark, sources_of(spark, *markets), [2, 3])
+    assert rows_of(quarters) == [("2024-Q3", 2, 1, 0.2, 1, -0.1)]
+
+
+def test_a_position_is_sold_at_the_last_close_before_resolution(spark):
+    settled = JANUARY + 3 * DAY + 5
+    market = binary_market("m", [0.2, 0.4, 0.5, 0.6, 0.9], [settled], open=[0.2, 0.2, 0.4, 0.5, 0.9])
+    result = backtests.backtest_to_resolution(spark, sources_of(spark, market), 2)
+    assert rows_of(result) == [("m", settled, 4, 2, 1, 0.5)]

@@ -64,11 +64,16 @@ def test_quantiles_are_interpolated_like_numpy(table, values):
         assert found == pytest.approx(np.quantile(values[key], list(levels.values())))
 
 
-def test_a_series_that_spans_arrow_batches_is_summarized_whole(table, values, settings):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
-
-    def summarize(rows):
-        return None if len(rows) == 1 else {"values": rows["value"].tolist()}
-
-    result = series.summarize_series(table, "key", ["step"], summarize, "values array<bigint>")
-    assert dict(result.collect()) == {key: own for key, own in values.items() if len(own) > 1}
+@pytest.mark.parametrize("arrow_rows", [7, 10_000])
+def test_a_long_series_is_summarized_whole_in_bounded_batches(table, values, settings, arrow_rows):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": arrow_rows})
+
+    def summarize(batches):
+        parts = [rows["value"].tolist() for rows in batches]
+        seen = sum(parts, [])
+        return None if len(seen) == 1 else {"values": seen, "largest": max(map(len, parts))}
+
+    schema = "values array<bigint>, largest int"
+    rows = series.summarize_series(table, "key", ["step"], summarize, schema).collect()
+    assert {row.key: row.values for row in rows} == {k: v for k, v in values.items() if len(v) > 1}
+    assert max(row.largest for row in rows) == min(arrow_rows, 40)
