@@ -9,27 +9,33 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from oddsledger.functions.batches import Batches
 from oddsledger.functions.dates import month_of_day
 from oddsledger.operators.components import lowest_reachable
 from oddsledger.schemas import arrow_schema, columns_of, ddl
-from oddsledger.session import checkpoint, spread
+from oddsledger.session import checkpoint, spread, stored
 
 LONGEST_MONTH = 31
 # Series per tile: of one month's changes, and of whole histories.
-MONTH_TILE_ROWS = 2048
+MONTH_TILE_ROWS = 32_768
 HISTORY_TILE_ROWS = 256
 # The chance that the hashed search misses a pair lying exactly on the threshold.
 MISS_PROBABILITY = 0.005
 
 _HYPERPLANE_SEED = 7
 _MOST_BITS = 32
+# Series per hash bucket, and products that a task holds at once.
+_BUCKET_ROWS = 2048
+_PRODUCTS_AT_ONCE = 2_000_000
 # Slack for binary arithmetic, so that a correlation exactly on the threshold counts.
 _NOISE = 1e-12
 _PAIRING = ["low_tile", "high_tile"]
+_HASHED_PAIR = columns_of(
+    "period string, instrument_a string, instrument_b string, correlation double"
+)
 _CORRELATED_PAIR = columns_of(
     """instrument_a string, instrument_b string, market_a string, market_b string,
     common_days bigint, correlation double"""
@@ -181,80 +187,90 @@ def correlations_within(
     return once.agg(F.max("correlation").alias("correlation"))
 
 
-def _hash_buckets(
-    shapes: DataFrame, kept: list[str], bits: int, threshold: float, miss_probability: float
-) -> DataFrame:
-    """The ``kept`` columns of each shape, once per band of ``bits`` random hyperplanes.
+def _hyperplanes(
+    shapes: DataFrame, keys: list[str], threshold: float, miss_probability: float, tile_rows: int
+) -> np.ndarray:
+    """Bands of random hyperplanes (Charikar, 2002), as an array of (band, day, plane).
 
-    ``bucket`` says on which side of each plane the shape, or its mirror image, lies (Charikar,
-    2002). There are enough bands for a pair on the threshold to meet but for ``miss_probability``.
+    A band cuts the largest group into buckets of a bounded expected size. There are enough bands
+    for a pair on the threshold to share some bucket but for ``miss_probability``.
     """
-    collision = (1 - math.acos(threshold) / math.pi) ** bits
-    bands = math.ceil(-math.log(miss_probability) / collision)
-    planes = np.random.default_rng(_HYPERPLANE_SEED).standard_normal((bands, LONGEST_MONTH, bits))
+    largest = shapes.groupBy(*keys).count().agg(F.max("count")).first()[0] or 1
+    bits = min((largest // min(tile_rows, _BUCKET_ROWS)).bit_length() + 1, _MOST_BITS)
+    apart = math.acos(threshold) / math.pi
+    missed = max(1 - (1 - apart) ** bits - apart**bits, miss_probability)
+    bands = math.ceil(math.log(miss_probability) / math.log(missed))
+    return np.random.default_rng(_HYPERPLANE_SEED).standard_normal((bands, LONGEST_MONTH, bits))
+
+
+def _buckets(matrix: np.ndarray, normals: np.ndarray) -> np.ndarray:
+    """On which side of each plane a shape, or its mirror image, lies."""
+    sides = matrix @ normals > 0
+    return (sides != sides[:, :1]) @ (1 << np.arange(normals.shape[1]))
+
+
+def _in_buckets(shapes: DataFrame, planes: np.ndarray) -> DataFrame:
+    """Each row once per ``band``, with its ``bucket``. The hashing runs once, into a table."""
 
     def hash_into_buckets(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix, owners = _shape_matrix(batch["shape"]), batch.select(kept)
+            matrix = _shape_matrix(batch["shape"])
             for band, normals in enumerate(planes):
-                sides = matrix @ normals > 0
-                bucket = (sides != sides[:, :1]) @ (1 << np.arange(bits)) + (band << bits)
-                yield owners.append_column("bucket", pa.array(bucket))
+                banded = batch.append_column("band", pa.repeat(band, batch.num_rows))
+                yield banded.append_column("bucket", pa.array(_buckets(matrix, normals)))
 
-    kinds = dict(shapes.dtypes)
-    columns = {name: kinds[name] for name in kept} | {"bucket": "bigint"}
-    return shapes.mapInArrow(hash_into_buckets, ddl(columns))
+    columns = dict(shapes.dtypes) | {"band": "bigint", "bucket": "bigint"}
+    return stored(shapes.mapInArrow(hash_into_buckets, ddl(columns)))
 
 
-def _bits_to_separate(shapes: DataFrame, keys: list[str], bucket_rows: float) -> int:
-    """The hyperplanes that cut the largest group into buckets of about ``bucket_rows``."""
-    largest = shapes.groupBy(*keys).count().agg(F.max("count")).first()[0] or 1
-    return min(int(largest / bucket_rows).bit_length() + 1, _MOST_BITS)
-
-
-def _colliding_pairs(buckets: DataFrame, tile_rows: int) -> DataFrame:
-    """The instruments of different markets that meet in some bucket of a month."""
-    keys = ["period", "bucket"]
-    # Series that move as one fill a bucket with the same members in every band; one is enough.
-    sizes = (
-        buckets.groupBy(*keys)
-        .agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("instrument_id")).alias("members"))
-        .groupBy("period", "count", "members")
-        .agg(F.min("bucket").alias("bucket"))
-    )
-    tiles = _in_tiles(buckets, "instrument_id", sizes.drop("members"), keys, tile_rows)
-    tiled = spread(tiles, *keys, *_PAIRING)
-    member = F.struct("tile", "instrument_id", "market_id")
-    side_a, side_b = (tiled.select(*keys, *_PAIRING, member.alias(side)) for side in "ab")
-    return (
-        side_a.join(side_b, keys + _PAIRING)
-        .where("a.instrument_id < b.instrument_id AND a.market_id <> b.market_id")
-        .where("low_tile = high_tile OR a.tile <> b.tile")
-        .selectExpr("period", "a.instrument_id AS instrument_a", "b.instrument_id AS instrument_b")
-        .distinct()
-    )
+def _pairings(rows: DataFrame, by: str, keys: list[str], tile_rows: int) -> GroupedData:
+    tiled = _in_tiles(rows, by, rows.groupBy(*keys).count(), keys, tile_rows)
+    return spread(tiled, *keys, *_PAIRING).groupBy(*keys, *_PAIRING)
+
+
+def _strong_pairs(
+    pairing: pa.Table, matrix: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Both row numbers and the correlation of pairs that reach ±threshold, a strip at a time."""
+    low, high = _sides(pairing)
+    one_tile, others = np.array_equal(low, high), matrix[high]
+    step = _PRODUCTS_AT_ONCE // max(len(high), 1) + 1
+    for start in range(0, len(low), step):
+        strip, skipped = low[start : start + step], start * one_tile
+        products = matrix[strip] @ others[skipped:].T
+        strong = np.abs(products) >= threshold - _NOISE
+        rows, columns = np.nonzero(np.triu(strong, 1) if one_tile else strong)
+        yield strip[rows], high[skipped + columns], products[rows, columns]
 
 
 def hashed_correlated_pairs(
-    shapes: DataFrame, threshold: float, tile_rows: int = MONTH_TILE_ROWS
+    shapes: DataFrame, threshold: float, tile_rows: int = _BUCKET_ROWS * 2
 ) -> DataFrame:
     """Pairs of one month's shapes that correlate at ``threshold`` or more, by random hyperplanes.
 
-    Only shapes that share a bucket are compared, and buckets are so many that few meet by chance.
-    Each candidate is then checked exactly, so no pair is false and very few are missed.
+    Shapes are compared exactly inside each bucket, so no pair is false and very few are missed. A
+    pair is reported by the first band in which it meets, so only results ever become rows.
     """
     shapes = checkpoint(shapes)
-    bits = _bits_to_separate(shapes, ["period"], bucket_rows=1 / 4)
-    owners = ["instrument_id", "market_id", "period"]
-    buckets = _hash_buckets(shapes, owners, bits, threshold, MISS_PROBABILITY)
-    pairs = _colliding_pairs(buckets, tile_rows)
-    for side in "ab":
-        instrument, shape = f"instrument_{side}", f"shape_{side}"
-        named = shapes.select("period", "instrument_id", "shape").toDF("period", instrument, shape)
-        pairs = pairs.join(named, ["period", instrument])
-    correlation = F.least(_dot(F.col("shape_a"), F.col("shape_b")), F.lit(1.0)).alias("correlation")
-    checked = pairs.select("period", "instrument_a", "instrument_b", correlation)
-    return checked.where(F.col("correlation") >= threshold - _NOISE)
+    planes = _hyperplanes(shapes, ["period"], threshold, MISS_PROBABILITY, tile_rows)
+    schema = arrow_schema(_HASHED_PAIR)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairing = pa.Table.from_batches(batches).sort_by("instrument_id")
+        matrix = _shape_matrix(pairing["shape"].combine_chunks())
+        markets = pairing["market_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+        earlier = [_buckets(matrix, normals) for normals in planes[: pairing["band"][0].as_py()]]
+        for a, b, correlation in _strong_pairs(pairing, matrix, threshold):
+            new = correlation >= threshold - _NOISE
+            for labels in (markets, *earlier):
+                new &= labels[a] != labels[b]
+            ends = [pairing["instrument_id"].take(rows) for rows in np.sort([a[new], b[new]], 0)]
+            columns = [pairing["period"].take(a[new]), *ends, np.minimum(correlation[new], 1)]
+            yield from pa.table(columns, schema).to_batches()
+
+    keys = ["period", "band", "bucket"]
+    pairings = _pairings(_in_buckets(shapes, planes), "instrument_id", keys, tile_rows)
+    return pairings.applyInArrow(compare, ddl(_HASHED_PAIR))
 
 
 def correlation_links(
@@ -275,9 +291,9 @@ def correlation_links(
     def link_pairing(pairing: pa.Table) -> pa.Table:
         matrix = _shape_matrix(pairing["shape"].combine_chunks())
         markets, owner = np.unique(pairing["market_id"].to_numpy(), return_inverse=True)
-        low, high = _sides(pairing)
-        rows, columns = np.nonzero(np.abs(matrix[low] @ matrix[high].T) >= threshold - _NOISE)
-        root = lowest_reachable(len(markets), owner[low][rows], owner[high][columns])
+        root = np.arange(len(markets))
+        for a, b, _ in _strong_pairs(pairing, matrix, threshold):
+            root = lowest_reachable(len(markets), root[owner[a]], root[owner[b]])[root]
         linked = root != np.arange(len(markets))
         ends = {"market_a": markets[root[linked]], "market_b": markets[linked]}
         return pa.table({name: pa.array(values, pa.string()) for name, values in ends.items()})
@@ -290,9 +306,7 @@ def correlation_links(
         .select("market_a", "market_b")
     )
     if miss_probability > 0:
-        bits = _bits_to_separate(distinct, keys, bucket_rows=tile_rows / 2)
-        distinct = _hash_buckets(distinct, distinct.columns, bits, threshold, miss_probability)
-        keys = [*keys, "bucket"]
-    tiled = _in_tiles(distinct, "shape", distinct.groupBy(*keys).count(), keys, tile_rows)
-    pairings = spread(tiled, *keys, *_PAIRING).groupBy(*keys, *_PAIRING)
+        planes = _hyperplanes(distinct, keys, threshold, miss_probability, tile_rows)
+        distinct, keys = _in_buckets(distinct, planes), [*keys, "band", "bucket"]
+    pairings = _pairings(distinct, "shape", keys, tile_rows)
     return pairings.applyInArrow(link_pairing, "market_a string, market_b string").union(copies)
