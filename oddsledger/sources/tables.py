@@ -5,7 +5,9 @@ from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from oddsledger.functions.numbers import finite
 from oddsledger.operators.relational import scan_by_keys
 from oddsledger.schemas import INPUT_TABLES, Columns, ddl
 from oddsledger.session import empty_table, tune_joins
@@ -19,16 +21,35 @@ def declared_columns(table: str) -> Columns:
     return INPUT_TABLES[table]
 
 
+def _typed(df: DataFrame, table: str) -> DataFrame:
+    columns = declared_columns(table).items()
+    return df.selectExpr(*[f"try_cast(`{name}` AS {kind}) AS `{name}`" for name, kind in columns])
+
+
+def _doubles(table: str) -> list[str]:
+    return [name for name, kind in declared_columns(table).items() if kind == "double"]
+
+
 def as_declared(df: DataFrame, table: str) -> DataFrame:
     """The declared columns in their declared types, with NaN and infinities as null."""
+    return _typed(df, table).withColumns({name: finite(F.col(name)) for name in _doubles(table)})
+
+
+def _narrowed(df: DataFrame, table: str, where: Column | str) -> DataFrame:
+    """Apply ``where`` to the stored values, which a source can do, if that cannot lose a row.
+
+    It cannot if Spark finds that ``where`` ignores each double or rejects it when it is null: rows
+    with a NaN then either fare as they will later, or are to be dropped in any case.
+    """
 
-    def typed(name: str, kind: str) -> str:
-        value = f"try_cast(`{name}` AS {kind})"
-        if kind == "double":
-            value = f"CASE WHEN abs({value}) < double('Infinity') THEN {value} END"
-        return f"{value} AS `{name}`"
+    def plan(rows: DataFrame):
+        return rows.where(where).select()._jdf.queryExecution().optimizedPlan()
 
-    return df.selectExpr(*[typed(name, kind) for name, kind in declared_columns(table).items()])
+    typed = _typed(df, table)
+    blanked = [plan(typed.withColumn(name, F.lit(None).cast("double"))) for name in _doubles(table)]
+    harmless = plan(typed), plan(typed.where(F.lit(False)))
+    safe = all(any(map(own.sameResult, harmless)) for own in blanked)
+    return typed.where(where) if safe else typed
 
 
 def key_ranges(column: str, readers: int) -> list[str]:
@@ -111,13 +132,16 @@ class Sources:
     ) -> DataFrame:
         """Chosen columns of the rows that pass ``where`` and belong to a key of ``key_table``.
 
-        The projection and the filter are pushed to the source. The key is the first column of
-        ``key_table``.
+        The projection is pushed to the source, and so is the filter unless it accepts a missing
+        double, which may be stored as NaN. The key is the first column of ``key_table``.
         """
         unknown = [name for name in columns if name not in declared_columns(table)]
         if unknown:
             raise ValueError(f"{table} has no column {', '.join(unknown)}")
-        rows = self[table] if where is None else self[table].where(where)
+        if where is None:
+            rows = self[table]
+        else:
+            rows = as_declared(_narrowed(self._load(table), table, where), table).where(where)
         if key_table is not None:
             keys = self[key_table]
             rows = scan_by_keys(rows, keys, keys.columns[0])

@@ -1,5 +1,6 @@
 """Reading source tables from folders, catalogs and databases."""
 
+import math
 import uuid
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrameReader
 from oddsledger.operators.relational import union_all
 from oddsledger.plans.export import scan_source_table
 from oddsledger.sources.tables import Sources, key_ranges
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_sources
 
 
 @pytest.mark.parametrize("readers", [1, 2, 7])
@@ -48,3 +49,14 @@ def test_unknown_tables_columns_and_folders_fail(spark, odd_folder, tmp_path):
         scan_source_table(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         Sources.from_release(spark, str(tmp_path / "missing"))
+
+
+def test_a_price_filter_reaches_the_scan_and_nan_still_reads_as_null(spark, tmp_path, capsys):
+    closes = [0.5, 0.95, math.nan, math.inf]
+    folder = write_sources(tmp_path, price_bars=[{"close": close} for close in closes])
+    cases = {"close > 0.9": [0.95], "close IS NULL": [None] * 2, "nvl(close, 0) < 0.5": [None] * 2}
+    for where, expected in cases.items():
+        rows = Sources.from_folder(spark, folder).scan("price_bars", ["close"], where)
+        assert [row.close for row in rows.collect()] == expected
+        rows.explain("formatted")
+    assert "GreaterThan(close,0.9)" in capsys.readouterr().out
