@@ -45,6 +45,7 @@ REPORTS = {
         tape.genuine_trades,
         tape.marks_from_polls,
         tape.daily_bars_from_trades,
+        tape.candles_against_tape,
         tape.approx_busiest_instruments,
         dynamics.price_jump_events,
         dynamics.category_dynamics,

@@ -1,16 +1,17 @@
 """Jobs on the trade tape: real executions, synthetic marks, daily bars and busy instruments."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsledger.config import DEFAULT_CONFIG, ReleaseConfig
-from oddsledger.functions.dates import day_of_epoch, end_of_day
+from oddsledger.functions.dates import DAY, day_of_epoch, end_of_day
 from oddsledger.functions.labels import is_mark
 from oddsledger.functions.numbers import is_probability
 from oddsledger.operators.checks import total
 from oddsledger.operators.markets import genuine_only
 from oddsledger.operators.normalize import enrich_trades, flag_derived
 from oddsledger.operators.trades import dedupe_trades, parse_polls, price_changes, tick, with_period
+from oddsledger.plans import views
 from oddsledger.session import scratch_folder
 from oddsledger.sources.tables import SourceLike, as_sources
 
@@ -85,6 +86,41 @@ def daily_bars_from_trades(
     )
 
 
+def candles_against_tape(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Check each candle against the published trades of the 24 hours up to its close.
+
+    Gives the number of those trades with a valid price, how many lie outside the candle's range,
+    their own range and last price, and the gap between the two closes.
+    """
+    sources, price = as_sources(spark, source), F.col("price")
+
+    def day_ending_at(seconds: Column) -> Column:
+        """Days that include their closing midnight, so that most candles cover just one."""
+        return F.floor((seconds - 1) / DAY)
+
+    unique = dedupe_trades(with_period(sources["trades"])).where(is_probability(price))
+    trades = unique.withColumn("day", day_ending_at(F.col("observed_at")))
+    candles = views.source_rows(sources, "candles_1d").withColumn(
+        "span", F.struct(F.col("observed_at").alias("end"), "low", "high")
+    )
+    end, key = F.col("span.end"), ["instrument_id", "span"]
+    days = F.explode(F.sequence(day_ending_at(end - DAY + 1), day_ending_at(end))).alias("day")
+    # Repeats of a candle meet their trades only once.
+    spans = candles.select(*key).distinct().select("*", days)
+    covered = trades.join(spans, ["instrument_id", "day"])
+    outside = (price < F.col("span.low")) | (price > F.col("span.high"))
+    tapes = covered.where(F.col("observed_at").between(end - DAY + 1, end)).groupBy(*key).agg(
+        F.count("*").alias("trade_count"),
+        F.count_if(outside).alias("outside_trades"),
+        F.min(price).alias("tape_low"),
+        F.max(price).alias("tape_high"),
+        F.max(tick())["price"].alias("tape_close"),
+    )
+    gap = (F.col("close") - F.col("tape_close")).alias("close_gap")
+    own = "price_bar_id", "instrument_id", "observed_at", "close"
+    return candles.join(tapes, key).select(*own, *tapes.drop(*key).columns, gap)
+
+
 def approx_busiest_instruments(
     spark: SparkSession, source: SourceLike, one_in: int = 200
 ) -> DataFrame:
