@@ -6,9 +6,10 @@ import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddsledger.config import CREDENTIAL_VARIABLE, USER_VARIABLE, License, ReleaseConfig
-from oddsledger.plans import convert, export, manifests, publish, release_audits, releases
+from oddsledger.plans import convert, export, manifests, publish, release_audits, releases, repair
 from oddsledger.plans.reports import REPORTS
 from oddsledger.schemas import PUBLISHED
 from oddsledger.session import get_spark
@@ -18,6 +19,8 @@ from oddsledger.streaming.launch import STREAMS, launch
 
 EXIT_ISSUES_FOUND = 3
 
+_ISSUES = {"audit": "status = 'FAIL'", "convert": "action = 'failed'"}
+
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], DataFrame]
 
@@ -47,20 +50,23 @@ def _export(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _convert(spark: SparkSession, options: Options) -> DataFrame:
-    """Convert an export's unfinished months to typed, deduplicated Parquet."""
-    return convert.convert_tables(spark, options.raw, options.out, options.table, options.month)
+    """Convert an export's unfinished months to Parquet, and exit with status 3 if one fails."""
+    selection = options.raw, options.out, options.table, options.month
+    return convert.convert_tables(spark, *selection, keep_going=True, plain=options.plain)
 
 
 def _manifests(spark: SparkSession, options: Options) -> DataFrame:
-    """Write a checksummed manifest into each month folder."""
-    return manifests.write_manifests(
+    """Write a checksummed manifest into each month folder, and give the ids and totals."""
+    run = manifests.write_manifests(
         spark, options.root, options.table, options.month, options.dry_run, _config(options)
     )
+    return run.totals.orderBy(F.desc("period"), "table_name", "venue")
 
 
 def _snapshot(spark: SparkSession, options: Options) -> DataFrame:
-    """Give each release's content hash and totals."""
-    return manifests.release_snapshot(spark, list_tree(spark, options.root))
+    """Give the content hash and totals of each release, or of one table or month of it."""
+    tree = list_tree(spark, options.root, table=options.table, month=options.month)
+    return manifests.release_snapshot(spark, tree)
 
 
 def _publish(spark: SparkSession, options: Options) -> DataFrame:
@@ -78,6 +84,12 @@ def _audit(spark: SparkSession, options: Options) -> DataFrame:
     return verdicts
 
 
+def _repair(spark: SparkSession, options: Options) -> DataFrame:
+    """Rebuild each release in a new folder, with valid JSON, right months and no repeated trade."""
+    tree = list_tree(spark, options.root)
+    return repair.repair_release(spark, tree, options.out, options.losses, _config(options))
+
+
 def _report(spark: SparkSession, options: Options) -> DataFrame:
     """Run one analysis or source audit."""
     return REPORTS[options.name](spark, _sources(spark, options.source), **dict(options.set))
@@ -122,6 +134,8 @@ _ARGUMENTS = {
     "--table": {"choices": list(PUBLISHED), "help": "only this table"},
     "--month": {"metavar": "YYYY-MM", "help": "only this month"},
     "--resume": {"action": "store_true", "help": "skip the months that are complete"},
+    "--plain": {"action": "store_true", "help": "write YYYY/MM folders even in a new release"},
+    "--losses": {"metavar": "FOLDER", "help": "where to list what could not be repaired"},
     "--dry-run": {"action": "store_true", "help": "write nothing"},
     "--cutoff": {"type": int, "help": "leave out facts after this unix time"},
     "--venue": {"default": ReleaseConfig.venue, "help": "the venue that records name"},
@@ -136,11 +150,12 @@ _ARGUMENTS = {
 }
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "export": (_export, ["source", "out", "--table", "--resume", "--venue", "--attribution"]),
-    "convert": (_convert, ["raw", "out", "--table", "--month"]),
+    "convert": (_convert, ["raw", "out", "--table", "--month", "--plain"]),
     "manifests": (_manifests, ["root", "--table", "--month", "--dry-run", "--attribution"]),
-    "snapshot": (_snapshot, ["root"]),
+    "snapshot": (_snapshot, ["root", "--table", "--month"]),
     "publish": (_publish, ["source", "root", "--cutoff", "--venue", "--attribution"]),
     "audit": (_audit, ["root", "--attribution"]),
+    "repair": (_repair, ["root", "out", "--losses", "--attribution"]),
     "report": (_report, ["name", "source", "--set"]),
     "stream": (_stream, ["job", "inbox", "state", "--catalog", "--every"]),
     "sql": (_sql, ["release", "query"]),
@@ -167,5 +182,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result.write.parquet(options.save)
     else:
         result.show(options.rows, truncate=70)
-    failed = options.command == "audit" and not result.where("status = 'FAIL'").isEmpty()
-    return EXIT_ISSUES_FOUND if failed else 0
+    issue = _ISSUES.get(options.command)
+    return EXIT_ISSUES_FOUND if issue and not result.where(issue).isEmpty() else 0

@@ -9,11 +9,8 @@ USER_VARIABLE = "ODDSLEDGER_USER"
 CREDENTIAL_VARIABLE = "ODDSLEDGER_CREDENTIAL"
 CREDENTIAL_FRAGMENT_LENGTH = 24
 
-# Defaults of the ready-made jobs: the export cutoff (2026-06-11 16:30:16 UTC), the moment of the
-# point-in-time views (the start of 2026) and a made-up credential for trying the guard.
-DEFAULT_CUTOFF = 1781195416
+# The moment that point-in-time views show unless they are given another: the start of 2026.
 DEFAULT_MOMENT = 1767225600
-EXAMPLE_CREDENTIAL = "example-service-key-0000-not-a-real-one"
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 import calendar
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,13 +32,23 @@ def month_of_epoch(seconds: Column) -> Column:
     return F.coalesce(month_of_day(day_of_epoch(seconds)), F.lit(UNKNOWN_PERIOD))
 
 
+def within_months(seconds: Column, periods: Sequence[str]) -> Column:
+    """A range that a scan can skip by, which holds all times of the ascending periods."""
+    if UNKNOWN_PERIOD in periods or not all(map(is_period, periods)):
+        return F.lit(True)
+    return (seconds >= _month_range(periods[0])[0]) & (seconds < _month_range(periods[-1])[1])
+
+
+def _month_range(period: str) -> tuple[int, int]:
+    year, month = map(int, period.split("-"))
+    start = calendar.timegm((year, month, 1, 0, 0, 0))
+    return start, start + calendar.monthrange(year, month)[1] * DAY
+
+
 def outside_months(seconds: Column, periods: Iterable[str]) -> Column:
     """Whether a time is missing or in none of the periods, as ranges that a scan can skip by."""
-    starts, ends = set(), set()
-    for period in filter(is_period, periods):
-        year, month = map(int, period.split("-"))
-        starts.add(start := calendar.timegm((year, month, 1, 0, 0, 0)))
-        ends.add(start + calendar.monthrange(year, month)[1] * DAY)
+    ranges = [_month_range(period) for period in periods if is_period(period)]
+    starts, ends = {start for start, _ in ranges}, {end for _, end in ranges}
     outside = F.lit(True)
     for start, end in zip(sorted(starts - ends), sorted(ends - starts)):
         outside &= (seconds < start) | (seconds >= end)

@@ -44,16 +44,6 @@ def scan_by_keys(facts: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     return facts.join(wanted, F.expr(f"{on} = _wanted"), "left_semi")
 
 
-def salted_lookup(facts: DataFrame, lookup: DataFrame, on: str, by: str, salts: int) -> DataFrame:
-    """A left join that deals each key's facts to ``salts`` tasks, by the hash of column ``by``.
-
-    This is for stateful streams, in which Spark cannot split a hot key by itself.
-    """
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(by), F.lit(salts)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return dealt.join(copies, [on, "_salt"], "left").drop("_salt")
-
-
 def without_parent(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
     """The rows whose non-null ``on`` matches no parent."""
     return child.where(F.col(on).isNotNull()).join(parent.select(on), on, "left_anti")

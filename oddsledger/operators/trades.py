@@ -1,5 +1,7 @@
 """The trade tape: removing repeated events, deriving marks from polls and building bars."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -26,12 +28,15 @@ def with_period(trades: DataFrame) -> DataFrame:
     return trades.withColumn("period", month_of_epoch(F.col("observed_at")))
 
 
-def dedupe_trades(trades: DataFrame, scope: str = "month") -> DataFrame:
-    """Keep the earliest received copy of each event, per ``period`` or, if "global", overall."""
+def dedupe_trades(trades: DataFrame, scope: str = "month", within: Sequence[str] = ()) -> DataFrame:
+    """Keep the earliest received copy of each event, per ``period`` or, if "global", overall.
+
+    Trades that differ in a column of ``within`` are never copies.
+    """
     if scope not in ("month", "global"):
         raise ValueError(f"scope must be 'month' or 'global', not {scope!r}")
     keys = [event_key(), "period"] if scope == "month" else [event_key()]
-    return first_per_key(trades, keys, [arrival_rank()])
+    return first_per_key(trades, [*keys, *within], [arrival_rank()])
 
 
 def parse_polls(polls: DataFrame) -> DataFrame:

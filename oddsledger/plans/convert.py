@@ -1,24 +1,40 @@
 """Convert an export's JSON lines into typed, deduplicated monthly Parquet."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsledger.operators.checks import total
 from oddsledger.operators.lines import accepted_rows, parse_lines, rejected_lines
 from oddsledger.operators.trades import dedupe_trades
-from oddsledger.schemas import choose_tables
+from oddsledger.schemas import PUBLISHED, choose_tables
 from oddsledger.session import cached, in_parallel, small_table
-from oddsledger.sources.monthly import MonthlyTable, check_period
+from oddsledger.sources.file_tree import data_files, file_inventory, list_tree
+from oddsledger.sources.monthly import MonthlyTable, check_period, wave_rows
+from oddsledger.sources.waves import plan_waves, run_waves
 
 REJECTED_FOLDER = "rejected"
 
+_TYPICAL_LINE_BYTES = 800
 _REPORT = """table_name string, period string, action string, line_count bigint, blank_lines bigint,
-    rejected_lines bigint, duplicate_rows bigint, row_count bigint"""
+    rejected_lines bigint, duplicate_rows bigint, row_count bigint, unreadable_files bigint"""
 
 logger = logging.getLogger(__name__)
 
 
+class _Month(NamedTuple):
+    period: str
+    action: str
+    line_count: int | None = None
+    blank_lines: int | None = None
+    rejected_lines: int | None = None
+    duplicate_rows: int | None = None
+    row_count: int = 0
+    unreadable_files: int = 0
+
+
 def read_jsonl(spark: SparkSession, raw: str, table: str) -> tuple[DataFrame, DataFrame]:
     """An exported table's typed rows, and the lines that are not one strict JSON object."""
     parsed = parse_lines(MonthlyTable.raw_lines(spark, raw, table).read(), table)
@@ -26,54 +42,86 @@ def read_jsonl(spark: SparkSession, raw: str, table: str) -> tuple[DataFrame, Da
 
 
 def convert_tables(
-    spark: SparkSession, raw: str, out: str, table: str | None = None, month: str | None = None
+    spark: SparkSession,
+    raw: str,
+    out: str,
+    table: str | None = None,
+    month: str | None = None,
+    keep_going: bool = False,
+    plain: bool = False,
+    table_type: type[MonthlyTable] = MonthlyTable,
 ) -> DataFrame:
     """Convert everything under ``raw``, or one table or month, and account for every line.
 
-    Months already complete in ``out`` are reported as ``kept`` with their row count and are not
-    read again, so a stopped conversion is simply run once more. Broken lines go to
+    Months that ``out`` has already are reported as ``kept`` with their row count and their lines
+    are not read, so a stopped conversion is simply run once more. Broken lines go to
     ``out/rejected``, by table and month. Trades keep the earliest received copy of each event.
+
+    A month that cannot be written raises its error once all earlier ones are finished. With
+    ``keep_going`` it is reported as ``failed`` instead. New months get plain ``YYYY/MM`` folders if
+    ``plain`` is set or the release has such. ``table_type`` can be a subclass that stores them.
     """
     check_period(month)
-    reports = in_parallel(
-        spark, lambda name: _convert_table(spark, raw, out, name, month), choose_tables(table)
-    )
+    plain = plain or any(MonthlyTable.parquet(spark, out, name).is_plain() for name in PUBLISHED)
+
+    def convert(name: str) -> list[tuple]:
+        lines = MonthlyTable.raw_lines(spark, raw, name)
+        aside = MonthlyTable.raw_lines(spark, f"{out}/{REJECTED_FOLDER}", name)
+        target = table_type.parquet(spark, out, name, plain)
+        sizes = {period: size for period, size in lines.sizes().items() if month in (None, period)}
+        if not sizes:
+            logger.warning("%s has no exported lines to convert", name)
+        kept = _kept_months(target, month)
+        pending = {period: sizes[period] for period in sizes.keys() - {own.period for own in kept}}
+        converted = run_waves(
+            plan_waves(pending, wave_rows(spark) * _TYPICAL_LINE_BYTES),
+            lambda periods: _convert_months(lines.read(periods), name, periods, target, aside),
+            (lambda period: _Month(period, "failed")) if keep_going else None,
+        )
+        return [(name, *own) for own in sorted(kept + converted)]
+
+    reports = in_parallel(spark, convert, choose_tables(table))
     return small_table(spark, [row for report in reports for row in report], _REPORT)
 
 
-def _convert_table(
-    spark: SparkSession, raw: str, out: str, table: str, month: str | None
-) -> list[tuple]:
-    lines = MonthlyTable.raw_lines(spark, raw, table)
-    periods = {period for period in lines.periods() if month in (None, period)}
-    if not periods:
-        logger.warning("%s has no exported lines to convert", table)
-    target, report = MonthlyTable.parquet(spark, out, table), []
-    if finished := periods & target.completed().keys():
-        counts = target.row_counts(finished)
-        unread = (None,) * 4
-        report += [(table, period, "kept", *unread, counts.get(period, 0)) for period in finished]
-    if pending := periods - finished:
-        report += _convert_months(lines.read(pending), out, table, pending)
-    return sorted(report)
-
-
-def _convert_months(lines: DataFrame, out: str, table: str, periods: set[str]) -> list[tuple]:
-    spark = lines.sparkSession
+def _kept_months(target: MonthlyTable, month: str | None) -> list[_Month]:
+    """The months that are finished, with their rows counted in the files.
+
+    In a plain tree any data file finishes a month. Elsewhere it takes a marker, which a month of
+    whole files is given if its run stopped between committing and marking it.
+    """
+    target.adopt_staged()
+    marked = {period for period in target.completed() if month in (None, period)}
+    counts = target.row_counts(marked) if marked else {}
+    kept = [_Month(period, "kept", row_count=counts.get(period, 0)) for period in marked]
+    if not (unmarked := {p for p in target.sizes() if month in (None, p)} - marked):
+        return kept
+
+    files = data_files(list_tree(target.spark, *target.folder.rsplit("/", 2), month))
+    inventory = file_inventory(files.where(F.col("period").isin(list(unmarked))))
+    tallies = total("row_count"), F.count_if(F.col("row_count").isNull())
+    for period, rows, unreadable in inventory.groupBy("period").agg(*tallies).collect():
+        if target.is_plain() or not unreadable:
+            target.mark_complete(period, rows)
+            kept.append(_Month(period, "kept", row_count=rows, unreadable_files=unreadable))
+    return kept
+
+
+def _convert_months(
+    lines: DataFrame, table: str, periods: list[str], target: MonthlyTable, aside: MonthlyTable
+) -> list[_Month]:
     with cached(parse_lines(lines, table)) as parsed:
         counted = parsed.groupBy("period").agg(*map(F.count, ["*", "record", "rejected_line"]))
         tallies = {period: tally for period, *tally in counted.collect()}
-        # Broken lines are saved first, so that no month is marked complete without them.
+        # Broken lines are saved first, so that no month is finished without them.
         if any(rejected for _, _, rejected in tallies.values()):
-            aside = MonthlyTable.raw_lines(spark, f"{out}/{REJECTED_FOLDER}", table)
             aside.replace_months(rejected_lines(parsed, table).drop("table_name"))
         rows = accepted_rows(parsed, table)
-        unique = dedupe_trades(rows) if table == "trades" else rows
-        written = MonthlyTable.parquet(spark, out, table).write(unique, periods=periods)
+        written = target.finish(dedupe_trades(rows) if table == "trades" else rows, periods)
 
     report = []
     for period, stored, _ in written:
         read, accepted, rejected = tallies.get(period, (0, 0, 0))
         blank, duplicates = read - accepted - rejected, accepted - stored
-        report.append((table, period, "converted", read, blank, rejected, duplicates, stored))
+        report.append(_Month(period, "converted", read, blank, rejected, duplicates, stored))
     return report

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from oddsledger.config import DEFAULT_CONFIG, EXAMPLE_CREDENTIAL, ReleaseConfig
+from oddsledger.config import DEFAULT_CONFIG, ReleaseConfig
 from oddsledger.operators.secrets import CredentialLeak, holds_fragment
 from oddsledger.plans.records import export_records, write_records
 from oddsledger.schemas import PUBLISHED, SOURCE_DAILY_PERIOD, choose_tables
@@ -46,20 +46,23 @@ def export_tables(
     table: str | None = None,
     resume: bool = False,
     config: ReleaseConfig = DEFAULT_CONFIG,
+    table_type: type[MonthlyTable] = MonthlyTable,
 ) -> DataFrame:
     """Export all five tables, or the named one, and report what was done with each month.
 
     With ``resume``, months that an earlier run marked complete are skipped; without it, every
-    month is written again.
+    month is written again, and one whose source rows are gone is reported as ``stale``.
+    ``table_type`` can be a subclass that stores the months.
     """
     tables = choose_tables(table)
     sources = as_sources(spark, source)
 
     def export(name: str) -> list[MonthStatus]:
-        return write_jsonl_monthly(export_records(sources, name, config), out, name, resume, config)
+        target = table_type.json_lines(spark, out, name)
+        return write_records(export_records(sources, name, config), name, target, config, resume)
 
     report = [
-        (name, month.period, "written" if month.written else "skipped", month.rows)
+        (name, month.period, month.action, month.rows)
         for name, months in zip(tables, in_parallel(spark, export, tables))
         for month in months
     ]
@@ -141,7 +144,7 @@ def export_credential_guard(
     spark: SparkSession,
     source: SourceLike,
     out: str | None = None,
-    config: ReleaseConfig = ReleaseConfig(credential=EXAMPLE_CREDENTIAL),
+    config: ReleaseConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Attempt each table's export on its own, and report which were stopped by the credential."""
     out = out or scratch_folder(spark, "export")

@@ -3,16 +3,18 @@
 import json
 import logging
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsledger.config import DEFAULT_CONFIG, ReleaseConfig
 from oddsledger.functions.batches import Batches
 from oddsledger.functions.json_text import encode_json
 from oddsledger.operators.manifests import UNREADABLE_ROW_COUNT, build_manifests, release_snapshots
-from oddsledger.session import checkpoint
+from oddsledger.schemas import PUBLISHED
+from oddsledger.session import checkpoint, small_table
 from oddsledger.sources.file_tree import (
     MANIFEST_NAME,
     TreeLike,
@@ -22,8 +24,16 @@ from oddsledger.sources.file_tree import (
     list_tree,
     releases_in,
 )
-from oddsledger.sources.storage import exists, qualified, read_bytes, utc_stamp, write_bytes
+from oddsledger.sources.storage import (
+    exists,
+    folder_names,
+    qualified,
+    read_bytes,
+    utc_stamp,
+    write_bytes,
+)
 
+ALL = "all"
 EMPTY_RELEASE = {
     "snapshot_id": "(no files)",
     "partition_count": 0,
@@ -92,6 +102,41 @@ def store_manifests(
     )
 
 
+class ManifestRun(NamedTuple):
+    """What a run wrote, per month, and the ``selection_totals`` that it ends with."""
+
+    manifests: DataFrame
+    totals: DataFrame
+
+
+def selection_totals(
+    inventory: DataFrame, venues: DataFrame, table: str | None = None, month: str | None = None
+) -> DataFrame:
+    """Per venue, the id and totals of the chosen table and month, and of each part of that choice.
+
+    "all" stands for every table or month. An id hashes its files' hashes in hash order.
+    """
+    key = ["release", "table_name", "period"]
+
+    def levels(column: str, chosen: str | None) -> Column:
+        return F.explode(F.array(column) if chosen else F.array(column, F.lit(ALL)))
+
+    covered = inventory.withColumn("of_table", levels("table_name", table))
+    covered = covered.withColumn("of_month", levels("period", month))
+    snapshots = release_snapshots(covered, F.concat_ws("/", "release", "of_table", "of_month"))
+    whole = venues.withColumn("period", F.lit(month or ALL))
+    tables = F.explode(F.lit([table] if table else [*PUBLISHED, ALL]))
+    return (
+        whole.union(inventory.select("release", "period"))
+        .distinct()
+        .withColumn("table_name", tables)
+        .join(snapshots, F.concat_ws("/", *key) == F.col("scope"), "left")
+        .fillna(EMPTY_RELEASE)
+        .select(*key, "partition_count", "total_rows", "snapshot_id")
+        .withColumnRenamed("release", "venue")
+    )
+
+
 def write_manifests(
     spark: SparkSession,
     root: str,
@@ -99,17 +144,19 @@ def write_manifests(
     month: str | None = None,
     dry_run: bool = False,
     config: ReleaseConfig = DEFAULT_CONFIG,
-) -> DataFrame:
+) -> ManifestRun:
     """Write a manifest into every month folder of the releases under ``root``.
 
-    ``table`` and ``month`` limit the run, and ``dry_run`` gives the same rows without writing.
-    An unreadable file is logged and listed with a row count of -1.
+    ``table`` and ``month`` limit the run, and ``dry_run`` gives the same results without writing.
+    An unreadable file is logged and counts -1 rows.
     """
     files = data_files(list_tree(spark, root, table=table, month=month))
-    months = store_manifests(file_inventory(files), root, config, dry_run)
+    inventory = checkpoint(file_inventory(files))
+    months = store_manifests(inventory, root, config, dry_run)
     if damaged := months.where(F.array_contains("files.row_count", UNREADABLE_ROW_COUNT)).count():
         logger.warning("%d month folders hold unreadable files, listed with -1 rows", damaged)
-    return months
+    venues = small_table(spark, zip(folder_names(qualified(spark, root))), "release string")
+    return ManifestRun(months, selection_totals(inventory, venues, table, month))
 
 
 def release_snapshot(spark: SparkSession, tree: TreeLike) -> DataFrame:

@@ -1,16 +1,18 @@
 """Publish releases: from the sources straight to fingerprinted monthly Parquet."""
 
 import json
+import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsledger.config import DEFAULT_CONFIG, DEFAULT_CUTOFF, ReleaseConfig
+from oddsledger.config import DEFAULT_CONFIG, ReleaseConfig
 from oddsledger.operators.manifests import release_snapshots
-from oddsledger.operators.trades import arrival_rank, event_key, with_period
+from oddsledger.operators.trades import arrival_rank, dedupe_trades, event_key, with_period
 from oddsledger.plans.export import without_license
-from oddsledger.plans.manifests import EMPTY_RELEASE, store_manifests
+from oddsledger.plans.manifests import ALL, EMPTY_RELEASE, store_manifests
 from oddsledger.plans.records import release_records, write_records
 from oddsledger.schemas import FACT_TABLES, PUBLISHED, SOURCE_TABLES
 from oddsledger.session import checkpoint, in_parallel, scratch_folder, small_table
@@ -21,7 +23,7 @@ from oddsledger.sources.monthly import MonthlyTable, read_table
 from oddsledger.sources.tables import SourceLike, as_sources
 
 RELEASE_FILE = "_release.json"
-ALL = "all"
+LIMITS_FILE = "_limits.json"
 
 _RELEASE_REPORT = """table_name string, period string, row_count bigint, partition_count bigint,
     snapshot_id string"""
@@ -52,14 +54,18 @@ def build_release(
     tables: Mapping[str, DataFrame],
     out: str,
     config: ReleaseConfig = DEFAULT_CONFIG,
+    limits: Mapping[str, int | None] | None = None,
 ) -> DataFrame:
     """Write tables to ``out/VENUE``, then their manifests, and last the file with the release id.
 
     Returns the rows, month folders and content hash of each month, each table and the release.
     A release that has its id is final: nothing is added, and its files are only checked again.
+    The ``limits`` that the tables were cut at are stored first, and a rerun with others is refused.
     """
     release = storage.qualified(spark, f"{out}/{config.venue}")
+    _fix_limits(release, limits or {})
     if storage.exists(f"{release}/{RELEASE_FILE}"):
+        logging.getLogger(__name__).warning("%s is final; its source is not read", release)
         tables = {table: records.limit(0) for table, records in tables.items()}
     written = write_parquet_monthly(spark, tables, release, config)
     files = data_files(list_tree(spark, out, config.venue))
@@ -77,6 +83,20 @@ def build_release(
     return small_table(spark, overall, _RELEASE_REPORT).union(per_month)
 
 
+def release_limits(release: str) -> dict[str, int] | None:
+    """The ``cutoff`` and ``received_by`` times that a release has, or None if it does not say."""
+    location = f"{release}/{LIMITS_FILE}"
+    return json.loads(storage.read_bytes(location)) if storage.exists(location) else None
+
+
+def _fix_limits(release: str, limits: Mapping[str, int | None]) -> None:
+    wanted = {name: time for name, time in limits.items() if time is not None}
+    if (fixed := release_limits(release)) is None:
+        storage.write_bytes(f"{release}/{LIMITS_FILE}", json.dumps(wanted).encode())
+    elif fixed != wanted:
+        raise ValueError(f"{release} was begun with the limits {fixed}, not {wanted}")
+
+
 def _seal(location: str, summary: dict) -> None:
     if not storage.exists(location):
         storage.write_bytes(location, json.dumps(summary, indent=2).encode())
@@ -107,13 +127,17 @@ def publish_release(
     spark: SparkSession,
     source: SourceLike,
     out: str | None = None,
-    cutoff: int | None = DEFAULT_CUTOFF,
+    cutoff: int | None = None,
     config: ReleaseConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Build a whole release in one call. Run it again after a stop to finish it."""
+    """Build a whole release in one call. Run it again after a stop to finish it.
+
+    All facts are published, unless a ``cutoff`` leaves out those that happened after it.
+    """
     sources = as_sources(spark, source)
     tables = {table: release_records(sources, table, config, cutoff) for table in PUBLISHED}
-    return build_release(spark, tables, out or scratch_folder(spark, "release"), config)
+    out = out or scratch_folder(spark, "release")
+    return build_release(spark, tables, out, config, {"cutoff": cutoff})
 
 
 def publish_trades(
@@ -132,9 +156,9 @@ def publish_trades(
 def publish_next_release(
     spark: SparkSession,
     source: SourceLike,
+    cutoff: int,
     first_out: str | None = None,
     second_out: str | None = None,
-    cutoff: int = DEFAULT_CUTOFF,
     config: ReleaseConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Publish the facts received by the cutoff, then all facts, and report each month's change.
@@ -150,7 +174,8 @@ def publish_next_release(
             table: release_records(sources, table, config, received_by=received_by)
             for table in FACT_TABLES
         }
-        report = build_release(spark, tables, out or scratch_folder(spark, "release"), config)
+        out = out or scratch_folder(spark, "release")
+        report = build_release(spark, tables, out, config, {"received_by": received_by})
         months = report.where(F.col("period") != ALL)
         return months.select("table_name", "period", F.col("row_count").alias(count_name))
 
@@ -170,10 +195,11 @@ def publish_next_release(
 def trade_store(spark: SparkSession, folder: str) -> MergedTable:
     """A monthly table that holds one trade per event, across all months."""
     columns = {"event_key": "string"} | SOURCE_TABLES["trades"] | {"period": "string"}
-    return MergedTable(spark, folder, columns, PUBLISHED["trades"].order)
+    earliest = partial(dedupe_trades, scope="global")
+    return MergedTable(spark, folder, columns, ["event_key"], earliest)
 
 
 def merge_trades(store: MergedTable, batch: DataFrame) -> None:
     """Merge source trades into a ``trade_store``. Batches may come in any order, and again."""
     keyed = with_period(batch).withColumn("event_key", event_key())
-    store.keep_best(keyed, F.col("event_key"), arrival_rank())
+    store.keep_best(keyed, arrival_rank())

@@ -5,22 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsledger.config import DEFAULT_CONFIG, DEFAULT_CUTOFF
+from oddsledger.config import DEFAULT_CONFIG
 from oddsledger.functions.dates import day_of_epoch, month_of_epoch
 from oddsledger.operators.checks import total
 from oddsledger.operators.normalize import daily_bars
 from oddsledger.operators.relational import stack
 from oddsledger.operators.trades import event_key
 from oddsledger.plans import views
-from oddsledger.plans.publish import write_parquet_monthly
+from oddsledger.plans.publish import release_limits, write_parquet_monthly
 from oddsledger.plans.records import release_records
 from oddsledger.schemas import PUBLISHED
 from oddsledger.session import scratch_folder
 from oddsledger.sources.monthly import read_table
+from oddsledger.sources.storage import qualified
 from oddsledger.sources.tables import SourceLike, Sources, as_sources
 
 
-def _trial_release(sources: Sources, tables: Sequence[str], cutoff: int) -> str:
+def _trial_release(sources: Sources, tables: Sequence[str], cutoff: int | None) -> str:
     """Publish tables to a scratch folder, for a reconciliation that was given no release."""
     release = scratch_folder(sources.spark, "release")
     records = {table: release_records(sources, table, DEFAULT_CONFIG, cutoff) for table in tables}
@@ -28,10 +29,11 @@ def _trial_release(sources: Sources, tables: Sequence[str], cutoff: int) -> str:
     return release
 
 
-def _unpublished_rows(sources: Sources, table: str, cutoff: int) -> DataFrame:
+def _unpublished_rows(sources: Sources, table: str, cutoff: int | None) -> DataFrame:
     """A table's source rows, and how many go unpublished for each reason, each row counted once."""
     spec, rows = PUBLISHED[table], views.candidate_rows(sources, table)
-    late = (F.col(spec.event_time) > cutoff if spec.times else F.lit(False)).alias("late")
+    is_cut = spec.times and cutoff is not None
+    late = (F.col(spec.event_time) > cutoff if is_cut else F.lit(False)).alias("late")
     orphan, surplus = F.lit(False), F.lit(0)
     if table == "candles_1d":
         per_instrument = rows.groupBy(late, "instrument_id").count()
@@ -54,14 +56,17 @@ def audit_row_counts(
     spark: SparkSession,
     source: SourceLike,
     release: str | None = None,
-    cutoff: int = DEFAULT_CUTOFF,
+    cutoff: int | None = None,
 ) -> DataFrame:
     """Reconcile the sources' row counts with a release's, and explain every difference.
 
-    Without a ``release`` folder, one is published at the cutoff first.
+    A ``release`` is held to the cutoff stored with it unless another is given. Without a release,
+    one is published at the given cutoff, if any, first.
     """
     sources = as_sources(spark, source)
     release = release or _trial_release(sources, list(PUBLISHED), cutoff)
+    if cutoff is None:
+        cutoff = (release_limits(qualified(spark, release)) or {}).get("cutoff")
     expected = {table: _unpublished_rows(sources, table, cutoff) for table in PUBLISHED}
     published = {
         table: read_table(spark, release, table).agg(F.count("*").alias("published_rows"))
@@ -83,7 +88,7 @@ def audit_series(
     spark: SparkSession,
     source: SourceLike,
     release: str | None = None,
-    cutoff: int = DEFAULT_CUTOFF,
+    cutoff: int | None = None,
     spot_offset: int = 100,
     spot_count: int = 5,
 ) -> DataFrame:

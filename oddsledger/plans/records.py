@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsledger.config import ReleaseConfig
-from oddsledger.functions.dates import outside_months
 from oddsledger.functions.json_text import encode_json
 from oddsledger.operators import normalize
 from oddsledger.operators.secrets import guard_secrets, reporting_leaks
@@ -79,10 +78,8 @@ def write_records(
     With ``resume``, the facts of complete months are dropped as they are read.
     """
     spec = PUBLISHED[table]
-    if resume and spec.times:
-        records = records.where(outside_months(F.col(spec.event_time), target.completed()))
     terms = normalize.license_block(config)
     constants = {"license": terms if target.file_format == "json" else encode_json(terms)}
     guarded = guard_secrets(records, config.credential_fragment)
     with reporting_leaks(table):
-        return target.write(guarded, resume, constants=constants)
+        return target.write(guarded, resume, constants, spec.event_time if spec.times else None)

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oddsledger.config import DEFAULT_CUTOFF
 from oddsledger.functions.dates import day_of_epoch, month_of_day, month_of_epoch
 from oddsledger.operators.checks import (
     KEYED_TABLES,
@@ -36,9 +35,7 @@ def _key_usage(sources: Sources, link: Relation) -> DataFrame:
     return used.agg(F.count("*").alias("rows")).join(parents, "key", "left").fillna(False, "known")
 
 
-def audit_cutoff(
-    spark: SparkSession, source: SourceLike, cutoff: int = DEFAULT_CUTOFF
-) -> DataFrame:
+def audit_cutoff(spark: SparkSession, source: SourceLike, cutoff: int) -> DataFrame:
     """Split each fact table at the cutoff, to tell a timing gap from lost data."""
     sources = as_sources(spark, source)
 

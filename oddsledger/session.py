@@ -63,17 +63,6 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(task_count(df.sparkSession), *keys)
 
 
-@contextmanager
-def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Use another number of shuffle partitions for the length of a ``with`` block."""
-    configured = spark.conf.get(_PARTITIONS_SETTING)
-    spark.conf.set(_PARTITIONS_SETTING, str(count))
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS_SETTING, configured)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """This session's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext

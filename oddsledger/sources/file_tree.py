@@ -7,17 +7,17 @@ with Arrow, because Spark's reader can neither report a broken file nor read pas
 
 import hashlib
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsledger.functions.batches import Batches, each_row, in_chunks
 from oddsledger.functions.numbers import finite
 from oddsledger.schemas import ARROW_TYPES, PUBLISHED, arrow_schema, choose_tables, columns_of, ddl
-from oddsledger.session import small_table, tune_joins
+from oddsledger.session import small_table, spread, stored, tune_joins
 from oddsledger.sources.monthly import check_period
 from oddsledger.sources.storage import (
     file_names,
@@ -43,6 +43,11 @@ _TYPE_NAMES = {str(arrow): name for name, arrow in ARROW_TYPES.items()} | {
 }
 _HASH_BLOCK_BYTES = 4 << 20
 _BATCH_ROWS = 65_536
+# How much of a file's rows a task holds back until the file has proved whole.
+_MOST_HELD_BYTES = 512 << 20
+_FACTS = columns_of("sha256 string, size_bytes bigint, row_count bigint")
+_COLUMN_LIST = pa.field("columns", pa.list_(pa.struct({"name": pa.string(), "type": pa.string()})))
+_FACTS_DDL = f"{ddl(_FACTS)}, columns array<struct<name string, type string>>"
 
 TreeLike = str | DataFrame
 
@@ -72,7 +77,7 @@ def list_tree(
 
     listed = small_table(spark, folders, "folder string").mapInArrow(list_files, ddl(columns))
     # A row here stands for a whole file, so the rows are dealt out by number and not by size.
-    return listed.repartition(spark.sparkContext.defaultParallelism, "path")
+    return spread(listed, "path")
 
 
 def as_tree(spark: SparkSession, tree: TreeLike, packed_name: str) -> DataFrame:
@@ -93,6 +98,13 @@ def releases_in(files: DataFrame) -> DataFrame:
 def month_files(files: DataFrame, table: str | None = None, month: str | None = None) -> DataFrame:
     """The files directly inside month folders, with ``release``, ``table_name`` and ``period``."""
     check_period(month)
+    # Unlike the pattern below, these tests reach the scan of a packed tree.
+    path = F.col("path")
+    if table is not None:
+        files = files.where(path.contains(f"/{table}/"))
+    if month is not None:
+        plain, named = (month.replace("-", between) for between in ("/", "/month="))
+        files = files.where(path.contains(plain) | path.contains(named))
     table_name, year, month_number = (F.regexp_extract("path", _MONTH_FILE, i) for i in (1, 2, 3))
     placed = files.withColumns(
         {
@@ -132,40 +144,65 @@ def file_inventory(files: DataFrame, decode_pages: bool = True) -> DataFrame:
     The last two are null unless the file is whole Parquet; without ``decode_pages``, a whole
     footer is enough. Files are streamed, whatever their size.
     """
-    plain = _FILE_COLUMNS | columns_of("sha256 string, size_bytes bigint, row_count bigint")
-    column_list = pa.list_(pa.struct([("name", pa.string()), ("type", pa.string())]))
-    schema = arrow_schema(plain).append(pa.field("columns", column_list))
+    schema = arrow_schema(_FILE_COLUMNS | _FACTS).append(_COLUMN_LIST)
+
+    def facts_of(file: dict) -> dict:
+        with _open(file) as stream:
+            return _facts(file, stream, _whole_parquet(stream, file["path"], decode_pages))
 
     def describe(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            facts = [_describe(file, decode_pages) for file in each_row([batch])]
-            yield pa.RecordBatch.from_pylist(facts, schema)
+            yield pa.RecordBatch.from_pylist(list(map(facts_of, each_row([batch]))), schema)
 
-    columns = plain | {"columns": "array<struct<name string, type string>>"}
-    described = files.mapInArrow(describe, ddl(columns))
-    return described.withColumn("name", F.substring_index("path", "/", -1))
+    return _named(files.mapInArrow(describe, f"{ddl(_FILE_COLUMNS)}, {_FACTS_DDL}"))
 
 
-def read_rows(files: DataFrame, names: Sequence[str] = tuple(_PUBLISHED_COLUMNS)) -> DataFrame:
-    """The named published columns of every row of ``data_files``, with its file's place.
+def read_files(files: DataFrame, names: Sequence[str] = tuple(_PUBLISHED_COLUMNS)) -> DataFrame:
+    """The rows of ``data_files`` and their inventory in one table, from one decoding of each file.
 
-    A column that a file lacks or mistypes reads as null. An unreadable file is logged and skipped.
+    A data row has its file's place and the named published columns; one that the file lacks or
+    mistypes reads as null. Each file adds a row with its ``sha256`` and other facts. An unreadable
+    file gives that row alone.
     """
     wanted = {name: _PUBLISHED_COLUMNS[name] for name in names}
-    schema = arrow_schema(_FILE_COLUMNS | wanted)
-    table_columns = {name: set(table.columns) for name, table in PUBLISHED.items()}
+    schema = arrow_schema(_FILE_COLUMNS | wanted | _FACTS).append(_COLUMN_LIST)
+    of_table = {
+        name: {column: kind for column, kind in wanted.items() if column in table.columns}
+        for name, table in PUBLISHED.items()
+    }
 
     def decode(batches: Batches) -> Iterator[pa.RecordBatch]:
         decoded = (
             rows
             for file in each_row(batches)
-            for rows in _file_rows(file, schema, table_columns[file["table_name"]])
+            for rows in _file_rows(file, schema, of_table[file["table_name"]])
         )
         # Small files are joined, since each batch has a fixed cost on its way to Spark.
         yield from in_chunks(decoded, _BATCH_ROWS // 8)
 
     doubles = {name: finite(F.col(name)) for name, kind in wanted.items() if kind == "double"}
-    return files.mapInArrow(decode, ddl(_FILE_COLUMNS | wanted)).withColumns(doubles)
+    read = files.mapInArrow(decode, f"{ddl(_FILE_COLUMNS | wanted)}, {_FACTS_DDL}")
+    return read.withColumns(doubles)
+
+
+def split_files(read: DataFrame, row_columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Store what ``read_files`` gave, and return it as an inventory and as rows with those columns."""
+    both = stored(read.select(*_FILE_COLUMNS, *row_columns, *_FACTS, "columns"))
+    inventory = both.where(is_file_row()).drop(*row_columns)
+    return _named(inventory), both.where(~is_file_row()).select(*_FILE_COLUMNS, *row_columns)
+
+
+def is_file_row() -> Column:
+    return F.col("sha256").isNotNull()
+
+
+def read_rows(files: DataFrame, names: Sequence[str] = tuple(_PUBLISHED_COLUMNS)) -> DataFrame:
+    """Only the data rows of ``read_files``."""
+    return read_files(files, names).where(~is_file_row()).select(*_FILE_COLUMNS, *names)
+
+
+def _named(inventory: DataFrame) -> DataFrame:
+    return inventory.withColumn("name", F.substring_index("path", "/", -1))
 
 
 def _open(file: dict) -> pa.NativeFile:
@@ -177,14 +214,20 @@ def _decode(parquet: pq.ParquetFile, names: list[str] | None = None) -> Batches:
 
 
 def _whole_parquet(
-    stream: pa.NativeFile, path: str, decode_pages: bool = True
+    stream: pa.NativeFile,
+    path: str,
+    decode_pages: bool = True,
+    on_batch: Callable[[pa.RecordBatch], None] = lambda _: None,
 ) -> pq.ParquetFile | None:
     """The opened file, or None if it is damaged. A failing store fails the task instead."""
     try:
-        parquet = pq.ParquetFile(stream)
+        parquet, rows = pq.ParquetFile(stream), 0
         if not decode_pages:
             return parquet
-        if sum(batch.num_rows for batch in _decode(parquet)) == parquet.metadata.num_rows:
+        for batch in _decode(parquet):
+            rows += batch.num_rows
+            on_batch(batch)
+        if rows == parquet.metadata.num_rows:
             return parquet
     except (ValueError, NotImplementedError, OSError):
         # Arrow reports damaged pages as I/O errors too; reading the plain bytes tells them apart.
@@ -206,30 +249,39 @@ def _type_name(kind: pa.DataType) -> str:
     return _TYPE_NAMES.get(stored, stored)
 
 
-def _describe(file: dict, decode_pages: bool) -> dict:
-    with _open(file) as stream:
-        facts = {name: file[name] for name in _FILE_COLUMNS}
-        facts |= {"sha256": _sha256(stream), "size_bytes": stream.size()}
-        if (parquet := _whole_parquet(stream, file["path"], decode_pages)) is not None:
-            facts["row_count"] = parquet.metadata.num_rows
-            facts["columns"] = [(part.name, _type_name(part.type)) for part in parquet.schema_arrow]
-        return facts
+def _facts(file: dict, stream: pa.NativeFile, parquet: pq.ParquetFile | None) -> dict:
+    facts = {name: file[name] for name in _FILE_COLUMNS}
+    facts |= {"sha256": _sha256(stream), "size_bytes": stream.size()}
+    if parquet is not None:
+        facts["row_count"] = parquet.metadata.num_rows
+        facts["columns"] = [(part.name, _type_name(part.type)) for part in parquet.schema_arrow]
+    return facts
+
+
+def _usable(found: pa.Schema, wanted: dict[str, str]) -> list[str]:
+    typed = [part.name for part in found if wanted.get(part.name) == _type_name(part.type)]
+    return [name for name in typed if found.names.count(name) == 1]
+
+
+def _file_rows(file: dict, schema: pa.Schema, wanted: dict[str, str]) -> Iterator[pa.RecordBatch]:
+    """Only a file whose wanted columns are too large to hold back has those decoded again."""
+    held, held_bytes = [], 0
 
+    def hold(batch: pa.RecordBatch) -> None:
+        nonlocal held_bytes
+        held.append(batch.select(_usable(batch.schema, wanted)))
+        held_bytes += held[-1].nbytes
+        if held_bytes > _MOST_HELD_BYTES:
+            held.clear()
 
-def _file_rows(file: dict, schema: pa.Schema, published: set[str]) -> Iterator[pa.RecordBatch]:
     with _open(file) as stream:
-        if (parquet := _whole_parquet(stream, file["path"])) is None:
+        parquet = _whole_parquet(stream, file["path"], on_batch=hold)
+        yield pa.RecordBatch.from_pylist([_facts(file, stream, parquet)], schema)
+        if parquet is None:
             return
-        expected = {(part.name, _type_name(part.type)) for part in schema if part.name in published}
-        stored = parquet.schema_arrow
-        usable = [
-            part.name
-            for part in stored
-            if (part.name, _type_name(part.type)) in expected and stored.names.count(part.name) == 1
-        ]
-        for batch in _decode(parquet, usable):
+        for batch in held or _decode(parquet, _usable(parquet.schema_arrow, wanted)):
             size = batch.num_rows
             found = {name: pa.repeat(file[name], size) for name in _FILE_COLUMNS}
-            found |= {name: batch[name] for name in usable}
+            found |= zip(batch.schema.names, batch.columns)
             arrays = [found.get(part.name) or pa.nulls(size, part.type) for part in schema]
             yield pa.record_batch(arrays, schema=schema)

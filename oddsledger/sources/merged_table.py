@@ -1,40 +1,53 @@
-"""A Parquet table that batches are merged into without ever showing a half-finished state."""
+"""A Parquet table that batches are merged into, at a cost that follows the batch."""
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsledger.operators.relational import first_per_key
+from oddsledger.operators.relational import union_all
 from oddsledger.schemas import Columns, ddl
-from oddsledger.session import cached, empty_table
+from oddsledger.session import cached, empty_table, rows_per_task
 from oddsledger.sources import storage
-from oddsledger.sources.monthly import MAX_ROWS_PER_FILE
 
 NO_BATCH = -1
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_SLOTS = 1 << 16
+# A run is rewritten once the runs after it hold this many times its rows.
+_GROWTH = 3
+
 
 class MergedTable:
-    """A keyed table, filed by month if it has a ``period`` column. One writer at a time.
+    """A table with one row per value of ``keys``, filed by month if it has a ``period`` column.
 
-    A merge rewrites only the files that hold a row which it changes, into a new folder. It then
-    adds a small commit file that lists the current files, and readers follow the newest commit.
-    Superseded files are left in place for the store's retention rules.
+    ``merge`` reduces any rows to one per key, in whatever portions it meets them. A batch is
+    written as a new *run* of files and becomes visible with a small commit file, so a stop leaves
+    the previous state. Readers merge the keys that later runs repeat, and runs are united whenever
+    they have grown fourfold. Files hold ranges of the keys' hash, so a lookup opens few of them.
+    There is one writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, columns: Columns, order: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        folder: str,
+        columns: Columns,
+        keys: Sequence[str | Column],
+        merge: Transform,
     ):
         self.spark = spark
         self.folder = storage.qualified(spark, folder)
-        self._log = f"{self.folder}/_commits"
         self.columns = columns
-        self.order = order
-        self.partitions = ["period"] if "period" in columns else []
+        self.merge = merge
+        self._key = F.struct(*keys)
+        self._slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
+        self._partitions = ["period"] if "period" in columns else []
+        self._keyed_by_month = "period" in [key for key in keys if isinstance(key, str)]
         commits = [name for name in storage.file_names(self._log) if name.endswith(".json")]
         self._version = int(commits[-1].removesuffix(".json")) if commits else 0
 
@@ -43,126 +56,126 @@ class MergedTable:
 
     def has_applied(self, batch_id: int) -> bool:
         """Whether a stream's micro-batch was committed before, and is now being replayed."""
-        return batch_id <= self._last_commit()["batch_id"]
+        return NO_BATCH < batch_id <= self._last_commit()["batch_id"]
 
     def files(self) -> list[str]:
         """The current data files, relative to the table's folder."""
-        return self._last_commit()["files"]
-
-    def read(self) -> DataFrame:
-        return self._scan(self.files()).drop("_file")
-
-    def overwrite(self, rows: DataFrame, batch_id: int = NO_BATCH) -> None:
-        """Make ``rows`` the whole table. Given ``read()``, this merges small files."""
-        self._commit(rows, self.files(), batch_id)
+        return [f"{run}/{name}" for run in self._runs() for name in self._ranges(run)]
 
-    def fold(self, partial: DataFrame, keys: list[str], merge: Transform, batch_id: int) -> None:
-        """Add a micro-batch's partial aggregates, exactly once.
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer uses. Between merges they can be removed."""
+        unused = set(storage.folder_names(self.folder)) - set(self._runs())
+        return sorted(f"{self.folder}/{name}" for name in unused if name.startswith("run-"))
 
-        ``merge`` reduces stored and new rows to one per value of ``keys``.
-        """
-        if self.has_applied(batch_id):
-            return
-        if not self.files():
-            self._commit(merge(partial), [], batch_id)
-            return
-        with cached(partial):
-            stored = self._scan(self._files_within_reach(partial, keys))
-            changing = stored.join(partial.select(*keys).distinct(), keys, "left_semi")
-            touched = _distinct(changing, "_file")
-            earlier = self._scan(touched).drop("_file")
-            both = earlier.unionByName(partial, allowMissingColumns=True)
-            self._commit(merge(both), touched, batch_id)
+    def read(self) -> DataFrame:
+        oldest, *newer = [self._scan(run) for run in self._runs()] or [self._nothing()]
+        if not newer:
+            return oldest
+        changes = union_all(newer)
+        merged = self.merge(self._matching(oldest, changes, "left_semi").union(changes))
+        return self._matching(oldest, changes, "left_anti").union(merged.select(*self.columns))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows for the keys in ``wanted``, from only the files that can hold them."""
+        month = F.concat(F.lit("period="), "period") if self._keyed_by_month else F.lit("")
+        reach = F.sort_array(F.collect_set(self._slot)), F.collect_set(month)
+        slots, months = wanted.agg(*reach).first() if self._runs() else ([], [])
+
+        def in_reach(run: str) -> list[str]:
+            return [
+                name
+                for name, (low, high) in self._ranges(run).items()
+                if name.startswith(tuple(months))
+                and bisect_left(slots, low) < bisect_right(slots, high)
+            ]
+
+        scans = [self._scan(run, in_reach(run)) for run in self._runs()] or [self._nothing()]
+        return self.merge(self._matching(union_all(scans), wanted, "left_semi"))
+
+    def add(self, rows: DataFrame, batch_id: int = NO_BATCH) -> None:
+        """Merge in rows, or a micro-batch exactly once. No stored file is read for that."""
+        if not self.has_applied(batch_id):
+            self._append(self.merge(rows), batch_id)
 
     def keep_best(
-        self,
-        batch: DataFrame,
-        key: Column,
-        rank: Column,
-        per_month: bool = False,
-        complete: Transform = lambda rows: rows,
+        self, batch: DataFrame, rank: Column, complete: Transform = lambda rows: rows
     ) -> None:
-        """Insert new keys, and replace stored rows by rows of the batch with a lower ``rank``.
+        """Add only the rows that are new or of a lower ``rank``, so that a replay writes nothing.
 
-        The key is unique in the whole table, or else ``per_month``. Only the stored keys and ranks
-        are read to find the winners, so a replay writes nothing. ``complete`` adds the columns
-        that the batch lacks, to the winners alone.
+        ``merge`` must choose by the same rank. ``complete`` adds the columns that the batch lacks.
         """
-        keys = ["_key", "period"] if per_month else ["_key"]
-        keyed = batch.withColumn("_key", key)
-        best = first_per_key(keyed, keys, [rank])
-        if not self.files():
-            self._commit(complete(best), [])
-            return
-        stored = self._scan(self._files_within_reach(batch, keys)).withColumn("_key", key)
-        # A small batch's keys filter the stored rows as they are read, so those need no shuffle.
-        contested = stored.join(keyed.select(*keys).distinct(), keys, "left_semi")
-        rivals = contested.select(*keys, "_file", rank.alias("_stored_rank"))
-        wins = F.col("_file").isNull() | (rank < F.col("_stored_rank"))
-        with cached(best.join(rivals, keys, "left").where(wins).drop("_stored_rank")) as winners:
-            if not (outcomes := _distinct(winners, "_file")):
-                return
-            touched = [file for file in outcomes if file is not None]
-            beaten = winners.where("_file IS NOT NULL").select(*keys)
-            kept = self._scan(touched).withColumn("_key", key).join(beaten, keys, "left_anti")
-            added = complete(winners).selectExpr(*self.columns)
-            self._commit(added.union(kept.selectExpr(*self.columns)), touched)
-
-    def _files_within_reach(self, batch: DataFrame, keys: list[str]) -> list[str]:
-        """The files that can hold a key of the batch: those of its months, if keys include one."""
-        if "period" not in keys:
-            return self.files()
-        months = tuple(f"period={period}/" for period in _distinct(batch, "period"))
-        return [file for file in self.files() if file.startswith(months)]
-
-    def _scan(self, files: Collection[str]) -> DataFrame:
-        """The rows of some of the table's files, each with the ``_file`` that it is in."""
-        if not files:
-            return empty_table(self.spark, self.columns | {"_file": "string"})
-        reader = self.spark.read.schema(f"{ddl(self.columns)}, merge_id string")
-        locations = [storage.literal_path(f"{self.folder}/{file}") for file in files]
-        depth = len(self.partitions) + 2
-        file = f"substring_index(_metadata.file_path, '/', -{depth}) AS _file"
-        rows = reader.option("basePath", self.folder).parquet(*locations)
-        return rows.selectExpr(*self.columns, file)
-
-    def _commit(self, rows: DataFrame, replaced: Collection[str], batch_id: int = NO_BATCH) -> None:
-        last, merge_id = self._last_commit(), uuid.uuid4().hex
-        grouped = rows.selectExpr(*self.columns).hint("rebalance", *self.partitions)
-        (
-            grouped.withColumn("merge_id", F.lit(merge_id))
-            .sortWithinPartitions(*self.partitions, "merge_id", *self.order)
-            .write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-            .parquet(self.folder, "append", [*self.partitions, "merge_id"], "snappy")
-        )
-        record = {
-            "version": last["version"] + 1,
-            "batch_id": max(batch_id, last["batch_id"]),
-            "files": sorted({*last["files"], *self._files_of(merge_id)} - set(replaced)),
-        }
-        storage.write_bytes(self._commit_file(record["version"]), json.dumps(record).encode())
-
-    def _files_of(self, merge_id: str) -> list[str]:
-        months = [f"{name}/" for name in storage.folder_names(self.folder)]
-        folders = [f"{month}merge_id={merge_id}" for month in (months if self.partitions else [""])]
-        return [
-            f"{folder}/{name}"
-            for folder in folders
-            for name in storage.file_names(f"{self.folder}/{folder}")
-            if name.endswith(".parquet")
-        ]
-
-    def _commit_file(self, version: int) -> str:
-        return f"{self._log}/{version:012d}.json"
+        best = self.merge(batch)
+        if not self._runs():
+            return self._append(complete(best))
+        rivals = self.lookup(batch).select(self._key.alias("_rival"), rank.alias("_rival_rank"))
+        wins = F.col("_rival").isNull() | (rank < F.col("_rival_rank"))
+        winners = best.join(rivals, self._key == F.col("_rival"), "left").where(wins)
+        with cached(winners.select(*batch.columns)) as changes:
+            if not changes.isEmpty():
+                self._append(complete(changes))
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. Given ``read()``, this unites all runs."""
+        self._commit(self._write_run(rows))
+
+    def _append(self, rows: DataFrame, batch_id: int = NO_BATCH) -> None:
+        runs = self._runs() | self._write_run(rows)
+        names, sizes = list(runs), list(runs.values())
+        for first, size in enumerate(sizes):
+            if sum(sizes[first + 1 :]) >= _GROWTH * size:
+                united = self._write_run(self.merge(union_all(map(self._scan, names[first:]))))
+                runs = {name: runs[name] for name in names[:first]} | united
+                break
+        self._commit(runs, batch_id)
+
+    def _write_run(self, rows: DataFrame) -> dict[str, int]:
+        """Write a run and its files' ranges, and return its row count by its name, if it has any."""
+        run, order = f"run-{uuid.uuid4().hex}", [*self._partitions, self._slot]
+        ranged = rows.select(*self.columns).repartitionByRange(*order).sortWithinPartitions(*order)
+        writer = ranged.write.option("maxRecordsPerFile", rows_per_task(self.spark))
+        writer.parquet(f"{self.folder}/{run}", partitionBy=self._partitions, compression="snappy")
+        name = F.substring_index("_metadata.file_path", "/", -1 - len(self._partitions))
+        summary = F.count("*"), F.min(self._slot), F.max(self._slot)
+        files = self._scan(run).groupBy(name).agg(*summary).collect()
+        ranges = {name: slots for name, _, *slots in files}
+        storage.write_bytes(f"{self.folder}/{run}/_ranges.json", json.dumps(ranges).encode())
+        return {run: sum(file[1] for file in files)} if files else {}
+
+    def _scan(self, run: str, names: Sequence[str] = ("",)) -> DataFrame:
+        """The rows of a run, or of some of its files."""
+        if not names:
+            return self._nothing()
+        folder = f"{self.folder}/{run}"
+        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", folder)
+        rows = reader.parquet(*[storage.literal_path(f"{folder}/{name}") for name in names])
+        return rows.select(*self.columns)
+
+    def _nothing(self) -> DataFrame:
+        return empty_table(self.spark, self.columns)
+
+    def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        keys = others.select(self._key.alias("_other")).distinct()
+        return rows.join(keys, self._key == F.col("_other"), how)
+
+    def _ranges(self, run: str) -> dict[str, list[int]]:
+        return json.loads(storage.read_bytes(f"{self.folder}/{run}/_ranges.json"))
+
+    def _runs(self) -> dict[str, int]:
+        return self._last_commit()["runs"]
+
+    @property
+    def _log(self) -> str:
+        return f"{self.folder}/_commits"
+
+    def _commit(self, runs: dict[str, int], batch_id: int = NO_BATCH) -> None:
+        last = self._last_commit()
+        version, batch_id = last["version"] + 1, max(batch_id, last["batch_id"])
+        record = json.dumps({"version": version, "batch_id": batch_id, "runs": runs})
+        storage.write_bytes(f"{self._log}/{version:012d}.json", record.encode())
 
     def _last_commit(self) -> dict:
-        while storage.exists(self._commit_file(self._version + 1)):
+        while storage.exists(f"{self._log}/{self._version + 1:012d}.json"):
             self._version += 1
         if self._version == 0:
-            return {"version": 0, "batch_id": NO_BATCH, "files": []}
-        return json.loads(storage.read_bytes(self._commit_file(self._version)))
-
-
-def _distinct(rows: DataFrame, column: str) -> list:
-    """The values of a column that names months or files, and so has few."""
-    return [value for (value,) in rows.select(column).distinct().collect()]
+            return {"version": 0, "batch_id": NO_BATCH, "runs": {}}
+        return json.loads(storage.read_bytes(f"{self._log}/{self._version:012d}.json"))

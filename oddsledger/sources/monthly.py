@@ -1,19 +1,24 @@
 """Tables stored as one folder per month, written so that a stopped job can be resumed.
 
-Months are written as ``year=YYYY/month=MM``; plain ``YYYY/MM`` trees can be read as well.
+Months are written as ``year=YYYY/month=MM`` and marked when they are whole. A tree of plain
+``YYYY/MM`` folders is continued in its own layout, which has no markers.
 """
 
+import io
 import json
+import logging
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from oddsledger.functions.dates import is_period
-from oddsledger.schemas import Columns, ddl, published_table
-from oddsledger.session import empty_table
+from oddsledger.functions.dates import is_period, outside_months, within_months
+from oddsledger.schemas import Columns, arrow_schema, ddl, published_table
+from oddsledger.session import empty_table, rows_per_task
 from oddsledger.sources import storage
+from oddsledger.sources.waves import plan_waves, run_waves
 
 MARKER_NAME = "_done.json"
 MAX_ROWS_PER_FILE = 2_000_000
@@ -29,16 +34,27 @@ _WRITE_OPTIONS = {
     "json": {"ignoreNullFields": "false"},
     "text": {},
 }
+_LINE_ENDINGS = (".jsonl", ".json", ".txt")
+_TASKS_PER_CORE_AND_WAVE = 4
 
 Constants = dict[str, Column]
 
 
 class MonthStatus(NamedTuple):
-    """What a write did with one month; ``written`` is false if it was complete already."""
+    """What a write did with one month.
+
+    The action is ``written``, ``skipped`` for a month that was complete already, or ``stale`` for
+    one that has no rows now but still holds an earlier run's files, which are never deleted.
+    """
 
     period: str
     rows: int
-    written: bool
+    action: str
+
+
+def wave_rows(spark: SparkSession) -> int:
+    """How many rows to finish at a time: enough to keep every core busy."""
+    return _TASKS_PER_CORE_AND_WAVE * spark.sparkContext.defaultParallelism * rows_per_task(spark)
 
 
 def check_period(period: str | None) -> None:
@@ -85,18 +101,22 @@ class MonthlyTable:
         file_format: str,
         columns: Columns,
         order: Sequence[str] = (),
+        plain: bool = False,
     ):
         self.spark = spark
         self.folder = storage.qualified(spark, folder)
         self.file_format = file_format
         self.columns = columns
         self.order = order
+        self._plain = plain
 
     @classmethod
-    def parquet(cls, spark: SparkSession, root: str, table: str) -> "MonthlyTable":
+    def parquet(
+        cls, spark: SparkSession, root: str, table: str, plain: bool = False
+    ) -> "MonthlyTable":
         """A published table as Snappy Parquet, nested values as JSON text."""
         spec = published_table(table)
-        return cls(spark, f"{root}/{table}", "parquet", spec.columns, spec.order)
+        return cls(spark, f"{root}/{table}", "parquet", spec.columns, spec.order, plain)
 
     @classmethod
     def json_lines(cls, spark: SparkSession, root: str, table: str) -> "MonthlyTable":
@@ -112,6 +132,19 @@ class MonthlyTable:
     def periods(self) -> list[str]:
         return sorted({period for period, _ in storage.month_folders(self.folder)})
 
+    def is_plain(self) -> bool:
+        return self._plain or any(name.isdigit() for name in storage.folder_names(self.folder))
+
+    def sizes(self, periods: Collection[str] | None = None) -> dict[str, int]:
+        """The bytes of the data files of each month, or chosen month, that has any."""
+        endings, sizes = ".parquet" if self.file_format == "parquet" else _LINE_ENDINGS, {}
+        for period, folder in storage.month_folders(self.folder):
+            if periods is None or period in periods:
+                for name, size in storage.file_sizes(folder).items():
+                    if name.endswith(endings):
+                        sizes[period] = sizes.get(period, 0) + size
+        return sizes
+
     def completed(self) -> dict[str, int]:
         """The row count that each complete month's marker records."""
         return {
@@ -146,65 +179,103 @@ class MonthlyTable:
         self,
         rows: DataFrame,
         resume: bool = True,
-        periods: Collection[str] | None = None,
         constants: Constants | None = None,
+        time: str | None = None,
     ) -> list[MonthStatus]:
-        """Write rows into the months named by their ``period``, check them and mark them.
+        """Write rows into the months named by their ``period``, finishing the earliest first.
 
-        With ``resume``, complete months stay untouched. Any other month that has rows is replaced
-        as a whole when Spark commits the job, so a failed job leaves no partial file and a
-        half-written month is not doubled. ``periods`` limits the write to those months and marks
-        them even if they turn out empty.
+        With ``resume``, complete months stay untouched. Any other month is replaced as a whole, so
+        a half-written one is not doubled. A failure leaves no partial file and keeps all earlier
+        months. All rows are counted before any is written, so a guard on them stops the whole
+        table. ``time`` names the unix seconds that decide the month, for scans to skip by.
         """
-        finished = self.completed() if resume else {}
-        pending = rows.selectExpr(*self.columns, "period")
-        if periods is not None:
-            finished = {period: n for period, n in finished.items() if period in periods}
-            pending = pending.where(F.col("period").isin(list(periods)))
-        if finished:
-            pending = pending.where(~F.col("period").isin(list(finished)))
-        earlier_files = self._files_by_month()
-        sent = self.replace_months(pending, constants)
-
-        replaced = {
-            period
-            for (period, folder), names in self._files_by_month().items()
-            if names != earlier_files.get((period, folder))
-        }
-        counts = self.row_counts(replaced)
-        if sum(counts.values()) != sent:
-            raise OSError(f"{self.folder}: wrote {sent} rows but read back {sum(counts.values())}")
-        counts |= dict.fromkeys(set(periods or ()) - set(self.periods()), 0)
-        for period, count in counts.items():
-            self._mark_complete(period, count)
-        months = finished | counts
-        return [MonthStatus(period, months[period], period in counts) for period in sorted(months)]
-
-    def replace_months(self, rows: DataFrame, constants: Constants | None = None) -> int:
-        """Write the rows over their own months, unmarked, and return how many there were."""
-        if any(name.isdigit() for name in storage.folder_names(self.folder)):
-            raise ValueError(f"{self.folder} holds plain YYYY/MM folders; write to a new folder")
+        if self.is_plain():
+            raise ValueError(f"{self.folder} holds plain YYYY/MM folders; convert lines into it")
+        marked = self.completed()
+        if resume and marked:
+            rows = rows.where(~F.col("period").isin(list(marked)))
+            rows = rows.where(outside_months(F.col(time), marked)) if time else rows
+        counts = dict(rows.groupBy("period").count().collect())
+
+        def finish(periods: list[str]) -> list[MonthStatus]:
+            own = rows.where(within_months(F.col(time), periods)) if time else rows
+            own = own if len(periods) == len(counts) else own.where(F.col("period").isin(periods))
+            return self.finish(own, periods, constants, counts)
+
+        written = run_waves(plan_waves(counts, wave_rows(self.spark)), finish)
+        action = "skipped" if resume else "stale"
+        others = [MonthStatus(period, marked[period], action) for period in marked.keys() - counts]
+        return sorted(written + others)
+
+    def finish(
+        self,
+        rows: DataFrame,
+        periods: list[str],
+        constants: Constants | None = None,
+        counts: dict[str, int] | None = None,
+    ) -> list[MonthStatus]:
+        """Write all rows of some months in one job, check their number and mark the months.
+
+        Parquet is counted in the files. Lines are too, unless their ``counts`` are known.
+        """
+        sent = self.replace_months(rows.selectExpr(*self.columns, "period"), constants)
+        if counts is None or self.file_format == "parquet":
+            counts = self.row_counts(sent["periods"])
+        if (found := sum(counts.get(period, 0) for period in periods)) != sent["rows"]:
+            raise RuntimeError(f"{self.folder}: wrote {sent['rows']} rows but counted {found}")
+        leftovers, months = self.sizes(set(periods) - set(sent["periods"])), []
+        for period in periods:
+            if period in leftovers:
+                logging.getLogger(__name__).warning("%s %s has old files", self.folder, period)
+                months.append(MonthStatus(period, 0, "stale"))
+            else:
+                months.append(MonthStatus(period, counts.get(period, 0), "written"))
+                self.mark_complete(period, months[-1].rows)
+        return months
+
+    def replace_months(self, rows: DataFrame, constants: Constants | None = None) -> dict:
+        """Write the rows over their own months, unmarked; return their ``rows`` and ``periods``."""
+        staging = storage.Staging(self.folder) if self.is_plain() else None
         sent = Observation()
+        tallies = F.count("*").alias("rows"), F.collect_set(period_of_folders()).alias("periods")
         (
             order_for_publish(rows, self.order, constants)
-            .observe(sent, F.count("*").alias("rows"))
+            .observe(sent, *tallies)
             .write.format(self.file_format)
             .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
             .options(**_WRITE_OPTIONS[self.file_format])
             .partitionBy("year", "month")
-            .save(self.folder, mode="overwrite")
+            .save(staging.uri if staging else self.folder, mode="overwrite")
         )
-        return sent.get["rows"]
-
-    def _files_by_month(self) -> dict[tuple[str, str], list[str]]:
-        months = storage.month_folders(self.folder)
-        return {(period, folder): storage.file_names(folder) for period, folder in months}
-
-    def _mark_complete(self, period: str, rows: int) -> None:
-        year, month = period.split("-")
-        marker = json.dumps({"rows": rows, "completed_at": storage.utc_stamp()})
-        location = f"{self.folder}/year={year}/month={month}/{MARKER_NAME}"
-        storage.write_bytes(location, marker.encode())
+        if staging:
+            storage.write_bytes(f"{staging.uri}/{MARKER_NAME}", b"{}")
+            self._adopt(staging.uri)
+            staging.discard()
+        return sent.get
+
+    def adopt_staged(self) -> None:
+        """Move into place the whole months that a stopped run had written for a plain tree."""
+        for name in storage.folder_names(self.folder):
+            staging = f"{self.folder}/{name}"
+            if name.startswith(storage.Staging.PREFIX) and MARKER_NAME in storage.file_names(staging):
+                self._adopt(staging)
+
+    def _adopt(self, staging: str) -> None:
+        for period, folder in storage.month_folders(staging):
+            storage.move_folder(folder, self._folder_of(period))
+
+    def _folder_of(self, period: str) -> str:
+        layout = "{}/{}/{}" if self.is_plain() else "{}/year={}/month={}"
+        return layout.format(self.folder, *period.rsplit("-", 1))
+
+    def mark_complete(self, period: str, rows: int) -> None:
+        """Write a month's marker. In a plain tree, give a month without files an empty one."""
+        if not self.is_plain():
+            marker = json.dumps({"rows": rows, "completed_at": storage.utc_stamp()})
+            storage.write_bytes(f"{self._folder_of(period)}/{MARKER_NAME}", marker.encode())
+        elif not self.sizes([period]):
+            pq.write_table(arrow_schema(self.columns).empty_table(), empty := io.BytesIO())
+            storage.write_bytes(f"{self._folder_of(period)}/part-empty.parquet", empty.getvalue())
 
 
 def read_table(

@@ -1,7 +1,6 @@
 """Listings and small side files, which Spark's readers skip because their names start with ``_``.
 
-Locations are URIs, so the same calls work in a job's own process and inside its tasks. Nothing
-here deletes anything.
+Locations are URIs, so the same calls work in a job's own process and inside its tasks.
 """
 
 import re
@@ -53,6 +52,12 @@ def file_names(uri: str) -> list[str]:
     return _names(uri, fs.FileType.File)
 
 
+def file_sizes(uri: str) -> dict[str, int]:
+    store, path = _resolve(uri)
+    entries = store.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    return {entry.base_name: entry.size for entry in entries if entry.is_file}
+
+
 def month_folders(table_uri: str) -> list[tuple[str, str]]:
     """``(period, location)`` of each ``YYYY/MM`` or ``year=YYYY/month=MM`` folder of a table."""
     return [
@@ -90,6 +95,34 @@ def write_bytes(uri: str, content: bytes) -> None:
     store.move(draft, path)
 
 
+def move_folder(source_uri: str, target_uri: str) -> None:
+    """Move a folder's content within one store: in one step where it can, else file by file."""
+    (store, source), (_, target) = _resolve(source_uri), _resolve(target_uri)
+    store.create_dir(target.rpartition("/")[0])
+    if store.type_name in ("local", "hdfs") and not exists(target_uri):
+        store.move(source, target)
+        return
+    store.create_dir(target)
+    for name in file_names(source_uri):
+        store.move(f"{source}/{name}", f"{target}/{name}")
+    for name in folder_names(source_uri):
+        move_folder(f"{source_uri}/{name}", f"{target_uri}/{name}")
+
+
+class Staging:
+    """A new hidden folder for files that are then moved into place."""
+
+    PREFIX = "_staging-"
+
+    def __init__(self, parent: str):
+        self.uri = f"{parent}/{self.PREFIX}{uuid.uuid4().hex}"
+
+    def discard(self) -> None:
+        store, path = _resolve(self.uri)
+        if exists(self.uri):
+            store.delete_dir(path)
+
+
 def utc_stamp() -> str:
     """The current time in whole seconds, as side files record it."""
     return datetime.now(UTC).isoformat(timespec="seconds").replace("+00:00", ".000Z")

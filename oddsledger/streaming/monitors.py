@@ -11,11 +11,10 @@ from oddsledger.operators.backtest import DEFAULT_SMA_WINDOW, momentum_signal, m
 from oddsledger.operators.checks import counts_of, has_null_time, is_bad_bar, is_released_early
 from oddsledger.operators.markets import BAR_ORDER
 from oddsledger.operators.normalize import attach_winner_label, daily_bars
-from oddsledger.operators.relational import salted_lookup, scan_by_keys
+from oddsledger.operators.relational import scan_by_keys
 from oddsledger.operators.temporal import drop_late
 from oddsledger.plans import views
 from oddsledger.schemas import columns_of, ddl
-from oddsledger.session import shuffle_partitions
 from oddsledger.sources.merged_table import MergedTable
 from oddsledger.sources.tables import Sources
 from oddsledger.streaming.sinks import StreamJob
@@ -40,7 +39,7 @@ class MarketStatus(StreamJob):
         super().__init__(spark, folder)
         columns = columns_of("market_id string, status string, resolution_count bigint")
         columns["first"] = f"struct<{ddl(_FIRST_RESOLUTION)}>"
-        self.catalog = MergedTable(spark, f"{folder}/catalog", columns)
+        self.catalog = MergedTable(spark, f"{folder}/catalog", columns, ["market_id"], self._merge)
 
     def start(
         self, resolutions: DataFrame, catalog: Sources, every: str | None = None
@@ -58,7 +57,7 @@ class MarketStatus(StreamJob):
                 F.lit(1).alias("resolution_count"),
                 F.struct(*_FIRST_RESOLUTION).alias("first"),
             )
-            self.catalog.fold(news, ["market_id"], self._merge, batch_id)
+            self.catalog.add(news, batch_id)
 
         return self._start(resolutions, apply_batch, every)
 
@@ -92,7 +91,7 @@ class MomentumSignal(StreamJob):
             sma double, signal int"""
         )
         columns["recent"] = f"array<struct<{ddl(_RECENT_BAR)}>>"
-        self.signals = MergedTable(spark, f"{folder}/signals", columns)
+        self.signals = MergedTable(spark, f"{folder}/signals", columns, ["market_id"], self._merge)
 
     def start(self, bars: DataFrame, catalog: Sources, every: str | None = None) -> StreamingQuery:
         instruments = views.yes_instruments(catalog)
@@ -101,7 +100,7 @@ class MomentumSignal(StreamJob):
             candles = drop_late(daily_bars(batch)).join(instruments, "instrument_id")
             recent = F.array(F.struct(*_RECENT_BAR)).alias("recent")
             news = candles.select("market_id", F.lit(1).alias("bar_count"), recent)
-            self.signals.fold(news, ["market_id"], self._merge, batch_id)
+            self.signals.add(news, batch_id)
 
         return self._start(bars, apply_batch, every)
 
@@ -137,33 +136,39 @@ class MomentumSignal(StreamJob):
 class QualityMonitor(StreamJob):
     """Runs the bar audits continuously, and keeps the defect counts per day of arrival.
 
-    The counts are a streaming aggregate in Spark's state store. With one row per calendar day the
-    state needs no watermark, so no bar is too late, and each batch stores the whole result. A busy
-    instrument's bars are shared among ``salts`` tasks.
+    Bars are counted per instrument before the catalog is consulted, so a busy one costs one row.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, salts: int = 8):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.salts = salts
-        self.counts = MergedTable(spark, f"{folder}/counts", _DEFECT_COUNTS)
+        key = ["arrival_day"]
+        self.counts = MergedTable(spark, f"{folder}/counts", _DEFECT_COUNTS, key, self._merge)
 
     def start(self, bars: DataFrame, catalog: Sources, every: str | None = None) -> StreamingQuery:
         defects = {
-            "orphan_bars": F.col("market_id").isNull(),
             "bad_price_bars": is_bad_bar(),
             "null_time_bars": has_null_time("candles_1d"),
             "early_bars": is_released_early("candles_1d"),
             "late_bars": F.col("released_at") > F.col("observed_at") + DAY,
         }
-        known = views.instruments(catalog)
-        counts = (
-            salted_lookup(daily_bars(bars), known, "instrument_id", "price_bar_id", self.salts)
-            .groupBy(day_of_epoch(F.coalesce("received_at", F.lit(0))).alias("arrival_day"))
-            .agg(F.count("*").alias("bar_count"), *counts_of(defects))
-        )
-        # A checkpoint keeps its first partition count, and one sized for batch jobs is too large.
-        with shuffle_partitions(self.spark, self.spark.sparkContext.defaultParallelism):
-            return self._start(counts, self.counts.overwrite, every, output_mode="complete")
+        arrival_day = day_of_epoch(F.coalesce("received_at", F.lit(0))).alias("arrival_day")
+        orphans = F.when(F.col("market_id").isNull(), F.col("bar_count")).otherwise(0)
+
+        def apply_batch(batch: DataFrame, batch_id: int) -> None:
+            counts = (
+                daily_bars(batch)
+                .groupBy("instrument_id", arrival_day)
+                .agg(F.count("*").alias("bar_count"), *counts_of(defects))
+                .join(views.instruments(catalog), "instrument_id", "left")
+            )
+            self.counts.add(counts.withColumn("orphan_bars", orphans), batch_id)
+
+        return self._start(bars, apply_batch, every)
+
+    @staticmethod
+    def _merge(rows: DataFrame) -> DataFrame:
+        day, *counts = _DEFECT_COUNTS
+        return rows.groupBy(day).agg(*[F.sum(name).alias(name) for name in counts])
 
     def read(self) -> DataFrame:
         return self.counts.read()

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from oddsledger.config import DEFAULT_CONFIG, ReleaseConfig
 from oddsledger.operators.lines import accepted_rows, parse_lines, rejected_lines
 from oddsledger.operators.secrets import guard_secrets
-from oddsledger.operators.trades import arrival_rank, event_key, with_period
+from oddsledger.operators.trades import arrival_rank, dedupe_trades, event_key, with_period
 from oddsledger.plans.records import build_records
 from oddsledger.schemas import PUBLISHED, columns_of, published_table
 from oddsledger.session import cached
@@ -25,9 +25,8 @@ class TradePublisher(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, config: ReleaseConfig = DEFAULT_CONFIG):
         super().__init__(spark, folder)
         self.config = config
-        spec = PUBLISHED["trades"]
-        columns = spec.columns | {"period": "string"}
-        self.trades = MergedTable(spark, f"{folder}/trades", columns, spec.order)
+        columns, keys = PUBLISHED["trades"].columns | {"period": "string"}, [event_key(), "period"]
+        self.trades = MergedTable(spark, f"{folder}/trades", columns, keys, dedupe_trades)
 
     def start(
         self, trades: DataFrame, catalog: Sources, every: str | None = None
@@ -37,10 +36,7 @@ class TradePublisher(StreamJob):
             return guard_secrets(records, self.config.credential_fragment)
 
         def merge(batch: DataFrame, _batch_id: int) -> None:
-            dated = with_period(batch)
-            self.trades.keep_best(
-                dated, event_key(), arrival_rank(), per_month=True, complete=as_published
-            )
+            self.trades.keep_best(with_period(batch), arrival_rank(), complete=as_published)
 
         return self._start(trades, merge, every)
 

@@ -6,7 +6,7 @@ aggregated with the usual defences against a hot key.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,18 +30,13 @@ class StreamJob(ABC):
         """The job's result, as of its last batch."""
 
     def _start(
-        self,
-        stream: DataFrame,
-        apply_batch: Callable[[DataFrame, int], None],
-        every: str | None,
-        output_mode: str = "append",
+        self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], every: str | None
     ) -> StreamingQuery:
         """Run a batch ``every`` interval, such as "1 minute", or else drain the input and stop."""
         tune_joins(self.spark)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             stream.writeStream.foreachBatch(apply_batch)
-            .outputMode(output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -68,10 +63,16 @@ class BatchLog:
             .parquet(self.folder, "overwrite", [*self.partitions, "batch_id"], "snappy")
         )
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        if before_batch == 0 or not storage.exists(self.folder):
+    def read(self, before_batch: int | None = None, only: Iterable | None = None) -> DataFrame:
+        """The logged rows. With ``only``, no other folder of the first partition is even listed."""
+        if only is None:
+            folders = [self.folder] if storage.exists(self.folder) else []
+        else:
+            named = (f"{self.folder}/{self.partitions[0]}={value}" for value in only)
+            folders = list(filter(storage.exists, named))
+        if before_batch == 0 or not folders:
             return empty_table(self.spark, self.columns)
         reader = self.spark.read.schema(f"{ddl(self.columns)}, batch_id bigint")
-        rows = reader.parquet(storage.literal_path(self.folder))
+        rows = reader.option("basePath", self.folder).parquet(*map(storage.literal_path, folders))
         earlier = rows if before_batch is None else rows.where(F.col("batch_id") < before_batch)
         return earlier.select(*self.columns)

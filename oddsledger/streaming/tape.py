@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from oddsledger.functions.dates import DAY, month_of_epoch
 from oddsledger.functions.numbers import is_probability
-from oddsledger.operators.relational import latest_per_key, scan_by_keys
+from oddsledger.operators.relational import latest_per_key
 from oddsledger.operators.series import MAXIMUM, running
 from oddsledger.operators.trades import parse_polls, tick, with_period
 from oddsledger.plans import views
@@ -38,7 +38,8 @@ class MarkDetector(StreamJob):
             """poll_id bigint, instrument_id string, observed_at bigint, released_at bigint,
             price double, previous_price double"""
         )
-        self.last_polls = MergedTable(spark, f"{folder}/last_polls", last_poll)
+        key = ["instrument_id"]
+        self.last_polls = MergedTable(spark, f"{folder}/last_polls", last_poll, key, _newest)
         self.marks = BatchLog(spark, f"{folder}/marks", mark)
 
     def start(self, polls: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -52,14 +53,11 @@ class MarkDetector(StreamJob):
             "released_at": F.unix_seconds(F.greatest("polled_at", "received_at")),
         }
         valid = parse_polls(polls).dropna(subset=["price", "received_at"]).drop("last_price")
-        with cached(valid):
-            polled = valid.select("instrument_id").distinct()
-            remembered = scan_by_keys(self.last_polls.read(), polled, "instrument_id")
-            with cached(_accepted(valid, remembered)) as accepted:
-                changes = accepted.where("price IS DISTINCT FROM previous_price")
-                # Marks go first: if the job stops here, the replay writes the same marks again.
-                self.marks.append(changes.withColumns(times), batch_id)
-                self.last_polls.fold(_newest(accepted), ["instrument_id"], _newest, batch_id)
+        with cached(valid), cached(_accepted(valid, self.last_polls.lookup(valid))) as accepted:
+            changes = accepted.where("price IS DISTINCT FROM previous_price")
+            # Marks go first: if the job stops here, the replay writes the same marks again.
+            self.marks.append(changes.withColumns(times), batch_id)
+            self.last_polls.add(accepted, batch_id)
 
     def read(self) -> DataFrame:
         return self.marks.read()
@@ -101,7 +99,7 @@ class HourlyBars(StreamJob):
             """period string, instrument_id string, hour_start bigint, high double, low double,
             row_count bigint"""
         ) | dict.fromkeys(["first", "last"], _TICK_TYPE)
-        self.bars = MergedTable(spark, f"{folder}/bars", columns, order=["hour_start"])
+        self.bars = MergedTable(spark, f"{folder}/bars", columns, _HOURLY_KEY, _merge_bars)
         self.unusable = BatchLog(spark, f"{folder}/unusable", SOURCE_TABLES["trades"])
 
     def start(self, trades: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -122,7 +120,7 @@ class HourlyBars(StreamJob):
                 "row_count": F.lit(1),
             }
         )
-        self.bars.fold(_merge_bars(single_trade_bars), _HOURLY_KEY, _merge_bars, batch_id)
+        self.bars.add(single_trade_bars, batch_id)
 
     def read(self) -> DataFrame:
         return self.bars.read().selectExpr(
@@ -145,15 +143,15 @@ def _merge_bars(bars: DataFrame) -> DataFrame:
 class SettlementWatch(StreamJob):
     """Flags trades made in the day after their market settled, whichever stream delivers first.
 
-    Both inputs are logged by month. A batch is matched against itself and against only those
-    months of the logs that it can reach, so no match is lost to lateness.
+    Trades are logged by day, and the far fewer resolutions by month. A batch is matched against
+    itself and against only those folders that it can reach, so no match is lost to lateness.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         trade = columns_of(
             """trade_id string, instrument_id string, market_id string, observed_at bigint,
-            price double, period string"""
+            price double, day_number bigint"""
         )
         # A resolution is logged once for each of the two UTC days that its window touches.
         resolution = columns_of(
@@ -164,14 +162,15 @@ class SettlementWatch(StreamJob):
             """trade_id string, resolution_id string, market_id string, seconds_after bigint,
             price double, on_winner boolean"""
         )
-        self.trades = BatchLog(spark, f"{folder}/trades", trade, ["period"])
+        self.trades = BatchLog(spark, f"{folder}/trades", trade, ["day_number"])
         self.resolutions = BatchLog(spark, f"{folder}/resolutions", resolution, ["period"])
         self.matches = BatchLog(spark, f"{folder}/matches", match)
 
     def start(
         self, trades: DataFrame, resolutions: DataFrame, catalog: Sources, every: str | None = None
     ) -> StreamingQuery:
-        placed = with_period(trades).join(views.instruments(catalog), "instrument_id")
+        dated = trades.withColumn("day_number", _day_number("observed_at"))
+        placed = dated.join(views.instruments(catalog), "instrument_id")
         first_day = _day_number("resolved_at")
         windows = resolutions.withColumn("day_number", F.explode(F.array(first_day, first_day + 1)))
         windows = windows.withColumn("period", month_of_epoch(F.col("day_number") * DAY))
@@ -185,11 +184,12 @@ class SettlementWatch(StreamJob):
             is_trade = F.col("trade_id").isNotNull()
             trades = events.where(is_trade).select(*self.trades.columns)
             resolutions = events.where(~is_trade).select(*self.resolutions.columns)
-            period = F.col("period")
-            months = [F.collect_set(F.when(side, period)) for side in (is_trade, ~is_trade)]
-            traded, settled = (period.isin(periods) for periods in events.agg(*months).first())
-            all_resolutions = resolutions.unionByName(self.resolutions.read(batch_id).where(traded))
-            late_matches = _matches(self.trades.read(batch_id).where(settled), resolutions)
+            traded, settled = events.agg(
+                F.collect_set(F.when(is_trade, month_of_epoch(F.col("observed_at")))),
+                F.collect_set(F.when(~is_trade, F.col("day_number"))),
+            ).first()
+            all_resolutions = resolutions.unionByName(self.resolutions.read(batch_id, traded))
+            late_matches = _matches(self.trades.read(batch_id, settled), resolutions)
             matches = _matches(trades, all_resolutions).unionByName(late_matches)
             appends = {self.matches: matches, self.trades: trades, self.resolutions: resolutions}
             in_parallel(self.spark, lambda log: log.append(appends[log], batch_id), appends)
@@ -204,8 +204,7 @@ def _day_number(seconds: str) -> Column:
 
 def _matches(trades: DataFrame, resolutions: DataFrame) -> DataFrame:
     return (
-        trades.withColumn("day_number", _day_number("observed_at"))
-        .join(resolutions.drop("period"), ["market_id", "day_number"])
+        trades.join(resolutions, ["market_id", "day_number"])
         .withColumn("seconds_after", F.col("observed_at") - F.col("resolved_at"))
         .withColumn("on_winner", F.col("instrument_id") == F.col("winning_outcome_instrument_id"))
         .where(F.col("seconds_after").between(0, DAY))

@@ -5,7 +5,8 @@ import random
 import uuid
 from datetime import UTC, datetime
 
-from oddsledger.config import DEFAULT_CUTOFF, DEFAULT_MOMENT, EXAMPLE_CREDENTIAL
+from oddsledger.config import DEFAULT_MOMENT
+from oddsledger.plans.examples import CREDENTIAL, CUTOFF
 from tests.support import DAY
 
 START = DEFAULT_MOMENT - 31 * DAY
@@ -65,7 +66,7 @@ class _Maker:
             "total_volume_usd": self.pick([None, math.nan, 1_125_000.0, 2e6, 2e6, 0.0]),
             "created_at": self.pick(_CREATION_TIMES),
             # A made-up credential in a column that is never published.
-            "natural_id": EXAMPLE_CREDENTIAL,
+            "natural_id": CREDENTIAL,
         }
 
     def outcomes(self, market_id: str) -> list[dict]:
@@ -99,7 +100,7 @@ class _Maker:
         return bars
 
     def resolution(self, market_id: str, winners: list[str | None]) -> dict:
-        at = self.pick([START + 20 * DAY, START + 40 * DAY, START + 40 * DAY, DEFAULT_CUTOFF + 1])
+        at = self.pick([START + 20 * DAY, START + 40 * DAY, START + 40 * DAY, CUTOFF + 1])
         return self.times("resolved_at", at) | {
             "resolution_id": self.new_id(),
             "market_id": market_id,
@@ -108,7 +109,7 @@ class _Maker:
         }
 
     def trade(self, instrument_ids: list[str]) -> dict:
-        at = self.pick([DEFAULT_MOMENT, DEFAULT_CUTOFF, START + 40 * DAY, START + 41 * DAY])
+        at = self.pick([DEFAULT_MOMENT, CUTOFF, START + 40 * DAY, START + 41 * DAY])
         event = self.pick(["mark-", "MARK-", "fill-"]) + str(self.pick(range(120)))
         return self.times("observed_at", at + self.pick([-1, 0, 0, 1, 4000])) | {
             "trade_id": self.new_id(),

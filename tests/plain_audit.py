@@ -72,9 +72,9 @@ def _finite(value: object) -> object:
     return None if isinstance(value, float) and not math.isfinite(value) else value
 
 
-def is_misfiled(row: dict, table: str, period: str) -> bool:
+def own_period(row: dict, table: str) -> str | None:
     if table == "outcomes":
-        return False
+        return None
     try:
         if table == "markets":
             time = datetime.fromisoformat(row["created_at"])
@@ -82,8 +82,12 @@ def is_misfiled(row: dict, table: str, period: str) -> bool:
         else:
             time = datetime.fromtimestamp(row[PUBLISHED[table].event_time], UTC)
     except (TypeError, ValueError):
-        return period != "1970-01"
-    return period != f"{time:%Y-%m}"
+        return "1970-01"
+    return f"{time:%Y-%m}"
+
+
+def is_misfiled(row: dict, table: str, period: str) -> bool:
+    return own_period(row, table) not in (None, period)
 
 
 def json_faults(column: str, text: str | None) -> tuple[bool, bool]:

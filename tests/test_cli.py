@@ -1,5 +1,6 @@
 """The command line, from sources to an audited release and a report on it."""
 
+import re
 import shutil
 
 import pytest
@@ -23,9 +24,12 @@ def test_the_three_step_pipeline_ends_in_a_clean_audit(source, tmp_path, capsys)
     assert main(["export", source, raw, "--venue", "demo"]) == 0
     assert main(["convert", raw, f"{root}/demo"]) == 0
     assert main(["audit", root]) == EXIT_ISSUES_FOUND
-    assert main(["manifests", root]) == 0
-    assert main(["snapshot", root]) == 0
-    capsys.readouterr()
+    selection, ids = ["--table", "candles_1d", "--month", "2024-01"], []
+    for command in (["manifests", root], ["snapshot", root], ["snapshot", root, *selection]):
+        capsys.readouterr()
+        assert main(command) == 0
+        ids.append(set(re.findall("[0-9a-f]{64}", capsys.readouterr().out)))
+    assert len(ids[1] | ids[2]) == 2 and ids[1] | ids[2] < ids[0]
     assert main(["audit", root]) == 0
     assert capsys.readouterr().out.count("CLEAN") == 10
 

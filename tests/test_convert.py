@@ -7,10 +7,12 @@ import pytest
 
 from oddsledger.plans import convert, export, publish
 from oddsledger.schemas import PUBLISHED, arrow_schema
+from oddsledger.sources import storage
 from oddsledger.sources.monthly import MonthlyTable, read_table
-from tests.support import assert_same_rows, file_contents, rows_of
+from tests.support import assert_same_rows, file_contents, parquet_bytes, rows_of
 
 BROKEN = ['{"trade_id": "cut', "{'trade_id': 'x'}", "[1]", "null", '{"a": 1} {"b": 2}', '"text"']
+BROKEN += ['{"trade_id":"x"}],"z":[1']
 
 
 def land(raw, table: str, month: str, *lines: str | dict) -> None:
@@ -20,6 +22,16 @@ def land(raw, table: str, month: str, *lines: str | dict) -> None:
     (folder / "data.jsonl").write_text("\n".join(texts) + "\n")
 
 
+def place(folder, files: dict[str, bytes]) -> None:
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+
+
+def outcomes_of(report) -> list[tuple]:
+    return rows_of(report, "period", "action", "row_count", "unreadable_files")
+
+
 @pytest.fixture
 def raw(tmp_path):
     return tmp_path / "raw"
@@ -41,9 +53,9 @@ def test_every_line_is_accounted_for(spark, raw, out):
     land(raw, "trades", "2024/03", "nothing usable")
 
     assert rows_of(convert.convert_tables(spark, str(raw), str(out))) == [
-        ("trades", "2024-01", "converted", 14, 2, 6, 3, 3),
-        ("trades", "2024-02", "converted", 1, 0, 0, 0, 1),
-        ("trades", "2024-03", "converted", 1, 0, 1, 0, 0),
+        ("trades", "2024-01", "converted", 15, 2, 7, 3, 3, 0),
+        ("trades", "2024-02", "converted", 1, 0, 0, 0, 1, 0),
+        ("trades", "2024-03", "converted", 1, 0, 1, 0, 0, 0),
     ]
     kept = read_table(spark, str(out), "trades")
     assert rows_of(kept, "trade_id") == [("t2",), ("t5",), ("t6",), ("t7",)]
@@ -100,3 +112,59 @@ def test_export_then_convert_equals_publishing_directly(spark, odd_folder, raw,
     for table in PUBLISHED:
         direct = read_table(spark, str(tmp_path / "direct/example"), table)
         assert_same_rows(read_table(spark, str(out), table), direct)
+
+
+def test_months_that_a_stopped_run_left_unmarked(spark, raw, out):
+    whole, year = parquet_bytes("outcomes", [{}] * 3), out / "outcomes/year=2024"
+    place(year, {"month=01/a.parquet": whole, "month=02/a.parquet": whole[:-9], "month=03/.x": b""})
+    for month, line in (("01", {}), ("02", {}), ("03", "nothing usable")):
+        land(raw, "outcomes", f"2024/{month}", line)
+    assert outcomes_of(convert.convert_tables(spark, str(raw), str(out))) == [
+        ("2024-01", "kept", 3, 0),
+        ("2024-02", "converted", 1, 0),
+        ("2024-03", "converted", 0, 0),
+    ]
+    assert (year / "month=01/a.parquet").read_bytes() == whole
+    marked = MonthlyTable.parquet(spark, str(out), "outcomes").completed()
+    assert marked == {"2024-01": 3, "2024-02": 1, "2024-03": 0}
+
+
+def test_a_plain_release_is_continued_past_a_failing_month(spark, raw, out):
+    class FailingInMarch(MonthlyTable):
+        def replace_months(self, rows, constants=None):
+            failing = rows.where("assert_true(period <> '2024-03') IS NULL")
+            return super().replace_months(failing, constants)
+
+    whole = parquet_bytes("outcomes", [{}] * 3)
+    earlier = {"01/a.parquet": whole, "01/cut.parquet": whole[:-9], "04/notes.txt": b""}
+    place(out / "outcomes/2024", earlier)
+    for month in range(1, 6):
+        land(raw, "outcomes", f"2024/0{month}", {} if month < 5 else "nothing usable")
+    run = spark, str(raw), str(out)
+    assert outcomes_of(convert.convert_tables(*run, keep_going=True, table_type=FailingInMarch)) == [
+        ("2024-01", "kept", 3, 1),
+        ("2024-02", "converted", 1, 0),
+        ("2024-03", "failed", 0, 0),
+        ("2024-04", "converted", 1, 0),
+        ("2024-05", "converted", 0, 0),
+    ]
+    written = file_contents(out / "outcomes")
+    assert {path[:7] for path in written} == {"2024/01", "2024/02", "2024/04", "2024/05"}
+    assert earlier.items() < file_contents(out / "outcomes/2024").items()
+
+    again = convert.convert_tables(*run)
+    assert outcomes_of(again.where("action <> 'kept'")) == [("2024-03", "converted", 1, 0)]
+    assert written.items() < file_contents(out / "outcomes").items()
+    assert read_table(spark, str(out), "outcomes", "2024-03").count() == 1
+
+
+def test_months_staged_for_a_plain_release_survive_a_stop(spark, raw, out, monkeypatch):
+    def stop(*_) -> None:
+        raise RuntimeError("stopped")
+
+    land(raw, "outcomes", "2024/01", {}, {})
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(storage, "move_folder", stop)
+        convert.convert_tables(spark, str(raw), str(out), plain=True)
+    again = convert.convert_tables(spark, str(raw), str(out), plain=True)
+    assert outcomes_of(again) == [("2024-01", "kept", 2, 0)]

@@ -2,7 +2,16 @@
 
 import pytest
 
-from oddsledger.plans import backtests, export, overview, point_in_time, publish, relations, tape
+from oddsledger.plans import (
+    backtests,
+    examples,
+    export,
+    overview,
+    point_in_time,
+    publish,
+    relations,
+    tape,
+)
 from oddsledger.plans.equivalents import equivalent_sql
 from oddsledger.plans.reports import REPORTS
 from tests.support import assert_equals_its_sql
@@ -14,11 +23,13 @@ FILE_JOBS = [
     export.export_candles,
     export.export_resolutions,
     export.export_trades,
-    export.export_credential_guard,
+    examples.export_credential_guard,
     publish.publish_trades,
-    publish.publish_next_release,
+    examples.publish_next_release,
 ]
-STATED_JOBS = [job for job in REPORTS.values() if equivalent_sql(job)] + FILE_JOBS
+# A report that needs a cutoff is run as its worked example.
+READY_REPORTS = [getattr(examples, name, job) for name, job in REPORTS.items()]
+STATED_JOBS = [job for job in READY_REPORTS if equivalent_sql(job)] + FILE_JOBS
 OTHER_JOBS = [job for job in REPORTS.values() if not equivalent_sql(job)]
 JOBS_THAT_SPLIT_GROUPS = [
     backtests.momentum_signals,

@@ -12,7 +12,8 @@ from oddsledger.plans import export, publish
 from oddsledger.plans.records import export_records
 from oddsledger.schemas import PUBLISHED
 from oddsledger.sources.monthly import MARKER_NAME, MonthlyTable
-from tests.support import FEBRUARY, JANUARY, file_contents, make_sources, rows_of
+from oddsledger.sources.waves import plan_waves
+from tests.support import DAY, FEBRUARY, JANUARY, file_contents, make_sources, rows_of
 
 # A made-up credential, with a character that JSON has to escape.
 GUARDED = ReleaseConfig(credential='made-up"credential-for-this-test')
@@ -60,6 +61,35 @@ def test_resume_keeps_marked_months_and_replaces_a_half_written_one(spark, tmp_p
     assert rows_of(rewritten, "action", "marker_rows") == [("written", 1), ("written", 2)]
 
 
+def test_a_month_whose_rows_are_gone_is_reported_as_stale(spark, tmp_path):
+    for times in ([JANUARY, FEBRUARY], [FEBRUARY]):
+        sources = make_sources(spark, trades=trades(*times))
+        report = export.export_tables(spark, sources, str(tmp_path), "trades")
+    assert rows_of(report, "period", "action") == [("2024-01", "stale"), ("2024-02", "written")]
+
+
+def test_waves_are_runs_of_months_that_reach_a_size():
+    sizes = {"2024-03": 9, "2024-01": 2, "2024-02": 3, "2024-04": 1}
+    assert plan_waves(sizes, 5) == [["2024-01", "2024-02"], ["2024-03"], ["2024-04"]]
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 250_000])
+def test_a_failure_in_the_last_month_keeps_all_earlier_ones(spark, tmp_path, settings, rows_per_task):
+    settings({"spark.oddsledger.rowsPerTask": rows_per_task})
+    year = make_sources(spark, trades=trades(*range(JANUARY, JANUARY + 366 * DAY, 4 * DAY)))
+    records = export_records(year, "trades", DEFAULT_CONFIG)
+    fault = F.when(F.col("period") == "2024-12", F.raise_error("stopped")).otherwise(F.col("venue"))
+    with pytest.raises(Exception, match="stopped"):
+        export.write_jsonl_monthly(records.withColumn("venue", fault), str(tmp_path), "trades")
+    before = file_contents(tmp_path / "trades/year=2024")
+    assert not any("month=12" in path for path in before)
+
+    months = export.write_jsonl_monthly(records, str(tmp_path), "trades")
+    assert [month.action for month in months] == ["skipped"] * 11 + ["written"]
+    assert sum(month.rows for month in months) == 92
+    assert before.items() < file_contents(tmp_path / "trades/year=2024").items()
+
+
 def test_an_unknown_table_is_refused_before_anything_is_written(spark, odd_folder, tmp_path):
     with pytest.raises(ValueError, match="unknown table"):
         export.export_tables(spark, odd_folder, str(tmp_path), "quotes")

@@ -73,3 +73,24 @@ def test_another_handle_follows_the_newest_commit(spark, store):
     assert contents(reader) == contents(store)
     merge(store, ("t4", "z", JANUARY, 1))
     assert "t4" in contents(reader)
+
+
+def test_a_small_batch_opens_few_files_and_rewrites_none(spark, tmp_path, tiny_tasks):
+    table = trade_store(spark, str(tmp_path))
+    merge(table, *[(f"t{n}", f"event {n}", JANUARY, 5) for n in range(2000)])
+    before = set(table.files())
+    wanted = spark.createDataFrame([("event 7",), ("event 1234",)], "event_key string")
+    assert len(before) >= 50 and len(table.lookup(wanted).inputFiles()) <= 2
+
+    merge(table, *[(f"better {n}", f"event {n}", JANUARY, 1) for n in range(7, 2000, 100)])
+    assert before < set(table.files()) and len(table.files()) == len(before) + 1
+    assert rows_of(table.lookup(wanted), "trade_id") == [("better 7",), ("t1234",)]
+    assert len(contents(table)) == 2000 and not table.superseded()
+
+
+def test_runs_are_united_as_they_pile_up_and_the_old_ones_are_named(store):
+    for number in range(4):
+        merge(store, (f"new {number}", "z", JANUARY, 9 - number))
+    assert sorted(contents(store)) == ["new 3", "t1", "t2", "t3"]
+    assert len(store.files()) == 3 and len(store.superseded()) == 4
+    assert not any(file.split("/")[0] in "".join(store.superseded()) for file in store.files())

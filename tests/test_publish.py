@@ -7,12 +7,24 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from oddsledger.config import DEFAULT_CUTOFF
 from oddsledger.plans import overview, publish, reconcile, release_audits, releases, tape
 from oddsledger.plans.equivalents import shared_sql
+from oddsledger.plans.examples import CUTOFF
 from oddsledger.sources.file_tree import list_tree
 from oddsledger.sources.tables import Sources
-from tests.support import assert_same_rows, file_contents, parquet_bytes, rows_of, run_sql
+from tests.support import (
+    DAY,
+    FEBRUARY,
+    JANUARY,
+    assert_same_rows,
+    binary_market,
+    file_contents,
+    make_sources,
+    parquet_bytes,
+    rows_of,
+    run_sql,
+    sources_of,
+)
 
 
 def sha256(content: bytes) -> str:
@@ -26,7 +38,7 @@ def root(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def report(spark, odd_folder, root):
-    return publish.publish_release(spark, odd_folder, str(root))
+    return publish.publish_release(spark, odd_folder, str(root), CUTOFF)
 
 
 @pytest.fixture
@@ -59,11 +71,13 @@ def test_files_are_in_publishing_order(report, root):
         assert rows == rows.sort_by([("observed_at", "ascending"), ("trade_id", "ascending")])
 
 
-@pytest.mark.parametrize("cutoff", [DEFAULT_CUTOFF, None])
-def test_a_rerun_changes_no_byte(spark, typical_folder, report, copied_root, cutoff):
+def test_a_rerun_changes_no_byte(spark, typical_folder, report, copied_root, caplog):
     before = file_contents(copied_root)
-    rerun = publish.publish_release(spark, typical_folder, str(copied_root), cutoff)
+    rerun = publish.publish_release(spark, typical_folder, str(copied_root), CUTOFF)
     assert_same_rows(rerun, report)
+    assert "is final" in caplog.text
+    with pytest.raises(ValueError, match="begun with the limits"):
+        publish.publish_release(spark, typical_folder, str(copied_root))
     assert file_contents(copied_root) == before
 
 
@@ -71,7 +85,7 @@ def test_a_stopped_release_is_finished(spark, odd_folder, report, root, tmp_path
     unfinished = shutil.ignore_patterns(publish.RELEASE_FILE, "_manifest.json", "year=2026")
     stopped = shutil.copytree(root, tmp_path / "stopped", ignore=unfinished)
     before = file_contents(stopped)
-    finished = publish.publish_release(spark, odd_folder, str(stopped))
+    finished = publish.publish_release(spark, odd_folder, str(stopped), CUTOFF)
     assert_same_rows(finished.drop("snapshot_id"), report.drop("snapshot_id"))
     assert before.items() < file_contents(stopped).items()
 
@@ -79,7 +93,7 @@ def test_a_stopped_release_is_finished(spark, odd_folder, report, root, tmp_path
 def test_a_finished_release_that_lost_months_is_noticed(spark, odd_folder, report, root, tmp_path):
     partial = shutil.copytree(root, tmp_path / "partial", ignore=shutil.ignore_patterns("*=2026"))
     with pytest.raises(OSError, match="no longer give this release id"):
-        publish.publish_release(spark, odd_folder, str(partial))
+        publish.publish_release(spark, odd_folder, str(partial), CUTOFF)
 
 
 def test_a_file_added_to_a_finished_month_is_noticed(spark, odd_folder, copied_root):
@@ -89,7 +103,7 @@ def test_a_file_added_to_a_finished_month_is_noticed(spark, odd_folder, copied_r
     assert rows_of(counts.where("status = 'FAIL'"), "table_name") == [("trades",)]
     manifest = (month / "_manifest.json").read_text()
     with pytest.raises(OSError, match="differ from what was written"):
-        publish.publish_release(spark, odd_folder, str(copied_root))
+        publish.publish_release(spark, odd_folder, str(copied_root), CUTOFF)
     assert (month / "_manifest.json").read_text() == manifest
 
 
@@ -124,3 +138,55 @@ def test_analyses_give_the_same_on_a_release_as_on_its_sources(spark, odd_folder
 def test_a_release_of_empty_tables_says_so(spark, empty_folder):
     report = publish.publish_release(spark, empty_folder)
     assert rows_of(report) == [("all", "all", 0, 0, "(no files)")]
+
+
+def trades(*rows: tuple) -> list[dict]:
+    names = ["trade_id", "external_trade_id", "observed_at", "received_at"]
+    return [dict(zip(names, row)) for row in rows]
+
+
+def test_without_a_cutoff_every_fact_is_published_and_reconciles(spark, tmp_path):
+    rows = trades(("t1", "x", JANUARY), ("t2", "y", 2 * CUTOFF), ("t3", "y", 2 * CUTOFF))
+    sources = make_sources(spark, trades=rows)
+    report = publish.publish_release(spark, sources, str(tmp_path))
+    assert rows_of(report.where("table_name = 'all'"), "row_count") == [(2,)]
+    counts = reconcile.audit_row_counts(spark, sources, str(tmp_path / "example"))
+    assert rows_of(counts.where("status <> 'PASS'")) == [("trades", 3, 2, 1, 0, 0, 1, "EXPLAINED")]
+
+
+def test_a_series_that_differs_from_its_release_is_found(spark, tmp_path):
+    def markets(**closes: list[float]):
+        return sources_of(spark, *[binary_market(name, own, []) for name, own in closes.items()])
+
+    publish.publish_release(spark, markets(a=[0.2, 0.4], b=[0.2, 0.4], c=[0.2]), str(tmp_path))
+    changed = markets(a=[0.2, 0.4], b=[0.2, 0.5], c=[0.2, 0.2], d=[0.1])
+    series = reconcile.audit_series(spark, changed, str(tmp_path / "example"))
+    assert rows_of(series, "market_id", "source_bars", "published_bars", "matches") == [
+        ("a", 2, 2, True),
+        ("b", 2, 2, False),
+        ("c", 2, 1, False),
+        ("d", 1, 0, False),
+    ]
+
+
+def test_late_rows_enter_only_the_next_release(spark, tmp_path):
+    march, first = FEBRUARY + 29 * DAY, tmp_path / "first"
+    early = trades(("t1", "x", JANUARY, JANUARY), ("t2", "y", FEBRUARY, march))
+    late = trades(("t3", "z", JANUARY, march + 1), ("t4", "y", FEBRUARY, None), ("t5", "w", march))
+    publish.publish_next_release(spark, make_sources(spark, trades=early), march, str(first))
+    before = file_contents(first)
+
+    sources, second = make_sources(spark, trades=early + late), tmp_path / "second"
+    assert rows_of(publish.publish_next_release(spark, sources, march, str(first), str(second))) == [
+        ("trades", "2024-01", 1, 2, "grown"),
+        ("trades", "2024-02", 1, 1, "same"),
+        ("trades", "2024-03", 0, 1, "new"),
+    ]
+    assert file_contents(first) == before
+    for release in (first / "example", second / "example"):
+        hashes = {path: sha256(path.read_bytes()) for path in release.rglob("*.parquet")}
+        for path, digest in hashes.items():
+            (listed,) = json.loads(path.with_name("_manifest.json").read_text())["files"]
+            assert (listed["path"], listed["sha256"]) == (path.name, digest)
+        summary = json.loads((release / publish.RELEASE_FILE).read_text())
+        assert summary["snapshot_id"] == sha256("".join(sorted(hashes.values())).encode())

@@ -168,3 +168,18 @@ def test_trades_meet_their_resolution_whichever_comes_first(spark, inbox, state,
         ("last", "m-r0", DAY, True),
         ("next month", "m-r0", 20, True),
     ]
+
+
+def test_a_resolution_opens_only_the_days_that_it_can_reach(spark, inbox, state, catalog, tmp_path):
+    job, settled = SettlementWatch(spark, state), FEBRUARY + 5 * DAY
+    daily = [trade(f"t{day}", FEBRUARY + day * DAY) for day in range(20)]
+    streams = inbox.deliver("trades", *daily), inbox.deliver("resolutions")
+    job.start(*streams, catalog).awaitTermination()
+    reach = {f"day_number={settled // DAY + later}" for later in (0, 1)}
+    others = [f for f in (tmp_path / "state/trades").rglob("*.parquet") if not reach & set(f.parts)]
+    for file in others:
+        # Corrupted on purpose, so that opening the file would fail the batch.
+        file.write_bytes(b"not Parquet")
+    inbox.deliver("resolutions", MARKET["resolutions"][1])
+    job.start(*streams, catalog).awaitTermination()
+    assert len(others) == 18 and rows_of(job.read(), "trade_id") == [("t5",), ("t6",)]
