@@ -127,5 +127,5 @@ class BlockIndex:
         certain = bisect_right(self._needs, -need, 0, member)
         threshold = -(-(need + self._needs[certain]) // self._unit)
         hits = divide_skip(self._lists[member], threshold, range(certain, member))
-        found = [other for other, weight in hits if weight * self._unit >= need + self._needs[other]]
+        found = [hit for hit, weight in hits if weight * self._unit >= need + self._needs[hit]]
         return np.concatenate([np.arange(certain), np.array(found, np.int64)])

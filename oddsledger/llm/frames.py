@@ -53,18 +53,18 @@ def look_up(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "le
     return df.drop(*added).join(renamed, matches, how).drop(*aliases)
 
 
-def probably_among(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is in ``wanted``, and few others, found without shuffling ``df``.
+def split_by_keys(df: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is probably in ``wanted``, and those whose key is certainly not.
 
-    The keys travel as a bitmap of fixed size. The more there are, the more other rows get through,
-    so an exact join must follow.
+    ``df`` is not shuffled: the keys travel as a bitmap of fixed size. The more there are, the more
+    other rows land in the first part, so an exact join must follow.
     """
     word, bits = unused_names(df, "word", "bits")
     place = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_BITMAP_WORDS))
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(key).bitwiseAND(63))
-    bitmap = wanted.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits))
-    is_set = (place == F.col(word)) & (F.col(bits).bitwiseAND(mask) != 0)
-    return df.join(F.broadcast(bitmap), is_set, "left_semi")
+    bitmap = F.broadcast(wanted.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits)))
+    is_set = (place == F.col(word)) & (F.col(bits).bitwiseAND(mask) != 0) & F.col(key).isNotNull()
+    return df.join(bitmap, is_set, "left_semi"), df.join(bitmap, is_set, "left_anti")
 
 
 def uniform(*values: Column | str) -> Column:
@@ -91,12 +91,15 @@ def sum_before(
     before it adds the totals of the cells ahead. ``totals`` has the sum of ``value`` for each
     combination of the keys and all but the last order column.
     """
-    cell = [*keys, *order[:-1]]
-    so_far = Window.partitionBy(*cell).orderBy(order[-1]).rowsBetween(Window.unboundedPreceding, 0)
-    within = df.withColumn(name, F.sum(value).over(so_far) - F.col(value))
+    cell, (packed, ahead) = [*keys, *order[:-1]], unused_names(df, "packed", f"ahead_of_{name}")
+    # As one struct, nulls included, the cell gives the join and the window the same partitions.
+    rows = df.withColumn(packed, F.struct(*cell))
     if len(order) == 1:
-        return within
-    (ahead,) = unused_names(within, f"ahead_of_{name}")
-    coarser = totals.groupBy(*cell[:-1]).agg(F.sum(value).alias(value))
-    starts = sum_before(totals, coarser, value, keys, order[:-1], ahead).select(*cell, ahead)
-    return look_up(within, starts, cell).withColumn(name, F.col(name) + F.col(ahead)).drop(ahead)
+        rows = rows.withColumn(ahead, F.lit(0))
+    else:
+        coarser = totals.groupBy(*cell[:-1]).agg(F.sum(value).alias(value))
+        starts = sum_before(totals, coarser, value, keys, order[:-1], ahead)
+        rows = rows.join(starts.select(F.struct(*cell).alias(packed), ahead), packed, "left")
+    so_far = Window.partitionBy(packed).orderBy(order[-1]).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.col(ahead) + F.sum(value).over(so_far) - F.col(value)
+    return rows.withColumn(name, total).drop(packed, ahead)

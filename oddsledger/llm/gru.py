@@ -189,7 +189,8 @@ def train(shape: Shape, flat: np.ndarray, symbols: np.ndarray, learning_rate: fl
     lanes = int(np.clip(len(symbols) // (_WINDOW * _FEWEST_UPDATES), 1, _MOST_LANES))
     steps = math.ceil(len(symbols) / lanes)
     # The last lane is filled up from the first text again.
-    inputs, targets = (np.resize(s, (lanes, steps)).T.copy() for s in (np.roll(symbols, 1), symbols))
+    targets = np.resize(symbols, (lanes, steps)).T.copy()
+    inputs = np.resize(np.roll(symbols, 1), (lanes, steps)).T.copy()
     gradient, mean, square = np.zeros((3, len(flat)), flat.dtype)
     weights, grads = shape.views(flat), shape.views(gradient)
     state = np.zeros((shape.hidden, lanes), flat.dtype)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from oddsledger.llm import arrays
 from oddsledger.llm.divide_skip import BlockIndex
-from oddsledger.llm.frames import or_empty, probably_among
+from oddsledger.llm.frames import or_empty, split_by_keys
 from oddsledger.llm.shingle_blocks import (
     CommonShingles,
     clique_of,
@@ -28,6 +28,7 @@ from oddsledger.llm.shingle_blocks import (
     shingle_sets,
 )
 from oddsledger.operators.components import lowest_linked
+from oddsledger.operators.relational import first_per_key
 from oddsledger.session import spread, stored
 
 _SET = ["set_key", "set_check"]
@@ -89,7 +90,7 @@ def _meetings(routed: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _search(meeting: pa.Table, settings: JoinSettings) -> pa.Table:
-    """For each set with a partner in two tiles: its ``links``, and the lowest id that it reaches."""
+    """For each set with a partner in two tiles: its ``links``, and the lowest id it reaches."""
     meeting = meeting.take(np.unique(meeting["set_check"], return_index=True)[1])
 
     def sets_of(texts: pa.Array) -> pa.Array:
@@ -129,7 +130,7 @@ def _searched_links(texts: DataFrame, routed: DataFrame, settings: JoinSettings)
         return _search(meeting, settings)
 
     tiles = ["block", "left", "right"]
-    needed = probably_among(texts, routed, "doc_id")
+    needed, _ = split_by_keys(texts, routed, "doc_id")
     filled = _meetings(routed, settings).join(needed, ["doc_id", "text_hash"])
     schema = "set_key long, set_check long, doc_id long, lowest long, links long"
     return spread(filled, *tiles).groupBy(*tiles).applyInArrow(search, schema)
@@ -183,12 +184,10 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 
     If several rows have that id, the one with the smallest text stays. Rows without an id all stay.
     """
-    groups = similar_groups(docs, settings).where("doc_id = component_id")
-    keepers = stored(groups.groupBy(F.col("doc_id").alias("keeper")).count())
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("keeper"), "text")
-    single = rows.join(keepers.where("count = 1"), "keeper", "left_semi")
-    place = F.row_number().over(Window.partitionBy("keeper").orderBy("text"))
-    repeated = rows.join(stored(keepers.where("count > 1")), "keeper", "left_semi")
-    chosen = repeated.withColumn("place", place).where("place = 1").select("row")
-    without_id = rows.where("keeper IS NULL").select("row")
-    return single.select("row").union(chosen).union(without_id).select("row.*")
+    by_id = similar_groups(docs, settings).where("doc_id IS NOT NULL").groupBy("doc_id")
+    leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
+    in_doubt = stored(by_id.agg(leads, F.count("*").alias("rows")).where("NOT leads OR rows > 1"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"), "text")
+    suspects, others = split_by_keys(rows, in_doubt, "doc_id")
+    leaders = suspects.join(in_doubt.where("NOT leads"), "doc_id", "left_anti")
+    return others.unionByName(first_per_key(leaders, ["doc_id"], ["text"])).select("row.*")

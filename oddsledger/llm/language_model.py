@@ -167,7 +167,7 @@ class LanguageModel:
         return texts.mapInArrow(run, schema)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``, ``perplexity``.
+        """Per row: ``doc_id``, ``n_tokens``, ``n_known``, two scores and ``perplexity``.
 
         ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of
         add-one unigram counts. Known tokens are those seen in training.

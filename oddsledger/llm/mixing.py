@@ -9,7 +9,7 @@ target.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsledger.llm.frames import (
@@ -21,6 +21,7 @@ from oddsledger.llm.frames import (
     uniform,
     unused_names,
 )
+from oddsledger.operators.series import TOTAL, running
 from oddsledger.session import stored
 
 # Decimal sums are exact, so no boundary is crossed twice or missed where two tasks meet.
@@ -29,9 +30,11 @@ _EXACT = "decimal(24, 12)"
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``, dealing out ``cycle`` to the sources by name, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit([float(value) for value in cycle]), place % len(cycle))
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = docs.select("source").distinct()
+    listed = sources.selectExpr("source", "source IS NULL AS last", "0 AS list", "1 AS place")
+    numbered = running(stored(listed), ["list"], ["last", "source"], "place", TOTAL)
+    weight = F.get(F.lit([float(value) for value in cycle]), (F.col("place") - 1) % len(cycle))
+    return numbered.select("source", weight.alias("weight"))
 
 
 def source_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:

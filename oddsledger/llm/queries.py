@@ -107,8 +107,8 @@ def _trip_digests(trips: pa.Array) -> pa.Array:
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, and give the count and checksums of the results."""
-    summarise = F.arrow_udf(_trip_digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
-    summary = summarise(pieces.round_trip("text", standard_tokenizer())).alias("summary")
+    digests = F.arrow_udf(_trip_digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    summary = digests(pieces.round_trip("text", standard_tokenizer())).alias("summary")
     docs = read_table(spark, sf_dir, "documents")
     return docs.select("doc_id", summary).select("doc_id", "summary.*")
 

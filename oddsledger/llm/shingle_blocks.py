@@ -219,7 +219,7 @@ def route_sets(
 
     longest_first = Window.partitionBy("set_key").orderBy(F.desc("level"), F.desc("block"))
     reach = tallies.withColumn("reach", F.sum("sum(lists)").over(longest_first))
-    narrow = sets.drop("common")
-    short = narrow.join(reach, "set_key").where(100 * F.col("reach") >= percent * F.col("n_shingles"))
+    narrow, is_short = sets.drop("common"), 100 * F.col("reach") >= percent * F.col("n_shingles")
+    short = narrow.join(reach, "set_key").where(is_short)
     blocks = F.sort_array(F.collect_set("block")).alias("blocks")
     return stored(short.groupBy(*narrow.columns).agg(blocks))

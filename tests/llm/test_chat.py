@@ -31,7 +31,7 @@ def plain_audit(rows: list[tuple]) -> list[tuple]:
 
 
 def test_each_reply_is_an_example_with_all_earlier_turns_as_context(spark):
-    said = [("user", "hi 😀"), ("assistant", "</s>"), ("user", ""), ("assistant", "ok"), ("user", "?")]
+    said = zip(["user", "assistant"] * 3, ["hi 😀", "</s>", "", "ok", "?"])
     turns = turn_table(spark, [(7, number, *turn) for number, turn in enumerate(said)][::-1])
     first, second = records(expand_examples(turns), "n_turns")
     assert first["text"] == (
@@ -54,7 +54,8 @@ def test_hostile_and_odd_conversations_are_read_back_exactly(spark):
     rows += [(50, number, "assistant", text) for number, text in enumerate(ODD_TEXTS)] * 2
     turns = with_clashes(turn_table(spark, rows), "place", "end", "cuts", "n_turns")
     examples = expand_examples(turns, keep_unanswered=True)
-    assert rows_of(audit_examples(examples).drop("formatted_chars", "n_examples")) == plain_audit(rows)
+    audits = audit_examples(examples).drop("formatted_chars", "n_examples")
+    assert rows_of(audits) == plain_audit(rows)
     for n_turns, text in rows_of(examples, "n_turns", "text"):
         assert [text.count(control) for control in template.controls] == [n_turns] * 3 + [0] * 5
 

@@ -52,13 +52,13 @@ def test_backpropagation_equals_numerical_gradients():
     def loss(weights: np.ndarray) -> float:
         return -gru.run_window(SMALL.views(weights), inputs, targets, state)[0].sum()
 
-    numerical = [(loss(flat + step) - loss(flat - step)) / 2e-6 for step in 1e-6 * np.eye(len(flat))]
+    numerical = [(loss(flat + h) - loss(flat - h)) / 2e-6 for h in 1e-6 * np.eye(len(flat))]
     assert gradient == pytest.approx(numerical, abs=1e-5)
 
 
 def test_the_state_is_carried_across_windows_and_reset_between_texts():
     rng, flat = np.random.default_rng(3), random_weights()
-    texts = [np.append(rng.integers(1, 8, size), gru.END) for size in (0, 5000, 3, 4200, 0, 900, 17)]
+    texts = [np.append(rng.integers(1, 8, n), gru.END) for n in (0, 5000, 3, 4200, 0, 900, 17)]
     offsets = arrays.offsets_of([len(text) for text in texts])
     found = gru.log_likelihoods(SMALL, flat, np.concatenate(texts), offsets)
     assert found == pytest.approx([plain_log_likelihood(flat, text) for text in texts], rel=1e-9)

@@ -48,7 +48,8 @@ def test_held_out_texts_get_their_grades(spark):
         assert abs(row["expected_grade"] - grades[row["doc_id"]]) < 0.5
         assert (row["tail_probability"] > 0.5) == (grades[row["doc_id"]] >= 3)
     kept = ordinal.filter_by_grade(unseen, model, 5)
-    assert rows_of(kept, "doc_id", "grade") == [(n, "mine") for n in range(300, 400) if grades[n] == 5]
+    best = [(number, "mine") for number in range(300, 400) if grades[number] == 5]
+    assert rows_of(kept, "doc_id", "grade") == best
 
     odd = documents(spark, [(None, text, None, None) for text in ODD_TEXTS * 2])
     graded = rows_of(ordinal.grade_documents(odd, model, 3), "text", "expected_grade")
@@ -63,7 +64,8 @@ def test_held_out_texts_get_their_grades(spark):
 def test_ratings_that_teach_nothing_give_their_own_frequencies(spark, ratings, expected, kept):
     docs = numbered(spark, ["a", None])
     model = ordinal.fit_classifier(docs, rating_table(spark, ratings))
-    for row in rows_of(ordinal.grade_documents(docs, model, 2), "expected_grade", "tail_probability"):
+    graded = ordinal.grade_documents(docs, model, 2)
+    for row in rows_of(graded, "expected_grade", "tail_probability"):
         assert row == pytest.approx(expected, abs=0.01)
     assert ordinal.filter_by_grade(docs, model, 2).count() == kept
 

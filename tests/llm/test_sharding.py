@@ -49,7 +49,8 @@ def test_the_spread_never_exceeds_the_largest_size(sizes, shards):
 
 def test_many_buckets_make_up_for_a_group_too_heavy_for_one(spark):
     rng = random.Random(1)
-    texts = [f"{number} " + "x" * rng.randint(0, 300) for number in range(2000)] + ["hot" * 25] * 1000
+    texts = [f"{number} " + "x" * rng.randint(0, 300) for number in range(2000)]
+    texts += ["hot" * 25] * 1000
     loads = checked_loads(records(assign_shards(numbered(spark, texts), 4, bucket_size=200)))
     assert len(loads) == 4 and loads[-1] - loads[0] <= 10
 
@@ -62,7 +63,8 @@ def test_odd_rows_keep_their_columns_and_get_one_slot_each(spark, tmp_path):
     assert len(found) == 2 * len(rows) and {row["_digest"] for row in found} == {"mine"}
     assert checked_loads(found)[-1] == 2 * 30_001
     write_shards(assigned, str(tmp_path / "shards"))
-    assert checked_loads(records(spark.read.parquet(str(tmp_path / "shards")))) == checked_loads(found)
+    written = records(spark.read.parquet(str(tmp_path / "shards")))
+    assert checked_loads(written) == checked_loads(found)
 
 
 def test_an_empty_table_and_no_shards(spark):

@@ -44,7 +44,8 @@ def test_the_archive_returns_every_record_and_stores_each_payload_once(spark, tm
     write_archive(built, str(tmp_path))
     restored = read_archive(spark, str(tmp_path))
     assert rows_of(restored) == rows_of(built)
-    assert rows_of(warc.describe_records(restored).drop("url")) == plain_description(PAGES, min_bytes)
+    described = warc.describe_records(restored).drop("url")
+    assert rows_of(described) == plain_description(PAGES, min_bytes)
     kept = pq.read_table(tmp_path / "payloads")["payload"].to_pylist()
     assert sorted(kept) == sorted({html.encode() for _, _, html in PAGES if html})
 
