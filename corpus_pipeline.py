@@ -15,7 +15,7 @@ from oddsledger.session import stored
 
 
 def keep_well_graded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier fitted on ``labels`` takes for junk or toxic; nothing, if unlabelled."""
+    """Drop what a classifier fitted on ``labels`` finds junk or toxic; without labels, nothing."""
     model = ordinal.fit_classifier(docs, graded_ratings(spark, sf_dir))
     return ordinal.filter_by_grade(docs, model, CLEAN)
 
