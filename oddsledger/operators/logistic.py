@@ -73,7 +73,8 @@ def _newton_step(
         F.array(*[F.sum(curves[at] - mixed[i] * mixed[j] / curve) for at, (i, j) in pairs]),
     ).first()
     gradient = reduced_slopes - penalties * model.coefficients
-    shared = np.linalg.solve(np.reshape(reduced_curves, (size, size)) + np.diag(penalties), gradient)
+    curvature = np.reshape(reduced_curves, (size, size)) + np.diag(penalties)
+    shared = np.linalg.solve(curvature, gradient)
     step = (slope - sum(mixed[i] * float(shared[i]) for i in range(size))) / curve
     total += penalties @ model.coefficients**2 / 2
     promise = own_promise + gradient @ shared

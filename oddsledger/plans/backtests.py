@@ -292,7 +292,7 @@ def backtest_custom_strategy(
     The function gets an iterator of pandas batches with every bar of every outcome, in the order in
     which they became known; bars that were never released come last. Beside its own columns a bar
     has its outcome's ``label``, and ``settled`` if it closed after the first resolution. ``where``
-    narrows the bars. The function returns a mapping that fits ``metrics``, or None to skip a market.
+    narrows the bars. The function returns a mapping that fits ``metrics``, or None for no row.
     """
     sources = as_sources(spark, source)
     outcomes = sources["prediction_outcomes"].select("instrument_id", "market_id", "label")

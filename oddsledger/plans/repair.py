@@ -147,7 +147,8 @@ def repair_release(
         raise FileExistsError(f"{out} already holds a release")
     read = _repaired(read_files(data_files(as_tree(spark, tree, "mirror_files"))))
     published = {name for table in PUBLISHED.values() for name in table.columns}
-    old_files, rows = split_files(read, [*published, "repaired_values", "lost_values", "own_period"])
+    findings = "repaired_values", "lost_values", "own_period"
+    old_files, rows = split_files(read, [*published, *findings])
     _report_losses(old_files, rows, losses_out or scratch_folder(spark, "losses"))
     in_parallel(spark, lambda table: _write_table(rows, table, out), PUBLISHED)
     new_files = _seal(spark, out, config)

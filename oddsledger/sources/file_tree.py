@@ -186,7 +186,7 @@ def read_files(files: DataFrame, names: Sequence[str] = tuple(_PUBLISHED_COLUMNS
 
 
 def split_files(read: DataFrame, row_columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Store what ``read_files`` gave, and return it as an inventory and as rows with those columns."""
+    """Store what ``read_files`` gave; return the inventory, and the rows with those columns."""
     both = stored(read.select(*_FILE_COLUMNS, *row_columns, *_FACTS, "columns"))
     inventory = both.where(is_file_row()).drop(*row_columns)
     return _named(inventory), both.where(~is_file_row()).select(*_FILE_COLUMNS, *row_columns)

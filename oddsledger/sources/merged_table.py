@@ -129,7 +129,7 @@ class MergedTable:
         self._commit(runs, batch_id)
 
     def _write_run(self, rows: DataFrame) -> dict[str, int]:
-        """Write a run and its files' ranges, and return its row count by its name, if it has any."""
+        """Write a run and its files' ranges. Unless it is empty, return its rows by its name."""
         run, order = f"run-{uuid.uuid4().hex}", [*self._partitions, self._slot]
         ranged = rows.select(*self.columns).repartitionByRange(*order).sortWithinPartitions(*order)
         writer = ranged.write.option("maxRecordsPerFile", rows_per_task(self.spark))

@@ -256,9 +256,9 @@ class MonthlyTable:
     def adopt_staged(self) -> None:
         """Move into place the whole months that a stopped run had written for a plain tree."""
         for name in storage.folder_names(self.folder):
-            staging = f"{self.folder}/{name}"
-            if name.startswith(storage.Staging.PREFIX) and MARKER_NAME in storage.file_names(staging):
-                self._adopt(staging)
+            own = f"{self.folder}/{name}"
+            if name.startswith(storage.Staging.PREFIX) and MARKER_NAME in storage.file_names(own):
+                self._adopt(own)
 
     def _adopt(self, staging: str) -> None:
         for period, folder in storage.month_folders(staging):

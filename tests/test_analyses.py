@@ -52,12 +52,14 @@ def test_the_panel_carries_prices_forward_and_ignores_an_older_late_bar(spark, d
 def test_a_trade_gets_the_newest_close_released_by_then(spark, delayed):
     trades = [trade(name, day, 0.5) for name, day in zip("abcd", (-1, 1.5, 2, 5))]
     sources = make_sources(spark, trades=trades, **delayed)
-    found = rows_of(point_in_time.trades_with_known_close(spark, sources), "trade_id", "known_close")
+    matched = point_in_time.trades_with_known_close(spark, sources)
+    found = rows_of(matched, "trade_id", "known_close")
     assert found == [("a", None), ("b", 0.1), ("c", 0.3), ("d", 0.3)]
 
 
 def test_calibration_by_category_and_horizon(spark):
-    won, lost = binary_market("won", [0.55, 0.8], [on(1)]), binary_market("lost", [0.6, 0.4], [on(1)])
+    won = binary_market("won", [0.55, 0.8], [on(1)])
+    lost = binary_market("lost", [0.6, 0.4], [on(1)])
     lost["prediction_outcomes"].append({"instrument_id": "no", "market_id": "lost", "label": "No"})
     lost["resolutions"][0]["winning_outcome_instrument_id"] = "no"
     sources = sources_of(spark, won, lost)
@@ -82,7 +84,8 @@ def test_bars_from_the_tape_and_candles_against_it(spark):
         trade("midnight", 1, 0.6),
     ]
     ranges = {"low": [0.5, None, 0.5], "high": [0.6] * 3, "observed_at": [on(1), on(1.5), on(2)]}
-    sources = make_sources(spark, trades=trades, **binary_market("m", [0.6, None, 0.5], [], **ranges))
+    market = binary_market("m", [0.6, None, 0.5], [], **ranges)
+    sources = make_sources(spark, trades=trades, **market)
     assert rows_of(tape.daily_bars_from_trades(spark, sources)) == [
         ("m-yes", january(0), 0.4, 0.7, 0.4, 0.5, 5, 3, 1, on(3)),
         ("m-yes", january(1), 0.6, 0.6, 0.6, 0.6, 0, 1, 0, on(2)),

@@ -101,7 +101,7 @@ def test_a_custom_strategy_sees_every_bar_in_the_order_it_became_known(spark):
     race["prediction_outcomes"][0]["label"] = "Red"
 
     def closes(batches) -> dict:
-        return {"seen": [f"{bar.label} {bar.close}" for bars in batches for bar in bars.itertuples()]}
+        return {"seen": [f"{bar.label} {bar.close}" for bar in pd.concat(batches).itertuples()]}
 
     run = spark, sources_of(spark, binary, race), closes, "seen array<string>"
     of_yes = [f"Yes {close}" for close in (0.1, 0.15, 0.3, 55.0, 0.2, 0.5, 0.6)]
@@ -157,7 +157,7 @@ def test_walking_forward_chooses_the_window_on_earlier_quarters(spark):
 
 
 def test_a_position_is_sold_at_the_last_close_before_resolution(spark):
-    settled = JANUARY + 3 * DAY + 5
-    market = binary_market("m", [0.2, 0.4, 0.5, 0.6, 0.9], [settled], open=[0.2, 0.2, 0.4, 0.5, 0.9])
+    settled, opens = JANUARY + 3 * DAY + 5, [0.2, 0.2, 0.4, 0.5, 0.9]
+    market = binary_market("m", [0.2, 0.4, 0.5, 0.6, 0.9], [settled], open=opens)
     result = backtests.backtest_to_resolution(spark, sources_of(spark, market), 2)
     assert rows_of(result) == [("m", settled, 4, 2, 1, 0.5)]

@@ -141,7 +141,8 @@ def test_a_plain_release_is_continued_past_a_failing_month(spark, raw, out):
     for month in range(1, 6):
         land(raw, "outcomes", f"2024/0{month}", {} if month < 5 else "nothing usable")
     run = spark, str(raw), str(out)
-    assert outcomes_of(convert.convert_tables(*run, keep_going=True, table_type=FailingInMarch)) == [
+    first = convert.convert_tables(*run, keep_going=True, table_type=FailingInMarch)
+    assert outcomes_of(first) == [
         ("2024-01", "kept", 3, 1),
         ("2024-02", "converted", 1, 0),
         ("2024-03", "failed", 0, 0),

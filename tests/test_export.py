@@ -74,7 +74,7 @@ def test_waves_are_runs_of_months_that_reach_a_size():
 
 
 @pytest.mark.parametrize("rows_per_task", [1, 250_000])
-def test_a_failure_in_the_last_month_keeps_all_earlier_ones(spark, tmp_path, settings, rows_per_task):
+def test_a_late_failure_keeps_all_earlier_months(spark, tmp_path, settings, rows_per_task):
     settings({"spark.oddsledger.rowsPerTask": rows_per_task})
     year = make_sources(spark, trades=trades(*range(JANUARY, JANUARY + 366 * DAY, 4 * DAY)))
     records = export_records(year, "trades", DEFAULT_CONFIG)

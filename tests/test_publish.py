@@ -177,7 +177,8 @@ def test_late_rows_enter_only_the_next_release(spark, tmp_path):
     before = file_contents(first)
 
     sources, second = make_sources(spark, trades=early + late), tmp_path / "second"
-    assert rows_of(publish.publish_next_release(spark, sources, march, str(first), str(second))) == [
+    changes = publish.publish_next_release(spark, sources, march, str(first), str(second))
+    assert rows_of(changes) == [
         ("trades", "2024-01", 1, 2, "grown"),
         ("trades", "2024-02", 1, 1, "same"),
         ("trades", "2024-03", 0, 1, "new"),
