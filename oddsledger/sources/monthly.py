@@ -235,7 +235,23 @@ class MonthlyTable:
 
     def replace_months(self, rows: DataFrame, constants: Constants | None = None) -> dict:
         """Write the rows over their own months, unmarked; return their ``rows`` and ``periods``."""
-        staging = storage.Staging(self.folder) if self.is_plain() else None
+        if not self.is_plain():
+            return self._save(rows, constants, self.folder)
+        staging = storage.Staging(self.folder)
+        try:
+            sent = self._save(rows, constants, staging.uri)
+            for period in sent["periods"]:
+                storage.check_room_for_folder(self._folder_of(period))
+        except Exception:
+            staging.discard()
+            raise
+        # From here on the months count as written: after a stop, the next run moves the rest.
+        storage.write_bytes(f"{staging.uri}/{MARKER_NAME}", b"{}")
+        self.adopt_staged()
+        staging.discard()
+        return sent
+
+    def _save(self, rows: DataFrame, constants: Constants | None, folder: str) -> dict:
         sent = Observation()
         tallies = F.count("*").alias("rows"), F.collect_set(period_of_folders()).alias("periods")
         (
@@ -245,24 +261,21 @@ class MonthlyTable:
             .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
             .options(**_WRITE_OPTIONS[self.file_format])
             .partitionBy("year", "month")
-            .save(staging.uri if staging else self.folder, mode="overwrite")
+            .save(folder, mode="overwrite")
         )
-        if staging:
-            storage.write_bytes(f"{staging.uri}/{MARKER_NAME}", b"{}")
-            self._adopt(staging.uri)
-            staging.discard()
         return sent.get
 
     def adopt_staged(self) -> None:
-        """Move into place the whole months that a stopped run had written for a plain tree."""
+        """Move the months that were written in full for a plain tree into their places."""
         for name in storage.folder_names(self.folder):
             own = f"{self.folder}/{name}"
             if name.startswith(storage.Staging.PREFIX) and MARKER_NAME in storage.file_names(own):
-                self._adopt(own)
-
-    def _adopt(self, staging: str) -> None:
-        for period, folder in storage.month_folders(staging):
-            storage.move_folder(folder, self._folder_of(period))
+                for period, folder in storage.month_folders(own):
+                    try:
+                        storage.move_folder(folder, self._folder_of(period))
+                    except OSError as error:
+                        # Not an error to retry by writing again, which would double the rows.
+                        raise RuntimeError(f"run again to finish moving {folder}") from error
 
     def _folder_of(self, period: str) -> str:
         layout = "{}/{}/{}" if self.is_plain() else "{}/year={}/month={}"

@@ -95,6 +95,14 @@ def write_bytes(uri: str, content: bytes) -> None:
     store.move(draft, path)
 
 
+def check_room_for_folder(uri: str) -> None:
+    """Make a folder's parent, and raise ``OSError`` if that fails or a file is in the way."""
+    store, path = _resolve(uri)
+    store.create_dir(path.rpartition("/")[0])
+    if store.get_file_info(path).is_file:
+        raise NotADirectoryError(uri)
+
+
 def move_folder(source_uri: str, target_uri: str) -> None:
     """Move a folder's content within one store: in one step where it can, else file by file."""
     (store, source), (_, target) = _resolve(source_uri), _resolve(target_uri)

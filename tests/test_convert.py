@@ -169,3 +169,12 @@ def test_months_staged_for_a_plain_release_survive_a_stop(spark, raw, out, monke
         convert.convert_tables(spark, str(raw), str(out), plain=True)
     again = convert.convert_tables(spark, str(raw), str(out), plain=True)
     assert outcomes_of(again) == [("2024-01", "kept", 2, 0)]
+
+
+def test_a_month_whose_place_is_taken_fails_alone_and_doubles_nothing(spark, raw, out):
+    place(out, {"outcomes/2024/02": b"in the way"})
+    for month in ("01", "02", "03"):
+        land(raw, "outcomes", f"2024/{month}", {})
+    report = convert.convert_tables(spark, str(raw), str(out), keep_going=True)
+    assert [action for _, action, *_ in outcomes_of(report)] == ["converted", "failed", "converted"]
+    assert len(list(out.rglob("*.parquet"))) == read_table(spark, str(out), "outcomes").count() == 2
