@@ -39,7 +39,8 @@ _THRESHOLD_SCALE = 30.0
 # A likelihood ratio statistic that features unrelated to the grades rarely reach.
 _CHANCE_LEVEL = 12.0
 _REFITS = 4
-_MOST_ITERATIONS = 500
+_TYPICAL_CURVATURE = 0.02
+_TOLERANCE = 1e-4
 
 
 def hashed_features(texts: pa.Array) -> pa.ListArray:
@@ -106,7 +107,7 @@ def _minimize(objective: Callable, point: np.ndarray) -> np.ndarray:
     """L-BFGS with a backtracking line search, until the objective stops falling."""
     value, slope = objective(point)
     history = deque(maxlen=10)
-    for _ in range(_MOST_ITERATIONS):
+    while True:
         direction, factors = -slope, []
         for moved, turned in reversed(history):
             factors.append(moved @ direction / (moved @ turned))
@@ -119,12 +120,11 @@ def _minimize(objective: Callable, point: np.ndarray) -> np.ndarray:
         step = direction / max(1.0, np.abs(direction).max())
         while (trial := objective(point + step))[0] > value + 1e-4 * (slope @ step):
             step = step / 2
-        if value - trial[0] <= 1e-9 * (1 + value):
-            break
+        if not value - trial[0] > _TOLERANCE * value:
+            return point + step
         if step @ (trial[1] - slope) > 0:
             history.append((step, trial[1] - slope))
         point, (value, slope) = point + step, trial
-    return point
 
 
 @dataclass(frozen=True)
@@ -162,27 +162,34 @@ class OrdinalModel:
 
 
 def _most_probable(
-    rows: np.ndarray, columns: np.ndarray, ranks: np.ndarray, scale: np.ndarray
+    columns: np.ndarray, offsets: np.ndarray, ranks: np.ndarray, scale: np.ndarray, start: tuple
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Thresholds and weights for features at ``rows`` and ``columns``, under normal priors."""
-    cuts = ranks.max()
+    """Improve the thresholds and weights in ``start``, for weights with normal priors of ``scale``.
 
-    def thresholds_at(point: np.ndarray) -> np.ndarray:
-        """The first threshold and the logarithms of the gaps, so that they stay in order."""
-        return np.cumsum([point[0], *np.exp(point[1:cuts])])
+    The search runs on the first threshold and the logarithms of the gaps, so thresholds stay in
+    order. Its units follow each unknown's rough curvature, which saves most iterations.
+    """
+    cuts, lengths = ranks.max(), np.diff(offsets)
+    rows_with = np.concatenate([np.full(cuts, len(ranks)), np.bincount(columns, None, len(scale))])
+    unit = (_TYPICAL_CURVATURE * rows_with + np.append(np.ones(cuts), scale**-2)) ** -0.5
+
+    def unpacked(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first, gaps, weights = np.split(point * unit, [1, cuts])
+        return np.cumsum([*first, *np.exp(gaps)]), weights
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        thresholds, units = thresholds_at(point), point[cuts:]
-        scores = np.bincount(rows, (units * scale)[columns], len(ranks))
+        thresholds, weights = unpacked(point)
+        scores = arrays.row_sums(weights[columns], offsets)
         loss, d_scores, d_thresholds = cumulative_link_loss(scores, thresholds, ranks)
         d_gaps = np.cumsum((d_thresholds + thresholds / _THRESHOLD_SCALE**2)[::-1])[::-1]
         d_gaps[1:] *= np.diff(thresholds)
-        d_units = np.bincount(columns, d_scores[rows], len(scale)) * scale + units
-        prior = units @ units + thresholds @ thresholds / _THRESHOLD_SCALE**2
-        return loss + prior / 2, np.concatenate([d_gaps, d_units])
+        d_weights = np.bincount(columns, d_scores.repeat(lengths), len(scale)) + weights / scale**2
+        prior = ((weights / scale) ** 2).sum() + thresholds @ thresholds / _THRESHOLD_SCALE**2
+        return loss + prior / 2, np.concatenate([d_gaps, d_weights]) * unit
 
-    best = _minimize(objective, np.zeros(cuts + len(scale)))
-    return thresholds_at(best), best[cuts:] * scale
+    thresholds, weights = start
+    point = np.concatenate([thresholds[:1], np.log(np.diff(thresholds)), weights]) / unit
+    return unpacked(_minimize(objective, point))
 
 
 def fit_features(feature_lists: pa.Array, given: np.ndarray) -> OrdinalModel:
@@ -193,7 +200,7 @@ def fit_features(feature_lists: pa.Array, given: np.ndarray) -> OrdinalModel:
     a few telling words are found from a few hundred ratings, and the rest are not memorised.
     """
     grades, ranks = np.unique(given, return_inverse=True)
-    weights, thresholds = np.zeros(_FEATURES), np.zeros(0)
+    weights, thresholds = np.zeros(_FEATURES), np.arange(1.0, len(grades))
     if len(grades) > 1:
         features, offsets = arrays.from_lists(feature_lists)
         evidence = np.maximum(_evidence(features, offsets, ranks) - _CHANCE_LEVEL, 0)
@@ -201,9 +208,9 @@ def fit_features(feature_lists: pa.Array, given: np.ndarray) -> OrdinalModel:
         for _ in range(1 + _REFITS):
             in_use = scale > 0.01
             used, at = np.flatnonzero(in_use), np.flatnonzero(in_use[features])
-            rows, columns = offsets.searchsorted(at, "right") - 1, used.searchsorted(features[at])
-            weights = np.zeros(_FEATURES)
-            thresholds, weights[used] = _most_probable(rows, columns, ranks, scale[used])
+            rows = (np.cumsum(in_use) - 1)[features[at]], at.searchsorted(offsets), ranks
+            start, weights = (thresholds, weights[used]), np.zeros(_FEATURES)
+            thresholds, weights[used] = _most_probable(*rows, scale[used], start)
             scale = np.sqrt(np.abs(weights) * (np.abs(weights) + 0.2))
     return OrdinalModel(grades, thresholds, weights)
 
