@@ -61,6 +61,8 @@ def test_every_line_is_accounted_for(spark, raw, out):
     assert rows_of(kept, "trade_id") == [("t2",), ("t5",), ("t6",), ("t7",)]
     aside = MonthlyTable.raw_lines(spark, str(out / "rejected"), "trades").read(["2024-01"])
     assert sorted(row.line for row in aside.collect()) == sorted(BROKEN)
+    rows, rejected = convert.read_jsonl(spark, str(raw), "trades")
+    assert (rows.count(), rejected.count()) == (7, len(BROKEN) + 1)
 
 
 def test_files_have_the_published_schema_and_valid_json(spark, raw, out):
