@@ -10,11 +10,12 @@ A large block is cut into tiles, and a task searches two tiles. Tiles of one cli
 because all their pairs are known to be similar.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsledger.llm import arrays
@@ -27,11 +28,13 @@ from oddsledger.llm.shingle_blocks import (
     route_sets,
     shingle_sets,
 )
+from oddsledger.operators.checks import total
 from oddsledger.operators.components import lowest_linked
 from oddsledger.operators.relational import first_per_key
-from oddsledger.session import spread, stored
+from oddsledger.session import spread, stored, task_count
 
 _SET = ["set_key", "set_check"]
+_FEWEST_TILE_SETS = 64
 
 
 @dataclass(frozen=True)
@@ -55,29 +58,48 @@ def _distinct_sets(described: DataFrame, percent: int) -> DataFrame:
     return sets.select(*_SET, "copies", "first.*").withColumn("clique", clique_of(percent))
 
 
+def _tile_counts(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Into how many tiles to cut the inner and the outer members of each block that needs a search.
+
+    A block needs none if all its members are inner or have met in the same earlier place. Tiles
+    shrink below their limits while the pairs to search would otherwise leave tasks idle.
+    """
+    sides = {"inner": F.col("inner"), "outer": ~F.col("inner")}
+    first = F.coalesce(F.get("earlier", 0), "block")
+    blocks = stored(
+        members.groupBy("block")
+        .agg(
+            *[F.count_if(own).alias(f"{side}_sets") for side, own in sides.items()],
+            *[total(F.when(own, F.col("n_shingles"))).alias(side) for side, own in sides.items()],
+            ((F.min(first) == F.max(first)) & (F.min(first) != F.col("block"))).alias("settled"),
+        )
+        .where("NOT settled AND outer_sets > 0 AND inner_sets + outer_sets > 1")
+    )
+    pairs = F.col("outer_sets").cast("double") * (F.col("outer_sets") / 2 + F.col("inner_sets"))
+    per_task = blocks.agg(total(pairs)).first()[0] / task_count(members.sparkSession)
+    tile_sets = min(settings.tile_sets, max(_FEWEST_TILE_SETS, math.sqrt(per_task / 2)))
+
+    def tiles(side: str) -> Column:
+        sets, by_shingles = F.col(f"{side}_sets"), F.col(side) / settings.tile_shingles
+        return F.least(F.ceil(F.greatest(sets / tile_sets, by_shingles)), sets)
+
+    return blocks.select("block", *[tiles(side).alias(f"{side}_tiles") for side in sides])
+
+
 def _meetings(routed: DataFrame, settings: JoinSettings) -> DataFrame:
     """A row for each set and pair of tiles, ``left`` and ``right``, in which it is searched.
 
     ``earlier`` lists the set's clique and earlier blocks: pairs that share one are settled there.
+    A set is an *inner* member of the block that is its clique.
     """
     of_clique = F.array_compact(F.array(F.bitwise_not("clique")))
     earlier = F.concat(of_clique, F.slice("blocks", 1, F.col("place")))
     members = routed.select("*", F.posexplode("blocks").alias("place", "block")).withColumns(
         {"earlier": earlier, "inner": F.col("clique").eqNullSafe(F.col("block"))}
     )
-    share = F.greatest(F.col("n_shingles") / settings.tile_shingles, F.lit(1 / settings.tile_sets))
-    load, inner = F.least(share, F.lit(1.0)), F.col("inner")
-    first = F.coalesce(F.get("earlier", 0), "block")
-    settled = (F.min(first) == F.max(first)) & (F.min(first) != F.col("block"))
-    blocks = members.groupBy("block").agg(
-        F.ceil(F.sum(F.when(inner, 0).otherwise(load))).alias("outer_tiles"),
-        F.ceil(F.sum(F.when(inner, load).otherwise(0))).alias("inner_tiles"),
-        ((F.count("*") > 1) & ~settled).alias("has_pairs"),
-    )
-
-    outer_tiles, inner_tiles = F.col("outer_tiles"), F.col("inner_tiles")
+    inner, outer_tiles, inner_tiles = map(F.col, ["inner", "outer_tiles", "inner_tiles"])
     tile = F.when(inner, outer_tiles + F.pmod("set_check", inner_tiles))
-    tiled = members.join(blocks.where("has_pairs AND outer_tiles > 0"), "block").withColumn(
+    tiled = members.join(_tile_counts(members, settings), "block").withColumn(
         "tile", tile.otherwise(F.pmod("set_check", outer_tiles))
     )
     partners = outer_tiles + F.when(inner, 0).otherwise(inner_tiles)
