@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsledger.llm.frames import or_empty
+from oddsledger.llm.frames import bind, or_empty
 from oddsledger.session import spread
 
 
@@ -72,7 +72,8 @@ def _rendered(turns: DataFrame, template: ChatTemplate, keep_unanswered: bool) -
     )
     end = F.sum(F.length("marked")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     is_reply = F.col("role") == "assistant"
-    cut = F.struct("place", "end", F.when(is_reply, F.length("body")).alias("reply_chars"))
+    reply_chars = F.when(is_reply, F.length("body")).alias("reply_chars")
+    cut = F.struct("place", "end", "is_last", reply_chars)
     is_cut = is_reply | (F.col("is_last") & F.lit(keep_unanswered))
     pieces = F.sort_array(F.collect_list(F.struct("place", "marked")))["marked"]
     return (
@@ -104,8 +105,9 @@ def expand_examples(
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training examples.
 
     An example has ``conv_id``, ``n_turns``, the formatted ``text``, and the loss mask as
-    ``loss_start`` and ``loss_end``: code points from 0, the end excluded. With ``keep_unanswered``,
-    a conversation that does not end in a reply also gives its whole text, with a null mask.
+    ``loss_start`` and ``loss_end``: code points from 0, the end excluded. It ``is_whole`` if it
+    holds all turns. With ``keep_unanswered``, a conversation that does not end in a reply also
+    gives its whole text, with a null mask.
 
     Null roles and texts count as empty, and null ids form one conversation. Turns go by ``turn``,
     nulls last, then by role and text; a repeated row is a repeated turn. Other columns are ignored,
@@ -119,6 +121,7 @@ def expand_examples(
         F.left("text", "end").alias("text"),
         (loss_end - F.col("reply_chars")).alias("loss_start"),
         loss_end.alias("loss_end"),
+        F.col("is_last").alias("is_whole"),
     )
 
 
@@ -126,25 +129,28 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     """Read each conversation back from its examples, as digests to compare with the source.
 
     ``n_turns`` and ``turns_sha256`` (role and text of each turn, each followed by a line feed) are
-    parsed from the longest example. ``loss_chars`` and ``loss_sha256`` cover the unescaped text
-    under all masks in order. ``formatted_chars`` and ``n_examples`` tell the size of the output.
+    parsed from the whole example, and null without one. ``loss_chars`` and ``loss_sha256`` cover
+    the unescaped text under all masks in order. ``formatted_chars`` and ``n_examples`` tell the
+    size of the output.
     """
+
+    def summary(turns: Column) -> Column:
+        lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+        digest = F.sha2(F.concat_ws("", lines), 256).alias("digest")
+        return F.struct(F.size(turns).cast("long").alias("turns"), digest)
+
     start, end = F.col("loss_start"), F.col("loss_end")
-    parsed = examples.select(
+    read_back = examples.select(
         "conv_id",
-        template.parse(F.col("text")).alias("turns"),
+        "n_turns",
+        F.when(F.col("is_whole"), bind(template.parse(F.col("text")), summary)).alias("whole"),
         template.unescape(F.substring("text", start + 1, end - start)).alias("reply"),
         F.length("text").alias("chars"),
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    digests = parsed.withColumns(
-        {"n_turns": F.size("turns").cast("long"), "digest": F.sha2(F.concat_ws("", lines), 256)}
-    )
-    replies = F.sort_array(F.collect_list(F.struct("n_turns", "reply")))["reply"]
-    trained = F.concat_ws("", replies)
-    return digests.groupBy("conv_id").agg(
-        F.max("n_turns").alias("n_turns"),
-        F.max_by("digest", "n_turns").alias("turns_sha256"),
+    trained = F.concat_ws("", F.sort_array(F.collect_list(F.struct("n_turns", "reply")))["reply"])
+    return read_back.groupBy("conv_id").agg(
+        F.max("whole.turns").alias("n_turns"),
+        F.max("whole.digest").alias("turns_sha256"),
         F.length(trained).cast("long").alias("loss_chars"),
         F.sha2(trained, 256).alias("loss_sha256"),
         F.sum("chars").alias("formatted_chars"),
