@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsledger.functions.batches import Batches, in_chunks
-from oddsledger.session import checkpoint, rows_per_task
+from oddsledger.session import checkpoint, rows_per_task, stored
 
 
 def lowest_reachable(node_count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -49,7 +49,8 @@ def _shortened(links: DataFrame, tasks: int) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest node that it knows."""
     lowest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-    moved = links.join(lowest, F.col("low") == F.col("node"), "left")
+    # Stored, because Spark splits a hot node only in a join of two plain tables.
+    moved = links.join(stored(lowest), F.col("low") == F.col("node"), "left")
     return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 

@@ -140,7 +140,7 @@ def learn_market_category(spark: SparkSession, source: SourceLike) -> DataFrame:
 
     # Every known word counts as unseen with a label, and then gains from each time it was seen.
     unseen = F.log(_WORD_SMOOTHING / (F.sum("count") + _WORD_SMOOTHING * vocabulary))
-    labels = counts.groupBy("label").agg(unseen.alias("unseen")).join(priors, "label")
+    labels = stored(counts.groupBy("label").agg(unseen.alias("unseen")).join(priors, "label"))
     # Decimal sums do not depend on the order, so equal titles get equal scores.
     gain = F.log1p(F.col("count") / _WORD_SMOOTHING).cast("decimal(8, 6)")
     matches = markets.select("market_id", word).join(counts, "word")
