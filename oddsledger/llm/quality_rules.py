@@ -177,5 +177,7 @@ def filter_by_rules(docs: DataFrame, **options) -> DataFrame:
 
     Repeated rows share their verdict, and an empty table gives an empty one.
     """
-    measured = measure(docs.select(F.struct("*").alias("row"), "text", *GROUP))
+    wrapped = docs.select(F.struct("*").alias("row"), "text", *GROUP)
+    # Writing the rows down costs far less than measuring them a second time.
+    measured = stored(measure(wrapped).drop("text"))
     return judge(measured, fit_thresholds(measured, **options)).where("kept").select("row.*")
