@@ -92,14 +92,15 @@ def sum_before(
     combination of the keys and all but the last order column.
     """
     cell, (packed, ahead) = [*keys, *order[:-1]], unused_names(df, "packed", f"ahead_of_{name}")
-    # As one struct, nulls included, the cell gives the join and the window the same partitions.
-    rows = df.withColumn(packed, F.struct(*cell))
+    # As one struct of one type, nulls included, the cell lets join and window share a shuffle.
+    as_one = F.struct(*cell).cast(df.select(*cell).schema.toNullable())
+    rows = df.withColumn(packed, as_one)
     if len(order) == 1:
         rows = rows.withColumn(ahead, F.lit(0))
     else:
         coarser = totals.groupBy(*cell[:-1]).agg(F.sum(value).alias(value))
         starts = sum_before(totals, coarser, value, keys, order[:-1], ahead)
-        rows = rows.join(starts.select(F.struct(*cell).alias(packed), ahead), packed, "left")
+        rows = rows.join(starts.select(as_one.alias(packed), ahead), packed, "left")
     so_far = Window.partitionBy(packed).orderBy(order[-1]).rowsBetween(Window.unboundedPreceding, 0)
     total = F.col(ahead) + F.sum(value).over(so_far) - F.col(value)
     return rows.withColumn(name, total).drop(packed, ahead)
