@@ -161,7 +161,7 @@ def _searched_links(texts: DataFrame, routed: DataFrame, settings: JoinSettings)
 def _clique_links(sets: DataFrame) -> DataFrame:
     summary = F.min("doc_id").alias("lowest"), F.sum("copies").alias("documents")
     members = sets.where("clique IS NOT NULL")
-    joined = members.join(members.groupBy("clique").agg(*summary), "clique")
+    joined = members.join(stored(members.groupBy("clique").agg(*summary)), "clique")
     return joined.selectExpr(*_SET, "doc_id", "lowest", "documents - copies AS links")
 
 
@@ -186,7 +186,8 @@ def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
 
     components = lowest_linked(forests.select("doc_id", "lowest")).toDF("doc_id", "lowest")
     links = forests.groupBy(*_SET).agg(F.sum("links").alias("links"))
-    of_sets = (
+    # Stored, because Spark splits a crowd of copies only in a join of two plain tables.
+    of_sets = stored(
         sets.join(components, "doc_id", "left")
         .join(links, _SET, "left")
         .selectExpr(
