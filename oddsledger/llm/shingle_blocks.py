@@ -210,7 +210,8 @@ def route_sets(
     """Those of the distinct ``sets`` of ``docs`` that may have a partner, with their ``blocks``."""
     total = sets.agg(F.sum(F.col("n_shingles") * F.col("copies"))).first()[0] or 0
     buckets = max(_FEWEST_BUCKETS, total // _POSTINGS_PER_BUCKET + 1)
-    tasks = min(buckets, task_count(docs.sparkSession))
+    # Buckets are equally large, so tasks are even if each has one of them, or many.
+    tasks = min(buckets, 8 * task_count(docs.sparkSession))
     by_bucket = _postings(docs, words, common, buckets).repartitionById(tasks, "bucket")
     schema = "set_key long, level long, block long, lists long"
     shuffled = by_bucket.groupBy("bucket").applyInArrow(_shared_lists, schema)
