@@ -129,7 +129,8 @@ def describe_records(records: DataFrame) -> DataFrame:
     targets = whole.groupBy(F.col("record_id").alias("target_id")).agg(
         F.max("page_id").alias("refers_to"), F.max("own").alias("own")
     )
-    resolved = index.where(revisit).drop("own").join(targets, "target_id", "left")
+    # Stored, because Spark splits a much revisited record only in a join of two plain tables.
+    resolved = index.where(revisit).drop("own").join(stored(targets), "target_id", "left")
     described = whole.unionByName(resolved, allowMissingColumns=True)
     return described.select("page_id", "own.*", "record_type", "refers_to", "url")
 
