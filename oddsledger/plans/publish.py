@@ -13,7 +13,7 @@ from oddsledger.operators.manifests import release_snapshots
 from oddsledger.operators.trades import arrival_rank, dedupe_trades, event_key, with_period
 from oddsledger.plans.export import without_license
 from oddsledger.plans.manifests import ALL, EMPTY_RELEASE, store_manifests
-from oddsledger.plans.records import release_records, write_records
+from oddsledger.plans.records import ReleaseRows, release_records, write_records
 from oddsledger.schemas import FACT_TABLES, PUBLISHED, SOURCE_TABLES
 from oddsledger.session import checkpoint, in_parallel, scratch_folder, small_table
 from oddsledger.sources import storage
@@ -31,7 +31,7 @@ _RELEASE_REPORT = """table_name string, period string, row_count bigint, partiti
 
 def write_parquet_monthly(
     spark: SparkSession,
-    tables: Mapping[str, DataFrame],
+    tables: Mapping[str, ReleaseRows],
     release: str,
     config: ReleaseConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
@@ -42,7 +42,8 @@ def write_parquet_monthly(
 
     def write(table: str) -> list[tuple]:
         target = MonthlyTable.parquet(spark, release, table)
-        months = write_records(tables[table], table, target, config)
+        records, outline = tables[table]
+        months = write_records(records, table, target, config, outline=outline)
         return [(table, month.period, month.rows) for month in months]
 
     counts = [row for rows in in_parallel(spark, write, tables) for row in rows]
@@ -51,7 +52,7 @@ def write_parquet_monthly(
 
 def build_release(
     spark: SparkSession,
-    tables: Mapping[str, DataFrame],
+    tables: Mapping[str, ReleaseRows],
     out: str,
     config: ReleaseConfig = DEFAULT_CONFIG,
     limits: Mapping[str, int | None] | None = None,
@@ -66,7 +67,7 @@ def build_release(
     _fix_limits(release, limits or {})
     if storage.exists(f"{release}/{RELEASE_FILE}"):
         logging.getLogger(__name__).warning("%s is final; its source is not read", release)
-        tables = {table: records.limit(0) for table, records in tables.items()}
+        tables = {table: ReleaseRows(own.records.limit(0)) for table, own in tables.items()}
     written = write_parquet_monthly(spark, tables, release, config)
     files = data_files(list_tree(spark, out, config.venue))
     inventory = checkpoint(file_inventory(files, decode_pages=False))

@@ -181,21 +181,25 @@ class MonthlyTable:
         resume: bool = True,
         constants: Constants | None = None,
         time: str | None = None,
+        outline: DataFrame | None = None,
     ) -> list[MonthStatus]:
         """Write rows into the months named by their ``period``, finishing the earliest first.
 
         With ``resume``, complete months stay untouched. Any other month is replaced as a whole, so
         a half-written one is not doubled. A failure leaves no partial file and keeps all earlier
         months. All rows are counted before any is written, so a guard on them stops the whole
-        table. ``time`` names the unix seconds that decide the month, for scans to skip by.
+        table. For Parquet, an ``outline`` with the same months can be counted instead, if that is
+        cheaper. ``time`` names the unix seconds that decide the month, for scans to skip by.
         """
         if self.is_plain():
             raise ValueError(f"{self.folder} holds plain YYYY/MM folders; convert lines into it")
         marked = self.completed()
+        outline = rows if outline is None else outline
         if resume and marked:
-            rows = rows.where(~F.col("period").isin(list(marked)))
-            rows = rows.where(outside_months(F.col(time), marked)) if time else rows
-        counts = dict(rows.groupBy("period").count().collect())
+            pending = ~F.col("period").isin(list(marked))
+            pending &= outside_months(F.col(time), marked) if time else True
+            rows, outline = rows.where(pending), outline.where(pending)
+        counts = dict(outline.groupBy("period").count().collect())
 
         def finish(periods: list[str]) -> list[MonthStatus]:
             own = rows.where(within_months(F.col(time), periods)) if time else rows

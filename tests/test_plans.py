@@ -55,7 +55,7 @@ def test_repeated_trades_are_dropped_before_the_shuffle_too(spark, typical_folde
 
 def test_nothing_is_broadcast_unless_spark_finds_it_small(spark, typical_folder, plan_of, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
-    trades = release_records(as_sources(spark, typical_folder), "trades", DEFAULT_CONFIG)
+    trades, _ = release_records(as_sources(spark, typical_folder), "trades", DEFAULT_CONFIG)
     for df in (trades, calibration.calibration_curve(spark, typical_folder)):
         assert "Broadcast" not in plan_of(df)
 
@@ -79,7 +79,7 @@ def test_a_hot_instrument_is_split_in_a_shuffled_join(spark, odd_folder, plan_of
 
 
 def test_the_licence_is_not_carried_through_the_shuffle(spark, typical_folder, plan_of):
-    candles = release_records(as_sources(spark, typical_folder), "candles_1d", DEFAULT_CONFIG)
+    candles, _ = release_records(as_sources(spark, typical_folder), "candles_1d", DEFAULT_CONFIG)
     constants = {"license": encode_json(license_block(DEFAULT_CONFIG))}
     ordered = order_for_publish(candles, ["observed_at"], constants)
     after, _, before = plan_of(ordered).partition("Exchange")
@@ -89,7 +89,7 @@ def test_the_licence_is_not_carried_through_the_shuffle(spark, typical_folder, p
 def test_a_resume_drops_finished_months_before_any_shuffle(spark, typical_folder, plan_of):
     sources = as_sources(spark, typical_folder)
     unfinished = outside_months(F.col("observed_at"), ["2024-01"])
-    candles = release_records(sources, "candles_1d", DEFAULT_CONFIG).where(unfinished)
+    candles = release_records(sources, "candles_1d", DEFAULT_CONFIG).records.where(unfinished)
     assert f"GreaterThanOrEqual(observed_at,{FEBRUARY})" in plan_of(candles, "formatted")
-    trades = release_records(sources, "trades", DEFAULT_CONFIG).where("period <> '2024-01'")
+    trades = release_records(sources, "trades", DEFAULT_CONFIG).records.where("period <> '2024-01'")
     assert "2024-01" in plan_of(trades).rpartition("WindowGroupLimit")[2]
