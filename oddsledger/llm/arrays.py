@@ -86,6 +86,17 @@ def to_texts(data: np.ndarray, offsets: np.ndarray) -> pa.LargeStringArray:
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
 
 
+def pack(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Each row's numbers as one binary value, which Spark moves much faster than a list."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def unpack(packed: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = utf8(packed)
+    return data.view(dtype), offsets // dtype.itemsize
+
+
 def _slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole texts of about ``_SLICE_BYTES``."""
     ends = offsets_of(np.asarray(pc.binary_length(texts).fill_null(0)) + 1)

@@ -6,7 +6,8 @@ by their last two bytes. Within a bucket a word has its add-one count, with one
 word, so the model is a distribution over the whole vocabulary, however large that grows.
 
 Words are known by a 64-bit hash. Their counts stay a table: frequent ones travel to the tasks, and
-all others are joined.
+all others are joined. Texts are read twice, to count and to encode them; training and scoring read
+the stored symbols, which take a third of the space.
 """
 
 import math
@@ -17,12 +18,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsledger.functions.batches import Batches
 from oddsledger.llm import arrays, gru
-from oddsledger.llm.frames import or_empty
+from oddsledger.llm.frames import or_empty, uniform
 from oddsledger.session import stored
 
 _END_TOKEN = 0
@@ -30,6 +31,7 @@ _BUCKETS = 256
 # A token is frequent if it makes up this share of all, so at most two million can be.
 _FREQUENT_SHARE = 1 / 2_000_000
 _CHUNK_TOKENS = 5_000_000
+_SUMS = "doc_id long, n_tokens long, n_known long, log_counts double, log_mass double"
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,22 +73,12 @@ class _Lexicon:
     counts: np.ndarray
     mass: np.ndarray
 
-    def symbols(self, tokens: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-        own = len(self.mass) - _BUCKETS
-        symbols = np.where((ranks >= 0) & (ranks < own), ranks, own + (tokens & (_BUCKETS - 1)))
-        return symbols.astype(np.min_scalar_type(len(self.mass)))
-
-    def for_training(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokens, offsets = _tokens(batch["text"])
-        symbols = self.symbols(tokens, self.tokens.get_indexer(tokens))
-        return pa.record_batch({"symbols": arrays.to_lists(symbols, offsets)})
-
-    def for_scoring(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Each text's symbols, its sums over frequent tokens, and the ``rare`` tokens left over."""
+    def encode(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Each text's sums over frequent tokens, the ``rare`` tokens left over, and its symbols."""
         tokens, offsets = _tokens(batch["text"])
-        ranks = self.tokens.get_indexer(tokens)
-        symbols, rare = self.symbols(tokens, ranks), np.flatnonzero(ranks < 0)
-        counts = self.counts[ranks]
+        ranks, own = self.tokens.get_indexer(tokens), len(self.mass) - _BUCKETS
+        symbols = np.where((ranks >= 0) & (ranks < own), ranks, own + (tokens & (_BUCKETS - 1)))
+        counts, rare = self.counts[ranks], np.flatnonzero(ranks < 0)
         counts[rare] = 0
         columns = {
             "doc_id": batch["doc_id"],
@@ -95,7 +87,8 @@ class _Lexicon:
             "log_counts": arrays.row_sums(np.log10(counts + 1), offsets),
             "log_mass": arrays.row_sums(np.log10(np.maximum(self.mass, 1))[symbols], offsets),
             "rare": arrays.to_lists(tokens[rare], np.searchsorted(rare, offsets)),
-            "symbols": arrays.to_lists(symbols, offsets),
+            "symbols": arrays.pack(symbols.astype(_symbol_type(len(self.mass))), offsets),
+            "draw": batch["draw"],
         }
         return pa.record_batch(columns)
 
@@ -119,14 +112,39 @@ def _lexicon(counts: DataFrame, total: int, symbols: int) -> _Lexicon:
     return _Lexicon(pd.Index(tokens), tallies, mass)
 
 
+def _symbol_type(symbols: int) -> np.dtype:
+    return np.min_scalar_type(symbols).newbyteorder("<")
+
+
+def _encoded(docs: DataFrame, lexicon: _Lexicon, draw: Column) -> DataFrame:
+    """The texts as stored symbols. ``draw`` tells when a text is trained on, and null is never."""
+
+    def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
+        return map(lexicon.encode, arrays.in_slices(batches))
+
+    texts = docs.select(
+        F.col("doc_id").cast("long"), or_empty("text").alias("text"), draw.alias("draw")
+    )
+    encoded = texts.mapInArrow(encode, f"{_SUMS}, rare array<long>, symbols binary, draw double")
+    return stored(encoded.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _symbol_chunks(batches: Batches, shape: gru.Shape) -> Iterator[pa.Table]:
+    def unpacked(batch: pa.RecordBatch) -> pa.RecordBatch:
+        symbols = arrays.to_lists(*arrays.unpack(batch["symbols"], _symbol_type(shape.symbols)))
+        return batch.drop_columns("symbols").append_column("symbols", symbols)
+
+    return _chunks(map(unpacked, batches), "symbols")
+
+
 def _averaged(
-    texts: DataFrame, lexicon: _Lexicon, shape: gru.Shape, start: np.ndarray, learning_rate: float
+    encoded: DataFrame, shape: gru.Shape, start: np.ndarray, learning_rate: float
 ) -> np.ndarray:
     """Train a copy of the weights in every task, and average the copies by the tokens they saw."""
 
     def train(batches: Batches) -> Iterator[pa.RecordBatch]:
         weights, seen = start.copy(), 0
-        for chunk in _chunks(map(lexicon.for_training, arrays.in_slices(batches)), "symbols"):
+        for chunk in _symbol_chunks(batches, shape):
             symbols, _ = arrays.from_lists(chunk["symbols"])
             gru.train(shape, weights, symbols, learning_rate)
             seen += len(symbols)
@@ -134,7 +152,7 @@ def _averaged(
             places, shares = np.arange(len(weights)), np.full(len(weights), float(seen))
             yield pa.record_batch([places, shares * weights, shares], ["place", "sum", "share"])
 
-    copies = texts.mapInArrow(train, "place long, sum double, share double")
+    copies = encoded.select("symbols").mapInArrow(train, "place long, sum double, share double")
     means = copies.groupBy("place").agg((F.sum("sum") / F.sum("share")).alias("mean")).toArrow()
     averaged = start.copy()
     averaged[np.asarray(means["place"])] = np.asarray(means["mean"])
@@ -149,22 +167,7 @@ class LanguageModel:
     lexicon: _Lexicon
     shape: gru.Shape
     weights: np.ndarray
-
-    def _network_scores(self, docs: DataFrame) -> DataFrame:
-        lexicon, shape, weights = self.lexicon, self.shape, self.weights
-
-        def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for chunk in _chunks(map(lexicon.for_scoring, arrays.in_slices(batches)), "symbols"):
-                logs = gru.log_likelihoods(shape, weights, *arrays.from_lists(chunk["symbols"]))
-                scored = chunk.append_column("log_symbols", pa.array(logs / math.log(10)))
-                yield from scored.drop_columns("symbols").to_batches()
-
-        schema = (
-            "doc_id long, n_tokens long, n_known long, log_counts double, log_mass double, "
-            "rare array<long>, log_symbols double"
-        )
-        texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-        return texts.mapInArrow(run, schema)
+    corpus: DataFrame
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, two scores and ``perplexity``.
@@ -175,9 +178,27 @@ class LanguageModel:
         A null text is empty and has just its end token. Rows are scored each on its own, whether
         ids are null or repeated; other columns are ignored, and an empty table gives an empty one.
         """
-        numbered = self._network_scores(docs).withColumn("row", F.monotonically_increasing_id())
-        scored = stored(numbered)
-        rare = scored.select("row", F.explode("rare").alias("token")).join(self.counts, "token")
+        return self._scores(_encoded(docs, self.lexicon, F.lit(None).cast("double")))
+
+    def score_corpus(self) -> DataFrame:
+        """``score`` of all documents given to the fit, held-out ones too, without reading them."""
+        return self._scores(self.corpus)
+
+    def _network_scores(self, encoded: DataFrame) -> DataFrame:
+        shape, weights = self.shape, self.weights
+
+        def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+            for chunk in _symbol_chunks(batches, shape):
+                logs = gru.log_likelihoods(shape, weights, *arrays.from_lists(chunk["symbols"]))
+                scored = chunk.append_column("log_symbols", pa.array(logs / math.log(10)))
+                yield from scored.drop_columns("symbols").to_batches()
+
+        schema = f"{_SUMS}, row long, log_symbols double"
+        return stored(encoded.drop("rare", "draw").mapInArrow(run, schema))
+
+    def _scores(self, encoded: DataFrame) -> DataFrame:
+        scored = self._network_scores(encoded)
+        rare = encoded.select("row", F.explode("rare").alias("token")).join(self.counts, "token")
         found = rare.groupBy("row").agg(
             F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
         )
@@ -200,27 +221,30 @@ def fit_language_model(
     averagings: int = 4,
     learning_rate: float = 0.03,
     seed: int = 0,
+    held_out: Column | None = None,
 ) -> LanguageModel:
     """Count every token of ``docs`` and train on every token once, by truncated backpropagation.
 
     The documents are dealt into ``averagings`` parts. For one part after the other, each task
     trains the current weights on its share, and Spark averages the results. So the weights, unlike
-    the counts, depend a little on how the input is partitioned.
+    the counts, depend a little on how the input is partitioned. Rows for which ``held_out`` is true
+    are neither counted nor trained on, and only take part in ``score_corpus``.
 
     Null texts count as empty and repeated rows count each time. Without any document the model is
     uniform over its buckets and the end token.
     """
     if shape.symbols <= _BUCKETS:
         raise ValueError(f"the network needs more than {_BUCKETS} symbols")
-    text = or_empty("text").alias("text")
-    tallies = docs.select(text).mapInArrow(_count_tokens, "token long, count long")
+    training = F.lit(True) if held_out is None else ~held_out.eqNullSafe(True)
+    texts = docs.where(training).select(or_empty("text").alias("text"))
+    tallies = texts.mapInArrow(_count_tokens, "token long, count long")
     counts = stored(tallies.groupBy("token").agg(F.sum("count").alias("count")))
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     lexicon = _lexicon(counts, total, shape.symbols)
+    corpus = _encoded(docs, lexicon, F.when(training, uniform("doc_id", "text", F.lit(seed))))
 
     weights = shape.initial(lexicon.mass, seed)
-    part = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(averagings))
     for number in range(averagings):
-        rate = learning_rate * (1 - number / averagings)
-        weights = _averaged(docs.where(part == number).select(text), lexicon, shape, weights, rate)
-    return LanguageModel(counts, total, distinct, lexicon, shape, weights)
+        part = corpus.where(F.floor(F.col("draw") * averagings) == number)
+        weights = _averaged(part, shape, weights, learning_rate * (1 - number / averagings))
+    return LanguageModel(counts, total, distinct, lexicon, shape, weights, corpus)

@@ -54,8 +54,8 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's log probability under a model that learned from six sevenths of them."""
     docs = read_table(spark, sf_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
-    model = language_model.fit_language_model(docs.where(~held_out))
-    return model.score(docs).select(
+    model = language_model.fit_language_model(docs, held_out=held_out)
+    return model.score_corpus().select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from oddsledger.llm import arrays, gru, language_model, queries
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, records, with_clashes, words_of
@@ -91,6 +92,18 @@ def test_the_model_learns_word_order(spark):
     assert ordered["score"] > ordered["base_score"] / 2 > backwards["score"]
 
 
+def test_held_out_texts_are_scored_but_teach_nothing(spark):
+    texts = [prose(random.Random(number), 60, 2) for number in range(12)]
+    rows = [(number, text, None, None) for number, text in enumerate(texts)]
+    docs = with_clashes(documents(spark, [*rows, (None, "no id", None, None)]), "draw").coalesce(1)
+    model = language_model.fit_language_model(docs, averagings=2, held_out=F.col("doc_id") < 4)
+    without = docs.where("doc_id >= 4 OR doc_id IS NULL")
+    assert (model.weights == language_model.fit_language_model(without, averagings=2).weights).all()
+    scores = records(model.score_corpus())
+    check_counts(scores, [*texts, "no id"], [*texts[4:], "no id"])
+    assert scores == records(model.score(docs))
+
+
 def test_empty_tables(spark):
     model = language_model.fit_language_model(numbered(spark, []), averagings=1)
     assert model.train_tokens == 0 and model.score(numbered(spark, [])).isEmpty()
