@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsledger.functions.batches import Batches, each_row
-from oddsledger.llm.frames import bind, or_empty
+from oddsledger.llm.frames import bind, or_empty, split_by_keys
 from oddsledger.session import stored
 from oddsledger.sources import storage
 
@@ -74,8 +74,10 @@ def page_records(
     size = F.octet_length("content")
     copies = hashed.where(size >= min_revisit_bytes).groupBy("digest")
     originals = copies.agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
-    # Only repeated payloads are looked up. Where they are few, Spark leaves the pages in place.
-    joined = hashed.join(stored(originals.where("copies > 1")), "digest", "left")
+    repeated = stored(originals.where("copies > 1"))
+    # Only pages that may have a copy go through the join, and the others stay in place.
+    suspects, single = split_by_keys(hashed, repeated, "digest")
+    joined = suspects.join(repeated, "digest", "left").unionByName(single, allowMissingColumns=True)
 
     revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
     http = F.concat(F.lit(_HTTP_HEADER), size.cast("string"), F.lit(_BLANK_LINE))

@@ -7,6 +7,7 @@ bytes of every record and the address of its payload. A join gives the records b
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsledger.llm.frames import split_by_keys
 from oddsledger.session import stored
 
 _HEADERS = "header binary, address binary, witness long"
@@ -41,9 +42,9 @@ def write_archive(records: DataFrame, folder: str) -> None:
 
     # Only payloads that occur more than once have to meet their copies.
     payloads = addressed.where(F.octet_length("payload") > 0).select("address", "payload")
-    single = payloads.join(shared, "address", "left_anti")
-    merged = payloads.join(shared, "address", "left_semi").dropDuplicates(["address"])
-    single.union(merged).write.parquet(f"{folder}/payloads", compression="zstd")
+    suspects, single = split_by_keys(payloads, shared, "address")
+    distinct = single.union(suspects.dropDuplicates(["address"]))
+    distinct.write.parquet(f"{folder}/payloads", compression="zstd")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
