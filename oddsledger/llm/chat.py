@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from oddsledger.llm.frames import bind, or_empty
 from oddsledger.session import spread
 
+_CHARS_PER_TASK = 8_000_000
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -86,21 +88,43 @@ def _rendered(turns: DataFrame, template: ChatTemplate, keep_unanswered: bool) -
     )
 
 
-def _shared_out(conversations: DataFrame, chars_per_task: int) -> DataFrame:
-    """Deal the cuts of a conversation that expands beyond ``chars_per_task`` to several rows."""
+def _examples(conversations: DataFrame, template: ChatTemplate) -> DataFrame:
+    loss_end = F.when(F.col("reply_chars").isNotNull(), F.col("end") - len(template.turn_end))
+    return conversations.select("conv_id", "text", F.inline("cuts")).select(
+        "conv_id",
+        F.col("place").cast("long").alias("n_turns"),
+        F.left("text", "end").alias("text"),
+        (loss_end - F.col("reply_chars")).alias("loss_start"),
+        loss_end.alias("loss_end"),
+        F.col("is_last").alias("is_whole"),
+    )
+
+
+def expand_by_length(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    keep_unanswered: bool = False,
+    chars_per_task: int = _CHARS_PER_TASK,
+) -> tuple[DataFrame, DataFrame]:
+    """``expand_examples`` as two tables: of ordinary conversations, and of very long ones.
+
+    The first stays partitioned by conversation, so grouping it by ``conv_id`` costs no shuffle. In
+    the second, each conversation expands beyond ``chars_per_task`` and is cut by several tasks.
+    """
+    conversations = _rendered(turns, template, keep_unanswered)
     step = F.greatest(F.floor(chars_per_task / F.length("text")), F.lit(1)).cast("int")
     is_long = F.size("cuts") > step
     firsts = F.explode(F.sequence(F.lit(1), F.size("cuts"), step)).alias("first")
-    parts = conversations.where(is_long).select("*", firsts)
-    parts = parts.withColumn("cuts", F.slice("cuts", "first", step))
-    return conversations.where(~is_long).union(spread(parts, "conv_id", "first").drop("first"))
+    shares = conversations.where(is_long).select("*", firsts)
+    shares = spread(shares.withColumn("cuts", F.slice("cuts", "first", step)), "conv_id", "first")
+    return _examples(conversations.where(~is_long), template), _examples(shares, template)
 
 
 def expand_examples(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     keep_unanswered: bool = False,
-    chars_per_task: int = 8_000_000,
+    chars_per_task: int = _CHARS_PER_TASK,
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training examples.
 
@@ -113,16 +137,8 @@ def expand_examples(
     nulls last, then by role and text; a repeated row is a repeated turn. Other columns are ignored,
     and an empty table gives no examples. An example is one value, so it must fit in memory.
     """
-    conversations = _shared_out(_rendered(turns, template, keep_unanswered), chars_per_task)
-    loss_end = F.when(F.col("reply_chars").isNotNull(), F.col("end") - len(template.turn_end))
-    return conversations.select("conv_id", "text", F.inline("cuts")).select(
-        "conv_id",
-        F.col("place").cast("long").alias("n_turns"),
-        F.left("text", "end").alias("text"),
-        (loss_end - F.col("reply_chars")).alias("loss_start"),
-        loss_end.alias("loss_end"),
-        F.col("is_last").alias("is_whole"),
-    )
+    ordinary, long = expand_by_length(turns, template, keep_unanswered, chars_per_task)
+    return ordinary.union(long)
 
 
 def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

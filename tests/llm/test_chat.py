@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from oddsledger.llm.chat import ChatTemplate, audit_examples, expand_examples
+from oddsledger.llm.chat import ChatTemplate, audit_examples, expand_by_length, expand_examples
 from oddsledger.session import small_table
 from tests.llm.corpus import ODD_TEXTS, records, with_clashes
 from tests.support import rows_of
@@ -66,6 +66,11 @@ def test_a_long_conversation_is_shared_out_with_the_same_result(spark):
     whole = rows_of(expand_examples(turns))
     assert len(whole) == 51 and rows_of(expand_examples(turns, chars_per_task=20_000)) == whole
 
+    ordinary, long = map(audit_examples, expand_by_length(turns, ChatTemplate(), True, 20_000))
+    assert ordinary._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert rows_of(ordinary, "conv_id") == [(2,)]
+    assert rows_of(long.drop("formatted_chars", "n_examples")) == plain_audit(rows)
+
 
 def test_an_empty_table_and_an_ambiguous_template(spark):
     assert audit_examples(expand_examples(turn_table(spark, []))).isEmpty()
