@@ -33,6 +33,9 @@ _COMMON_IN_SLICE = 3
 _COMMON_IN_ALL = 256
 _POSTINGS_PER_BUCKET = 2_000_000
 _FEWEST_BUCKETS = 64
+# Postings travel as halves of shingles, and the sets that own a run of so many of them.
+_HALF = np.dtype("<i4")
+_OWNER = np.dtype([("set_key", "<i8"), ("count", "<i4")])
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -165,22 +168,23 @@ def _postings(docs: DataFrame, words: int, common: CommonShingles, buckets: int)
             starts, counts = arrays.runs(bucket * batch.num_rows + rows)
             firsts, sets = arrays.runs(bucket[starts])
             bounds, keys = arrays.offsets_of(sets), fingerprints(shingles, offsets)
-            halves = shingles[rare].astype(np.uint32).view(np.int32)
+            owners = np.rec.fromarrays([keys[rows[starts]], counts], _OWNER)
+            halves = shingles[rare].astype(_HALF)
             columns = {
                 "bucket": bucket[starts[firsts]].astype(np.int32),
-                "set_keys": arrays.to_lists(keys[rows[starts]], bounds),
-                "counts": arrays.to_lists(counts.astype(np.int32), bounds),
-                "halves": arrays.to_lists(halves, arrays.offsets_of(counts)[bounds]),
+                "owners": arrays.pack(owners, bounds),
+                "halves": arrays.pack(halves, arrays.offsets_of(counts)[bounds]),
             }
             yield pa.record_batch(columns)
 
-    schema = "bucket int, set_keys array<long>, counts array<int>, halves array<int>"
-    return docs.select("text").mapInArrow(pack, schema)
+    return docs.select("text").mapInArrow(pack, "bucket int, owners binary, halves binary")
 
 
 def _shared_lists(bucket: pa.Table) -> pa.Table:
     """On how many of a bucket's lists each set has company, by the lists' level and block."""
-    owners, counts, halves = (arrays.from_lists(column)[0] for column in bucket.columns[1:])
+    runs, _ = arrays.unpack(bucket["owners"].combine_chunks(), _OWNER)
+    halves, _ = arrays.unpack(bucket["halves"].combine_chunks(), _HALF)
+    owners, counts = runs["set_key"], runs["count"]
     keys, firsts, numbers = np.unique(owners, return_index=True, return_inverse=True)
     is_first_copy = np.isin(np.arange(len(owners)), firsts)
     postings = halves[np.repeat(is_first_copy, counts)].astype(np.int64)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -25,6 +26,14 @@ def test_words_are_found_and_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes)))
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.lists(st.integers(0, 65535))), st.sampled_from(["<u2", "<i8"]))
+def test_packed_rows_come_back_from_a_sliced_column(rows, kind):
+    values, offsets = arrays.from_lists(pa.array([[7], *rows], pa.list_(pa.int64())))
+    packed = arrays.pack(values.astype(kind), offsets)[1:]
+    assert arrays.to_lists(*arrays.unpack(packed, np.dtype(kind))).to_pylist() == rows
+
+
 def test_slices_keep_every_text_whole_and_in_order():
     texts = ["x" * size for size in (0, 900_000, 5_000_000, 10, 900_000, 900_000, 900_000)]
     batch = pa.record_batch({"text": texts})
