@@ -1,5 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
+import string
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,6 +31,12 @@ def or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """Lower-case A to Z and no other letter. Plain ASCII text takes the much faster function."""
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(letter_by_letter)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often a lambda in ``body`` reads it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

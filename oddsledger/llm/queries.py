@@ -12,6 +12,7 @@ from oddsledger.llm import (
     arrays,
     jaccard_join,
     language_model,
+    line_dedup,
     mixing,
     neighbours,
     ordinal,
@@ -139,3 +140,11 @@ def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group and links, at a Jaccard similarity of 0.8 on five-word shingles."""
     return jaccard_join.similar_groups(read_table(spark, sf_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document when lines that three share stay only in the last of them."""
+    docs = read_table(spark, sf_dir, "documents")
+    kept = line_dedup.drop_repeated_lines(docs, min_chars=20, min_documents=3, keep="last")
+    digest = F.sha2(or_empty("text"), 256).alias("kept_sha256")
+    return kept.select("doc_id", "n_lines", "n_dropped", digest)

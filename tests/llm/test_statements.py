@@ -12,6 +12,8 @@ from tests.support import assert_equals_its_sql
 # Each text is similar to its neighbours only, and the first two lie exactly on the limit.
 CHAIN = [" ".join("abcdefghijk"[:length]) for length in (8, 9, 10, 11)]
 ROWS = [*enumerate([*ODD_TEXTS, *CHAIN, *ODD_TEXTS, "ONE"]), (3, "one"), (None, "one"), (None, "x")]
+NOTICE = "All rights are reserved here"
+ROWS += [(40, NOTICE), (41, f"own\n {NOTICE.upper()}\r\n"), (None, f"{NOTICE}\n{NOTICE}")]
 
 
 def corpus_folder(folder, rows: list[tuple]) -> str:
@@ -29,7 +31,9 @@ def corpus_folder(folder, rows: list[tuple]) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("query", [queries.archived_pages, queries.near_duplicate_groups])
+@pytest.mark.parametrize(
+    "query", [queries.archived_pages, queries.near_duplicate_groups, queries.deduplicated_lines]
+)
 def test_query_equals_its_sql(spark, query, typical_folder, tmp_path):
     odd, empty = corpus_folder(tmp_path / "odd", ROWS), corpus_folder(tmp_path / "empty", [])
     assert_equals_its_sql(spark, query, typical_folder, odd, empty)
