@@ -1,5 +1,7 @@
 """Models fitted on calibration points, titles and price paths."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -158,6 +160,36 @@ def learn_market_category(spark: SparkSession, source: SourceLike) -> DataFrame:
     return markets.drop("words").join(best, "market_id", "left").withColumn("predicted", predicted)
 
 
+def _distance_to(centre: Sequence[float]) -> Column:
+    return sum((F.col("path")[i] - float(value)) ** 2 for i, value in enumerate(centre))
+
+
+def _nearest(centres: Mapping[int, Sequence[float]]) -> Column:
+    choices = [
+        F.struct(_distance_to(centre).alias("distance"), F.lit(number).alias("cluster"))
+        for number, centre in centres.items()
+    ]
+    return F.array_min(F.array(*choices))["cluster"]
+
+
+def settle_clusters(
+    paths: DataFrame, centres: Mapping[int, Sequence[float]], share: float = 0.99
+) -> DataFrame:
+    """Run k-means on from these centres until that share of paths is nearest to its own mean.
+
+    Adds ``cluster`` and the squared ``distance`` to its mean. Every step lowers the total distance,
+    so the search ends.
+    """
+    while True:
+        assigned = paths.withColumn("cluster", _nearest(centres))
+        mean = F.array(*[F.avg(F.col("path")[i]) for i in range(PATH_POINTS)])
+        centres = dict(assigned.groupBy("cluster").agg(mean).collect())
+        stays = (_nearest(centres) == F.col("cluster")).cast("int")
+        if assigned.agg(F.avg(stays)).first()[0] >= share:
+            own = [F.when(F.col("cluster") == n, _distance_to(at)) for n, at in centres.items()]
+            return assigned.withColumn("distance", F.coalesce(*own))
+
+
 def learn_price_path_clusters(
     spark: SparkSession, source: SourceLike, clusters: int = 6, min_days: int = 30, seed: int = 1
 ) -> DataFrame:
@@ -179,14 +211,5 @@ def learn_price_path_clusters(
         return paths.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     vectors = paths.withColumn("features", array_to_vector("path"))
     # The default solver fails when there are fewer distinct paths than clusters.
-    k_means = KMeans(
-        k=clusters, seed=seed, maxIter=40, tol=1e-3, solver="row", predictionCol="cluster"
-    )
-    assigned = k_means.fit(vectors).transform(vectors)
-    centres = assigned.groupBy("cluster").agg(
-        F.array(*[F.avg(F.col("path")[i]) for i in range(PATH_POINTS)]).alias("centre")
-    )
-    distance = sum((F.col("path")[i] - F.col("centre")[i]) ** 2 for i in range(PATH_POINTS))
-    # There is one centre per cluster, however many paths there are.
-    placed = assigned.join(F.broadcast(centres), "cluster")
-    return placed.select("instrument_id", "path", "cluster", distance.alias("distance"))
+    start = KMeans(k=clusters, seed=seed, maxIter=40, tol=1e-3, solver="row").fit(vectors)
+    return settle_clusters(paths, dict(enumerate(start.clusterCenters())))

@@ -171,3 +171,10 @@ def test_a_path_is_ten_evenly_spaced_closes(spark):
     markets = binary_market("long", closes, []), binary_market("short", closes[:29], [])
     paths = learning.learn_price_path_clusters(spark, sources_of(spark, *markets))
     assert rows_of(paths) == [("long-yes", [closes[i * 30 // 9] for i in range(10)], 0, 0.0)]
+
+
+def test_clusters_are_refined_from_a_poor_start_until_they_have_settled(spark):
+    paths = spark.range(200).selectExpr("id", "array_repeat(id / 200, 10) AS path")
+    start = {0: [0.0] * 10, 1: [0.01] * 10}
+    settled = learning.settle_clusters(paths, start, share=1.0)
+    assert abs(settled.where("cluster = 0").count() - 100) <= 1
