@@ -46,6 +46,9 @@ def _narrowed(df: DataFrame, table: str, where: Column | str) -> DataFrame:
         return rows.where(where).select()._jdf.queryExecution().optimizedPlan()
 
     typed = _typed(df, table)
+    if not hasattr(typed, "_jdf"):
+        # A client of Spark Connect cannot see the optimized plan.
+        return typed
     blanked = [plan(typed.withColumn(name, F.lit(None).cast("double"))) for name in _doubles(table)]
     harmless = plan(typed), plan(typed.where(F.lit(False)))
     safe = all(any(map(own.sameResult, harmless)) for own in blanked)
