@@ -9,17 +9,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsledger.config import CREDENTIAL_VARIABLE, USER_VARIABLE, License, ReleaseConfig
-from oddsledger.plans import convert, export, manifests, publish, release_audits, releases, repair
+from oddsledger.plans import (
+    convert,
+    export,
+    manifests,
+    publish,
+    recovery,
+    release_audits,
+    releases,
+    repair,
+    reproduce,
+)
 from oddsledger.plans.reports import REPORTS
 from oddsledger.schemas import PUBLISHED
 from oddsledger.session import get_spark
 from oddsledger.sources.file_tree import list_tree
 from oddsledger.sources.tables import Sources
 from oddsledger.streaming.launch import STREAMS, launch
+from oddsledger.streaming.publishing import TradePublisher
 
 EXIT_ISSUES_FOUND = 3
 
-_ISSUES = {"audit": "status = 'FAIL'", "convert": "action = 'failed'"}
+_ISSUES = {
+    "audit": "status = 'FAIL'",
+    "convert": "action = 'failed'",
+    "status": "state IN ('staged', 'partial')",
+    "recover": "state = 'partial'",
+}
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], DataFrame]
@@ -45,8 +61,8 @@ def _config(options: Options) -> ReleaseConfig:
 
 def _export(spark: SparkSession, options: Options) -> DataFrame:
     """Export the sources as monthly JSON lines."""
-    sources, config = _sources(spark, options.source), _config(options)
-    return export.export_tables(spark, sources, options.out, options.table, options.resume, config)
+    selection = _sources(spark, options.source), options.out, options.table
+    return export.export_tables(spark, *selection, options.resume, _config(options), options.plain)
 
 
 def _convert(spark: SparkSession, options: Options) -> DataFrame:
@@ -71,8 +87,39 @@ def _snapshot(spark: SparkSession, options: Options) -> DataFrame:
 
 def _publish(spark: SparkSession, options: Options) -> DataFrame:
     """Build a whole release from the sources, or finish a stopped one."""
-    sources = _sources(spark, options.source)
-    return publish.publish_release(spark, sources, options.root, options.cutoff, _config(options))
+    release = _sources(spark, options.source), options.root, options.cutoff, _config(options)
+    return publish.publish_release(spark, *release, options.plain)
+
+
+def _reproduce(spark: SparkSession, options: Options) -> DataFrame:
+    """Publish the sources as a plain release, and run the standard analyses on its files."""
+    release = _sources(spark, options.source), options.root, options.cutoff, _config(options)
+    findings = reproduce.reproduce_dataset(spark, *release)
+    print(f"release {findings.release_id}")
+    return findings.summary()
+
+
+def _cut(spark: SparkSession, options: Options) -> DataFrame:
+    """Cut an immutable release from the trades that the publish_trades stream has stored."""
+    job = TradePublisher(spark, options.state, _config(options))
+    if not job.trades.exists():
+        raise FileNotFoundError(f"no stream has stored trades in {options.state}")
+    return job.cut_release(options.root)
+
+
+def _status(spark: SparkSession, options: Options) -> DataFrame:
+    """List the state of each month, and exit with status 3 if one is staged or partial."""
+    return recovery.month_states(spark, options.tables, options.table)
+
+
+def _recover(spark: SparkSession, options: Options) -> DataFrame:
+    """Commit what stopped runs had staged, and exit with status 3 if a month is still partial."""
+    return recovery.commit_staged(spark, options.tables, options.table)
+
+
+def _uncovered(spark: SparkSession, options: Options) -> DataFrame:
+    """List the folders that no manifest covers: strays, and what stopped or repeated runs left."""
+    return recovery.uncovered_folders(spark, options.tables)
 
 
 def _audit(spark: SparkSession, options: Options) -> DataFrame:
@@ -124,6 +171,7 @@ _ARGUMENTS = {
     "out": {"help": "the folder to write the tables to"},
     "root": {"help": "the folder that holds one release per venue"},
     "release": {"help": "the folder of one venue's release"},
+    "tables": {"help": "the folder of an export, or of one venue's release"},
     "name": {"choices": list(REPORTS), "metavar": "name", "help": "one of: %(choices)s"},
     "query": {"help": "the SQL text"},
     "job": {"choices": list(STREAMS), "metavar": "job", "help": "one of: %(choices)s"},
@@ -148,16 +196,22 @@ _ARGUMENTS = {
         "help": "a parameter of the job, such as sma_window=7",
     },
 }
+_PROVENANCE = ["--venue", "--attribution"]
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {
-    "export": (_export, ["source", "out", "--table", "--resume", "--venue", "--attribution"]),
+    "export": (_export, ["source", "out", "--table", "--resume", "--plain", *_PROVENANCE]),
     "convert": (_convert, ["raw", "out", "--table", "--month", "--plain"]),
     "manifests": (_manifests, ["root", "--table", "--month", "--dry-run", "--attribution"]),
     "snapshot": (_snapshot, ["root", "--table", "--month"]),
-    "publish": (_publish, ["source", "root", "--cutoff", "--venue", "--attribution"]),
+    "publish": (_publish, ["source", "root", "--cutoff", "--plain", *_PROVENANCE]),
+    "reproduce": (_reproduce, ["source", "root", "--cutoff", *_PROVENANCE]),
+    "status": (_status, ["tables", "--table"]),
+    "recover": (_recover, ["tables", "--table"]),
+    "uncovered": (_uncovered, ["tables"]),
     "audit": (_audit, ["root", "--attribution"]),
     "repair": (_repair, ["root", "out", "--losses", "--attribution"]),
     "report": (_report, ["name", "source", "--set"]),
     "stream": (_stream, ["job", "inbox", "state", "--catalog", "--every"]),
+    "cut": (_cut, ["state", "root", *_PROVENANCE]),
     "sql": (_sql, ["release", "query"]),
 }
 

@@ -1,22 +1,30 @@
 """UTC calendar arithmetic. No result depends on the session's or the machine's time zone."""
 
-import calendar
 import re
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY = 86400
 UNKNOWN_PERIOD = "1970-01"
+# A year as ISO 8601 writes it: four digits or, outside 0000 to 9999, a sign and all that it needs.
+YEAR = r"(?:-?[0-9]{4}|[+-][1-9][0-9]{4,6})"
 
+_FIRST_DAY_OF_YEAR_0 = -719_528
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}"
 _ISO_CLOCK = r"[T ]\d{2}:\d{2}:\d{2}(\.\d+)?"
 _ISO_OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)"
 
 
 def is_period(text: str) -> bool:
-    return re.fullmatch(r"(?!0000)\d{4}-(0[1-9]|1[0-2])", text) is not None
+    return re.fullmatch(rf"{YEAR}-(0[1-9]|1[0-2])", text) is not None
+
+
+def year_and_month(period: str) -> tuple[int, int]:
+    """The numbers of a period. Unlike its text, they sort by time whatever the year."""
+    return int(period[:-3]), int(period[-2:])
 
 
 def day_of_epoch(seconds: Column) -> Column:
@@ -24,7 +32,8 @@ def day_of_epoch(seconds: Column) -> Column:
 
 
 def month_of_day(day: Column) -> Column:
-    return F.substring_index(day.cast("string"), "-", 2)
+    parts = F.when(F.unix_date(day) < _FIRST_DAY_OF_YEAR_0, 3).otherwise(2)
+    return F.call_function("substring_index", day.cast("string"), F.lit("-"), parts)
 
 
 def month_of_epoch(seconds: Column) -> Column:
@@ -40,9 +49,9 @@ def within_months(seconds: Column, periods: Sequence[str]) -> Column:
 
 
 def _month_range(period: str) -> tuple[int, int]:
-    year, month = map(int, period.split("-"))
-    start = calendar.timegm((year, month, 1, 0, 0, 0))
-    return start, start + calendar.monthrange(year, month)[1] * DAY
+    year, month = year_and_month(period)
+    borders = np.datetime64(12 * (year - 1970) + month - 1, "M") + np.arange(2)
+    return tuple(borders.astype("datetime64[s]").astype(np.int64).tolist())
 
 
 def outside_months(seconds: Column, periods: Iterable[str]) -> Column:

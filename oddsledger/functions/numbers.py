@@ -36,6 +36,20 @@ def from_units(units: Column) -> Column:
     return units / _UNITS_IN_ONE
 
 
+def sortable_integer(value: Column) -> Column:
+    """Text that sorts as a 64-bit integer does, with null last."""
+    unsigned = value.cast("bigint").bitwiseXOR(F.shiftleft(F.lit(1).cast("bigint"), 63))
+    return F.coalesce(F.lpad(F.hex(unsigned), 16, "0"), F.lit("Z"))
+
+
+def sortable_double(value: Column) -> Column:
+    """Text that sorts as a finite double does, with null last: sign and exponent, then the rest."""
+    exponent = F.least(F.coalesce(F.floor(F.log2(F.abs(value))), F.lit(0)), F.lit(1023))
+    scale = (F.signum(value) * (exponent + 2000) + 5000).cast("int").cast("string")
+    digits = sortable_integer(value / F.pow(2.0, exponent) * 2.0**54)
+    return F.coalesce(F.concat(scale, digits), F.lit("Z"))
+
+
 def is_probability(price: Column) -> Column:
     return price.between(0.0, 1.0)
 

@@ -58,13 +58,18 @@ def guard_secrets(records: DataFrame, fragment: str | None) -> DataFrame:
     return records.where(F.assert_true(~holds_fragment(records, fragment), _LEAK_MESSAGE).isNull())
 
 
+def is_leak(error: Exception) -> bool:
+    """Whether a job failed because its guard met the credential."""
+    return f"[USER_RAISED_EXCEPTION] {_LEAK_MESSAGE}" in str(error)
+
+
 @contextmanager
 def reporting_leaks(table: str) -> Iterator[None]:
     """Turn the failure of a guarded job into a ``CredentialLeak``."""
     try:
         yield
     except (PySparkException, Py4JJavaError) as error:
-        if f"[USER_RAISED_EXCEPTION] {_LEAK_MESSAGE}" not in str(error):
+        if not is_leak(error):
             raise
         raise CredentialLeak(f"{table} was not written: {_LEAK_MESSAGE}") from None
 

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from oddsledger.operators.checks import total
 from oddsledger.operators.lines import accepted_rows, parse_lines, rejected_lines
 from oddsledger.operators.trades import dedupe_trades
-from oddsledger.schemas import PUBLISHED, choose_tables
+from oddsledger.schemas import choose_tables
 from oddsledger.session import cached, in_parallel, small_table
 from oddsledger.sources.file_tree import data_files, file_inventory, list_tree
-from oddsledger.sources.monthly import MonthlyTable, check_period, wave_rows
-from oddsledger.sources.waves import plan_waves, run_waves
+from oddsledger.sources.layout import check_period, is_plain_release
+from oddsledger.sources.monthly import MonthlyTable
+from oddsledger.sources.storage import qualified
+from oddsledger.sources.waves import plan_waves, run_waves, wave_rows
 
 REJECTED_FOLDER = "rejected"
 
@@ -54,15 +56,16 @@ def convert_tables(
     """Convert everything under ``raw``, or one table or month, and account for every line.
 
     Months that ``out`` has already are reported as ``kept`` with their row count and their lines
-    are not read, so a stopped conversion is simply run once more. Broken lines go to
-    ``out/rejected``, by table and month. Trades keep the earliest received copy of each event.
+    are not read, so a stopped conversion is simply run once more. A month that lacks one of the
+    files it was written with is converted again. Broken lines go to ``out/rejected``, by table and
+    month. Trades keep the earliest received copy of each event.
 
     A month that cannot be written raises its error once all earlier ones are finished. With
     ``keep_going`` it is reported as ``failed`` instead. New months get plain ``YYYY/MM`` folders if
     ``plain`` is set or the release has such. ``table_type`` can be a subclass that stores them.
     """
     check_period(month)
-    plain = plain or any(MonthlyTable.parquet(spark, out, name).is_plain() for name in PUBLISHED)
+    plain = plain or is_plain_release(qualified(spark, out))
 
     def convert(name: str) -> list[tuple]:
         lines = MonthlyTable.raw_lines(spark, raw, name)
@@ -71,11 +74,13 @@ def convert_tables(
         sizes = {period: size for period, size in lines.sizes().items() if month in (None, period)}
         if not sizes:
             logger.warning("%s has no exported lines to convert", name)
-        kept = _kept_months(target, month)
+        aside.recover()
+        target.recover()
+        kept, saved = _kept_months(target, month), set()
         pending = {period: sizes[period] for period in sizes.keys() - {own.period for own in kept}}
         converted = run_waves(
             plan_waves(pending, wave_rows(spark) * _TYPICAL_LINE_BYTES),
-            lambda periods: _convert_months(lines.read(periods), name, periods, target, aside),
+            lambda wave: _convert_months(lines.read(wave), name, wave, target, aside, saved),
             (lambda period: _Month(period, "failed")) if keep_going else None,
         )
         return [(name, *own) for own in sorted(kept + converted)]
@@ -87,35 +92,43 @@ def convert_tables(
 def _kept_months(target: MonthlyTable, month: str | None) -> list[_Month]:
     """The months that are finished, with their rows counted in the files.
 
-    In a plain tree any data file finishes a month. Elsewhere it takes a marker, which a month of
-    whole files is given if its run stopped between committing and marking it.
+    A month without a marker is another writer's. In a plain tree any data file finishes it, and it
+    is left as it is. Elsewhere all its files must be whole, and it is then marked.
     """
-    target.adopt_staged()
     marked = {period for period in target.completed() if month in (None, period)}
     counts = target.row_counts(marked) if marked else {}
     kept = [_Month(period, "kept", row_count=counts.get(period, 0)) for period in marked]
-    if not (unmarked := {p for p in target.sizes() if month in (None, p)} - marked):
+    if not (unmarked := [period for period in target.unmarked() if month in (None, period)]):
         return kept
 
     files = data_files(list_tree(target.spark, *target.folder.rsplit("/", 2), month))
-    inventory = file_inventory(files.where(F.col("period").isin(list(unmarked))))
+    inventory = file_inventory(files.where(F.col("period").isin(unmarked)))
     tallies = total("row_count"), F.count_if(F.col("row_count").isNull())
     for period, rows, unreadable in inventory.groupBy("period").agg(*tallies).collect():
-        if target.is_plain() or not unreadable:
-            target.mark_complete(period, rows)
-            kept.append(_Month(period, "kept", row_count=rows, unreadable_files=unreadable))
+        if not target.is_plain():
+            if unreadable:
+                continue
+            dict(target.months([period]))[period].mark(rows)
+        kept.append(_Month(period, "kept", row_count=rows, unreadable_files=unreadable))
     return kept
 
 
 def _convert_months(
-    lines: DataFrame, table: str, periods: list[str], target: MonthlyTable, aside: MonthlyTable
+    lines: DataFrame,
+    table: str,
+    periods: list[str],
+    target: MonthlyTable,
+    aside: MonthlyTable,
+    saved: set[str],
 ) -> list[_Month]:
+    """Convert one wave. ``saved`` gathers the months whose broken lines this run has set aside."""
     with cached(parse_lines(lines, table)) as parsed:
         counted = parsed.groupBy("period").agg(*map(F.count, ["*", "record", "rejected_line"]))
         tallies = {period: tally for period, *tally in counted.collect()}
         # Broken lines are saved first, so that no month is finished without them.
-        if any(rejected for _, _, rejected in tallies.values()):
-            aside.replace_months(rejected_lines(parsed, table).drop("table_name"))
+        if unsaved := {period for period, (*_, rejected) in tallies.items() if rejected} - saved:
+            broken = rejected_lines(parsed, table).where(F.col("period").isin(unsaved))
+            saved.update(aside.replace_months(broken))
         rows = accepted_rows(parsed, table)
         written = target.finish(dedupe_trades(rows) if table == "trades" else rows, periods)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsledger.config import ReleaseConfig
-from oddsledger.plans import export, publish, reconcile, releases, source_audits
+from oddsledger.plans import export, publish, reconcile, releases, reproduce, source_audits
 from oddsledger.sources.file_tree import TreeLike
 from oddsledger.sources.tables import SourceLike
 
@@ -18,6 +18,11 @@ def publish_release(spark: SparkSession, source: SourceLike) -> DataFrame:
     return publish.publish_release(spark, source, cutoff=CUTOFF)
 
 
+def reproduce_dataset(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Publish a plain release at the example cutoff, and sum up what its files alone show."""
+    return reproduce.reproduce_dataset(spark, source, cutoff=CUTOFF).summary()
+
+
 def publish_next_release(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Publish what had arrived by the example cutoff, then everything, and compare the two."""
     return publish.publish_next_release(spark, source, CUTOFF)

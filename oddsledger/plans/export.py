@@ -1,6 +1,7 @@
 """Export the source tables as monthly JSON lines, the interchange form of a release."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -9,7 +10,9 @@ from oddsledger.operators.secrets import CredentialLeak, holds_fragment
 from oddsledger.plans.records import export_records, write_records
 from oddsledger.schemas import PUBLISHED, SOURCE_DAILY_PERIOD, choose_tables
 from oddsledger.session import in_parallel, scratch_folder, small_table
+from oddsledger.sources.layout import is_plain_release
 from oddsledger.sources.monthly import MonthlyTable, MonthStatus
+from oddsledger.sources.storage import qualified
 from oddsledger.sources.tables import SourceLike, as_sources
 
 BAR_OVERVIEW = ("price_bar_id", "instrument_id", "observed_at", "released_at", "close", "volume")
@@ -46,20 +49,25 @@ def export_tables(
     table: str | None = None,
     resume: bool = False,
     config: ReleaseConfig = DEFAULT_CONFIG,
+    plain: bool = False,
     table_type: type[MonthlyTable] = MonthlyTable,
 ) -> DataFrame:
     """Export all five tables, or the named one, and report what was done with each month.
 
-    With ``resume``, months that an earlier run marked complete are skipped; without it, every
-    month is written again, and one whose source rows are gone is reported as ``stale``.
-    ``table_type`` can be a subclass that stores the months.
+    Each source is read once. With ``resume``, months that an earlier run marked complete are
+    skipped, and a table that it had staged is finished without its source. Otherwise every month is
+    written again, and one whose source rows are gone is reported as ``stale``. Months get
+    ``YYYY/MM`` folders if ``plain`` is set or the export has such. ``table_type`` can be a subclass
+    that stores them.
     """
     tables = choose_tables(table)
     sources = as_sources(spark, source)
+    plain = plain or is_plain_release(qualified(spark, out))
 
     def export(name: str) -> list[MonthStatus]:
-        target = table_type.json_lines(spark, out, name)
-        return write_records(export_records(sources, name, config), name, target, config, resume)
+        records = partial(export_records, sources, name, config)
+        target = table_type.json_lines(spark, out, name, plain)
+        return write_records(records, name, target, config, resume)
 
     report = [
         (name, month.period, month.action, month.rows)

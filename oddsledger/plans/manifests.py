@@ -16,7 +16,6 @@ from oddsledger.operators.manifests import UNREADABLE_ROW_COUNT, build_manifests
 from oddsledger.schemas import PUBLISHED
 from oddsledger.session import checkpoint, small_table
 from oddsledger.sources.file_tree import (
-    MANIFEST_NAME,
     TreeLike,
     as_tree,
     data_files,
@@ -24,6 +23,7 @@ from oddsledger.sources.file_tree import (
     list_tree,
     releases_in,
 )
+from oddsledger.sources.layout import MANIFEST_NAME
 from oddsledger.sources.storage import (
     exists,
     folder_names,

@@ -1,6 +1,5 @@
 """Publish releases: from the sources straight to fingerprinted monthly Parquet."""
 
-import json
 import logging
 from collections.abc import Mapping
 from functools import partial
@@ -13,17 +12,20 @@ from oddsledger.operators.manifests import release_snapshots
 from oddsledger.operators.trades import arrival_rank, dedupe_trades, event_key, with_period
 from oddsledger.plans.export import without_license
 from oddsledger.plans.manifests import ALL, EMPTY_RELEASE, store_manifests
-from oddsledger.plans.records import ReleaseRows, release_records, write_records
+from oddsledger.plans.records import build_records, release_records, write_records
 from oddsledger.schemas import FACT_TABLES, PUBLISHED, SOURCE_TABLES
-from oddsledger.session import checkpoint, in_parallel, scratch_folder, small_table
+from oddsledger.session import checkpoint, empty_table, in_parallel, scratch_folder, small_table
 from oddsledger.sources import storage
 from oddsledger.sources.file_tree import data_files, file_inventory, list_tree
+from oddsledger.sources.layout import is_plain_release
 from oddsledger.sources.merged_table import MergedTable
-from oddsledger.sources.monthly import MonthlyTable, read_table
+from oddsledger.sources.monthly import MonthlyTable, Rows, read_table
 from oddsledger.sources.tables import SourceLike, as_sources
 
 RELEASE_FILE = "_release.json"
 LIMITS_FILE = "_limits.json"
+# Lists the months of a release's table, once it has all of them.
+MONTHS_FILE = "_months.json"
 
 _RELEASE_REPORT = """table_name string, period string, row_count bigint, partition_count bigint,
     snapshot_id string"""
@@ -31,20 +33,32 @@ _RELEASE_REPORT = """table_name string, period string, row_count bigint, partiti
 
 def write_parquet_monthly(
     spark: SparkSession,
-    tables: Mapping[str, ReleaseRows],
+    tables: Mapping[str, Rows],
     release: str,
     config: ReleaseConfig = DEFAULT_CONFIG,
+    plain: bool = False,
+    table_type: type[MonthlyTable] = MonthlyTable,
+    once: bool = False,
 ) -> DataFrame:
     """Write ``release_records`` into a release folder, and return each month's checked row count.
 
-    A leaked credential stops its table. Months that an earlier run completed are left as they are.
+    Each table is read in one pass, and a leaked credential stops it. Months that an earlier run
+    completed are left as they are. With ``once``, so is a table that it completed, whose rows are
+    then not asked for. Months get ``YYYY/MM`` folders if ``plain`` is set or the release has such.
     """
+    plain = plain or is_plain_release(storage.qualified(spark, release))
 
     def write(table: str) -> list[tuple]:
-        target = MonthlyTable.parquet(spark, release, table)
-        records, outline = tables[table]
-        months = write_records(records, table, target, config, outline=outline)
-        return [(table, month.period, month.rows) for month in months]
+        target = table_type.parquet(spark, release, table, plain)
+        listing = f"{target.folder}/{MONTHS_FILE}"
+        listed = storage.read_json(listing) if once else None
+        if listed is not None and listed.items() <= target.completed().items():
+            return [(table, *month) for month in listed.items()]
+        statuses = write_records(tables[table], table, target, config)
+        months = {month.period: month.rows for month in statuses}
+        if once:
+            storage.write_json(listing, months)
+        return [(table, *month) for month in months.items()]
 
     counts = [row for rows in in_parallel(spark, write, tables) for row in rows]
     return small_table(spark, counts, "table_name string, period string, row_count bigint")
@@ -52,23 +66,29 @@ def write_parquet_monthly(
 
 def build_release(
     spark: SparkSession,
-    tables: Mapping[str, ReleaseRows],
+    tables: Mapping[str, Rows],
     out: str,
     config: ReleaseConfig = DEFAULT_CONFIG,
     limits: Mapping[str, int | None] | None = None,
+    plain: bool = False,
+    table_type: type[MonthlyTable] = MonthlyTable,
 ) -> DataFrame:
     """Write tables to ``out/VENUE``, then their manifests, and last the file with the release id.
 
     Returns the rows, month folders and content hash of each month, each table and the release.
-    A release that has its id is final: nothing is added, and its files are only checked again.
-    The ``limits`` that the tables were cut at are stored first, and a rerun with others is refused.
+    After a stop, only the tables that had not been staged are read again. A release that has its id
+    is final: nothing is added, and its files are only checked again. The ``limits`` that the tables
+    were cut at are stored first, and a rerun with others is refused.
     """
     release = storage.qualified(spark, f"{out}/{config.venue}")
     _fix_limits(release, limits or {})
-    if storage.exists(f"{release}/{RELEASE_FILE}"):
+    if is_final := storage.exists(f"{release}/{RELEASE_FILE}"):
         logging.getLogger(__name__).warning("%s is final; its source is not read", release)
-        tables = {table: ReleaseRows(own.records.limit(0)) for table, own in tables.items()}
-    written = write_parquet_monthly(spark, tables, release, config)
+        columns = {table: PUBLISHED[table].columns | {"period": "string"} for table in tables}
+        tables = {table: empty_table(spark, own) for table, own in columns.items()}
+    written = write_parquet_monthly(
+        spark, tables, release, config, plain, table_type, once=not is_final
+    )
     files = data_files(list_tree(spark, out, config.venue))
     inventory = checkpoint(file_inventory(files, decode_pages=False))
     months = store_manifests(inventory, out, config, replace=False)
@@ -84,24 +104,29 @@ def build_release(
     return small_table(spark, overall, _RELEASE_REPORT).union(per_month)
 
 
+def release_id(spark: SparkSession, release: str) -> str | None:
+    """The content hash that a release was finished with, or None if it has none."""
+    summary = storage.read_json(storage.qualified(spark, f"{release}/{RELEASE_FILE}"))
+    return summary and summary["snapshot_id"]
+
+
 def release_limits(release: str) -> dict[str, int] | None:
-    """The ``cutoff`` and ``received_by`` times that a release has, or None if it does not say."""
-    location = f"{release}/{LIMITS_FILE}"
-    return json.loads(storage.read_bytes(location)) if storage.exists(location) else None
+    """What a release was cut at, such as its ``cutoff``, or None if it does not say."""
+    return storage.read_json(f"{release}/{LIMITS_FILE}")
 
 
 def _fix_limits(release: str, limits: Mapping[str, int | None]) -> None:
     wanted = {name: time for name, time in limits.items() if time is not None}
     if (fixed := release_limits(release)) is None:
-        storage.write_bytes(f"{release}/{LIMITS_FILE}", json.dumps(wanted).encode())
+        storage.write_json(f"{release}/{LIMITS_FILE}", wanted)
     elif fixed != wanted:
         raise ValueError(f"{release} was begun with the limits {fixed}, not {wanted}")
 
 
 def _seal(location: str, summary: dict) -> None:
-    if not storage.exists(location):
-        storage.write_bytes(location, json.dumps(summary, indent=2).encode())
-    elif json.loads(storage.read_bytes(location)) != summary:
+    if (sealed := storage.read_json(location)) is None:
+        storage.write_json(location, summary)
+    elif sealed != summary:
         raise OSError(f"{location}: the files no longer give this release id")
 
 
@@ -130,15 +155,18 @@ def publish_release(
     out: str | None = None,
     cutoff: int | None = None,
     config: ReleaseConfig = DEFAULT_CONFIG,
+    plain: bool = False,
+    table_type: type[MonthlyTable] = MonthlyTable,
 ) -> DataFrame:
     """Build a whole release in one call. Run it again after a stop to finish it.
 
-    All facts are published, unless a ``cutoff`` leaves out those that happened after it.
+    All facts are published, unless a ``cutoff`` leaves out those that happened after it. ``plain``
+    asks for ``YYYY/MM`` folders, and ``table_type`` can be a subclass that stores the months.
     """
     sources = as_sources(spark, source)
-    tables = {table: release_records(sources, table, config, cutoff) for table in PUBLISHED}
+    tables = {name: partial(release_records, sources, name, config, cutoff) for name in PUBLISHED}
     out = out or scratch_folder(spark, "release")
-    return build_release(spark, tables, out, config, {"cutoff": cutoff})
+    return build_release(spark, tables, out, config, {"cutoff": cutoff}, plain, table_type)
 
 
 def publish_trades(
@@ -149,7 +177,7 @@ def publish_trades(
 ) -> DataFrame:
     """Take trades from the source to deduplicated monthly Parquet, and read them back."""
     release = release or scratch_folder(spark, "release")
-    trades = release_records(as_sources(spark, source), "trades", config)
+    trades = partial(release_records, as_sources(spark, source), "trades", config)
     write_parquet_monthly(spark, {"trades": trades}, release, config)
     return without_license(read_table(spark, release, "trades"), "trade_id", "period")
 
@@ -172,7 +200,7 @@ def publish_next_release(
     def publish(count_name: str) -> DataFrame:
         out, received_by = releases[count_name]
         tables = {
-            table: release_records(sources, table, config, received_by=received_by)
+            table: partial(release_records, sources, table, config, received_by=received_by)
             for table in FACT_TABLES
         }
         out = out or scratch_folder(spark, "release")
@@ -197,10 +225,36 @@ def trade_store(spark: SparkSession, folder: str) -> MergedTable:
     """A monthly table that holds one trade per event, across all months."""
     columns = {"event_key": "string"} | SOURCE_TABLES["trades"] | {"period": "string"}
     earliest = partial(dedupe_trades, scope="global")
-    return MergedTable(spark, folder, columns, ["event_key"], earliest)
+    return MergedTable(spark, folder, columns, ["event_key"], earliest, filtered=True)
 
 
 def merge_trades(store: MergedTable, batch: DataFrame) -> None:
     """Merge source trades into a ``trade_store``. Batches may come in any order, and again."""
     keyed = with_period(batch).withColumn("event_key", event_key())
     store.keep_best(keyed, arrival_rank())
+
+
+def release_stored_trades(
+    store: MergedTable,
+    out: str,
+    catalog: SourceLike | None = None,
+    config: ReleaseConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Cut an immutable release of plain folders from a stored table of trades.
+
+    The store keeps the copies that have lost, and the release only the winners, so any Parquet
+    reader can query it. The cut takes the batches that are finished when it begins, also if it is
+    stopped and run again later. The store goes on taking batches meanwhile. A ``trade_store`` holds
+    source trades, and needs the ``catalog`` to enrich them from. Returns the release's report.
+    """
+    begun = release_limits(storage.qualified(store.spark, f"{out}/{config.venue}")) or {}
+    version = begun.get("store_version", store.version())
+
+    def records() -> DataFrame:
+        if catalog is None:
+            return store.read(version)
+        sources = as_sources(store.spark, catalog)
+        return build_records(sources, "trades", store.read(version), config, as_stored=True)
+
+    limits = {"store_version": version}
+    return build_release(store.spark, {"trades": records}, out, config, limits, plain=True)

@@ -1,7 +1,5 @@
 """The records of the five published tables, as an export and as a release hold them."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from oddsledger.operators import normalize
 from oddsledger.operators.secrets import guard_secrets, reporting_leaks
 from oddsledger.operators.trades import dedupe_trades, with_period
 from oddsledger.schemas import PUBLISHED
-from oddsledger.sources.monthly import MonthlyTable, MonthStatus
+from oddsledger.sources.monthly import MonthlyTable, MonthStatus, Rows
 from oddsledger.sources.tables import Sources
 
 
@@ -49,20 +47,13 @@ def export_records(sources: Sources, table: str, config: ReleaseConfig) -> DataF
     return build_records(sources, table, sources[PUBLISHED[table].origin], config)
 
 
-class ReleaseRows(NamedTuple):
-    """A table's ``records`` and, where they are costly to count, rows of the same months."""
-
-    records: DataFrame
-    outline: DataFrame | None = None
-
-
 def release_records(
     sources: Sources,
     table: str,
     config: ReleaseConfig,
     cutoff: int | None = None,
     received_by: int | None = None,
-) -> ReleaseRows:
+) -> DataFrame:
     """A table's rows as a release stores them, with one trade per event and month.
 
     Facts must have happened by ``cutoff`` and arrived by ``received_by``, where those are given.
@@ -74,29 +65,24 @@ def release_records(
         rows = rows.where(F.col(spec.event_time) <= cutoff)
     if spec.times and received_by is not None:
         rows = rows.where(F.col("received_at") <= received_by)
-    outline = with_period(rows) if table == "trades" else None
-    unique = rows if outline is None else dedupe_trades(outline)
-    return ReleaseRows(build_records(sources, table, unique, config, as_stored=True), outline)
+    unique = dedupe_trades(with_period(rows)) if table == "trades" else rows
+    return build_records(sources, table, unique, config, as_stored=True)
 
 
 def write_records(
-    records: DataFrame,
-    table: str,
-    target: MonthlyTable,
-    config: ReleaseConfig,
-    resume: bool = True,
-    outline: DataFrame | None = None,
+    records: Rows, table: str, target: MonthlyTable, config: ReleaseConfig, resume: bool = True
 ) -> list[MonthStatus]:
-    """Write a table's records by month, or raise ``CredentialLeak`` and write none.
+    """Write a table's records by month in one pass, or raise ``CredentialLeak`` and write none.
 
     With ``resume``, the facts of complete months are dropped as they are read.
     """
     spec = PUBLISHED[table]
     terms = normalize.license_block(config)
     constants = {"license": terms if target.file_format == "json" else encode_json(terms)}
-    guarded = guard_secrets(records, config.credential_fragment)
-    # With a credential to keep out, the count before the first write has to see every record.
-    counted = None if config.credential else outline
-    time = spec.event_time if spec.times else None
+
+    def guarded() -> DataFrame:
+        given = records() if callable(records) else records
+        return guard_secrets(given, config.credential_fragment)
+
     with reporting_leaks(table):
-        return target.write(guarded, resume, constants, time, counted)
+        return target.write(guarded, resume, constants, spec.event_time if spec.times else None)

@@ -3,6 +3,7 @@
 import ast
 import json
 import logging
+import re
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -30,18 +31,45 @@ from oddsledger.sources.file_tree import (
     read_files,
     split_files,
 )
-from oddsledger.sources.monthly import MAX_ROWS_PER_FILE, with_month_folders
-from oddsledger.sources.storage import Staging, folder_names, move_folder, qualified, write_bytes
+from oddsledger.sources.layout import with_month_folders
+from oddsledger.sources.monthly import MAX_ROWS_PER_FILE
+from oddsledger.sources.storage import Staging, folder_names, move_folder, qualified, write_json
+
+_JSON_WORDS = {"True": "true", "False": "false", "None": "null"}
+_ESCAPE = r"\\(?:[\\'nrt]|x[0-9a-f]{2}|u[0-9a-f]{4}|U[0-9a-f]{8})"
+_PRINTED = re.compile(
+    rf"""(?P<text>'(?:[^'\\\n\r]|{_ESCAPE})*+'|"(?:[^"\\\n\r]|{_ESCAPE})*+")
+    |True|False|None|[0-9][0-9.]*(?:e[+-][0-9]+)?|[-\[\]{{}},:\ \t\n\r]|(?P<other>.)""",
+    re.VERBOSE,
+)
 
 logger = logging.getLogger(__name__)
 
 
+def _json_token(token: re.Match) -> str:
+    if token["text"]:
+        return json.dumps(ast.literal_eval(token["text"]))
+    if token["other"]:
+        raise ValueError(f"Python prints no {token['other']!r} here")
+    return _JSON_WORDS.get(token[0], token[0])
+
+
+def _without_repeats(pairs: list[tuple]) -> dict:
+    if len(members := dict(pairs)) < len(pairs):
+        raise ValueError("Python prints no key twice")
+    return members
+
+
 def python_literal_as_json(text: str) -> str | None:
-    """The JSON for an object or list as Python prints it; None for any other text."""
+    """The JSON for an object or list as Python prints it; None for any other text.
+
+    Python would read much that it never prints, such as comments, tuples or ``0x10``. So only its
+    printed tokens are translated, one by one, and the result has to be strict JSON.
+    """
     try:
-        value = ast.literal_eval(text.strip())
+        value = json.loads(_PRINTED.sub(_json_token, text), object_pairs_hook=_without_repeats)
         encoded = json.dumps(value, allow_nan=False, separators=(",", ":"))
-    except (ValueError, SyntaxError, TypeError, RecursionError, MemoryError):
+    except (ValueError, SyntaxError, RecursionError):
         return None
     return encoded if isinstance(value, dict | list) else None
 
@@ -81,7 +109,7 @@ def _report_losses(inventory: DataFrame, rows: DataFrame, folder: str) -> None:
 
 def _write_table(rows: DataFrame, table: str, out: str) -> None:
     """Write one table of all releases in one job, and move each release's part into place."""
-    spec, staging = PUBLISHED[table], Staging(out)
+    spec, staging = PUBLISHED[table], Staging(out, table)
     own = rows.where(F.col("table_name") == table).withColumn("period", F.col("own_period"))
     unique = dedupe_trades(own, within=["release"]) if table == "trades" else own
     # In hex, any venue's name is a plain partition value.
@@ -98,35 +126,58 @@ def _write_table(rows: DataFrame, table: str, out: str) -> None:
     staging.discard()
 
 
-def _check(inventory: DataFrame, rows: DataFrame, manifests: DataFrame) -> None:
+def _account(rows: DataFrame, new_files: DataFrame) -> DataFrame:
+    """Per month: what the old rows say should happen to it, and the ``row_count`` of its files."""
+    moves = F.col("own_period") != F.col("period")
+    before = rows.groupBy(*FOLDER_KEY).agg(
+        F.count("*").alias("rows_before"),
+        F.sum("repaired_values").alias("repaired_values"),
+        F.count_if(moves).alias("moved_out"),
+    )
+    is_trade = F.col("table_name") == "trades"
+    refiled = rows.withColumns({"moves": moves, "period": F.col("own_period")})
+    events = refiled.groupBy(*FOLDER_KEY, F.when(is_trade, event_key())).agg(
+        F.count_if("moves").alias("moved_in"), (F.count("*") - 1).alias("surplus")
+    )
+    after = events.groupBy(*FOLDER_KEY).agg(
+        F.sum("moved_in").alias("moved_in"),
+        F.sum(F.when(is_trade, F.col("surplus"))).alias("duplicate_rows"),
+    )
+    written = new_files.groupBy(*FOLDER_KEY).agg(total("row_count").alias("row_count"))
+    return before.join(after, FOLDER_KEY, "full").join(written, FOLDER_KEY, "full").fillna(0)
+
+
+def _check(inventory: DataFrame, rows: DataFrame, manifests: DataFrame, account: DataFrame) -> None:
+    balance = "rows_before - moved_out + moved_in - duplicate_rows"
     trades = rows.where("table_name = 'trades'").groupBy(*FOLDER_KEY, "event").count()
     faults = {
         "a wrong manifest": verify_manifests(inventory, manifests).where("NOT passed"),
         "an unreadable file": inventory.where("row_count IS NULL"),
         "invalid JSON or a misfiled row": rows.where("is_faulty"),
         "a repeated trade": trades.where("count > 1"),
+        "lost or gained rows": account.where(f"row_count <> {balance}"),
     }
     folders = {fault: found.select(*FOLDER_KEY) for fault, found in faults.items()}
     if wrong := stack("fault", folders).first():
         raise OSError(f"the repaired {' '.join(wrong[1:])} has {wrong.fault}")
 
 
-def _seal(spark: SparkSession, out: str, config: ReleaseConfig) -> DataFrame:
-    """Write the manifests, check all that was written, give each release its id, list the files."""
+def _seal(spark: SparkSession, old_rows: DataFrame, out: str, config: ReleaseConfig) -> DataFrame:
+    """Write the manifests, check all that was written, and only then give each release its id."""
     faults = [own_month() != F.col("period"), *[is_invalid_json(F.col(c)) for c in NESTED_TYPES]]
     read_back = read_files(data_files(list_tree(spark, out)))
     judged = read_back.withColumns({"is_faulty": any_of(faults), "event": event_key()})
     inventory, rows = split_files(judged, ["is_faulty", "event"])
     store_manifests(inventory, out, config)
-    _check(inventory, rows, stored(manifest_texts(list_tree(spark, out))))
+    account = stored(_account(old_rows, inventory))
+    _check(inventory, rows, stored(manifest_texts(list_tree(spark, out))), account)
 
     def write_ids(releases: Iterable[Row]) -> None:
         for figures in map(Row.asDict, releases):
-            location = f"{out}/{figures.pop('scope')}/{RELEASE_FILE}"
-            write_bytes(location, json.dumps(figures, indent=2).encode())
+            write_json(f"{out}/{figures.pop('scope')}/{RELEASE_FILE}", figures)
 
     release_snapshots(inventory, F.col("release")).foreachPartition(write_ids)
-    return inventory
+    return account
 
 
 def repair_release(
@@ -140,7 +191,8 @@ def repair_release(
 
     Nested values printed as Python literals become JSON, and other invalid ones null. Rows move to
     their own month, where each trade event keeps its earliest received copy. Nothing else changes.
-    Unreadable files and the files that lost values are logged and listed in ``losses_out``.
+    Unreadable files and the files that lost values are logged and listed in ``losses_out``. If a
+    month's new files do not hold exactly the rows that its account leaves, the job fails.
     """
     out = qualified(spark, out or scratch_folder(spark, "repaired"))
     if folder_names(out):
@@ -151,21 +203,4 @@ def repair_release(
     old_files, rows = split_files(read, [*published, *findings])
     _report_losses(old_files, rows, losses_out or scratch_folder(spark, "losses"))
     in_parallel(spark, lambda table: _write_table(rows, table, out), PUBLISHED)
-    new_files = _seal(spark, out, config)
-
-    moves = F.col("own_period") != F.col("period")
-    before = rows.groupBy(*FOLDER_KEY).agg(
-        F.count("*").alias("rows_before"),
-        F.sum("repaired_values").alias("repaired_values"),
-        F.count_if(moves).alias("moved_out"),
-    )
-    arrivals = rows.where(moves).withColumn("period", F.col("own_period")).groupBy(*FOLDER_KEY)
-    after = new_files.groupBy(*FOLDER_KEY).agg(total("row_count").alias("row_count"))
-    months = before.join(arrivals.agg(F.count("*").alias("moved_in")), FOLDER_KEY, "full")
-    duplicates = "rows_before - moved_out + moved_in - row_count AS duplicate_rows"
-    return (
-        months.join(after, FOLDER_KEY, "full")
-        .fillna(0)
-        .selectExpr(*months.columns, duplicates, "row_count")
-        .withColumnRenamed("release", "venue")
-    )
+    return _seal(spark, rows, out, config).withColumnRenamed("release", "venue")

@@ -18,21 +18,20 @@ from oddsledger.functions.batches import Batches, each_row, in_chunks
 from oddsledger.functions.numbers import finite
 from oddsledger.schemas import ARROW_TYPES, PUBLISHED, arrow_schema, choose_tables, columns_of, ddl
 from oddsledger.session import small_table, spread, stored, tune_joins
-from oddsledger.sources.monthly import check_period
-from oddsledger.sources.storage import (
-    file_names,
-    folder_names,
+from oddsledger.sources.layout import (
+    MANIFEST_NAME,
+    MONTH_FOLDER,
+    check_period,
+    month_folder,
     month_folders,
-    open_file,
-    qualified,
-    read_bytes,
+    period_of_file,
 )
+from oddsledger.sources.storage import file_names, folder_names, open_file, qualified, read_bytes
 
-MANIFEST_NAME = "_manifest.json"
 # ``release`` is the venue named by a file's path, as opposed to the ``venue`` stored in its rows.
 FOLDER_KEY = ["release", "table_name", "period"]
 
-_MONTH_FILE = rf"^[^/]+/({'|'.join(PUBLISHED)})/(?:year=)?(\d{{4}})/(?:month=)?(\d{{2}})/[^/]+\z"
+_MONTH_FILE = rf"^[^/]+/({'|'.join(PUBLISHED)})/{MONTH_FOLDER}/[^/]+\z"
 _FILE_COLUMNS = dict.fromkeys([*FOLDER_KEY, "path"], "string")
 _PUBLISHED_COLUMNS = {
     name: kind for table in PUBLISHED.values() for name, kind in table.columns.items()
@@ -103,14 +102,13 @@ def month_files(files: DataFrame, table: str | None = None, month: str | None =
     if table is not None:
         files = files.where(path.contains(f"/{table}/"))
     if month is not None:
-        plain, named = (month.replace("-", between) for between in ("/", "/month="))
+        named, plain = month_folder(month), month_folder(month, plain=True)
         files = files.where(path.contains(plain) | path.contains(named))
-    table_name, year, month_number = (F.regexp_extract("path", _MONTH_FILE, i) for i in (1, 2, 3))
     placed = files.withColumns(
         {
             "release": F.substring_index("path", "/", 1),
-            "table_name": table_name,
-            "period": F.concat_ws("-", year, month_number),
+            "table_name": F.regexp_extract("path", _MONTH_FILE, 1),
+            "period": period_of_file("path"),
         }
     ).where(F.col("table_name").isin(choose_tables(table)))
     return placed if month is None else placed.where(F.col("period") == month)

@@ -1,8 +1,6 @@
 """A Parquet table that batches are merged into, at a cost that follows the batch."""
 
-import json
 import uuid
-from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,12 +10,12 @@ from oddsledger.operators.relational import union_all
 from oddsledger.schemas import Columns, ddl
 from oddsledger.session import cached, empty_table, rows_per_task
 from oddsledger.sources import storage
+from oddsledger.sources.key_filter import KeyFilter, files_holding
 
 NO_BATCH = -1
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_SLOTS = 1 << 16
 # A run is rewritten once the runs after it hold this many times its rows.
 _GROWTH = 3
 
@@ -28,8 +26,8 @@ class MergedTable:
     ``merge`` reduces any rows to one per key, in whatever portions it meets them. A batch is
     written as a new *run* of files and becomes visible with a small commit file, so a stop leaves
     the previous state. Readers merge the keys that later runs repeat, and runs are united whenever
-    they have grown fourfold. Files hold ranges of the keys' hash, so a lookup opens few of them.
-    There is one writer at a time.
+    they have grown fourfold. The runs of a ``filtered`` table have a filter of each file's keys, so
+    that a lookup opens only the files which hold one of its own. There is one writer at a time.
     """
 
     def __init__(
@@ -39,36 +37,45 @@ class MergedTable:
         columns: Columns,
         keys: Sequence[str | Column],
         merge: Transform,
+        filtered: bool = False,
     ):
         self.spark = spark
         self.folder = storage.qualified(spark, folder)
         self.columns = columns
         self.merge = merge
         self._key = F.struct(*keys)
-        self._slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
+        self._hash = F.xxhash64(*keys)
+        self._filtered = filtered
         self._partitions = ["period"] if "period" in columns else []
-        self._keyed_by_month = "period" in [key for key in keys if isinstance(key, str)]
         commits = [name for name in storage.file_names(self._log) if name.endswith(".json")]
         self._version = int(commits[-1].removesuffix(".json")) if commits else 0
 
+    def version(self) -> int:
+        """The number of commits so far."""
+        while storage.exists(self._commit_file(self._version + 1)):
+            self._version += 1
+        return self._version
+
     def exists(self) -> bool:
-        return self._last_commit()["version"] > 0
+        return self.version() > 0
 
     def has_applied(self, batch_id: int) -> bool:
         """Whether a stream's micro-batch was committed before, and is now being replayed."""
-        return NO_BATCH < batch_id <= self._last_commit()["batch_id"]
+        return NO_BATCH < batch_id <= self._state()["batch_id"]
 
     def files(self) -> list[str]:
         """The current data files, relative to the table's folder."""
-        return [f"{run}/{name}" for run in self._runs() for name in self._ranges(run)]
+        paths = [(run, path) for run in self._runs() for path in self._scan(run).inputFiles()]
+        return sorted(run + path.rpartition(run)[2] for run, path in paths)
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer uses. Between merges they can be removed."""
         unused = set(storage.folder_names(self.folder)) - set(self._runs())
         return sorted(f"{self.folder}/{name}" for name in unused if name.startswith("run-"))
 
-    def read(self) -> DataFrame:
-        oldest, *newer = [self._scan(run) for run in self._runs()] or [self._nothing()]
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it is, or as it was at a ``version`` whose folders have not been removed."""
+        oldest, *newer = [self._scan(run) for run in self._runs(version)] or [self._nothing()]
         if not newer:
             return oldest
         changes = union_all(newer)
@@ -77,20 +84,12 @@ class MergedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows for the keys in ``wanted``, from only the files that can hold them."""
-        month = F.concat(F.lit("period="), "period") if self._keyed_by_month else F.lit("")
-        reach = F.sort_array(F.collect_set(self._slot)), F.collect_set(month)
-        slots, months = wanted.agg(*reach).first() if self._runs() else ([], [])
-
-        def in_reach(run: str) -> list[str]:
-            return [
-                name
-                for name, (low, high) in self._ranges(run).items()
-                if name.startswith(tuple(months))
-                and bisect_left(slots, low) < bisect_right(slots, high)
-            ]
-
-        scans = [self._scan(run, in_reach(run)) for run in self._runs()] or [self._nothing()]
-        return self.merge(self._matching(union_all(scans), wanted, "left_semi"))
+        filters = {run: self._filter(run, rows) for run, rows in self._runs().items()}
+        usable = {run: own for run, own in filters.items() if own.exists()}
+        files = files_holding(wanted.select(self._hash.alias("hash")), list(usable.values()))
+        scans = [self._scan(run) for run in filters.keys() - usable]
+        scans += [self._scan(run, [f for f in files if f.startswith(run)]) for run in usable]
+        return self.merge(self._matching(union_all([self._nothing(), *scans]), wanted, "left_semi"))
 
     def add(self, rows: DataFrame, batch_id: int = NO_BATCH) -> None:
         """Merge in rows, or a micro-batch exactly once. No stored file is read for that."""
@@ -129,25 +128,31 @@ class MergedTable:
         self._commit(runs, batch_id)
 
     def _write_run(self, rows: DataFrame) -> dict[str, int]:
-        """Write a run and its files' ranges. Unless it is empty, return its rows by its name."""
-        run, order = f"run-{uuid.uuid4().hex}", [*self._partitions, self._slot]
-        ranged = rows.select(*self.columns).repartitionByRange(*order).sortWithinPartitions(*order)
-        writer = ranged.write.option("maxRecordsPerFile", rows_per_task(self.spark))
+        """Write a run and its filter. Unless it is empty, return its rows by its name."""
+        run, chosen = f"run-{uuid.uuid4().hex}", rows.select(*self.columns)
+        if self._filtered:
+            order = [*self._partitions, self._hash]
+            grouped = chosen.repartitionByRange(*order).sortWithinPartitions(*order)
+        else:
+            grouped = chosen.hint("rebalance", *self._partitions)
+        writer = grouped.write.option("maxRecordsPerFile", rows_per_task(self.spark))
         writer.parquet(f"{self.folder}/{run}", partitionBy=self._partitions, compression="snappy")
-        name = F.substring_index("_metadata.file_path", "/", -1 - len(self._partitions))
-        summary = F.count("*"), F.min(self._slot), F.max(self._slot)
-        files = self._scan(run).groupBy(name).agg(*summary).collect()
-        ranges = {name: slots for name, _, *slots in files}
-        storage.write_bytes(f"{self.folder}/{run}/_ranges.json", json.dumps(ranges).encode())
-        return {run: sum(file[1] for file in files)} if files else {}
-
-    def _scan(self, run: str, names: Sequence[str] = ("",)) -> DataFrame:
+        written = self._scan(run)
+        if (count := written.count()) and self._filtered:
+            file = F.substring_index("_metadata.file_path", "/", -2 - len(self._partitions))
+            self._filter(run, count).write(written.select(self._hash, file).toDF("hash", "file"))
+        return {run: count} if count else {}
+
+    def _filter(self, run: str, rows: int) -> KeyFilter:
+        return KeyFilter(f"{self.folder}/{run}/_filter/keys", rows)
+
+    def _scan(self, run: str, files: Sequence[str] | None = None) -> DataFrame:
         """The rows of a run, or of some of its files."""
-        if not names:
+        if not (paths := [run] if files is None else files):
             return self._nothing()
-        folder = f"{self.folder}/{run}"
-        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", folder)
-        rows = reader.parquet(*[storage.literal_path(f"{folder}/{name}") for name in names])
+        reader = self.spark.read.schema(ddl(self.columns))
+        locations = [storage.literal_path(f"{self.folder}/{path}") for path in paths]
+        rows = reader.option("basePath", f"{self.folder}/{run}").parquet(*locations)
         return rows.select(*self.columns)
 
     def _nothing(self) -> DataFrame:
@@ -157,25 +162,24 @@ class MergedTable:
         keys = others.select(self._key.alias("_other")).distinct()
         return rows.join(keys, self._key == F.col("_other"), how)
 
-    def _ranges(self, run: str) -> dict[str, list[int]]:
-        return json.loads(storage.read_bytes(f"{self.folder}/{run}/_ranges.json"))
-
-    def _runs(self) -> dict[str, int]:
-        return self._last_commit()["runs"]
+    def _runs(self, version: int | None = None) -> dict[str, int]:
+        return self._state(version)["runs"]
 
     @property
     def _log(self) -> str:
         return f"{self.folder}/_commits"
 
+    def _commit_file(self, version: int) -> str:
+        return f"{self._log}/{version:012d}.json"
+
     def _commit(self, runs: dict[str, int], batch_id: int = NO_BATCH) -> None:
-        last = self._last_commit()
+        last = self._state()
         version, batch_id = last["version"] + 1, max(batch_id, last["batch_id"])
-        record = json.dumps({"version": version, "batch_id": batch_id, "runs": runs})
-        storage.write_bytes(f"{self._log}/{version:012d}.json", record.encode())
+        state = {"version": version, "batch_id": batch_id, "runs": runs}
+        storage.write_json(self._commit_file(version), state)
 
-    def _last_commit(self) -> dict:
-        while storage.exists(f"{self._log}/{self._version + 1:012d}.json"):
-            self._version += 1
-        if self._version == 0:
+    def _state(self, version: int | None = None) -> dict:
+        version = self.version() if version is None else version
+        if version == 0:
             return {"version": 0, "batch_id": NO_BATCH, "runs": {}}
-        return json.loads(storage.read_bytes(f"{self._log}/{self._version:012d}.json"))
+        return storage.read_json(self._commit_file(version))

@@ -1,26 +1,24 @@
-"""Tables stored as one folder per month, written so that a stopped job can be resumed.
+"""Tables stored as one folder per month, written in one pass and so that a stop can be resumed.
 
-Months are written as ``year=YYYY/month=MM`` and marked when they are whole. A tree of plain
-``YYYY/MM`` folders is continued in its own layout, which has no markers.
+``layout`` says how months are spelled as folders, and ``commits`` how they enter a table.
 """
 
 import io
-import json
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from oddsledger.functions.dates import is_period, outside_months, within_months
+from oddsledger.functions.dates import outside_months, within_months, year_and_month
 from oddsledger.schemas import Columns, arrow_schema, ddl, published_table
-from oddsledger.session import empty_table, rows_per_task
-from oddsledger.sources import storage
-from oddsledger.sources.waves import plan_waves, run_waves
+from oddsledger.session import empty_table
+from oddsledger.sources import layout, storage
+from oddsledger.sources.commits import MonthFolder, StagedMonths
+from oddsledger.sources.waves import WRITE_FAILURES, halves, may_spare_months, run_waves
 
-MARKER_NAME = "_done.json"
 MAX_ROWS_PER_FILE = 2_000_000
 
 LINE_OPTIONS = {"pathGlobFilter": "*.{jsonl,json,txt}", "lineSep": "\n"}
@@ -34,10 +32,14 @@ _WRITE_OPTIONS = {
     "json": {"ignoreNullFields": "false"},
     "text": {},
 }
-_LINE_ENDINGS = (".jsonl", ".json", ".txt")
-_TASKS_PER_CORE_AND_WAVE = 4
+# A sketch of frequent items counts exactly for as long as it has room for all of them.
+_MONTHS_TALLIED = 100_000
 
 Constants = dict[str, Column]
+# Rows, or a function that is asked for them only if they are needed.
+Rows = DataFrame | Callable[[], DataFrame]
+
+logger = logging.getLogger(__name__)
 
 
 class MonthStatus(NamedTuple):
@@ -52,33 +54,6 @@ class MonthStatus(NamedTuple):
     action: str
 
 
-def wave_rows(spark: SparkSession) -> int:
-    """How many rows to finish at a time: enough to keep every core busy."""
-    return _TASKS_PER_CORE_AND_WAVE * spark.sparkContext.defaultParallelism * rows_per_task(spark)
-
-
-def check_period(period: str | None) -> None:
-    if period is not None and not is_period(period):
-        raise ValueError(f"a month is written YYYY-MM, not {period!r}")
-
-
-def with_month_folders(df: DataFrame) -> DataFrame:
-    """Replace ``period`` by the two partition columns."""
-    year, month = F.substring_index("period", "-", 1), F.substring_index("period", "-", -1)
-    return df.withColumns({"year": year, "month": month}).drop("period")
-
-
-def period_of_folders() -> Column:
-    return F.concat_ws("-", "year", "month").alias("period")
-
-
-def period_of_file() -> Column:
-    """The period of the folder that holds a row's file, in either layout."""
-    folders = F.split(F.substring_index("_metadata.file_path", "/", -3), "/")
-    year, month = (F.substring_index(folders[level], "=", -1) for level in (0, 1))
-    return F.concat_ws("-", year, month).alias("period")
-
-
 def order_for_publish(
     df: DataFrame, order: Sequence[str], constants: Constants | None = None
 ) -> DataFrame:
@@ -86,13 +61,17 @@ def order_for_publish(
 
     The columns named in ``constants`` are set afterwards, which keeps them out of the shuffle.
     """
-    by_month = with_month_folders(df).hint("rebalance", "year", "month")
+    by_month = layout.with_month_folders(df).hint("rebalance", "year", "month")
     ordered = by_month.sortWithinPartitions("year", "month", *map(F.asc_nulls_last, order))
     return ordered.withColumns(constants or {})
 
 
 class MonthlyTable:
-    """One table's month folders. A month counts as complete once it holds a marker."""
+    """One table's month folders. A month is complete once it has its marker and all its files.
+
+    ``plain`` chooses the layout of a new table; one that has months keeps its own. There is one
+    writer at a time.
+    """
 
     def __init__(
         self,
@@ -119,10 +98,12 @@ class MonthlyTable:
         return cls(spark, f"{root}/{table}", "parquet", spec.columns, spec.order, plain)
 
     @classmethod
-    def json_lines(cls, spark: SparkSession, root: str, table: str) -> "MonthlyTable":
+    def json_lines(
+        cls, spark: SparkSession, root: str, table: str, plain: bool = False
+    ) -> "MonthlyTable":
         """A published table as JSON lines. Nested values are written out, and read as text."""
         spec = published_table(table)
-        return cls(spark, f"{root}/{table}", "json", spec.columns, spec.order)
+        return cls(spark, f"{root}/{table}", "json", spec.columns, spec.order, plain)
 
     @classmethod
     def raw_lines(cls, spark: SparkSession, root: str, table: str) -> "MonthlyTable":
@@ -130,42 +111,50 @@ class MonthlyTable:
         return cls(spark, f"{root}/{table}", "text", {"line": "string"})
 
     def periods(self) -> list[str]:
-        return sorted({period for period, _ in storage.month_folders(self.folder)})
+        return list(dict(layout.month_folders(self.folder)))
 
     def is_plain(self) -> bool:
-        return self._plain or any(name.isdigit() for name in storage.folder_names(self.folder))
+        return layout.is_plain(self.folder, self._plain)
 
-    def sizes(self, periods: Collection[str] | None = None) -> dict[str, int]:
-        """The bytes of the data files of each month, or chosen month, that has any."""
-        endings, sizes = ".parquet" if self.file_format == "parquet" else _LINE_ENDINGS, {}
-        for period, folder in storage.month_folders(self.folder):
+    def months(self, periods: Collection[str] | None = None) -> Iterator[tuple[str, MonthFolder]]:
+        """List the folders of all months, or of the chosen ones, one after the other."""
+        for period, folder in layout.month_folders(self.folder):
             if periods is None or period in periods:
-                for name, size in storage.file_sizes(folder).items():
-                    if name.endswith(endings):
-                        sizes[period] = sizes.get(period, 0) + size
-        return sizes
+                yield period, MonthFolder(folder)
 
-    def completed(self) -> dict[str, int]:
-        """The row count that each complete month's marker records."""
+    def sizes(self, periods: Collection[str] | None = None) -> dict[str, int]:
+        """The bytes of the data files of each month, or chosen month, that has any."""
         return {
-            period: json.loads(storage.read_bytes(f"{folder}/{MARKER_NAME}"))["rows"]
-            for period, folder in storage.month_folders(self.folder)
-            if storage.exists(f"{folder}/{MARKER_NAME}")
+            period: sum(files.values())
+            for period, month in self.months(periods)
+            if (files := month.data_files(self.file_format))
         }
 
+    def completed(self) -> dict[str, int]:
+        """The row count that each complete month's marker states."""
+        marked = ((period, month.marked_rows()) for period, month in self.months())
+        return {period: rows for period, rows in marked if rows is not None}
+
+    def unmarked(self) -> list[str]:
+        """The months that have data but no marker, and of which no file is known to be missing."""
+        return [
+            period
+            for period, month in self.months()
+            if month.data_files(self.file_format) and not (month.markers() or month.is_partial())
+        ]
+
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of all months, or of the chosen ones alone, with their folder's ``period``."""
-        months = storage.month_folders(self.folder)
+        months = layout.month_folders(self.folder)
         folders = [folder for period, folder in months if periods is None or period in periods]
         if not folders:
             return empty_table(self.spark, self.columns | {"period": "string"})
         reader = self.spark.read.format(self.file_format).options(**_READ_OPTIONS[self.file_format])
         if all(folder.startswith(f"{self.folder}/year=") for folder in folders):
             reader = reader.schema(f"{ddl(self.columns)}, year string, month string")
-            reader, period = reader.option("basePath", self.folder), period_of_folders()
-            folders = [self.folder] if len(folders) == len(months) else folders
+            reader, period = reader.option("basePath", self.folder), layout.period_of_partitions()
         else:
-            reader, period = reader.schema(ddl(self.columns)), period_of_file()
+            reader, period = reader.schema(ddl(self.columns)), layout.period_of_file()
         rows = reader.load(list(map(storage.literal_path, folders)))
         return rows.withColumn("period", period).drop("year", "month")
 
@@ -177,127 +166,142 @@ class MonthlyTable:
 
     def write(
         self,
-        rows: DataFrame,
+        rows: Rows,
         resume: bool = True,
         constants: Constants | None = None,
         time: str | None = None,
-        outline: DataFrame | None = None,
-    ) -> list[MonthStatus]:
-        """Write rows into the months named by their ``period``, finishing the earliest first.
-
-        With ``resume``, complete months stay untouched. Any other month is replaced as a whole, so
-        a half-written one is not doubled. A failure leaves no partial file and keeps all earlier
-        months. All rows are counted before any is written, so a guard on them stops the whole
-        table. For Parquet, an ``outline`` with the same months can be counted instead, if that is
-        cheaper. ``time`` names the unix seconds that decide the month, for scans to skip by.
-        """
-        if self.is_plain():
-            raise ValueError(f"{self.folder} holds plain YYYY/MM folders; convert lines into it")
-        marked = self.completed()
-        outline = rows if outline is None else outline
-        if resume and marked:
-            pending = ~F.col("period").isin(list(marked))
-            pending &= outside_months(F.col(time), marked) if time else True
-            rows, outline = rows.where(pending), outline.where(pending)
-        counts = dict(outline.groupBy("period").count().collect())
-
-        def finish(periods: list[str]) -> list[MonthStatus]:
-            own = rows.where(within_months(F.col(time), periods)) if time else rows
-            own = own if len(periods) == len(counts) else own.where(F.col("period").isin(periods))
-            return self.finish(own, periods, constants, counts)
-
-        written = run_waves(plan_waves(counts, wave_rows(self.spark)), finish)
-        action = "skipped" if resume else "stale"
-        others = [MonthStatus(period, marked[period], action) for period in marked.keys() - counts]
-        return sorted(written + others)
-
-    def finish(
-        self,
-        rows: DataFrame,
-        periods: list[str],
-        constants: Constants | None = None,
-        counts: dict[str, int] | None = None,
     ) -> list[MonthStatus]:
-        """Write all rows of some months in one job, check their number and mark the months.
-
-        Parquet is counted in the files. Lines are too, unless their ``counts`` are known.
+        """Write rows into the months named by their ``period``, reading each row once.
+
+        All rows are staged before any month is committed, so a guard on them stops the whole table.
+        With ``resume``, complete months stay untouched, and if a stopped run had staged all others,
+        the rows are not read at all. Any other month is replaced as a whole, so a half-written one
+        is not doubled. A failure leaves no partial file, and only then are the rows read again, to
+        finish the months before the one at fault. ``time`` names the unix seconds that decide the
+        month, for scans to skip by.
         """
-        sent = self.replace_months(rows.selectExpr(*self.columns, "period"), constants)
-        if counts is None or self.file_format == "parquet":
-            counts = self.row_counts(sent["periods"])
-        if (found := sum(counts.get(period, 0) for period in periods)) != sent["rows"]:
-            raise RuntimeError(f"{self.folder}: wrote {sent['rows']} rows but counted {found}")
-        leftovers, months = self.sizes(set(periods) - set(sent["periods"])), []
+        whole = [staged.completes for staged in self.staged() if staged.completes is not None]
+        recovered, kept = self.recover(), self.completed()
+        # Other writers of plain Parquet leave no marker, so there any data file finishes a month.
+        if self.file_format == "parquet" and self.is_plain() and (foreign := self.unmarked()):
+            kept |= dict.fromkeys(foreign, 0) | self.row_counts(foreign)
+
+        written = recovered if resume else {}
+        if not (resume and any(kept.keys() >= set(periods) for periods in whole)):
+            given = rows() if callable(rows) else rows
+            written |= self._write_all(given, kept if resume else {}, constants, time)
+        others = "skipped" if resume else "stale"
+        months = [
+            MonthStatus(period, count, "written" if period in written else others)
+            for period, count in (kept | written).items()
+        ]
+        return sorted(months, key=lambda month: year_and_month(month.period))
+
+    def _write_all(
+        self, rows: DataFrame, skip: Collection[str], constants: Constants | None, time: str | None
+    ) -> dict[str, int]:
+        if skip:
+            rows = rows.where(~F.col("period").isin(list(skip)))
+            rows = rows.where(outside_months(F.col(time), skip)) if time else rows
+        try:
+            return self._commit(self._stage(rows, constants, others=skip))
+        except WRITE_FAILURES as error:
+            if not may_spare_months(error):
+                raise
+            logger.warning("%s failed, so the month at fault is sought: %.500s", self.folder, error)
+
+        def write_some(periods: list[str]) -> list[tuple[str, int]]:
+            own = rows.where(F.col("period").isin(periods))
+            own = own.where(within_months(F.col(time), periods)) if time else own
+            return list(self.replace_months(own, constants).items())
+
+        # This pass meets every row, so a guard still stops the table before any month is marked.
+        found = [row.period for row in rows.select("period").distinct().collect()]
+        return dict(run_waves(halves(sorted(found, key=year_and_month)), write_some))
+
+    def finish(self, rows: DataFrame, periods: list[str]) -> list[MonthStatus]:
+        """Write all rows of some months. Those of them without a row are marked as empty."""
+        counts = self.replace_months(rows)
+        leftovers, months = self.sizes(periods - counts.keys()), []
         for period in periods:
             if period in leftovers:
-                logging.getLogger(__name__).warning("%s %s has old files", self.folder, period)
-                months.append(MonthStatus(period, 0, "stale"))
-            else:
-                months.append(MonthStatus(period, counts.get(period, 0), "written"))
-                self.mark_complete(period, months[-1].rows)
+                logger.warning("%s %s has old files", self.folder, period)
+            elif period not in counts:
+                self._mark_empty(period)
+            action = "stale" if period in leftovers else "written"
+            months.append(MonthStatus(period, counts.get(period, 0), action))
         return months
 
-    def replace_months(self, rows: DataFrame, constants: Constants | None = None) -> dict:
-        """Write the rows over their own months, unmarked; return their ``rows`` and ``periods``."""
-        if not self.is_plain():
-            return self._save(rows, constants, self.folder)
-        staging = storage.Staging(self.folder)
+    def replace_months(self, rows: DataFrame, constants: Constants | None = None) -> dict[str, int]:
+        """Write the rows over their own months in one job, and return how many each month got."""
+        return self._commit(self._stage(rows, constants))
+
+    def staged(self) -> list[StagedMonths]:
+        """What stopped runs have written in full but not finished committing."""
+        return StagedMonths.pending(self.spark, *self.folder.rsplit("/", 1))
+
+    def recover(self) -> dict[str, int]:
+        """Commit what is ``staged``, and return the rows of each month that this completed."""
+        return {p: rows for staged in self.staged() for p, rows in self._commit(staged).items()}
+
+    def commit_month(self, staged: StagedMonths, period: str) -> bool:
+        """Make one month visible. A subclass can, for example, announce it to a catalog."""
+        return staged.commit(period)
+
+    def _commit(self, staged: StagedMonths) -> dict[str, int]:
+        try:
+            done = {p: rows for p, rows in staged.rows.items() if self.commit_month(staged, p)}
+            staged.close()
+        except WRITE_FAILURES as error:
+            # The rows are safe, so this is no failure to answer by writing them again.
+            raise RuntimeError(f"run again to finish committing {staged.uri}") from error
+        return done
+
+    def _stage(
+        self, rows: DataFrame, constants: Constants | None, others: Collection[str] | None = None
+    ) -> StagedMonths:
+        staging, plain = storage.Staging(*self.folder.rsplit("/", 1)), self.is_plain()
         try:
-            sent = self._save(rows, constants, staging.uri)
-            for period in sent["periods"]:
-                storage.check_room_for_folder(self._folder_of(period))
+            counts = self._save(rows, constants, StagedMonths.data_folder(staging.uri))
+            for period in counts:
+                storage.check_room_for_folder(f"{self.folder}/{layout.month_folder(period, plain)}")
+            return StagedMonths.record(self.spark, staging, counts, self.file_format, plain, others)
         except Exception:
             staging.discard()
             raise
-        # From here on the months count as written: after a stop, the next run moves the rest.
-        storage.write_bytes(f"{staging.uri}/{MARKER_NAME}", b"{}")
-        self.adopt_staged()
-        staging.discard()
-        return sent
-
-    def _save(self, rows: DataFrame, constants: Constants | None, folder: str) -> dict:
-        sent = Observation()
-        tallies = F.count("*").alias("rows"), F.collect_set(period_of_folders()).alias("periods")
+
+    def _save(self, rows: DataFrame, constants: Constants | None, folder: str) -> dict[str, int]:
+        """Write months to a new folder, counting on the way. Parquet's footers must agree."""
+        sent, room = Observation(), F.lit(_MONTHS_TALLIED)
+        tally = F.call_function("approx_top_k", layout.period_of_partitions(), room, room)
         (
-            order_for_publish(rows, self.order, constants)
-            .observe(sent, *tallies)
+            order_for_publish(rows.selectExpr(*self.columns, "period"), self.order, constants)
+            .observe(sent, F.count("*").alias("rows"), tally.alias("months"))
             .write.format(self.file_format)
-            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
-            .options(**_WRITE_OPTIONS[self.file_format])
-            .partitionBy("year", "month")
-            .save(folder, mode="overwrite")
+            .options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **_WRITE_OPTIONS[self.file_format])
+            .save(folder, partitionBy=["year", "month"])
         )
-        return sent.get
-
-    def adopt_staged(self) -> None:
-        """Move the months that were written in full for a plain tree into their places."""
-        for name in storage.folder_names(self.folder):
-            own = f"{self.folder}/{name}"
-            if name.startswith(storage.Staging.PREFIX) and MARKER_NAME in storage.file_names(own):
-                for period, folder in storage.month_folders(own):
-                    try:
-                        storage.move_folder(folder, self._folder_of(period))
-                    except OSError as error:
-                        # Not an error to retry by writing again, which would double the rows.
-                        raise RuntimeError(f"run again to finish moving {folder}") from error
-
-    def _folder_of(self, period: str) -> str:
-        layout = "{}/{}/{}" if self.is_plain() else "{}/year={}/month={}"
-        return layout.format(self.folder, *period.rsplit("-", 1))
-
-    def mark_complete(self, period: str, rows: int) -> None:
-        """Write a month's marker. In a plain tree, give a month without files an empty one."""
-        if not self.is_plain():
-            marker = json.dumps({"rows": rows, "completed_at": storage.utc_stamp()})
-            storage.write_bytes(f"{self._folder_of(period)}/{MARKER_NAME}", marker.encode())
-        elif not self.sizes([period]):
+        saved = MonthlyTable(self.spark, folder, self.file_format, self.columns)
+        if not (periods := saved.periods()):
+            return {}
+        use_tally = self.file_format != "parquet" and len(periods) <= _MONTHS_TALLIED
+        counts = dict(sent.get["months"]) if use_tally else saved.row_counts()
+        if (found := sum(counts.get(period, 0) for period in periods)) != sent.get["rows"]:
+            raise RuntimeError(f"{self.folder}: wrote {sent.get['rows']} rows but counted {found}")
+        return counts
+
+    def _mark_empty(self, period: str) -> None:
+        """Readers of a plain tree go by data files alone, so there the month gets an empty one."""
+        folder = f"{self.folder}/{layout.month_folder(period, self.is_plain())}"
+        if self.is_plain():
             pq.write_table(arrow_schema(self.columns).empty_table(), empty := io.BytesIO())
-            storage.write_bytes(f"{self._folder_of(period)}/part-empty.parquet", empty.getvalue())
+            storage.write_bytes(f"{folder}/part-empty.parquet", empty.getvalue())
+        MonthFolder(folder).mark(0)
 
 
 def read_table(
     spark: SparkSession, release: str, table: str, month: str | None = None
 ) -> DataFrame:
     """A release's table, or one month of it, through Spark's own Parquet reader."""
-    check_period(month)
+    layout.check_period(month)
     return MonthlyTable.parquet(spark, release, table).read(None if month is None else [month])

@@ -1,9 +1,10 @@
 """Read a published release back as source tables, so that every analysis also runs on one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsledger.functions.dates import parse_iso
+from oddsledger.functions.numbers import finite, sortable_double, sortable_integer
 from oddsledger.schemas import NESTED_TYPES, SOURCE_DAILY_PERIOD
 from oddsledger.sources.monthly import read_table
 
@@ -22,9 +23,7 @@ def source_table_of(spark: SparkSession, release: str, table: str) -> DataFrame:
         case "prediction_outcomes":
             return published("outcomes")
         case "price_bars":
-            # Bar ids are not published, so a hash of the content orders bars of the same time.
-            content = F.xxhash64("instrument_id", "observed_at", "released_at", "open", "close")
-            restored = {"price_bar_id": F.hex(content), "bar_period": F.lit(SOURCE_DAILY_PERIOD)}
+            restored = {"price_bar_id": _bar_id(), "bar_period": F.lit(SOURCE_DAILY_PERIOD)}
             return published("candles_1d").withColumns(restored)
         case "resolutions" | "trades":
             return published(table)
@@ -37,6 +36,13 @@ def source_table_of(spark: SparkSession, release: str, table: str) -> DataFrame:
     raise ValueError(f"a release does not hold {table}")
 
 
+def _bar_id() -> Column:
+    """Stands in for the unpublished id. It orders bars of one time by arrival, open and close."""
+    prices = [sortable_double(finite(F.col(name))) for name in ("open", "close")]
+    rest = F.hex(F.xxhash64("instrument_id", "observed_at", "released_at"))
+    return F.concat(sortable_integer(F.col("received_at")), *prices, rest)
+
+
 def _identifier_rows(rows: DataFrame, owner: str) -> DataFrame:
     entries = F.explode(F.from_json("external_ids", NESTED_TYPES["external_ids"]))
     owners = rows.select(owner, "external_ids").distinct()

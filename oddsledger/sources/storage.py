@@ -3,6 +3,7 @@
 Locations are URIs, so the same calls work in a job's own process and inside its tasks.
 """
 
+import json
 import re
 import uuid
 from datetime import UTC, datetime
@@ -58,17 +59,6 @@ def file_sizes(uri: str) -> dict[str, int]:
     return {entry.base_name: entry.size for entry in entries if entry.is_file}
 
 
-def month_folders(table_uri: str) -> list[tuple[str, str]]:
-    """``(period, location)`` of each ``YYYY/MM`` or ``year=YYYY/month=MM`` folder of a table."""
-    return [
-        (f"{year.removeprefix('year=')}-{month[-2:]}", f"{table_uri}/{year}/{month}")
-        for year in folder_names(table_uri)
-        if re.fullmatch(r"\d{4}|year=.+", year)
-        for month in folder_names(f"{table_uri}/{year}")
-        if re.fullmatch(r"(month=)?\d{2}", month)
-    ]
-
-
 def exists(uri: str) -> bool:
     store, path = _resolve(uri)
     return store.get_file_info(path).type != fs.FileType.NotFound
@@ -95,6 +85,15 @@ def write_bytes(uri: str, content: bytes) -> None:
     store.move(draft, path)
 
 
+def read_json(uri: str) -> dict | list | None:
+    """The value of a small JSON file, or None if there is no such file."""
+    return json.loads(read_bytes(uri)) if exists(uri) else None
+
+
+def write_json(uri: str, value: dict | list) -> None:
+    write_bytes(uri, json.dumps(value, indent=2).encode())
+
+
 def check_room_for_folder(uri: str) -> None:
     """Make a folder's parent, and raise ``OSError`` if that fails or a file is in the way."""
     store, path = _resolve(uri)
@@ -103,16 +102,23 @@ def check_room_for_folder(uri: str) -> None:
         raise NotADirectoryError(uri)
 
 
-def move_folder(source_uri: str, target_uri: str) -> None:
-    """Move a folder's content within one store: in one step where it can, else file by file."""
+def can_rename(uri: str) -> bool:
+    """Whether a store moves a file or a whole folder in one step. Object stores copy instead."""
+    return _resolve(uri)[0].type_name in ("local", "hdfs")
+
+
+def move_file(source_uri: str, target_uri: str) -> None:
     (store, source), (_, target) = _resolve(source_uri), _resolve(target_uri)
     store.create_dir(target.rpartition("/")[0])
-    if store.type_name in ("local", "hdfs") and not exists(target_uri):
-        store.move(source, target)
-        return
-    store.create_dir(target)
+    store.move(source, target)
+
+
+def move_folder(source_uri: str, target_uri: str) -> None:
+    """Move a folder's content within one store: in one step where it can, else file by file."""
+    if can_rename(source_uri) and not exists(target_uri):
+        return move_file(source_uri, target_uri)
     for name in file_names(source_uri):
-        store.move(f"{source}/{name}", f"{target}/{name}")
+        move_file(f"{source_uri}/{name}", f"{target_uri}/{name}")
     for name in folder_names(source_uri):
         move_folder(f"{source_uri}/{name}", f"{target_uri}/{name}")
 
@@ -120,10 +126,15 @@ def move_folder(source_uri: str, target_uri: str) -> None:
 class Staging:
     """A new hidden folder for files that are then moved into place."""
 
-    PREFIX = "_staging-"
+    def __init__(self, parent: str, label: str):
+        self.label = label
+        self.uri = f"{parent}/_staging-{label}-{uuid.uuid4().hex}"
 
-    def __init__(self, parent: str):
-        self.uri = f"{parent}/{self.PREFIX}{uuid.uuid4().hex}"
+    @staticmethod
+    def left_under(parent: str, label: str) -> list[str]:
+        """The staging folders with this label that earlier runs did not discard."""
+        names = folder_names(parent)
+        return [f"{parent}/{own}" for own in names if own.rpartition("-")[0] == f"_staging-{label}"]
 
     def discard(self) -> None:
         store, path = _resolve(self.uri)

@@ -5,14 +5,38 @@ from collections.abc import Callable, Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
+
+from oddsledger.functions.dates import year_and_month
+from oddsledger.operators.secrets import is_leak
+from oddsledger.session import rows_per_task
+
+WRITE_FAILURES = (PySparkException, Py4JJavaError, OSError)
+
+_TASKS_PER_CORE_AND_WAVE = 4
 
 logger = logging.getLogger(__name__)
 
 
+def may_spare_months(error: Exception) -> bool:
+    """Whether other months can be written after this failure: not if it is meant to stop all."""
+    return not (is_leak(error) or "SPARK_JOB_CANCELLED" in str(error))
+
+
+def halves(periods: list[str]) -> list[list[str]]:
+    middle = len(periods) // 2
+    return [half for half in (periods[:middle], periods[middle:]) if half]
+
+
+def wave_rows(spark: SparkSession) -> int:
+    """How many rows to finish at a time: enough to keep every core busy."""
+    return _TASKS_PER_CORE_AND_WAVE * spark.sparkContext.defaultParallelism * rows_per_task(spark)
+
+
 def plan_waves(sizes: Mapping[str, int], wave_size: int) -> list[list[str]]:
     """Runs of consecutive months, each closed as soon as it has reached ``wave_size``."""
     waves, load = [], wave_size
-    for period in sorted(sizes):
+    for period in sorted(sizes, key=year_and_month):
         if load >= wave_size:
             waves.append([])
             load = 0
@@ -36,12 +60,12 @@ def run_waves(
         try:
             results += finish(periods)
             continue
-        except (PySparkException, Py4JJavaError, OSError) as error:
-            if "SPARK_JOB_CANCELLED" in str(error) or (len(periods) == 1 and give_up is None):
+        except WRITE_FAILURES as error:
+            if not may_spare_months(error) or (len(periods) == 1 and give_up is None):
                 raise
             logger.warning("%s to %s failed: %.500s", periods[0], periods[-1], error)
-        if middle := len(periods) // 2:
-            results += run_waves([periods[:middle], periods[middle:]], finish, give_up)
+        if len(periods) > 1:
+            results += run_waves(halves(periods), finish, give_up)
         else:
             results.append(give_up(periods[0]))
     return results

@@ -7,11 +7,13 @@ from oddsledger.config import DEFAULT_CONFIG, ReleaseConfig
 from oddsledger.operators.lines import accepted_rows, parse_lines, rejected_lines
 from oddsledger.operators.secrets import guard_secrets
 from oddsledger.operators.trades import arrival_rank, dedupe_trades, event_key, with_period
+from oddsledger.plans.publish import release_stored_trades
 from oddsledger.plans.records import build_records
 from oddsledger.schemas import PUBLISHED, columns_of, published_table
 from oddsledger.session import cached
+from oddsledger.sources.layout import period_of_file
 from oddsledger.sources.merged_table import MergedTable
-from oddsledger.sources.monthly import LINE_OPTIONS, period_of_file
+from oddsledger.sources.monthly import LINE_OPTIONS
 from oddsledger.sources.tables import Sources
 from oddsledger.streaming.sinks import BatchLog, StreamJob
 
@@ -26,7 +28,9 @@ class TradePublisher(StreamJob):
         super().__init__(spark, folder)
         self.config = config
         columns, keys = PUBLISHED["trades"].columns | {"period": "string"}, [event_key(), "period"]
-        self.trades = MergedTable(spark, f"{folder}/trades", columns, keys, dedupe_trades)
+        self.trades = MergedTable(
+            spark, f"{folder}/trades", columns, keys, dedupe_trades, filtered=True
+        )
 
     def start(
         self, trades: DataFrame, catalog: Sources, every: str | None = None
@@ -43,6 +47,10 @@ class TradePublisher(StreamJob):
     def read(self) -> DataFrame:
         return self.trades.read()
 
+    def cut_release(self, out: str) -> DataFrame:
+        """Publish the finished batches as an immutable release, also while the stream runs."""
+        return release_stored_trades(self.trades, out, config=self.config)
+
 
 class LineConverter(StreamJob):
     """Appends one table's exported lines to typed monthly Parquet, and sets broken lines aside."""

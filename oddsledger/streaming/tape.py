@@ -38,8 +38,9 @@ class MarkDetector(StreamJob):
             """poll_id bigint, instrument_id string, observed_at bigint, released_at bigint,
             price double, previous_price double"""
         )
-        key = ["instrument_id"]
-        self.last_polls = MergedTable(spark, f"{folder}/last_polls", last_poll, key, _newest)
+        self.last_polls = MergedTable(
+            spark, f"{folder}/last_polls", last_poll, ["instrument_id"], _newest, filtered=True
+        )
         self.marks = BatchLog(spark, f"{folder}/marks", mark)
 
     def start(self, polls: DataFrame, every: str | None = None) -> StreamingQuery:

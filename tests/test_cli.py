@@ -57,3 +57,27 @@ def test_a_stream_drains_its_inbox(source, tmp_path, capsys):
 def test_an_audit_of_nothing_does_not_pass(tmp_path):
     with pytest.raises(FileNotFoundError):
         main(["audit", str(tmp_path)])
+
+
+def test_a_dataset_is_reproduced_and_its_months_are_inspected(source, tmp_path, capsys):
+    release = tmp_path / "releases/example"
+    assert main(["reproduce", source, str(release.parent)]) == 0
+    printed = capsys.readouterr().out
+    assert re.search("release [0-9a-f]{64}", printed) and "candles_1d/2024/01" in printed
+    assert main(["status", str(release)]) == main(["recover", str(release)]) == 0
+    # Emptied on purpose, as by a copy that failed.
+    next(release.glob("candles_1d/*/*/*.parquet")).write_bytes(b"")
+    assert main(["status", str(release)]) == EXIT_ISSUES_FOUND
+    assert "partial" in capsys.readouterr().out
+
+
+def test_a_release_is_cut_from_streamed_trades(tmp_path, capsys):
+    source = write_sources(tmp_path, trades=[{"trade_id": "t", "observed_at": JANUARY}])
+    (tmp_path / "inbox/trades").mkdir(parents=True)
+    shutil.copy(f"{source}/trades.parquet", tmp_path / "inbox/trades")
+    state, root = str(tmp_path / "state"), tmp_path / "releases"
+    with pytest.raises(FileNotFoundError):
+        main(["cut", state, str(root)])
+    main(["stream", "publish_trades", str(tmp_path / "inbox"), state, "--catalog", source])
+    assert main(["cut", state, str(root)]) == 0
+    assert (root / "example/trades/2024/01/_manifest.json").exists()

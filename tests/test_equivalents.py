@@ -26,6 +26,7 @@ FILE_JOBS = [
     examples.export_credential_guard,
     publish.publish_trades,
     examples.publish_next_release,
+    examples.reproduce_dataset,
 ]
 # A report that needs a cutoff is run as its worked example.
 READY_REPORTS = [getattr(examples, name, job) for name, job in REPORTS.items()]

@@ -11,7 +11,8 @@ from oddsledger.operators.secrets import CredentialLeak, guard_secrets
 from oddsledger.plans import export, publish
 from oddsledger.plans.records import export_records
 from oddsledger.schemas import PUBLISHED
-from oddsledger.sources.monthly import MARKER_NAME, MonthlyTable
+from oddsledger.sources.commits import MARKER_NAME
+from oddsledger.sources.monthly import MonthlyTable
 from oddsledger.sources.waves import plan_waves
 from tests.support import DAY, FEBRUARY, JANUARY, file_contents, make_sources, rows_of
 

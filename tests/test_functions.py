@@ -1,6 +1,8 @@
 """Column expressions, each on the inputs where a plain translation goes wrong."""
 
+import math
 import random
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,3 +100,20 @@ def test_strict_json_agrees_with_python_on_damaged_text(spark):
     check(spark, lambda text: json_text.parse_object(text, ["a"]).isNotNull(), "string", objects)
     lists = {text: is_valid(text) and isinstance(strict_json(text), list) for text in texts}
     check(spark, lambda text: json_text.parse_list(text).isNotNull(), "string", lists)
+
+
+@pytest.mark.parametrize(
+    "encode, kind, extremes",
+    [
+        (numbers.sortable_integer, "bigint", [0, 1, 255, 256, 2**63 - 1]),
+        (numbers.sortable_double, "double", [0.0, 5e-324, 0.1, 0.3, 0.1 + 0.2, sys.float_info.max]),
+    ],
+)
+def test_sortable_text_keeps_the_order_of_numbers(spark, encode, kind, extremes):
+    if kind == "double":
+        powers = [2.0**exponent for exponent in range(-1070, 1024, 7)]
+        extremes = extremes + [math.nextafter(x, to) for x in powers for to in (0, x, math.inf)]
+    values = [*sorted({*extremes, *(-value for value in extremes)}), None]
+    inputs = spark.createDataFrame([(value,) for value in values], f"value {kind}")
+    texts = [text for (text,) in inputs.select(encode(F.col("value"))).collect()]
+    assert texts == sorted(set(texts))

@@ -1,9 +1,13 @@
 """Merging batches of trades into a stored table."""
 
+import duckdb
 import pytest
 
-from oddsledger.plans.publish import merge_trades, trade_store
+from oddsledger.plans.publish import merge_trades, release_stored_trades, trade_store
 from oddsledger.sources import storage
+from oddsledger.sources.key_filter import KeyFilter, files_holding
+from oddsledger.sources.merged_table import MergedTable
+from oddsledger.sources.monthly import MonthlyTable
 from tests.support import DAY, FEBRUARY, JANUARY, file_contents, make_sources, rows_of
 
 MARCH = FEBRUARY + 29 * DAY
@@ -94,3 +98,67 @@ def test_runs_are_united_as_they_pile_up_and_the_old_ones_are_named(store):
     assert sorted(contents(store)) == ["new 3", "t1", "t2", "t3"]
     assert len(store.files()) == 3 and len(store.superseded()) == 4
     assert not any(file.split("/")[0] in "".join(store.superseded()) for file in store.files())
+
+
+def test_new_keys_open_no_stored_file_however_many_they_are(spark, tmp_path, tiny_tasks):
+    def events(start: int, stop: int):
+        return spark.range(start, stop).selectExpr("concat('event ', id) AS event_key")
+
+    table = trade_store(spark, str(tmp_path))
+    merge(table, *[(f"t{n}", f"event {n}", JANUARY + n * 3600, 5) for n in range(2000)])
+    merge(table, *[(f"t{n}", f"event {n}", MARCH, 5) for n in range(2000, 2100)])
+    assert len(table.files()) >= 50
+    assert table.lookup(events(5000, 5200)).inputFiles() == []
+    mostly_new = table.lookup(events(2097, 20_000))
+    assert len(mostly_new.inputFiles()) <= 3
+    assert rows_of(mostly_new, "trade_id") == [("t2097",), ("t2098",), ("t2099",)]
+    assert table.lookup(events(0, 20_000)).count() == 2100
+
+
+@pytest.mark.parametrize("stride", [10_007, 3])
+def test_a_key_filter_names_exactly_the_files_of_the_keys(spark, tmp_path, tiny_tasks, stride):
+    def hashed(numbers):
+        return numbers.selectExpr("xxhash64(id) AS hash", "string(id) AS file")
+
+    key_filter = KeyFilter(storage.qualified(spark, tmp_path / "keys"), 60_000)
+    key_filter.write(hashed(spark.range(60_000)))
+    found = files_holding(hashed(spark.range(0, 120_000, stride)).drop("file"), [key_filter])
+    assert sorted(map(int, found)) == list(range(0, 60_000, stride))
+
+
+def test_a_table_without_filters_answers_lookups_too(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), {"id": "bigint"}, ["id"], lambda own: own.distinct())
+    table.add(spark.range(5))
+    assert rows_of(table.lookup(spark.range(3, 9))) == [(3,), (4,)]
+
+
+def plainly_read(release) -> list[tuple]:
+    query = f"SELECT trade_id, market_id FROM read_parquet('{release}/**/*.parquet') ORDER BY 1"
+    return duckdb.sql(query).fetchall()
+
+
+def test_a_release_of_the_store_holds_no_losing_copy_and_never_changes(spark, store, tmp_path):
+    catalog, first, second = make_sources(spark), tmp_path / "first", tmp_path / "second"
+    merge(store, ("t4", "x", FEBRUARY, 9))
+    release_stored_trades(store, str(first), catalog)
+    assert plainly_read(first) == [("t2", None), ("t3", None), ("t4", None)]
+    before = file_contents(first)
+
+    merge(store, ("t5", "y", JANUARY, 1))
+    for release in (first, second):
+        release_stored_trades(store, str(release), catalog)
+    assert plainly_read(second) == [("t3", None), ("t4", None), ("t5", None)]
+    assert file_contents(first) == before
+
+
+def test_a_stopped_cut_ends_with_the_batches_it_began_with(spark, store, tmp_path, monkeypatch):
+    def stop(*_) -> None:
+        raise RuntimeError("stopped")
+
+    cut = store, str(tmp_path / "release"), make_sources(spark)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(MonthlyTable, "write", stop)
+        release_stored_trades(*cut)
+    merge(store, ("t4", "z", JANUARY, 1))
+    release_stored_trades(*cut)
+    assert [trade for trade, _ in plainly_read(tmp_path / "release")] == ["t1", "t2", "t3"]
