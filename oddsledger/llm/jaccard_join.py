@@ -7,11 +7,14 @@
 4. Connected components unite the forests.
 
 A large block is cut into tiles, and a task searches two tiles. Tiles of one clique never meet,
-because all their pairs are known to be similar.
+because all their pairs are known to be similar. Nor do tiles of passive sets, because none of their
+pairs can owe a link to this block.
 """
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +38,8 @@ from oddsledger.session import spread, stored, task_count
 
 _SET = ["set_key", "set_check"]
 _FEWEST_TILE_SETS = 64
+# The kinds of a block's members, in the order of their tiles.
+_SIDES = ("passive", "outer", "inner")
 
 
 @dataclass(frozen=True)
@@ -59,13 +64,16 @@ def _distinct_sets(described: DataFrame, percent: int) -> DataFrame:
 
 
 def _tile_counts(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Into how many tiles to cut the inner and the outer members of each block that needs a search.
+    """Into how many tiles to cut each side of each block that needs a search.
 
-    A block needs none if all its members are inner or have met in the same earlier place. Tiles
-    shrink below their limits while the pairs to search would otherwise leave tasks idle.
+    A block needs none if its members are all inner, all passive, or have all met in the same
+    earlier place. Tiles shrink below their limits while the pairs to search would otherwise leave
+    tasks idle.
     """
-    sides = {"inner": F.col("inner"), "outer": ~F.col("inner")}
+    sides = {side: F.col("side") == side for side in _SIDES}
     first = F.coalesce(F.get("earlier", 0), "block")
+    passive, outer, inner = (F.col(f"{side}_sets").cast("double") for side in _SIDES)
+    pairs = outer * ((outer - 1) / 2 + inner + passive) + inner * passive
     blocks = stored(
         members.groupBy("block")
         .agg(
@@ -73,9 +81,8 @@ def _tile_counts(members: DataFrame, settings: JoinSettings) -> DataFrame:
             *[total(F.when(own, F.col("n_shingles"))).alias(side) for side, own in sides.items()],
             ((F.min(first) == F.max(first)) & (F.min(first) != F.col("block"))).alias("settled"),
         )
-        .where("NOT settled AND outer_sets > 0 AND inner_sets + outer_sets > 1")
+        .where(~F.col("settled") & (pairs > 0))
     )
-    pairs = F.col("outer_sets").cast("double") * (F.col("outer_sets") / 2 + F.col("inner_sets"))
     per_task = blocks.agg(total(pairs)).first()[0] / task_count(members.sparkSession)
     tile_sets = min(settings.tile_sets, max(_FEWEST_TILE_SETS, math.sqrt(per_task / 2)))
 
@@ -89,25 +96,35 @@ def _tile_counts(members: DataFrame, settings: JoinSettings) -> DataFrame:
 def _meetings(routed: DataFrame, settings: JoinSettings) -> DataFrame:
     """A row for each set and pair of tiles, ``left`` and ``right``, in which it is searched.
 
-    ``earlier`` lists the set's clique and earlier blocks: pairs that share one are settled there.
-    A set is an *inner* member of the block that is its clique.
+    ``earlier`` lists the set's clique and earlier blocks, and ``passive`` those of them in which it
+    was passive instead. Pairs that share one are settled there, unless both were passive. A set is
+    an *inner* member of the block that is its clique.
     """
     of_clique = F.array_compact(F.array(F.bitwise_not("clique")))
-    earlier = F.concat(of_clique, F.slice("blocks", 1, F.col("place")))
+    before = F.slice("blocks", 1, F.col("place"))
+    side = F.when(F.col("clique") == F.col("block"), "inner")
+    side = side.when(F.array_contains("passive", F.col("block")), "passive").otherwise("outer")
     members = routed.select("*", F.posexplode("blocks").alias("place", "block")).withColumns(
-        {"earlier": earlier, "inner": F.col("clique").eqNullSafe(F.col("block"))}
+        {
+            "earlier": F.concat(of_clique, F.array_except(before, "passive")),
+            "passive": F.array_intersect(before, "passive"),
+            "side": side,
+        }
     )
-    inner, outer_tiles, inner_tiles = map(F.col, ["inner", "outer_tiles", "inner_tiles"])
-    tile = F.when(inner, outer_tiles + F.pmod("set_check", inner_tiles))
-    tiled = members.join(_tile_counts(members, settings), "block").withColumn(
-        "tile", tile.otherwise(F.pmod("set_check", outer_tiles))
-    )
-    partners = outer_tiles + F.when(inner, 0).otherwise(inner_tiles)
-    return tiled.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1))).select(
+
+    def by_side(*values: Column) -> Column:
+        return F.coalesce(*[F.when(F.col("side") == own, v) for own, v in zip(_SIDES, values)])
+
+    counts = [F.col(f"{side}_tiles") for side in _SIDES]
+    zero, first_outer, first_inner, end = accumulate(counts, initial=F.lit(0))
+    tile = by_side(zero, first_outer, first_inner) + F.pmod("set_check", by_side(*counts))
+    partners = F.sequence(by_side(first_outer, zero, zero), by_side(end, end, first_inner) - 1)
+    tiled = members.join(_tile_counts(members, settings), "block").withColumn("tile", tile)
+    return tiled.withColumn("other", F.explode(partners)).select(
         "block",
         F.least("tile", "other").alias("left"),
         F.greatest("tile", "other").alias("right"),
-        *["tile", "earlier", *_SET, "doc_id", "text_hash", "copies"],
+        *["tile", "earlier", "passive", *_SET, "doc_id", "text_hash", "copies"],
     )
 
 
@@ -127,14 +144,17 @@ def _search(meeting: pa.Table, settings: JoinSettings) -> pa.Table:
     if meeting["left"][0] != meeting["right"][0]:
         for places, tile in zip(settled_in, meeting["tile"].to_pylist()):
             places.append(("tile", tile))
-    present = {}
+    passive_in = meeting["passive"].to_pylist()
+    present, active = (defaultdict(lambda: np.zeros(len(copies), bool)) for _ in range(2))
     links = np.zeros(len(copies), np.int64)
     for member, places in enumerate(settled_in):
         settled = np.zeros(member, bool)
         for place in places:
-            there = present.setdefault(place, np.zeros(len(copies), bool))
-            settled |= there[:member]
-            there[member] = True
+            settled |= present[place][:member]
+            present[place][member] = active[place][member] = True
+        for place in passive_in[member]:
+            settled |= active[place][:member]
+            present[place][member] = True
         if settled.all():
             continue
         partners = index.earlier_partners(member)
@@ -174,7 +194,8 @@ def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
 
     A row without words, text or id links with nothing and is its own component. Repeated rows link
     with each other, and different texts should not share an id, as that may unite their components.
-    Other columns are ignored, and an empty table gives an empty one.
+    Texts of any length are shingled whole. Other columns are ignored, and an empty table gives an
+    empty one.
     """
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))

@@ -27,10 +27,11 @@ from oddsledger.llm import arrays
 from oddsledger.session import stored, task_count
 
 _ODD_FACTOR = 0x9E3779B97F4A7C15
-# These decide which lists are shuffled and which are broadcast, never what is found.
+# These decide how lists travel and which comparisons are spared, never what is found.
 _MOST_COMMON = 500_000
 _COMMON_IN_SLICE = 3
 _COMMON_IN_ALL = 256
+_PASSIVE_FROM_LEVEL = 6
 _POSTINGS_PER_BUCKET = 2_000_000
 _FEWEST_BUCKETS = 64
 # Postings travel as halves of shingles, and the sets that own a run of so many of them.
@@ -211,7 +212,12 @@ def _shared_lists(bucket: pa.Table) -> pa.Table:
 def route_sets(
     docs: DataFrame, sets: DataFrame, words: int, percent: int, common: CommonShingles
 ) -> DataFrame:
-    """Those of the distinct ``sets`` of ``docs`` that may have a partner, with their ``blocks``."""
+    """Those of the distinct ``sets`` of ``docs`` that may have a partner, with their ``blocks``.
+
+    Two sets share at most the lists from their first common one on. Where that is too few for a
+    partner of its own size or larger, a set is ``passive``: only a smaller one can link with it
+    there. So passive sets, such as pages with a template and much text of their own, need not meet.
+    """
     total = sets.agg(F.sum(F.col("n_shingles") * F.col("copies"))).first()[0] or 0
     buckets = max(_FEWEST_BUCKETS, total // _POSTINGS_PER_BUCKET + 1)
     # Buckets are equally large, so tasks are even if each has one of them, or many.
@@ -226,5 +232,9 @@ def route_sets(
     reach = tallies.withColumn("reach", F.sum("sum(lists)").over(longest_first))
     narrow, is_short = sets.drop("common"), 100 * F.col("reach") >= percent * F.col("n_shingles")
     short = narrow.join(reach, "set_key").where(is_short)
-    blocks = F.sort_array(F.collect_set("block")).alias("blocks")
-    return stored(short.groupBy(*narrow.columns).agg(blocks))
+    blocks = F.sort_array(F.collect_set("block"))
+    fits_own_size = (100 + percent) * F.col("reach") >= 2 * percent * F.col("n_shingles")
+    # A block of short lists is cheaper to search whole than by kinds of members.
+    active = F.when(fits_own_size | (F.col("level") < _PASSIVE_FROM_LEVEL), F.col("block"))
+    passive = F.array_except(blocks, F.collect_set(active)).alias("passive")
+    return stored(short.groupBy(*narrow.columns).agg(blocks.alias("blocks"), passive))
