@@ -2,7 +2,9 @@
 
 Rows are dealt to shards of bounded size by a hash of their id, so a crowd of equal vectors is
 spread like any other. One task builds each shard's graph, and the index is a table with a row per
-node. Blocks of queries then meet every shard, and Spark keeps the best of their answers.
+node. To search, a task loads a shard once and the queries stream past it. Spark keeps the best of
+all shards' answers. The task first measures its recall on a few queries, and widens its beam until
+that is high enough, so that hard vectors cost time and not neighbours.
 
 Both functions read ``vec_id`` and ``embedding`` and ignore other columns. A row takes no part if
 its id is null, or its vector is null, empty or zero or holds a null or non-finite number. Rows that
@@ -10,12 +12,15 @@ share an id count once, with the smallest of their vectors. Vectors only meet th
 """
 
 import math
+from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddsledger.functions.batches import Batches, in_chunks
 from oddsledger.llm import arrays
 from oddsledger.llm.pruned_graph import (
     NO_NODE,
@@ -24,7 +29,10 @@ from oddsledger.llm.pruned_graph import (
     build_graph,
     unit_vectors,
 )
-from oddsledger.session import spread, stored
+from oddsledger.session import stored
+
+_PROBES = 64
+_EXACT_BATCH = 256
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -35,12 +43,6 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _dealt(rows: DataFrame, size: int) -> tuple[Column, int]:
-    """The part of each row, and the number of parts, for parts of about ``size`` rows."""
-    parts = max(1, math.ceil(rows.count() / size))
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"), parts
-
-
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return arrays.from_lists(vectors)[0].reshape(len(vectors), -1)
 
@@ -81,7 +83,8 @@ def build_index(
         return pa.table(columns)
 
     usable = _usable(rows)
-    shard, shards = _dealt(rows, shard_rows)
+    shards = max(1, math.ceil(rows.count() / shard_rows))
+    shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
     schema = (
         "shard int, dimension int, node int, ids array<long>, "
         f"embedding {dict(usable.dtypes)['embedding']}, edges array<int>, is_start boolean"
@@ -98,32 +101,65 @@ def _inner_products(queries: np.ndarray, vectors: np.ndarray, nodes: np.ndarray)
     return scores
 
 
-def _answer(shard: pa.Table, block: pa.Table, k: int, beam: int, exclude_own: bool) -> pa.Table:
-    shard = shard.sort_by("node")
-    vectors = _matrix(shard["embedding"])
-    targets, bounds = arrays.from_lists(shard["edges"])
-    degrees = np.diff(bounds)
-    edges = np.full((len(vectors), degrees.max()), NO_NODE)
-    edges[np.arange(degrees.max()) < degrees[:, None]] = targets
-    query_ids, numbers, queries = _distinct(block)
-
-    points = (vectors / np.abs(vectors).max()).astype(np.float32)
-    starts = np.flatnonzero(shard["is_start"])
-    nodes = beam_search(points, edges, starts, unit_vectors(queries), max(beam, 2 * k))
-    scores = _inner_products(queries, vectors, nodes)
-
-    ids, id_bounds = arrays.from_lists(shard["ids"])
-    # Ties go to smaller ids, so a node's first k + 1 are all that can be among a query's best k.
-    listed = np.append(np.minimum(np.diff(id_bounds), k + 1), 0)
-    answers = []
-    for query_id, number in zip(query_ids, numbers):
-        counts = listed[nodes[number]]
-        found = ids[arrays.ranges(id_bounds[nodes[number]], counts)]
-        values = np.repeat(scores[number], counts)
-        order = np.lexsort((found, -values))
-        best = (order[found[order] != query_id] if exclude_own else order)[:k]
-        answers.append((np.full(len(best), query_id), found[best], values[best]))
-    return pa.table(list(map(np.concatenate, zip(*answers))), ["query_id", "vec_id", "score"])
+class _Shard:
+    """One shard's graph, ready to be searched."""
+
+    def __init__(self, nodes: pa.Table):
+        self.vectors = _matrix(nodes["embedding"])
+        self.points = (self.vectors / np.abs(self.vectors).max()).astype(np.float32)
+        targets, bounds = arrays.from_lists(nodes["edges"])
+        degrees = np.diff(bounds)
+        self.edges = np.full((len(nodes), degrees.max()), NO_NODE)
+        self.edges[np.arange(degrees.max()) < degrees[:, None]] = targets
+        self.starts = np.flatnonzero(nodes["is_start"])
+        self.ids, self.id_bounds = arrays.from_lists(nodes["ids"])
+
+    def nearest(self, queries: np.ndarray, count: int, beam: int | None) -> np.ndarray:
+        """Each query's best ``count`` nodes by a beam search or, without a ``beam``, exactly."""
+        if beam is not None:
+            found = beam_search(self.points, self.edges, self.starts, unit_vectors(queries), beam)
+            return found[:, :count]
+        by_id = np.argsort(self.ids[self.id_bounds[:-1]])
+        vectors = self.vectors[by_id].astype(float)
+        batches = np.split(queries, range(_EXACT_BATCH, len(queries), _EXACT_BATCH))
+        best = [by_id[np.argsort(-own @ vectors.T, kind="stable")[:, :count]] for own in batches]
+        return np.vstack(best)
+
+    def beam_for(self, queries: np.ndarray, k: int, beam: int, recall: float) -> int | None:
+        """Double ``beam`` until it has that recall on some of the queries; None if none has."""
+        probes = queries[:: math.ceil(len(queries) / _PROBES)]
+        exact = self.nearest(probes, k, None)
+        while recall < 1:
+            found = self.nearest(probes, beam, beam)
+            if (exact[..., None] == found[:, None]).any(2).mean() >= recall:
+                return beam
+            if (beam := 2 * beam) > len(self.vectors):
+                break
+        return None
+
+    def answer(self, block: pa.RecordBatch, k: int, beam: int | None, exclude_own: bool) -> list:
+        queries = _matrix(block["embedding"])
+        nodes = self.nearest(queries, beam or 2 * k, beam)
+        scores = _inner_products(queries, self.vectors, nodes)
+        # Ties go to smaller ids, so only a node's first k + 1 can be among a query's best k.
+        listed = np.append(np.minimum(np.diff(self.id_bounds), k + 1), 0)
+        answers = []
+        for query_id, own, own_scores in zip(np.asarray(block["place"]), nodes, scores):
+            found = self.ids[arrays.ranges(self.id_bounds[own], listed[own])]
+            values = np.repeat(own_scores, listed[own])
+            order = np.lexsort((found, -values))
+            best = (order[found[order] != query_id] if exclude_own else order)[:k]
+            answers.append((np.full(len(best), query_id), found[best], values[best]))
+        return list(map(np.concatenate, zip(*answers)))
+
+
+def _pieces(batches: Batches) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut batches where the shard, the dimension or the kind of row changes."""
+    for batch in batches:
+        keys = np.column_stack([batch[name] for name in ("shard", "dimension", "is_query")])
+        starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(1)).tolist()
+        for start, stop in zip(starts, [*starts[1:], len(keys)]):
+            yield tuple(keys[start]), batch[start:stop]
 
 
 def search_index(
@@ -132,30 +168,45 @@ def search_index(
     k: int,
     beam: int = 128,
     exclude_own: bool = True,
-    block_rows: int = 8192,
+    block_rows: int = 2048,
+    recall: float = 0.95,
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    The score is the exact inner product, and ties go to the smaller id. A wider ``beam`` misses
-    fewer neighbours. With ``exclude_own`` a query does not find the row of its own id. A query
-    with fewer than ``k`` candidates gets them all, and with none it gets no row.
+    The score is the exact inner product, and ties go to the smaller id. Each shard doubles ``beam``
+    until it finds the share ``recall`` of its true neighbours, and is searched exactly if no beam
+    does or ``recall`` is 1. With ``exclude_own`` a query does not find the row of its own id. A
+    query with fewer than ``k`` candidates gets them all, and with none it gets no row.
     """
 
-    def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if shard.num_rows and block.num_rows:
-            return _answer(shard, block, k, beam, exclude_own)
-        return pa.table({})
+    def search(batches: Batches) -> Iterator[pa.RecordBatch]:
+        loaded = shard = None
+        for (*key, is_query), pieces in groupby(_pieces(batches), lambda piece: piece[0]):
+            rows = (batch for _, batch in pieces)
+            if not is_query:
+                loaded, shard = key, _Shard(pa.Table.from_batches(rows))
+            elif key == loaded:
+                for number, block in enumerate(in_chunks(rows, block_rows)):
+                    if number == 0:
+                        vectors = _matrix(block["embedding"])
+                        width = shard.beam_for(vectors, k, max(beam, 2 * k), recall)
+                    answers = shard.answer(block, k, width, exclude_own)
+                    yield pa.record_batch(answers, ["query_id", "vec_id", "score"])
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    block, blocks = _dealt(queries, block_rows)
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-
-    def in_meetings(rows: DataFrame, other: str, count: int) -> GroupedData:
-        """Copy rows to each meeting of a shard and a block that they belong to."""
-        copied = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        return spread(copied, "shard", "block").groupBy("shard", "block", "dimension")
-
-    nodes = in_meetings(index, "block", blocks)
-    asked = in_meetings(_usable(queries).withColumn("block", block), "shard", shards)
-    found = nodes.cogroup(asked).applyInArrow(answer, "query_id long, vec_id long, score double")
+    # A shard is copied only to give idle cores a share of its queries, however many those are.
+    lanes = max(1, index.sparkSession.sparkContext.defaultParallelism // shards)
+    nodes = index.withColumnRenamed("node", "place").withColumn("lane", each_of(lanes))
+    by_id = _usable(queries).groupBy(F.col("vec_id").alias("place"), "dimension")
+    asked = by_id.agg(F.min("embedding").alias("embedding")).withColumn("shard", each_of(shards))
+    asked = asked.withColumn("lane", F.pmod(F.hash("place"), F.lit(lanes)))
+    both = nodes.unionByName(asked, allowMissingColumns=True)
+    both = both.withColumn("is_query", F.isnull("ids"))
+    dealt = both.repartitionById(shards * lanes, F.col("shard") * lanes + F.col("lane"))
+    ordered = dealt.sortWithinPartitions("shard", "dimension", "is_query", "place")
+    found = ordered.mapInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

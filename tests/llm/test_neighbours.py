@@ -60,6 +60,17 @@ def test_recall_over_several_shards_with_uneven_lengths_and_a_hot_vector(spark,
     assert recall(rows_of(found), brute_force(vectors, range(0, 4500, 100), 10)) >= 0.95
 
 
+@pytest.mark.parametrize("dimension", [64, 768])
+def test_a_beam_that_is_too_narrow_is_widened_and_exact_search_misses_nothing(spark, dimension):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(1500, dimension)).tolist()))
+    rows = vector_table(spark, list(vectors.items()))
+    index = build_index(rows, settings=pruned_graph.GraphSettings(degree=16, beam=24))
+    asked, exact = rows.where("vec_id % 25 = 0"), brute_force(vectors, range(0, 1500, 25), 10)
+    assert recall(rows_of(search_index(index, asked, 10, beam=20, recall=0)), exact) < 0.8
+    assert recall(rows_of(search_index(index, asked, 10, beam=20)), exact) >= 0.9
+    assert rows_of(search_index(index, asked, 10, recall=1)) == exact
+
+
 def test_odd_rows_ties_and_too_few_candidates(spark):
     usable = {n: [1.0, 0.0] for n in range(8)} | {8: [-2.0, 1.0], 9: [1e-60, 0.0], 10: [0.0, 1e60]}
     usable |= {11: [1.0, 2.0, 3.0], 12: [3.0, 2.0, 1.0]}
