@@ -70,7 +70,7 @@ def plan_mix(
     A null text has size 0, a null source is a source like any other, and one without words gets
     no copies. Equal sizes are ordered by a hash of ``doc_id`` and ``text``, and repeated rows are
     sampled each on its own. An empty table gives an empty one. Columns that have the name of an
-    added one are replaced.
+    added one are replaced. A text of any length is counted whole, and copied whole or not at all.
     """
     draw, cell, expected, before = unused_names(docs, "draw", "cell", "expected", "before")
     size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long")

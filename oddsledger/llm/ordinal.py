@@ -247,7 +247,8 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: float) -> D
     """Add ``expected_grade`` and ``tail_probability``, that of at least ``min_grade``, to each row.
 
     A null text is graded as an empty one, and repeated rows get equal grades. Both columns are null
-    if the model saw no rating. Columns that have the name of an added one are replaced.
+    if the model saw no rating. Columns that have the name of an added one are replaced, and an
+    empty table gives an empty one.
     """
     score = model.score()
     expected, tail = model.expected_grade(score), model.tail_probability(score, min_grade)
@@ -262,6 +263,9 @@ def is_selected(tail_probability: Column, min_probability: float = 0.5) -> Colum
 def filter_by_grade(
     docs: DataFrame, model: OrdinalModel, min_grade: float, min_probability: float = 0.5
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that reach ``min_grade`` with ``min_probability``."""
+    """The rows of ``docs``, unchanged, that reach ``min_grade`` with ``min_probability``.
+
+    No row reaches a grade above all that the model has seen. An empty table gives an empty one.
+    """
     tail = model.tail_probability(model.score(), min_grade)
     return docs.where(is_selected(tail, min_probability))

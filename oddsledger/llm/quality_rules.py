@@ -1,14 +1,16 @@
 """Quality rules whose thresholds adapt to each language and source. Everything runs in the JVM.
 
 A fixed cutoff on, say, word length suits one language and ruins another. Here every signal is
-summarised in a KLL quantile sketch per language and source, and a document is rejected when it
+summarised in a quantile sketch per language and source, and a document is rejected when it
 lies far outside its own group's quartiles. Unlike a cut at a quantile, such fences reject nothing
 from a group that is clean throughout. They cannot tell that most of a group is junk.
 
-Sketches merge, so those of several deliveries can be stored, united and turned into thresholds
-without reading any text again.
+A sketch counts values in logarithmic buckets, as DDSketch does (Masson, Rim and Lee, VLDB 2019).
+Sketches merge by adding counts, so thresholds do not depend on how the corpus is partitioned, and
+those of several deliveries can be stored and united without reading any text again.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -16,7 +18,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsledger.llm.frames import WORD, bind, look_up, or_empty, unused_names
+from oddsledger.llm.frames import WORD, bind, look_up, or_empty, split_by_keys, unused_names
 from oddsledger.session import stored
 
 GROUP = ("lang", "source")
@@ -25,7 +27,9 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 _WINDOW_WORDS = 8
 _MIN_WORDS = 20
 _MAX_REPEATED_PERCENT = 30
-_SKETCH_SIZE = 4096
+# Each bucket is this much wider than the one before, so a quantile is off by 0.25% at most.
+_BUCKET_GROWTH = 1.005
+_SMALLEST_VALUE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -120,37 +124,75 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def sketch_signals(measured: DataFrame) -> DataFrame:
-    """One sketch per signal, language and source, of all documents that pass the base rules."""
-    sketches = [F.kll_sketch_agg_double(s.value, _SKETCH_SIZE).alias(s.name) for s in SIGNALS]
+    """Per language, source, ``signal`` and ``bucket``: the documents that pass the base rules."""
+
+    def entry(signal: Signal) -> Column:
+        bucket = F.rint(F.log(_BUCKET_GROWTH, F.greatest(signal.value, F.lit(_SMALLEST_VALUE))))
+        return F.struct(F.lit(signal.name).alias("signal"), bucket.cast("int").alias("bucket"))
+
     passed = measured.where(~F.col("base_failed"))
-    return passed.groupBy(*GROUP).agg(F.count("*").alias("documents"), *sketches)
+    entries = passed.select(*GROUP, F.inline(F.array(*map(entry, SIGNALS))))
+    return entries.groupBy(*entries.columns).agg(F.count("*").alias("documents"))
+
+
+def _quantile(sketch: Column, rank: Column) -> Column:
+    """The value of the document of that rank, in a sketch's ascending list of buckets."""
 
+    def advance(reached: Column, entry: Column) -> Column:
+        further = entry.withField("documents", reached["documents"] + entry["documents"])
+        return F.when(reached["documents"] >= rank, reached).otherwise(further)
 
-def _fences(signal: Signal, tolerance: float) -> Column:
-    merged = F.kll_merge_agg_double(signal.name, _SKETCH_SIZE)
-    lower, upper = (F.kll_sketch_get_quantile_double(merged, F.lit(rank)) for rank in (0.25, 0.75))
-    margin = tolerance * F.greatest(upper - lower, F.lit(signal.min_spread))
-    low = lower - margin if signal.low_is_bad else F.lit(0.0)
-    return F.struct(low.alias("low"), (upper + margin).alias("high")).alias(signal.name)
+    found = F.aggregate(F.slice(sketch, 2, F.size(sketch)), F.get(sketch, 0), advance)
+    return F.pow(_BUCKET_GROWTH, found["bucket"])
 
 
-def thresholds(sketches: DataFrame, tolerance: float = 3.0, min_documents: int = 50) -> DataFrame:
+def _quartiles(sketches: DataFrame, group: Sequence[str], half_trust: float) -> DataFrame:
+    """Each group's two quartiles per signal, drawn towards those of the next wider group.
+
+    A merged sketch has some thousand buckets at most, however many documents it counts.
+    """
+    merged = sketches.groupBy(*group, "signal", "bucket").agg(F.sum("documents").alias("documents"))
+    names = [signal.name for signal in SIGNALS]
+    entries = [F.when(F.col("signal") == name, F.struct("bucket", "documents")) for name in names]
+    listed = merged.groupBy(*group).agg(
+        (F.sum("documents") / len(SIGNALS)).alias("size"),
+        *[F.sort_array(F.collect_list(own)).alias(name) for name, own in zip(names, entries)],
+    )
+    ranks = [F.col("size") * share for share in (0.25, 0.75)]
+    own = listed.withColumns({n: F.array(*[_quantile(F.col(n), r) for r in ranks]) for n in names})
+    if not group:
+        return own
+    key = group[:-1]
+    wider = _quartiles(sketches, key, half_trust).select(*key, F.struct(*names).alias("wider"))
+    both = look_up(own, wider, key) if key else own.withColumn("wider", wider.scalar())
+    trust = 1 / (1 + (half_trust / F.col("size")) ** 2)
+
+    def blend(of_group: Column, of_wider: Column) -> Column:
+        return trust * of_group + (1 - trust) * of_wider
+
+    return both.withColumns({name: F.zip_with(name, f"wider.{name}", blend) for name in names})
+
+
+def thresholds(sketches: DataFrame, tolerance: float = 3.0, half_trust: float = 20) -> DataFrame:
     """Per language and source, ``fences``: the lowest and highest accepted value of each signal.
 
-    They lie ``tolerance`` interquartile ranges beyond the quartiles. A group with fewer than
-    ``min_documents`` takes the merged sketches of its language or, failing that, of the corpus.
+    They lie ``tolerance`` interquartile ranges beyond the quartiles. One rule holds at every size:
+    the quartiles of ``n`` documents weigh ``n**2`` against ``half_trust**2`` for those of their
+    language, which are drawn towards those of the corpus in the same way.
     """
-    fences = F.struct(*[_fences(signal, tolerance) for signal in SIGNALS])
-    trusted = F.when(F.sum("documents") >= min_documents, fences)
-    by_group = sketches.groupBy(*GROUP).agg(trusted.alias("of_group"))
-    by_language = sketches.groupBy("lang").agg(trusted.alias("of_language"))
-    of_corpus = sketches.agg(F.when(F.count("*") > 0, fences)).scalar()
-    chosen = F.coalesce("of_group", "of_language", of_corpus)
-    return look_up(by_group, by_language, ["lang"]).select(*GROUP, chosen.alias("fences"))
+
+    def fences(signal: Signal) -> Column:
+        lower, upper = (F.col(signal.name)[number] for number in (0, 1))
+        margin = tolerance * F.greatest(upper - lower, F.lit(signal.min_spread))
+        low = lower - margin if signal.low_is_bad else F.lit(0.0)
+        return F.struct(low.alias("low"), (upper + margin).alias("high")).alias(signal.name)
+
+    quartiles = _quartiles(sketches, GROUP, half_trust)
+    return quartiles.select(*GROUP, F.struct(*map(fences, SIGNALS)).alias("fences"))
 
 
 def fit_thresholds(measured: DataFrame, **options) -> DataFrame:
-    """The ``thresholds`` of a corpus, stored: sketches are random, and a retry must not differ."""
+    """The ``thresholds`` of a corpus, stored."""
     return stored(thresholds(stored(sketch_signals(measured)), **options))
 
 
@@ -177,7 +219,13 @@ def filter_by_rules(docs: DataFrame, **options) -> DataFrame:
 
     Repeated rows share their verdict, and an empty table gives an empty one.
     """
+    # Only verdicts are stored, and only texts that may be rejected meet them in a join.
+    content = F.xxhash64("text", *GROUP, *map(F.isnull, GROUP))
     wrapped = docs.select(F.struct("*").alias("row"), "text", *GROUP)
-    # Writing the rows down costs far less than measuring them a second time.
-    measured = stored(measure(wrapped).drop("text"))
-    return judge(measured, fit_thresholds(measured, **options)).where("kept").select("row.*")
+    keyed = wrapped.withColumns({"content": content, "bytes": F.octet_length("text")})
+    measured = stored(measure(keyed).drop("row", "text"))
+    judged = judge(measured, fit_thresholds(measured, **options))
+    rejected = stored(judged.where("NOT kept").select("content", "bytes").distinct())
+    suspects, others = split_by_keys(keyed, rejected, "content")
+    cleared = look_up(suspects, rejected, rejected.columns, "left_anti")
+    return others.select("row.*").union(cleared.select("row.*"))

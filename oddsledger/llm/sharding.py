@@ -108,7 +108,7 @@ def assign_shards(
 
     Null texts and groups count as empty. Repeated rows each take a slot, ties between groups go by
     their digest, and an empty table gives an empty one. Columns that have the name of an added one
-    are replaced.
+    are replaced. A text of any length is measured whole and never split.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

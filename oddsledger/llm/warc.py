@@ -66,7 +66,7 @@ def page_records(
 
     Null html is an empty payload, a missing URL is ``about:blank``, and white space in a URL is
     percent-encoded. A null id is the smallest, and rows that tie on the largest are all responses.
-    Other columns are ignored, and no pages give no records.
+    A page of any length is one record. Other columns are ignored, and no pages give no records.
     """
     content = or_empty("html").cast("binary")
     digest = F.unhex(F.sha2(content, 256)).alias("digest")

@@ -4,7 +4,8 @@ import random
 from collections import Counter
 
 import corpus_pipeline
-from oddsledger.session import small_table, stored
+from oddsledger.session import shared_folder, small_table, stored
+from oddsledger.sources.storage import Staging
 from tests.llm.corpus import documents, prose, records, with_clashes
 from tests.support import rows_of
 
@@ -49,3 +50,14 @@ def test_every_stage_removes_or_repeats_what_it_should(spark, tmp_path):
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     folder = write_tables(spark, tmp_path, documents(spark, []), [])
     assert corpus_pipeline.run(spark, folder).isEmpty()
+
+
+def test_a_very_long_text_survives_labels_that_call_nothing_clean(spark, tmp_path, caplog):
+    rng = random.Random(2)
+    rows = [(number, prose(rng, size), "en", "web") for number, size in enumerate([60_000, 30, 30])]
+    folder = write_tables(spark, tmp_path, documents(spark, rows), [(1, 0, 0)])
+    encoded = records(corpus_pipeline.run(spark, folder))
+    assert {row["doc_id"] for row in encoded} == {0, 1, 2} and "labelled clean" in caplog.text
+    assert encoded[0]["lossless"] and encoded[0]["n_tokens"] > 60_000
+    passed_on = [name for name, _ in corpus_pipeline.STAGES[:-1]]
+    assert not any(Staging.left_under(shared_folder(spark), name) for name in passed_on)

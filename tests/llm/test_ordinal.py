@@ -1,13 +1,16 @@
 """The ordinal model's mathematics, and its accuracy on documents that it has not seen."""
 
 import random
+import re
+import string
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from oddsledger.llm import ordinal, queries
+from oddsledger.llm import arrays, ordinal, queries
 from oddsledger.llm.frames import read_table
 from oddsledger.session import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, records, with_clashes
@@ -35,6 +38,44 @@ def test_the_loss_is_the_likelihood_and_has_the_right_slopes():
     assert np.concatenate(slopes) == pytest.approx(numerical, abs=1e-6)
 
 
+def plain_features(text: str | None) -> list[int]:
+    def hashed(token: bytes) -> int:
+        spans = np.frombuffer(token, np.uint8), np.array([0]), np.array([len(token)])
+        return int(arrays.hash_spans(*spans)[0]) >> 44
+
+    marks = re.escape(string.punctuation)
+    tokens = re.findall(rf"[{marks}]+|[^{marks}\s]+".encode(), (text or "").encode().lower())
+    stems = [token[:size] for token in tokens for size in (4, 6, 8) if len(token) > size]
+    counts, variety = Counter(map(hashed, tokens + stems)), len(set(map(hashed, tokens)))
+    dense = [
+        feature ^ step
+        for step, times, once_in in ((1, 2, 200), (2, 4, 50))
+        for feature, count in counts.items()
+        if count >= max(times, len(tokens) / once_in)
+    ]
+    traits = [len(tokens) < 2**power for power in range(1, 13)]
+    traits += [variety < len(tokens) * share for share in (0.05, 0.1, 0.2, 0.3, 0.4, 0.5)]
+    return [*counts, *dense, *(2**20 + np.flatnonzero(traits))]
+
+
+def test_grades_equal_those_of_plain_features_and_sums(spark):
+    weights = np.random.default_rng(3).normal(0, 0.2, 2**20 + 18)
+    model = ordinal.OrdinalModel(np.array([1.0, 2.0, 5.0]), np.array([-0.5, 0.7]), weights)
+    texts = [*ODD_TEXTS, "Well-known, WELL known?!", prose(random.Random(3), 300, 9)]
+    for row, text in zip(records(ordinal.grade_documents(numbered(spark, texts), model, 5)), texts):
+        tails = 1 / (1 + np.exp(model.thresholds - weights[plain_features(text)].sum()))
+        assert row["tail_probability"] == pytest.approx(tails[1])
+        assert row["expected_grade"] == pytest.approx(-np.diff([1, *tails, 0]) @ model.grades)
+
+
+def test_the_fit_recovers_the_model_that_gave_the_ratings():
+    rng, weights, thresholds = np.random.default_rng(4), [2.0, -1.5, 0.0], [-1.0, 0.5, 2.0]
+    present = rng.random((20_000, 3)) < 0.4
+    grades = np.searchsorted(thresholds, present @ weights + rng.logistic(size=len(present)))
+    model = ordinal.fit_features(pa.array(map(np.flatnonzero, present)), grades)
+    assert [*model.weights[:3], *model.thresholds] == pytest.approx(weights + thresholds, abs=0.1)
+
+
 def test_held_out_texts_get_their_grades(spark):
     rng = random.Random(2)
     grades = rng.choices(list(MARKERS), k=400)

@@ -3,8 +3,12 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pytest
+
 from oddsledger.llm import quality_rules, queries
 from oddsledger.llm.quality_rules import MEASURES
+from oddsledger.session import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, records, with_clashes, words_of
 from tests.support import rows_of
 
@@ -68,6 +72,52 @@ def test_sketches_of_two_deliveries_merge_into_the_thresholds_of_all(spark):
     assert rows_of(merged) == rows_of(quality_rules.fit_thresholds(measured))
 
 
+def made_up_measures(spark, groups: dict[tuple, tuple]):
+    """Per language and source, so many documents with words of about the given length."""
+    rng, rows = np.random.default_rng(4), []
+    for group, (size, length) in groups.items():
+        rows += [(*group, int(chars)) for chars in rng.lognormal(np.log(1000 * length), 0.3, size)]
+    measured = small_table(spark, rows, "lang string, source string, word_chars bigint")
+    zeros = [f"0L AS {name}" for name in MEASURES[2:]]
+    return rows, measured.selectExpr("*", "1000L AS n_words", "false AS base_failed", *zeros)
+
+
+def test_fences_and_verdicts_follow_exact_quartiles_however_the_rows_are_partitioned(spark):
+    groups = {("en", "huge"): (120_000, 5), ("en", "a"): (12, 4), ("en", "b"): (12, 9)}
+    rows, measured = made_up_measures(spark, groups | {(None, "a"): (30, 12)})
+    limits = quality_rules.fit_thresholds(measured)
+    assert rows_of(limits) == rows_of(quality_rules.fit_thresholds(measured.repartition(7)))
+
+    highs = {}
+    for lang, source, fences in limits.collect():
+        blend = None
+        for scope in ((), (lang,), (lang, source)):
+            values = [row[2] / 1000 for row in rows if row[: len(scope)] == scope]
+            own = np.quantile(values, [0.25, 0.75], method="inverted_cdf")
+            trust = len(values) ** 2 / (len(values) ** 2 + 20**2)
+            blend = own if blend is None else trust * own + (1 - trust) * blend
+        highs[lang, source] = fences.word_length.high
+        assert highs[lang, source] == pytest.approx(4 * blend[1] - 3 * blend[0], rel=0.01)
+    assert highs["en", "a"] < highs["en", "huge"] < highs["en", "b"]
+    rejected = quality_rules.judge(measured, limits).where("NOT kept")
+    expected = [row for row in rows if row[2] / 1000 > highs[row[:2]]]
+    assert expected and rows_of(rejected, *measured.columns[:3]) == sorted(expected, key=repr)
+
+
+def test_fences_move_smoothly_as_a_source_grows(spark):
+    buckets = dict.fromkeys(range(1, 100), 500) | {1_000_000: 300}
+    rows = [
+        ("en", str(size), signal.name, bucket, size)
+        for size, bucket in buckets.items()
+        for signal in quality_rules.SIGNALS
+    ]
+    columns = "lang string, source string, signal string, bucket int, documents bigint"
+    limits = quality_rules.thresholds(small_table(spark, rows, columns))
+    highs = dict(rows_of(limits.selectExpr("int(source)", "fences.word_length.high")))
+    steps = np.diff([highs[size] for size in range(1, 100)])
+    assert 0 < steps.min() and steps.max() < steps.sum() / 25
+
+
 def test_tables_without_a_usable_text_keep_nothing(spark):
     for texts in ([], [None, ""]):
         assert quality_rules.filter_by_rules(numbered(spark, texts)).isEmpty()

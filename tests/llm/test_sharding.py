@@ -40,6 +40,16 @@ def test_textbook_instances():
     assert loads_of([5, 4, 1], [0, 10]) == [10, 10]
 
 
+@pytest.mark.parametrize("shards", [2, 3, 8])
+def test_loads_equal_those_of_plain_differencing(shards):
+    sizes = random.Random(shards).sample(range(1, 10**15), 60)
+    partials = [[size] + [0] * (shards - 1) for size in sizes]
+    while len(partials) > 1:
+        *partials, second, first = sorted(partials, key=lambda loads: max(loads) - min(loads))
+        partials.append(list(map(sum, zip(sorted(first), sorted(second, reverse=True)))))
+    assert sorted(loads_of(sizes, [0] * shards)) == sorted(partials[0])
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.integers(1, 1000), min_size=1), st.integers(1, 9))
 def test_the_spread_never_exceeds_the_largest_size(sizes, shards):
