@@ -3,20 +3,26 @@
 Each stage takes the session, all that the stage before it kept, and the folder of input tables.
 All but the last return rows of ``documents`` unchanged, extra columns included. Null and empty
 texts fall at the quality rules, repeated rows at the near duplicates, and an empty table passes
-through as an empty table.
+through as an empty table. Every stage reads texts whole, however long they are.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsledger.llm import jaccard_join, mixing, ordinal, pieces, quality_rules
 from oddsledger.llm.frames import read_table, tune_session
 from oddsledger.llm.queries import CLEAN, MIX, SOURCE_WEIGHTS, graded_ratings, standard_tokenizer
-from oddsledger.session import stored
+from oddsledger.session import shared_folder, stored
+from oddsledger.sources.storage import Staging
 
 
 def keep_well_graded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier fitted on ``labels`` finds junk or toxic; without labels, nothing."""
+    """Drop what a classifier fitted on ``labels`` finds junk or toxic, if any label is clean."""
     model = ordinal.fit_classifier(docs, graded_ratings(spark, sf_dir))
+    if CLEAN not in model.grades:
+        logging.getLogger(__name__).warning("no document is labelled clean, so none is rejected")
+        return docs
     return ordinal.filter_by_grade(docs, model, CLEAN)
 
 
@@ -54,8 +60,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet and read back, and removed once the next one is written.
+    """
+    docs, earlier = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        own = Staging(shared_folder(spark), name)
+        docs = stored(stage(spark, docs, sf_dir), f"{own.uri}/documents")
+        if earlier is not None:
+            earlier.discard()
+        earlier = own
     return docs
