@@ -207,8 +207,9 @@ def fit_features(feature_lists: pa.Array, given: np.ndarray) -> OrdinalModel:
         scale = _WEIGHT_SCALE * np.sqrt(evidence / max(evidence.max(), 1))
         for _ in range(1 + _REFITS):
             in_use = scale > 0.01
-            used, at = np.flatnonzero(in_use), np.flatnonzero(in_use[features])
-            rows = (np.cumsum(in_use) - 1)[features[at]], at.searchsorted(offsets), ranks
+            used, held = np.flatnonzero(in_use), in_use[features]
+            lengths = [np.count_nonzero(row) for row in np.split(held, offsets[1:-1])]
+            rows = used.searchsorted(features[held]), arrays.offsets_of(lengths), ranks
             start, weights = (thresholds, weights[used]), np.zeros(_FEATURES)
             thresholds, weights[used] = _most_probable(*rows, scale[used], start)
             scale = np.sqrt(np.abs(weights) * (np.abs(weights) + 0.2))
@@ -240,6 +241,8 @@ def fit_classifier(
     so_far = F.sum(F.size("features")).over(Window.orderBy(*order)).alias("so_far")
     within = examples.select("doc_id", "grade", so_far).where(F.col("so_far") <= max_features)
     table = examples.join(F.broadcast(within), ["doc_id", "grade"]).toArrow().sort_by("so_far")
+    # Arrow would otherwise keep the room of the unsorted copies for the rest of the job.
+    pa.default_memory_pool().release_unused()
     return fit_features(table["features"], np.asarray(table["grade"]))
 
 

@@ -10,9 +10,9 @@ Sketches merge by adding counts, so thresholds do not depend on how the corpus i
 those of several deliveries can be stored and united without reading any text again.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import starmap
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -146,31 +146,38 @@ def _quantile(sketch: Column, rank: Column) -> Column:
     return F.pow(_BUCKET_GROWTH, found["bucket"])
 
 
-def _quartiles(sketches: DataFrame, group: Sequence[str], half_trust: float) -> DataFrame:
-    """Each group's two quartiles per signal, drawn towards those of the next wider group.
+def _quartiles(sketches: DataFrame) -> DataFrame:
+    """The ``size`` and each signal's two quartiles for the corpus, each language and each group.
 
-    A merged sketch has some thousand buckets at most, however many documents it counts.
+    ``depth`` tells the three apart. A merged sketch has some thousand buckets at most, however many
+    documents it counts.
     """
-    merged = sketches.groupBy(*group, "signal", "bucket").agg(F.sum("documents").alias("documents"))
+    key = ["depth", *GROUP]
+    scoped = sketches.withColumn("depth", F.explode(F.lit([*range(len(key))]))).withColumns(
+        {name: F.when(F.col("depth") > depth, F.col(name)) for depth, name in enumerate(GROUP)}
+    )
+    merged = scoped.groupBy(*key, "signal", "bucket").agg(F.sum("documents").alias("documents"))
     names = [signal.name for signal in SIGNALS]
     entries = [F.when(F.col("signal") == name, F.struct("bucket", "documents")) for name in names]
-    listed = merged.groupBy(*group).agg(
+    listed = merged.groupBy(*key).agg(
         (F.sum("documents") / len(SIGNALS)).alias("size"),
-        *[F.sort_array(F.collect_list(own)).alias(name) for name, own in zip(names, entries)],
+        F.array(*[F.sort_array(F.collect_list(own)) for own in entries]).alias("sketches"),
     )
-    ranks = [F.col("size") * share for share in (0.25, 0.75)]
-    own = listed.withColumns({n: F.array(*[_quantile(F.col(n), r) for r in ranks]) for n in names})
-    if not group:
-        return own
-    key = group[:-1]
-    wider = _quartiles(sketches, key, half_trust).select(*key, F.struct(*names).alias("wider"))
-    both = look_up(own, wider, key) if key else own.withColumn("wider", wider.scalar())
-    trust = 1 / (1 + (half_trust / F.col("size")) ** 2)
 
-    def blend(of_group: Column, of_wider: Column) -> Column:
-        return trust * of_group + (1 - trust) * of_wider
+    def both(sketch: Column) -> Column:
+        return F.array(*[_quantile(sketch, F.col("size") * share) for share in (0.25, 0.75)])
+
+    return listed.select(*key, "size", F.flatten(F.transform("sketches", both)).alias("quartiles"))
 
-    return both.withColumns({name: F.zip_with(name, f"wider.{name}", blend) for name in names})
+
+def _blended(quartiles: DataFrame, half_trust: float) -> DataFrame:
+    """Draw each language's quartiles towards the corpus's, then each group's towards those."""
+    trust = 1 / (1 + (half_trust / F.col("size")) ** 2)
+    blend = F.zip_with("quartiles", "wider", lambda own, wider: trust * own + (1 - trust) * wider)
+    corpus, languages, groups = (quartiles.where(F.col("depth") == depth) for depth in range(3))
+    languages = languages.withColumn("wider", corpus.select("quartiles").scalar())
+    groups = look_up(groups, languages.select("lang", blend.alias("wider")), ["lang"])
+    return groups.select(*GROUP, blend.alias("quartiles"))
 
 
 def thresholds(sketches: DataFrame, tolerance: float = 3.0, half_trust: float = 20) -> DataFrame:
@@ -181,19 +188,19 @@ def thresholds(sketches: DataFrame, tolerance: float = 3.0, half_trust: float =
     language, which are drawn towards those of the corpus in the same way.
     """
 
-    def fences(signal: Signal) -> Column:
-        lower, upper = (F.col(signal.name)[number] for number in (0, 1))
+    def fences(number: int, signal: Signal) -> Column:
+        lower, upper = (F.col("quartiles")[2 * number + side] for side in (0, 1))
         margin = tolerance * F.greatest(upper - lower, F.lit(signal.min_spread))
         low = lower - margin if signal.low_is_bad else F.lit(0.0)
         return F.struct(low.alias("low"), (upper + margin).alias("high")).alias(signal.name)
 
-    quartiles = _quartiles(sketches, GROUP, half_trust)
-    return quartiles.select(*GROUP, F.struct(*map(fences, SIGNALS)).alias("fences"))
+    quartiles = _blended(stored(_quartiles(sketches)), half_trust)
+    return quartiles.select(*GROUP, F.struct(*starmap(fences, enumerate(SIGNALS))).alias("fences"))
 
 
 def fit_thresholds(measured: DataFrame, **options) -> DataFrame:
     """The ``thresholds`` of a corpus, stored."""
-    return stored(thresholds(stored(sketch_signals(measured)), **options))
+    return stored(thresholds(sketch_signals(measured), **options))
 
 
 def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
