@@ -9,7 +9,6 @@ A month that lacks a file of its record is partial, whatever else it holds. File
 displaces are never deleted: they go to ``_replaced`` beside the table.
 """
 
-import json
 import logging
 from collections.abc import Collection, Iterable, Mapping
 
@@ -36,8 +35,8 @@ logger = logging.getLogger(__name__)
 class MonthFolder:
     """What one listing of a month's folder says about it."""
 
-    def __init__(self, uri: str):
-        self.uri = uri
+    def __init__(self, uri: str, holds_lines: bool = False):
+        self.uri, self._holds_lines = uri, holds_lines
         self.sizes = storage.file_sizes(uri)
         self.record = storage.read_json(f"{uri}/{RECORD_NAME}")
 
@@ -48,8 +47,9 @@ class MonthFolder:
         return {name: self.sizes[name] for name in names}
 
     def markers(self) -> list[str]:
-        """This library's marker, and the ``NAME.done`` that other writers put beside a file."""
-        return [name for name in self.sizes if name == MARKER_NAME or name.endswith(".done")]
+        """This library's marker, and the ``NAME.done`` that other writers put beside lines."""
+        beside = [f"{name}.done" for name in self.data_files("json")] if self._holds_lines else []
+        return [name for name in (MARKER_NAME, *beside) if name in self.sizes]
 
     def is_partial(self) -> bool:
         """Whether a recorded file is missing or has another size."""
@@ -60,8 +60,8 @@ class MonthFolder:
         if self.is_partial() or not self.markers():
             return None
         try:
-            return storage.read_json(f"{self.uri}/{min(self.markers())}")["rows"]
-        except json.JSONDecodeError:
+            return storage.read_json(f"{self.uri}/{self.markers()[0]}")["rows"]
+        except (ValueError, KeyError, TypeError):
             return None
 
     def mark(self, rows: int) -> None:
@@ -155,7 +155,7 @@ class StagedMonths:
     def _folders(self, period: str) -> tuple[MonthFolder, MonthFolder]:
         source = f"{self.data_folder(self.uri)}/{month_folder(period)}"
         target = f"{self._root}/{self.table}/{month_folder(period, self._ledger['plain'])}"
-        return MonthFolder(source), MonthFolder(target)
+        return MonthFolder(source), MonthFolder(target, self._ledger["format"] != "parquet")
 
     def _is_waiting(self, source: MonthFolder, target: MonthFolder) -> bool:
         record = source.record or target.record

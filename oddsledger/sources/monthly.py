@@ -120,7 +120,7 @@ class MonthlyTable:
         """List the folders of all months, or of the chosen ones, one after the other."""
         for period, folder in layout.month_folders(self.folder):
             if periods is None or period in periods:
-                yield period, MonthFolder(folder)
+                yield period, MonthFolder(folder, holds_lines=self.file_format != "parquet")
 
     def sizes(self, periods: Collection[str] | None = None) -> dict[str, int]:
         """The bytes of the data files of each month, or chosen month, that has any."""

@@ -180,3 +180,10 @@ def test_a_month_whose_place_is_taken_fails_alone_and_doubles_nothing(spark, raw
     report = convert.convert_tables(spark, str(raw), str(out), keep_going=True)
     assert [action for _, action, *_ in outcomes_of(report)] == ["converted", "failed", "converted"]
     assert len(list(out.rglob("*.parquet"))) == read_table(spark, str(out), "outcomes").count() == 2
+
+
+def test_a_stray_marker_of_lines_does_not_finish_a_month_of_parquet(spark, raw, out):
+    place(out / "outcomes/2024/01", {"data.jsonl": b"{}", "data.jsonl.done": b'{"rows": 7}'})
+    land(raw, "outcomes", "2024/01", {})
+    report = convert.convert_tables(spark, str(raw), str(out))
+    assert outcomes_of(report) == [("2024-01", "converted", 1, 0)]
