@@ -74,7 +74,7 @@ class PieceModel:
         if faults := [fault for fault, found in unsupported.items() if found]:
             raise ValueError(f"the model in {path} {' and '.join(faults)}")
 
-        self.size = len(pieces)
+        self.size, self.longest_piece = len(pieces), max(map(len, id_of))
         self.begin_id, self.end_id = trainer.get(_BEGIN_ID, 1), trainer.get(_END_ID, 2)
         self.prefix = " " if normalizer.get(_DUMMY_PREFIX, 1) else ""
         self.is_control = kinds == _CONTROL
@@ -122,10 +122,6 @@ class PieceModel:
         """The piece that each pair of symbols spells, or ``NO_PIECE``."""
         return self._merged[self._pairs.get_indexer(_pair_keys(left, right))]
 
-    def merged_one(self, left: int, right: int) -> int:
-        key = left << 32 | right
-        return int(self._merged[self._pairs.get_loc(key)]) if key in self._pairs else NO_PIECE
-
     def may_join(self, code_points: np.ndarray) -> np.ndarray:
         """Whether each character and the next stand side by side in any piece."""
         return self._adjacent.get_indexer(_pair_keys(code_points[:-1], code_points[1:])) >= 0

@@ -3,10 +3,15 @@
 The distinct words of a batch lie in one flat array of symbols. Each pass finds every word's
 best-ranked pair with a segmented minimum, merges the leftmost such pair in all words at once, and
 compacts the array. Words leave when they have no pair left. Nothing is shuffled.
+
+A very long word goes through the same passes as many overlapping windows. That is exact, because a
+row of pieces is a word's encoding as soon as every two neighbours are the encoding of their own
+characters, and neighbours that come out of one window are.
 """
 
-import heapq
 from collections.abc import Callable
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +24,10 @@ from oddsledger.llm.frames import or_empty
 from oddsledger.llm.piece_model import NO_PIECE, SPACE_MARK, PieceModel
 
 # A word needs one pass per merge, so passes over a longer one would take quadratic time.
-_LONGEST_IN_PASSES = 256
+_LONGEST_UNCUT = 256
+_BLOCK = 32
+_GUESSES = 4
+_WINDOWS_AT_ONCE = 8192
 
 
 def _merge_in_passes(model: PieceModel, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
@@ -48,28 +56,92 @@ def _merge_in_passes(model: PieceModel, text: np.ndarray, starts: np.ndarray, le
         lengths = lengths[merging] - 1
 
 
-def _merge_long_word(model: PieceModel, word: np.ndarray) -> None:
-    """The same merges in the same order for one overlong word, taken from a heap."""
-    symbols, end = word.tolist(), len(word)
-    before, after = list(range(-1, end)), list(range(1, end + 1))
-    heap = []
+def _merged_windows(
+    model: PieceModel, text: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Merge a copy of each distinct window. Also gives how far each copy lies from its window."""
+    lengths = stops - starts
+    copies = arrays.pack(text[arrays.ranges(starts, lengths)], arrays.offsets_of(lengths))
+    windows = copies.dictionary_encode()
+    symbols, offsets = arrays.unpack(windows.dictionary, text.dtype)
+    symbols = symbols.copy()
+    _merge_in_passes(model, symbols, offsets[:-1], np.diff(offsets))
+    return symbols, offsets[np.asarray(windows.indices)] - starts
+
+
+def _in_portions(numbers: np.ndarray) -> list[np.ndarray]:
+    return [numbers[at : at + _WINDOWS_AT_ONCE] for at in range(0, len(numbers), _WINDOWS_AT_ONCE)]
+
+
+class _Blocks(NamedTuple):
+    """Consecutive parts of words. A block's window looks ahead as far as its ``horizon``."""
 
-    def offer(at: int) -> None:
-        if at >= 0 and after[at] < end:
-            pair = symbols[at], symbols[after[at]]
-            if (piece := model.merged_one(*pair)) != NO_PIECE:
-                heapq.heappush(heap, (int(model.ranks[piece]), at, after[at], pair, piece))
+    word: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
+    horizon: np.ndarray
+    is_last: np.ndarray
 
-    for at in range(end):
-        offer(at)
-    while heap:
-        _, at, other, pair, piece = heapq.heappop(heap)
-        if (symbols[at], symbols[other]) == pair:
-            symbols[at], symbols[other] = piece, NO_PIECE
-            after[at], before[after[other]] = after[other], at
-            offer(before[at])
-            offer(at)
-    word[:] = symbols
+    @classmethod
+    def cut(cls, starts: np.ndarray, lengths: np.ndarray, size: int) -> "_Blocks":
+        counts = np.maximum(lengths // size, 1)
+        word = np.repeat(np.arange(len(starts)), counts)
+        start = starts[word] + size * arrays.ranges(np.zeros_like(counts), counts)
+        end = (starts + lengths)[word]
+        is_last = start + 2 * size > end
+        stop = np.where(is_last, end, start + size)
+        return cls(word, start, stop, np.minimum(stop + size, end), is_last)
+
+
+def _overhangs(model: PieceModel, text: np.ndarray, blocks: _Blocks) -> np.ndarray:
+    """How far each block's last piece reaches into the next block, whose window starts there.
+
+    That depends on where the block's own window starts. Most text falls into step within a few
+    pieces, so only starts that some window leads to are tried. Periodic text never does, and gets
+    all starts at once; few of its windows are distinct.
+    """
+    overhang = np.full((len(blocks.word), model.longest_piece), -1, np.int16)
+    overhang[blocks.is_last] = 0
+    wanted = np.zeros(overhang.shape, bool)
+    wanted[:, 0] = True
+    for guess in range(_GUESSES + 1):
+        if guess == _GUESSES:
+            unsettled = blocks.word[(wanted & (overhang < 0)).any(1)]
+            wanted[np.isin(blocks.word, unsettled)] = True
+        for tried in _in_portions(np.flatnonzero(wanted & (overhang < 0))):
+            block, skip = np.divmod(tried, model.longest_piece)
+            starts = blocks.start[block] + skip
+            symbols, shift = _merged_windows(model, text, starts, blocks.horizon[block])
+            borders = np.append(np.flatnonzero(symbols != NO_PIECE), len(symbols))
+            stops = blocks.stop[block] + shift
+            overhang[block, skip] = borders[np.searchsorted(borders, stops)] - stops
+            wanted[block + 1, overhang[block, skip]] = True
+    chain = accumulate(overhang, lambda skip, of_block: of_block[skip], initial=0)
+    return np.fromiter(chain, np.int64)[1:]
+
+
+def _merge_in_windows(
+    model: PieceModel, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> None:
+    """``_merge_in_passes`` for long words, in a number of passes that does not grow with them.
+
+    Two windows in a row must agree on the piece at which one takes over from the other. A word in
+    which they do not is merged again with windows of twice the size.
+    """
+    characters, size = text.copy(), max(_BLOCK, model.longest_piece)
+    while len(starts):
+        blocks = _Blocks.cut(starts, lengths, size)
+        overhang = _overhangs(model, characters, blocks)
+        first, stop = blocks.start + np.roll(overhang, 1), blocks.stop + overhang
+        foreseen = np.empty(len(first), text.dtype)
+        for own in _in_portions(np.arange(len(first))):
+            symbols, shift = _merged_windows(model, characters, first[own], blocks.horizon[own])
+            place = arrays.ranges(first[own], stop[own] - first[own])
+            text[place] = symbols[place + np.repeat(shift, stop[own] - first[own])]
+            foreseen[own] = symbols.take(stop[own] + shift, mode="clip")
+        inner = np.flatnonzero(~blocks.is_last)
+        again = np.unique(blocks.word[inner[foreseen[inner] != text[stop[inner]]]])
+        starts, lengths, size = starts[again], lengths[again], 2 * size
 
 
 def _encode_words(model: PieceModel, words: pa.Array) -> pa.ListArray:
@@ -84,10 +156,9 @@ def _encode_words(model: PieceModel, words: pa.Array) -> pa.ListArray:
     border[offsets] = True
     cuts = np.flatnonzero(border)
     starts, lengths = cuts[:-1], np.diff(cuts)
-    short = lengths <= _LONGEST_IN_PASSES
+    short = lengths <= _LONGEST_UNCUT
     _merge_in_passes(model, symbols, starts[short], lengths[short])
-    for start, length in zip(starts[~short], lengths[~short]):
-        _merge_long_word(model, symbols[start : start + length])
+    _merge_in_windows(model, symbols, starts[~short], lengths[~short])
 
     unknown = symbols >= model.size
     widths = (symbols != NO_PIECE).astype(np.int64)

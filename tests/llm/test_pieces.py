@@ -6,6 +6,7 @@ import random
 import struct
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from oddsledger.llm import pieces, queries
-from oddsledger.llm.piece_model import PieceModel
+from oddsledger.llm.piece_model import NO_PIECE, PieceModel
 from tests.llm.corpus import ODD_TEXTS, numbered, records, with_clashes
 
 MODEL_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -52,6 +53,50 @@ def test_overlong_words_take_the_same_merges(model, library):
     assert found.to_pylist() == library.encode([*texts, letters], add_bos=True, add_eos=True)
 
 
+@settings(database=None, deadline=None, max_examples=100)
+@given(st.lists(st.tuples(st.text("aeinst -=.", min_size=1, max_size=7), st.integers(1, 400))))
+def test_periodic_runs_of_any_phase_take_the_same_merges(model, library, repeats):
+    runs = [unit * count for unit, count in repeats]
+    found = pieces.encode_batch(model, pa.array([*runs, "".join(runs)]), marks=False)
+    assert found.to_pylist() == library.encode([*runs, "".join(runs)])
+
+
+def test_a_longer_word_takes_no_longer_windows(model, library, monkeypatch):
+    longest, in_passes = [], pieces._merge_in_passes
+
+    def watched(model, text, starts, lengths):
+        longest.append(lengths.max(initial=0))
+        in_passes(model, text, starts, lengths)
+
+    monkeypatch.setattr(pieces, "_merge_in_passes", watched)
+    texts = ["".join(random.Random(2).choices("aeinrst", k=300_000)), "a" * 100_001, " " * 100_001]
+    found = pieces.encode_batch(model, pa.array(texts), marks=False)
+    assert found.to_pylist() == library.encode(texts)
+    assert max(longest) < 100 and sum(longest) < 3000
+
+
+class Staircase:
+    """A made-up model in which symbol n pairs with n + 1, and the later pair always goes first.
+
+    So a word's last symbol decides how its first ones pair up, however long it is.
+    """
+
+    longest_piece = 2
+    ranks = np.append(np.arange(2000)[::-1], 2000)
+
+    def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.where((right == left + 1) & (right < 1000), 1000 + left, NO_PIECE)
+
+
+@pytest.mark.parametrize("length", [63, 64, 65, 300, 301, 999])
+def test_windows_widen_until_they_see_what_decides_a_merge(length):
+    whole, in_windows = np.tile(np.arange(length, dtype=np.int32), (2, 2))
+    words = np.array([0, length + 1]), np.array([length, length - 1])
+    pieces._merge_in_passes(Staircase(), whole, *words)
+    pieces._merge_in_windows(Staircase(), in_windows, *words)
+    assert in_windows.tolist() == whole.tolist()
+
+
 def test_columns_round_trip_odd_rows(spark, model, library):
     texts = [*ODD_TEXTS, "a▁b"] * 2
     docs = with_clashes(numbered(spark, texts), "ids", "n_tokens")
