@@ -1,7 +1,8 @@
 """A gated recurrent network with a class-factored softmax, as one task trains and runs it.
 
 P(symbol | state) is P(class | state) x P(symbol | class, state), where a class is a run of
-consecutive symbols. So a prediction costs about twice the square root of the vocabulary.
+consecutive symbols. So a prediction costs about twice the square root of the symbols. Words that
+share a symbol are told apart by the further levels of ``class_trees``, and by their own embeddings.
 
 Texts run side by side in *lanes*, a *window* of steps at a time. Activations are laid out as
 (step, unit, lane). The state passes from window to window; gradients stop at the window's start.
@@ -15,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 
 from oddsledger.llm import arrays
+from oddsledger.llm.class_trees import ClassTrees, add_to_rows
 
 # The symbol that closes a text. As an input it opens the next one, from a zero state.
 END = 0
@@ -23,6 +25,7 @@ _WINDOW = 16
 _MOST_LANES = 512
 _FEWEST_UPDATES = 100
 _ADAM_DECAYS = 0.9, 0.99
+_ROW_RATE_FACTOR = 20
 
 
 class Weights(NamedTuple):
@@ -34,15 +37,22 @@ class Weights(NamedTuple):
     gate_bias: np.ndarray
     classes: np.ndarray
     members: np.ndarray
+    forks: np.ndarray
+    leaves: np.ndarray
 
 
 @dataclass(frozen=True)
 class Shape:
-    """The size of a network. Its weights are one flat vector, so that tasks can average them."""
+    """The size of a network. Its weights are one flat vector, so that tasks can average them.
+
+    ``depth`` is that of the class trees, whose forks and leaves have ``rows`` of weights each.
+    """
 
     hidden: int = 16
     classes: int = 32
     class_size: int = 32
+    depth: int = 12
+    rows: int = 16_384
 
     @property
     def symbols(self) -> int:
@@ -52,7 +62,8 @@ class Shape:
     def _dimensions(self) -> list[tuple[int, ...]]:
         hidden, classes, members = self.hidden, self.classes, self.class_size
         cell = [(self.symbols, hidden), (3 * hidden, hidden), (3 * hidden, hidden), (3 * hidden, 1)]
-        return [*cell, (classes, hidden + 1), (classes, members, hidden + 1)]
+        softmax = [(classes, hidden + 1), (classes, members, hidden + 1)]
+        return [*cell, *softmax, (self.rows, hidden), (self.rows, hidden)]
 
     def views(self, flat: np.ndarray) -> Weights:
         parts = np.split(flat, np.cumsum([math.prod(shape) for shape in self._dimensions])[:-1])
@@ -83,9 +94,10 @@ class _Trace(NamedTuple):
     states: np.ndarray
 
 
-def _forward(weights: Weights, inputs: np.ndarray, state: np.ndarray) -> _Trace:
-    hidden = len(state)
-    embedded = weights.embedding.take(inputs, axis=0)
+def _forward(weights: Weights, trees: ClassTrees, inputs: np.ndarray, state: np.ndarray) -> _Trace:
+    hidden, (at, nodes) = len(state), trees.leaves(inputs)
+    embedded = weights.embedding.take(trees.symbols(inputs), axis=0)
+    embedded.reshape(-1, hidden)[at] += weights.leaves.take(trees.rows[nodes], axis=0)
     continues = (inputs != END).astype(state.dtype)
     gates = weights.inputs @ embedded.transpose(0, 2, 1)
     previous, recalled, states = np.empty((3, len(inputs), *state.shape), state.dtype)
@@ -106,14 +118,13 @@ def _forward(weights: Weights, inputs: np.ndarray, state: np.ndarray) -> _Trace:
     return _Trace(embedded, continues, previous, gates, recalled, states)
 
 
-def _backward(
-    weights: Weights, inputs: np.ndarray, trace: _Trace, d_states: np.ndarray, grads: Weights
-) -> None:
+def _backward(weights: Weights, trace: _Trace, d_states: np.ndarray, grads: Weights) -> np.ndarray:
+    """Add the cell's gradient to ``grads``, and return that of the embedded inputs."""
     hidden, lanes = trace.states.shape[1:]
     d_state = np.zeros_like(trace.states[0])
     d_gate, d_embedded = np.empty_like(trace.gates[0]), np.empty_like(trace.embedded)
     d_reset, d_update, d_candidate = d_gate.reshape(3, hidden, lanes)
-    for step in reversed(range(len(inputs))):
+    for step in reversed(range(len(d_states))):
         reset, update, candidate = trace.gates[step].reshape(3, hidden, lanes)
         d_state += d_states[step]
         d_kept = d_state * update
@@ -128,9 +139,7 @@ def _backward(
         d_candidate[:] = d_recalled
         grads.recurrent[:] += d_gate @ trace.previous[step].T
         d_state = (d_kept + weights.recurrent.T @ d_gate) * trace.continues[step]
-    symbols = inputs.ravel().astype(np.intp)
-    for unit, column in enumerate(d_embedded.reshape(-1, hidden).T):
-        grads.embedding[:, unit] += np.bincount(symbols, column, len(grads.embedding))
+    return d_embedded.reshape(-1, hidden)
 
 
 def _log_softmax(logits: np.ndarray, chosen: np.ndarray, with_slopes: bool) -> np.ndarray:
@@ -147,22 +156,26 @@ def _log_softmax(logits: np.ndarray, chosen: np.ndarray, with_slopes: bool) -> n
 
 def run_window(
     weights: Weights,
+    trees: ClassTrees,
     inputs: np.ndarray,
     targets: np.ndarray,
     state: np.ndarray,
     grads: Weights | None = None,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The targets' log probabilities and the last state. Adds the loss's gradient to ``grads``."""
-    trace = _forward(weights, inputs, state)
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The log probabilities of the targets' symbols, the tilts of their leaves, and the last state.
+
+    The loss is minus the sum of both, and its gradient is added to ``grads``.
+    """
+    trace, symbols = _forward(weights, trees, inputs, state), trees.symbols(targets).ravel()
     _, class_size, width = weights.members.shape
     # Sorted by target, the predictions of one class are a single matrix product.
-    order = np.argsort(targets, axis=None, kind="stable")
+    order = np.argsort(symbols, kind="stable")
     back = np.empty_like(order)
     back[order] = np.arange(len(order))
     with_ones = np.ones((*targets.shape, width), state.dtype)
     with_ones[..., :-1] = trace.states.transpose(0, 2, 1)
     states = with_ones.reshape(-1, width).take(order, axis=0)
-    symbols = targets.ravel()[order].astype(np.intp)
+    symbols = symbols[order].astype(np.intp)
     classes = symbols // class_size
     spans = [(classes[at], slice(at, at + count)) for at, count in zip(*arrays.runs(classes))]
 
@@ -172,27 +185,39 @@ def run_window(
         np.matmul(weights.members[own], states[span].T, out=of_members[:, span])
     log_p = _log_softmax(of_classes, classes, grads is not None)
     log_p += _log_softmax(of_members, symbols - classes * class_size, grads is not None)
+    tilts, (at, nodes) = np.zeros_like(log_p), trees.leaves(targets.ravel()[order])
+    tilts[at], d_tilted = trees.tilts(weights.forks, nodes, states[at, :-1], grads and grads.forks)
 
     if grads is not None:
         grads.classes[:] += of_classes @ states
         d_states = of_classes.T @ weights.classes[:, :-1]
+        d_states[at] += d_tilted
         for own, span in spans:
             grads.members[own] += of_members[:, span] @ states[span]
             d_states[span] += of_members[:, span].T @ weights.members[own, :, :-1]
         by_step = d_states.take(back, axis=0).reshape(*targets.shape, -1).transpose(0, 2, 1)
-        _backward(weights, inputs, trace, by_step, grads)
-    return log_p[back].reshape(targets.shape), trace.states[-1]
+        d_embedded, (at, nodes) = _backward(weights, trace, by_step, grads), trees.leaves(inputs)
+        add_to_rows(grads.embedding, trees.symbols(inputs), d_embedded.T)
+        add_to_rows(grads.leaves, trees.rows[nodes], d_embedded[at].T)
+    return log_p[back].reshape(targets.shape), tilts[back].reshape(targets.shape), trace.states[-1]
 
 
-def train(shape: Shape, flat: np.ndarray, symbols: np.ndarray, learning_rate: float) -> None:
-    """Improve ``flat`` by one pass of Adam over texts laid end to end, each closed by ``END``."""
-    lanes = int(np.clip(len(symbols) // (_WINDOW * _FEWEST_UPDATES), 1, _MOST_LANES))
-    steps = math.ceil(len(symbols) / lanes)
+def train(
+    shape: Shape, trees: ClassTrees, flat: np.ndarray, codes: np.ndarray, learning_rate: float
+) -> None:
+    """Improve ``flat`` by one pass of Adam over texts laid end to end, each closed by ``END``.
+
+    The rows of the trees take Adagrad steps, as Adam would move a rare word too far at one sight.
+    """
+    lanes = int(np.clip(len(codes) // (_WINDOW * _FEWEST_UPDATES), 1, _MOST_LANES))
+    steps = math.ceil(len(codes) / lanes)
     # The last lane is filled up from the first text again.
-    targets = np.resize(symbols, (lanes, steps)).T.copy()
-    inputs = np.resize(np.roll(symbols, 1), (lanes, steps)).T.copy()
-    gradient, mean, square = np.zeros((3, len(flat)), flat.dtype)
+    targets = np.resize(codes, (lanes, steps)).T.copy()
+    inputs = np.resize(np.roll(codes, 1), (lanes, steps)).T.copy()
+    gradient, dense = np.zeros_like(flat), len(flat) - 2 * shape.rows * shape.hidden
     weights, grads = shape.views(flat), shape.views(gradient)
+    (mean, square), energy = np.zeros((2, dense), flat.dtype), np.ones(2 * shape.rows, flat.dtype)
+    of_dense, of_rows = gradient[:dense], gradient[dense:].reshape(-1, shape.hidden)
     state = np.zeros((shape.hidden, lanes), flat.dtype)
     fast, slow = _ADAM_DECAYS
     # Fewer lanes give noisier gradients.
@@ -200,11 +225,14 @@ def train(shape: Shape, flat: np.ndarray, symbols: np.ndarray, learning_rate: fl
     for update, start in enumerate(range(0, steps, _WINDOW), 1):
         window = slice(start, start + _WINDOW)
         gradient[:] = 0
-        _, state = run_window(weights, inputs[window], targets[window], state, grads)
-        mean += (1 - fast) * (gradient - mean)
-        square += (1 - slow) * (gradient * gradient - square)
+        *_, state = run_window(weights, trees, inputs[window], targets[window], state, grads)
+        mean += (1 - fast) * (of_dense - mean)
+        square += (1 - slow) * (of_dense * of_dense - square)
         unbiased = rate * math.sqrt(1 - slow**update) / (1 - fast**update)
-        flat -= unbiased * mean / (np.sqrt(square) + 1e-3)
+        flat[:dense] -= unbiased * mean / (np.sqrt(square) + 1e-3)
+        energy += np.einsum("rh,rh->r", of_rows, of_rows)
+        of_rows *= (_ROW_RATE_FACTOR * learning_rate / np.sqrt(energy))[:, None]
+        flat[dense:] -= gradient[dense:]
 
 
 def _lane_places(lengths: np.ndarray) -> tuple[np.ndarray, int, int]:
@@ -221,22 +249,23 @@ def _lane_places(lengths: np.ndarray) -> tuple[np.ndarray, int, int]:
 
 
 def log_likelihoods(
-    shape: Shape, flat: np.ndarray, symbols: np.ndarray, offsets: np.ndarray
+    shape: Shape, trees: ClassTrees, flat: np.ndarray, codes: np.ndarray, offsets: np.ndarray
 ) -> np.ndarray:
-    """The natural log probability of each text, with its state carried through to its ``END``."""
-    lengths = np.diff(offsets)
-    starts, lanes, steps = _lane_places(lengths)
-    places = [slice(start, start + length) for start, length in zip(starts, lengths)]
-    laid_out = np.full(lanes * steps, END, symbols.dtype)
-    for place, text in zip(places, np.split(symbols, offsets[1:-1])):
-        laid_out[place] = text
-    stream = np.full((steps + 1, lanes), END, symbols.dtype)
+    """Two rows of natural logs: each token's symbol probability, and the tilt of its leaf.
+
+    The state is carried through every text to its ``END``.
+    """
+    starts, lanes, steps = _lane_places(np.diff(offsets))
+    places = arrays.ranges(starts, np.diff(offsets))
+    laid_out = np.full(lanes * steps, END, codes.dtype)
+    laid_out[places] = codes
+    stream = np.full((steps + 1, lanes), END, codes.dtype)
     stream[1:] = laid_out.reshape(lanes, steps).T
 
     weights, state = shape.views(flat), np.zeros((shape.hidden, lanes), flat.dtype)
-    log_p, length = np.empty((lanes, steps), flat.dtype), _WINDOW * _MOST_LANES // lanes
+    logs, length = np.empty((2, lanes, steps), flat.dtype), _WINDOW * _MOST_LANES // lanes
     for start in range(0, steps, length):
         window = slice(start, start + length)
-        found, state = run_window(weights, stream[:-1][window], stream[1:][window], state)
-        log_p[:, window] = found.T
-    return np.array([log_p.ravel()[place].sum(dtype=np.float64) for place in places])
+        *found, state = run_window(weights, trees, stream[:-1][window], stream[1:][window], state)
+        logs[..., window] = np.transpose(found, (0, 2, 1))
+    return logs.reshape(2, -1).take(places, axis=1)

@@ -1,13 +1,15 @@
 """Score whole documents with a gated recurrent language model that is trained on the corpus.
 
-Tokens are the words of a text, with A-Z in lower case, and then one end token. The network predicts
-a bounded set of symbols: the end, the commonest words, and buckets into which all other words fall
-by their last two bytes. Within a bucket a word has its add-one count, with one slot for an unseen
-word, so the model is a distribution over the whole vocabulary, however large that grows.
+Tokens are the words of a text, with A-Z in lower case, and then one end token. The network first
+predicts a symbol: the end, one of the commonest words, or a bucket of all other words with the same
+last two bytes. From its bucket, a word's hash leads through further class levels, each conditioned
+on the state, to a leaf that also names its input embedding. Words that meet in one of the million
+leaves share it by their add-one counts, and each bucket has one slot for an unseen word. So the
+model is a distribution over the whole vocabulary, however large that grows.
 
 Words are known by a 64-bit hash. Their counts stay a table: frequent ones travel to the tasks, and
 all others are joined. Texts are read twice, to count and to encode them; training and scoring read
-the stored symbols, which take a third of the space.
+the stored codes.
 """
 
 import math
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from oddsledger.functions.batches import Batches
 from oddsledger.llm import arrays, gru
+from oddsledger.llm.class_trees import ClassTrees
 from oddsledger.llm.frames import or_empty, uniform
 from oddsledger.session import stored
 
@@ -31,6 +34,8 @@ _BUCKETS = 256
 # A token is frequent if it makes up this share of all, so at most two million can be.
 _FREQUENT_SHARE = 1 / 2_000_000
 _CHUNK_TOKENS = 5_000_000
+_CODE, _CHANGE = np.dtype("<u4"), np.dtype("<f2")
+_CHANGES_PER_ROW = 1024
 _SUMS = "doc_id long, n_tokens long, n_known long, log_counts double, log_mass double"
 
 
@@ -65,6 +70,11 @@ def _chunks(batches: Batches, column: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
+def _leaves(tokens: np.ndarray, depth: int) -> np.ndarray:
+    """Each word's leaf: the bits above its lowest byte are a path down from its bucket."""
+    return (tokens & _BUCKETS - 1) << depth | tokens >> 8 & (1 << depth) - 1
+
+
 @dataclass(frozen=True)
 class _Lexicon:
     """The frequent tokens, the end first and then by falling count, and each symbol's mass."""
@@ -72,52 +82,54 @@ class _Lexicon:
     tokens: pd.Index
     counts: np.ndarray
     mass: np.ndarray
+    depth: int
 
     def encode(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Each text's sums over frequent tokens, the ``rare`` tokens left over, and its symbols."""
+        """Each text's sums over frequent tokens, the ``rare`` tokens left over, and its codes."""
         tokens, offsets = _tokens(batch["text"])
         ranks, own = self.tokens.get_indexer(tokens), len(self.mass) - _BUCKETS
-        symbols = np.where((ranks >= 0) & (ranks < own), ranks, own + (tokens & (_BUCKETS - 1)))
+        is_common, leaves = (ranks >= 0) & (ranks < own), _leaves(tokens, self.depth)
+        symbols = np.where(is_common, ranks, own + (leaves >> self.depth))
         counts, rare = self.counts[ranks], np.flatnonzero(ranks < 0)
         counts[rare] = 0
+        bounds = np.searchsorted(rare, offsets)
+        rare_at = (rare - offsets[arrays.row_numbers(bounds)]).astype(np.int32)
         columns = {
             "doc_id": batch["doc_id"],
             "n_tokens": np.diff(offsets),
             "n_known": arrays.row_sums(counts > 0, offsets, np.int64),
             "log_counts": arrays.row_sums(np.log10(counts + 1), offsets),
             "log_mass": arrays.row_sums(np.log10(np.maximum(self.mass, 1))[symbols], offsets),
-            "rare": arrays.to_lists(tokens[rare], np.searchsorted(rare, offsets)),
-            "symbols": arrays.pack(symbols.astype(_symbol_type(len(self.mass))), offsets),
+            "rare": arrays.to_lists(tokens[rare], bounds),
+            "rare_at": arrays.to_lists(rare_at, bounds),
+            "codes": arrays.pack(np.where(is_common, ranks, own + leaves).astype(_CODE), offsets),
             "draw": batch["draw"],
         }
         return pa.record_batch(columns)
 
 
-def _lexicon(counts: DataFrame, total: int, symbols: int) -> _Lexicon:
+def _vocabulary(counts: DataFrame, total: int, shape: gru.Shape) -> tuple[_Lexicon, ClassTrees]:
     words = counts.where(F.col("token") != _END_TOKEN)
     frequent = words.where(F.col("count") >= total * _FREQUENT_SHARE).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
-    bucket = F.col("token").bitwiseAND(_BUCKETS - 1).alias("bucket")
-    of_buckets = words.groupBy(bucket).agg(F.sum("count"), F.count("*")).collect()
-    ends = total - sum(occurrences for _, occurrences, _ in of_buckets)
+    leaf_mass = np.zeros(_BUCKETS << shape.depth, np.int64)
+    by_leaf = words.groupBy(F.col("token").bitwiseAND(len(leaf_mass) - 1))
+    of_leaves = by_leaf.agg(F.sum("count"), F.count("*")).toArrow()
+    low_bits, occurrences, distinct = map(np.asarray, of_leaves.columns)
     tokens = np.append(_END_TOKEN, np.asarray(frequent["token"]))
-    tallies = np.append(ends, np.asarray(frequent["count"]))
+    tallies = np.append(total - occurrences.sum(), np.asarray(frequent["count"]))
 
-    own, mass = symbols - _BUCKETS, np.zeros(symbols, np.int64)
+    own, mass = shape.symbols - _BUCKETS, np.zeros(shape.symbols, np.int64)
+    leaf_mass[_leaves(low_bits, shape.depth)] = occurrences + distinct
+    np.subtract.at(leaf_mass, _leaves(tokens[1:own], shape.depth), tallies[1:own] + 1)
     mass[: min(own, len(tokens))] = tallies[:own] + 1
-    mass[own:] = 1
-    for number, occurrences, distinct in of_buckets:
-        mass[own + number] += occurrences + distinct
-    np.subtract.at(mass, own + (tokens[1:own] & (_BUCKETS - 1)), tallies[1:own] + 1)
-    return _Lexicon(pd.Index(tokens), tallies, mass)
-
-
-def _symbol_type(symbols: int) -> np.dtype:
-    return np.min_scalar_type(symbols).newbyteorder("<")
+    mass[own:] = leaf_mass.reshape(_BUCKETS, -1).sum(1) + 1
+    lexicon = _Lexicon(pd.Index(tokens), tallies, mass, shape.depth)
+    return lexicon, ClassTrees.grow(own, shape.depth, leaf_mass, shape.rows)
 
 
 def _encoded(docs: DataFrame, lexicon: _Lexicon, draw: Column) -> DataFrame:
-    """The texts as stored symbols. ``draw`` tells when a text is trained on, and null is never."""
+    """The texts as stored codes. ``draw`` tells when a text is trained on, and null is never."""
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
         return map(lexicon.encode, arrays.in_slices(batches))
@@ -125,38 +137,55 @@ def _encoded(docs: DataFrame, lexicon: _Lexicon, draw: Column) -> DataFrame:
     texts = docs.select(
         F.col("doc_id").cast("long"), or_empty("text").alias("text"), draw.alias("draw")
     )
-    encoded = texts.mapInArrow(encode, f"{_SUMS}, rare array<long>, symbols binary, draw double")
+    schema = f"{_SUMS}, rare array<long>, rare_at array<int>, codes binary, draw double"
+    encoded = texts.mapInArrow(encode, schema)
     return stored(encoded.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _symbol_chunks(batches: Batches, shape: gru.Shape) -> Iterator[pa.Table]:
+def _code_chunks(batches: Batches) -> Iterator[pa.Table]:
     def unpacked(batch: pa.RecordBatch) -> pa.RecordBatch:
-        symbols = arrays.to_lists(*arrays.unpack(batch["symbols"], _symbol_type(shape.symbols)))
-        return batch.drop_columns("symbols").append_column("symbols", symbols)
+        codes = arrays.to_lists(*arrays.unpack(batch["codes"], _CODE))
+        return batch.drop_columns("codes").append_column("codes", codes)
+
+    return _chunks(map(unpacked, batches), "codes")
 
-    return _chunks(map(unpacked, batches), "symbols")
+
+def _mean_change(changes: DataFrame, size: int) -> np.ndarray:
+    """Average vectors that come in blocks, by what each has ``seen``. Tasks add as they read."""
+
+    def average(batches: Batches) -> Iterator[pa.RecordBatch]:
+        sums, seen = np.zeros((2, size))
+        for batch in batches:
+            values, offsets = arrays.unpack(batch["change"], _CHANGE)
+            places = arrays.ranges(np.asarray(batch["place"]), np.diff(offsets))
+            shares = np.repeat(np.asarray(batch["seen"]), np.diff(offsets))
+            sums += np.bincount(places, shares * values, size)
+            seen += np.bincount(places, shares, size)
+        moved = np.flatnonzero(sums)
+        yield pa.record_batch({"place": moved, "mean": sums[moved] / seen[moved]})
+
+    means = changes.repartition("place").mapInArrow(average, "place long, mean double").toArrow()
+    return np.bincount(np.asarray(means["place"]), np.asarray(means["mean"]), size)
 
 
 def _averaged(
-    encoded: DataFrame, shape: gru.Shape, start: np.ndarray, learning_rate: float
+    encoded: DataFrame, shape: gru.Shape, trees: ClassTrees, start: np.ndarray, rate: float
 ) -> np.ndarray:
     """Train a copy of the weights in every task, and average the copies by the tokens they saw."""
 
     def train(batches: Batches) -> Iterator[pa.RecordBatch]:
-        weights, seen = start.copy(), 0
-        for chunk in _symbol_chunks(batches, shape):
-            symbols, _ = arrays.from_lists(chunk["symbols"])
-            gru.train(shape, weights, symbols, learning_rate)
-            seen += len(symbols)
+        weights, seen = start.copy(), 0.0
+        for chunk in _code_chunks(batches):
+            codes, _ = arrays.from_lists(chunk["codes"])
+            gru.train(shape, trees, weights, codes, rate)
+            seen += len(codes)
         if seen:
-            places, shares = np.arange(len(weights)), np.full(len(weights), float(seen))
-            yield pa.record_batch([places, shares * weights, shares], ["place", "sum", "share"])
+            places = np.arange(0, len(start), _CHANGES_PER_ROW)
+            change = arrays.pack((weights - start).astype(_CHANGE), np.append(places, len(start)))
+            yield pa.record_batch({"place": places, "change": change, "seen": [seen] * len(places)})
 
-    copies = encoded.select("symbols").mapInArrow(train, "place long, sum double, share double")
-    means = copies.groupBy("place").agg((F.sum("sum") / F.sum("share")).alias("mean")).toArrow()
-    averaged = start.copy()
-    averaged[np.asarray(means["place"])] = np.asarray(means["mean"])
-    return averaged
+    changes = encoded.select("codes").mapInArrow(train, "place long, change binary, seen double")
+    return start + _mean_change(changes, len(start)).astype(start.dtype)
 
 
 @dataclass(frozen=True)
@@ -166,6 +195,7 @@ class LanguageModel:
     distinct_tokens: int
     lexicon: _Lexicon
     shape: gru.Shape
+    trees: ClassTrees
     weights: np.ndarray
     corpus: DataFrame
 
@@ -185,26 +215,37 @@ class LanguageModel:
         return self._scores(self.corpus)
 
     def _network_scores(self, encoded: DataFrame) -> DataFrame:
-        shape, weights = self.shape, self.weights
+        """Only the join tells whether a rare token was seen, so its tilt is kept apart."""
+        network = self.shape, self.trees, self.weights
 
         def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for chunk in _symbol_chunks(batches, shape):
-                logs = gru.log_likelihoods(shape, weights, *arrays.from_lists(chunk["symbols"]))
-                scored = chunk.append_column("log_symbols", pa.array(logs / math.log(10)))
-                yield from scored.drop_columns("symbols").to_batches()
-
-        schema = f"{_SUMS}, row long, log_symbols double"
-        return stored(encoded.drop("rare", "draw").mapInArrow(run, schema))
+            for chunk in _code_chunks(batches):
+                codes, offsets = arrays.from_lists(chunk["codes"])
+                of_symbols, tilts = gru.log_likelihoods(*network, codes, offsets)
+                rare_at, bounds = arrays.from_lists(chunk["rare_at"])
+                rare = rare_at + offsets[arrays.row_numbers(bounds)]
+                scored = chunk.append_column("tilt", arrays.to_lists(tilts[rare], bounds))
+                tilts[rare] = 0
+                logs = pa.array(arrays.row_sums(of_symbols + tilts, offsets))
+                scored = scored.append_column("log_network", logs)
+                yield from scored.drop_columns(["codes", "rare_at"]).to_batches()
+
+        schema = f"{_SUMS}, rare array<long>, row long, tilt array<float>, log_network double"
+        return stored(encoded.drop("draw").mapInArrow(run, schema))
 
     def _scores(self, encoded: DataFrame) -> DataFrame:
         scored = self._network_scores(encoded)
-        rare = encoded.select("row", F.explode("rare").alias("token")).join(self.counts, "token")
-        found = rare.groupBy("row").agg(
-            F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
+        rare = scored.select("row", F.inline(F.arrays_zip("rare", "tilt")).alias("token", "tilt"))
+        seen = rare.join(self.counts, "token")
+        found = seen.groupBy("row").agg(
+            F.count("*").alias("rare_known"),
+            F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"),
+            F.sum("tilt").alias("rare_tilts"),
         )
+        log_network = F.col("log_network") + F.coalesce("rare_tilts", F.lit(0.0))
         log_counts = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))
         log_total = math.log10(self.train_tokens + self.distinct_tokens + 1)
-        score = F.col("log_symbols") + log_counts - F.col("log_mass")
+        score = log_network / math.log(10) + log_counts - F.col("log_mass")
         return scored.join(found, "row", "left").select(
             "doc_id",
             "n_tokens",
@@ -233,18 +274,18 @@ def fit_language_model(
     Null texts count as empty and repeated rows count each time. Without any document the model is
     uniform over its buckets and the end token.
     """
-    if shape.symbols <= _BUCKETS:
-        raise ValueError(f"the network needs more than {_BUCKETS} symbols")
+    if not _BUCKETS < shape.symbols <= 1 << 16:
+        raise ValueError(f"the network needs more than {_BUCKETS} symbols, and at most 65,536")
     training = F.lit(True) if held_out is None else ~held_out.eqNullSafe(True)
     texts = docs.where(training).select(or_empty("text").alias("text"))
     tallies = texts.mapInArrow(_count_tokens, "token long, count long")
     counts = stored(tallies.groupBy("token").agg(F.sum("count").alias("count")))
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    lexicon = _lexicon(counts, total, shape.symbols)
+    lexicon, trees = _vocabulary(counts, total, shape)
     corpus = _encoded(docs, lexicon, F.when(training, uniform("doc_id", "text", F.lit(seed))))
 
     weights = shape.initial(lexicon.mass, seed)
     for number in range(averagings):
         part = corpus.where(F.floor(F.col("draw") * averagings) == number)
-        weights = _averaged(part, shape, weights, learning_rate * (1 - number / averagings))
-    return LanguageModel(counts, total, distinct, lexicon, shape, weights, corpus)
+        weights = _averaged(part, shape, trees, weights, learning_rate * (1 - number / averagings))
+    return LanguageModel(counts, total, distinct, lexicon, shape, trees, weights, corpus)

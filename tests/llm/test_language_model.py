@@ -11,26 +11,53 @@ import pytest
 from pyspark.sql import functions as F
 
 from oddsledger.llm import arrays, gru, language_model, queries
+from oddsledger.llm.class_trees import ClassTrees
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, records, with_clashes, words_of
 
-SMALL = gru.Shape(hidden=3, classes=2, class_size=4)
+SMALL = gru.Shape(hidden=3, classes=2, class_size=4, depth=3, rows=6)
+# Six symbols are words and two are trees of eight leaves, which makes 22 codes.
+LEAF_MASS = np.array([1, 3, 2, 2, 0, 0, 7, 1, 4, 0, 1, 3, 2, 2, 3, 1])
+TREES = ClassTrees.grow(6, SMALL.depth, LEAF_MASS, SMALL.rows)
+# Only the end has a symbol of its own here, so every word goes through a tree.
+ALL_IN_TREES = gru.Shape(classes=1, class_size=257, rows=64)
 
 
 def random_weights() -> np.ndarray:
     return np.random.default_rng(1).normal(size=len(SMALL.initial(np.ones(8), 0)))
 
 
-def plain_log_likelihood(flat: np.ndarray, symbols: np.ndarray) -> float:
+def plain_symbol(code: int) -> int:
+    return code if code < 6 else 6 + (code - 6) // 8
+
+
+def plain_tilt(forks: np.ndarray, state: np.ndarray, leaf: int) -> float:
+    """Walk down from the root, tilting the masses of the two halves at each fork."""
+    total = 0.0
+    for level in (3, 2, 1):
+        low, side = leaf >> level << level, leaf >> level - 1 & 1
+        halves = LEAF_MASS[low : low + 2**level].reshape(2, -1).sum(1)
+        if halves[side]:
+            odds = halves * [1, math.exp(forks[TREES.rows[16 + leaf >> level]] @ state)]
+            total += math.log(odds[side] / odds.sum() / (halves[side] / halves.sum()))
+    return total
+
+
+def plain_log_likelihood(flat: np.ndarray, codes: np.ndarray) -> float:
     weights, state, total = SMALL.views(flat), np.zeros(3), 0.0
-    for before, symbol in zip([gru.END, *symbols], symbols):
-        from_input = weights.inputs @ weights.embedding[before] + weights.gate_bias[:, 0]
+    for before, code in zip([gru.END, *codes], codes):
+        embedded = weights.embedding[plain_symbol(before)]
+        if before >= 6:
+            embedded = embedded + weights.leaves[TREES.rows[16 + before - 6]]
+        from_input = weights.inputs @ embedded + weights.gate_bias[:, 0]
         from_state = weights.recurrent @ state
         reset, update = np.split(1 / (1 + np.exp(-2 * (from_input + from_state)[:6])), 2)
         state = update * state + (1 - update) * np.tanh(from_input[6:] + reset * from_state[6:])
-        own, member = divmod(symbol, 4)
+        own, member = divmod(plain_symbol(code), 4)
         for layer, chosen in ((weights.classes, own), (weights.members[own], member)):
             odds = np.exp(layer @ [*state, 1])
             total += math.log(odds[chosen] / odds.sum())
+        if code >= 6:
+            total += plain_tilt(weights.forks, state, code - 6)
     return total
 
 
@@ -46,12 +73,12 @@ def check_counts(rows: list[dict], texts: list[str | None], training: list[str |
 
 def test_backpropagation_equals_numerical_gradients():
     rng, flat = np.random.default_rng(2), random_weights()
-    (inputs, targets), state = rng.integers(0, 8, (2, 6, 4)), rng.normal(size=(3, 4))
+    (inputs, targets), state = rng.integers(0, 22, (2, 12, 4)), rng.normal(size=(3, 4))
     gradient = np.zeros_like(flat)
-    gru.run_window(SMALL.views(flat), inputs, targets, state, SMALL.views(gradient))
+    gru.run_window(SMALL.views(flat), TREES, inputs, targets, state, SMALL.views(gradient))
 
     def loss(weights: np.ndarray) -> float:
-        return -gru.run_window(SMALL.views(weights), inputs, targets, state)[0].sum()
+        return -np.sum(gru.run_window(SMALL.views(weights), TREES, inputs, targets, state)[:2])
 
     numerical = [(loss(flat + h) - loss(flat - h)) / 2e-6 for h in 1e-6 * np.eye(len(flat))]
     assert gradient == pytest.approx(numerical, abs=1e-5)
@@ -59,12 +86,36 @@ def test_backpropagation_equals_numerical_gradients():
 
 def test_the_state_is_carried_across_windows_and_reset_between_texts():
     rng, flat = np.random.default_rng(3), random_weights()
-    texts = [np.append(rng.integers(1, 8, n), gru.END) for n in (0, 5000, 3, 4200, 0, 900, 17)]
+    texts = [np.append(rng.integers(1, 22, n), gru.END) for n in (0, 5000, 3, 4200, 0, 900, 17)]
     offsets = arrays.offsets_of([len(text) for text in texts])
-    found = gru.log_likelihoods(SMALL, flat, np.concatenate(texts), offsets)
+    logs = gru.log_likelihoods(SMALL, TREES, flat, np.concatenate(texts), offsets)
+    found = arrays.row_sums(logs.sum(0), offsets)
     assert found == pytest.approx([plain_log_likelihood(flat, text) for text in texts], rel=1e-9)
 
 
+def test_the_tilted_leaves_of_each_tree_sum_to_one():
+    _, nodes = TREES.leaves(np.arange(22))
+    states = np.tile([0.9, -0.4, 0.7], (16, 1))
+    tilts, _ = TREES.tilts(SMALL.views(random_weights()).forks, nodes, states, None)
+    assert tilts.any()
+    assert (np.exp(tilts) * LEAF_MASS / 16).reshape(2, 8).sum(1) == pytest.approx([1, 1])
+
+
+def test_context_decides_between_words_with_the_same_ending(spark, monkeypatch):
+    training = numbered(spark, ["baking cooking reading writing " * 25] * 40).coalesce(1)
+    contexts, words = ("baking", "baking cooking reading"), ("cooking", "writing", "unseeing")
+    probes = numbered(spark, [f"{context} {word}" for context in contexts for word in words])
+
+    def scores() -> list[float]:
+        model = language_model.fit_language_model(training, ALL_IN_TREES, averagings=1)
+        return [row["score"] for row in records(model.score(probes))]
+
+    travelling = scores()
+    assert travelling[0] > travelling[1] + 1 and travelling[4] > travelling[3] + 1
+    monkeypatch.setattr(language_model, "_FREQUENT_SHARE", 1)
+    assert scores() == pytest.approx(travelling, rel=1e-5)
+
+
 def test_counts_are_exact_whether_tokens_travel_or_are_joined(spark, monkeypatch):
     monkeypatch.setattr(language_model, "_FREQUENT_SHARE", 1 / 1000)
     rng = random.Random(4)
