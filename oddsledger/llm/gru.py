@@ -217,22 +217,24 @@ def train(
     gradient, dense = np.zeros_like(flat), len(flat) - 2 * shape.rows * shape.hidden
     weights, grads = shape.views(flat), shape.views(gradient)
     (mean, square), energy = np.zeros((2, dense), flat.dtype), np.ones(2 * shape.rows, flat.dtype)
-    of_dense, of_rows = gradient[:dense], gradient[dense:].reshape(-1, shape.hidden)
-    state = np.zeros((shape.hidden, lanes), flat.dtype)
+    rows, of_rows = (vector[dense:].reshape(-1, shape.hidden) for vector in (flat, gradient))
+    of_dense, state = gradient[:dense], np.zeros((shape.hidden, lanes), flat.dtype)
     fast, slow = _ADAM_DECAYS
     # Fewer lanes give noisier gradients.
     rate = learning_rate * (lanes / _MOST_LANES) ** 0.25
     for update, start in enumerate(range(0, steps, _WINDOW), 1):
         window = slice(start, start + _WINDOW)
-        gradient[:] = 0
         *_, state = run_window(weights, trees, inputs[window], targets[window], state, grads)
         mean += (1 - fast) * (of_dense - mean)
         square += (1 - slow) * (of_dense * of_dense - square)
         unbiased = rate * math.sqrt(1 - slow**update) / (1 - fast**update)
         flat[:dense] -= unbiased * mean / (np.sqrt(square) + 1e-3)
-        energy += np.einsum("rh,rh->r", of_rows, of_rows)
-        of_rows *= (_ROW_RATE_FACTOR * learning_rate / np.sqrt(energy))[:, None]
-        flat[dense:] -= gradient[dense:]
+        moved = np.flatnonzero(of_rows[:, 0])
+        slopes = of_rows.take(moved, axis=0)
+        energy[moved] += np.einsum("rh,rh->r", slopes, slopes)
+        slopes *= (_ROW_RATE_FACTOR * learning_rate / np.sqrt(energy[moved]))[:, None]
+        rows[moved] = rows.take(moved, axis=0) - slopes
+        of_dense[:] = of_rows[moved] = 0
 
 
 def _lane_places(lengths: np.ndarray) -> tuple[np.ndarray, int, int]:
