@@ -11,6 +11,7 @@ from oddsledger.operators.lines import accepted_rows, parse_lines, rejected_line
 from oddsledger.operators.trades import dedupe_trades
 from oddsledger.schemas import choose_tables
 from oddsledger.session import cached, in_parallel, small_table
+from oddsledger.sources.commits import PartialMonth
 from oddsledger.sources.file_tree import data_files, file_inventory, list_tree
 from oddsledger.sources.layout import check_period, is_plain_release
 from oddsledger.sources.monthly import MonthlyTable
@@ -60,9 +61,11 @@ def convert_tables(
     files it was written with is converted again. Broken lines go to ``out/rejected``, by table and
     month. Trades keep the earliest received copy of each event.
 
-    A month that cannot be written raises its error once all earlier ones are finished. With
-    ``keep_going`` it is reported as ``failed`` instead. New months get plain ``YYYY/MM`` folders if
-    ``plain`` is set or the release has such. ``table_type`` can be a subclass that stores them.
+    A month that cannot be written raises its error once all earlier ones are finished. So does one
+    whose export is known to be unfinished, since the part converted now would be kept for good.
+    With ``keep_going`` it is reported as ``failed`` instead. New months get plain ``YYYY/MM``
+    folders if ``plain`` is set or the release has such. ``table_type`` can be a subclass that
+    stores them.
     """
     check_period(month)
     plain = plain or is_plain_release(qualified(spark, out))
@@ -71,16 +74,24 @@ def convert_tables(
         lines = MonthlyTable.raw_lines(spark, raw, name)
         aside = MonthlyTable.raw_lines(spark, f"{out}/{REJECTED_FOLDER}", name)
         target = table_type.parquet(spark, out, name, plain)
-        sizes = {period: size for period, size in lines.sizes().items() if month in (None, period)}
+        unfinished = lines.unfinished()
+        exported = dict.fromkeys(unfinished, 0) | lines.sizes()
+        sizes = {period: size for period, size in exported.items() if month in (None, period)}
         if not sizes:
             logger.warning("%s has no exported lines to convert", name)
         aside.recover()
         target.recover()
         kept, saved = _kept_months(target, month), set()
         pending = {period: sizes[period] for period in sizes.keys() - {own.period for own in kept}}
+
+        def convert_wave(wave: list[str]) -> list[_Month]:
+            if partial := unfinished.intersection(wave):
+                raise PartialMonth(f"the export of {name} {min(partial)} is unfinished; resume it")
+            return _convert_months(lines.read(wave), name, wave, target, aside, saved)
+
         converted = run_waves(
             plan_waves(pending, wave_rows(spark) * _TYPICAL_LINE_BYTES),
-            lambda wave: _convert_months(lines.read(wave), name, wave, target, aside, saved),
+            convert_wave,
             (lambda period: _Month(period, "failed")) if keep_going else None,
         )
         return [(name, *own) for own in sorted(kept + converted)]

@@ -12,15 +12,22 @@ from pyspark.sql import functions as F
 from oddsledger.config import DEFAULT_CONFIG, ReleaseConfig
 from oddsledger.functions.batches import Batches
 from oddsledger.functions.json_text import encode_json
-from oddsledger.operators.manifests import UNREADABLE_ROW_COUNT, build_manifests, release_snapshots
+from oddsledger.operators.manifests import (
+    UNREADABLE_ROW_COUNT,
+    build_manifests,
+    lost_files,
+    release_snapshots,
+)
 from oddsledger.schemas import PUBLISHED
 from oddsledger.session import checkpoint, small_table
+from oddsledger.sources.commits import RECORD_NAME, PartialMonth
 from oddsledger.sources.file_tree import (
     TreeLike,
     as_tree,
     data_files,
     file_inventory,
     list_tree,
+    manifest_texts,
     releases_in,
 )
 from oddsledger.sources.layout import MANIFEST_NAME
@@ -148,10 +155,13 @@ def write_manifests(
     """Write a manifest into every month folder of the releases under ``root``.
 
     ``table`` and ``month`` limit the run, and ``dry_run`` gives the same results without writing.
-    An unreadable file is logged and counts -1 rows.
+    An unreadable file is logged and counts -1 rows. If a month lacks a file that it was written
+    with, ``PartialMonth`` is raised before anything is written: a manifest would hide the loss.
     """
-    files = data_files(list_tree(spark, root, table=table, month=month))
-    inventory = checkpoint(file_inventory(files))
+    tree = list_tree(spark, root, table=table, month=month)
+    inventory = checkpoint(file_inventory(data_files(tree)))
+    if lost := lost_files(inventory, manifest_texts(tree, RECORD_NAME)).first():
+        raise PartialMonth("{} {} {}: {} is missing or cut".format(*lost))
     months = store_manifests(inventory, root, config, dry_run)
     if damaged := months.where(F.array_contains("files.row_count", UNREADABLE_ROW_COUNT)).count():
         logger.warning("%d month folders hold unreadable files, listed with -1 rows", damaged)

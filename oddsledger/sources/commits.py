@@ -32,6 +32,10 @@ _CLOSED_NAME = "_closed.json"
 logger = logging.getLogger(__name__)
 
 
+class PartialMonth(OSError):
+    """A job was to build on a month that lacks some of its files."""
+
+
 class MonthFolder:
     """What one listing of a month's folder says about it."""
 

@@ -119,9 +119,9 @@ def data_files(files: DataFrame, table: str | None = None, month: str | None = N
     return month_files(files.where(F.col("path").endswith(".parquet")), table, month)
 
 
-def manifest_texts(files: DataFrame) -> DataFrame:
-    """Each month folder's manifest as ``text``, which is null if the bytes are not UTF-8."""
-    manifests = month_files(files.where(F.col("path").endswith(f"/{MANIFEST_NAME}")))
+def manifest_texts(files: DataFrame, name: str = MANIFEST_NAME) -> DataFrame:
+    """Each month's manifest, or other side file, as ``text``; null if the bytes are not UTF-8."""
+    manifests = month_files(files.where(F.col("path").endswith(f"/{name}")))
     if "content" not in files.columns:
         columns = _FILE_COLUMNS | {"content": "binary"}
         schema = arrow_schema(columns)

@@ -143,6 +143,11 @@ class MonthlyTable:
             if month.data_files(self.file_format) and not (month.markers() or month.is_partial())
         ]
 
+    def unfinished(self) -> set[str]:
+        """The months that lack a recorded file, or whose new files still wait to be committed."""
+        waiting = {period for staged in self.staged() for period in staged.waiting()}
+        return waiting | {period for period, month in self.months() if month.is_partial()}
+
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of all months, or of the chosen ones alone, with their folder's ``period``."""
         months = layout.month_folders(self.folder)

@@ -8,9 +8,9 @@ import pytest
 
 from oddsledger.config import ReleaseConfig
 from oddsledger.operators.secrets import CredentialLeak
-from oddsledger.plans import convert, export, publish, recovery
+from oddsledger.plans import convert, export, manifests, publish, recovery
 from oddsledger.sources import monthly, storage
-from oddsledger.sources.commits import MARKER_NAME, REPLACED_FOLDER
+from oddsledger.sources.commits import MARKER_NAME, REPLACED_FOLDER, PartialMonth
 from oddsledger.sources.monthly import MonthlyTable, read_table
 from oddsledger.sources.tables import Sources
 from tests.support import (
@@ -222,6 +222,39 @@ def test_a_month_with_only_some_of_its_files_is_converted_again(spark, tmp_path,
     assert len(stored) == len(set(stored)) == 4
 
 
+@pytest.mark.parametrize("damage", ["still staged", "file lost"])
+def test_an_unfinished_export_is_not_converted_in_part(spark, stopped, tmp_path, damage):
+    raw, out = str(stopped), str(tmp_path / "out")
+    if damage == "file lost":
+        recovery.commit_staged(spark, raw)
+        lost = shutil.ignore_patterns("*c001.json")
+        raw = str(shutil.copytree(raw, tmp_path / "raw", ignore=lost))
+    with pytest.raises(PartialMonth, match="trades 2024-02"):
+        convert.convert_tables(spark, raw, out, "trades")
+    report = convert.convert_tables(spark, raw, out, "trades", keep_going=True)
+    assert rows_of(report, "action", "row_count") == [("failed", 0), ("kept", 1)]
+    export.export_tables(spark, two_months(spark), raw, "trades", resume=True)
+    report = convert.convert_tables(spark, raw, out, "trades")
+    assert rows_of(report, "action", "row_count") == [("converted", 3), ("kept", 1)]
+
+
+@pytest.mark.parametrize("second_file", [None, b"cut"])
+def test_no_manifest_vouches_for_a_partial_month(spark, tmp_path, second_file):
+    whole = parquet_bytes("trades", [{}])
+    record = {"run": "r", "files": dict.fromkeys(["a.parquet", "b.parquet"], len(whole))}
+    for month, second in (("01", whole), ("02", second_file)):
+        folder = (tmp_path / "venue/trades/2024" / month).as_uri()
+        storage.write_json(f"{folder}/_files.json", record)
+        storage.write_bytes(f"{folder}/a.parquet", whole)
+        if second is not None:
+            storage.write_bytes(f"{folder}/b.parquet", second)
+    with pytest.raises(PartialMonth, match="venue trades 2024-02: b.parquet"):
+        manifests.write_manifests(spark, str(tmp_path), "trades")
+    assert not [*tmp_path.rglob("_manifest.json")]
+    january = manifests.write_manifests(spark, str(tmp_path), "trades", "2024-01")
+    assert rows_of(january.manifests, "total_row_count") == [(2,)]
+
+
 def test_other_writers_plain_trees_are_continued_from_the_sources(spark, tmp_path):
     foreign = {
         "raw/trades/2024/01/data.jsonl": b"{}\n" * 7,
