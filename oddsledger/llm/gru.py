@@ -257,10 +257,12 @@ def log_likelihoods(
 
     The state is carried through every text to its ``END``.
     """
-    starts, lanes, steps = _lane_places(np.diff(offsets))
-    places = arrays.ranges(starts, np.diff(offsets))
+    lengths = np.diff(offsets)
+    starts, lanes, steps = _lane_places(lengths)
+    places = [slice(start, start + length) for start, length in zip(starts, lengths)]
     laid_out = np.full(lanes * steps, END, codes.dtype)
-    laid_out[places] = codes
+    for place, text in zip(places, np.split(codes, offsets[1:-1])):
+        laid_out[place] = text
     stream = np.full((steps + 1, lanes), END, codes.dtype)
     stream[1:] = laid_out.reshape(lanes, steps).T
 
@@ -270,4 +272,4 @@ def log_likelihoods(
         window = slice(start, start + length)
         *found, state = run_window(weights, trees, stream[:-1][window], stream[1:][window], state)
         logs[..., window] = np.transpose(found, (0, 2, 1))
-    return logs.reshape(2, -1).take(places, axis=1)
+    return np.concatenate([logs.reshape(2, -1)[:, place] for place in places], axis=1)

@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -157,10 +158,10 @@ def _mean_change(changes: DataFrame, size: int) -> np.ndarray:
         sums, seen = np.zeros((2, size))
         for batch in batches:
             values, offsets = arrays.unpack(batch["change"], _CHANGE)
-            places = arrays.ranges(np.asarray(batch["place"]), np.diff(offsets))
-            shares = np.repeat(np.asarray(batch["seen"]), np.diff(offsets))
-            sums += np.bincount(places, shares * values, size)
-            seen += np.bincount(places, shares, size)
+            places, shares = batch["place"].to_pylist(), np.asarray(batch["seen"])
+            for place, share, block in zip(places, shares, np.split(values, offsets[1:-1])):
+                sums[place : place + len(block)] += share * block.astype(sums.dtype)
+                seen[place : place + len(block)] += share
         moved = np.flatnonzero(sums)
         yield pa.record_batch({"place": moved, "mean": sums[moved] / seen[moved]})
 
@@ -169,7 +170,7 @@ def _mean_change(changes: DataFrame, size: int) -> np.ndarray:
 
 
 def _averaged(
-    encoded: DataFrame, shape: gru.Shape, trees: ClassTrees, start: np.ndarray, rate: float
+    encoded: DataFrame, shape: gru.Shape, trees: Broadcast, start: np.ndarray, rate: float
 ) -> np.ndarray:
     """Train a copy of the weights in every task, and average the copies by the tokens they saw."""
 
@@ -177,7 +178,7 @@ def _averaged(
         weights, seen = start.copy(), 0.0
         for chunk in _code_chunks(batches):
             codes, _ = arrays.from_lists(chunk["codes"])
-            gru.train(shape, trees, weights, codes, rate)
+            gru.train(shape, trees.value, weights, codes, rate)
             seen += len(codes)
         if seen:
             places = np.arange(0, len(start), _CHANGES_PER_ROW)
@@ -195,7 +196,7 @@ class LanguageModel:
     distinct_tokens: int
     lexicon: _Lexicon
     shape: gru.Shape
-    trees: ClassTrees
+    trees: Broadcast
     weights: np.ndarray
     corpus: DataFrame
 
@@ -216,12 +217,12 @@ class LanguageModel:
 
     def _network_scores(self, encoded: DataFrame) -> DataFrame:
         """Only the join tells whether a rare token was seen, so its tilt is kept apart."""
-        network = self.shape, self.trees, self.weights
+        shape, trees, weights = self.shape, self.trees, self.weights
 
         def run(batches: Batches) -> Iterator[pa.RecordBatch]:
             for chunk in _code_chunks(batches):
                 codes, offsets = arrays.from_lists(chunk["codes"])
-                of_symbols, tilts = gru.log_likelihoods(*network, codes, offsets)
+                of_symbols, tilts = gru.log_likelihoods(shape, trees.value, weights, codes, offsets)
                 rare_at, bounds = arrays.from_lists(chunk["rare_at"])
                 rare = rare_at + offsets[arrays.row_numbers(bounds)]
                 scored = chunk.append_column("tilt", arrays.to_lists(tilts[rare], bounds))
@@ -281,7 +282,9 @@ def fit_language_model(
     tallies = texts.mapInArrow(_count_tokens, "token long, count long")
     counts = stored(tallies.groupBy("token").agg(F.sum("count").alias("count")))
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    lexicon, trees = _vocabulary(counts, total, shape)
+    lexicon, grown = _vocabulary(counts, total, shape)
+    # The shape alone decides their size: 12 MB by default.
+    trees = docs.sparkSession.sparkContext.broadcast(grown)
     corpus = _encoded(docs, lexicon, F.when(training, uniform("doc_id", "text", F.lit(seed))))
 
     weights = shape.initial(lexicon.mass, seed)
