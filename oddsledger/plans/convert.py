@@ -62,10 +62,10 @@ def convert_tables(
     month. Trades keep the earliest received copy of each event.
 
     A month that cannot be written raises its error once all earlier ones are finished. So does one
-    whose export is known to be unfinished, since the part converted now would be kept for good.
-    With ``keep_going`` it is reported as ``failed`` instead. New months get plain ``YYYY/MM``
-    folders if ``plain`` is set or the release has such. ``table_type`` can be a subclass that
-    stores them.
+    whose export is known to be unfinished, or has fewer lines than its marker states, since the
+    part converted now would be kept for good. With ``keep_going`` it is reported as ``failed``
+    instead. New months get plain ``YYYY/MM`` folders if ``plain`` is set or the release has such.
+    ``table_type`` can be a subclass that stores them.
     """
     check_period(month)
     plain = plain or is_plain_release(qualified(spark, out))
@@ -87,7 +87,7 @@ def convert_tables(
         def convert_wave(wave: list[str]) -> list[_Month]:
             if partial := unfinished.intersection(wave):
                 raise PartialMonth(f"the export of {name} {min(partial)} is unfinished; resume it")
-            return _convert_months(lines.read(wave), name, wave, target, aside, saved)
+            return _convert_months(lines, name, wave, target, aside, saved)
 
         converted = run_waves(
             plan_waves(pending, wave_rows(spark) * _TYPICAL_LINE_BYTES),
@@ -125,7 +125,7 @@ def _kept_months(target: MonthlyTable, month: str | None) -> list[_Month]:
 
 
 def _convert_months(
-    lines: DataFrame,
+    lines: MonthlyTable,
     table: str,
     periods: list[str],
     target: MonthlyTable,
@@ -133,9 +133,12 @@ def _convert_months(
     saved: set[str],
 ) -> list[_Month]:
     """Convert one wave. ``saved`` gathers the months whose broken lines this run has set aside."""
-    with cached(parse_lines(lines, table)) as parsed:
+    with cached(parse_lines(lines.read(periods), table)) as parsed:
         counted = parsed.groupBy("period").agg(*map(F.count, ["*", "record", "rejected_line"]))
         tallies = {period: tally for period, *tally in counted.collect()}
+        for period, stated in lines.completed(periods).items():
+            if (read := tallies.get(period, [0])[0]) < stated:
+                raise PartialMonth(f"the export of {table} {period} has {read} of {stated} lines")
         # Broken lines are saved first, so that no month is finished without them.
         if unsaved := {period for period, (*_, rejected) in tallies.items() if rejected} - saved:
             broken = rejected_lines(parsed, table).where(F.col("period").isin(unsaved))

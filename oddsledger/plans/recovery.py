@@ -21,7 +21,7 @@ def _states(table: MonthlyTable) -> Iterator[tuple]:
         elif (rows := month.marked_rows()) is not None:
             state = "complete"
         else:
-            state = "partial" if month.is_partial() else "unmarked"
+            state = "partial" if month.is_partial() or month.lacks_manifested_file() else "unmarked"
         yield period, state, rows, len(files), sum(files.values())
     for period, rows in waiting.items():
         yield period, "staged", rows, 0, 0
@@ -31,8 +31,9 @@ def month_states(spark: SparkSession, folder: str, table: str | None = None) ->
     """The state of every month of an export or of one venue's release. No data file is opened.
 
     A month is ``complete``; ``staged`` in full and waiting for ``commit_staged``; ``partial``, if
-    one of its recorded files is missing or cut; or ``unmarked``, as other writers leave it. Only
-    the first two have a ``row_count``. Files and bytes are those in the month's own folder.
+    one of its recorded files is missing or cut; or ``unmarked``, as other writers leave it. Their
+    months are held against their manifests instead of a record. Only the first two states have a
+    ``row_count``. Files and bytes are those in the month's own folder.
     """
 
     def inspect(name: str) -> list[tuple]:

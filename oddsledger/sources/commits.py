@@ -5,8 +5,8 @@
    on the source is not needed, and any later run can finish the work.
 3. Month by month, the record enters the table, then the files, and last the *marker*.
 
-A month that lacks a file of its record is partial, whatever else it holds. Files that a new month
-displaces are never deleted: they go to ``_replaced`` beside the table.
+A month that lacks a file of its record, or whose record is cut, is partial whatever else it holds.
+Files that a new month displaces are never deleted: they go to ``_replaced`` beside the table.
 """
 
 import logging
@@ -36,13 +36,22 @@ class PartialMonth(OSError):
     """A job was to build on a month that lacks some of its files."""
 
 
+def _record_in(uri: str) -> dict | None:
+    """A month's record, or None if it has none or a damaged one."""
+    try:
+        record = storage.read_json(f"{uri}/{RECORD_NAME}")
+        return {"run": record["run"], "files": dict(record["files"])}
+    except (ValueError, KeyError, TypeError):
+        return None
+
+
 class MonthFolder:
     """What one listing of a month's folder says about it."""
 
     def __init__(self, uri: str, holds_lines: bool = False):
         self.uri, self._holds_lines = uri, holds_lines
         self.sizes = storage.file_sizes(uri)
-        self.record = storage.read_json(f"{uri}/{RECORD_NAME}")
+        self.record = _record_in(uri) if RECORD_NAME in self.sizes else None
 
     def data_files(self, *file_formats: str) -> dict[str, int]:
         endings = sum((DATA_ENDINGS[name] for name in file_formats), ())
@@ -56,15 +65,29 @@ class MonthFolder:
         return [name for name in (MARKER_NAME, *beside) if name in self.sizes]
 
     def is_partial(self) -> bool:
-        """Whether a recorded file is missing or has another size."""
-        return self.record is not None and not self.record["files"].items() <= self.sizes.items()
+        """Whether a recorded file is missing or has another size, or the record is damaged."""
+        if self.record is None:
+            return RECORD_NAME in self.sizes
+        return not self.record["files"].items() <= self.sizes.items()
+
+    def lacks_manifested_file(self) -> bool:
+        """Whether its manifest lists a file that is missing or has another size.
+
+        Other writers keep no record, so only this shows a loss in their months. A manifest that
+        cannot be read shows nothing.
+        """
+        try:
+            listed = storage.read_json(f"{self.uri}/{MANIFEST_NAME}")["files"]
+            return any(self.sizes.get(file["path"]) != int(file["size_bytes"]) for file in listed)
+        except (ValueError, KeyError, TypeError):
+            return False
 
     def marked_rows(self) -> int | None:
         """The row count that the marker states, or None unless the month is complete."""
         if self.is_partial() or not self.markers():
             return None
         try:
-            return storage.read_json(f"{self.uri}/{self.markers()[0]}")["rows"]
+            return int(storage.read_json(f"{self.uri}/{self.markers()[0]}")["rows"])
         except (ValueError, KeyError, TypeError):
             return None
 

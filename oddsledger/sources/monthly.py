@@ -130,9 +130,9 @@ class MonthlyTable:
             if (files := month.data_files(self.file_format))
         }
 
-    def completed(self) -> dict[str, int]:
-        """The row count that each complete month's marker states."""
-        marked = ((period, month.marked_rows()) for period, month in self.months())
+    def completed(self, periods: Collection[str] | None = None) -> dict[str, int]:
+        """The row count that the marker of each complete month, or chosen month, states."""
+        marked = ((period, month.marked_rows()) for period, month in self.months(periods))
         return {period: rows for period, rows in marked if rows is not None}
 
     def unmarked(self) -> list[str]:

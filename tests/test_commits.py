@@ -10,7 +10,7 @@ from oddsledger.config import ReleaseConfig
 from oddsledger.operators.secrets import CredentialLeak
 from oddsledger.plans import convert, export, manifests, publish, recovery
 from oddsledger.sources import monthly, storage
-from oddsledger.sources.commits import MARKER_NAME, REPLACED_FOLDER, PartialMonth
+from oddsledger.sources.commits import MARKER_NAME, RECORD_NAME, REPLACED_FOLDER, PartialMonth
 from oddsledger.sources.monthly import MonthlyTable, read_table
 from oddsledger.sources.tables import Sources
 from tests.support import (
@@ -255,6 +255,49 @@ def test_no_manifest_vouches_for_a_partial_month(spark, tmp_path, second_file):
     assert rows_of(january.manifests, "total_row_count") == [(2,)]
 
 
+def test_a_month_whose_record_is_cut_is_partial_until_it_is_written_again(spark, tmp_path):
+    release = tmp_path / "venue"
+    publish.publish_trades(spark, two_months(spark), str(release))
+    record = release / "trades/year=2024/month=02" / RECORD_NAME
+    for damaged in (b"", b"[]", b"\xff", record.read_bytes()[:-1]):
+        record.write_bytes(damaged)
+        assert MonthlyTable.parquet(spark, str(release), "trades").unfinished() == {"2024-02"}
+    with pytest.raises(PartialMonth, match=f"trades 2024-02: {RECORD_NAME}"):
+        manifests.write_manifests(spark, str(tmp_path), "trades")
+    assert publish.publish_trades(spark, two_months(spark), str(release)).count() == 4
+    assert rows_of(recovery.month_states(spark, str(release)), "state") == [("complete",)] * 2
+
+
+def test_lines_that_fall_short_of_their_marker_are_not_converted(spark, tmp_path):
+    def land(month: str, lines: int) -> None:
+        file = (tmp_path / "raw/trades/2024" / month / "data.jsonl").as_uri()
+        storage.write_bytes(file, b"".join(b'{"trade_id": "t%d"}\n' % n for n in range(lines)))
+        storage.write_json(f"{file}.done", {"rows": 3})
+
+    job = spark, str(tmp_path / "raw"), str(tmp_path / "out"), "trades"
+    land("01", 3)
+    land("02", 2)
+    report = convert.convert_tables(*job, keep_going=True)
+    assert rows_of(report, "action", "row_count") == [("converted", 3), ("failed", 0)]
+    land("02", 0)
+    with pytest.raises(PartialMonth, match="2024-02 has 0 of 3 lines"):
+        convert.convert_tables(*job)
+    land("02", 3)
+    report = convert.convert_tables(*job)
+    assert rows_of(report, "action", "row_count") == [("converted", 3), ("kept", 3)]
+
+
+def test_another_writers_months_are_held_against_their_manifests(spark, tmp_path):
+    listed = {"01": ("a.parquet", 4), "02": ("a.parquet", 5), "03": ("b.parquet", 4), "04": ()}
+    for month, entry in listed.items():
+        folder = (tmp_path / "trades/2024" / month).as_uri()
+        storage.write_bytes(f"{folder}/a.parquet", b"PAR1")
+        files = [dict(zip(["path", "size_bytes"], entry))]
+        storage.write_json(f"{folder}/_manifest.json", {"files": files})
+    states = rows_of(recovery.month_states(spark, str(tmp_path)), "period", "state")
+    assert [state for _, state in states] == ["unmarked", "partial", "partial", "unmarked"]
+
+
 def test_other_writers_plain_trees_are_continued_from_the_sources(spark, tmp_path):
     foreign = {
         "raw/trades/2024/01/data.jsonl": b"{}\n" * 7,
