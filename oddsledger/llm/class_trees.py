@@ -8,20 +8,34 @@ Nodes are numbered as in a heap: with ``T`` trees the roots are ``T`` to ``2T -
 children of node ``n`` are ``2n`` and ``2n + 1``.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
 _STEEPEST_TILT = 60
 
 
-def add_to_rows(table: np.ndarray, rows: np.ndarray, columns: Iterable[np.ndarray]) -> None:
-    """Add values to the named rows, which may repeat. The values come one column at a time."""
-    is_used = np.zeros(len(table), bool)
-    is_used[rows] = True
-    slots = (np.cumsum(is_used) - 1).take(rows.ravel())
-    table[is_used] += np.array([np.bincount(slots, column.ravel()) for column in columns]).T
+@cache
+def _places(rows: int, width: int) -> np.ndarray:
+    return np.arange(rows * width).reshape(rows, width)
+
+
+def add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each row of ``values`` to the named row of ``table``. Names may repeat."""
+    if table.shape[1] % 2 == 0:
+        # As complex numbers, two neighbours are added for the price of one.
+        pair = np.result_type(table, np.complex64)
+        table, values = table.view(pair), values.view(pair)
+    np.add.at(table.reshape(-1), _places(*table.shape).take(rows, axis=0).ravel(), values.ravel())
+
+
+def add_to_distinct_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] += values``, but with each row copied as one block of bytes."""
+    block = np.dtype((np.void, table.shape[1] * table.itemsize))
+    sums = table.take(rows, axis=0)
+    sums += values
+    table.view(block).put(rows, sums.view(block))
 
 
 def _dealt_rows(importance: np.ndarray, rows: int) -> np.ndarray:
@@ -75,19 +89,17 @@ class ClassTrees:
         With ``grads``, adds the loss's gradient for ``forks`` to it and gives that for the states.
         """
         tilts, d_states = np.zeros(len(nodes), states.dtype), np.zeros_like(states)
-        rows = np.empty((self.depth, len(nodes)), np.intp)
-        slopes = np.empty(rows.shape)
-        for level in range(self.depth):
-            taken = nodes >> level
-            share, rows[level] = self.share.take(taken), self.rows.take(taken >> 1)
-            away, vectors = 1 - 2 * (taken & 1).astype(tilts.dtype), forks.take(rows[level], axis=0)
+        signs = np.array([1, -1], states.dtype)
+        for _ in range(self.depth):
+            share, away, nodes = self.share.take(nodes), signs.take(nodes & 1), nodes >> 1
+            rows = self.rows.take(nodes).astype(np.intp)
+            vectors = forks.take(rows, axis=0)
             against = np.minimum(away * np.einsum("nh,nh->n", vectors, states), _STEEPEST_TILT)
             other = (1 - share) * np.exp(against)
-            tilts -= np.log(share + other)
+            both = share + other
+            tilts -= np.log(both)
             if grads is not None:
-                slopes[level] = slope = away * other / (share + other)
-                d_states += np.einsum("n,nh->nh", slope, vectors)
-        if grads is not None:
-            by_unit = states.T.astype(slopes.dtype, order="C")
-            add_to_rows(grads, rows, (slopes * column for column in by_unit))
+                slopes = (away * other / both).repeat(states.shape[1]).reshape(states.shape)
+                d_states += np.multiply(slopes, vectors, out=vectors)
+                add_to_rows(grads, rows, np.multiply(slopes, states, out=slopes))
         return tilts, d_states

@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 
 from oddsledger.llm import arrays
-from oddsledger.llm.class_trees import ClassTrees, add_to_rows
+from oddsledger.llm.class_trees import ClassTrees, add_to_distinct_rows, add_to_rows
 
 # The symbol that closes a text. As an input it opens the next one, from a zero state.
 END = 0
@@ -97,7 +97,8 @@ class _Trace(NamedTuple):
 def _forward(weights: Weights, trees: ClassTrees, inputs: np.ndarray, state: np.ndarray) -> _Trace:
     hidden, (at, nodes) = len(state), trees.leaves(inputs)
     embedded = weights.embedding.take(trees.symbols(inputs), axis=0)
-    embedded.reshape(-1, hidden)[at] += weights.leaves.take(trees.rows[nodes], axis=0)
+    of_leaves = weights.leaves.take(trees.rows.take(nodes), axis=0)
+    add_to_distinct_rows(embedded.reshape(-1, hidden), at, of_leaves)
     continues = (inputs != END).astype(state.dtype)
     gates = weights.inputs @ embedded.transpose(0, 2, 1)
     previous, recalled, states = np.empty((3, len(inputs), *state.shape), state.dtype)
@@ -185,20 +186,23 @@ def run_window(
         np.matmul(weights.members[own], states[span].T, out=of_members[:, span])
     log_p = _log_softmax(of_classes, classes, grads is not None)
     log_p += _log_softmax(of_members, symbols - classes * class_size, grads is not None)
-    tilts, (at, nodes) = np.zeros_like(log_p), trees.leaves(targets.ravel()[order])
-    tilts[at], d_tilted = trees.tilts(weights.forks, nodes, states[at, :-1], grads and grads.forks)
+    tilts, (_, nodes) = np.zeros_like(log_p), trees.leaves(targets.take(order))
+    # The symbols that have trees sort last.
+    last = slice(len(tilts) - len(nodes), None)
+    tilting = states[last, :-1].copy()
+    tilts[last], d_tilted = trees.tilts(weights.forks, nodes, tilting, grads and grads.forks)
 
     if grads is not None:
         grads.classes[:] += of_classes @ states
         d_states = of_classes.T @ weights.classes[:, :-1]
-        d_states[at] += d_tilted
+        d_states[last] += d_tilted
         for own, span in spans:
             grads.members[own] += of_members[:, span] @ states[span]
             d_states[span] += of_members[:, span].T @ weights.members[own, :, :-1]
         by_step = d_states.take(back, axis=0).reshape(*targets.shape, -1).transpose(0, 2, 1)
         d_embedded, (at, nodes) = _backward(weights, trace, by_step, grads), trees.leaves(inputs)
-        add_to_rows(grads.embedding, trees.symbols(inputs), d_embedded.T)
-        add_to_rows(grads.leaves, trees.rows[nodes], d_embedded[at].T)
+        add_to_rows(grads.embedding, trees.symbols(inputs), d_embedded)
+        add_to_rows(grads.leaves, trees.rows.take(nodes), d_embedded.take(at, axis=0))
     return log_p[back].reshape(targets.shape), tilts[back].reshape(targets.shape), trace.states[-1]
 
 
@@ -232,9 +236,9 @@ def train(
         moved = np.flatnonzero(of_rows[:, 0])
         slopes = of_rows.take(moved, axis=0)
         energy[moved] += np.einsum("rh,rh->r", slopes, slopes)
-        slopes *= (_ROW_RATE_FACTOR * learning_rate / np.sqrt(energy[moved]))[:, None]
-        rows[moved] = rows.take(moved, axis=0) - slopes
-        of_dense[:] = of_rows[moved] = 0
+        strides = -_ROW_RATE_FACTOR * learning_rate / np.sqrt(energy[moved])
+        add_to_distinct_rows(rows, moved, np.einsum("r,rh->rh", strides, slopes))
+        gradient.fill(0)
 
 
 def _lane_places(lengths: np.ndarray) -> tuple[np.ndarray, int, int]:

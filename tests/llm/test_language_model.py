@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oddsledger.llm import arrays, gru, language_model, queries
-from oddsledger.llm.class_trees import ClassTrees
+from oddsledger.llm.class_trees import ClassTrees, add_to_distinct_rows, add_to_rows
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, records, with_clashes, words_of
 
 SMALL = gru.Shape(hidden=3, classes=2, class_size=4, depth=3, rows=6)
@@ -71,6 +71,22 @@ def check_counts(rows: list[dict], texts: list[str | None], training: list[str |
         assert -math.inf < row["score"] < 0
 
 
+@pytest.mark.parametrize("width", [3, 4])
+@pytest.mark.parametrize(
+    "add, rows",
+    [(add, rows) for add in (add_to_rows, add_to_distinct_rows) for rows in ([], [4, 0, 2])]
+    + [(add_to_rows, [1, 4, 1, 1])],
+)
+def test_rows_are_added_as_by_a_plain_loop(add, rows, width):
+    random = np.random.default_rng(0)
+    table, values = (random.random((count, width), np.float32) for count in (5, len(rows)))
+    expected = table.copy()
+    for row, value in zip(rows, values):
+        expected[row] += value
+    add(table, np.array(rows, np.intp), values)
+    assert (table == expected).all()
+
+
 def test_backpropagation_equals_numerical_gradients():
     rng, flat = np.random.default_rng(2), random_weights()
     (inputs, targets), state = rng.integers(0, 22, (2, 12, 4)), rng.normal(size=(3, 4))
