@@ -36,9 +36,10 @@ def write_jsonl_monthly(
     table: str,
     resume: bool = True,
     config: ReleaseConfig = DEFAULT_CONFIG,
+    gzip: bool = True,
 ) -> list[MonthStatus]:
     """Write one table's records under ``out``, or raise ``CredentialLeak`` and write none."""
-    target = MonthlyTable.json_lines(records.sparkSession, out, table)
+    target = MonthlyTable.json_lines(records.sparkSession, out, table, gzip=gzip)
     return write_records(records, table, target, config, resume)
 
 
@@ -51,6 +52,7 @@ def export_tables(
     config: ReleaseConfig = DEFAULT_CONFIG,
     plain: bool = False,
     table_type: type[MonthlyTable] = MonthlyTable,
+    gzip: bool = True,
 ) -> DataFrame:
     """Export all five tables, or the named one, and report what was done with each month.
 
@@ -58,7 +60,7 @@ def export_tables(
     skipped, and a table that it had staged is finished without its source. Otherwise every month is
     written again, and one whose source rows are gone is reported as ``stale``. Months get
     ``YYYY/MM`` folders if ``plain`` is set or the export has such. ``table_type`` can be a subclass
-    that stores them.
+    that stores them. Without ``gzip`` the files are uncompressed, and many times as large.
     """
     tables = choose_tables(table)
     sources = as_sources(spark, source)
@@ -66,7 +68,7 @@ def export_tables(
 
     def export(name: str) -> list[MonthStatus]:
         records = partial(export_records, sources, name, config)
-        target = table_type.json_lines(spark, out, name, plain)
+        target = table_type.json_lines(spark, out, name, plain, gzip)
         return write_records(records, name, target, config, resume)
 
     report = [

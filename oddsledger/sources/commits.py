@@ -23,7 +23,7 @@ MARKER_NAME = "_done.json"
 RECORD_NAME = "_files.json"
 REPLACED_FOLDER = "_replaced"
 DATA_ENDINGS = {"parquet": (".parquet",)} | dict.fromkeys(
-    ["json", "text"], (".jsonl", ".json", ".txt")
+    ["json", "text"], (".jsonl", ".json", ".txt", ".jsonl.gz", ".json.gz")
 )
 
 _LEDGER_NAME = "_ledger.json"

@@ -21,7 +21,7 @@ from oddsledger.sources.waves import WRITE_FAILURES, halves, may_spare_months, r
 
 MAX_ROWS_PER_FILE = 2_000_000
 
-LINE_OPTIONS = {"pathGlobFilter": "*.{jsonl,json,txt}", "lineSep": "\n"}
+LINE_OPTIONS = {"pathGlobFilter": "*.{jsonl,json,txt,jsonl.gz,json.gz}", "lineSep": "\n"}
 _READ_OPTIONS = {
     "parquet": {"pathGlobFilter": "*.parquet"},
     "json": LINE_OPTIONS | {"mode": "FAILFAST"},
@@ -32,6 +32,8 @@ _WRITE_OPTIONS = {
     "json": {"ignoreNullFields": "false"},
     "text": {},
 }
+# Every line repeats its field names and the licence, so the quickest level takes out most of it.
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 # A sketch of frequent items counts exactly for as long as it has room for all of them.
 _MONTHS_TALLIED = 100_000
 
@@ -81,6 +83,7 @@ class MonthlyTable:
         columns: Columns,
         order: Sequence[str] = (),
         plain: bool = False,
+        gzip: bool = False,
     ):
         self.spark = spark
         self.folder = storage.qualified(spark, folder)
@@ -88,6 +91,7 @@ class MonthlyTable:
         self.columns = columns
         self.order = order
         self._plain = plain
+        self._write_options = _WRITE_OPTIONS[file_format] | (_GZIP_OPTIONS if gzip else {})
 
     @classmethod
     def parquet(
@@ -99,11 +103,14 @@ class MonthlyTable:
 
     @classmethod
     def json_lines(
-        cls, spark: SparkSession, root: str, table: str, plain: bool = False
+        cls, spark: SparkSession, root: str, table: str, plain: bool = False, gzip: bool = True
     ) -> "MonthlyTable":
-        """A published table as JSON lines. Nested values are written out, and read as text."""
+        """A published table as JSON lines. Nested values are written out, and read as text.
+
+        ``gzip`` compresses new files. Compressed and uncompressed ones are read alike.
+        """
         spec = published_table(table)
-        return cls(spark, f"{root}/{table}", "json", spec.columns, spec.order, plain)
+        return cls(spark, f"{root}/{table}", "json", spec.columns, spec.order, plain, gzip)
 
     @classmethod
     def raw_lines(cls, spark: SparkSession, root: str, table: str) -> "MonthlyTable":
@@ -283,7 +290,7 @@ class MonthlyTable:
             order_for_publish(rows.selectExpr(*self.columns, "period"), self.order, constants)
             .observe(sent, F.count("*").alias("rows"), tally.alias("months"))
             .write.format(self.file_format)
-            .options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **_WRITE_OPTIONS[self.file_format])
+            .options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **self._write_options)
             .save(folder, partitionBy=["year", "month"])
         )
         saved = MonthlyTable(self.spark, folder, self.file_format, self.columns)

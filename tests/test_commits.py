@@ -1,5 +1,6 @@
 """Writing months in one pass, and finishing after a stop at any moment. All damage is made up."""
 
+import gzip
 import itertools
 import json
 import shutil
@@ -69,8 +70,8 @@ def metered(spark, rows: list[dict]):
 
 
 def ids_in(folder) -> list[str]:
-    files = folder.glob("trades/*/*/part-*.json")
-    return sorted(json.loads(line)["trade_id"] for path in files for line in path.open())
+    files = folder.glob("trades/*/*/part-*.json.gz")
+    return sorted(json.loads(line)["trade_id"] for path in files for line in gzip.open(path))
 
 
 @pytest.mark.parametrize("job", [export.export_trades, publish.publish_trades])
@@ -180,7 +181,8 @@ def test_staged_files_that_were_lost_are_written_again(spark, tmp_path):
     out = str(tmp_path / "out")
     with pytest.raises(Killed):
         export.export_tables(spark, two_months(spark), out, "trades", table_type=KilledInFebruary)
-    folder = shutil.copytree(out, tmp_path / "copy", ignore=shutil.ignore_patterns("*c001.json"))
+    lost = shutil.ignore_patterns("*c001.json.gz")
+    folder = shutil.copytree(out, tmp_path / "copy", ignore=lost)
     assert rows_of(recovery.commit_staged(spark, str(folder)), "period") == [("2024-01",)]
     report = export.export_tables(spark, two_months(spark), str(folder), "trades", resume=True)
     assert rows_of(report, "action", "marker_rows") == [("skipped", 1), ("written", 3)]
@@ -227,7 +229,7 @@ def test_an_unfinished_export_is_not_converted_in_part(spark, stopped, tmp_path,
     raw, out = str(stopped), str(tmp_path / "out")
     if damage == "file lost":
         recovery.commit_staged(spark, raw)
-        lost = shutil.ignore_patterns("*c001.json")
+        lost = shutil.ignore_patterns("*c001.json.gz")
         raw = str(shutil.copytree(raw, tmp_path / "raw", ignore=lost))
     with pytest.raises(PartialMonth, match="trades 2024-02"):
         convert.convert_tables(spark, raw, out, "trades")

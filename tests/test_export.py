@@ -1,5 +1,6 @@
 """Exports: what the files hold, resuming after a stop, and the credential guard."""
 
+import gzip
 import json
 from dataclasses import asdict
 
@@ -26,7 +27,8 @@ def trades(*times: int) -> list[dict]:
 
 def records_in(folder) -> list[dict]:
     files = sorted(folder.glob("part-*"))
-    return [json.loads(line) for path in files for line in path.read_text().splitlines()]
+    texts = [gzip.decompress(path.read_bytes()).decode() for path in files]
+    return [json.loads(line) for text in texts for line in text.splitlines()]
 
 
 def test_files_hold_whole_ordered_records_and_a_marker(spark, tmp_path):
@@ -42,6 +44,14 @@ def test_files_hold_whole_ordered_records_and_a_marker(spark, tmp_path):
     assert marker["rows"] == 2 and marker["completed_at"].endswith(".000Z")
 
 
+def test_an_export_takes_a_fraction_of_the_size_of_its_lines(spark, tmp_path):
+    sources = make_sources(spark, trades=trades(*range(JANUARY, JANUARY + 500)))
+    export.export_credential_guard(spark, sources, str(tmp_path), GUARDED)
+    lines = MonthlyTable.raw_lines(spark, str(tmp_path), "trades").read().collect()
+    stored = sum(map(len, file_contents(tmp_path).values()))
+    assert len(lines) == 500 and 10 * stored < sum(len(row.line) for row in lines)
+
+
 def test_resume_keeps_marked_months_and_replaces_a_half_written_one(spark, tmp_path):
     out, year = str(tmp_path / "an [odd] folder"), tmp_path / "an [odd] folder/trades/year=2024"
     export.export_tables(spark, make_sources(spark, trades=trades(JANUARY)), out, "trades")
@@ -133,6 +143,8 @@ def test_only_tables_that_would_leak_are_stopped(spark, tmp_path):
     report = export.export_credential_guard(spark, sources, str(tmp_path), GUARDED)
     assert {("markets", 0, False, 1), ("resolutions", 1, True, 0)} < set(rows_of(report))
     assert not any(b"made-up" in content for content in file_contents(tmp_path).values())
+    unpacked = [gzip.decompress(path.read_bytes()) for path in tmp_path.rglob("*.gz")]
+    assert unpacked and not any(b"made-up" in content for content in unpacked)
 
 
 def test_the_credential_shows_in_no_plan_or_description(spark, capsys):
