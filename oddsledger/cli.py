@@ -62,7 +62,8 @@ def _config(options: Options) -> ReleaseConfig:
 def _export(spark: SparkSession, options: Options) -> DataFrame:
     """Export the sources as monthly JSON lines."""
     selection = _sources(spark, options.source), options.out, options.table
-    return export.export_tables(spark, *selection, options.resume, _config(options), options.plain)
+    form = {"plain": options.plain, "gzip": not options.uncompressed}
+    return export.export_tables(spark, *selection, options.resume, _config(options), **form)
 
 
 def _convert(spark: SparkSession, options: Options) -> DataFrame:
@@ -183,6 +184,7 @@ _ARGUMENTS = {
     "--month": {"metavar": "YYYY-MM", "help": "only this month"},
     "--resume": {"action": "store_true", "help": "skip the months that are complete"},
     "--plain": {"action": "store_true", "help": "write YYYY/MM folders even in a new release"},
+    "--uncompressed": {"action": "store_true", "help": "write JSON lines without gzip"},
     "--losses": {"metavar": "FOLDER", "help": "where to list what could not be repaired"},
     "--dry-run": {"action": "store_true", "help": "write nothing"},
     "--cutoff": {"type": int, "help": "leave out facts after this unix time"},
@@ -198,7 +200,10 @@ _ARGUMENTS = {
 }
 _PROVENANCE = ["--venue", "--attribution"]
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {
-    "export": (_export, ["source", "out", "--table", "--resume", "--plain", *_PROVENANCE]),
+    "export": (
+        _export,
+        ["source", "out", "--table", "--resume", "--plain", "--uncompressed", *_PROVENANCE],
+    ),
     "convert": (_convert, ["raw", "out", "--table", "--month", "--plain"]),
     "manifests": (_manifests, ["root", "--table", "--month", "--dry-run", "--attribution"]),
     "snapshot": (_snapshot, ["root", "--table", "--month"]),

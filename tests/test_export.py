@@ -72,6 +72,21 @@ def test_resume_keeps_marked_months_and_replaces_a_half_written_one(spark, tmp_p
     assert rows_of(rewritten, "action", "marker_rows") == [("written", 1), ("written", 2)]
 
 
+def test_an_uncompressed_export_is_resumed_with_compressed_months(spark, tmp_path):
+    out, year = str(tmp_path), tmp_path / "trades/year=2024"
+    begun = make_sources(spark, trades=trades(JANUARY))
+    export.export_tables(spark, begun, out, "trades", gzip=False)
+    january = file_contents(year / "month=01")
+    (uncompressed,) = year.glob("month=01/part-*.json")
+    assert json.loads(uncompressed.read_text())["observed_at"] == JANUARY
+
+    sources = make_sources(spark, trades=trades(JANUARY, FEBRUARY))
+    exported = export.export_trades(spark, sources, out)
+    assert rows_of(exported, "observed_at") == [(JANUARY,), (FEBRUARY,)]
+    assert file_contents(year / "month=01") == january
+    assert [path.suffix for path in year.glob("month=02/part-*")] == [".gz"]
+
+
 def test_a_month_whose_rows_are_gone_is_reported_as_stale(spark, tmp_path):
     for times in ([JANUARY, FEBRUARY], [FEBRUARY]):
         sources = make_sources(spark, trades=trades(*times))
