@@ -19,7 +19,13 @@ from oddsledger.sources import storage
 from oddsledger.sources.file_tree import data_files, file_inventory, list_tree
 from oddsledger.sources.layout import is_plain_release
 from oddsledger.sources.merged_table import MergedTable
-from oddsledger.sources.monthly import MonthlyTable, Rows, read_table
+from oddsledger.sources.monthly import (
+    MonthlyTable,
+    PregroupedTable,
+    Rows,
+    group_by_month,
+    read_table,
+)
 from oddsledger.sources.tables import SourceLike, as_sources
 
 RELEASE_FILE = "_release.json"
@@ -252,9 +258,12 @@ def release_stored_trades(
 
     def records() -> DataFrame:
         if catalog is None:
-            return store.read(version)
+            return store.read_by_month(version)
         sources = as_sources(store.spark, catalog)
-        return build_records(sources, "trades", store.read(version), config, as_stored=True)
+        built = build_records(sources, "trades", store.read(version), config, as_stored=True)
+        return group_by_month(built)
 
-    limits = {"store_version": version}
-    return build_release(store.spark, {"trades": records}, out, config, limits, plain=True)
+    tables, limits = {"trades": records}, {"store_version": version}
+    return build_release(
+        store.spark, tables, out, config, limits, plain=True, table_type=PregroupedTable
+    )

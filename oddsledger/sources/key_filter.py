@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsledger.operators.relational import union_all
-from oddsledger.session import rows_per_task
+from oddsledger.session import empty_table, rows_per_task
 from oddsledger.sources import storage
 
 _KEYS_PER_BUCKET = 1024
@@ -43,13 +43,14 @@ class KeyFilter:
         writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(self.folder)
 
     def matches(self, hashes: DataFrame, listed: Sequence[int] = ()) -> DataFrame:
-        """The ``file`` of each match. If the hashes are ``listed``, only their pages are read."""
+        """Each match's ``hash`` and ``file``. Of ``listed`` hashes, only their pages are read."""
         reader = hashes.sparkSession.read.schema("bucket bigint, file string, prints array<int>")
         buckets = reader.parquet(storage.literal_path(self.folder))
         if listed:
             buckets = buckets.where(F.col("bucket").isin({key >> self._shift() for key in listed}))
-        is_match = (F.col("bucket") == self._bucket()) & F.array_contains("prints", _fingerprint())
-        return hashes.join(buckets, is_match).select("file")
+        keys = buckets.select("bucket", "file", F.explode("prints").alias("print"))
+        is_match = (F.col("bucket") == self._bucket()) & (F.col("print") == _fingerprint())
+        return hashes.join(keys, is_match).select("hash", "file")
 
     def _shift(self) -> int:
         return 64 - max((self.key_count // _KEYS_PER_BUCKET).bit_length(), 1)
@@ -58,13 +59,19 @@ class KeyFilter:
         return F.shiftright("hash", self._shift())
 
 
+def find_hashes(hashes: DataFrame, filters: Sequence[KeyFilter]) -> DataFrame:
+    """Each ``hash`` that one of the filters knows, with every ``file`` that can hold its key."""
+    if not filters:
+        return empty_table(hashes.sparkSession, {"hash": "bigint", "file": "string"})
+    wanted, listed, limit = hashes.distinct(), [], rows_per_task(hashes.sparkSession)
+    count = hashes.count()
+    if count <= _FEW_KEYS and max(own.key_count for own in filters) > limit:
+        listed = [row.hash for row in hashes.collect()]
+    # Spark would judge a filter by its packed size, and broadcast one that is large when unpacked.
+    wanted = wanted.hint("broadcast" if count <= limit else "shuffle_hash")
+    return union_all(own.matches(wanted, listed) for own in filters)
+
+
 def files_holding(hashes: DataFrame, filters: Sequence[KeyFilter]) -> list[str]:
     """The files of any of the filters that can hold one of the keys with these ``hash`` values."""
-    if not filters:
-        return []
-    wanted, listed = hashes.distinct(), []
-    if max(own.key_count for own in filters) > rows_per_task(hashes.sparkSession):
-        first = [row.hash for row in wanted.take(_FEW_KEYS + 1)]
-        listed = first if len(first) <= _FEW_KEYS else []
-    matches = union_all(own.matches(wanted, listed) for own in filters)
-    return [row.file for row in matches.distinct().collect()]
+    return [row.file for row in find_hashes(hashes, filters).select("file").distinct().collect()]

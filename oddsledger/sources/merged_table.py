@@ -1,16 +1,15 @@
 """A Parquet table that batches are merged into, at a cost that follows the batch."""
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsledger.operators.relational import union_all
+from oddsledger.operators.relational import first_per_key, union_all
 from oddsledger.schemas import Columns, ddl
 from oddsledger.session import cached, empty_table, rows_per_task
 from oddsledger.sources import storage
-from oddsledger.sources.key_filter import KeyFilter, files_holding
+from oddsledger.sources.key_filter import KeyFilter, files_holding, find_hashes
 
 NO_BATCH = -1
 
@@ -18,6 +17,9 @@ Transform = Callable[[DataFrame], DataFrame]
 
 # A run is rewritten once the runs after it hold this many times its rows.
 _GROWTH = 3
+# Up to so many hashes of keys are sent to every task, so that the stored rows can stay in place.
+_FEW_HASHES = 2_000_000
+_HASH_BYTES = 8
 
 
 class MergedTable:
@@ -27,7 +29,8 @@ class MergedTable:
     written as a new *run* of files and becomes visible with a small commit file, so a stop leaves
     the previous state. Readers merge the keys that later runs repeat, and runs are united whenever
     they have grown fourfold. The runs of a ``filtered`` table have a filter of each file's keys, so
-    that a lookup opens only the files which hold one of its own. There is one writer at a time.
+    that a lookup opens only the files which hold one of its own. A run that ``keep_best`` wrote
+    lists the keys that it repeats, and readers merge only those. There is one writer at a time.
     """
 
     def __init__(
@@ -43,6 +46,7 @@ class MergedTable:
         self.folder = storage.qualified(spark, folder)
         self.columns = columns
         self.merge = merge
+        self._keys = [F.col(key) if isinstance(key, str) else key for key in keys]
         self._key = F.struct(*keys)
         self._hash = F.xxhash64(*keys)
         self._filtered = filtered
@@ -75,21 +79,21 @@ class MergedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is, or as it was at a ``version`` whose folders have not been removed."""
-        oldest, *newer = [self._scan(run) for run in self._runs(version)] or [self._nothing()]
-        if not newer:
-            return oldest
-        changes = union_all(newer)
-        merged = self.merge(self._matching(oldest, changes, "left_semi").union(changes))
-        return self._matching(oldest, changes, "left_anti").union(merged.select(*self.columns))
+        single, merged = self._split(list(self._runs(version)))
+        return single.union(merged)
+
+    def read_by_month(self, version: int | None = None) -> DataFrame:
+        """The rows of ``read``, grouped by month. Most go from their files to no other task."""
+        runs = list(self._runs(version))
+        single, merged = self._split(runs)
+        if self._has_few_repeats(runs):
+            return single.union(merged.hint("rebalance", *self._partitions))
+        return single.union(merged).hint("rebalance", *self._partitions)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows for the keys in ``wanted``, from only the files that can hold them."""
-        filters = {run: self._filter(run, rows) for run, rows in self._runs().items()}
-        usable = {run: own for run, own in filters.items() if own.exists()}
-        files = files_holding(wanted.select(self._hash.alias("hash")), list(usable.values()))
-        scans = [self._scan(run) for run in filters.keys() - usable]
-        scans += [self._scan(run, [f for f in files if f.startswith(run)]) for run in usable]
-        return self.merge(self._matching(union_all([self._nothing(), *scans]), wanted, "left_semi"))
+        files = files_holding(self._hashes(wanted), list(self._filters().values()))
+        return self.merge(self._matching(self._candidates(files), wanted, "left_semi"))
 
     def add(self, rows: DataFrame, batch_id: int = NO_BATCH) -> None:
         """Merge in rows, or a micro-batch exactly once. No stored file is read for that."""
@@ -103,45 +107,110 @@ class MergedTable:
 
         ``merge`` must choose by the same rank. ``complete`` adds the columns that the batch lacks.
         """
-        best = self.merge(batch)
         if not self._runs():
-            return self._append(complete(best))
-        rivals = self.lookup(batch).select(self._key.alias("_rival"), rank.alias("_rival_rank"))
-        wins = F.col("_rival").isNull() | (rank < F.col("_rival_rank"))
-        winners = best.join(rivals, self._key == F.col("_rival"), "left").where(wins)
-        with cached(winners.select(*batch.columns)) as changes:
-            if not changes.isEmpty():
-                self._append(complete(changes))
+            return self._append(complete(self.merge(batch)))
+        filters = self._filters()
+        with cached(find_hashes(self._hashes(batch), list(filters.values()))) as found:
+            hits = dict(found.groupBy("file").count().collect())
+            rivals, known = self._candidates(hits), found.select("hash")
+            if filters.keys() != self._runs().keys():
+                rivals, known = self._matching(rivals, batch, "left_semi"), None
+            elif sum(hits.values()) <= _FEW_HASHES:
+                known = F.broadcast(known)
+                rivals = self._with_hashes(rivals, known, "left_semi")
+            self._append(complete(self._winners(batch, rivals, rank)), known=known)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Given ``read()``, this unites all runs."""
         self._commit(self._write_run(rows))
 
-    def _append(self, rows: DataFrame, batch_id: int = NO_BATCH) -> None:
-        runs = self._runs() | self._write_run(rows)
+    def _winners(self, batch: DataFrame, rivals: DataFrame, rank: Column) -> DataFrame:
+        """The batch's best row of each key, unless a rival is as good. One shuffle decides both."""
+        keys = {f"_key{number}": key for number, key in enumerate(self._keys)}
+        ranked = keys | {"_rank": rank}
+        held = rivals.withColumns(ranked).select(*ranked, F.lit(False).alias("_new"))
+        offered = batch.withColumns(ranked | {"_new": F.lit(True)})
+        contest = offered.unionByName(held, allowMissingColumns=True)
+        best = first_per_key(contest, list(keys), ["_rank", "_new"])
+        return best.where("_new").select(*batch.columns)
+
+    def _split(self, runs: list[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of the keys that no later run repeats, and those of all other keys, merged."""
+        if len(runs) < 2:
+            return self._scan(runs[0]) if runs else self._nothing(), self._nothing()
+        unlisted = [run for run in runs[1:] if not storage.exists(self._repeats_folder(run))]
+        rows = union_all(self._scan(run) for run in runs if run not in unlisted)
+        repeats = union_all(map(self._repeats, runs[1:]))
+        repeats = F.broadcast(repeats) if self._has_few_repeats(runs) else repeats
+        repeated = [self._with_hashes(rows, repeats, "left_semi"), *map(self._scan, unlisted)]
+        merged = self.merge(union_all(repeated)).select(*self.columns)
+        return self._with_hashes(rows, repeats, "left_anti"), merged
+
+    def _append(
+        self, rows: DataFrame, batch_id: int = NO_BATCH, known: DataFrame | None = None
+    ) -> None:
+        """``known`` has the ``hash`` of at least those keys of the rows that are stored already."""
+        added = self._write_run(rows, known)
+        if not added and batch_id == NO_BATCH and self._runs():
+            return
+        runs = self._runs() | added
         names, sizes = list(runs), list(runs.values())
         for first, size in enumerate(sizes):
             if sum(sizes[first + 1 :]) >= _GROWTH * size:
-                united = self._write_run(self.merge(union_all(map(self._scan, names[first:]))))
+                merged = self.merge(union_all(map(self._scan, names[first:])))
+                is_listed = first > 0 and known is not None
+                repeats = union_all(map(self._repeats, names[first:])) if is_listed else None
+                united = self._write_run(merged, repeats)
                 runs = {name: runs[name] for name in names[:first]} | united
                 break
         self._commit(runs, batch_id)
 
-    def _write_run(self, rows: DataFrame) -> dict[str, int]:
-        """Write a run and its filter. Unless it is empty, return its rows by its name."""
-        run, chosen = f"run-{uuid.uuid4().hex}", rows.select(*self.columns)
+    def _write_run(self, rows: DataFrame, known: DataFrame | None = None) -> dict[str, int]:
+        """Write a run, its filter and its repeats. Unless it is empty, return its rows by name."""
+        folder = storage.NewFolder(self.folder, "run")
+        run, chosen = folder.name, rows.select(*self.columns)
         if self._filtered:
             order = [*self._partitions, self._hash]
             grouped = chosen.repartitionByRange(*order).sortWithinPartitions(*order)
         else:
             grouped = chosen.hint("rebalance", *self._partitions)
         writer = grouped.write.option("maxRecordsPerFile", rows_per_task(self.spark))
-        writer.parquet(f"{self.folder}/{run}", partitionBy=self._partitions, compression="snappy")
+        writer.parquet(folder.uri, partitionBy=self._partitions, compression="snappy")
         written = self._scan(run)
-        if (count := written.count()) and self._filtered:
+        if not (count := written.count()):
+            folder.discard()
+            return {}
+        if self._filtered:
             file = F.substring_index("_metadata.file_path", "/", -2 - len(self._partitions))
             self._filter(run, count).write(written.select(self._hash, file).toDF("hash", "file"))
-        return {run: count} if count else {}
+        if known is not None:
+            repeats = self._hashes(written).join(known, "hash", "left_semi")
+            repeats.hint("rebalance").write.parquet(self._repeats_folder(run))
+        return {run: count}
+
+    def _repeats_folder(self, run: str) -> str:
+        return f"{self.folder}/{run}/_repeats/keys"
+
+    def _repeats(self, run: str) -> DataFrame:
+        """The ``hash`` of each key that a run may share with earlier ones: all, unless listed."""
+        if not storage.exists(folder := self._repeats_folder(run)):
+            return self._hashes(self._scan(run))
+        return self.spark.read.schema("hash bigint").parquet(storage.literal_path(folder))
+
+    def _has_few_repeats(self, runs: list[str]) -> bool:
+        sizes = [storage.file_sizes(self._repeats_folder(run)).values() for run in runs[1:]]
+        return all(sizes) and sum(map(sum, sizes)) <= _FEW_HASHES * _HASH_BYTES
+
+    def _filters(self) -> dict[str, KeyFilter]:
+        filters = {run: self._filter(run, rows) for run, rows in self._runs().items()}
+        return {run: own for run, own in filters.items() if own.exists()}
+
+    def _candidates(self, files: Collection[str]) -> DataFrame:
+        """The rows of the files that the filters named, and of the runs that have no filter."""
+        filtered = self._filters()
+        scans = [self._scan(run) for run in self._runs().keys() - filtered]
+        scans += [self._scan(run, [f for f in files if f.startswith(run)]) for run in filtered]
+        return union_all([self._nothing(), *scans])
 
     def _filter(self, run: str, rows: int) -> KeyFilter:
         return KeyFilter(f"{self.folder}/{run}/_filter/keys", rows)
@@ -158,6 +227,12 @@ class MergedTable:
     def _nothing(self) -> DataFrame:
         return empty_table(self.spark, self.columns)
 
+    def _hashes(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._hash.alias("hash"))
+
+    def _with_hashes(self, rows: DataFrame, hashes: DataFrame, how: str) -> DataFrame:
+        return rows.join(hashes.toDF("_other"), self._hash == F.col("_other"), how)
+
     def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         keys = others.select(self._key.alias("_other")).distinct()
         return rows.join(keys, self._key == F.col("_other"), how)

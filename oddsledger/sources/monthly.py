@@ -63,7 +63,16 @@ def order_for_publish(
 
     The columns named in ``constants`` are set afterwards, which keeps them out of the shuffle.
     """
-    by_month = layout.with_month_folders(df).hint("rebalance", "year", "month")
+    return _order_files(group_by_month(df), order, constants)
+
+
+def group_by_month(df: DataFrame) -> DataFrame:
+    """Bring the rows of each ``period`` together, in as many tasks as its size calls for."""
+    return df.hint("rebalance", "period")
+
+
+def _order_files(df: DataFrame, order: Sequence[str], constants: Constants | None) -> DataFrame:
+    by_month = layout.with_month_folders(df)
     ordered = by_month.sortWithinPartitions("year", "month", *map(F.asc_nulls_last, order))
     return ordered.withColumns(constants or {})
 
@@ -282,12 +291,15 @@ class MonthlyTable:
             staging.discard()
             raise
 
+    def _arrange(self, rows: DataFrame, constants: Constants | None) -> DataFrame:
+        return order_for_publish(rows, self.order, constants)
+
     def _save(self, rows: DataFrame, constants: Constants | None, folder: str) -> dict[str, int]:
         """Write months to a new folder, counting on the way. Parquet's footers must agree."""
         sent, room = Observation(), F.lit(_MONTHS_TALLIED)
         tally = F.call_function("approx_top_k", layout.period_of_partitions(), room, room)
         (
-            order_for_publish(rows.selectExpr(*self.columns, "period"), self.order, constants)
+            self._arrange(rows.selectExpr(*self.columns, "period"), constants)
             .observe(sent, F.count("*").alias("rows"), tally.alias("months"))
             .write.format(self.file_format)
             .options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **self._write_options)
@@ -311,6 +323,13 @@ class MonthlyTable:
         MonthFolder(folder).mark(0)
 
 
+class PregroupedTable(MonthlyTable):
+    """Takes rows that are grouped by month already, as a table's are, and shuffles none of them."""
+
+    def _arrange(self, rows: DataFrame, constants: Constants | None) -> DataFrame:
+        return _order_files(rows, self.order, constants)
+
+
 def read_table(
     spark: SparkSession, release: str, table: str, month: str | None = None
 ) -> DataFrame:

@@ -100,6 +100,21 @@ def test_runs_are_united_as_they_pile_up_and_the_old_ones_are_named(store):
     assert not any(file.split("/")[0] in "".join(store.superseded()) for file in store.files())
 
 
+def test_a_replaced_copy_stays_hidden_when_the_later_runs_are_united(spark, tmp_path):
+    table = trade_store(spark, str(tmp_path))
+    merge(table, *[(f"t{n}", f"event {n}", JANUARY, 5) for n in range(20)])
+    merge(table, ("better", "event 7", FEBRUARY, 1))
+    merge(table, *[(f"t{n}", f"event {n}", MARCH, 5) for n in range(20, 23)])
+    assert len(table.superseded()) == 2
+    assert contents(table).keys() == {f"t{n}" for n in range(23) if n != 7} | {"better"}
+
+
+def test_repeats_too_many_to_broadcast_are_merged_alike(store, monkeypatch):
+    monkeypatch.setattr("oddsledger.sources.merged_table._FEW_HASHES", 0)
+    merge(store, ("t4", "x", FEBRUARY, 9), ("t2", "y", JANUARY, 5))
+    assert rows_of(store.read_by_month(), "trade_id") == [("t2",), ("t3",), ("t4",)]
+
+
 def test_new_keys_open_no_stored_file_however_many_they_are(spark, tmp_path, tiny_tasks):
     def events(start: int, stop: int):
         return spark.range(start, stop).selectExpr("concat('event ', id) AS event_key")
