@@ -1,7 +1,7 @@
 """Publish releases: from the sources straight to fingerprinted monthly Parquet."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,12 @@ from oddsledger.operators.manifests import release_snapshots
 from oddsledger.operators.trades import arrival_rank, dedupe_trades, event_key, with_period
 from oddsledger.plans.export import without_license
 from oddsledger.plans.manifests import ALL, EMPTY_RELEASE, store_manifests
-from oddsledger.plans.records import build_records, release_records, write_records
+from oddsledger.plans.records import (
+    build_records,
+    continued_records,
+    release_records,
+    write_records,
+)
 from oddsledger.schemas import FACT_TABLES, PUBLISHED, SOURCE_TABLES
 from oddsledger.session import checkpoint, empty_table, in_parallel, scratch_folder, small_table
 from oddsledger.sources import storage
@@ -199,22 +204,30 @@ def publish_next_release(
     """Publish the facts received by the cutoff, then all facts, and report each month's change.
 
     Releases are immutable: a late row is filed under its own month, in the second release only.
+    If this call makes the first release, the second takes over its rows and builds only the later
+    ones. An older first release may stem from other sources, so the second is then built in full.
     """
     sources = as_sources(spark, source)
-    releases = {"first_rows": (first_out, cutoff), "second_rows": (second_out, None)}
-
-    def publish(count_name: str) -> DataFrame:
-        out, received_by = releases[count_name]
-        tables = {
-            table: partial(release_records, sources, table, config, received_by=received_by)
-            for table in FACT_TABLES
-        }
-        out = out or scratch_folder(spark, "release")
-        report = build_release(spark, tables, out, config, {"received_by": received_by})
-        months = report.where(F.col("period") != ALL)
-        return months.select("table_name", "period", F.col("row_count").alias(count_name))
-
-    first, second = in_parallel(spark, publish, releases)
+    first_out = first_out or scratch_folder(spark, "release")
+    second_out = second_out or scratch_folder(spark, "release")
+    earlier = storage.qualified(spark, f"{first_out}/{config.venue}")
+
+    def publish(
+        out: str, received_by: int | None, records: Callable, table_type: type[MonthlyTable]
+    ) -> DataFrame:
+        tables = {table: partial(records, sources, table, config) for table in FACT_TABLES}
+        limits = {"received_by": received_by}
+        report = build_release(spark, tables, out, config, limits, table_type=table_type)
+        return report.where(F.col("period") != ALL).select("table_name", "period", "row_count")
+
+    if storage.exists(earlier):
+        everything = release_records, MonthlyTable
+    else:
+        continued = partial(continued_records, release=earlier, received_by=cutoff)
+        everything = continued, PregroupedTable
+    first = publish(first_out, cutoff, partial(release_records, received_by=cutoff), MonthlyTable)
+    first = first.withColumnRenamed("row_count", "first_rows")
+    second = publish(second_out, None, *everything).withColumnRenamed("row_count", "second_rows")
     change = (
         F.when(F.col("first_rows") == 0, "new")
         .when(F.col("first_rows") == F.col("second_rows"), "same")

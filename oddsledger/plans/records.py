@@ -7,9 +7,10 @@ from oddsledger.config import ReleaseConfig
 from oddsledger.functions.json_text import encode_json
 from oddsledger.operators import normalize
 from oddsledger.operators.secrets import guard_secrets, reporting_leaks
-from oddsledger.operators.trades import dedupe_trades, with_period
+from oddsledger.operators.trades import dedupe_trades, event_key, with_period
 from oddsledger.schemas import PUBLISHED
-from oddsledger.sources.monthly import MonthlyTable, MonthStatus, Rows
+from oddsledger.session import stored
+from oddsledger.sources.monthly import MonthlyTable, MonthStatus, Rows, group_by_month, read_table
 from oddsledger.sources.tables import Sources
 
 
@@ -69,6 +70,32 @@ def release_records(
     return build_records(sources, table, unique, config, as_stored=True)
 
 
+def continued_records(
+    sources: Sources, table: str, config: ReleaseConfig, release: str, received_by: int
+) -> DataFrame:
+    """All ``release_records`` of a fact table, given a ``release`` of those ``received_by`` a time.
+
+    A later arrival never displaces an earlier one, so the release's rows are taken as they are, and
+    only the later ones are built. The result is grouped by month.
+    """
+    earlier = read_table(sources.spark, release, table)
+    arrival = F.col("received_at")
+    late = sources[PUBLISHED[table].origin].where(arrival.isNull() | (arrival > received_by))
+    if table == "trades":
+        late = dedupe_trades(_new_events(with_period(late), earlier))
+    added = build_records(sources, table, late, config, as_stored=True)
+    return earlier.unionByName(group_by_month(added))
+
+
+def _new_events(trades: DataFrame, published: DataFrame) -> DataFrame:
+    """The trades whose event has not been published in their month."""
+    event, digest = F.struct(event_key(), "period"), F.xxhash64(event_key(), "period")
+    # Hashes are small enough to be broadcast, which keeps most published events out of the shuffle.
+    digests = stored(trades.select(digest.alias("_digest")).distinct())
+    rivals = published.join(digests, digest == F.col("_digest"), "left_semi")
+    return trades.join(rivals.select(event.alias("_event")), event == F.col("_event"), "left_anti")
+
+
 def write_records(
     records: Rows, table: str, target: MonthlyTable, config: ReleaseConfig, resume: bool = True
 ) -> list[MonthStatus]:

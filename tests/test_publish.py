@@ -7,6 +7,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
+from oddsledger.operators import normalize
 from oddsledger.plans import overview, publish, reconcile, release_audits, releases, tape
 from oddsledger.plans.equivalents import shared_sql
 from oddsledger.plans.examples import CUTOFF
@@ -191,3 +192,25 @@ def test_late_rows_enter_only_the_next_release(spark, tmp_path):
             assert (listed["path"], listed["sha256"]) == (path.name, digest)
         summary = json.loads((release / publish.RELEASE_FILE).read_text())
         assert summary["snapshot_id"] == sha256("".join(sorted(hashes.values())).encode())
+
+
+def test_the_next_release_builds_only_the_rows_that_came_late(spark, tmp_path, monkeypatch):
+    names = ["trade_id", "external_trade_id", "observed_at", "received_at"]
+    early = [("t1", "x", JANUARY, 1), ("t2", "y", JANUARY, 5)]
+    late = [("t0", "x", JANUARY, 9), ("t3", "x", FEBRUARY, 9), ("t4", "x", FEBRUARY, None)]
+    trades = [dict(zip(names, trade)) for trade in [*early, *late, ("t5", None, JANUARY, None)]]
+    built, build = [], normalize.build_trades
+
+    def noting(rows, *others):
+        built.extend(row.trade_id for row in rows.collect())
+        return build(rows, *others)
+
+    monkeypatch.setattr(normalize, "build_trades", noting)
+    sources = make_sources(spark, trades=trades)
+    report = publish.publish_next_release(spark, sources, 5, second_out=str(tmp_path))
+    assert rows_of(report, "period", "first_rows", "second_rows") == [
+        ("2024-01", 2, 3),
+        ("2024-02", 0, 1),
+    ]
+    second = rows_of(spark.read.parquet(str(tmp_path / "example/trades")), "trade_id")
+    assert sorted(built) == [trade for (trade,) in second] == ["t1", "t2", "t3", "t5"]
