@@ -34,6 +34,7 @@ _WRITE_OPTIONS = {
 }
 # Every line repeats its field names and the licence, so the quickest level takes out most of it.
 _GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+_GZIP_RATIO = 10
 # A sketch of frequent items counts exactly for as long as it has room for all of them.
 _MONTHS_TALLIED = 100_000
 
@@ -139,9 +140,12 @@ class MonthlyTable:
                 yield period, MonthFolder(folder, holds_lines=self.file_format != "parquet")
 
     def sizes(self, periods: Collection[str] | None = None) -> dict[str, int]:
-        """The bytes of the data files of each month, or chosen month, that has any."""
+        """The bytes of the data files of each month, or chosen month, that has any.
+
+        A gzip file counts as what it is likely to unpack to.
+        """
         return {
-            period: sum(files.values())
+            period: sum(n * (_GZIP_RATIO if own.endswith(".gz") else 1) for own, n in files.items())
             for period, month in self.months(periods)
             if (files := month.data_files(self.file_format))
         }

@@ -240,6 +240,24 @@ def test_an_unfinished_export_is_not_converted_in_part(spark, stopped, tmp_path,
     assert rows_of(report, "action", "row_count") == [("converted", 3), ("kept", 1)]
 
 
+def test_compressed_lines_are_converted_in_waves_of_their_unpacked_size(
+    spark, tmp_path, monkeypatch
+):
+    waves, raw = [], str(tmp_path / "raw")
+
+    class Noting(MonthlyTable):
+        def finish(self, rows, periods):
+            waves.append(periods)
+            return super().finish(rows, periods)
+
+    monkeypatch.setattr(monthly, "MAX_ROWS_PER_FILE", 1000)
+    monkeypatch.setattr(convert, "wave_rows", lambda _: 50)
+    sources = make_sources(spark, trades=trades(*range(JANUARY, JANUARY + 1000), FEBRUARY))
+    export.export_tables(spark, sources, raw, "trades", gzip=True)
+    convert.convert_tables(spark, raw, str(tmp_path / "out"), "trades", table_type=Noting)
+    assert waves == [["2024-01"], ["2024-02"]]
+
+
 @pytest.mark.parametrize("second_file", [None, b"cut"])
 def test_no_manifest_vouches_for_a_partial_month(spark, tmp_path, second_file):
     whole = parquet_bytes("trades", [{}])
