@@ -1,6 +1,6 @@
 """A membership filter for the files of a table: which of them can hold a given key?
 
-The filter is a small Parquet table of about four bytes per key. The high bits of a key's 64-bit
+The filter is a small Parquet table of a few bytes for each key. The high bits of a key's 64-bit
 hash name a bucket, and a row lists the low 32 bits of the hashes that one file has in one bucket.
 No stored key is ever missed, and one new key in four million points to a file in vain. Spark builds
 and probes the filter, so neither keys nor filters pass through a single machine.

@@ -5,7 +5,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsledger.operators.relational import first_per_key, union_all
+from oddsledger.operators.relational import first_per_key, rebalance, union_all
 from oddsledger.schemas import Columns, ddl
 from oddsledger.session import cached, empty_table, rows_per_task
 from oddsledger.sources import storage
@@ -30,7 +30,8 @@ class MergedTable:
     the previous state. Readers merge the keys that later runs repeat, and runs are united whenever
     they have grown fourfold. The runs of a ``filtered`` table have a filter of each file's keys, so
     that a lookup opens only the files which hold one of its own. A run that ``keep_best`` wrote
-    lists the keys that it repeats, and readers merge only those. There is one writer at a time.
+    lists the keys that it repeats, and readers merge only those. Rows that agree in the column
+    ``alike`` are stored side by side, where they compress best. There is one writer at a time.
     """
 
     def __init__(
@@ -41,6 +42,7 @@ class MergedTable:
         keys: Sequence[str | Column],
         merge: Transform,
         filtered: bool = False,
+        alike: str | None = None,
     ):
         self.spark = spark
         self.folder = storage.qualified(spark, folder)
@@ -50,6 +52,7 @@ class MergedTable:
         self._key = F.struct(*keys)
         self._hash = F.xxhash64(*keys)
         self._filtered = filtered
+        self._alike = alike
         self._partitions = ["period"] if "period" in columns else []
         commits = [name for name in storage.file_names(self._log) if name.endswith(".json")]
         self._version = int(commits[-1].removesuffix(".json")) if commits else 0
@@ -169,11 +172,7 @@ class MergedTable:
         """Write a run, its filter and its repeats. Unless it is empty, return its rows by name."""
         folder = storage.NewFolder(self.folder, "run")
         run, chosen = folder.name, rows.select(*self.columns)
-        if self._filtered:
-            order = [*self._partitions, self._hash]
-            grouped = chosen.repartitionByRange(*order).sortWithinPartitions(*order)
-        else:
-            grouped = chosen.hint("rebalance", *self._partitions)
+        grouped = rebalance(chosen, self._partitions, self._alike)
         writer = grouped.write.option("maxRecordsPerFile", rows_per_task(self.spark))
         writer.parquet(folder.uri, partitionBy=self._partitions, compression="snappy")
         written = self._scan(run)

@@ -28,8 +28,9 @@ class TradePublisher(StreamJob):
         super().__init__(spark, folder)
         self.config = config
         columns, keys = PUBLISHED["trades"].columns | {"period": "string"}, [event_key(), "period"]
+        table = f"{folder}/trades"
         self.trades = MergedTable(
-            spark, f"{folder}/trades", columns, keys, dedupe_trades, filtered=True
+            spark, table, columns, keys, dedupe_trades, filtered=True, alike="instrument_id"
         )
 
     def start(

@@ -72,3 +72,10 @@ def test_a_cut_shuffles_only_the_trades_that_were_replaced(spark, sources, tmp_p
     released = read_table(spark, str(tmp_path / "cut/example"), "trades")
     assert released.count() == FACTS
     assert rows_of(released.where("trade_id = 0"), "received_at") == [(JANUARY - 1,)]
+
+
+def test_a_stream_does_not_shuffle_identifiers_for_each_trade(spark, sources, tmp_path):
+    job = TradePublisher(spark, str(tmp_path))
+    with shuffling_under(spark, IDS_SHARED):
+        stream_in(job, sources["trades"], sources)
+    assert job.read().count() == FACTS
