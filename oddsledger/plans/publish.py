@@ -244,7 +244,9 @@ def trade_store(spark: SparkSession, folder: str) -> MergedTable:
     """A monthly table that holds one trade per event, across all months."""
     columns = {"event_key": "string"} | SOURCE_TABLES["trades"] | {"period": "string"}
     earliest = partial(dedupe_trades, scope="global")
-    return MergedTable(spark, folder, columns, ["event_key"], earliest, filtered=True)
+    return MergedTable(
+        spark, folder, columns, ["event_key"], earliest, filtered=True, alike="instrument_id"
+    )
 
 
 def merge_trades(store: MergedTable, batch: DataFrame) -> None:

@@ -79,3 +79,11 @@ def test_a_stream_does_not_shuffle_identifiers_for_each_trade(spark, sources, tm
     with shuffling_under(spark, IDS_SHARED):
         stream_in(job, sources["trades"], sources)
     assert job.read().count() == FACTS
+
+
+def test_batches_without_common_events_are_read_without_a_shuffle(spark, sources, tmp_path):
+    store = publish.trade_store(spark, str(tmp_path))
+    for half in (0, 1):
+        publish.merge_trades(store, sources["trades"].where(f"trade_id % 2 = {half}"))
+    with shuffling_under(spark, FACTS):
+        assert store.read().toArrow().num_rows == FACTS
