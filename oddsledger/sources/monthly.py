@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from oddsledger.functions.dates import outside_months, within_months, year_and_month
+from oddsledger.operators.relational import rebalance
 from oddsledger.schemas import Columns, arrow_schema, ddl, published_table
 from oddsledger.session import empty_table
 from oddsledger.sources import layout, storage
@@ -69,7 +70,7 @@ def order_for_publish(
 
 def group_by_month(df: DataFrame) -> DataFrame:
     """Bring the rows of each ``period`` together, in as many tasks as its size calls for."""
-    return df.hint("rebalance", "period")
+    return rebalance(df, ["period"], "instrument_id" if "instrument_id" in df.columns else None)
 
 
 def _order_files(df: DataFrame, order: Sequence[str], constants: Constants | None) -> DataFrame:

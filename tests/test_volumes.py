@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from oddsledger.plans import publish
+from oddsledger.plans import export, publish
 from oddsledger.schemas import SOURCE_TABLES
 from oddsledger.sources.monthly import read_table
 from oddsledger.sources.tables import Sources, read_source_stream
@@ -87,3 +87,15 @@ def test_batches_without_common_events_are_read_without_a_shuffle(spark, sources
         publish.merge_trades(store, sources["trades"].where(f"trade_id % 2 = {half}"))
     with shuffling_under(spark, FACTS):
         assert store.read().toArrow().num_rows == FACTS
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        export.export_trades,
+    ],
+)
+def test_a_table_is_filed_without_shuffling_identifiers_for_each_fact(spark, sources, job):
+    with shuffling_under(spark, IDS_SHARED):
+        written = job(spark, sources)
+    assert written.where(F.length("external_ids") > ID_BYTES).count() == FACTS
