@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oddsledger.functions.numbers import finite
 from oddsledger.operators.relational import scan_by_keys
 from oddsledger.schemas import INPUT_TABLES, Columns, ddl
-from oddsledger.session import empty_table, tune_joins
+from oddsledger.session import empty_table, fit_partitions, tune_joins
 from oddsledger.sources import storage
 from oddsledger.sources.release import source_table_of
 
@@ -79,7 +79,8 @@ class Sources:
         """Tables stored as ``folder/NAME.parquet``, each a file or a folder of files."""
 
         def load(table: str) -> DataFrame:
-            return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(f"{folder}/{table}.parquet")
+            reader = spark.read.schema(ddl(INPUT_TABLES[table]))
+            return fit_partitions(reader.parquet(f"{folder}/{table}.parquet"))
 
         return cls(spark, load)
 

@@ -1,5 +1,6 @@
 """How many bytes the jobs shuffle. All rows and identifiers are made up."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from pathlib import Path
@@ -99,3 +100,15 @@ def test_a_table_is_filed_without_shuffling_identifiers_for_each_fact(spark, sou
     with shuffling_under(spark, IDS_SHARED):
         written = job(spark, sources)
     assert written.where(F.length("external_ids") > ID_BYTES).count() == FACTS
+
+
+def test_a_larger_table_is_shuffled_in_more_partitions(spark, sources, tmp_path, monkeypatch):
+    monkeypatch.setattr("oddsledger.session._STORED_BYTES_PER_PARTITION", 10_000)
+    session, counts = spark.newSession(), []
+    for _ in range(2):
+        sources["trades"].write.parquet(str(tmp_path / "trades.parquet"), "append")
+        trades = Sources.from_folder(session, str(tmp_path))["trades"]
+        plan = trades.distinct()._jdf.queryExecution().executedPlan().toString()
+        counts.append(int(re.search(r"(\d+)\), ENSURE_REQUIREMENTS", plan)[1]))
+    assert counts[1] >= 2 * counts[0]
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
