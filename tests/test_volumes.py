@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from oddsledger.plans import export, publish
+from oddsledger.plans import export, publish, reproduce
 from oddsledger.schemas import SOURCE_TABLES
 from oddsledger.sources.monthly import read_table
 from oddsledger.sources.tables import Sources, read_source_stream
@@ -112,3 +112,14 @@ def test_a_larger_table_is_shuffled_in_more_partitions(spark, sources, tmp_path,
         counts.append(int(re.search(r"(\d+)\), ENSURE_REQUIREMENTS", plan)[1]))
     assert counts[1] >= 2 * counts[0]
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        reproduce.reproduce_dataset,
+    ],
+)
+def test_a_release_is_built_without_shuffling_identifiers_for_each_fact(spark, sources, job):
+    with shuffling_under(spark, 2 * IDS_SHARED):
+        job(spark, sources)
