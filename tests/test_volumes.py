@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from oddsledger.plans import export, publish, reproduce
+from oddsledger.plans import export, publish, reconcile, reproduce
 from oddsledger.schemas import SOURCE_TABLES
 from oddsledger.sources.monthly import read_table
 from oddsledger.sources.tables import Sources, read_source_stream
@@ -118,6 +118,7 @@ def test_a_larger_table_is_shuffled_in_more_partitions(spark, sources, tmp_path,
     "job",
     [
         reproduce.reproduce_dataset,
+        reconcile.audit_row_counts,
     ],
 )
 def test_a_release_is_built_without_shuffling_identifiers_for_each_fact(spark, sources, job):
