@@ -36,7 +36,9 @@ def dedupe_trades(trades: DataFrame, scope: str = "month", within: Sequence[str]
     if scope not in ("month", "global"):
         raise ValueError(f"scope must be 'month' or 'global', not {scope!r}")
     keys = [event_key(), "period"] if scope == "month" else [event_key()]
-    return first_per_key(trades, [*keys, *within], [arrival_rank()])
+    # The order of ``arrival_rank``, without a copy of its fields in every sorted and shuffled row.
+    arrival = [F.asc_nulls_last("received_at"), F.asc_nulls_last("trade_id")]
+    return first_per_key(trades, [*keys, *within], arrival)
 
 
 def parse_polls(polls: DataFrame) -> DataFrame:
