@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from oddsledger.plans import export, publish, reconcile, reproduce
 from oddsledger.schemas import SOURCE_TABLES
-from oddsledger.sources.monthly import read_table
+from oddsledger.sources.monthly import MonthlyTable, read_table
 from oddsledger.sources.tables import Sources, read_source_stream
 from oddsledger.streaming.publishing import TradePublisher
 from tests.support import JANUARY, rows_of
@@ -127,3 +127,16 @@ def test_a_larger_table_is_shuffled_in_more_partitions(spark, sources, tmp_path,
 def test_a_release_is_built_without_shuffling_identifiers_for_each_fact(spark, sources, job):
     with shuffling_under(spark, 2 * IDS_SHARED):
         job(spark, sources)
+
+
+def test_a_release_that_stops_and_is_finished_shuffles_as_little(spark, sources, tmp_path):
+    class Stopping(MonthlyTable):
+        def commit_month(self, staged, period):
+            raise RuntimeError("stopped")
+
+    unreachable = Sources(spark, lambda table: pytest.fail(f"{table} was asked for"))
+    with shuffling_under(spark, 2 * IDS_SHARED):
+        with pytest.raises(RuntimeError, match="stopped"):
+            publish.publish_release(spark, sources, str(tmp_path), table_type=Stopping)
+        report = publish.publish_release(spark, unreachable, str(tmp_path))
+    assert rows_of(report.where("table_name = 'all'"), "row_count") == [(2 * FACTS + INSTRUMENTS,)]
