@@ -1,6 +1,6 @@
 """Selections of markets, sides and prices that most analyses start from."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsledger.functions.dates import day_of_epoch
@@ -63,13 +63,13 @@ def daily_closes(candles: DataFrame) -> DataFrame:
 
 def with_value_days_away(days: DataFrame, value: str, offsets: dict[str, int]) -> DataFrame:
     """Add the instrument's ``value`` exactly so many calendar days away, null if it has none."""
-    calendar = Window.partitionBy("instrument_id").orderBy("_day_number")
-    looked_up = {
-        name: F.max(value).over(calendar.rangeBetween(offset, offset))
-        for name, offset in offsets.items()
-    }
-    numbered = days.withColumn("_day_number", F.unix_date("day"))
-    return numbered.withColumns(looked_up).drop("_day_number")
+
+    # Only SQL has ranges of dates. Ordered by the date itself, all such windows share one sort.
+    def away(offset: int) -> Column:
+        frame = f"RANGE BETWEEN {offset} FOLLOWING AND {offset} FOLLOWING"
+        return F.expr(f"max(`{value}`) OVER (PARTITION BY instrument_id ORDER BY day {frame})")
+
+    return days.withColumns({name: away(offset) for name, offset in offsets.items()})
 
 
 def with_daily_change(closes: DataFrame) -> DataFrame:

@@ -93,3 +93,8 @@ def test_a_resume_drops_finished_months_before_any_shuffle(spark, typical_folder
     assert f"GreaterThanOrEqual(observed_at,{FEBRUARY})" in plan_of(candles, "formatted")
     trades = release_records(sources, "trades", DEFAULT_CONFIG).where("period <> '2024-01'")
     assert "2024-01" in plan_of(trades).rpartition("WindowGroupLimit")[2]
+
+
+def test_earlier_and_later_closes_are_found_in_one_sort(spark, typical_folder, plan_of):
+    windows = plan_of(dynamics.price_jump_events(spark, typical_folder)).partition("Aggregate")[0]
+    assert windows.count("Sort [") == 1
