@@ -1,6 +1,6 @@
 """First questions about a history: the largest markets, how they ended and what is covered."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsledger.functions.dates import DAY, day_of_epoch, month_of_epoch
@@ -105,17 +105,22 @@ def coverage_summary(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 def candle_gaps(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The runs of missing days inside each series, which windows counted in bars would hide."""
-    day = day_of_epoch(F.col("observed_at")).alias("day")
-    candles = views.candles(as_sources(spark, source))
-    covered = candles.select("instrument_id", "market_id", day).distinct()
-    next_day = F.lead("day").over(Window.partitionBy("instrument_id").orderBy("day"))
-    return covered.select(
-        "instrument_id",
-        F.date_add("day", 1).alias("gap_start"),
-        F.date_sub(next_day, 1).alias("gap_end"),
-        (F.datediff(next_day, "day") - 1).alias("missing_days"),
-        "market_id",
-    ).where(F.col("missing_days") > 0)
+    sources = as_sources(spark, source)
+    # The calendar bounds an instrument's set of days, however many bars it has.
+    days = F.sort_array(F.collect_set(day_of_epoch(F.col("observed_at")))).alias("days")
+    covered = daily_bars(sources["price_bars"]).groupBy("instrument_id").agg(days)
+
+    def run_after(day: Column, place: Column) -> Column:
+        next_day = F.get("days", place + 1)
+        return F.struct(
+            F.date_add(day, 1).alias("gap_start"),
+            F.date_sub(next_day, 1).alias("gap_end"),
+            (F.datediff(next_day, day) - 1).alias("missing_days"),
+        )
+
+    runs = F.filter(F.transform("days", run_after), lambda run: run["missing_days"] > 0)
+    gaps = covered.select("instrument_id", F.inline(runs))
+    return gaps.join(views.instruments(sources).distinct(), "instrument_id")
 
 
 def coverage_sketches(sources: Sources) -> DataFrame:

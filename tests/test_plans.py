@@ -98,3 +98,8 @@ def test_a_resume_drops_finished_months_before_any_shuffle(spark, typical_folder
 def test_earlier_and_later_closes_are_found_in_one_sort(spark, typical_folder, plan_of):
     windows = plan_of(dynamics.price_jump_events(spark, typical_folder)).partition("Aggregate")[0]
     assert windows.count("Sort [") == 1
+
+
+def test_gaps_are_found_from_one_row_per_instrument(spark, typical_folder, plan_of):
+    plan = plan_of(overview.candle_gaps(spark, typical_folder))
+    assert "Window" not in plan and plan.index("Join") < plan.index("partial_collect_set")
