@@ -1,6 +1,7 @@
 """How many bytes the jobs shuffle. All rows and identifiers are made up."""
 
 import re
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from pathlib import Path
@@ -27,7 +28,9 @@ def sources(spark):
     def table(name: str, rows: int, **given: str):
         kinds = SOURCE_TABLES[name].items()
         values = [F.expr(given.get(own, "NULL")).cast(kind).alias(own) for own, kind in kinds]
-        return name, spark.range(rows, numPartitions=1).select(*values)
+        made = spark.range(rows, numPartitions=1).select(*values)
+        # Facts have no known size, or Spark would broadcast so few of them.
+        return name, made.rdd.toDF(made.schema) if rows == FACTS else made
 
     owner = {"instrument_id": f"id % {INSTRUMENTS}"}
     fact = owner | dict.fromkeys(["observed_at", "received_at"], f"{JANUARY} + id")
@@ -44,18 +47,28 @@ def sources(spark):
 
 @contextmanager
 def shuffling_under(spark, limit: int) -> Iterator[None]:
-    """Fail if the shuffle files that a ``with`` block leaves reach ``limit`` bytes."""
+    """Fail if the shuffle files that a ``with`` block writes reach ``limit`` bytes."""
     disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    roots = list(disk.localDirsString())
 
     def files() -> set[Path]:
-        return {path for root in disk.localDirsString() for path in Path(root).glob("*/*.data")}
-
-    before, size = files(), 0
-    yield
-    for path in files() - before:
-        with suppress(FileNotFoundError):
-            size += path.stat().st_size
-    assert size < limit
+        return {path for root in roots for path in Path(root).glob("*/*.data")}
+
+    before, sizes, ended = files(), {}, threading.Event()
+
+    # Spark removes a shuffle's files at any time after their use, so they are watched meanwhile.
+    def watch() -> None:
+        while not ended.wait(0.02):
+            with suppress(FileNotFoundError):
+                sizes.update((path, path.stat().st_size) for path in files() - before)
+
+    (watcher := threading.Thread(target=watch)).start()
+    try:
+        yield
+    finally:
+        ended.set()
+        watcher.join()
+    assert sum(sizes.values()) < limit
 
 
 def stream_in(job: TradePublisher, trades, sources: Sources) -> None:
