@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from oddsledger.functions.dates import month_of_epoch
 from oddsledger.functions.numbers import DECIMAL_NUMBER, is_probability
+from oddsledger.operators.placement import TASK, Placement
 from oddsledger.operators.relational import first_per_key
 from oddsledger.operators.series import over_series
 
@@ -41,6 +42,20 @@ def dedupe_trades(trades: DataFrame, scope: str = "month", within: Sequence[str]
     return first_per_key(trades, [*keys, *within], arrival)
 
 
+def deal_unique_trades(placement: Placement) -> DataFrame:
+    """Deal trades to their tasks, and keep the earliest received copy of each event per ``period``.
+
+    Copies that name one instrument meet in its task. Events whose copies would not meet, or would
+    crowd a task, are found by their hashes and settled beforehand.
+    """
+    trades, digest = placement.assigned, F.xxhash64(event_key(), "period")
+    if not (scattered := placement.scattered(digest)).isEmpty():
+        listed = digest == F.col("_key")
+        settled = dedupe_trades(trades.join(scattered, listed, "left_semi"))
+        trades = trades.join(scattered, listed, "left_anti").unionByName(settled)
+    return dedupe_trades(placement.deal(trades), within=[TASK])
+
+
 def parse_polls(polls: DataFrame) -> DataFrame:
     """Add ``price``: the polled text as a number in [0, 1], or null if the poll is invalid."""
     text = F.col("last_price")

@@ -53,7 +53,7 @@ def write_parquet_monthly(
 ) -> DataFrame:
     """Write ``release_records`` into a release folder, and return each month's checked row count.
 
-    Each table is read in one pass, and a leaked credential stops it. Months that an earlier run
+    Each table is written in one pass, and a leaked credential stops it. Months that an earlier run
     completed are left as they are. With ``once``, so is a table that it completed, whose rows are
     then not asked for. Months get ``YYYY/MM`` folders if ``plain`` is set or the release has such.
     """
@@ -175,7 +175,10 @@ def publish_release(
     asks for ``YYYY/MM`` folders, and ``table_type`` can be a subclass that stores the months.
     """
     sources = as_sources(spark, source)
-    tables = {name: partial(release_records, sources, name, config, cutoff) for name in PUBLISHED}
+    tables = {
+        name: partial(release_records, sources, name, config, cutoff, placed=True)
+        for name in PUBLISHED
+    }
     out = out or scratch_folder(spark, "release")
     return build_release(spark, tables, out, config, {"cutoff": cutoff}, plain, table_type)
 

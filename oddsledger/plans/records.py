@@ -6,20 +6,27 @@ from pyspark.sql import functions as F
 from oddsledger.config import ReleaseConfig
 from oddsledger.functions.json_text import encode_json
 from oddsledger.operators import normalize
+from oddsledger.operators.placement import Placement
 from oddsledger.operators.secrets import guard_secrets, reporting_leaks
-from oddsledger.operators.trades import dedupe_trades, event_key, with_period
-from oddsledger.schemas import PUBLISHED
+from oddsledger.operators.trades import deal_unique_trades, dedupe_trades, event_key, with_period
+from oddsledger.schemas import PUBLISHED, SOURCE_DAILY_PERIOD
 from oddsledger.session import stored
 from oddsledger.sources.monthly import MonthlyTable, MonthStatus, Rows, group_by_month, read_table
 from oddsledger.sources.tables import Sources
 
 
 def build_records(
-    sources: Sources, table: str, rows: DataFrame, config: ReleaseConfig, as_stored: bool = False
+    sources: Sources,
+    table: str,
+    rows: DataFrame,
+    config: ReleaseConfig,
+    as_stored: bool = False,
+    join: normalize.Join = normalize.plain_join,
 ) -> DataFrame:
     """Turn ``rows`` of a published table's source into its records, each with its ``period``.
 
-    Nested values are native, or JSON text if ``as_stored``.
+    Nested values are native, or JSON text if ``as_stored``. Bars and trades get their lookups by
+    ``join``.
     """
 
     def id_maps(source_table: str, owner: str) -> DataFrame:
@@ -39,13 +46,33 @@ def build_records(
         records = normalize.build_resolutions(rows, outcomes, ids, config)
     else:
         build = normalize.build_trades if table == "trades" else normalize.build_candles
-        records = build(rows, outcomes, id_maps("provider_instrument_ids", "instrument_id"), config)
+        ids = id_maps("provider_instrument_ids", "instrument_id")
+        records = build(rows, outcomes, ids, config, join)
     return normalize.conform_schema(records, table) if as_stored else records
 
 
-def export_records(sources: Sources, table: str, config: ReleaseConfig) -> DataFrame:
-    """All records of a table, with nested values native and nothing deduplicated."""
-    return build_records(sources, table, sources[PUBLISHED[table].origin], config)
+def _placement(sources: Sources, table: str, rows: DataFrame) -> Placement | None:
+    """Where bars or trades are filed, if their source can be counted before it is read in full."""
+    if not sources.repeatable or table not in ("candles_1d", "trades"):
+        return None
+    if table == "trades":
+        return Placement(with_period(rows), "instrument_id", event_key())
+    daily = rows.where(F.col("bar_period") == SOURCE_DAILY_PERIOD)
+    return Placement(with_period(daily), "instrument_id", F.col("price_bar_id"))
+
+
+def export_records(
+    sources: Sources, table: str, config: ReleaseConfig, placed: bool = False
+) -> DataFrame:
+    """All records of a table, with nested values native and nothing deduplicated.
+
+    ``placed`` is for records that go straight to ``write_records``, as in ``release_records``.
+    """
+    rows = sources[PUBLISHED[table].origin]
+    if placed and (placement := _placement(sources, table, rows)):
+        dealt = placement.deal(placement.assigned)
+        return build_records(sources, table, dealt, config, join=placement.join)
+    return build_records(sources, table, rows, config)
 
 
 def release_records(
@@ -54,11 +81,14 @@ def release_records(
     config: ReleaseConfig,
     cutoff: int | None = None,
     received_by: int | None = None,
+    placed: bool = False,
 ) -> DataFrame:
     """A table's rows as a release stores them, with one trade per event and month.
 
     Facts must have happened by ``cutoff`` and arrived by ``received_by``, where those are given.
-    Markets and outcomes are taken whole.
+    Markets and outcomes are taken whole. ``placed`` is for records that go straight to
+    ``write_records``: the bars and trades of a repeatable source are then counted at once, and come
+    in the tasks that will write them, so that they are shuffled only once.
     """
     spec = PUBLISHED[table]
     rows = sources[spec.origin]
@@ -66,6 +96,10 @@ def release_records(
         rows = rows.where(F.col(spec.event_time) <= cutoff)
     if spec.times and received_by is not None:
         rows = rows.where(F.col("received_at") <= received_by)
+    if placed and (placement := _placement(sources, table, rows)):
+        is_tape = table == "trades"
+        dealt = deal_unique_trades(placement) if is_tape else placement.deal(placement.assigned)
+        return build_records(sources, table, dealt, config, as_stored=True, join=placement.join)
     unique = dedupe_trades(with_period(rows)) if table == "trades" else rows
     return build_records(sources, table, unique, config, as_stored=True)
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from oddsledger.functions.dates import outside_months, within_months, year_and_month
+from oddsledger.operators.placement import TASK
 from oddsledger.operators.relational import rebalance
 from oddsledger.schemas import Columns, arrow_schema, ddl, published_table
 from oddsledger.session import empty_table
@@ -204,7 +205,7 @@ class MonthlyTable:
         the rows are not read at all. Any other month is replaced as a whole, so a half-written one
         is not doubled. A failure leaves no partial file, and only then are the rows read again, to
         finish the months before the one at fault. ``time`` names the unix seconds that decide the
-        month, for scans to skip by.
+        month, for scans to skip by. Rows that a ``Placement`` has dealt are written where they are.
         """
         whole = [staged.completes for staged in self.staged() if staged.completes is not None]
         recovered, kept = self.recover(), self.completed()
@@ -303,9 +304,13 @@ class MonthlyTable:
         """Write months to a new folder, counting on the way. Parquet's footers must agree."""
         sent, room = Observation(), F.lit(_MONTHS_TALLIED)
         tally = F.call_function("approx_top_k", layout.period_of_partitions(), room, room)
+        filed = rows.selectExpr(*self.columns, "period")
+        if TASK in rows.columns:
+            arranged = _order_files(filed, self.order, constants)
+        else:
+            arranged = self._arrange(filed, constants)
         (
-            self._arrange(rows.selectExpr(*self.columns, "period"), constants)
-            .observe(sent, F.count("*").alias("rows"), tally.alias("months"))
+            arranged.observe(sent, F.count("*").alias("rows"), tally.alias("months"))
             .write.format(self.file_format)
             .options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **self._write_options)
             .save(folder, partitionBy=["year", "month"])

@@ -66,11 +66,18 @@ def key_ranges(column: str, readers: int) -> list[str]:
 
 
 class Sources:
-    """The source tables by name, for example ``sources["trades"]``, always as declared."""
+    """The source tables by name, for example ``sources["trades"]``, always as declared.
 
-    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]):
+    Tables are ``repeatable`` if every read gives the same rows and a few columns are cheap to read
+    alone, as with Parquet files. Writers read the facts of any other source only once.
+    """
+
+    def __init__(
+        self, spark: SparkSession, load: Callable[[str], DataFrame], repeatable: bool = False
+    ):
         tune_joins(spark)
         self.spark = spark
+        self.repeatable = repeatable
         self._load = load
         self._tables: dict[str, DataFrame] = {}
 
@@ -82,7 +89,7 @@ class Sources:
             reader = spark.read.schema(ddl(INPUT_TABLES[table]))
             return fit_partitions(reader.parquet(f"{folder}/{table}.parquet"))
 
-        return cls(spark, load)
+        return cls(spark, load, repeatable=True)
 
     @classmethod
     def from_database(
@@ -113,13 +120,15 @@ class Sources:
         return cls(spark, lambda table: source_table_of(spark, release, table))
 
     @classmethod
-    def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "Sources":
+    def from_frames(
+        cls, spark: SparkSession, frames: Mapping[str, DataFrame], repeatable: bool = False
+    ) -> "Sources":
         """Tables that are DataFrames already. Those left out are empty."""
 
         def load(table: str) -> DataFrame:
             return frames[table] if table in frames else empty_table(spark, INPUT_TABLES[table])
 
-        return cls(spark, load)
+        return cls(spark, load, repeatable)
 
     def __getitem__(self, table: str) -> DataFrame:
         declared_columns(table)

@@ -153,3 +153,29 @@ def test_a_release_that_stops_and_is_finished_shuffles_as_little(spark, sources,
             publish.publish_release(spark, sources, str(tmp_path), table_type=Stopping)
         report = publish.publish_release(spark, unreachable, str(tmp_path))
     assert rows_of(report.where("table_name = 'all'"), "row_count") == [(2 * FACTS + INSTRUMENTS,)]
+
+
+@pytest.fixture(scope="module")
+def heavy_folder(sources, tmp_path_factory):
+    """The sources as files, each fact with a text of its own that does not compress."""
+    folder = tmp_path_factory.mktemp("heavy")
+    parts = f"transform(sequence(1, {ID_BYTES // 32}), n -> md5(concat(observed_at, ':', n)))"
+    for name in SOURCE_TABLES:
+        rows = sources[name]
+        if "observed_at" in rows.columns:
+            rows = rows.withColumn("manifest_id", F.expr(f"array_join({parts}, '')"))
+        rows.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+@pytest.fixture
+def shuffling_once(spark, settings):
+    """Allows one shuffle of so many heavy fact tables, though no lookup can be broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    return lambda tables: shuffling_under(spark, tables * FACTS * ID_BYTES * 5 // 4)
+
+
+def test_reproducing_a_dataset_shuffles_its_facts_once(spark, heavy_folder, shuffling_once):
+    with shuffling_once(tables=2):
+        summary = reproduce.reproduce_dataset(spark, heavy_folder).summary().collect()
+    assert sum(row.n for row in summary if row.section == "folders") == 2 * FACTS + INSTRUMENTS
