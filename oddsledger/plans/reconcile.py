@@ -1,6 +1,7 @@
 """Reconcile the source tables with a release that was published from them."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,10 @@ from oddsledger.sources.tables import SourceLike, Sources, as_sources
 def _trial_release(sources: Sources, tables: Sequence[str], cutoff: int | None) -> str:
     """Publish tables to a scratch folder, for a reconciliation that was given no release."""
     release = scratch_folder(sources.spark, "release")
-    records = {table: release_records(sources, table, DEFAULT_CONFIG, cutoff) for table in tables}
+    records = {
+        table: partial(release_records, sources, table, DEFAULT_CONFIG, cutoff, placed=True)
+        for table in tables
+    }
     write_parquet_monthly(sources.spark, records, release)
     return release
 

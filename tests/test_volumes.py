@@ -179,3 +179,10 @@ def test_reproducing_a_dataset_shuffles_its_facts_once(spark, heavy_folder, shuf
     with shuffling_once(tables=2):
         summary = reproduce.reproduce_dataset(spark, heavy_folder).summary().collect()
     assert sum(row.n for row in summary if row.section == "folders") == 2 * FACTS + INSTRUMENTS
+
+
+def test_the_row_count_audit_shuffles_its_facts_once(spark, heavy_folder, shuffling_once):
+    with shuffling_once(tables=2):
+        report = reconcile.audit_row_counts(spark, heavy_folder).collect()
+    assert [row.status for row in report] == ["PASS"] * 5
+    assert sum(row.published_rows for row in report) == 2 * FACTS + INSTRUMENTS
