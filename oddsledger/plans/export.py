@@ -56,18 +56,19 @@ def export_tables(
 ) -> DataFrame:
     """Export all five tables, or the named one, and report what was done with each month.
 
-    Each source is read once. With ``resume``, months that an earlier run marked complete are
-    skipped, and a table that it had staged is finished without its source. Otherwise every month is
-    written again, and one whose source rows are gone is reported as ``stale``. Months get
-    ``YYYY/MM`` folders if ``plain`` is set or the export has such. ``table_type`` can be a subclass
-    that stores them. Without ``gzip`` the files are uncompressed, and many times as large.
+    Each source is read in full once; the facts of a repeatable one are first counted by their keys.
+    With ``resume``, months that an earlier run marked complete are skipped, and a table that it had
+    staged is finished without its source. Otherwise every month is written again, and one whose
+    source rows are gone is reported as ``stale``. Months get ``YYYY/MM`` folders if ``plain`` is
+    set or the export has such. ``table_type`` can be a subclass that stores them. Without ``gzip``
+    the files are uncompressed, and many times as large.
     """
     tables = choose_tables(table)
     sources = as_sources(spark, source)
     plain = plain or is_plain_release(qualified(spark, out))
 
     def export(name: str) -> list[MonthStatus]:
-        records = partial(export_records, sources, name, config)
+        records = partial(export_records, sources, name, config, placed=True)
         target = table_type.json_lines(spark, out, name, plain, gzip)
         return write_records(records, name, target, config, resume)
 
@@ -161,7 +162,7 @@ def export_credential_guard(
     sources = as_sources(spark, source)
 
     def attempt(table: str) -> tuple:
-        records = export_records(sources, table, config)
+        records = export_records(sources, table, config, placed=True)
         try:
             months = write_jsonl_monthly(records, out, table, resume=False, config=config)
         except CredentialLeak:

@@ -186,3 +186,10 @@ def test_the_row_count_audit_shuffles_its_facts_once(spark, heavy_folder, shuffl
         report = reconcile.audit_row_counts(spark, heavy_folder).collect()
     assert [row.status for row in report] == ["PASS"] * 5
     assert sum(row.published_rows for row in report) == 2 * FACTS + INSTRUMENTS
+
+
+@pytest.mark.parametrize("job", [export.export_candles, export.export_trades])
+def test_an_export_shuffles_its_facts_once(spark, heavy_folder, shuffling_once, job):
+    with shuffling_once(tables=1):
+        written = job(spark, heavy_folder)
+    assert written.where(F.length("external_ids") > ID_BYTES).count() == FACTS
