@@ -191,7 +191,7 @@ def publish_trades(
 ) -> DataFrame:
     """Take trades from the source to deduplicated monthly Parquet, and read them back."""
     release = release or scratch_folder(spark, "release")
-    trades = partial(release_records, as_sources(spark, source), "trades", config)
+    trades = partial(release_records, as_sources(spark, source), "trades", config, placed=True)
     write_parquet_monthly(spark, {"trades": trades}, release, config)
     return without_license(read_table(spark, release, "trades"), "trade_id", "period")
 
@@ -223,12 +223,13 @@ def publish_next_release(
         report = build_release(spark, tables, out, config, limits, table_type=table_type)
         return report.where(F.col("period") != ALL).select("table_name", "period", "row_count")
 
+    in_full = partial(release_records, placed=True)
     if storage.exists(earlier):
-        everything = release_records, MonthlyTable
+        everything = in_full, MonthlyTable
     else:
         continued = partial(continued_records, release=earlier, received_by=cutoff)
         everything = continued, PregroupedTable
-    first = publish(first_out, cutoff, partial(release_records, received_by=cutoff), MonthlyTable)
+    first = publish(first_out, cutoff, partial(in_full, received_by=cutoff), MonthlyTable)
     first = first.withColumnRenamed("row_count", "first_rows")
     second = publish(second_out, None, *everything).withColumnRenamed("row_count", "second_rows")
     change = (

@@ -193,3 +193,9 @@ def test_an_export_shuffles_its_facts_once(spark, heavy_folder, shuffling_once,
     with shuffling_once(tables=1):
         written = job(spark, heavy_folder)
     assert written.where(F.length("external_ids") > ID_BYTES).count() == FACTS
+
+
+@pytest.mark.parametrize("job, tables", [(publish.publish_release, 2), (publish.publish_trades, 1)])
+def test_publishing_shuffles_its_facts_once(spark, heavy_folder, shuffling_once, job, tables):
+    with shuffling_once(tables):
+        job(spark, heavy_folder)
