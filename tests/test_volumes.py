@@ -199,3 +199,16 @@ def test_an_export_shuffles_its_facts_once(spark, heavy_folder, shuffling_once,
 def test_publishing_shuffles_its_facts_once(spark, heavy_folder, shuffling_once, job, tables):
     with shuffling_once(tables):
         job(spark, heavy_folder)
+
+
+def test_a_stopped_release_shuffles_its_facts_once(spark, heavy_folder, shuffling_once, tmp_path):
+    class Stopping(MonthlyTable):
+        def commit_month(self, staged, period):
+            raise RuntimeError("stopped")
+
+    unreachable = Sources(spark, lambda table: pytest.fail(f"{table} was asked for"))
+    with shuffling_once(tables=2):
+        with pytest.raises(RuntimeError, match="stopped"):
+            publish.publish_release(spark, heavy_folder, str(tmp_path), table_type=Stopping)
+        report = publish.publish_release(spark, unreachable, str(tmp_path))
+    assert rows_of(report.where("table_name = 'all'"), "row_count") == [(2 * FACTS + INSTRUMENTS,)]
