@@ -4,12 +4,13 @@ A lookup that is too large to broadcast would have the facts shuffled by instrum
 by month. Here they are shuffled once, and an instrument's lookup goes to each task that needs it.
 """
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsledger.operators.relational import side_by_side
+from oddsledger.operators.relational import join_all, side_by_side
 from oddsledger.session import rows_per_task, small_table, stored
 
 # The column that names the task of a placed row.
@@ -80,12 +81,13 @@ class Placement:
         """Move the ``assigned`` facts, or some of them, to their tasks."""
         return side_by_side(facts, self._owner).repartitionById(self._tasks, TASK)
 
-    def join(self, facts: DataFrame, lookups: DataFrame, on: str, how: str) -> DataFrame:
-        """An inner or left join on the owner, which leaves dealt facts where they are."""
+    def join(self, facts: DataFrame, lookups: Sequence[DataFrame], on: str, how: str) -> DataFrame:
+        """An inner or left join with each lookup on the owner. Dealt facts stay where they are."""
         piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
         homes = self._with_shares(self._cells).withColumn("_piece", piece).select(on, self._task())
         wanted = homes.groupBy(on).agg(F.collect_set(TASK).alias(TASK))
-        copies = lookups.join(wanted, on).withColumn(TASK, F.explode(TASK))
+        # Lookups that were first united by a full join would have to be shuffled by owner again.
+        copies = join_all([wanted, *lookups], on, how).withColumn(TASK, F.explode(TASK))
         dealt = copies.repartitionById(self._tasks, TASK)
         # A task gets only the lookups of its own facts, so they fit in its memory.
         return facts.join(dealt.hint("shuffle_hash"), [TASK, on], how)

@@ -47,3 +47,30 @@ def test_finished_months_of_placed_records_are_dropped_in_the_scan(uneven, capsy
     candles = release_records(uneven, "candles_1d", DEFAULT_CONFIG, placed=True)
     candles.where(F.col("observed_at") >= FEBRUARY).explain("formatted")
     assert f"GreaterThanOrEqual(observed_at,{FEBRUARY})" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("placed", [False, True])
+def test_trades_get_whichever_lookups_their_instrument_has(spark, settings, tmp_path, placed):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    traded = ["both", "listed", "named", "neither", None]
+    folder = write_sources(
+        tmp_path,
+        prediction_outcomes=[
+            {"instrument_id": own, "market_id": "m"} for own in ("both", "listed", "listed", None)
+        ],
+        provider_instrument_ids=[
+            {"instrument_id": own, "external_id_kind": kind, "external_id_value": value}
+            for own in ("both", "named", "idle", None)
+            for kind, value in ("b1", "a2", "a3", "a3")
+        ],
+        trades=[{"trade_id": f"{own}", "instrument_id": own} for own in traded],
+    )
+    sources = Sources.from_folder(spark, folder)
+    trades = release_records(sources, "trades", DEFAULT_CONFIG, placed=placed)
+    assert rows_of(trades, "instrument_id", "market_id", "external_ids") == [
+        ("both", "m", '{"a":"3","b":"1"}'),
+        *[("listed", "m", "{}")] * 2,
+        ("named", None, '{"a":"3","b":"1"}'),
+        ("neither", None, "{}"),
+        (None, None, "{}"),
+    ]

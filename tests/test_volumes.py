@@ -5,6 +5,7 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,11 +15,13 @@ from oddsledger.schemas import SOURCE_TABLES
 from oddsledger.sources.monthly import MonthlyTable, read_table
 from oddsledger.sources.tables import Sources, read_source_stream
 from oddsledger.streaming.publishing import TradePublisher
-from tests.support import JANUARY, rows_of
+from tests.support import JANUARY, rows_of, write_sources
 
 INSTRUMENTS, FACTS, ID_BYTES = 100, 10_000, 2048
 # A quarter of what one table's facts take if each of them carries its own identifier.
 IDS_SHARED = FACTS * ID_BYTES // 4
+# The bytes of an identifier that outweighs all else about its owner.
+TOKEN = 16 * ID_BYTES
 
 
 @pytest.fixture(scope="module")
@@ -212,3 +215,37 @@ def test_a_stopped_release_shuffles_its_facts_once(spark, heavy_folder, shufflin
             publish.publish_release(spark, heavy_folder, str(tmp_path), table_type=Stopping)
         report = publish.publish_release(spark, unreachable, str(tmp_path))
     assert rows_of(report.where("table_name = 'all'"), "row_count") == [(2 * FACTS + INSTRUMENTS,)]
+
+
+@pytest.fixture(scope="module")
+def catalog_folder(tmp_path_factory):
+    """Markets with one instrument and one fact of each kind, and very long identifiers."""
+    owners = [{"market_id": f"m{n}", "instrument_id": f"i{n}"} for n in range(INSTRUMENTS)]
+    times = dict.fromkeys(["observed_at", "resolved_at"], JANUARY) | {"bar_period": "1 day"}
+    rows = [
+        dict.fromkeys(["price_bar_id", "trade_id", "resolution_id"], str(n))
+        | {"external_id_kind": "token", "external_id_value": Random(n).randbytes(TOKEN // 2).hex()}
+        | owner
+        | times
+        for n, owner in enumerate(owners)
+    ]
+    return write_sources(tmp_path_factory.mktemp("catalog"), **dict.fromkeys(SOURCE_TABLES, rows))
+
+
+def test_a_stopped_release_shuffles_identifiers_once_by_owner_and_once_by_month(
+    spark, catalog_folder, settings, tmp_path
+):
+    class Stopping(MonthlyTable):
+        def commit_month(self, staged, period):
+            raise RuntimeError("stopped")
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    unreachable = Sources(spark, lambda table: pytest.fail(f"{table} was asked for"))
+    identified, one_copy = ["markets", "resolutions", "candles_1d", "trades"], INSTRUMENTS * TOKEN
+    with shuffling_under(spark, 2 * len(identified) * one_copy + one_copy // 2):
+        with pytest.raises(RuntimeError, match="stopped"):
+            publish.publish_release(spark, catalog_folder, str(tmp_path), table_type=Stopping)
+        publish.publish_release(spark, unreachable, str(tmp_path))
+    for table in identified:
+        written = read_table(spark, str(tmp_path / "example"), table)
+        assert written.where(F.length("external_ids") > TOKEN).count() == INSTRUMENTS
