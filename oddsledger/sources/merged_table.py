@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from oddsledger.operators.relational import first_per_key, rebalance, union_all
@@ -19,7 +19,8 @@ Transform = Callable[[DataFrame], DataFrame]
 _GROWTH = 3
 # Up to so many hashes of keys are sent to every task, so that the stored rows can stay in place.
 _FEW_HASHES = 2_000_000
-_HASH_BYTES = 8
+# A whole key takes about as much room there as so many hashes.
+_HASHES_PER_KEY = 8
 
 
 class MergedTable:
@@ -30,8 +31,9 @@ class MergedTable:
     the previous state. Readers merge the keys that later runs repeat, and runs are united whenever
     they have grown fourfold. The runs of a ``filtered`` table have a filter of each file's keys, so
     that a lookup opens only the files which hold one of its own. A run that ``keep_best`` wrote
-    lists the keys that it repeats, and readers merge only those. Rows that agree in the column
-    ``alike`` are stored side by side, where they compress best. There is one writer at a time.
+    lists the keys that it replaces. Readers skip those in earlier runs or, if they are many, merge
+    only those. Rows that agree in the column ``alike`` are stored side by side, where they compress
+    best. There is one writer at a time.
     """
 
     def __init__(
@@ -82,12 +84,17 @@ class MergedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is, or as it was at a ``version`` whose folders have not been removed."""
-        single, merged = self._split(list(self._runs(version)))
+        runs = list(self._runs(version))
+        if self._has_few_replacements(runs):
+            return self._unreplaced(runs)
+        single, merged = self._split(runs)
         return single.union(merged)
 
     def read_by_month(self, version: int | None = None) -> DataFrame:
         """The rows of ``read``, grouped by month. Most go from their files to no other task."""
         runs = list(self._runs(version))
+        if self._has_few_replacements(runs):
+            return self._unreplaced(runs)
         single, merged = self._split(runs)
         if self._has_few_repeats(runs):
             return single.union(merged.hint("rebalance", *self._partitions))
@@ -139,8 +146,6 @@ class MergedTable:
 
     def _split(self, runs: list[str]) -> tuple[DataFrame, DataFrame]:
         """The rows of the keys that no later run repeats, and those of all other keys, merged."""
-        if len(runs) < 2:
-            return self._scan(runs[0]) if runs else self._nothing(), self._nothing()
         unlisted = [run for run in runs[1:] if not storage.exists(self._repeats_folder(run))]
         rows = union_all(self._scan(run) for run in runs if run not in unlisted)
         repeats = union_all(map(self._repeats, runs[1:]))
@@ -149,10 +154,22 @@ class MergedTable:
         merged = self.merge(union_all(repeated)).select(*self.columns)
         return self._with_hashes(rows, repeats, "left_anti"), merged
 
+    def _unreplaced(self, runs: list[str]) -> DataFrame:
+        """The rows whose key no later run lists, from one scan of each run."""
+        rows = self._scan(runs[0]) if runs else self._nothing()
+        # Keys can share a hash, so a row that is found by its hash goes only if its key is listed.
+        is_replaced = (self._hash == F.col("_other")) & F.array_contains("_keys", self._key)
+        for run in runs[1:]:
+            if self._tally(run)["hashes"]:
+                listed = F.broadcast(self._listed(run).toDF("_other", "_keys"))
+                rows = rows.join(listed, is_replaced, "left_anti")
+            rows = rows.union(self._scan(run))
+        return rows
+
     def _append(
         self, rows: DataFrame, batch_id: int = NO_BATCH, known: DataFrame | None = None
     ) -> None:
-        """``known`` has the ``hash`` of at least those keys of the rows that are stored already."""
+        """Rows known to beat the stored ones come with ``known``, each ``hash`` they may share."""
         added = self._write_run(rows, known)
         if not added and batch_id == NO_BATCH and self._runs():
             return
@@ -161,7 +178,7 @@ class MergedTable:
         for first, size in enumerate(sizes):
             if sum(sizes[first + 1 :]) >= _GROWTH * size:
                 merged = self.merge(union_all(map(self._scan, names[first:])))
-                is_listed = first > 0 and known is not None
+                is_listed = first > 0 and all(map(self._tally, names[first:]))
                 repeats = union_all(map(self._repeats, names[first:])) if is_listed else None
                 united = self._write_run(merged, repeats)
                 runs = {name: runs[name] for name in names[:first]} | united
@@ -183,22 +200,49 @@ class MergedTable:
             file = F.substring_index("_metadata.file_path", "/", -2 - len(self._partitions))
             self._filter(run, count).write(written.select(self._hash, file).toDF("hash", "file"))
         if known is not None:
-            repeats = self._hashes(written).join(known, "hash", "left_semi")
-            repeats.hint("rebalance").write.parquet(self._repeats_folder(run))
+            self._write_repeats(run, self._with_hashes(written, known, "left_semi"))
         return {run: count}
 
+    def _write_repeats(self, run: str, repeats: DataFrame) -> None:
+        """List the keys of the rows that replace stored ones, and tally them."""
+        tally, keys = Observation(), F.coalesce(F.sum(F.size("keys")), F.lit(0)).alias("keys")
+        listed = self._keys_by_hash(repeats).observe(tally, F.count("*").alias("hashes"), keys)
+        listed.write.parquet(self._repeats_folder(run))
+        storage.write_json(self._tally_file(run), tally.get)
+
     def _repeats_folder(self, run: str) -> str:
         return f"{self.folder}/{run}/_repeats/keys"
 
+    def _tally_file(self, run: str) -> str:
+        return f"{self.folder}/{run}/_repeats/tally.json"
+
+    def _tally(self, run: str) -> dict[str, int] | None:
+        """How many ``hashes`` and ``keys`` a run lists, or None if it lists no keys."""
+        return storage.read_json(self._tally_file(run))
+
+    def _keys_by_hash(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self._hash.alias("hash")).agg(F.collect_list(self._key).alias("keys"))
+
+    def _listed(self, run: str) -> DataFrame:
+        reader = self.spark.read.schema(self._keys_by_hash(self._nothing()).schema)
+        return reader.parquet(storage.literal_path(self._repeats_folder(run)))
+
     def _repeats(self, run: str) -> DataFrame:
         """The ``hash`` of each key that a run may share with earlier ones: all, unless listed."""
-        if not storage.exists(folder := self._repeats_folder(run)):
+        if not storage.exists(self._repeats_folder(run)):
             return self._hashes(self._scan(run))
-        return self.spark.read.schema("hash bigint").parquet(storage.literal_path(folder))
+        return self._listed(run).select("hash")
 
     def _has_few_repeats(self, runs: list[str]) -> bool:
-        sizes = [storage.file_sizes(self._repeats_folder(run)).values() for run in runs[1:]]
-        return all(sizes) and sum(map(sum, sizes)) <= _FEW_HASHES * _HASH_BYTES
+        tallies = [self._tally(run) for run in runs[1:]]
+        return all(tallies) and sum(own["hashes"] for own in tallies) <= _FEW_HASHES
+
+    def _has_few_replacements(self, runs: list[str]) -> bool:
+        """Whether the later runs list few keys, none twice, so that no row has to be merged."""
+        tallies = [self._tally(run) for run in runs[1:]]
+        if not all(own and own["keys"] == own["hashes"] for own in tallies):
+            return False
+        return sum(own["keys"] for own in tallies) * _HASHES_PER_KEY <= _FEW_HASHES
 
     def _filters(self) -> dict[str, KeyFilter]:
         filters = {run: self._filter(run, rows) for run, rows in self._runs().items()}

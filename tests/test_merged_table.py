@@ -2,7 +2,9 @@
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from oddsledger.operators.trades import arrival_rank, event_key, with_period
 from oddsledger.plans.publish import merge_trades, release_stored_trades, trade_store
 from oddsledger.sources import storage
 from oddsledger.sources.key_filter import KeyFilter, files_holding
@@ -20,10 +22,17 @@ def store(spark, tmp_path):
     return table
 
 
-def merge(store, *trades: tuple) -> None:
+def batch_of(spark, *trades: tuple):
     names = ["trade_id", "external_trade_id", "observed_at", "received_at"]
-    rows = [dict(zip(names, trade)) for trade in trades]
-    merge_trades(store, make_sources(store.spark, trades=rows)["trades"])
+    return make_sources(spark, trades=[dict(zip(names, trade)) for trade in trades])["trades"]
+
+
+def keyed(spark, *trades: tuple):
+    return with_period(batch_of(spark, *trades)).withColumn("event_key", event_key())
+
+
+def merge(store, *trades: tuple) -> None:
+    merge_trades(store, batch_of(store.spark, *trades))
 
 
 def contents(store) -> dict[str, str]:
@@ -115,6 +124,44 @@ def test_repeats_too_many_to_broadcast_are_merged_alike(store, monkeypatch):
     assert rows_of(store.read_by_month(), "trade_id") == [("t2",), ("t3",), ("t4",)]
 
 
+def test_a_read_scans_each_run_once_and_shuffles_nothing(store):
+    merge(store, ("t4", "x", FEBRUARY, 9), ("t5", "z", MARCH, 9))
+    merge(store, ("t6", "x", MARCH, 8), ("t7", "y", MARCH, 1))
+    assert sorted(contents(store)) == ["t3", "t5", "t6", "t7"]
+    for rows in (store.read(), store.read_by_month()):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert sum("FileScan" in line and "received_at#" in line for line in plan.split("\n")) == 3
+        assert "Exchange hashpartitioning" not in plan
+
+
+def test_a_null_key_is_replaced_like_any_other(store):
+    for received in (9, 7, 8):
+        merge(store, (None, None, JANUARY, received), ("t2", "y", JANUARY, 5))
+    found = rows_of(store.read(), "trade_id", "received_at")
+    assert found == [("t1", None), ("t2", 5), ("t3", 5), (None, 7)]
+
+
+def test_a_key_does_not_replace_another_with_the_same_hash(spark, tmp_path):
+    table = trade_store(spark, str(tmp_path))
+    table._hash = F.xxhash64(F.length("event_key"))
+    merge(table, ("t1", "x", JANUARY, 5), ("t2", "y", JANUARY, 5))
+    merge(table, ("t3", "x", JANUARY, 1))
+    assert sorted(contents(table)) == ["t2", "t3"]
+
+
+def test_a_replacement_that_a_lookup_doubles_is_read_once(spark, store):
+    better = keyed(spark, ("t4", "x", JANUARY, 1))
+    store.keep_best(better, arrival_rank(), complete=lambda rows: rows.union(rows))
+    assert sorted(contents(store)) == ["t2", "t3", "t4"]
+
+
+def test_a_worse_copy_that_was_added_unchecked_still_loses_once_it_is_united(spark, store):
+    store.add(keyed(spark, ("worse", "y", JANUARY, 9)))
+    merge(store, *[(f"t{n}", f"event {n}", MARCH, 5) for n in range(4, 7)])
+    assert len(store.superseded()) == 2
+    assert sorted(contents(store)) == [f"t{n}" for n in range(1, 7)]
+
+
 def test_new_keys_open_no_stored_file_however_many_they_are(spark, tmp_path, tiny_tasks):
     def events(start: int, stop: int):
         return spark.range(start, stop).selectExpr("concat('event ', id) AS event_key")
