Stop reading a batch and its files just to count them

Symptom: stream_publish_trades read 17.1 million rows to publish 1.75 million trades.
Evidence: Every batch after the first was decoded three times, once only for a count that picks the join with the key filter (1.16 million rows). Every written run was scanned again for its row count (1.70 million rows).
Fix: A run is counted while it is written. A batch's distinct key hashes, 8 bytes each, are kept for the one merge and serve both the count and the lookup; filters with equal buckets share one join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1808 -> 1490 s, shuffle 7.25 -> 7.25 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 4.13 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7368 -> 5586 s, shuffle 48.76 -> 48.75 GB, spill 0.00 -> 0.00 GB, read 31.88 -> 25.13 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 562 -> 562 MB; with hot keys, at 1 GB of input CPU 1588 -> 1329 s, shuffle 7.28 -> 7.29 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 4.38 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -9,7 +9,7 @@ and probes the filter, so neither keys nor filters pass through a single machine
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsledger.operators.relational import union_all
@@ -21,6 +21,10 @@ _FEW_KEYS = 1000
 _ROWS_PER_PAGE = 128
 
 
+def _bucket(shift: int) -> Column:
+    return F.shiftright("hash", shift)
+
+
 def _fingerprint() -> Column:
     return F.shiftright(F.shiftleft("hash", 32), 32).cast("int")
 
@@ -38,38 +42,44 @@ class KeyFilter:
     def write(self, keys: DataFrame) -> None:
         """Store each key's ``hash`` and ``file``. They pack best if files hold ranges of hashes."""
         prints = F.collect_list(_fingerprint()).alias("prints")
-        buckets = keys.groupBy(self._bucket().alias("bucket"), "file").agg(prints)
+        buckets = keys.groupBy(_bucket(self.shift()).alias("bucket"), "file").agg(prints)
         writer = buckets.sortWithinPartitions("bucket").write
         writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(self.folder)
 
-    def matches(self, hashes: DataFrame, listed: Sequence[int] = ()) -> DataFrame:
-        """Each match's ``hash`` and ``file``. Of ``listed`` hashes, only their pages are read."""
-        reader = hashes.sparkSession.read.schema("bucket bigint, file string, prints array<int>")
+    def prints(self, spark: SparkSession, listed: Sequence[int] = ()) -> DataFrame:
+        """Each key's ``bucket``, ``file`` and ``print``. ``listed`` hashes limit the pages read."""
+        reader = spark.read.schema("bucket bigint, file string, prints array<int>")
         buckets = reader.parquet(storage.literal_path(self.folder))
         if listed:
-            buckets = buckets.where(F.col("bucket").isin({key >> self._shift() for key in listed}))
-        keys = buckets.select("bucket", "file", F.explode("prints").alias("print"))
-        is_match = (F.col("bucket") == self._bucket()) & (F.col("print") == _fingerprint())
-        return hashes.join(keys, is_match).select("hash", "file")
+            buckets = buckets.where(F.col("bucket").isin({key >> self.shift() for key in listed}))
+        return buckets.select("bucket", "file", F.explode("prints").alias("print"))
 
-    def _shift(self) -> int:
+    def shift(self) -> int:
+        """How many low bits of a hash have no say in its bucket."""
         return 64 - max((self.key_count // _KEYS_PER_BUCKET).bit_length(), 1)
 
-    def _bucket(self) -> Column:
-        return F.shiftright("hash", self._shift())
 
+def find_hashes(hashes: DataFrame, filters: Sequence[KeyFilter], unique: bool = False) -> DataFrame:
+    """Each ``hash`` that one of the filters knows, with every ``file`` that can hold its key.
 
-def find_hashes(hashes: DataFrame, filters: Sequence[KeyFilter]) -> DataFrame:
-    """Each ``hash`` that one of the filters knows, with every ``file`` that can hold its key."""
+    ``unique`` says that no hash is given twice. Filters with the same buckets share one join.
+    """
+    spark = hashes.sparkSession
     if not filters:
-        return empty_table(hashes.sparkSession, {"hash": "bigint", "file": "string"})
-    wanted, listed, limit = hashes.distinct(), [], rows_per_task(hashes.sparkSession)
+        return empty_table(spark, {"hash": "bigint", "file": "string"})
+    wanted, listed, limit = hashes if unique else hashes.distinct(), [], rows_per_task(spark)
     count = hashes.count()
     if count <= _FEW_KEYS and max(own.key_count for own in filters) > limit:
         listed = [row.hash for row in hashes.collect()]
     # Spark would judge a filter by its packed size, and broadcast one that is large when unpacked.
     wanted = wanted.hint("broadcast" if count <= limit else "shuffle_hash")
-    return union_all(own.matches(wanted, listed) for own in filters)
+
+    def matches(shift: int) -> DataFrame:
+        keys = union_all(own.prints(spark, listed) for own in filters if own.shift() == shift)
+        is_match = (F.col("bucket") == _bucket(shift)) & (F.col("print") == _fingerprint())
+        return wanted.join(keys, is_match).select("hash", "file")
+
+    return union_all(map(matches, {own.shift() for own in filters}))
 
 
 def files_holding(hashes: DataFrame, filters: Sequence[KeyFilter]) -> list[str]:

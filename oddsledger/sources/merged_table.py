@@ -120,7 +120,11 @@ class MergedTable:
         if not self._runs():
             return self._append(complete(self.merge(batch)))
         filters = self._filters()
-        with cached(find_hashes(self._hashes(batch), list(filters.values()))) as found:
+        # The hashes are counted before they are looked up, and each read of a batch decodes it all.
+        with (
+            cached(self._hashes(batch).distinct()) as hashes,
+            cached(find_hashes(hashes, list(filters.values()), unique=True)) as found,
+        ):
             hits = dict(found.groupBy("file").count().collect())
             rivals, known = self._candidates(hits), found.select("hash")
             if filters.keys() != self._runs().keys():
@@ -189,13 +193,14 @@ class MergedTable:
         """Write a run, its filter and its repeats. Unless it is empty, return its rows by name."""
         folder = storage.NewFolder(self.folder, "run")
         run, chosen = folder.name, rows.select(*self.columns)
-        grouped = rebalance(chosen, self._partitions, self._alike)
+        sent, rows_sent = Observation(), F.count("*").alias("rows")
+        grouped = rebalance(chosen, self._partitions, self._alike).observe(sent, rows_sent)
         writer = grouped.write.option("maxRecordsPerFile", rows_per_task(self.spark))
         writer.parquet(folder.uri, partitionBy=self._partitions, compression="snappy")
-        written = self._scan(run)
-        if not (count := written.count()):
+        if not (count := sent.get["rows"]):
             folder.discard()
             return {}
+        written = self._scan(run)
         if self._filtered:
             file = F.substring_index("_metadata.file_path", "/", -2 - len(self._partitions))
             self._filter(run, count).write(written.select(self._hash, file).toDF("hash", "file"))

@@ -134,6 +134,27 @@ def test_a_read_scans_each_run_once_and_shuffles_nothing(store):
         assert "Exchange hashpartitioning" not in plan
 
 
+def test_a_batch_is_read_once_for_its_keys_and_once_for_its_rows(spark, store):
+    batch = batch_of(spark, ("t4", "x", JANUARY, 1), ("t5", "z", MARCH, 1), (None, None, MARCH, 1))
+    reads = spark.sparkContext.accumulator(0)
+    merge_trades(store, batch.rdd.map(lambda row: reads.add(1) or row).toDF(batch.schema))
+    assert reads.value == 2 * 3
+    assert contents(store).keys() == {"t2", "t3", "t4", "t5", None}
+
+
+@pytest.mark.parametrize("size", [0, 5])
+def test_a_run_is_counted_as_it_is_written(spark, tmp_path, size):
+    table = MergedTable(spark, str(tmp_path), {"id": "bigint"}, ["id"], lambda own: own.distinct())
+    spark.sparkContext.setJobGroup(group := str(tmp_path), "one write")
+    try:
+        table.overwrite(spark.range(size))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # One job feeds the shuffle, and one writes.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) <= 2
+    assert sum(table._runs().values()) == table.read().count() == size
+
+
 def test_a_null_key_is_replaced_like_any_other(store):
     for received in (9, 7, 8):
         merge(store, (None, None, JANUARY, received), ("t2", "y", JANUARY, 5))
