@@ -21,6 +21,8 @@ _GROWTH = 3
 _FEW_HASHES = 2_000_000
 # A whole key takes about as much room there as so many hashes.
 _HASHES_PER_KEY = 8
+# A hash in a broadcast takes more room than a stored key in a shuffle, so it has to spare several.
+_ROWS_PER_HASH = 4
 
 
 class MergedTable:
@@ -129,7 +131,7 @@ class MergedTable:
             rivals, known = self._candidates(hits), found.select("hash")
             if filters.keys() != self._runs().keys():
                 rivals, known = self._matching(rivals, batch, "left_semi"), None
-            elif sum(hits.values()) <= _FEW_HASHES:
+            elif self._is_worth_sending(sum(hits.values())):
                 known = F.broadcast(known)
                 rivals = self._with_hashes(rivals, known, "left_semi")
             self._append(complete(self._winners(batch, rivals, rank)), known=known)
@@ -138,6 +140,11 @@ class MergedTable:
         """Make ``rows`` the whole table. Given ``read()``, this unites all runs."""
         self._commit(self._write_run(rows))
 
+    def _is_worth_sending(self, hashes: int) -> bool:
+        """Whether to broadcast so many known hashes. Many pay only if few stored rows have one."""
+        selective = sum(self._runs().values()) // _ROWS_PER_HASH
+        return hashes <= min(_FEW_HASHES, max(rows_per_task(self.spark), selective))
+
     def _winners(self, batch: DataFrame, rivals: DataFrame, rank: Column) -> DataFrame:
         """The batch's best row of each key, unless a rival is as good. One shuffle decides both."""
         keys = {f"_key{number}": key for number, key in enumerate(self._keys)}

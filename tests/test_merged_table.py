@@ -183,6 +183,19 @@ def test_a_worse_copy_that_was_added_unchecked_still_loses_once_it_is_united(spa
     assert sorted(contents(store)) == [f"t{n}" for n in range(1, 7)]
 
 
+@pytest.mark.parametrize(("repeated", "broadcasts"), [(45, 1), (150, 0)])
+def test_a_replay_of_most_of_a_table_is_not_broadcast(
+    spark, tmp_path, tiny_tasks, monkeypatch, repeated, broadcasts
+):
+    table, trades = trade_store(spark, str(tmp_path)), [f"t{n}" for n in range(200)]
+    merge(table, *[(name, None, JANUARY, 5) for name in trades])
+    sent = []
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows) or rows.hint("broadcast"))
+    merge(table, ("better", "t0", JANUARY, 1), *[(n, None, JANUARY, 5) for n in trades[:repeated]])
+    assert len(sent) == broadcasts
+    assert contents(table).keys() == {"better", *trades[1:]}
+
+
 def test_new_keys_open_no_stored_file_however_many_they_are(spark, tmp_path, tiny_tasks):
     def events(start: int, stop: int):
         return spark.range(start, stop).selectExpr("concat('event ', id) AS event_key")
