@@ -42,6 +42,12 @@ _PRINTED = re.compile(
     |True|False|None|[0-9][0-9.]*(?:e[+-][0-9]+)?|[-\[\]{{}},:\ \t\n\r]|(?P<other>.)""",
     re.VERBOSE,
 )
+# What the written rows are checked by: their JSON, their own month and their trade event.
+_JUDGED_COLUMNS = (
+    *NESTED_TYPES,
+    *("created_at", "observed_at", "resolved_at"),
+    *("external_trade_id", "trade_id"),
+)
 
 logger = logging.getLogger(__name__)
 
@@ -165,7 +171,7 @@ def _check(inventory: DataFrame, rows: DataFrame, manifests: DataFrame, account:
 def _seal(spark: SparkSession, old_rows: DataFrame, out: str, config: ReleaseConfig) -> DataFrame:
     """Write the manifests, check all that was written, and only then give each release its id."""
     faults = [own_month() != F.col("period"), *[is_invalid_json(F.col(c)) for c in NESTED_TYPES]]
-    read_back = read_files(data_files(list_tree(spark, out)))
+    read_back = read_files(data_files(list_tree(spark, out)), _JUDGED_COLUMNS)
     judged = read_back.withColumns({"is_faulty": any_of(faults), "event": event_key()})
     inventory, rows = split_files(judged, ["is_faulty", "event"])
     store_manifests(inventory, out, config)
